@@ -1,0 +1,64 @@
+"""Everyday Thai shop words and their English equivalents, by department."""
+
+THAI_TO_ENGLISH = {
+    # Kitchen
+    "หม้อ": "pot",
+    "กระทะ": "pan",
+    "กาต้มน้ำ": "kettle",
+    "ทัพพี": "ladle",
+    "มีด": "knife",
+    "จาน": "plate",
+    "แก้ว": "mug",
+    "ขวด": "bottle",
+    # Groceries
+    "ข้าว": "rice",
+    "ข้าวสาร": "rice",
+    "บะหมี่": "noodles",
+    "น้ำปลา": "sauce",
+    "ซอส": "sauce",
+    "น้ำผึ้ง": "honey",
+    "ชา": "tea",
+    "กาแฟ": "coffee",
+    # Personal care
+    "สบู่": "soap",
+    "แชมพู": "shampoo",
+    "โลชั่น": "lotion",
+    "หวี": "comb",
+    "แปรง": "brush",
+    "มีดโกน": "razor",
+    # Electronics
+    "ลำโพง": "speaker",
+    "หูฟัง": "earbuds",
+    "ที่ชาร์จ": "charger",
+    "สายไฟ": "cable",
+    # Home
+    "โคมไฟ": "lamp",
+    "หมอน": "pillow",
+    "ผ้าม่าน": "curtain",
+    "พรม": "rug",
+    "แจกัน": "vase",
+    # Tools and garden
+    "ค้อน": "hammer",
+    "สว่าน": "drill",
+    "เลื่อย": "saw",
+    "คีม": "pliers",
+    "จอบ": "hoe",
+    "คราด": "rake",
+    "กระถาง": "planter",
+    # Office
+    "ปากกา": "pen",
+    "สมุด": "notebook",
+    "ซองจดหมาย": "envelope",
+    # Clothing
+    "เสื้อ": "shirt",
+    "กางเกง": "trousers",
+    "ถุงเท้า": "socks",
+    "หมวก": "cap",
+    # Leisure and pets
+    "ลูกบอล": "ball",
+    "เต็นท์": "tent",
+    "ตุ๊กตา": "doll",
+    "ว่าว": "kite",
+    "กรง": "cage",
+    "ปลอกคอ": "collar",
+}
