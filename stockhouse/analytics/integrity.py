@@ -13,11 +13,10 @@ from stockhouse.dimensions import PRODUCT, WAREHOUSE, Dimension
 from stockhouse.functions.text import folded
 from stockhouse.functions.times import epoch_micros, moment
 from stockhouse.operators.components import linked_groups
-from stockhouse.operators.groups import exact_median
+from stockhouse.operators.groups import with_median
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Timeline, earlier_max
 from stockhouse.schemas import OPEN_END, PAIR
-from stockhouse.sources.scratch import materialize
 
 _NEVER = 2**63 - 1
 
@@ -112,15 +111,15 @@ def audit_histories(histories: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
 
 def level_outliers(log: DataFrame, min_changes: int = 8, factor: float = 10) -> DataFrame:
     """Changes more than ``factor`` median absolute deviations (at least 1 unit each) from their pair's median."""
-    changes = change_log.usable(log).select("cdc_id", *PAIR, LEVEL)
-    histogram = materialize(changes.distinct().groupBy(*PAIR, LEVEL).agg(F.count("*").alias("changes")))
-    by_level = Timeline.fit(histogram, PAIR, [LEVEL])
-    medians = exact_median(by_level, histogram, "changes", "median_level").where(F.col("changes") >= min_changes)
-    distances = materialize(
-        lookup(histogram, medians.drop("changes"), PAIR, "inner").withColumn("distance", F.abs(F.col(LEVEL) - F.col("median_level")))
+    timeline, rows = change_log.in_order(log)
+    changes = rows.where("is_first_copy").select("cdc_id", *PAIR, LEVEL)
+    centred = (
+        with_median(timeline, changes, LEVEL, "median_level")
+        .where(F.col("median_level_of") >= min_changes)
+        .withColumn("distance", F.abs(F.col(LEVEL) - F.col("median_level")))
     )
-    deviations = exact_median(by_level.refit(distances, PAIR, ["distance"]), distances, "changes", "deviation")
-    far = lookup(distances.where(F.col("distance") > factor), deviations.drop("changes"), PAIR, "inner").where(
-        F.col("distance") > factor * F.col("deviation")
+    return (
+        with_median(timeline, centred, "distance", "deviation")
+        .where(F.col("distance") > factor * F.greatest("deviation", F.lit(1)))
+        .select(*changes.columns, "median_level", "deviation")
     )
-    return lookup(changes, far, [*PAIR, LEVEL], "inner").select(*changes.columns, "median_level", "deviation").distinct()

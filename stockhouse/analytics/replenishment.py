@@ -23,10 +23,9 @@ def reorder_points(
 ) -> DataFrame:
     """Each pair's reorder point and days of cover, from its daily outflow in the days before ``until``."""
     start = until - timedelta(days=days)
-    timeline, changes = change_log.in_order(change_log.before(log, until), since=start)
-    marked = timeline.scan(changes, next_change=following(F.col("cdc_id")))
+    _, rows = change_log.in_order(change_log.before(log, until), since=start, next_change=following(F.col("cdc_id")))
     in_range = F.col("changed_at") >= moment(start)
-    daily = marked.groupBy(*PAIR, F.col("changed_at").cast("date")).agg(
+    daily = rows.groupBy(*PAIR, F.col("changed_at").cast("date")).agg(
         F.sum(F.when(in_range, change_log.outflow())).alias("units"),
         F.max(F.when(F.col("next_change").isNull(), F.col(LEVEL))).alias("stock_level"),
     )

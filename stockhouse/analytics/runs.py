@@ -1,56 +1,58 @@
 """Reports on the scheduler's runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.text import non_empty, or_default
 from stockhouse.functions.times import micros_between, seconds_between
 from stockhouse.jobs.failures import failure_events
-from stockhouse.operators.groups import exact_median, streaks
-from stockhouse.operators.timeline import Timeline
+from stockhouse.operators.groups import streaks, with_median
+from stockhouse.operators.timeline import Timeline, previous
 from stockhouse.schemas import END_STATUSES, RUN
-from stockhouse.sources.scratch import materialize
 
 
 def runs(events: DataFrame) -> DataFrame:
-    """One row per run with its first event, first start and first end, and that end's ``outcome``."""
-    firsts = events.groupBy(*RUN).agg(
-        F.min("event_time").alias("first_seen"),
-        *(F.min(F.when(F.col("status") == status, F.col("event_time"))).alias(status) for status in ("STARTED", *END_STATUSES)),
+    """One row per run with the day of its first event, its first start and end, and that end's ``outcome``."""
+
+    def first(status: str) -> Column:
+        return F.min(F.when(F.col("status") == status, F.col("event_time")))
+
+    ended_at = F.least(*map(first, END_STATUSES))
+    return events.groupBy(*RUN).agg(
+        F.min("event_time").cast("date").alias("run_date"),
+        first("STARTED").alias("started_at"),
+        ended_at.alias("ended_at"),
+        F.coalesce(*(F.when(first(status) == ended_at, status) for status in END_STATUSES)).alias("outcome"),
     )
-    ended_at = F.least(*END_STATUSES)
-    outcome = F.coalesce(*(F.when(F.col(status) == ended_at, status) for status in END_STATUSES))
-    return firsts.select(*RUN, "first_seen", F.col("STARTED").alias("started_at"), ended_at.alias("ended_at"), outcome.alias("outcome"))
 
 
 def daily_health(events: DataFrame) -> DataFrame:
     """Each job's outcomes and its median and longest run time per day."""
     day, outcome = ["job_name", "run_date"], F.col("outcome")
     micros = micros_between(F.col("started_at"), F.col("ended_at"))
-    timed = materialize(
-        runs(events).select(
-            "job_name", F.col("first_seen").cast("date").alias("run_date"), outcome, F.when(micros >= 0, micros / 1e6).alias("seconds")
+    timed = runs(events).select(*day, outcome, F.when(micros >= 0, micros / 1e6).alias("seconds"))
+    timeline = Timeline.fit(events.withColumn("run_date", F.col("event_time").cast("date")), day, ["event_time"])
+    return (
+        with_median(timeline, timed, "seconds", "median_seconds")
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(outcome == "SUCCESS").alias("succeeded"),
+            F.count_if(outcome == "FAILURE").alias("failed"),
+            F.count_if(outcome == "CANCELED").alias("canceled"),
+            F.count_if(outcome.isNull()).alias("unfinished"),
+            F.max("median_seconds").alias("median_seconds"),
+            F.max("seconds").alias("max_seconds"),
         )
     )
-    counts = timed.groupBy(*day).agg(
-        F.count("*").alias("runs"),
-        F.count_if(outcome == "SUCCESS").alias("succeeded"),
-        F.count_if(outcome == "FAILURE").alias("failed"),
-        F.count_if(outcome == "CANCELED").alias("canceled"),
-        F.count_if(outcome.isNull()).alias("unfinished"),
-        F.max("seconds").alias("max_seconds"),
-    )
-    durations = timed.dropna(subset="seconds")
-    histogram = durations.groupBy(*day, "seconds").count()
-    medians = exact_median(Timeline.fit(durations, day, ["seconds"]), histogram, "count", "median_seconds")
-    return counts.join(medians, day, "left").select(*counts.drop("max_seconds").columns, "median_seconds", "max_seconds")
 
 
 def incidents(events: DataFrame) -> DataFrame:
     """Each job's stretches of consecutive failed runs, and when a success ended them."""
-    decided = materialize(runs(events).where(F.col("outcome").isin("SUCCESS", "FAILURE")).select(*RUN, "ended_at", "outcome"))
-    timeline = Timeline.fit(decided, ["job_name"], ["ended_at", "run_id"])
-    return streaks(timeline, decided, F.col("outcome") == "FAILURE").select(
+    timeline = Timeline.fit(events.withColumnRenamed("event_time", "ended_at"), ["job_name"], ["ended_at", "run_id"])
+    failed = F.col("outcome") == "FAILURE"
+    decided = timeline.scan(runs(events).where(F.col("outcome") != "CANCELED"), failed_before=previous(failed))
+    return streaks(timeline, decided, failed, F.col("failed_before")).select(
         "job_name",
         F.col("run_id").alias("first_run_id"),
         F.col("ended_at").alias("started_at"),

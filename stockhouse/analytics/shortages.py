@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse import change_log
-from stockhouse.change_log import LEVEL, ORDER
+from stockhouse.change_log import LEVEL
 from stockhouse.dimensions import PRODUCT, WAREHOUSE, current
 from stockhouse.functions.times import seconds_between
 from stockhouse.jobs.low_stock import last_alerts
 from stockhouse.operators.groups import streaks
 from stockhouse.operators.intervals import version_at
 from stockhouse.operators.joins import as_of_join, lookup
-from stockhouse.operators.timeline import Timeline
 from stockhouse.schemas import LOW_STOCK, NAMES, PAIR
 from stockhouse.sources.scratch import materialize
 
@@ -20,9 +19,9 @@ CHECK_INTERVAL_SECONDS = 60
 
 def episodes(log: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
     """Every stretch in which a pair stayed below the threshold, and when it recovered."""
-    changes = change_log.usable(log)
-    timeline = Timeline.fit(changes, PAIR, ORDER)
-    return streaks(timeline, timeline.distinct(changes), F.col(LEVEL) < threshold, min_level=F.min(LEVEL)).select(
+    timeline, rows = change_log.in_order(log)
+    is_low, was_low = F.col(LEVEL) < threshold, F.col("previous_level") < threshold
+    return streaks(timeline, rows.where("is_first_copy"), is_low, was_low, min_level=F.min(LEVEL)).select(
         F.col("cdc_id").alias("first_cdc_id"),
         *PAIR,
         F.col("changed_at").alias("started_at"),

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse import change_log
-from stockhouse.change_log import LEVEL, ORDER
+from stockhouse.change_log import LEVEL
 from stockhouse.dimensions import PRODUCT, WAREHOUSE, catalogue, current, with_ids
 from stockhouse.functions.times import micros_between, moment
 from stockhouse.operators.daily import DailyReadings
-from stockhouse.operators.groups import last_per_key
 from stockhouse.operators.intervals import valid_at
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Timeline, following, previous
@@ -29,12 +28,10 @@ def snapshot(log: DataFrame, products: DataFrame, warehouses: DataFrame, time: d
 
 def daily_positions(log: DataFrame, closes: DailyReadings, threshold: int = LOW_STOCK) -> DataFrame:
     """Each warehouse's units and shortage counts at every close; a level holds until it changes."""
-    spans = closes.spans(change_log.usable(log), F.col("changed_at"), moment(None))
-    one_per_day = last_per_key(spans, [*PAIR, "first_day"], [*ORDER, LEVEL])
-    replaced_on = F.lead("first_day", default=closes.days).over(Window.partitionBy(*PAIR).orderBy("first_day"))
+    _, rows = change_log.in_order(log, since=closes.first, next_change=following(F.col("changed_at")))
     level = F.col(LEVEL)
     return closes.totals(
-        one_per_day.withColumn("stop_day", replaced_on),
+        closes.spans(rows, F.col("changed_at"), F.col("next_change")),
         ["warehouse_id"],
         "stock_date",
         products=F.lit(1),
@@ -65,9 +62,11 @@ def valuation(fact: DataFrame, products: DataFrame, warehouses: DataFrame) -> Da
 
 def daily_movements(log: DataFrame) -> DataFrame:
     """Units received and issued per product and day, and those issued in the trailing week."""
-    _, changes = change_log.in_order(log)
-    one_per_day = changes.groupBy("product_id", F.col("changed_at").cast("date").alias("movement_date")).agg(
-        F.count("*").alias("changes"), F.sum(change_log.inflow()).alias("units_in"), F.sum(change_log.outflow()).alias("units_out")
+    _, rows = change_log.in_order(log)
+    one_per_day = rows.groupBy("product_id", F.col("changed_at").cast("date").alias("movement_date")).agg(
+        F.count_if("is_first_copy").alias("changes"),
+        F.sum(change_log.inflow()).alias("units_in"),
+        F.sum(change_log.outflow()).alias("units_out"),
     )
     week = Window.partitionBy("product_id").orderBy(F.unix_date("movement_date")).rangeBetween(-6, 0)
     return one_per_day.withColumn("units_out_7d", F.sum("units_out").over(week))
@@ -75,14 +74,12 @@ def daily_movements(log: DataFrame) -> DataFrame:
 
 def turnover(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each pair's time-weighted stock, availability and turnover in ``[start, end)``. Negative stock counts as 0."""
-    on_shelf = change_log.usable(change_log.before(log, end)).withColumn(LEVEL, F.greatest(LEVEL, F.lit(0)))
-    timeline, changes = change_log.in_order(on_shelf, since=start)
-    lasting = timeline.scan(changes, next_change=following(F.col("changed_at"))).withColumn(
-        "held", micros_between(F.greatest("changed_at", moment(start)), F.coalesce("next_change", moment(end)))
-    )
-    level, held = F.col(LEVEL), F.col("held")
+    level = F.col(LEVEL)
+    on_shelf = change_log.before(log, end).withColumn(LEVEL, F.when(level < 0, 0).otherwise(level))
+    _, rows = change_log.in_order(on_shelf, since=start, next_change=following(F.col("changed_at")))
+    held = micros_between(F.greatest("changed_at", moment(start)), F.coalesce("next_change", moment(end)))
     return (
-        lasting.groupBy(*PAIR)
+        rows.groupBy(*PAIR)
         .agg(
             (F.sum(level * held.cast("double")) / F.sum(held)).alias("average_level"),
             (F.sum(F.when(level > 0, held).otherwise(0)) / F.sum(held)).alias("in_stock_share"),

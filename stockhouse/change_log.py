@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockhouse.functions.times import moment
 from stockhouse.operators.groups import last_per_key
-from stockhouse.operators.timeline import Timeline, previous
+from stockhouse.operators.timeline import Measure, Timeline, previous
 from stockhouse.schemas import PAIR
 
 LEVEL = "new_stock_level"
@@ -38,24 +38,38 @@ def last_changes(log: DataFrame, **extra: Column) -> DataFrame:
     return last_per_key(usable(log), PAIR, [*ORDER, LEVEL], **extra)
 
 
-def in_order(log: DataFrame, since: datetime | None = None) -> tuple[Timeline, DataFrame]:
-    """The changes with their pair's ``previous_level``, and the timeline for further scans of them.
+def in_order(log: DataFrame, since: datetime | None = None, **measures: Measure) -> tuple[Timeline, DataFrame]:
+    """The usable rows as ``sequenced`` returns them, and the timeline for further scans of them.
 
     With ``since``, all earlier changes of a pair shrink to the last one before anything is sorted.
     That opening change has no previous level.
     """
-    rows = usable(log) if since is None else usable(log).where(F.col("changed_at") >= moment(since))
-    timeline = Timeline.fit(rows, PAIR, ORDER)
-    if since is not None:
-        rows = rows.unionByName(last_changes(before(log, since)))
-    return timeline, timeline.scan(timeline.distinct(rows), previous_level=previous(F.col(LEVEL)))
+    recent = log if since is None else log.where(F.col("changed_at") >= moment(since))
+    timeline = Timeline.fit(recent, PAIR, ORDER)
+    rows = usable(recent) if since is None else usable(recent).unionByName(last_changes(before(log, since)))
+    return timeline, sequenced(timeline, rows, **measures)
+
+
+def sequenced(timeline: Timeline, rows: DataFrame, **measures: Measure) -> DataFrame:
+    """Add the pair's ``previous_level``, any other measures, and ``is_first_copy``, in one sorted pass.
+
+    A redelivered copy directly follows its original, so it moves no stock and lasts no time.
+    Keep only first copies where rows are counted or returned.
+    """
+    scanned = timeline.scan(
+        rows.distinct() if timeline.heavy_ties else rows,
+        previous_level=previous(F.col(LEVEL)),
+        previous_id=previous(F.col("cdc_id")),
+        **measures,
+    )
+    return scanned.withColumn("is_first_copy", ~F.col("cdc_id").eqNullSafe(F.col("previous_id"))).drop("previous_id")
 
 
 def outflow() -> Column:
-    """How far a change from ``in_order`` lowered the stock; 0 for a rise or a first change."""
+    """How far a sequenced change lowered the stock; 0 for a rise or a first change."""
     return F.greatest(F.col("previous_level") - F.col(LEVEL), F.lit(0))
 
 
 def inflow() -> Column:
-    """How far a change from ``in_order`` raised the stock; 0 for a fall or a first change."""
+    """How far a sequenced change raised the stock; 0 for a fall or a first change."""
     return F.greatest(F.col(LEVEL) - F.col("previous_level"), F.lit(0))

@@ -7,9 +7,8 @@ examples of the last few past weeks and are applied to week 0, whose outcome the
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +50,9 @@ def _recent_log_units() -> list[Column]:
     return [F.log1p(F.coalesce(_figure("units", back), F.lit(0))) for back in range(1, LOOKBACK_WEEKS + 1)]
 
 
-def _learn_score(learner: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+def _learn_score(family: str, examples: DataFrame) -> Column:
     """Fit a linear model to ``label`` and the ``features`` array, and return its score as an expression."""
+    learner = GeneralizedLinearRegression(family=family, regParam=0.001, tol=1e-3)
     model = learner.fit(examples.select("label", array_to_vector(F.col("features")).alias("features")))
     weights = model.coefficients.toArray().tolist()
     return sum((F.col("features")[index] * weight for index, weight in enumerate(weights)), F.lit(model.intercept))
@@ -80,7 +80,7 @@ def forecast_outflow(log: DataFrame, cutoff: datetime) -> DataFrame:
     )
     coming, forecast = examples.where(~is_past), F.col("last_week_units").cast("double")
     if found["spread"]:
-        score = _learn_score(LinearRegression(solver="normal", regParam=0.01), examples.where(is_past))
+        score = _learn_score("gaussian", examples.where(is_past))
         forecast = F.expm1(F.greatest(score, F.lit(0.0)))
     return coming.select("product_id", "last_week_units", "actual_units", forecast.alias("forecast_units"))
 
@@ -100,7 +100,7 @@ def low_stock_risk(log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK)
         _weekly_changes(log, cutoff),
         PAIR,
         units=F.sum(change_log.outflow()),
-        changes=F.count("*"),
+        changes=F.count_if("is_first_copy"),
         lowest=F.min(LEVEL),
         closing=F.max(F.struct(*ORDER, LEVEL))[LEVEL],
     )
@@ -124,6 +124,6 @@ def low_stock_risk(log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK)
     )
     coming, risk = examples.where(~is_past), F.lit(found["rate"] or 0.0)
     if found["rate"] not in (None, 0, 1):
-        score = _learn_score(LogisticRegression(regParam=0.001, tol=1e-4), examples.where(is_past).withColumn("label", label))
+        score = _learn_score("binomial", examples.where(is_past).withColumn("label", label))
         risk = 1 / (1 + F.exp(-score))
     return coming.select(*PAIR, "stock_level", "went_low", risk.alias("risk"))

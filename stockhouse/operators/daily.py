@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse.functions.times import moment, whole_units
+from stockhouse.operators.intervals import flatten
 
 _DAY = timedelta(days=1)
 
@@ -55,22 +56,9 @@ class DailyReadings:
 
 
 def winning_spans(spans: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    """Cut each key's overlapping spans into disjoint ones that carry the greatest of each rank column.
+    """``flatten`` for keys with any number of spans.
 
-    A rank is null where no span has one. Spans with the same days are merged first, so the calendar
-    bounds the list held per key, however many rows the key has.
+    Spans with the same days are merged first, so the calendar bounds what is left of each key.
     """
     merged = spans.groupBy(*keys, "first_day", "stop_day").agg(*(F.max(rank).alias(rank) for rank in ranks))
-    listed = merged.groupBy(*keys).agg(F.collect_list(F.struct("first_day", "stop_day", *ranks)).alias("_spans"))
-    edges = F.sort_array(F.array_union("_spans.first_day", "_spans.stop_day"))
-    pieces = (
-        listed.withColumn("_edges", edges)
-        .select("*", F.posexplode("_edges").alias("_index", "first_day"))
-        .withColumn("stop_day", F.get("_edges", F.col("_index") + 1))
-        .dropna(subset="stop_day")
-    )
-    day = F.col("first_day")
-    holding = F.filter("_spans", lambda span: (span["first_day"] <= day) & (day < span["stop_day"]))
-    return pieces.withColumn("_holding", holding).select(
-        *keys, "first_day", "stop_day", *(F.array_max(F.col("_holding")[rank]).alias(rank) for rank in ranks)
-    )
+    return flatten(merged, keys, "first_day", "stop_day", ranks).dropna(subset="stop_day")

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockhouse.operators.timeline import Timeline, latest, previous, running_sum, total
+from stockhouse.operators.joins import lookup
+from stockhouse.operators.timeline import Timeline, latest, running_sum, total
 from stockhouse.session import shuffle_partitions
+from stockhouse.sources.scratch import materialize
 
 _COPIES_PER_BLOCK = 100_000
 
@@ -46,34 +48,39 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return spread.withColumn("_copy", F.explode(block)).drop(copies, "_offset", "_copy")
 
 
-def exact_median(timeline: Timeline, histogram: DataFrame, weight: str, name: str) -> DataFrame:
-    """Each key's median, from a histogram ordered by its non-null value. Also sums ``weight``.
+def with_median(timeline: Timeline, rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the exact median of each key's non-null values as ``name``, and their number as ``NAME_of``.
 
-    An even count gives the mean of the two middle values. Unlike ``median``, this never holds all
-    of a key's values in memory.
+    Spark's own ``median`` holds all of a key's values in one task. If the timeline has heavy keys,
+    the middle is found by running counts over a histogram instead. Keys must not be null.
     """
-    (value,) = timeline.order
-    ranked = timeline.scan(histogram, _upto=running_sum(F.col(weight)), _all=total(F.col(weight)))
-    below = F.col("_upto") - F.col(weight)
-    middle = ranked.where((2 * below <= F.col("_all")) & (F.col("_all") <= 2 * F.col("_upto")))
-    return middle.groupBy(*timeline.keys).agg(F.avg(value).alias(name), F.max("_all").alias(weight))
+    keys, size = timeline.keys, f"{name}_of"
+    if not timeline.has_heavy_keys:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: F.median(value).over(group), size: F.count(value).over(group)})
 
+    rows = materialize(rows)
+    histogram = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
+    count, so_far, overall = F.col("count"), F.col("so_far"), F.col("overall")
+    ranked = Timeline.fit(histogram, keys, [value]).scan(histogram, so_far=running_sum(count), overall=total(count))
+    middle = ranked.where(overall.between(2 * (so_far - count), 2 * so_far))
+    return lookup(rows, middle.groupBy(*keys).agg(F.avg(value).alias(name), F.max(overall).alias(size)), keys)
 
-def streaks(timeline: Timeline, rows: DataFrame, condition: Column, **aggregates: Column) -> DataFrame:
-    """One row per longest run of a key's consecutive rows that meet a non-null ``condition``.
 
-    The result has the keys, the order columns of the run's first row, its ``length``, and as
-    ``broken_at`` the first order column of the row that ends it, if any. The ``aggregates`` cover
-    the run and that row.
+def streaks(timeline: Timeline, rows: DataFrame, holds: Column, held_before: Column, **aggregates: Column) -> DataFrame:
+    """One row per longest run of a key's consecutive rows for which a condition ``holds``.
+
+    ``held_before`` is the condition for the previous row. The result has the keys, the order columns
+    of the run's first row, its ``length``, and as ``broken_at`` the first order column of the row that
+    ends it, if any. The ``aggregates`` cover the run and that row.
     """
-    continues = F.col("_met_before").eqNullSafe(True)
-    involved = timeline.scan(rows, _met_before=previous(condition)).where(condition | continues)
+    continues = held_before.eqNullSafe(True)
     return (
-        timeline.scan(involved, _opening=latest(F.when(~continues, F.struct(*timeline.order))))
+        timeline.scan(rows.where(holds | continues), _opening=latest(F.when(~continues, F.struct(*timeline.order))))
         .groupBy(*timeline.keys, *(F.col("_opening")[name].alias(name) for name in timeline.order))
         .agg(
-            F.count_if(condition).alias("length"),
-            F.max(F.when(~condition, F.col(timeline.order[0]))).alias("broken_at"),
+            F.count_if(holds).alias("length"),
+            F.max(F.when(~holds, F.col(timeline.order[0]))).alias("broken_at"),
             *(value.alias(name) for name, value in aggregates.items()),
         )
     )

@@ -1,5 +1,7 @@
 """Point-in-time lookups in histories whose versions may overlap or leave gaps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from stockhouse.operators.joins import as_of_join, lookup, with_keys_in, without
 from stockhouse.operators.timeline import Timeline, running_sum, total
 from stockhouse.sources.scratch import materialize
 
-# Histories up to this length travel as one array per key. Longer ones are merged by time instead.
-PACKED_VERSIONS = 128
+# Rows are joined to histories up to this length, and merged by time with longer ones.
+SHORT_HISTORY = 128
 
 
 def valid_at(time: Column, start: Column | None = None, end: Column | None = None) -> Column:
@@ -19,29 +21,48 @@ def valid_at(time: Column, start: Column | None = None, end: Column | None = Non
 
 
 def version_at(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, value: str, packed_versions: int = PACKED_VERSIONS
+    rows: DataFrame, versions: DataFrame, key: str, time: str, value: str, short_history: int = SHORT_HISTORY
 ) -> DataFrame:
     """Give each row the greatest ``value`` among its key's versions valid at its ``time``, else null.
 
-    ``value`` must identify a version, as a surrogate key or a struct led by one does. A row is never
-    paired with more than ``packed_versions`` versions, however long its key's history is.
+    ``value`` must identify a version, as a surrogate key or a struct led by one does. The work per
+    row stays bounded, however long its key's history is.
     """
     versions = versions.where(valid_at(F.col("start_date"))).select(key, "start_date", "end_date", value)
-    long_lived = versions.groupBy(key).count().where(F.col("count") > packed_versions)
+    long_lived = versions.groupBy(key).count().where(F.col("count") > short_history)
     if long_lived.isEmpty():
-        return _from_arrays(rows, versions, key, time, value)
+        return _by_join(rows, versions, key, time, value)
 
     rows, long_lived = materialize(rows), materialize(long_lived)
     short = [without_keys_in(side, long_lived, [key]) for side in (rows, versions)]
     winners = materialize(_winner_changes(with_keys_in(versions, long_lived, [key]), key, value))
     merged = as_of_join(with_keys_in(rows, long_lived, [key]), winners, [key], time, "since", value, F.col("point"))
-    return _from_arrays(*short, key, time, value).unionByName(merged)
+    return _by_join(*short, key, time, value).unionByName(merged)
+
+
+def flatten(spans: DataFrame, keys: Sequence[str], start: str, end: str, ranks: Sequence[str]) -> DataFrame:
+    """Cut each key's overlapping spans into disjoint ones that carry the greatest of each rank column.
+
+    A null end means never, and a rank is null where no span has one. A key's spans are held in one
+    array, so the caller must know that they are few.
+    """
+    listed = spans.groupBy(*keys).agg(F.collect_list(F.struct(start, end, *ranks)).alias("_spans"))
+    edges = F.sort_array(F.array_union(F.col("_spans")[start], F.col("_spans")[end]))
+    holding = F.filter("_spans", lambda span: valid_at(F.col(start), span[start], span[end]))
+    return (
+        listed.withColumn("_edges", edges)
+        .select("*", F.posexplode("_edges").alias("_index", start))
+        .dropna(subset=start)
+        .select(*keys, start, F.get("_edges", F.col("_index") + 1).alias(end), holding.alias("_holding"))
+        .select(*keys, start, end, *(F.array_max(F.col("_holding")[rank]).alias(rank) for rank in ranks))
+    )
 
 
-def _from_arrays(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    packed = versions.groupBy(key).agg(F.collect_list(F.struct("start_date", "end_date", value)).alias("_all"))
-    valid = F.filter("_all", lambda version: valid_at(F.col(time), version["start_date"], version["end_date"]))
-    return lookup(rows, packed, [key]).select(*rows.columns, F.array_max(valid[value]).alias(value))
+def _by_join(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    spans = versions.withColumnsRenamed({"start_date": "_from", "end_date": "_until"})
+    holds = valid_at(F.col(time), F.col("_from"), F.col("_until"))
+    found = lookup(rows, flatten(spans, [key], "_from", "_until", [value]), [key], condition=holds)
+    return found.drop("_from", "_until")
 
 
 def _winner_changes(versions: DataFrame, key: str, value: str) -> DataFrame:

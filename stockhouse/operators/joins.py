@@ -12,19 +12,21 @@ from stockhouse.session import shuffle_partitions
 _ROWS_PER_TILE = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` that has few rows per key. Null keys match nothing.
 
     Spark broadcasts the table if it measures it as small, and otherwise splits heavy partitions of
     ``rows``. It can split only a join that reads two shuffles directly, which is not the case when
     the table was just grouped by the same keys. Joining on a hash of the keys as well restores that.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in ("_key_hash", *own)))
+    theirs = {name: f"_their_{name}" for name in keys}
+    matching = [F.col(own) == F.col(their) for own, their in theirs.items()]
+    matching.append(F.xxhash64(*keys) == F.xxhash64(*theirs.values()))
+    if condition is not None:
+        matching.append(condition)
+    return rows.join(table.withColumnsRenamed(theirs), matching, how).drop(*theirs.values())
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

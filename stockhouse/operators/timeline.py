@@ -19,6 +19,7 @@ MIN_SLICE_ROWS = "spark.stockhouse.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 
 _SLICES_PER_TASK = 4
+_MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 20
 
@@ -126,21 +127,26 @@ class Timeline:
     heavy_ties: bool = False
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+    def fit(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+    ) -> "Timeline":
         """Find the heavy keys and where to cut them. This counts and samples ``rows`` right away.
 
-        Pass the cheapest frame with the right distribution, such as the table before any shuffle.
-        The sample, and with it the list of cuts, has a fixed ceiling whatever the size of the data.
+        Pass the cheapest frame with the right distribution, such as the table before any filter or
+        shuffle. The sample, and with it the list of cuts, has a fixed ceiling at any size of data.
         """
         spark = rows.sparkSession
-        row_count = rows.count()
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, row_count // slices)
+        row_count = rows.count() if row_count is None else row_count
+        slice_rows = max(
+            min(row_count // (_SLICES_PER_TASK * shuffle_partitions(spark)), _MAX_SLICE_ROWS),
+            row_count // _MAX_SLICES,
+            int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
+        )
         if row_count <= 2 * slice_rows:
             return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
+        different_cuts = F.size(F.array_distinct(F.transform("_cuts", lambda cut: F.xxhash64(cut))))
         heavy = (
             rows.select(*keys, *order)
             .sample(step / slice_rows, seed=0)
@@ -149,8 +155,7 @@ class Timeline:
             .where(F.size("points") > 2 * step)
             .select("_key", F.filter("points", lambda _, index: (index + 1) % step == 0).alias("_cuts"))
             .withColumn(_KEY_NO, F.monotonically_increasing_id())
-            .withColumn("size", F.size("_cuts"))
-            .withColumn("tied", F.size(F.array_distinct(F.transform("_cuts", lambda cut: F.xxhash64(cut)))) < F.col("size"))
+            .withColumns({"size": F.size("_cuts"), "tied": different_cuts < F.size("_cuts")})
         )
         # Fixing the cuts here gives every task, and every retry of a task, the same slices.
         found = heavy.toArrow()
@@ -159,19 +164,13 @@ class Timeline:
         cuts = spark.createDataFrame(found, heavy.schema).drop("size", "tied")
         return cls(keys, order, cuts, max(found["size"].to_pylist()), any(found["tied"].to_pylist()))
 
+    @property
+    def has_heavy_keys(self) -> bool:
+        return self.cuts is not None
+
     def refit(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """A timeline for groups no larger than this one's; costs nothing if no key was heavy."""
-        return Timeline(keys, order) if self.cuts is None else Timeline.fit(rows, keys, order)
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows in the shuffle that later scans use. Rows equal in order must be copies."""
-        if self.heavy_ties:
-            return rows.distinct()
-        rows, window = self._partition(rows)
-        repeated = F.lag(F.lit(True), 1, False).over(window)
-        for name in self.order:
-            repeated &= F.lag(name).over(window).eqNullSafe(F.col(name))
-        return rows.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
+        return Timeline.fit(rows, keys, order) if self.has_heavy_keys else Timeline(keys, order)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
@@ -180,17 +179,18 @@ class Timeline:
         timeline share the shuffle. Select the columns you need before using another timeline.
         """
         rows, window = self._partition(rows)
-        if self.cuts is None:
+        if not self.has_heavy_keys:
             return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
         carried = {name: f"_carried_{name}" for name in measures}
-        slices = Window.partitionBy(_KEY_NO).orderBy(_SLICE)
-        one_row_per_slice = (
+        position, slices = F.struct(*self.order), Window.partitionBy(_KEY_NO).orderBy(_SLICE)
+        summaries = (
             rows.where(F.col(_KEY_NO).isNotNull())
             .groupBy(_KEY_NO, _SLICE)
-            .agg(*(each.summary(F.struct(*self.order)).alias(carried[name]) for name, each in measures.items()))
-            .withColumns({carried[name]: each.carry(F.col(carried[name]), slices) for name, each in measures.items()})
+            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
         )
+        carries = (measure.carry(F.col(name), slices).alias(carried[name]) for name, measure in measures.items())
+        one_row_per_slice = summaries.select(_KEY_NO, _SLICE, *carries)
         merged = {
             name: measure.merge(measure.within(window), F.col(carried[name]), window)
             for name, measure in measures.items()
@@ -199,7 +199,7 @@ class Timeline:
         return joined.withColumns(merged).drop(*carried.values())
 
     def _partition(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
-        if self.cuts is None:
+        if not self.has_heavy_keys:
             return rows, Window.partitionBy(*self.keys).orderBy(*self.order)
         if _SLICE not in rows.columns:
             rows = self._number_slices(rows)

@@ -48,13 +48,13 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, seed: str | None = None, section: str = "'all'"
+        self, spark: SparkSession, location: str, schema: str, seed: str | None = None, section: str | None = None
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.seed = seed
-        self.section = F.expr(section)
+        self.section = F.expr(section) if section else F.lit("all")
         self._log = SharedPath(spark, f"{location}/_commits")
 
     def read(self, sections: Collection[str] | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import scratch_folder
 from stockhouse.sources.tables import Table
 
+FILLED_BY_OTHERS = {"product_feed", "inventory_feed", "stg_userprofile", "brz_inventory_cdc", "fct_inventory_history"}
+
 CURRENT = "current"
 _BY_CURRENCY = f"if(is_current, '{CURRENT}', 'past')"
 
@@ -45,8 +47,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 class Warehouse:
     """Tables stored under ``location``.
 
-    A table starts from ``NAME.parquet`` in ``source_dir`` if that exists, and empty otherwise.
-    The source folder is only ever read. Notifications are addressed to ``recipient``.
+    A table starts from ``NAME.parquet`` in ``source_dir``, which is only ever read. If that file is
+    missing, a table that the jobs fill starts empty, while reading one that other systems fill is an
+    error: a wrong path must not look like "nothing to report". Messages go to ``recipient``.
     """
 
     spark: SparkSession
@@ -60,10 +63,13 @@ class Warehouse:
         return cls(spark, str(scratch_folder(spark, "warehouse")), source_dir)
 
     def table(self, name: str) -> Table:
-        seed = f"{self.source_dir}/{name}.parquet"
-        if self.source_dir is None or not SharedPath(self.spark, seed).exists():
-            seed = None
-        return Table(self.spark, f"{self.location}/{name}", TABLES[name], seed, SECTIONS.get(name, "'all'"))
+        return Table(self.spark, f"{self.location}/{name}", TABLES[name], self._seed(name), SECTIONS.get(name))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
+
+    def _seed(self, name: str) -> str | None:
+        if self.source_dir is None:
+            return None
+        path = f"{self.source_dir}/{name}.parquet"
+        return path if name in FILLED_BY_OTHERS or SharedPath(self.spark, path).exists() else None

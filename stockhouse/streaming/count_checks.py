@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.functions.times import interval, moment, parse_utc, period_number
-from stockhouse.operators.joins import lookup, without_keys_in
+from stockhouse.operators.joins import lookup
 from stockhouse.schemas import PAIR
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
@@ -40,22 +40,19 @@ def match_counts(events: DataFrame) -> DataFrame:
     Time is divided into periods as long as the lookback, and a count meets only the changes of its
     own period and the one before.
     """
-    period = period_number(F.col("moment"), LOOKBACK)
-    counts = events.where(_is_count()).select(
-        *PAIR, F.col("moment").alias("last_stock_check"), F.col("level").alias("counted_level"), period.alias("period")
-    ).distinct()
-    changes = events.where(~_is_count()).withColumn("period", period)
-    count_columns = counts.drop("period").columns
-    check = F.col("last_stock_check")
-    matched = (
-        lookup(changes, counts.withColumn("period", F.explode(F.array(F.col("period") - 1, "period"))), [*PAIR, "period"], "inner")
-        .where(F.col("moment").between(check - interval(LOOKBACK), check))
-        .select(*count_columns, "cdc_id", F.col("level").alias("log_level"))
+    time, check = F.col("moment"), F.col("last_stock_check")
+    counts = events.where(_is_count()).select(*PAIR, time.alias("last_stock_check"), F.col("level").alias("counted_level")).distinct()
+    own_period = period_number(check, LOOKBACK)
+    asking = counts.withColumn("period", F.explode(F.array(own_period - 1, own_period)))
+    changes = events.where(~_is_count()).withColumn("period", period_number(time, LOOKBACK))
+    matches = (
+        lookup(changes, asking, [*PAIR, "period"], "inner")
+        .where(time.between(check - interval(LOOKBACK), check))
+        .select(*counts.columns, "cdc_id", F.col("level").alias("log_level"))
         .distinct()
     )
-    unmatched = without_keys_in(counts.drop("period"), matched, count_columns)
-    both = matched.unionByName(unmatched, allowMissingColumns=True)
-    return both.withColumn("difference", F.col("counted_level") - F.col("log_level"))
+    difference = F.col("counted_level") - F.col("log_level")
+    return counts.join(matches, counts.columns, "left").withColumn("difference", difference)
 
 
 def settle_increment(warehouse: Warehouse, events: DataFrame, run_key: str) -> None:

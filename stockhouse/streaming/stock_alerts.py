@@ -17,12 +17,15 @@ from stockhouse.functions import messages
 from stockhouse.functions.times import interval, minute_start
 from stockhouse.jobs.low_stock import low_stock, never_alerted, record_alerts
 from stockhouse.operators.joins import lookup
-from stockhouse.operators.timeline import Timeline, following, previous, running_sum, total
+from stockhouse.operators.timeline import Timeline, following, running_sum, total
 from stockhouse.schemas import LOW_STOCK, NAMES, PAIR, RESTOCKED
 from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.warehouse import CURRENT, Warehouse
 from stockhouse.streaming import runner
 
+# A pair's stored past is replayed ahead of its new changes: the last alert, then any refill since.
+_ALERTED, _REFILLED, _ARRIVED = range(3)
+
 
 def minute_alerts(
     fact: DataFrame, products: DataFrame, warehouses: DataFrame, history: DataFrame, threshold: int = LOW_STOCK
@@ -58,22 +61,26 @@ def continue_shortages(
     Levels between the two limits change nothing, so they are dropped. What remains alternates between
     stretches of low and refilled levels, and the first change of each low stretch is an alert.
     """
-    level, is_low = F.col(LEVEL), F.col("is_low")
-    decisive = change_log.usable(log).where((level < threshold) | (level >= rearm_at))
-    events = decisive.withColumns({"is_new": F.lit(True), "is_low": level < threshold, "is_refill": level >= rearm_at})
-    remembered = last_alerts.select(
+    level = F.col(LEVEL)
+    is_low = level < threshold
+    arrived = log.withColumn("phase", F.lit(_ARRIVED))
+    timeline = Timeline.fit(arrived, PAIR, ["phase", *ORDER])
+    alerted = last_alerts.select(
         "cdc_id",
         *PAIR,
         F.col("stock_level").alias(LEVEL),
         F.col("alerted_at").alias("changed_at"),
-        F.lit(False).alias("is_new"),
         F.col("alert_no").alias("alerts_so_far"),
-        F.explode(F.when(F.col("restocked"), F.lit([False, True])).otherwise(F.lit([False]))).alias("is_refill"),
-    ).withColumn("is_low", ~F.col("is_refill"))
-
-    timeline = Timeline.fit(events, PAIR, ["is_new", *ORDER, "is_refill"])
-    combined = timeline.distinct(events.unionByName(remembered, allowMissingColumns=True))
-    turns = timeline.scan(combined, was_low=previous(is_low)).where(~is_low.eqNullSafe(F.col("was_low")))
+        F.lit(_ALERTED).alias("phase"),
+    )
+    refilled = last_alerts.where("restocked").select(*PAIR, F.lit(rearm_at).alias(LEVEL), F.lit(_REFILLED).alias("phase"))
+    events = (
+        change_log.usable(arrived)
+        .where(is_low | (level >= rearm_at))
+        .unionByName(alerted, allowMissingColumns=True)
+        .unionByName(refilled, allowMissingColumns=True)
+    )
+    turns = change_log.sequenced(timeline, events).where(~is_low.eqNullSafe(F.col("previous_level") < threshold))
     alerts = F.when(is_low, F.coalesce("alerts_so_far", F.lit(1))).otherwise(0)
     numbered = timeline.scan(turns, alert_no=running_sum(alerts), last_no=total(alerts), next_turn=following(is_low))
     return numbered.where(is_low).select(
@@ -84,7 +91,7 @@ def continue_shortages(
         F.col("alert_no").cast("int"),
         F.col("next_turn").isNotNull().alias("restocked"),
         (F.col("alert_no") == F.col("last_no")).alias("is_current"),
-        "is_new",
+        (F.col("phase") == _ARRIVED).alias("is_new"),
     )
 
 

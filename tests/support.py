@@ -8,11 +8,20 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockhouse.schemas import SOURCE_TABLES, TABLES
 
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def day(number: float) -> datetime:
     """That day of January 2024; a fraction gives the time of day."""
@@ -20,7 +29,8 @@ def day(number: float) -> datetime:
 
 
 def _arrow(schema: str, rows: list) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
+    columns = (column.split() for column in TABLES.get(schema, schema).split(","))
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(named, fields)
 
