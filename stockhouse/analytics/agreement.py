@@ -19,7 +19,9 @@ from stockhouse.schemas import PAIR
 
 def _newest_then_lowest(time: str) -> Column:
     """A rank for stock rows that carries their ``level``; flipping its bits reverses its order."""
-    return F.struct(F.col(time).alias("time"), F.bitwise_not("stock_level").alias("tie"), F.col("stock_level").alias("level"))
+    return F.struct(
+        F.col(time).alias("time"), F.bitwise_not("stock_level").alias("tie"), F.col("stock_level").alias("level")
+    )
 
 
 def _log_order() -> Column:
@@ -33,9 +35,14 @@ def latest_by_id(
     sources = {
         "stg_stock": (staging.dropna(subset=[*PAIR, "stock_level"]), _newest_then_lowest("last_stock_check")),
         "brz_stock": (change_log.usable(log), _log_order()),
-        "fct_stock": (with_ids(current(fact).dropna(subset="stock_level"), products, warehouses), _newest_then_lowest("start_date")),
+        "fct_stock": (
+            with_ids(current(fact).dropna(subset="stock_level"), products, warehouses),
+            _newest_then_lowest("start_date"),
+        ),
     }
-    staged, logged, in_fact = (rows.groupBy(*PAIR).agg(F.max(rank)["level"].alias(name)) for name, (rows, rank) in sources.items())
+    staged, logged, in_fact = (
+        rows.groupBy(*PAIR).agg(F.max(rank)["level"].alias(name)) for name, (rows, rank) in sources.items()
+    )
     status = stock_status(*map(F.col, sources), labels=("MATCH", "MISMATCH", "MISSING_DATA"))
     return staged.join(logged, PAIR, "full").join(in_fact, PAIR, "full").withColumn("status", status)
 
@@ -45,7 +52,9 @@ def daily_close(
 ) -> DataFrame:
     """Per close and warehouse, how many pairs had equal, different or one-sided log and fact levels."""
     logged = closes.spans(change_log.usable(log), F.col("changed_at"), moment(None))
-    in_fact = with_ids(closes.spans(fact.dropna(subset="stock_level"), F.col("start_date"), F.col("end_date")), products, warehouses)
+    in_fact = with_ids(
+        closes.spans(fact.dropna(subset="stock_level"), F.col("start_date"), F.col("end_date")), products, warehouses
+    )
     span = [*PAIR, "first_day", "stop_day"]
     spans = logged.select(*span, _log_order().alias("log")).unionByName(
         in_fact.select(*span, _newest_then_lowest("start_date").alias("fact")), allowMissingColumns=True

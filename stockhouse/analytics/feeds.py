@@ -101,13 +101,23 @@ def delivery_preview(records: DataFrame, products: DataFrame) -> DataFrame:
 
 def history_drift(staging: DataFrame, products: DataFrame) -> DataFrame:
     """Products whose latest staged state and current version disagree, with a flag per attribute."""
-    staged = last_per_key(staging.dropna(subset=["product_id", "update_at"]), ["product_id"], ["update_at", *PRODUCT_ATTRIBUTES])
+    staged = last_per_key(
+        staging.dropna(subset=["product_id", "update_at"]), ["product_id"], ["update_at", *PRODUCT_ATTRIBUTES]
+    )
     flags = {
         "name_differs": _differs("product_name"),
         "category_differs": _differs("category"),
         "brand_differs": _differs("brand"),
         "price_differs": _differs("base_price"),
     }
-    status = F.when(F.col("old").isNull(), "not_current").when(F.col("new").isNull(), "not_staged").when(F.greatest(*flags.values()), "differs")
+    status = (
+        F.when(F.col("old").isNull(), "not_current")
+        .when(F.col("new").isNull(), "not_staged")
+        .when(F.greatest(*flags.values()), "differs")
+    )
     drifted = _beside_catalogue(staged, products).withColumn("status", status).dropna(subset="status")
-    return drifted.select("product_id", "status", *(F.when(F.col("status") == "differs", flag).alias(name) for name, flag in flags.items()))
+    return drifted.select(
+        "product_id",
+        "status",
+        *(F.when(F.col("status") == "differs", flag).alias(name) for name, flag in flags.items()),
+    )

@@ -35,7 +35,9 @@ def orphan_keys(
         return rows.select(F.stack(F.lit(len(columns)), *cells).alias(*key))
 
     def known_values(dimension: Dimension, versions: DataFrame) -> DataFrame:
-        return values(versions.withColumnRenamed(dimension.surrogate_key, dimension.fact_key), [dimension.id, dimension.fact_key])
+        return values(
+            versions.withColumnRenamed(dimension.surrogate_key, dimension.fact_key), [dimension.id, dimension.fact_key]
+        )
 
     sources = {
         "stg_inventory": values(staging, PAIR),
@@ -44,11 +46,20 @@ def orphan_keys(
     }
     used = reduce(DataFrame.union, (rows.withColumn("table_name", F.lit(name)) for name, rows in sources.items()))
     known = known_values(PRODUCT, products).union(known_values(WAREHOUSE, warehouses))
-    orphans = used.groupBy("table_name", *key).agg(F.count("*").alias("row_count")).join(known.distinct(), key, "left_anti")
+    orphans = (
+        used.groupBy("table_name", *key)
+        .agg(F.count("*").alias("row_count"))
+        .join(known.distinct(), key, "left_anti")
+    )
 
     loose = F.upper(F.trim("key_value"))
-    suggestions = known.where(F.col("column_name").isin(PAIR)).groupBy("column_name", loose.alias("loose")).agg(F.min("key_value").alias("suggested_id"))
-    return lookup(orphans.withColumn("loose", loose), suggestions, ["column_name", "loose"]).select("table_name", *key, "row_count", "suggested_id")
+    suggestions = (
+        known.where(F.col("column_name").isin(PAIR))
+        .groupBy("column_name", loose.alias("loose"))
+        .agg(F.min("key_value").alias("suggested_id"))
+    )
+    suggested = lookup(orphans.withColumn("loose", loose), suggestions, ["column_name", "loose"])
+    return suggested.select("table_name", *key, "row_count", "suggested_id")
 
 
 def shared_names(dimension: Dimension, versions: DataFrame) -> DataFrame:
@@ -91,7 +102,9 @@ def audit_histories(histories: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
         ),
     )
     periods = rows.groupBy(*entity, *period).agg(
-        F.count("*").alias("versions"), F.count_if("is_current").alias("current_rows"), F.count_if("misflagged").alias("flag_errors")
+        F.count("*").alias("versions"),
+        F.count_if("is_current").alias("current_rows"),
+        F.count_if("misflagged").alias("flag_errors"),
     )
     start, reached, copies = F.col("start"), F.col("reached"), F.col("versions")
     lasts = F.col("end") > start
@@ -104,7 +117,11 @@ def audit_histories(histories: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
     }
     return (
         scanned.groupBy(*entity)
-        .agg(F.sum(copies).alias("versions"), F.sum("current_rows").alias("current_rows"), *(fault.alias(name) for name, fault in faults.items()))
+        .agg(
+            F.sum(copies).alias("versions"),
+            F.sum("current_rows").alias("current_rows"),
+            *(fault.alias(name) for name, fault in faults.items()),
+        )
         .where((F.col("current_rows") != 1) | (F.greatest(*faults) > 0))
     )
 

@@ -45,7 +45,14 @@ def missed_uploads(uploads: DataFrame) -> DataFrame:
     reason = F.when(stamp.isNull(), "unstamped").when(stamp <= cursor, "late")
     return (
         with_cursor(uploads)
-        .select("user_id", stamp, "loaded_at", cursor, reason.alias("reason"), seconds_between(stamp, cursor).alias("behind_seconds"))
+        .select(
+            "user_id",
+            stamp,
+            "loaded_at",
+            cursor,
+            reason.alias("reason"),
+            seconds_between(stamp, cursor).alias("behind_seconds"),
+        )
         .dropna(subset="reason")
     )
 
@@ -68,7 +75,9 @@ def tier_membership(history: DataFrame, readings: DailyReadings) -> DataFrame:
     version = F.struct("start_date", or_default(folded(F.col("member_tier")), "unknown").alias("tier"))
     spans = readings.spans(history.dropna(subset="user_id"), F.col("start_date"), F.col("end_date"))
     winners = winning_spans(spans.withColumn("version", version), ["user_id"], ["version"])
-    counted = readings.totals(winners.withColumn("tier", F.col("version.tier")), ["tier"], "snapshot_date", users=F.lit(1))
+    counted = readings.totals(
+        winners.withColumn("tier", F.col("version.tier")), ["tier"], "snapshot_date", users=F.lit(1)
+    )
     return counted.dropna(subset="tier")
 
 

@@ -37,9 +37,10 @@ def reorder_points(
         F.coalesce(F.sum("units") / days, F.lit(0.0)).alias("daily_mean"),
         F.coalesce(F.sqrt(squares / (days - 1)), F.lit(0.0)).alias("daily_stddev"),
     )
+    safety_stock = safety_factor * F.col("daily_stddev") * math.sqrt(lead_days)
     return demand.withColumns(
         {
-            "reorder_point": lead_days * F.col("daily_mean") + safety_factor * F.col("daily_stddev") * math.sqrt(lead_days),
+            "reorder_point": lead_days * F.col("daily_mean") + safety_stock,
             "days_of_cover": F.try_divide(F.greatest("stock_level", F.lit(0)), "daily_mean"),
         }
     )
@@ -58,12 +59,13 @@ def abc_classes(log: DataFrame, products: DataFrame) -> DataFrame:
         ranking, position=running_sum(F.lit(1)), so_far=running_sum(value), overall=total(value)
     )
     ahead, overall = (F.col("so_far") - value) * 100, F.col("overall")
+    label = F.when(ahead < overall * CLASS_A_PERCENT, "A").when(ahead < overall * CLASS_B_PERCENT, "B").otherwise("C")
     return ranked.select(
         "product_id",
         "issued_value",
         "position",
         (F.col("so_far").cast("double") / overall.cast("double")).alias("cumulative_share"),
-        F.when(ahead < overall * CLASS_A_PERCENT, "A").when(ahead < overall * CLASS_B_PERCENT, "B").otherwise("C").alias("abc_class"),
+        label.alias("abc_class"),
     )
 
 
@@ -79,15 +81,18 @@ def transfer_plan(log: DataFrame, threshold: int = LOW_STOCK, keep: int = RESTOC
         change_log.last_changes(log).select(*PAIR, (level > keep).alias("gives"), amount.alias("units")).dropna()
     ).withColumn("descending", -units)
     queues = Timeline.fit(offers, ["product_id", "gives"], ["descending", "warehouse_id"])
-    stretches = queues.scan(offers, end=running_sum(units)).select(*PAIR, gives, "end", (F.col("end") - units).alias("start"))
+    stretches = queues.scan(offers, end=running_sum(units)).select(
+        *PAIR, gives, "end", (F.col("end") - units).alias("start")
+    )
 
     party = F.struct("warehouse_id", "end")
     overlaps = queues.refit(stretches, ["product_id"], ["start", "gives"]).scan(
         stretches, donor=latest(F.when(gives, party)), receiver=latest(F.when(~gives, party))
     )
-    return overlaps.dropna(subset=["donor", "receiver"]).select(
+    quantity = F.least("donor.end", "receiver.end") - F.col("start")
+    return overlaps.dropna(subset=["donor", "receiver"]).where(quantity > 0).select(
         "product_id",
         F.col("donor.warehouse_id").alias("from_warehouse_id"),
         F.col("receiver.warehouse_id").alias("to_warehouse_id"),
-        (F.least("donor.end", "receiver.end") - F.col("start")).alias("quantity"),
-    ).where(F.col("quantity") > 0)
+        quantity.alias("quantity"),
+    )

@@ -51,12 +51,21 @@ def alert_latency(
     log: DataFrame, products: DataFrame, warehouses: DataFrame, history: DataFrame, threshold: int = LOW_STOCK
 ) -> DataFrame:
     """How long after each pair's first shortage an alert went out under the names that it had then."""
-    low = change_log.usable(log).where(F.col(LEVEL) < threshold).groupBy(*PAIR).agg(F.min("changed_at").alias("first_low_at"))
+    low = (
+        change_log.usable(log)
+        .where(F.col(LEVEL) < threshold)
+        .groupBy(*PAIR)
+        .agg(F.min("changed_at").alias("first_low_at"))
+    )
     for dimension, versions in ((WAREHOUSE, warehouses), (PRODUCT, products)):
         named = versions.withColumn("version", F.struct(dimension.surrogate_key, dimension.name))
-        low = version_at(low, named, dimension.id, "first_low_at", "version").select(*low.columns, f"version.{dimension.name}")
+        low = version_at(low, named, dimension.id, "first_low_at", "version").select(
+            *low.columns, f"version.{dimension.name}"
+        )
     alerts = history.select(*NAMES, F.col("alerted_at").alias("first_alert_at")).dropna()
-    answered = as_of_join(materialize(low), alerts, NAMES, "first_low_at", "first_alert_at", "first_alert_at", forward=True)
+    answered = as_of_join(
+        materialize(low), alerts, NAMES, "first_low_at", "first_alert_at", "first_alert_at", forward=True
+    )
 
     delay = seconds_between(F.col("first_low_at"), F.col("first_alert_at"))
     outcome = (
@@ -65,4 +74,6 @@ def alert_latency(
         .when(delay <= CHECK_INTERVAL_SECONDS, "on_time")
         .otherwise("late")
     )
-    return answered.select(*PAIR, "first_low_at", "first_alert_at", delay.alias("delay_seconds"), outcome.alias("outcome"))
+    return answered.select(
+        *PAIR, "first_low_at", "first_alert_at", delay.alias("delay_seconds"), outcome.alias("outcome")
+    )

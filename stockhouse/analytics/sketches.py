@@ -28,7 +28,11 @@ def active_products(sketches: DataFrame) -> DataFrame:
     scope = F.get(F.lit(["detail", "warehouse", "week", "total"]), F.grouping_id().cast("int"))
     return (
         sketches.cube("warehouse_id", "week_start")
-        .agg(scope.alias("scope"), F.sum("log_rows").alias("log_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products"))
+        .agg(
+            scope.alias("scope"),
+            F.sum("log_rows").alias("log_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products"),
+        )
         .select("scope", "warehouse_id", "week_start", "log_rows", "products")
     )
 

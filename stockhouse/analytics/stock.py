@@ -23,7 +23,9 @@ def snapshot(log: DataFrame, products: DataFrame, warehouses: DataFrame, time: d
     priced = lookup(levels, PRODUCT.newest(products.where(valid_at(then)), "product_name", "base_price"), [PRODUCT.id])
     named = lookup(priced, WAREHOUSE.newest(warehouses.where(valid_at(then)), "warehouse_name"), [WAREHOUSE.id])
     value = F.col(LEVEL) * F.col("base_price")
-    return named.select(*PAIR, *NAMES, F.col(LEVEL).alias("stock_level"), "changed_at", "base_price", value.alias("stock_value"))
+    return named.select(
+        *PAIR, *NAMES, F.col(LEVEL).alias("stock_level"), "changed_at", "base_price", value.alias("stock_value")
+    )
 
 
 def daily_positions(log: DataFrame, closes: DailyReadings, threshold: int = LOW_STOCK) -> DataFrame:
@@ -56,7 +58,9 @@ def valuation(fact: DataFrame, products: DataFrame, warehouses: DataFrame) -> Da
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )
     scope = F.get(F.lit(["detail", "warehouse", "category", "total"]), F.grouping_id().cast("int"))
-    totals = details.cube("warehouse_id", "category").agg(scope.alias("scope"), *(F.sum(name).alias(name) for name in amounts))
+    totals = details.cube("warehouse_id", "category").agg(
+        scope.alias("scope"), *(F.sum(name).alias(name) for name in amounts)
+    )
     return totals.select("scope", *details.columns)
 
 

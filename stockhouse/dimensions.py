@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockhouse.operators.changes import supersede
 from stockhouse.operators.groups import last_per_key
 from stockhouse.operators.joins import lookup
+from stockhouse.schemas import OPEN_END
 
 
 def current(versions: DataFrame) -> DataFrame:
@@ -25,6 +28,7 @@ class Dimension:
     fact_key: str
     id: str
     name: str
+    open_end: datetime | None
 
     def newest(self, versions: DataFrame, *columns: str) -> DataFrame:
         """For each id, the given version with the greatest surrogate key."""
@@ -35,10 +39,28 @@ class Dimension:
         keyed = versions.select(F.col(self.surrogate_key).alias(self.fact_key), *columns)
         return lookup(fact, keyed, [self.fact_key], how)
 
+    def advance(self, versions: DataFrame, successors: DataFrame, clock: datetime) -> DataFrame:
+        """The versions after the successors replace their ids' current ones, with an ``action`` per row."""
+        return supersede(versions, successors, [self.id], clock, self.open_end)
 
-PRODUCT = Dimension("product", "dim_products_history", "pk_id", "fk_product_id", "product_id", "product_name")
+
+PRODUCT = Dimension(
+    label="product",
+    table="dim_products_history",
+    surrogate_key="pk_id",
+    fact_key="fk_product_id",
+    id="product_id",
+    name="product_name",
+    open_end=None,
+)
 WAREHOUSE = Dimension(
-    "warehouse", "dim_warehouses", "warehouse_id_pk", "fk_warehouse_id", "warehouse_id", "warehouse_name"
+    label="warehouse",
+    table="dim_warehouses",
+    surrogate_key="warehouse_id_pk",
+    fact_key="fk_warehouse_id",
+    id="warehouse_id",
+    name="warehouse_name",
+    open_end=OPEN_END,
 )
 
 

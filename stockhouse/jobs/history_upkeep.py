@@ -60,7 +60,9 @@ def dropped_product_keys(history: DataFrame) -> DataFrame:
     start = ["product_id", "start_date"]
     rivals = history.groupBy(*start).agg(F.max("pk_id").alias("kept_pk_id"), F.count("*").alias("versions"))
     contested = lookup(history, rivals.where(F.col("versions") > 1), start, "inner")
-    return contested.where(F.col("pk_id") != F.col("kept_pk_id")).select(F.col("pk_id").alias("dropped_pk_id"), "kept_pk_id")
+    return contested.where(F.col("pk_id") != F.col("kept_pk_id")).select(
+        F.col("pk_id").alias("dropped_pk_id"), "kept_pk_id"
+    )
 
 
 def repair_products(warehouse: Warehouse, run_key: str) -> DataFrame:
@@ -98,14 +100,18 @@ def backfill_users(warehouse: Warehouse, run_key: str) -> DataFrame:
     """
     history = warehouse.table("dim_user_history")
     stored = history.read().select("user_id", *USER_ATTRIBUTES, "start_date", F.lit("history").alias("source"))
-    pooled = stored.union(warehouse.read("stg_userprofile").select("user_id", *USER_ATTRIBUTES, "upload_date", F.lit("upload")))
+    pooled = stored.union(
+        warehouse.read("stg_userprofile").select("user_id", *USER_ATTRIBUTES, "upload_date", F.lit("upload"))
+    )
     placeable = F.col("user_id").isNotNull() & F.col("start_date").isNotNull()
     warehouse.table("rejected_profiles").append(pooled.where(~placeable), run_key)
 
     candidates = pooled.where(placeable).withColumn("is_stored", F.col("source") == "history")
     states = last_per_key(candidates, ["user_id", "start_date"], ["is_stored", *USER_ATTRIBUTES, "source"])
     versions = chain(Timeline.fit(candidates, ["user_id"], ["start_date"]), states, OPEN_END)
-    history.rewrite(versions.select("user_id", *USER_ATTRIBUTES, "start_date", "end_date", "is_current", "source"), run_key)
+    history.rewrite(
+        versions.select("user_id", *USER_ATTRIBUTES, "start_date", "end_date", "is_current", "source"), run_key
+    )
     return history.written(run_key)
 
 
@@ -117,13 +123,19 @@ def compacted_users(history: DataFrame) -> DataFrame:
     profile, period = ["user_id", *USER_ATTRIBUTES], ["start_date", "end_date"]
     lasting = history.where(F.col("user_id").isNotNull() & (F.col("end_date") > F.col("start_date")))
     timeline = Timeline.fit(lasting, profile, period)
-    versions = lasting.groupBy(*profile, *period).agg(F.bool_or("is_current").alias("is_current"), F.count("*").alias("copies"))
+    versions = lasting.groupBy(*profile, *period).agg(
+        F.bool_or("is_current").alias("is_current"), F.count("*").alias("copies")
+    )
     reached = timeline.scan(versions, reached=earlier_max(F.col("end_date")))
     after_gap = F.col("reached").isNull() | (F.col("start_date") > F.col("reached"))
     return (
         timeline.scan(reached, stretch_start=latest(F.when(after_gap, F.col("start_date"))))
         .groupBy(*profile, F.col("stretch_start").alias("start_date"))
-        .agg(F.max("end_date").alias("end_date"), F.bool_or("is_current").alias("is_current"), F.sum("copies").alias("merged_rows"))
+        .agg(
+            F.max("end_date").alias("end_date"),
+            F.bool_or("is_current").alias("is_current"),
+            F.sum("copies").alias("merged_rows"),
+        )
     )
 
 

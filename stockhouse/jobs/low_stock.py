@@ -107,7 +107,9 @@ def send_shortage_digests(
         .groupBy("warehouse_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "product_id", "stock_level"))).alias("worst"))
     )
-    lines = F.transform("worst", lambda row: F.format_string("%s. %s: %s", row["position"], row["product_id"], row["stock_level"]))
+    lines = F.transform(
+        "worst", lambda row: F.format_string("%s. %s: %s", row["position"], row["product_id"], row["stock_level"])
+    )
     body = messages.shortage_digest(F.col("warehouse_id"), F.col("low_products"), F.col("empty_products"), lines)
 
     outbox, run_key = Outbox(warehouse), f"shortage_digest/{clock.isoformat()}"

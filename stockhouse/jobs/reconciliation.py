@@ -95,7 +95,9 @@ def count_by_pair(tally: DataFrame, **extra: Column) -> DataFrame:
 def count_all(pairs: DataFrame) -> DataFrame:
     """One row with the total, matching and failing numbers of reconciled rows."""
     everything, matching = (F.coalesce(F.sum(name), F.lit(0)) for name in ("total_count", "match_count"))
-    return pairs.agg(everything.alias("total_count"), matching.alias("match_count"), (everything - matching).alias("error_count"))
+    return pairs.agg(
+        everything.alias("total_count"), matching.alias("match_count"), (everything - matching).alias("error_count")
+    )
 
 
 def _levels_in(tally: DataFrame, source: str) -> DataFrame:
@@ -108,7 +110,9 @@ def _combine(pairs: DataFrame, staged: DataFrame, in_fact: DataFrame) -> DataFra
     combined = pairs.join(staged, "pair", "left").join(in_fact, "pair", "left")
     copies = F.coalesce("stg_rows", F.lit(1)) * F.coalesce("fct_rows", F.lit(1))
     status = messages.stock_status(*map(F.col, STOCKS))
-    return combined.select(*(f"pair.{name}" for name in NAMES), *STOCKS, status.alias("status_flag"), copies.alias("copies"))
+    return combined.select(
+        *(f"pair.{name}" for name in NAMES), *STOCKS, status.alias("status_flag"), copies.alias("copies")
+    )
 
 
 def reconciled_rows(tally: DataFrame) -> DataFrame:
@@ -128,12 +132,13 @@ def first_discrepancies(tally: DataFrame, limit: int = DIGEST_LENGTH) -> DataFra
     # Up to three pairs share their names if one name is null, and at most one combination is a match.
     pairs = failing.orderBy(*(F.asc_nulls_last(f"pair.{name}") for name in NAMES), "pair.alone_in").limit(limit + 2)
     relevant = tally.join(pairs, "pair", "left_semi")
-    staged, in_fact = (
-        top_per_key(_levels_in(relevant, source), ["pair"], [F.asc_nulls_last(f"{source}_stock")], limit + 1).drop("position")
-        for source in ("stg", "fct")
-    )
+
+    def lowest_levels(source: str) -> DataFrame:
+        by_level = [F.asc_nulls_last(f"{source}_stock")]
+        return top_per_key(_levels_in(relevant, source), ["pair"], by_level, limit + 1).drop("position")
+
     copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(limit))))
-    candidates = discrepancies(_combine(pairs, staged, in_fact)).withColumn("copy", copy)
+    candidates = discrepancies(_combine(pairs, lowest_levels("stg"), lowest_levels("fct"))).withColumn("copy", copy)
     return top_per_key(candidates, [], order, limit).drop("copies", "copy")
 
 
@@ -165,13 +170,23 @@ def score_warehouses(tally: DataFrame) -> DataFrame:
     amounts = {"stg_seen": staged, "stg_units": staged * level, "fct_seen": in_fact, "fct_units": in_fact * level}
     running = {name: running_sum(F.when(level.isNotNull(), amount).otherwise(0)) for name, amount in amounts.items()}
     scanned = Timeline.fit(tally, ["pair"], ["stock_level"]).scan(tally, **running)
-    apart = staged * (level * F.col("fct_seen") - F.col("fct_units")) + in_fact * (level * F.col("stg_seen") - F.col("stg_units"))
-    pairs = count_by_pair(scanned, units_apart=F.sum(F.coalesce(apart, F.lit(0))))
+    staged_above = staged * (level * F.col("fct_seen") - F.col("fct_units"))
+    fact_above = in_fact * (level * F.col("stg_seen") - F.col("stg_units"))
+    pairs = count_by_pair(scanned, units_apart=F.sum(F.coalesce(staged_above + fact_above, F.lit(0))))
     return (
         pairs.withColumn("warehouse_name", F.col("pair.warehouse_name"))
         .rollup("warehouse_name")
-        .agg((F.grouping("warehouse_name") == 1).alias("is_total"), *(F.sum(name).alias(name) for name in (*COUNTS, "units_apart")))
-        .select("is_total", "warehouse_name", *COUNTS, (F.col("match_count") / F.col("total_count")).alias("match_rate"), "units_apart")
+        .agg(
+            (F.grouping("warehouse_name") == 1).alias("is_total"),
+            *(F.sum(name).alias(name) for name in (*COUNTS, "units_apart")),
+        )
+        .select(
+            "is_total",
+            "warehouse_name",
+            *COUNTS,
+            (F.col("match_count") / F.col("total_count")).alias("match_rate"),
+            "units_apart",
+        )
     )
 
 
@@ -188,6 +203,5 @@ def send_digest(warehouse: Warehouse, clock: datetime, limit: int = DIGEST_LENGT
     outbox, run_key = Outbox(warehouse), f"reconciliation/{clock.isoformat()}"
     if outbox.messages.report(run_key) is None:
         outbox.post(digest(*reconcile(warehouse), limit), run_key)
-    return outbox.messages.written(run_key).select(
-        F.inline("details"), "total_count", "match_count", "error_count", "overflow_count", F.col("body").alias("message")
-    )
+    counts = ["total_count", "match_count", "error_count", "overflow_count"]
+    return outbox.messages.written(run_key).select(F.inline("details"), *counts, F.col("body").alias("message"))

@@ -1,7 +1,7 @@
 """Refreshing the whole warehouse from one entry point."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -47,15 +47,14 @@ class DeliveryNotLoadedError(RuntimeError):
 class Refresh:
     """One refresh, identified by its ``clock``. Running it again continues where it stopped.
 
-    A feed without a path has nothing to load. The profile range is ``(start_after, end_at]``.
+    ``profile_range`` holds the bounds for ``load_user_history``. A load without an input does nothing.
     """
 
     warehouse: Warehouse
     clock: datetime
-    product_path: str | None
-    inventory_path: str | None
-    start_after: str
-    end_at: str
+    product_path: str | None = None
+    inventory_path: str | None = None
+    profile_range: Sequence[str] | None = None
 
     def run(self, jobs: Collection[str] = JOBS) -> dict[str, str]:
         """Run the chosen jobs in dependency order and return the status of each.
@@ -96,7 +95,7 @@ class Refresh:
             "product_load": lambda: self._load(PRODUCT_FEED, self.product_path),
             "search_sync": lambda: sync_search_index(self.warehouse, self.clock),
             "inventory_load": lambda: self._load(INVENTORY_FEED, self.inventory_path),
-            "user_history": lambda: load_user_history(self.warehouse, self.start_after, self.end_at),
+            "user_history": lambda: self.profile_range and load_user_history(self.warehouse, *self.profile_range),
             "low_stock": lambda: check_low_stock(self.warehouse, self.clock),
             "reconciliation": lambda: send_digest(self.warehouse, self.clock),
         }
@@ -106,7 +105,9 @@ class Refresh:
             return
         report = load_delivery(self.warehouse, feed, path, self.clock, self.warehouse.read("fct_inventory_history"))
         if report["verdict"] != LOAD:
-            raise DeliveryNotLoadedError("{run_key}: verdict {verdict}, {bad_records} of {records} records bad".format(**report))
+            raise DeliveryNotLoadedError(
+                "{run_key}: verdict {verdict}, {bad_records} of {records} records bad".format(**report)
+            )
 
     def _run_chain(self, chain: list[str]) -> dict[str, str]:
         statuses = {}

@@ -35,14 +35,18 @@ def sync_search_index(warehouse: Warehouse, clock: datetime, versions: DataFrame
 
     single = F.col("versions") == 1
     products, found = materialize_measuring(
-        with_search_text(versions).groupBy("product_id").agg(F.count("*").alias("versions"), F.max("search_text").alias("search_text")),
+        with_search_text(versions).groupBy("product_id").agg(
+            F.count("*").alias("versions"), F.max("search_text").alias("search_text")
+        ),
         rows_synced=F.count_if(single),
         conflicts=F.count_if(~single),
     )
     if found["conflicts"]:
         conflicts = products.where(~single).select("product_id", "versions", moment(clock).alias("synced_at"))
         warehouse.table("search_conflicts").append(conflicts, run_key)
-    merged = replace_by_key(index.read(), products.where(single).withColumn("last_updated", moment(clock)), ["product_id"])
+    merged = replace_by_key(
+        index.read(), products.where(single).withColumn("last_updated", moment(clock)), ["product_id"]
+    )
     report = index.rewrite(merged, run_key, counts=action_counts(INSERTED, UPDATED), notes=found)
     log.info("search index synced: %s", report)
     return report

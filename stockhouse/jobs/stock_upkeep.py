@@ -56,7 +56,11 @@ def caught_up_fact(fact: DataFrame, log: DataFrame, products: DataFrame, warehou
         F.max("start_date").alias("newest_start"), F.when(agreed, F.min(level)).alias("agreed_level")
     )
     is_later = F.col("newest_start").isNull() | (F.col("changed_at") > F.col("newest_start"))
-    due = change_log.last_changes(log).join(standing, PAIR, "left").where(is_later & ~F.col(LEVEL).eqNullSafe(F.col("agreed_level")))
+    due = (
+        change_log.last_changes(log)
+        .join(standing, PAIR, "left")
+        .where(is_later & ~F.col(LEVEL).eqNullSafe(F.col("agreed_level")))
+    )
     for dimension, versions in ((WAREHOUSE, warehouses), (PRODUCT, products)):
         due = lookup(due, _current_keys(dimension, versions, dimension.fact_key), [dimension.id], "inner")
     due = materialize(due.select(*PAIR, PRODUCT.fact_key, WAREHOUSE.fact_key, LEVEL, "changed_at"))
@@ -70,7 +74,9 @@ def caught_up_fact(fact: DataFrame, log: DataFrame, products: DataFrame, warehou
 def merge_changes(warehouse: Warehouse, run_key: str) -> DataFrame:
     """Catch the stored fact table up with the log; return the whole table with an ``action`` per row."""
     fact = warehouse.table("fct_inventory_history")
-    merged = caught_up_fact(fact.read([CURRENT]), *map(warehouse.read, ["brz_inventory_cdc", PRODUCT.table, WAREHOUSE.table]))
+    merged = caught_up_fact(
+        fact.read([CURRENT]), *map(warehouse.read, ["brz_inventory_cdc", PRODUCT.table, WAREHOUSE.table])
+    )
     fact.rewrite(merged, run_key, [CURRENT], action_counts(CLOSED, INSERTED))
     return fact.written(run_key).unionByName(labelled(fact.untouched(run_key), KEPT))
 

@@ -1,15 +1,11 @@
 """When a delivery gives a product or a warehouse a new version."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.dimensions import current
-from stockhouse.operators.changes import supersede
 from stockhouse.operators.groups import first_per_key
 from stockhouse.operators.joins import lookup
-from stockhouse.schemas import OPEN_END
 
 
 def compared_versions(history: DataFrame) -> DataFrame:
@@ -39,14 +35,13 @@ def as_product_versions(records: DataFrame) -> DataFrame:
     return records.select("product_id", "product_name", "category", "brand", F.col("base_price").cast("bigint"))
 
 
-def version_products(history: DataFrame, records: DataFrame, clock: datetime) -> DataFrame:
-    """The product history after a delivery, with an ``action`` per row and no keys on new versions.
+def product_successors(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The product versions that a delivery adds.
 
     Every changed record becomes a current version, so a product delivered twice can end up with two.
     A fractional price never equals the stored one, and so adds a version on every load.
     """
-    successors = as_product_versions(changed_products(records, history))
-    return supersede(history, successors, ["product_id"], clock, open_end=None)
+    return as_product_versions(changed_products(records, history))
 
 
 def named_warehouses(records: DataFrame) -> DataFrame:
@@ -67,8 +62,3 @@ def changed_warehouses(records: DataFrame, history: DataFrame) -> DataFrame:
     old = current(history).select("warehouse_id", F.col("warehouse_name").alias("old_name"))
     same = F.coalesce(F.col("warehouse_name") == F.col("old_name"), F.lit(False))
     return lookup(delivered_warehouses(records), old, ["warehouse_id"]).where(~same).drop("old_name")
-
-
-def version_warehouses(history: DataFrame, records: DataFrame, clock: datetime) -> DataFrame:
-    """The warehouse history after a delivery, with an ``action`` per row and no keys on new versions."""
-    return supersede(history, changed_warehouses(records, history), ["warehouse_id"], clock, OPEN_END)

@@ -20,22 +20,30 @@ FEATURES = 2**16
 
 def _clues() -> Column:
     price_band = F.floor(F.log2(F.greatest("base_price", F.lit(1))))
-    labelled = F.array(F.concat(F.lit("brand "), or_default(F.col("brand"), "")), F.format_string("price %s", price_band))
+    labelled = F.array(
+        F.concat(F.lit("brand "), or_default(F.col("brand"), "")), F.format_string("price %s", price_band)
+    )
     return F.concat(terms(F.lower(or_default(F.col("product_name"), ""))), labelled)
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Every catalogue product with its ``split``, and the category that naive Bayes finds most likely."""
     split = (
-        F.when(F.col("category").isNull(), "unlabelled").when(F.col("pk_id") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
+        F.when(F.col("category").isNull(), "unlabelled")
+        .when(F.col("pk_id") % HOLD_OUT_EVERY == 0, "test")
+        .otherwise("train")
     )
     known = ["product_id", "split", "category"]
-    rows = materialize(catalogue(products, *PRODUCT_ATTRIBUTES).withColumn("split", split).select(*known, _clues().alias("clues")))
+    rows = materialize(
+        catalogue(products, *PRODUCT_ATTRIBUTES).withColumn("split", split).select(*known, _clues().alias("clues"))
+    )
     rows = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True).transform(rows)
     training = rows.where(F.col("split") == "train")
     if training.isEmpty():
         nothing = F.lit(None)
-        return rows.select(*known, nothing.cast("string").alias("predicted_category"), nothing.cast("double").alias("confidence"))
+        return rows.select(
+            *known, nothing.cast("string").alias("predicted_category"), nothing.cast("double").alias("confidence")
+        )
 
     labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
     model = NaiveBayes(smoothing=0.05).fit(labels.transform(training))

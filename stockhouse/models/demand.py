@@ -34,7 +34,9 @@ def _weekly_changes(log: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _examples(changes: DataFrame, keys: list[str], /, **figures: Column) -> DataFrame:
     """One row per key and target ``week`` that has a past, with ``weeks``, a map to each week's figures."""
-    weekly = changes.groupBy(*keys, "week").agg(F.struct(*(value.alias(name) for name, value in figures.items())).alias("figures"))
+    weekly = changes.groupBy(*keys, "week").agg(
+        F.struct(*(value.alias(name) for name, value in figures.items())).alias("figures")
+    )
     histories = weekly.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("week", "figures"))).alias("weeks"), F.max("week").alias("oldest")
     )
@@ -91,7 +93,11 @@ def forecast_errors(forecasts: DataFrame) -> dict:
     def error(column: str) -> Column:
         return F.avg(F.abs(F.log1p(column) - F.log1p("actual_units")))
 
-    return forecasts.agg(error("forecast_units").alias("model"), error("last_week_units").alias("baseline")).first().asDict()
+    return (
+        forecasts.agg(error("forecast_units").alias("model"), error("last_week_units").alias("baseline"))
+        .first()
+        .asDict()
+    )
 
 
 def low_stock_risk(log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK) -> DataFrame:
@@ -120,7 +126,8 @@ def low_stock_risk(log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK)
     features = F.array("margin", "demand", "activity", "shortages", "floor", F.col("margin") * F.col("demand"))
     is_past, label = F.col("week") > 0, F.col("went_low").cast("double")
     examples, found = materialize_measuring(
-        described.select(*PAIR, "week", "stock_level", "went_low", features.alias("features")), rate=F.avg(F.when(is_past, label))
+        described.select(*PAIR, "week", "stock_level", "went_low", features.alias("features")),
+        rate=F.avg(F.when(is_past, label)),
     )
     coming, risk = examples.where(~is_past), F.lit(found["rate"] or 0.0)
     if found["rate"] not in (None, 0, 1):

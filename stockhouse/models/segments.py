@@ -37,7 +37,9 @@ def weekday_segments(log: DataFrame, min_changes: int = 20, tolerance: float = 0
             break
         segment, centres = nearest, next_centres
     distance = F.sqrt(_squared_distance(_as_map(centres)[F.col("segment")]))
-    return profiles.withColumn("segment", segment).select("product_id", "changes", "segment", distance.alias("distance"))
+    return profiles.withColumn("segment", segment).select(
+        "product_id", "changes", "segment", distance.alias("distance")
+    )
 
 
 def _centres(profiles: DataFrame, segment: Column, segment_before: Column) -> tuple[dict[int, list[float]], float]:
@@ -61,7 +63,10 @@ def _as_map(centres: dict[int, list[float]]) -> Column:
 
 
 def _nearest(centres: dict[int, list[float]]) -> Column:
-    ranked = F.transform(F.map_entries(_as_map(centres)), lambda entry: F.struct(_squared_distance(entry["value"]), entry["key"].alias("segment")))
+    ranked = F.transform(
+        F.map_entries(_as_map(centres)),
+        lambda entry: F.struct(_squared_distance(entry["value"]), entry["key"].alias("segment")),
+    )
     return F.array_min(ranked)["segment"]
 
 

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from stockhouse.functions.times import moment
 from stockhouse.operators.joins import lookup, without_keys_in
-from stockhouse.operators.timeline import Measure, Timeline, following
+from stockhouse.operators.timeline import Measure, Timeline, following, running_sum
+from stockhouse.sources.scratch import materialize_measuring
 
 KEPT, UPDATED, CLOSED, INSERTED = "kept", "updated", "closed", "inserted"
 
-# More tasks than one stage can have, so that tasks handing out every n-th key never collide.
-_KEY_STRIDE = 2**21
-
 
 def labelled(rows: DataFrame, action: str) -> DataFrame:
     """The rows with one action for all."""
@@ -53,7 +51,11 @@ def upsert(
     has_key = F.lit(True)
     for name in keys:
         has_key &= F.col(name).isNotNull()
-    winners = batch.where(has_key).groupBy(*keys).agg(F.struct(*(winner(name).alias(name) for name in values)).alias("_new"))
+    winners = (
+        batch.where(has_key)
+        .groupBy(*keys)
+        .agg(F.struct(*(winner(name).alias(name) for name in values)).alias("_new"))
+    )
 
     new = F.col("_new")
     overwritten = {
@@ -112,16 +114,15 @@ def supersede(
     return closed.unionByName(labelled(opened, INSERTED), allowMissingColumns=True)
 
 
-def assign_keys(versions: DataFrame, column: str, taken: DataFrame) -> DataFrame:
-    """Fill null surrogate keys with distinct numbers above all those in the one column of ``taken``.
+def with_new_keys(rows: DataFrame, column: str, taken: DataFrame) -> DataFrame:
+    """Number the rows consecutively in ``column``, from above every key in the one column of ``taken``.
 
-    Each task numbers its own rows, so keys have gaps and cost no shuffle. They differ between
-    evaluations: apply this last, write the result once and read it back.
+    The rows are stored first, so every task and retry sees the same numbers.
     """
+    stored, found = materialize_measuring(rows.withColumn("_id", F.monotonically_increasing_id()), rows=F.count("*"))
+    numbered = Timeline.fit(stored, [], ["_id"], found["rows"]).scan(stored, _number=running_sum(F.lit(1)))
     highest = taken.agg(F.greatest(F.max(taken.columns[0]), F.lit(0))).scalar()
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    fresh = highest + 1 + F.spark_partition_id() + row_in_task * _KEY_STRIDE
-    return versions.withColumn(column, F.coalesce(column, fresh))
+    return numbered.select((highest + F.col("_number")).alias(column), *rows.columns)
 
 
 def validity(next_start: Column, open_end: datetime | None) -> dict[str, Column]:

@@ -31,9 +31,9 @@ def linked_groups(rows: DataFrame, node: str, link: Column) -> DataFrame:
     hubs = uses.groupBy("link").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
     roots = _roots(lookup(uses, hubs, ["link"], "inner").select("a", "b"))
 
-    members = _moved(rows.select(node).dropna().distinct().withColumn("group", F.col(node)), "group", roots)
-    groups = members.groupBy("group").agg(F.min(node).alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups.where(F.col("group_size") > 1), ["group"]).select(
+    groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    linked = lookup(roots, groups, ["root"]).withColumnRenamed("node", node)
+    return rows.select(node).dropna().distinct().join(linked, node, "left").select(
         node, F.coalesce("group_id", node).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
@@ -47,12 +47,14 @@ def _roots(edges: DataFrame) -> DataFrame:
         edges, found = materialize_measuring(simple, edges=F.count("*"))
         if found["edges"] <= final_edges:
             break
-        first = F.least(*(F.struct(F.xxhash64(F.lit(len(passes)), end).alias("rank"), F.col(end).alias("root")) for end in "ab"))
+        first = F.least(
+            *(F.struct(F.xxhash64(F.lit(len(passes)), end).alias("rank"), F.col(end).alias("root")) for end in "ab")
+        )
         choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
         passes.append(materialize(choices.groupBy("node").agg(F.min("first")["root"].alias("root"))))
         edges = _moved(_moved(edges, "a", passes[-1]), "b", passes[-1])
 
-    roots = _merge_remainder(edges)
+    roots = materialize(_merge_remainder(edges))
     for step in reversed(passes):
         roots = materialize(_moved(step, "root", roots))
     return roots
@@ -65,6 +67,8 @@ def _moved(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """The roots of an edge list that was counted and found small, by pointer jumping in one task."""
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:

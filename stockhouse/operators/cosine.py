@@ -41,7 +41,9 @@ def nearest_neighbours(
         .select("item", "index", "entry.term", "entry.reach")
         .where(F.col("reach") >= bound)
     )
-    crowded, found = materialize_measuring(postings.groupBy("term").count().where(F.col("count") > crowd), terms=F.count("*"))
+    crowded, found = materialize_measuring(
+        postings.groupBy("term").count().where(F.col("count") > crowd), terms=F.count("*")
+    )
 
     sparse = without_keys_in(postings, crowded, ["term"])
     candidates = _within_reach(sparse.join(_as_other(sparse), "term"), bound)
@@ -49,7 +51,9 @@ def nearest_neighbours(
         dense = with_keys_in(postings, crowded, ["term"])
         candidates = candidates.union(_crowd_candidates(vectors, dense, count, bound, max_set_terms))
 
-    pairs = candidates.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")).distinct()
+    pairs = candidates.select(
+        F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
+    ).distinct()
     similar = _with_cosine(pairs, vectors).where(F.col("similarity") >= minimum - _TOLERANCE)
     both_ways = similar.select(
         F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other"),
@@ -75,7 +79,8 @@ def _as_other(rows: DataFrame, key: str = "term") -> DataFrame:
 
 
 def _within_reach(met: DataFrame, bound: float) -> DataFrame:
-    return met.where((F.col("item") != F.col("other")) & (F.col("reach") * F.col("other_reach") >= bound)).select("item", "other")
+    reachable = met.where(F.col("reach") * F.col("other_reach") >= bound)
+    return reachable.where(F.col("item") != F.col("other")).select("item", "other")
 
 
 def _crowd_candidates(vectors: DataFrame, dense: DataFrame, count: int, bound: float, max_set_terms: int) -> DataFrame:
@@ -109,7 +114,9 @@ def _crowd_candidates(vectors: DataFrame, dense: DataFrame, count: int, bound: f
 
 def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     for side in ("item", "other"):
-        by_term = vectors.select(F.col("item").alias(side), F.map_from_arrays("terms.term", "terms.weight").alias(f"{side}_weights"))
+        by_term = vectors.select(
+            F.col("item").alias(side), F.map_from_arrays("terms.term", "terms.weight").alias(f"{side}_weights")
+        )
         pairs = lookup(pairs, by_term, [side], "inner")
     products = F.map_zip_with("item_weights", "other_weights", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
     cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda dot, product: dot + product)

@@ -45,12 +45,16 @@ class DailyReadings:
         then cover at most one row per key and day.
         """
         amounts = {"_spans": F.lit(1), **amounts}
-        steps = spans.select("*", F.stack(F.lit(2), "first_day", F.lit(1), "stop_day", F.lit(-1)).alias("_day", "_sign"))
+        steps = spans.select(
+            "*", F.stack(F.lit(2), "first_day", F.lit(1), "stop_day", F.lit(-1)).alias("_day", "_sign")
+        )
         net = steps.groupBy(*keys, "_day").agg(
             *(F.sum(amount.cast("bigint") * F.col("_sign")).alias(name) for name, amount in amounts.items())
         )
         by_day = Window.partitionBy(*keys).orderBy("_day")
-        levels = net.withColumns({"_next": F.lead("_day").over(by_day), **{name: F.sum(name).over(by_day) for name in amounts}})
+        levels = net.withColumns(
+            {"_next": F.lead("_day").over(by_day), **{name: F.sum(name).over(by_day) for name in amounts}}
+        )
         days = levels.where(F.col("_spans") > 0).withColumn("_day", F.explode(F.sequence("_day", F.col("_next") - 1)))
         return days.select(F.date_add(F.lit(self.first.date()), "_day").alias(date), *keys, *amounts).drop("_spans")
 

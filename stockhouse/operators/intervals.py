@@ -71,8 +71,9 @@ def _winner_changes(versions: DataFrame, key: str, value: str) -> DataFrame:
     Starts and ends are numbered as points. The points that a version covers split into a few aligned
     blocks of 1, 2, 4, ... points, and each point takes the best of the blocks that contain it.
     """
-    edges = versions.select(key, value, F.explode(F.array("start_date", "end_date")).alias("since")).dropna(subset="since")
-    numbered = Timeline.fit(edges, [key], ["since", value]).scan(edges, point=running_sum(F.lit(1)), points=total(F.lit(1)))
+    edges = versions.withColumn("since", F.explode(F.array("start_date", "end_date"))).dropna(subset="since")
+    timeline = Timeline.fit(edges, [key], ["since", value])
+    numbered = timeline.scan(edges, point=running_sum(F.lit(1)), points=total(F.lit(1)))
     points = materialize(numbered.select(key, value, "since", "point", "points"))
 
     def with_block_sizes(frame: DataFrame, largest: Column) -> DataFrame:

@@ -34,10 +34,16 @@ def similar_sets(sets: DataFrame, minimum: float, crowd: int = CROWD) -> DataFra
     candidates = small.join(small.select("bucket", F.col("item").alias("other")), "bucket").select("item", "other")
     if found["crowded"]:
         candidates = candidates.union(_crowd_candidates(sets, shared.where(is_crowded), minimum))
-    pairs = candidates.where("item != other").select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")).distinct()
+    pairs = (
+        candidates.where("item != other")
+        .select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
+        .distinct()
+    )
 
     for side in ("item", "other"):
-        pairs = lookup(pairs, sets.select(F.col("item").alias(side), F.col("elements").alias(f"{side}_set")), [side], "inner")
+        pairs = lookup(
+            pairs, sets.select(F.col("item").alias(side), F.col("elements").alias(f"{side}_set")), [side], "inner"
+        )
     common = F.size(F.array_intersect("item_set", "other_set"))
     similarity = common / (F.size("item_set") + F.size("other_set") - common)
     return pairs.select("item", "other", similarity.alias("similarity")).where(F.col("similarity") >= minimum)
@@ -67,12 +73,18 @@ def _crowd_candidates(sets: DataFrame, crowded: DataFrame, minimum: float) -> Da
     This is the prefix filter of Xiao and others, "Efficient similarity joins for near duplicate
     detection" (2008): the smaller set of a pair needs to offer only about half as many elements.
     """
-    elements = with_keys_in(sets, crowded, ["item"]).select("item", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    elements = with_keys_in(sets, crowded, ["item"]).select(
+        "item", F.size("elements").alias("size"), F.explode("elements").alias("element")
+    )
     rarer = F.row_number().over(Window.partitionBy("item").orderBy("count", "element")) - 1
-    ranked = lookup(elements, elements.groupBy("element").count(), ["element"]).withColumn("rest", 1 - rarer / F.col("size") + _TOLERANCE)
+    ranked = lookup(elements, elements.groupBy("element").count(), ["element"]).withColumn(
+        "rest", 1 - rarer / F.col("size") + _TOLERANCE
+    )
     probes = materialize(ranked.where(F.col("rest") >= minimum).join(crowded.select("item", "bucket"), "item").select(
         F.xxhash64("bucket", "element").alias("key"), "item", "size", "rest"
     ))
-    offers = probes.where(F.col("rest") >= 2 * minimum / (1 + minimum)).select("key", F.col("item").alias("other"), F.col("size").alias("other_size"))
+    offers = probes.where(F.col("rest") >= 2 * minimum / (1 + minimum)).select(
+        "key", F.col("item").alias("other"), F.col("size").alias("other_size")
+    )
     fits = F.col("other_size").between(F.col("size") * minimum - _TOLERANCE, F.col("size"))
     return tiled_join(probes, offers, "key").where(fits).select("item", "other")

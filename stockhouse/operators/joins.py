@@ -47,7 +47,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("_tiles"))
     dealt = lookup(left, tiles, [key], "inner").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
-    copied = lookup(right, tiles, [key], "inner").withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    copied = lookup(right, tiles, [key], "inner").withColumn(
+        "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    )
     spread = dealt.drop("_tiles").repartition(shuffle_partitions(left.sparkSession), key, "_tile")
     return spread.join(copied.drop("_tiles"), [key, "_tile"]).drop("_tile")
 

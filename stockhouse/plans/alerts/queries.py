@@ -4,8 +4,10 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockhouse.analytics import shortages
+from stockhouse.functions.times import minute_start
 from stockhouse.jobs.low_stock import check_low_stock, find_alerts, send_shortage_digests
 from stockhouse.plans.dates import CLOCK
 from stockhouse.sources.warehouse import Warehouse, read_table, read_tables
@@ -41,8 +43,10 @@ def low_stock_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised minute by minute as the fact rows arrive."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    backfill(spark, data_dir, {"fct_inventory_history": "start_date"}, partial(alert_once, warehouse))
-    return Warehouse(spark, warehouse.location).read("alert_history")
+    by_whole_minutes = {"fct_inventory_history": minute_start(F.col("start_date"))}
+    backfill(spark, data_dir, by_whole_minutes, partial(alert_once, warehouse))
+    without_earlier_rows = Warehouse(spark, warehouse.location)
+    return without_earlier_rows.read("alert_history")
 
 
 def rearming_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockhouse.dimensions import current
 from stockhouse.functions.times import moment
 from stockhouse.jobs.deliveries import catch_up_staging, load_delivery, scan_deliveries
 from stockhouse.jobs.refresh import Refresh
@@ -29,7 +28,8 @@ def csv_scan_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery of both feeds with its run key, counts and verdict."""
     products, inventory = (
-        check_deliveries(parse(read_table(spark, data_dir, feed.archive), feed), feed) for feed in (PRODUCT_FEED, INVENTORY_FEED)
+        check_deliveries(parse(read_table(spark, data_dir, feed.archive), feed), feed)
+        for feed in (PRODUCT_FEED, INVENTORY_FEED)
     )
     return products.union(inventory)
 
@@ -68,7 +68,7 @@ def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one full refresh does to the row counts of each table."""
     warehouse = Warehouse.temporary(spark, data_dir)
     paths = run_together(spark, lambda: _newest(warehouse, PRODUCT_FEED), lambda: _newest(warehouse, INVENTORY_FEED))
-    refresh = Refresh(warehouse, CLOCK, *paths, *PROFILES_DUE)
+    refresh = Refresh(warehouse, CLOCK, *paths, PROFILES_DUE)
     refresh.run()
     return refresh.account()
 
@@ -79,8 +79,8 @@ def database_table_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     is_old = F.col("start_date") < moment(NEW_YEAR)
     for load in (history.where(is_old), history.where(~is_old)):
         database.append(load, "dim_products_history", key="pk_id")
-    stored = database.read("dim_products_history", key="pk_id")
-    return current(stored).select("pk_id", "product_id", "product_name", "base_price", "start_date")
+    columns = ["pk_id", "product_id", "product_name", "base_price", "start_date"]
+    return database.read("dim_products_history", "pk_id", columns, where=F.col("is_current"))
 
 
 def _scan(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -68,7 +68,9 @@ def expire_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history as the load would leave it, each row marked kept, closed or inserted."""
-    return versioning.version_products(_products(spark, data_dir), _records(spark, data_dir, PRODUCT_FEED), CLOCK)
+    history = _products(spark, data_dir)
+    successors = versioning.product_successors(_records(spark, data_dir, PRODUCT_FEED), history)
+    return PRODUCT.advance(history, successors, CLOCK)
 
 
 def agg_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def changed_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse history as the load would leave it, each row marked kept, closed or inserted."""
     history = read_table(spark, data_dir, WAREHOUSE.table)
-    return with_end_as_text(versioning.version_warehouses(history, _records(spark, data_dir, INVENTORY_FEED), CLOCK))
+    return with_end_as_text(WAREHOUSE.advance(history, changed_warehouses(spark, data_dir), CLOCK))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_tier_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per tier at the start of every day of the history."""
-    return members.tier_membership(read_table(spark, data_dir, "dim_user_history"), DailyReadings(HISTORY_START, LAST_DAY))
+    return members.tier_membership(
+        read_table(spark, data_dir, "dim_user_history"), DailyReadings(HISTORY_START, LAST_DAY)
+    )
 
 
 def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from stockhouse.sources.warehouse import read_table, read_tables
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header drift, missing values and cardinality for each column of each delivery."""
     products, inventory = (
-        read_table(spark, data_dir, feed.archive).withColumn("feed", F.lit(feed.name)) for feed in (PRODUCT_FEED, INVENTORY_FEED)
+        read_table(spark, data_dir, feed.archive).withColumn("feed", F.lit(feed.name))
+        for feed in (PRODUCT_FEED, INVENTORY_FEED)
     )
     return feeds.column_profile(products.union(inventory))
 
@@ -43,7 +44,8 @@ def orphan_stock_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names used by more than one product or warehouse."""
     products, warehouses = (
-        integrity.shared_names(dimension, read_table(spark, data_dir, dimension.table)) for dimension in (PRODUCT, WAREHOUSE)
+        integrity.shared_names(dimension, read_table(spark, data_dir, dimension.table))
+        for dimension in (PRODUCT, WAREHOUSE)
     )
     return products.union(warehouses)
 

@@ -5,7 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockhouse.analytics import agreement
-from stockhouse.jobs.reconciliation import SOURCES, reconcile, reconciled_rows, score_warehouses, send_digest, tally_levels
+from stockhouse.jobs.reconciliation import (
+    SOURCES,
+    reconcile,
+    reconciled_rows,
+    score_warehouses,
+    send_digest,
+    tally_levels,
+)
 from stockhouse.operators.daily import DailyReadings
 from stockhouse.plans.dates import CLOCK, LAST_DAY, NEW_YEAR
 from stockhouse.sources.scratch import materialize

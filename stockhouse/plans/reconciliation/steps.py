@@ -33,7 +33,9 @@ def status_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reconciled rows get each flag."""
     counts = {MATCH: "match_count", MISMATCH: "mismatch_count", MISSING_DATA: "missing_count"}
     by_flag = F.create_map(*(part for flag, count in counts.items() for part in (F.lit(flag), F.col(count))))
-    flags = reconciliation.count_by_pair(_tally(spark, data_dir)).select(F.explode(by_flag).alias("status_flag", "rows"))
+    flags = reconciliation.count_by_pair(_tally(spark, data_dir)).select(
+        F.explode(by_flag).alias("status_flag", "rows")
+    )
     return flags.where(F.col("rows") > 0).groupBy("status_flag").agg(F.sum("rows").alias("row_count"))
 
 

@@ -40,10 +40,15 @@ def fuzzy_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty products closest in meaning to each search, in either language."""
-    warehouse, run_key = Warehouse.temporary(spark, data_dir), CLOCK.isoformat()
-    encoder = semantic.CatalogueEncoder.train(warehouse, run_key)
-    semantic.refresh_embeddings(warehouse, product_texts(warehouse.read(PRODUCT.table)), encoder, run_key)
+    """The twenty products closest in meaning to each search, in either language.
+
+    The catalogue is embedded as of New Year, and then only what has changed by the close.
+    """
+    warehouse = Warehouse.temporary(spark, data_dir)
+    encoder, products = semantic.CatalogueEncoder.train(warehouse, "catalogue"), warehouse.read(PRODUCT.table)
+    at_new_year = products.withColumn("is_current", valid_at(moment(NEW_YEAR)))
+    for clock, versions in ((NEW_YEAR, at_new_year), (CLOCK, products)):
+        semantic.refresh_embeddings(warehouse, product_texts(versions), encoder, clock.isoformat())
     return semantic.semantic_search(warehouse.read("product_embeddings"), encoder, MEANING_SEARCHES)
 
 

@@ -18,7 +18,10 @@ def _per_search(searches: Sequence[str], score: str, scorer) -> Column:
     """A generator of ``(search, score)``; ``scorer`` turns a search's lower-cased words into a column."""
     if not searches or not all(search.split() for search in searches):
         raise ValueError("give at least one search, and no empty one")
-    rows = (F.struct(F.lit(search).alias("search"), scorer(search.lower().split()).alias(score)) for search in dict.fromkeys(searches))
+    rows = (
+        F.struct(F.lit(search).alias("search"), scorer(search.lower().split()).alias(score))
+        for search in dict.fromkeys(searches)
+    )
     return F.inline(F.array(*rows))
 
 
@@ -43,5 +46,9 @@ def fuzzy_search(texts: DataFrame, searches: Sequence[str], hits: int = HITS, ma
         return F.array_min(F.array_remove(edits, -1))
 
     split = texts.select("product_id", F.array_distinct(terms(F.col("search_text"))).alias("terms"))
-    matches = split.select("product_id", _per_search(searches, "distance", lambda words: sum(map(cost, words)))).dropna()
-    return top_per_key(matches, ["search"], ["distance", "product_id"], hits).select("search", "position", "product_id", "distance")
+    matches = split.select(
+        "product_id", _per_search(searches, "distance", lambda words: sum(map(cost, words)))
+    ).dropna()
+    return top_per_key(matches, ["search"], ["distance", "product_id"], hits).select(
+        "search", "position", "product_id", "distance"
+    )

@@ -29,7 +29,9 @@ def substitutes(texts: DataFrame, count: int = 5, minimum: float = 0.5) -> DataF
     members = _with_items(texts, "search_text")
     is_item = F.col("product_id") == F.col("item")
     weights = materialize(
-        term_weights(texts).join(members.where(is_item), "product_id", "left_semi").withColumnsRenamed({"product_id": "item", "product_count": "frequency"})
+        term_weights(texts)
+        .join(members.where(is_item), "product_id", "left_semi")
+        .withColumnsRenamed({"product_id": "item", "product_count": "frequency"})
     )
     repeated = members.where(is_item & (F.col("copies") > 1)).join(weights.where("weight > 0"), "item", "left_semi")
     neighbours = nearest_neighbours(weights, count, minimum).union(repeated.select("item", "item", F.lit(1.0)))
@@ -38,8 +40,15 @@ def substitutes(texts: DataFrame, count: int = 5, minimum: float = 0.5) -> DataF
     few_members = top_per_key(members, ["item"], ["product_id"], count + 1).select(
         F.col("item").alias("other"), F.col("product_id").alias("similar_product_id")
     )
-    offered = lookup(members.select("item", "product_id"), lookup(neighbours, few_members, ["other"], "inner"), ["item"], "inner")
-    best = top_per_key(offered.where("product_id != similar_product_id"), ["product_id"], [F.desc("similarity"), "similar_product_id"], count)
+    offered = lookup(
+        members.select("item", "product_id"), lookup(neighbours, few_members, ["other"], "inner"), ["item"], "inner"
+    )
+    best = top_per_key(
+        offered.where("product_id != similar_product_id"),
+        ["product_id"],
+        [F.desc("similarity"), "similar_product_id"],
+        count,
+    )
     return best.select("product_id", "similar_product_id", "similarity")
 
 
@@ -56,5 +65,7 @@ def near_duplicates(products: DataFrame, minimum: float = 0.8) -> DataFrame:
     return (
         tiled_join(halves, members.select(F.col("item").alias("other"), one.alias("other_id")), "other")
         .where((F.col("item") != F.col("other")) | (one < another))
-        .select(F.least(one, another).alias("product_id_a"), F.greatest(one, another).alias("product_id_b"), "similarity")
+        .select(
+            F.least(one, another).alias("product_id_a"), F.greatest(one, another).alias("product_id_b"), "similarity"
+        )
     )

@@ -1,14 +1,16 @@
 """Finding products by meaning, across Thai and English.
 
-Texts become unit vectors, and a search returns the products whose vectors are closest to its own.
+Texts become vectors, and a search returns the products whose vectors are closest to its own.
 Any ``Encoder`` can make the vectors. The built-in one needs no download: it learns from the
 catalogue which words belong to the same kind of product, and a glossary links the two languages.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ class Encoder(Protocol):
     name: str
 
     def encode(self, texts: DataFrame, key: str) -> DataFrame:
-        """The ``key`` and unit ``embedding`` of each row whose ``search_text`` has a known meaning."""
+        """The ``key`` and ``embedding`` of each row whose ``search_text`` has a known meaning."""
 
 
 @dataclass(frozen=True)
@@ -59,23 +61,37 @@ class CatalogueEncoder:
         text = F.lower(F.concat_ws(" ", "product_name", "category"))
         uses = _with_words(products.dropna(subset="category"), text, glossary).groupBy("word", "category").count()
         share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
-        tie = F.col("tie")
-        topics = uses.withColumn("tie", share**2).groupBy("word").agg(
-            (F.max(tie) + _BASE_STRENGTH).alias("strength"),
-            F.array(*(F.sum(tie * _direction(F.xxhash64("category"), F.lit(axis))) for axis in range(DIMENSIONS))).alias("topic"),
-        )
-        vector = F.transform("topic", lambda part, axis: F.col("strength") * _direction(F.xxhash64("word"), axis) + _TOPIC_WEIGHT * part)
+        tied = uses.withColumn("tie", share**2).withColumn("pull", _direction("category", F.col("tie") * _TOPIC_WEIGHT))
+        topics = tied.groupBy("word").agg(F.max("tie").alias("tie"), _vector_sum("pull").alias("topic"))
+        own = _direction("word", F.col("tie") + _BASE_STRENGTH)
+        vector = F.zip_with(own, "topic", lambda a, b: (a + b).cast("float"))
         stored = warehouse.table("word_vectors")
-        stored.rewrite(topics.select("word", vector.cast("array<float>").alias("vector")), name)
+        stored.rewrite(topics.select("word", vector.alias("vector")), name)
         return cls(name, stored.written(name), glossary)
 
     def encode(self, texts: DataFrame, key: str) -> DataFrame:
         words = _with_words(texts, F.col("search_text"), self.glossary).select(key, "word")
-        listed = lookup(words, self.word_vectors, ["word"], "inner").groupBy(key).agg(F.collect_list("vector").alias("vectors"))
-        summed = F.aggregate("vectors", F.array_repeat(F.lit(0.0), DIMENSIONS), lambda so_far, vector: F.zip_with(so_far, vector, lambda a, b: a + b))
-        measured = listed.withColumn("sum", summed).withColumn("length", F.sqrt(_dot(F.col("sum"), F.col("sum"))))
-        unit = F.zip_with("sum", F.array_repeat("length", DIMENSIONS), lambda part, length: F.try_divide(part, length))
-        return measured.select(key, unit.cast("array<float>").alias("embedding"))
+        known = lookup(words, self.word_vectors, ["word"], "inner")
+        return known.groupBy(key).agg(_vector_sum("vector").cast("array<float>").alias("embedding"))
+
+
+@dataclass(frozen=True)
+class ModelEncoder:
+    """Uses a pretrained model. ``load`` runs once per task and returns a function from texts to a matrix."""
+
+    name: str
+    load: Callable[[], Callable[[list[str]], np.ndarray]]
+
+    def encode(self, texts: DataFrame, key: str) -> DataFrame:
+        load = self.load
+
+        def embed_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            embed = load()
+            for batch in batches:
+                vectors = np.asarray(embed(batch["search_text"].to_pylist()), np.float32)
+                yield pa.record_batch({key: batch[key], "embedding": pa.array(list(vectors), pa.list_(pa.float32()))})
+
+        return texts.select(key, "search_text").mapInArrow(embed_all, f"{key} string, embedding array<float>")
 
 
 def refresh_embeddings(warehouse: Warehouse, texts: DataFrame, encoder: Encoder, run_key: str) -> dict:
@@ -92,17 +108,27 @@ def refresh_embeddings(warehouse: Warehouse, texts: DataFrame, encoder: Encoder,
 
 def semantic_search(embeddings: DataFrame, encoder: Encoder, searches: Sequence[str], hits: int = HITS) -> DataFrame:
     """The closest products for each of the caller's searches, by cosine ``score``, in one exact scan."""
-    asked = embeddings.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(sorted(set(searches)))).alias("search"))
+    asked = embeddings.sparkSession.createDataFrame(pa.table({"search": pa.array(sorted(set(searches)), pa.string())}))
     encoded = encoder.encode(asked.withColumn("search_text", F.lower("search")), "search")
-    every_search = encoded.agg(F.collect_list(F.struct("search", F.col("embedding").alias("wanted")))).scalar()
-    scored = (
+    wanted = {search: np.divide(vector, np.linalg.norm(vector)) for search, vector in encoded.collect() if any(vector)}
+
+    def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1).astype(float)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-30)
+            for search, direction in wanted.items():
+                scores = np.around(vectors @ direction, 9)
+                best = np.flatnonzero(scores >= np.sort(scores)[-hits:][0])
+                found = batch.drop_columns("embedding").take(best)
+                yield found.append_column("search", [search] * len(best)).append_column("score", scores[best])
+
+    candidates = (
         embeddings.dropna(subset="embedding")
-        .withColumn("searches", every_search)
-        .select("product_id", "product_name", "embedding", F.inline("searches"))
-        .withColumn("score", _dot(F.col("embedding"), F.col("wanted")))
+        .select("product_id", "product_name", "embedding")
+        .mapInArrow(best_of_each_batch, "product_id string, product_name string, search string, score double")
     )
-    best = top_per_key(scored, ["search"], [F.desc("score"), "product_id"], hits)
-    return best.select("search", "position", "product_id", "product_name", "score")
+    ranked = top_per_key(candidates, ["search"], [F.desc("score"), "product_id"], hits)
+    return ranked.select("search", "position", "product_id", "product_name", "score")
 
 
 def _with_words(rows: DataFrame, text: Column, glossary: Mapping[str, str]) -> DataFrame:
@@ -111,9 +137,11 @@ def _with_words(rows: DataFrame, text: Column, glossary: Mapping[str, str]) -> D
     return words.replace(dict(glossary), subset=["word"])
 
 
-def _direction(hashed: Column, axis: Column) -> Column:
-    return F.getbit(hashed, axis) * 2 - 1
+def _direction(text: str, length: Column) -> Column:
+    """The text's fixed random vector: each bit of its hash gives one axis a sign."""
+    axes = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
+    return F.transform(axes, lambda axis: (F.getbit(F.xxhash64(text), axis) * 2 - 1) * length)
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda so_far, part: so_far + part)
+def _vector_sum(vectors: str) -> Column:
+    return F.array(*(F.expr(f"sum({vectors}[{axis}])") for axis in range(DIMENSIONS)))

@@ -1,13 +1,13 @@
 """Appending to and reading from a relational database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockhouse.session import is_local
+from stockhouse.sources.scratch import materialize
 
 # Session settings under this prefix are passed to Spark's JDBC source: ``url``, ``user`` and so on.
 SETTINGS_PREFIX = "spark.stockhouse.jdbc."
@@ -36,27 +36,39 @@ class Database:
             return cls(spark, options, connections)
         if not is_local(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        # Derby would otherwise leave its log in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
-    def read(self, table: str, key: str) -> DataFrame:
-        """The table, one row per integer ``key``, fetched in parallel by ranges of that key.
+    def read(self, table: str, key: str, columns: Sequence[str] = ("*",), where: Column | None = None) -> DataFrame:
+        """Chosen rows and columns, fetched in parallel by ranges of the integer ``key``, which they must include.
 
-        Select and filter the result as usual; Spark hands both to the database.
+        The database does the filtering. Copies of a row count once: in a table without a primary key,
+        a task that is lost right after its commit inserts its rows a second time.
         """
-        reader = self.spark.read.format("jdbc").options(**_DEFAULT_OPTIONS | dict(self.options), dbtable=table)
-        low, high = reader.load().agg(F.min(key), F.max(key)).first()
-        if low is not None and low < high:
-            reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
-        return reader.load()
+        rows = self._scan(table, key)
+        return (rows if where is None else rows.where(where)).select(*columns).distinct()
 
     def append(self, rows: DataFrame, table: str, key: str) -> None:
-        """Insert the rows whose integer ``key`` the table lacks, creating the table if necessary.
+        """Insert the rows whose ``key`` the table lacks, creating the table if necessary.
 
         Each task commits on its own, so a load can stop half way; running it again adds the rest.
         """
         self._insert(rows.limit(0), table)
-        self._insert(rows.join(self.read(table, key), key, "left_anti"), table)
+        stored = materialize(self._scan(table, key).select(key))
+        self._insert(rows.join(stored, key, "left_anti").repartition(self.connections, key), table)
+
+    def _scan(self, table: str, key: str) -> DataFrame:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        quoted = dialect.quoteIdentifier(key)
+        low, high = self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}").first()
+        if low == high:
+            return self._load(dbtable=table)
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._load(dbtable=table, **ranges)
+
+    def _load(self, **options) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **{**_DEFAULT_OPTIONS, **self.options, **options})
 
     def _insert(self, rows: DataFrame, table: str) -> None:
-        options = _DEFAULT_OPTIONS | dict(self.options)
-        rows.write.format("jdbc").options(**options, dbtable=table, numPartitions=self.connections).mode("append").save()
+        rows.write.save(format="jdbc", mode="append", **{**_DEFAULT_OPTIONS, **self.options, "dbtable": table})

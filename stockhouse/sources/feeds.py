@@ -140,4 +140,6 @@ def check_deliveries(parsed: DataFrame, feed: Feed) -> DataFrame:
 def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` through a one-row generator, so later filters cannot copy the costly expressions."""
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.select(
+        *others, F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    )

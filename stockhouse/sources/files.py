@@ -59,14 +59,20 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> "SharedPath":
-        """Make a new folder in this one; the new folder goes away when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: "SharedPath") -> None:
         """Rename this path; an existing target is never replaced."""
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
+
+
+class TemporaryFolder(SharedPath):
+    """A folder that is made new under ``parent``, and goes away at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

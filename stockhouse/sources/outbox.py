@@ -45,11 +45,11 @@ class Outbox:
         """The messages that have not been sent successfully."""
         return self.messages.read().join(self.receipts.read().where("sent"), "message_id", "left_anti")
 
-    def deliver(self, sender: Sender) -> dict:
+    def deliver(self, sender: Sender, connections: int = 8) -> dict:
         """Try every pending message once and store a receipt; report how many were sent and failed.
 
-        A failed send is logged and stays pending. A task that is lost before its receipts are stored
-        sends its messages again.
+        At most ``connections`` sends run at a time. A failed send is logged and stays pending.
+        A task that is lost before its receipts are stored sends its messages again.
         """
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,12 @@ class Outbox:
                 errors = pa.array([attempt(message) for message in batch.to_pylist()], pa.string())
                 yield pa.record_batch({"message_id": batch["message_id"], "error": errors})
 
-        attempts = self.pending().select("message_id", "payload").mapInArrow(send_all, "message_id string, error string")
+        attempts = (
+            self.pending()
+            .select("message_id", "payload")
+            .repartition(connections, "message_id")
+            .mapInArrow(send_all, "message_id string, error string")
+        )
         return self.receipts.append(
             attempts.withColumn("sent", F.col("error").isNull()),
             f"deliver/{uuid4()}",

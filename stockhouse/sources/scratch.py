@@ -1,21 +1,41 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stockhouse.session import is_local
-from stockhouse.sources.files import SharedPath
+from stockhouse.sources.files import SharedPath, TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
-    """A new folder that every executor can reach and that lasts as long as the application."""
+    """A new folder that every executor can reach; it lasts until the scope or the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return SharedPath(spark, root).make_temporary_folder(f"stockhouse-{purpose}")
+    folder = TemporaryFolder(spark, root, f"stockhouse-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block when it ends, as a long-running process must."""
+    folders: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates of the rows taken in the same pass."""
     measured = Observation()
     stored = materialize(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from stockhouse.sources.files import SharedPath
 
-_SECTION = "section"
+_SECTION, _ONLY_SECTION = "section", "all"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -54,7 +54,8 @@ class Table:
         self.location = location
         self.schema = schema
         self.seed = seed
-        self.section = F.expr(section) if section else F.lit("all")
+        self.section = F.expr(section) if section else F.lit(_ONLY_SECTION)
+        self._is_divided = section is not None
         self._log = SharedPath(spark, f"{location}/_commits")
 
     def read(self, sections: Collection[str] | None = None) -> DataFrame:
@@ -111,7 +112,18 @@ class Table:
         """The rows that a committed rewrite left in place."""
         commit = self._committed(run_key)
         folders, replaced = self._layout([commit])
-        return self._read({path: label for path, label in folders.items() if not path.startswith(commit.name)}, replaced)
+        older = {path: label for path, label in folders.items() if not path.startswith(commit.name)}
+        return self._read(older, replaced)
+
+    def compact(self, run_key: str) -> dict:
+        """Rewrite the same rows into files of a good size, after many small appends."""
+        return self.rewrite(self.read().hint("rebalance"), run_key, notes={"rows_inserted": 0})
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or abandoned writes. An operator can remove them while no job is running."""
+        live = {path.partition("/")[0] for path in self._layout(self._commits())[0]}
+        names = SharedPath(self.spark, self.location).names()
+        return [f"{self.location}/{name}" for name in names if name not in live]
 
     def _read(
         self, folders: dict[str, str], replaced: list[str] | None, sections: Collection[str] | None = None
@@ -125,17 +137,22 @@ class Table:
             seeded = seeded.where(self.section.isin(list(sections)))
         return seeded.union(reader.parquet(*paths)) if paths else seeded
 
-    def _write(self, mode, rows, run_key, sections, counts, notes) -> dict:
+    def _write(
+        self,
+        mode: str,
+        rows: DataFrame,
+        run_key: str,
+        sections: Collection[str] | None,
+        counts: Mapping[str, Column] | None,
+        notes: dict | None,
+    ) -> dict:
         earlier = self._commits()
         if done := self._find(earlier, run_key):
             return self._open(done)["report"]
         self._check_columns(rows)
         commit = _Commit(f"{len(earlier):012d}", mode, _digest(run_key), uuid4().hex[:8])
-        measured = Observation()
-        counts = {"rows_written": F.count("*"), **(counts or {})}
-        observed = rows.observe(measured, *(count.alias(name) for name, count in counts.items()))
-        observed.withColumn(_SECTION, self.section).write.parquet(f"{self.location}/{commit.name}", partitionBy=_SECTION)
-        content = {"run_key": run_key, "report": measured.get | (notes or {}), "columns": rows.schema.jsonValue()}
+        measured = self._write_files(rows, commit, {"rows_written": F.count("*"), **(counts or {})})
+        content = {"run_key": run_key, "report": measured | (notes or {}), "columns": rows.schema.jsonValue()}
         if mode == "rewrite":
             if self._commits() != earlier:
                 raise ConcurrentWriteError(self.location)
@@ -146,6 +163,15 @@ class Table:
         self._log.publish_text(commit.name, json.dumps(content))
         return content["report"]
 
+    def _write_files(self, rows: DataFrame, commit: _Commit, counts: Mapping[str, Column]) -> dict:
+        folder, measured = f"{self.location}/{commit.name}", Observation()
+        observed = rows.observe(measured, *(count.alias(name) for name, count in counts.items()))
+        if self._is_divided:
+            observed.withColumn(_SECTION, self.section).write.parquet(folder, partitionBy=_SECTION)
+        else:
+            observed.write.parquet(f"{folder}/{_SECTION}={_ONLY_SECTION}")
+        return measured.get
+
     def _layout(self, commits: list[_Commit]) -> tuple[dict[str, str], list[str] | None]:
         """The live folders with their sections, and the seed's replaced sections (``None``: all)."""
         appended = {}
@@ -177,8 +203,9 @@ class Table:
         return next((commit for commit in commits if commit.run_digest == digest), None)
 
     def _empty(self) -> DataFrame:
-        return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{self.schema}>) AS row) LIMIT 0")
+        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>)) LIMIT 0")
 
     def _check_columns(self, rows: DataFrame) -> None:
-        if missing := set(self._empty().dtypes) - set(rows.dtypes):
+        declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(self.schema)}
+        if missing := declared - set(rows.dtypes):
             raise ValueError(f"rows for {self.location} lack the columns {sorted(missing)}")

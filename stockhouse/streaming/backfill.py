@@ -18,25 +18,25 @@ INCREMENTS = 3
 def backfill(
     spark: SparkSession,
     source_dir: str,
-    orders: Mapping[str, str],
+    orders: Mapping[str, Column | str],
     start: Callable[..., StreamingQuery],
     increments: int = INCREMENTS,
 ) -> None:
     """Feed whole tables to a stream in increments of similar size, restarting it after each.
 
-    ``orders`` maps each table to the time or integer column by which its rows arrive. Equal values
+    ``orders`` maps each table to the time or integer by which its rows arrive. Equal values
     arrive together, and nulls first. ``start`` gets one stream per table and must stop when idle.
     """
-    tables = {name: read_table(spark, source_dir, name) for name in orders}
-    positions = {name: _position(tables[name], column) for name, column in orders.items()}
-    pooled = reduce(DataFrame.union, (tables[name].select(position.alias("position")) for name, position in positions.items()))
+    tables = {name: _with_position(read_table(spark, source_dir, name), order) for name, order in orders.items()}
+    positions = reduce(DataFrame.union, (rows.select("position") for rows in tables.values()))
     shares = [step / increments for step in range(1, increments + 1)]
-    limits = (pooled.agg(F.percentile_approx("position", shares, 100)).first()[0] or [])[:-1]
+    limits = positions.agg(F.percentile_approx("position", shares, 100)).first()[0] or []
+    increment = sum((F.when(F.col("position") > limit, 1).otherwise(0) for limit in limits[:-1]), F.lit(0))
 
     folder = scratch_folder(spark, "backfill")
-    for name, position in positions.items():
-        increment = sum((F.when(position > limit, 1).otherwise(0) for limit in limits), F.lit(0))
-        tables[name].withColumn("increment", increment).write.parquet(f"{folder}/waiting/{name}", partitionBy="increment")
+    for name, rows in tables.items():
+        divided = rows.withColumn("increment", increment).drop("position")
+        divided.write.parquet(f"{folder}/waiting/{name}", partitionBy="increment")
         (folder / f"arrived/{name}").make_folder()
 
     streams = [read_stream(spark, f"{folder}/arrived/{name}", name) for name in orders]
@@ -48,5 +48,7 @@ def backfill(
         start(*streams).awaitTermination()
 
 
-def _position(rows: DataFrame, column: str) -> Column:
-    return epoch_micros(F.col(column)) if dict(rows.dtypes)[column] == "timestamp_ntz" else F.col(column)
+def _with_position(rows: DataFrame, order: Column | str) -> DataFrame:
+    ordered = rows.withColumn("position", F.col(order) if isinstance(order, str) else order)
+    is_time = dict(ordered.dtypes)["position"] == "timestamp_ntz"
+    return ordered.withColumn("position", epoch_micros(F.col("position"))) if is_time else ordered

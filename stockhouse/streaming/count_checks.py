@@ -29,8 +29,8 @@ def _is_count() -> Column:
 
 def as_events(counts: DataFrame, log: DataFrame) -> DataFrame:
     """Complete counts and changes in the backlog's shape; only changes have a ``cdc_id``."""
-    counted = counts.select(*PAIR, F.col("last_stock_check").alias("moment"), F.col("stock_level").alias("level")).dropna()
-    logged = change_log.usable(log).select(*PAIR, F.col("changed_at").alias("moment"), F.col(LEVEL).alias("level"), "cdc_id")
+    counted = counts.select(*PAIR, "last_stock_check", "stock_level").toDF(*PAIR, "moment", "level").dropna()
+    logged = change_log.usable(log).withColumnsRenamed({"changed_at": "moment", LEVEL: "level"})
     return counted.unionByName(logged, allowMissingColumns=True)
 
 
@@ -41,7 +41,11 @@ def match_counts(events: DataFrame) -> DataFrame:
     own period and the one before.
     """
     time, check = F.col("moment"), F.col("last_stock_check")
-    counts = events.where(_is_count()).select(*PAIR, time.alias("last_stock_check"), F.col("level").alias("counted_level")).distinct()
+    counts = (
+        events.where(_is_count())
+        .select(*PAIR, time.alias("last_stock_check"), F.col("level").alias("counted_level"))
+        .distinct()
+    )
     own_period = period_number(check, LOOKBACK)
     asking = counts.withColumn("period", F.explode(F.array(own_period - 1, own_period)))
     changes = events.where(~_is_count()).withColumn("period", period_number(time, LOOKBACK))
@@ -58,13 +62,12 @@ def match_counts(events: DataFrame) -> DataFrame:
 def settle_increment(warehouse: Warehouse, events: DataFrame, run_key: str) -> None:
     """Store the matches of the counts that both streams have passed, and keep the rest waiting."""
     backlog = warehouse.table("count_check_backlog")
-    streams = {"counts_until": _is_count(), "changes_until": ~_is_count()}
-    progress = events.agg(
-        *(
-            F.greatest(F.max(F.when(belongs, F.col("moment"))), F.lit(backlog.latest_note(name)).cast("timestamp_ntz")).cast("string").alias(name)
-            for name, belongs in streams.items()
-        )
-    ).first().asDict()
+
+    def reached(note: str, in_stream: Column) -> Column:
+        before = F.lit(backlog.latest_note(note)).cast("timestamp_ntz")
+        return F.greatest(F.max(F.when(in_stream, F.col("moment"))), before).cast("string").alias(note)
+
+    progress = events.agg(reached("counts_until", _is_count()), reached("changes_until", ~_is_count())).first().asDict()
     frontier = moment(min(parse_utc(text) if text else datetime.min for text in progress.values()))
 
     known = backlog.read().unionByName(events)
@@ -76,6 +79,8 @@ def settle_increment(warehouse: Warehouse, events: DataFrame, run_key: str) -> N
 def settle_all(warehouse: Warehouse) -> None:
     """Settle the counts that still wait. Call this when both streams have ended."""
     backlog = warehouse.table("count_check_backlog")
+    if backlog.read().where(_is_count()).isEmpty():
+        return
     run_key = f"count_checks/end/{backlog.version()}"
     warehouse.table("count_checks").append(match_counts(backlog.read()), run_key)
     backlog.rewrite(backlog.read().where(~_is_count()), run_key)

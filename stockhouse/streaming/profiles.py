@@ -37,7 +37,9 @@ def load_increment(warehouse: Warehouse, uploads: DataFrame, run_key: str) -> di
     stored = history.latest_note("cursor")
     cursor = parse_utc(stored) if stored else INITIAL_CURSOR
     found = probe(uploads, cursor).first().asDict()
-    report = merge_uploads(history, uploads.dropna(subset="user_id"), cursor, parse_utc(found["cursor"]), run_key, found)
+    report = merge_uploads(
+        history, uploads.dropna(subset="user_id"), cursor, parse_utc(found["cursor"]), run_key, found
+    )
     log.info("profile increment loaded: %s", report)
     return report
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockhouse.schemas import TABLES
 from stockhouse.sources.files import SharedPath
+from stockhouse.sources.scratch import scratch_scope
 from stockhouse.sources.warehouse import Warehouse
 
 
@@ -38,7 +39,8 @@ def start(
     def handle_increment(increment: DataFrame, batch_id: int) -> None:
         # Batch ids begin again with a new checkpoint, so the key also names the checkpoint.
         query_id = json.loads(SharedPath(warehouse.spark, f"{checkpoint}/metadata").read_text())["id"]
-        handle(increment, f"{name}/{query_id}/{batch_id}")
+        with scratch_scope():
+            handle(increment, f"{name}/{query_id}/{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

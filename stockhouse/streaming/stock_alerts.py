@@ -36,9 +36,15 @@ def minute_alerts(
     """
     low = with_names(low_stock(fact, threshold).dropna(subset="start_date"), products, warehouses)
     checked_at = minute_start(F.col("start_date")) + interval(timedelta(minutes=1))
-    due = never_alerted(low, history).select(*NAMES, F.col("stock_level").alias("quantity"), checked_at.alias("alerted_at"))
+    due = never_alerted(low, history).select(
+        *NAMES, F.col("stock_level").alias("quantity"), checked_at.alias("alerted_at")
+    )
     first = due.groupBy(*NAMES).agg(F.min("alerted_at").alias("first_check"))
-    return lookup(due, first, NAMES).where(F.col("alerted_at") == F.coalesce("first_check", "alerted_at")).drop("first_check")
+    return (
+        lookup(due, first, NAMES)
+        .where(F.col("alerted_at") == F.coalesce("first_check", "alerted_at"))
+        .drop("first_check")
+    )
 
 
 def alert_once(
@@ -73,7 +79,9 @@ def continue_shortages(
         F.col("alert_no").alias("alerts_so_far"),
         F.lit(_ALERTED).alias("phase"),
     )
-    refilled = last_alerts.where("restocked").select(*PAIR, F.lit(rearm_at).alias(LEVEL), F.lit(_REFILLED).alias("phase"))
+    refilled = last_alerts.where("restocked").select(
+        *PAIR, F.lit(rearm_at).alias(LEVEL), F.lit(_REFILLED).alias("phase")
+    )
     events = (
         change_log.usable(arrived)
         .where(is_low | (level >= rearm_at))

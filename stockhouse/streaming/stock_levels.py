@@ -60,7 +60,11 @@ def count_activity(warehouse: Warehouse, log: DataFrame, run_key: str, threshold
         table.read(found["months"])
         .unionByName(hours.drop("cdc_id"))
         .groupBy(*keys)
-        .agg(F.sum("changes").alias("changes"), F.sum("low_changes").alias("low_changes"), F.min("min_level").alias("min_level"))
+        .agg(
+            F.sum("changes").alias("changes"),
+            F.sum("low_changes").alias("low_changes"),
+            F.min("min_level").alias("min_level"),
+        )
     )
     return table.rewrite(merged, run_key, found["months"], notes=found)
 

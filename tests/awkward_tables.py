@@ -16,12 +16,21 @@ PRODUCTS = ["007", "7", *(f"P{number}" for number in range(14))]
 WAREHOUSES = ["W0", "W1", "W2", "W3", "W4"]
 PRODUCT_NAMES = [
     None, "", " ", "Kettle", "kettle ", "Organic Tea 500 ml", "Organic  Tea 500 ml", 'Pan 12", "100%"', "หม้อ 🔥",
-    "Café\nÉlite", "Compact\r\n\nMug", "Shampoo\\", "￮", "😀", *(f"Item {number}" for number in range(25)),
+    "Café\nÉlite", "Compact\r\n\nMug", "Shampoo\\", "￮", "😀", *(f"{number} Kettles" for number in range(25)),
 ]
 WAREHOUSE_NAMES = [None, "", "North", "North", "South, Dock B", "คลัง", "East", "West"]
 LEVELS = [None, -3, 0, 0, 5, 9, 9, 10, 10, 15, 19, 20, 21, 25, 25, 30, 60, 4000]
 ERRORS = [None, "", " \nlate", 'timeout after 31 s "db-4"\n at 7', "timeout after 5 s \\", "ก🔥" * 250, "x" * 501]
-BOUNDARIES = [datetime(2023, 11, 2), datetime(2023, 11, 5, 1, 30), day(-24), day(1), day(1.5), day(10), day(20), day(32)]
+BOUNDARIES = [
+    datetime(2023, 11, 2),
+    datetime(2023, 11, 5, 1, 30),
+    day(-24),
+    day(1),
+    day(1.5),
+    day(10),
+    day(20),
+    day(32),
+]
 
 
 class _Dice(random.Random):
@@ -50,7 +59,9 @@ class _Dice(random.Random):
         return user, name, self.choice([None, "F"]), tier, self.maybe(date(1990, 1, 1))
 
     def with_copies(self, rows: list) -> list:
-        rows = rows + self.choices(rows, k=len(rows) // 10) + [self.choice([row for row in rows if None not in row])] * 40
+        rows = rows + self.choices(rows, k=len(rows) // 10) + [
+            self.choice([row for row in rows if None not in row])
+        ] * 40
         self.shuffle(rows)
         return rows
 
@@ -70,7 +81,9 @@ def _feed(dice: _Dice, headers: list[str], values, corrupted: list[str]) -> list
         lines += dice.choices(lines, k=5) + (corrupted if number == 1 else [])
         dice.shuffle(lines)
         modified_at = day(25 + number) + timedelta(microseconds=120 * (number % 2))
-        rows += [(1000 * (len(headers) - number) + 3 * index, modified_at, header, line) for index, line in enumerate(lines)]
+        rows += [
+            (1000 * (len(headers) - number) + 3 * index, modified_at, header, line) for index, line in enumerate(lines)
+        ]
     return rows
 
 
@@ -80,7 +93,12 @@ def _product_feed(dice: _Dice) -> list:
     def values(delivery: int):
         for _ in range(30):
             price = dice.choice(["10", "10.00", "12", "10.75", "-0.5", "0"])
-            cells = (dice.maybe(dice.skewed([*PRODUCTS[:12], "new"])), *dice.product(), price, dice.maybe(day(dice.randint(1, 3))))
+            cells = (
+                dice.maybe(dice.skewed([*PRODUCTS[:12], "new"])),
+                *dice.product(),
+                price,
+                dice.maybe(day(dice.randint(1, 3))),
+            )
             yield dict(zip(usual.split(","), cells, strict=True)) | {"unit": delivery}
 
     corrupted = [
@@ -123,20 +141,33 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     dice = _Dice(seed)
     products = _product_history(dice)
     warehouses = [
-        (key, dice.choice(WAREHOUSES), dice.choice(WAREHOUSE_NAMES), dice.time(-90, 0), dice.choice([OPEN_END, dice.time()]), dice.random() < 0.7)
+        (
+            key,
+            dice.choice(WAREHOUSES),
+            dice.choice(WAREHOUSE_NAMES),
+            dice.time(-90, 0),
+            dice.choice([OPEN_END, dice.time()]),
+            dice.random() < 0.7,
+        )
         for key in range(1, 13)
     ]
     product_keys = [row[0] for row in products[-45:]] + [None, 400, 401]
 
     def fact_row() -> tuple:
         keys = dice.skewed(product_keys), dice.maybe(dice.skewed(list(range(1, 15))))
-        return *keys, dice.choice(LEVELS), dice.maybe(dice.random() < 0.7), dice.maybe(dice.time()), dice.maybe(dice.time(), 0.5)
+        return *keys, dice.choice(LEVELS), dice.maybe(dice.random() < 0.7), dice.maybe(dice.time()), dice.maybe(
+            dice.time(), 0.5
+        )
 
     def run_event() -> tuple:
         run = dice.skewed(list(range(90)))
         status = dice.choice(["STARTED", "STARTED", "SUCCESS", "FAILURE", "FAILURE", "CANCELED", "failure"])
-        time = day(28.5) + timedelta(minutes=20 * run + dice.choice([0, 0, 10, 10, 30, 600]), microseconds=dice.choice([0, 0, 1]))
-        return f"run-{run:03d}-made-up", dice.choice(["load", "load", "load", "check"]), status, dice.choice(ERRORS), time
+        time = day(28.5) + timedelta(
+            minutes=20 * run + dice.choice([0, 0, 10, 10, 30, 600]), microseconds=dice.choice([0, 0, 1])
+        )
+        return f"run-{run:03d}-made-up", dice.choice(
+            ["load", "load", "load", "check"]
+        ), status, dice.choice(ERRORS), time
 
     def many(count: int, make) -> list:
         return dice.with_copies([make() for _ in range(count)])
@@ -146,13 +177,48 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "inventory_feed": _inventory_feed(dice),
         "dim_products_history": products,
         "dim_warehouses": warehouses,
-        "stg_products": many(150, lambda: (dice.maybe(dice.skewed(PRODUCTS)), *dice.skewed([("Kettle", None, None), dice.product()]), dice.choice([None, 10.0, 10.0, 10.75]), dice.maybe(day(dice.randint(-20, 2))))),
-        "stg_inventory": many(150, lambda: (*dice.pair(), dice.choice(WAREHOUSE_NAMES), dice.choice(LEVELS), dice.maybe(dice.time()), dice.maybe(dice.time()))),
+        "stg_products": many(
+            150,
+            lambda: (
+                dice.maybe(dice.skewed(PRODUCTS)),
+                *dice.skewed([("Kettle", None, None), dice.product()]),
+                dice.choice([None, 10.0, 10.0, 10.75]),
+                dice.maybe(day(dice.randint(-20, 2))),
+            ),
+        ),
+        "stg_inventory": many(
+            150,
+            lambda: (
+                *dice.pair(),
+                dice.choice(WAREHOUSE_NAMES),
+                dice.choice(LEVELS),
+                dice.maybe(dice.time()),
+                dice.maybe(dice.time()),
+            ),
+        ),
         "stg_userprofile": many(300, lambda: (*dice.member(), dice.maybe(dice.time(5, 25)), dice.time(5, 25))),
-        "dim_user_history": many(300, lambda: (*dice.member(), dice.time(-400, 20), dice.choice([OPEN_END, dice.time(), dice.time()]), dice.random() < 0.4)),
-        "brz_inventory_cdc": dice.with_copies([(7 * number, *dice.pair(), dice.choice(LEVELS), dice.time()) for number in range(1200)]),
+        "dim_user_history": many(
+            300,
+            lambda: (
+                *dice.member(),
+                dice.time(-400, 20),
+                dice.choice([OPEN_END, dice.time(), dice.time()]),
+                dice.random() < 0.4,
+            ),
+        ),
+        "brz_inventory_cdc": dice.with_copies(
+            [(7 * number, *dice.pair(), dice.choice(LEVELS), dice.time()) for number in range(1200)]
+        ),
         "fct_inventory_history": many(300, fact_row),
-        "alert_history": many(150, lambda: (dice.skewed(PRODUCT_NAMES[3:] + PRODUCT_NAMES[:3]), dice.choice(WAREHOUSE_NAMES), 1, dice.maybe(dice.time(), 0.3))),
+        "alert_history": many(
+            150,
+            lambda: (
+                dice.skewed(PRODUCT_NAMES[3:] + PRODUCT_NAMES[:3]),
+                dice.choice(WAREHOUSE_NAMES),
+                1,
+                dice.maybe(dice.time(), 0.3),
+            ),
+        ),
         "run_events": many(400, run_event),
     }
     for name, rows in tables.items():

@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import os
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockhouse.plans.statements import statement
 from stockhouse.schemas import SOURCE_TABLES, TABLES
 
 _ARROW_TYPES = {
@@ -46,6 +48,20 @@ def write_rows(path, table: str, rows: list) -> None:
     pq.write_table(_arrow(table, rows), path)
 
 
+def deliver(path, text: str, modified_at: datetime) -> str:
+    """Write or overwrite a feed file with a given modification time."""
+    path.write_bytes(text.encode())
+    seconds = modified_at.replace(tzinfo=UTC).timestamp()
+    os.utime(path, (seconds, seconds))
+    return str(path)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was really run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(tuple(row) for row in (result.select(*columns) if columns else result).collect())
@@ -59,6 +75,11 @@ def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_result(name: str, folder) -> pa.Table:
+    """What the SQL statement of that name returns on the folder's tables."""
+    return duckdb_over(folder).sql(statement(name)).to_arrow_table()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floating-point values may differ by rounding."""
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
