@@ -129,14 +129,13 @@ def audit_histories(histories: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
 def level_outliers(log: DataFrame, min_changes: int = 8, factor: float = 10) -> DataFrame:
     """Changes more than ``factor`` median absolute deviations (at least 1 unit each) from their pair's median."""
     timeline, rows = change_log.in_order(log)
-    changes = rows.where("is_first_copy").select("cdc_id", *PAIR, LEVEL)
     centred = (
-        with_median(timeline, changes, LEVEL, "median_level")
+        with_median(timeline, rows.where("is_first_copy"), LEVEL, "median_level")
         .where(F.col("median_level_of") >= min_changes)
         .withColumn("distance", F.abs(F.col(LEVEL) - F.col("median_level")))
     )
     return (
         with_median(timeline, centred, "distance", "deviation")
         .where(F.col("distance") > factor * F.greatest("deviation", F.lit(1)))
-        .select(*changes.columns, "median_level", "deviation")
+        .select("cdc_id", *PAIR, LEVEL, "median_level", "deviation")
     )

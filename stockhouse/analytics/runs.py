@@ -30,8 +30,8 @@ def daily_health(events: DataFrame) -> DataFrame:
     """Each job's outcomes and its median and longest run time per day."""
     day, outcome = ["job_name", "run_date"], F.col("outcome")
     micros = micros_between(F.col("started_at"), F.col("ended_at"))
-    timed = runs(events).select(*day, outcome, F.when(micros >= 0, micros / 1e6).alias("seconds"))
-    timeline = Timeline.fit(events.withColumn("run_date", F.col("event_time").cast("date")), day, ["event_time"])
+    timed = runs(events).withColumn("seconds", F.when(micros >= 0, micros / 1e6))
+    timeline = Timeline.fit(events.withColumn("run_date", F.col("event_time").cast("date")), day, ["run_id"])
     return (
         with_median(timeline, timed, "seconds", "median_seconds")
         .groupBy(*day)

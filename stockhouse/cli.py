@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockhouse.functions.times import parse_utc
 from stockhouse.jobs import history_upkeep, stock_upkeep
@@ -21,6 +23,7 @@ from stockhouse.plans.catalog import all_queries
 from stockhouse.schemas import LOW_STOCK, TABLES
 from stockhouse.search.texts import build_term_index
 from stockhouse.session import build_session
+from stockhouse.sources.database import Database
 from stockhouse.sources.feeds import FEEDS, LOAD
 from stockhouse.sources.outbox import Outbox, webhook_sender
 from stockhouse.sources.warehouse import Warehouse
@@ -43,6 +46,7 @@ STREAMS = {
 
 UPKEEP = {
     "repair-products": history_upkeep.repair_products,
+    "remap-keys": stock_upkeep.remap_dropped_keys,
     "rebuild-products": history_upkeep.rebuild_products,
     "backfill-users": history_upkeep.backfill_users,
     "compact-users": history_upkeep.compact_users,
@@ -123,6 +127,14 @@ def _send(warehouse: Warehouse, options: Options) -> dict:
     return Outbox(warehouse).deliver(webhook_sender(options.url, os.environ[options.token_variable]))
 
 
+def _fetch(warehouse: Warehouse, options: Options) -> dict:
+    """Replace a stored table by the one of that name in the configured database."""
+    table = warehouse.table(options.table)
+    rows = Database.from_session(warehouse.spark).scan(options.table, options.split_by)
+    declared = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
+    return table.rewrite(rows.select(*declared), f"fetch/{options.clock.isoformat()}")
+
+
 def _export(warehouse: Warehouse, options: Options) -> None:
     """Copy a stored table to a new folder of plain Parquet files."""
     warehouse.read(options.table).write.parquet(options.output)
@@ -189,6 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("url")
     send.add_argument("--token-variable", required=True, help="the environment variable with the bearer token")
 
+    fetch = job("fetch", _fetch)
+    fetch.add_argument("table", choices=TABLES, metavar="TABLE")
+    fetch.add_argument("--split-by", required=True, help="a numeric column that divides the reading")
+
     export = job("export", _export)
     export.add_argument("table", choices=TABLES, metavar="TABLE")
     export.add_argument("output")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockhouse.functions.messages import failure_fields
 from stockhouse.functions.text import or_default
 from stockhouse.operators.groups import first_per_key
+from stockhouse.operators.joins import unseen
 from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def failure_alerts(events: DataFrame) -> DataFrame:
 def notify_failures(warehouse: Warehouse, events: DataFrame, run_key: str) -> dict:
     """Store an alert and queue a message for each failed run that has had none."""
     alerts = warehouse.table("failure_alerts")
-    report = alerts.append(failure_alerts(events).join(alerts.read(), "run_id", "left_anti"), run_key)
+    report = alerts.append(unseen(failure_alerts(events), alerts.read(), ["run_id"]), run_key)
     new = alerts.written(run_key).select(F.col("run_id").alias("message_id"), F.col("message").alias("body"))
     Outbox(warehouse).offer(new, run_key)
     return report

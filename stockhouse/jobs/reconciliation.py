@@ -41,7 +41,7 @@ def name_by_every_version(levels: DataFrame, products: DataFrame, warehouses: Da
 
 def staged_levels(staging: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Every staged count under every name that its ids ever had."""
-    counts = staging.select(*PAIR, "stock_level", F.lit(1).alias("copies"))
+    counts = staging.groupBy(*PAIR, "stock_level").agg(F.count("*").alias("copies"))
     return name_by_every_version(counts, products, warehouses)
 
 

@@ -101,6 +101,19 @@ def repoint_keys(warehouse: Warehouse, run_key: str) -> DataFrame:
     return fact.written(run_key).where(moved).select(*keys, "stock_level", "start_date")
 
 
+def remap_dropped_keys(warehouse: Warehouse, run_key: str) -> DataFrame:
+    """Point all fact rows from product versions that a repair dropped to the kept ones.
+
+    Run it after each repair of the product history, or those rows lose their product. Returns the
+    whole table, with the former key in ``dropped_pk_id`` where it changed.
+    """
+    fact, key = warehouse.table("fct_inventory_history"), PRODUCT.fact_key
+    replacements = warehouse.read("product_key_map").distinct().withColumn(key, F.col("dropped_pk_id"))
+    remapped = lookup(fact.read(), replacements, [key]).withColumn(key, F.coalesce("kept_pk_id", key))
+    fact.rewrite(remapped.drop("kept_pk_id"), run_key, counts={"rows_remapped": F.count("dropped_pk_id")})
+    return fact.written(run_key)
+
+
 def compacted_log(log: DataFrame, cutoff: datetime) -> DataFrame:
     """All changes from ``cutoff`` on, and of each pair's earlier ones only the last and the lowest.
 

@@ -22,6 +22,8 @@ TRAINING_WEEKS = 3
 LOOKBACK_WEEKS = 8
 
 _WEEK = timedelta(days=7)
+_MEDIAN_FITS = 3
+_SMALLEST_ERROR = 0.05
 
 
 def _weekly_changes(log: DataFrame, cutoff: datetime) -> DataFrame:
@@ -52,12 +54,21 @@ def _recent_log_units() -> list[Column]:
     return [F.log1p(F.coalesce(_figure("units", back), F.lit(0))) for back in range(1, LOOKBACK_WEEKS + 1)]
 
 
-def _learn_score(family: str, examples: DataFrame) -> Column:
+def _learn_score(family: str, examples: DataFrame, weight: Column) -> Column:
     """Fit a linear model to ``label`` and the ``features`` array, and return its score as an expression."""
-    learner = GeneralizedLinearRegression(family=family, regParam=0.001, tol=1e-3)
-    model = learner.fit(examples.select("label", array_to_vector(F.col("features")).alias("features")))
-    weights = model.coefficients.toArray().tolist()
-    return sum((F.col("features")[index] * weight for index, weight in enumerate(weights)), F.lit(model.intercept))
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=0.001, tol=1e-3)
+    model = learner.fit(examples.withColumns({"features": array_to_vector(F.col("features")), "weight": weight}))
+    slopes = model.coefficients.toArray().tolist()
+    return sum((F.col("features")[index] * slope for index, slope in enumerate(slopes)), F.lit(model.intercept))
+
+
+def _learn_median(examples: DataFrame) -> Column:
+    """Least absolute errors, by least squares that is reweighted with the errors of the fit before."""
+    weight = F.lit(1.0)
+    for _ in range(_MEDIAN_FITS):
+        score = _learn_score("gaussian", examples, weight)
+        weight = 1 / F.greatest(F.abs(F.col("label") - score), F.lit(_SMALLEST_ERROR))
+    return score
 
 
 def forecast_outflow(log: DataFrame, cutoff: datetime) -> DataFrame:
@@ -82,8 +93,7 @@ def forecast_outflow(log: DataFrame, cutoff: datetime) -> DataFrame:
     )
     coming, forecast = examples.where(~is_past), F.col("last_week_units").cast("double")
     if found["spread"]:
-        score = _learn_score("gaussian", examples.where(is_past))
-        forecast = F.expm1(F.greatest(score, F.lit(0.0)))
+        forecast = F.expm1(F.greatest(_learn_median(examples.where(is_past)), F.lit(0.0)))
     return coming.select("product_id", "last_week_units", "actual_units", forecast.alias("forecast_units"))
 
 
@@ -131,6 +141,6 @@ def low_stock_risk(log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK)
     )
     coming, risk = examples.where(~is_past), F.lit(found["rate"] or 0.0)
     if found["rate"] not in (None, 0, 1):
-        score = _learn_score("binomial", examples.where(is_past).withColumn("label", label))
+        score = _learn_score("binomial", examples.where(is_past).withColumn("label", label), F.lit(1.0))
         risk = 1 / (1 + F.exp(-score))
     return coming.select(*PAIR, "stock_level", "went_low", risk.alias("risk"))

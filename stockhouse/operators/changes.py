@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.times import moment
-from stockhouse.operators.joins import lookup, without_keys_in
+from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Measure, Timeline, following, running_sum
 from stockhouse.sources.scratch import materialize_measuring
 
@@ -68,7 +68,8 @@ def upsert(
         .withColumns(overwritten)
         .select(*target.columns, F.when(new.isNull(), KEPT).otherwise(UPDATED).alias("action"))
     )
-    added = without_keys_in(winners, target, keys).select(*keys, *(new[name]["value"].alias(name) for name in values))
+    unknown = winners.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    added = unknown.select(*keys, *(new[name]["value"].alias(name) for name in values))
     keyless = batch.where(~has_key).select(*target.columns)
     return stored.unionByName(labelled(added.unionByName(keyless), INSERTED))
 

@@ -51,20 +51,29 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 def with_median(timeline: Timeline, rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add the exact median of each key's non-null values as ``name``, and their number as ``NAME_of``.
 
-    Spark's own ``median`` holds all of a key's values in one task. If the timeline has heavy keys,
-    the middle is found by running counts over a histogram instead. Keys must not be null.
+    Spark's own ``median`` holds all of a key's values in one task, so it gets only the ordinary keys.
+    For heavy ones the middle is found by running counts over a histogram. Keys must not be null.
     """
-    keys, size = timeline.keys, f"{name}_of"
+    size = f"{name}_of"
+    rows, group = timeline.partition(rows)
+    ordinary = F.when(~timeline.is_heavy(), F.col(value))
+    measured = rows.withColumns({name: F.median(ordinary).over(group), size: F.count(ordinary).over(group)})
     if not timeline.has_heavy_keys:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: F.median(value).over(group), size: F.count(value).over(group)})
+        return measured
+    one_row_per_heavy_key = materialize(_histogram_medians(rows.where(timeline.is_heavy()), timeline.keys, value))
+    return (
+        lookup(measured, one_row_per_heavy_key, timeline.keys)
+        .withColumns({name: F.coalesce("_median", name), size: F.coalesce("_size", size)})
+        .drop("_median", "_size")
+    )
+
 
-    rows = materialize(rows)
+def _histogram_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     histogram = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
     count, so_far, overall = F.col("count"), F.col("so_far"), F.col("overall")
     ranked = Timeline.fit(histogram, keys, [value]).scan(histogram, so_far=running_sum(count), overall=total(count))
     middle = ranked.where(overall.between(2 * (so_far - count), 2 * so_far))
-    return lookup(rows, middle.groupBy(*keys).agg(F.avg(value).alias(name), F.max(overall).alias(size)), keys)
+    return middle.groupBy(*keys).agg(F.avg(value).alias("_median"), F.max(overall).alias("_size"))
 
 
 def streaks(timeline: Timeline, rows: DataFrame, holds: Column, held_before: Column, **aggregates: Column) -> DataFrame:

@@ -39,6 +39,15 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, one per key, that a much larger ``history`` does not have.
+
+    The history is first narrowed to the rows' keys. For a small increment it is then only scanned,
+    where a direct anti join would shuffle all of it.
+    """
+    return rows.join(history.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 

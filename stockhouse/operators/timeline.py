@@ -178,14 +178,15 @@ class Timeline:
         With heavy keys the result also has two bookkeeping columns, which let further scans of this
         timeline share the shuffle. Select the columns you need before using another timeline.
         """
-        rows, window = self._partition(rows)
+        rows, unordered = self.partition(rows)
+        window = unordered.orderBy(*self.order)
         if not self.has_heavy_keys:
             return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
         carried = {name: f"_carried_{name}" for name in measures}
         position, slices = F.struct(*self.order), Window.partitionBy(_KEY_NO).orderBy(_SLICE)
         summaries = (
-            rows.where(F.col(_KEY_NO).isNotNull())
+            rows.where(self.is_heavy())
             .groupBy(_KEY_NO, _SLICE)
             .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
         )
@@ -198,12 +199,17 @@ class Timeline:
         joined = rows.join(F.broadcast(one_row_per_slice), [_KEY_NO, _SLICE], "left")
         return joined.withColumns(merged).drop(*carried.values())
 
-    def _partition(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    def partition(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        """The rows with any bookkeeping columns, and a window over each ordinary key or slice of a heavy one."""
         if not self.has_heavy_keys:
-            return rows, Window.partitionBy(*self.keys).orderBy(*self.order)
+            return rows, Window.partitionBy(*self.keys)
         if _SLICE not in rows.columns:
             rows = self._number_slices(rows)
-        return rows, Window.partitionBy(*self.keys, _KEY_NO, _SLICE).orderBy(*self.order)
+        return rows, Window.partitionBy(*self.keys, _KEY_NO, _SLICE)
+
+    def is_heavy(self) -> Column:
+        """Whether a row from ``partition`` or ``scan`` belongs to a heavy key."""
+        return F.col(_KEY_NO).isNotNull() if self.has_heavy_keys else F.lit(False)
 
     def _number_slices(self, rows: DataFrame) -> DataFrame:
         """Count the key's cuts at or before each row, by a binary search unrolled into projections."""

@@ -2,11 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from stockhouse.functions.times import micros_text
-
 CLOCK = datetime(2024, 2, 1)
 NEW_YEAR = datetime(2024, 1, 1)
 LAST_DAY = datetime(2024, 1, 31)
@@ -16,8 +11,3 @@ HISTORY_START = datetime(2023, 1, 1)
 
 # The range of profile uploads that is due to be loaded: after the first, up to and including the second.
 PROFILES_DUE = ("2024-01-10T00:00:00+00:00", "2024-01-20T00:00:00+00:00")
-
-
-def with_end_as_text(versions: DataFrame) -> DataFrame:
-    """Show ``end_date`` as text, because pandas cannot hold the open end in year 9999."""
-    return versions.withColumn("end_date", micros_text(F.col("end_date")))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stockhouse.functions.times import moment
 from stockhouse.jobs.deliveries import catch_up_staging, load_delivery, scan_deliveries
 from stockhouse.jobs.refresh import Refresh
-from stockhouse.plans.dates import CLOCK, NEW_YEAR, PROFILES_DUE, with_end_as_text
+from stockhouse.plans.dates import CLOCK, NEW_YEAR, PROFILES_DUE
+from stockhouse.plans.display import with_end_as_text
 from stockhouse.session import run_together
 from stockhouse.sources.archive import newest_delivery, redeliver, restore
 from stockhouse.sources.database import Database

@@ -11,7 +11,8 @@ from stockhouse.functions.run_keys import delivery_run_key
 from stockhouse.jobs import versioning
 from stockhouse.operators.changes import CLOSED, INSERTED, KEPT, action_counts, close_keys
 from stockhouse.operators.joins import with_keys_in
-from stockhouse.plans.dates import CLOCK, with_end_as_text
+from stockhouse.plans.dates import CLOCK
+from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.archive import newest_delivery
 from stockhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed, parse
 from stockhouse.sources.warehouse import CURRENT, Warehouse, read_table

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockhouse.analytics import members
 from stockhouse.jobs.user_history import load_user_history
 from stockhouse.operators.daily import DailyReadings
-from stockhouse.plans.dates import HISTORY_START, LAST_DAY, PROFILES_DUE, with_end_as_text
+from stockhouse.plans.dates import HISTORY_START, LAST_DAY, PROFILES_DUE
+from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import Warehouse, read_table, read_tables
 from stockhouse.streaming.backfill import backfill
 from stockhouse.streaming.profiles import follow_profiles

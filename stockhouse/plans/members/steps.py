@@ -7,7 +7,8 @@ from stockhouse.functions.run_keys import cursor_text
 from stockhouse.functions.times import parse_utc
 from stockhouse.jobs import user_history
 from stockhouse.operators.changes import INSERTED, labelled
-from stockhouse.plans.dates import PROFILES_DUE, with_end_as_text
+from stockhouse.plans.dates import PROFILES_DUE
+from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import read_table, read_tables
 from stockhouse.streaming.profiles import probe
 

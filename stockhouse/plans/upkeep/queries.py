@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockhouse.jobs import history_upkeep, stock_upkeep
-from stockhouse.plans.dates import CLOCK, NEW_YEAR, with_end_as_text
+from stockhouse.plans.dates import CLOCK, NEW_YEAR
+from stockhouse.plans.display import with_end_as_text
 from stockhouse.schemas import PRODUCT_ATTRIBUTES
 from stockhouse.sources.feeds import PRODUCT_FEED, parse
 from stockhouse.sources.warehouse import Warehouse
@@ -23,6 +24,13 @@ def repair_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_upkeep.repair_products(Warehouse.temporary(spark, data_dir), _RUN_KEY).drop(*PRODUCT_ATTRIBUTES)
 
 
+def remap_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after a repair of the product history, with no key left on a dropped version."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    history_upkeep.repair_products(warehouse, _RUN_KEY)
+    return stock_upkeep.remap_dropped_keys(warehouse, _RUN_KEY)
+
+
 def rebuild_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history as the staged states imply it, by source time."""
     return history_upkeep.rebuild_products(Warehouse.temporary(spark, data_dir), _RUN_KEY)

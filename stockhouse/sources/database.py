@@ -40,13 +40,23 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
+    def scan(self, table: str, key: str) -> DataFrame:
+        """All rows, fetched in parallel by ranges of a numeric column; the database runs filters."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        quoted = dialect.quoteIdentifier(key)
+        low, high = self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}").first()
+        if low == high:
+            return self._load(dbtable=table)
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._load(dbtable=table, **ranges)
+
     def read(self, table: str, key: str, columns: Sequence[str] = ("*",), where: Column | None = None) -> DataFrame:
-        """Chosen rows and columns, fetched in parallel by ranges of the integer ``key``, which they must include.
+        """Chosen rows and columns, including the key, of a table that ``append`` has filled.
 
-        The database does the filtering. Copies of a row count once: in a table without a primary key,
-        a task that is lost right after its commit inserts its rows a second time.
+        Copies of a row count once: unless the table has a primary key, a task that is lost right after
+        its commit inserts its rows a second time.
         """
-        rows = self._scan(table, key)
+        rows = self.scan(table, key)
         return (rows if where is None else rows.where(where)).select(*columns).distinct()
 
     def append(self, rows: DataFrame, table: str, key: str) -> None:
@@ -55,18 +65,9 @@ class Database:
         Each task commits on its own, so a load can stop half way; running it again adds the rest.
         """
         self._insert(rows.limit(0), table)
-        stored = materialize(self._scan(table, key).select(key))
+        stored = materialize(self.scan(table, key).select(key))
         self._insert(rows.join(stored, key, "left_anti").repartition(self.connections, key), table)
 
-    def _scan(self, table: str, key: str) -> DataFrame:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        quoted = dialect.quoteIdentifier(key)
-        low, high = self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}").first()
-        if low == high:
-            return self._load(dbtable=table)
-        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self._load(dbtable=table, **ranges)
-
     def _load(self, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", **{**_DEFAULT_OPTIONS, **self.options, **options})
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.messages import push_payload
+from stockhouse.operators.joins import unseen
 from stockhouse.sources.warehouse import Warehouse
 
 # Takes one JSON payload, and raises if it could not be sent. It runs on the executors.
@@ -39,7 +40,7 @@ class Outbox:
 
     def offer(self, messages: DataFrame, run_key: str) -> dict:
         """``post`` those messages, one per ``message_id``, that no earlier run has queued."""
-        return self.post(messages.join(self.messages.read(), "message_id", "left_anti"), run_key)
+        return self.post(unseen(messages, self.messages.read(), ["message_id"]), run_key)
 
     def pending(self) -> DataFrame:
         """The messages that have not been sent successfully."""

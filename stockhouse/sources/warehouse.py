@@ -21,6 +21,7 @@ def _by_month(column: str) -> str:
 
 # How the large tables are divided, so that a load rewrites only what it can change.
 SECTIONS = {
+    "stg_products": "coalesce(cast(year(update_at) AS string), 'undated')",
     "stg_inventory": _by_month("last_stock_check"),
     "hourly_stock_activity": _by_month("hour_start"),
     "dim_products_history": _BY_CURRENCY,

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockhouse.functions import messages
 from stockhouse.functions.times import interval, period_number
 from stockhouse.jobs.failures import failure_events, notify_failures
-from stockhouse.operators.joins import lookup
+from stockhouse.operators.joins import lookup, unseen
 from stockhouse.schemas import END_STATUSES, RUN
 from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.warehouse import CURRENT, Warehouse
@@ -63,7 +63,7 @@ def alert_on_bursts(
 
     def handle(increment: DataFrame, run_key: str) -> None:
         failures = increment.groupBy(*RUN).agg(F.min("event_time").alias("failed_at"))
-        failed.append(failures.join(failed.read(), RUN, "left_anti"), run_key)
+        failed.append(unseen(failures, failed.read(), RUN), run_key)
         bursts.rewrite(continue_bursts(bursts.read([CURRENT]), failed.written(run_key), gap), run_key, [CURRENT])
         body = messages.failure_burst(F.col("job_name"), F.col("first_failed_at"))
         Outbox(warehouse).post(bursts.written(run_key).where("is_new").select(body.alias("body")), run_key)
@@ -79,10 +79,11 @@ def judge_runs(running: DataFrame, seen: DataFrame, events: DataFrame, limit: ti
     """
     started = events.where(F.col("status") == "STARTED").groupBy(*RUN).agg(F.min("event_time").alias("started_at"))
     watched = running.drop("state").unionByName(
-        started.join(seen, RUN, "left_anti").withColumn("deadline", F.col("started_at") + interval(limit))
+        unseen(started, seen, RUN).withColumn("deadline", F.col("started_at") + interval(limit))
     )
+    ends = events.where(F.col("status").isin(END_STATUSES)).select(*RUN, "event_time").distinct()
     ended = (
-        lookup(events.where(F.col("status").isin(END_STATUSES)), watched, RUN, "inner")
+        lookup(ends, watched, RUN, "inner")
         .where(F.col("event_time").between(F.col("started_at"), F.col("deadline")))
         .select(*RUN, F.lit(True).alias("in_time"))
         .distinct()

@@ -151,7 +151,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         )
         for key in range(1, 13)
     ]
-    product_keys = [row[0] for row in products[-45:]] + [None, 400, 401]
+    product_keys = [row[0] for row in products[-55:]] + [None, 400, 401]
 
     def fact_row() -> tuple:
         keys = dice.skewed(product_keys), dice.maybe(dice.skewed(list(range(1, 15))))

@@ -19,7 +19,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.leafNodeDefaultParallelism": "2",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",

@@ -5,7 +5,9 @@ import json
 import pyarrow.parquet as pq
 
 from stockhouse.cli import main
-from tests.support import day, deliver, write_rows
+from stockhouse.sources.database import SETTINGS_PREFIX, Database
+from stockhouse.sources.warehouse import Warehouse
+from tests.support import day, deliver, frame, rows_of, write_rows
 
 
 def test_loading_syncing_and_exporting(spark, tmp_path, capsys):
@@ -32,6 +34,15 @@ def test_streaming_from_a_landing_folder(spark, warehouse_with, tmp_path):
     assert (message.message_id, message.recipient) == ("run-1", "night")
 
 
+def test_fetching_a_table_from_a_database_keeps_repeats_and_nulls(spark, tmp_path):
+    session, url = spark.newSession(), Database.from_session(spark).options["url"]
+    session.conf.set(SETTINGS_PREFIX + "url", url)
+    alerts = frame(spark, "alert_history", [("Pen", None, quantity, day(1)) for quantity in (1, 1, 9, None)])
+    alerts.write.jdbc(url, "alert_history")
+    main(["fetch", "alert_history", "--split-by", "quantity", "--warehouse", str(tmp_path)], session)
+    assert rows_of(Warehouse(spark, str(tmp_path)).read("alert_history")) == rows_of(alerts)
+
+
 def test_running_a_ready_made_query(spark, awkward_dir, tmp_path):
     main(["query", "shared_names", awkward_dir, "--output", str(tmp_path / "out")], spark)
     assert pq.read_table(tmp_path / "out").num_rows

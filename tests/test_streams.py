@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockhouse.functions.times import minute_start
-from stockhouse.plans.dates import with_end_as_text
+from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import count_checks, profiles, run_watch, stock_alerts, stock_levels
 from stockhouse.streaming.backfill import backfill
