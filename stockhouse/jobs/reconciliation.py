@@ -130,7 +130,7 @@ def first_discrepancies(tally: DataFrame, limit: int = DIGEST_LENGTH) -> DataFra
     order = [F.asc_nulls_last(name) for name in (*NAMES, *STOCKS)]
     failing = count_by_pair(tally).where(F.col("match_count") < F.col("total_count"))
     # Up to three pairs share their names if one name is null, and at most one combination is a match.
-    pairs = failing.orderBy(*(F.asc_nulls_last(f"pair.{name}") for name in NAMES), "pair.alone_in").limit(limit + 2)
+    pairs = materialize(failing.orderBy(*(F.asc_nulls_last(f"pair.{name}") for name in NAMES)).limit(limit + 2))
     relevant = tally.join(pairs, "pair", "left_semi")
 
     def lowest_levels(source: str) -> DataFrame:

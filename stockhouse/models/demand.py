@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse import change_log
-from stockhouse.change_log import LEVEL, ORDER
+from stockhouse.change_log import LEVEL
 from stockhouse.functions.times import moment, whole_units
+from stockhouse.operators.timeline import following
 from stockhouse.schemas import LOW_STOCK, PAIR
 from stockhouse.sources.scratch import materialize_measuring
 
@@ -22,32 +23,38 @@ TRAINING_WEEKS = 3
 LOOKBACK_WEEKS = 8
 
 _WEEK = timedelta(days=7)
+_OPENING_WEEK = TRAINING_WEEKS + LOOKBACK_WEEKS + 1
 _MEDIAN_FITS = 3
 _SMALLEST_ERROR = 0.05
 
 
 def _weekly_changes(log: DataFrame, cutoff: datetime) -> DataFrame:
-    """The changes with their ``week``; each pair's opening level lies in a week before all others."""
-    weeks = TRAINING_WEEKS + LOOKBACK_WEEKS
-    _, changes = change_log.in_order(change_log.before(log, cutoff + _WEEK), since=cutoff - weeks * _WEEK)
+    """The changes with their ``week`` and whether each ``closes_week``; all old weeks count as one."""
+    _, changes = change_log.in_order(
+        change_log.before(log, cutoff + _WEEK),
+        since=cutoff - (_OPENING_WEEK - 1) * _WEEK,
+        next_change=following(F.col("changed_at")),
+    )
     last_instant = moment(cutoff + _WEEK - timedelta(microseconds=1))
-    return changes.withColumn("week", F.least(whole_units(F.col("changed_at"), last_instant, _WEEK), F.lit(weeks + 1)))
+    week, next_week = (whole_units(F.col(time), last_instant, _WEEK) for time in ("changed_at", "next_change"))
+    return changes.withColumns(
+        {"week": F.least(week, F.lit(_OPENING_WEEK)), "closes_week": ~week.eqNullSafe(next_week)}
+    )
 
 
 def _examples(changes: DataFrame, keys: list[str], /, **figures: Column) -> DataFrame:
-    """One row per key and target ``week`` that has a past, with ``weeks``, a map to each week's figures."""
-    weekly = changes.groupBy(*keys, "week").agg(
-        F.struct(*(value.alias(name) for name, value in figures.items())).alias("figures")
-    )
-    histories = weekly.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("week", "figures"))).alias("weeks"), F.max("week").alias("oldest")
-    )
-    targets = histories.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
+    """One row per key and target ``week`` that has a past, with an array per figure that is indexed by week."""
+    weekly = changes.groupBy(*keys, "week").agg(*(value.alias(name) for name, value in figures.items()))
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct(*figures))))
+    histories = weekly.groupBy(*keys).agg(by_week.alias("by_week"), F.max("week").alias("oldest"))
+    gapless = histories.withColumn("weeks", F.array(*(F.col("by_week")[week] for week in range(_OPENING_WEEK + 1))))
+    arrays = gapless.select(*keys, "oldest", *(F.col("weeks")[name].alias(name) for name in figures))
+    targets = arrays.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
     return targets.where(F.col("oldest") > F.col("week"))
 
 
 def _figure(name: str, weeks_back: int) -> Column:
-    return F.try_element_at("weeks", (F.col("week") + weeks_back).cast("bigint"))[name]
+    return F.get(name, F.col("week") + weeks_back)
 
 
 def _recent_log_units() -> list[Column]:
@@ -118,10 +125,10 @@ def low_stock_risk(log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK)
         units=F.sum(change_log.outflow()),
         changes=F.count_if("is_first_copy"),
         lowest=F.min(LEVEL),
-        closing=F.max(F.struct(*ORDER, LEVEL))[LEVEL],
+        closing=F.max(F.when(F.col("closes_week"), F.col(LEVEL))),
     )
     past = range(1, LOOKBACK_WEEKS + 1)
-    level = F.coalesce(*(_figure("closing", back) for back in range(1, TRAINING_WEEKS + LOOKBACK_WEEKS + 2)))
+    level = F.coalesce(*(_figure("closing", back) for back in range(1, _OPENING_WEEK + 1)))
     low_weeks = sum(F.when(_figure("lowest", back) < threshold, 1).otherwise(0) for back in past)
     described = examples.withColumn("stock_level", level).where(F.col("stock_level") >= threshold).withColumns(
         {

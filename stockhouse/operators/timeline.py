@@ -23,7 +23,7 @@ _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 20
 
-_KEY_NO, _SLICE = "_heavy_key_no", "_slice"
+_KEY_HASH, _KEY_NO, _SLICE = "_key_hash", "_heavy_key_no", "_slice"
 
 
 @dataclass(frozen=True)
@@ -175,8 +175,8 @@ class Timeline:
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 
-        With heavy keys the result also has two bookkeeping columns, which let further scans of this
-        timeline share the shuffle. Select the columns you need before using another timeline.
+        The result also has bookkeeping columns, which let further scans of this timeline share the
+        shuffle and the sort. Select the columns you need before using another timeline.
         """
         rows, unordered = self.partition(rows)
         window = unordered.orderBy(*self.order)
@@ -201,11 +201,14 @@ class Timeline:
 
     def partition(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """The rows with any bookkeeping columns, and a window over each ordinary key or slice of a heavy one."""
-        if not self.has_heavy_keys:
-            return rows, Window.partitionBy(*self.keys)
-        if _SLICE not in rows.columns:
-            rows = self._number_slices(rows)
-        return rows, Window.partitionBy(*self.keys, _KEY_NO, _SLICE)
+        group = [*self.keys, _KEY_NO, _SLICE] if self.has_heavy_keys else self.keys
+        if not group:
+            return rows, Window.partitionBy()
+        if _KEY_HASH not in rows.columns:
+            placed = self._number_slices(rows) if self.has_heavy_keys else rows
+            # Spark sorts by the first eight bytes where it can, and ids tend to agree in those.
+            rows = placed.repartition(*group).withColumn(_KEY_HASH, F.hash(*group))
+        return rows, Window.partitionBy(_KEY_HASH, *group)
 
     def is_heavy(self) -> Column:
         """Whether a row from ``partition`` or ``scan`` belongs to a heavy key."""

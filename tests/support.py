@@ -87,8 +87,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in floats_last]
-    for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist(), strict=True):
-        assert all(_same(got[name], wanted[name]) for name in got), f"{got} instead of {wanted}"
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            pairs = enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True))
+            wrong = [index for index, pair in pairs if not _same(*pair)][:1]
+            assert not wrong, f"{actual.take(wrong).to_pylist()} instead of {expected.take(wrong).to_pylist()}"
 
 
 def _same(got, wanted) -> bool:
