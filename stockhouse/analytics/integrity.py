@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.dimensions import PRODUCT, WAREHOUSE, Dimension
+from stockhouse.functions.columns import aliased
 from stockhouse.functions.text import folded
 from stockhouse.functions.times import epoch_micros, moment
 from stockhouse.operators.components import linked_groups
@@ -120,7 +121,7 @@ def audit_histories(histories: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
         .agg(
             F.sum(copies).alias("versions"),
             F.sum("current_rows").alias("current_rows"),
-            *(fault.alias(name) for name, fault in faults.items()),
+            *aliased(faults),
         )
         .where((F.col("current_rows") != 1) | (F.greatest(*faults) > 0))
     )

@@ -9,11 +9,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockhouse.functions.times import parse_utc
 from stockhouse.jobs import history_upkeep, stock_upkeep
-from stockhouse.jobs.deliveries import load_delivery
+from stockhouse.jobs.deliveries import load_delivery, scan_deliveries
 from stockhouse.jobs.low_stock import check_low_stock, send_shortage_digests
 from stockhouse.jobs.reconciliation import send_digest
 from stockhouse.jobs.refresh import JOBS, Refresh
@@ -24,7 +23,7 @@ from stockhouse.schemas import LOW_STOCK, TABLES
 from stockhouse.search.texts import build_term_index
 from stockhouse.session import build_session
 from stockhouse.sources.database import Database
-from stockhouse.sources.feeds import FEEDS, LOAD
+from stockhouse.sources.feeds import FEEDS, LOAD, PRODUCT_FEED
 from stockhouse.sources.outbox import Outbox, webhook_sender
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import count_checks, profiles, run_watch, stock_alerts, stock_levels
@@ -111,6 +110,12 @@ def _upkeep(warehouse: Warehouse, options: Options) -> None:
     UPKEEP[options.name](warehouse, f"{options.name}/{options.clock.isoformat()}")
 
 
+def _expire(warehouse: Warehouse, options: Options) -> None:
+    """Close the current versions of the products that no given CSV file lists."""
+    listed = scan_deliveries(warehouse, PRODUCT_FEED, options.path, f"expire/{options.clock.isoformat()}")
+    history_upkeep.expire_unlisted(warehouse, listed, options.clock)
+
+
 def _compact_log(warehouse: Warehouse, options: Options) -> None:
     """Thin out the change log before a cut-off."""
     stock_upkeep.compact_log(warehouse, options.before, f"compact-log/{options.clock.isoformat()}")
@@ -131,7 +136,7 @@ def _fetch(warehouse: Warehouse, options: Options) -> dict:
     """Replace a stored table by the one of that name in the configured database."""
     table = warehouse.table(options.table)
     rows = Database.from_session(warehouse.spark).scan(options.table, options.split_by)
-    declared = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
+    declared = (F.col(field.name).cast(field.dataType) for field in table.schema)
     return table.rewrite(rows.select(*declared), f"fetch/{options.clock.isoformat()}")
 
 
@@ -194,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", **every)
 
     job("upkeep", _upkeep).add_argument("name", choices=UPKEEP)
+    job("expire", _expire).add_argument("path", help="a CSV file, or a folder of them")
     job("compact-log", _compact_log).add_argument("before", type=parse_utc)
     job("tidy", _tidy).add_argument("table", choices=TABLES, metavar="TABLE")
 

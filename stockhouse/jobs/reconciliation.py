@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockhouse.dimensions import PRODUCT, WAREHOUSE, current, with_names
 from stockhouse.functions import messages
+from stockhouse.functions.columns import aliased
 from stockhouse.operators.groups import repeat_rows, top_per_key
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Timeline, running_sum
@@ -88,7 +89,7 @@ def count_by_pair(tally: DataFrame, **extra: Column) -> DataFrame:
         matching.alias("match_count"),
         (complete - matching).alias("mismatch_count"),
         (everything - complete).alias("missing_count"),
-        *(value.alias(name) for name, value in extra.items()),
+        *aliased(extra),
     )
 
 

@@ -137,17 +137,12 @@ class Refresh:
         """The table versions that the first attempt found, which every restart reads back."""
         events = self.warehouse.table("run_events")
         versions = {name: self.warehouse.table(name).version() for name in CHANGED_TABLES}
-        return events.append(events.read().limit(0), self._run_key("start"), notes=versions)
+        return events.append(events.row().limit(0), self._run_key("start"), notes=versions)
 
     def _record(self, job: str, status: str, run_key: str, error: str | None = None) -> None:
-        event = self.warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(str(uuid5(NAMESPACE_URL, run_key))).alias("run_id"),
-            F.lit(job).alias("job_name"),
-            F.lit(status).alias("status"),
-            F.lit(error).cast("string").alias("error_message"),
-            moment(self.clock).alias("event_time"),
-        )
-        self.warehouse.table("run_events").append(event, run_key)
+        events, run_id = self.warehouse.table("run_events"), str(uuid5(NAMESPACE_URL, run_key))
+        row = events.row(run_id=run_id, job_name=job, status=status, error_message=error, event_time=moment(self.clock))
+        events.append(row, run_key)
 
     def _run_key(self, job: str) -> str:
         return f"refresh/{self.clock.isoformat()}/{job}"

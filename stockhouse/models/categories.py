@@ -14,8 +14,9 @@ from stockhouse.sources.scratch import materialize
 # Every fifth labelled version is held out, to measure the model on rows that it has not seen.
 HOLD_OUT_EVERY = 5
 
-# Hashing keeps the model at this many weights per category, whatever the size of the vocabulary.
-FEATURES = 2**16
+# The model goes to every task. Hashing the clues bounds its weights, per category and in all.
+MAX_FEATURES = 2**16
+MAX_WEIGHTS = 2**22
 
 
 def _clues() -> Column:
@@ -37,7 +38,6 @@ def predict_categories(products: DataFrame) -> DataFrame:
     rows = materialize(
         catalogue(products, *PRODUCT_ATTRIBUTES).withColumn("split", split).select(*known, _clues().alias("clues"))
     )
-    rows = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True).transform(rows)
     training = rows.where(F.col("split") == "train")
     if training.isEmpty():
         nothing = F.lit(None)
@@ -46,8 +46,10 @@ def predict_categories(products: DataFrame) -> DataFrame:
         )
 
     labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=0.05).fit(labels.transform(training))
-    return model.transform(rows).select(
+    features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels.labels))
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=features, binary=True)
+    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(labels.transform(training)))
+    return model.transform(hashing.transform(rows)).select(
         *known,
         F.get(F.lit(labels.labels), F.col("prediction").cast("int")).alias("predicted_category"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),

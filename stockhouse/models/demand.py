@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL
+from stockhouse.functions.columns import aliased
 from stockhouse.functions.times import moment, whole_units
 from stockhouse.operators.timeline import following
 from stockhouse.schemas import LOW_STOCK, PAIR
@@ -44,7 +45,7 @@ def _weekly_changes(log: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _examples(changes: DataFrame, keys: list[str], /, **figures: Column) -> DataFrame:
     """One row per key and target ``week`` that has a past, with an array per figure that is indexed by week."""
-    weekly = changes.groupBy(*keys, "week").agg(*(value.alias(name) for name, value in figures.items()))
+    weekly = changes.groupBy(*keys, "week").agg(*aliased(figures))
     by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct(*figures))))
     histories = weekly.groupBy(*keys).agg(by_week.alias("by_week"), F.max("week").alias("oldest"))
     gapless = histories.withColumn("weeks", F.array(*(F.col("by_week")[week] for week in range(_OPENING_WEEK + 1))))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse.operators.groups import top_per_key
-from stockhouse.operators.joins import lookup, tiled_join, with_keys_in, without_keys_in
+from stockhouse.operators.joins import lookup, pairs_with, tiled_join, with_keys_in, without_keys_in
 from stockhouse.sources.scratch import materialize, materialize_measuring
 
 # Terms with more candidates than this are crowded.
@@ -51,10 +51,7 @@ def nearest_neighbours(
         dense = with_keys_in(postings, crowded, ["term"])
         candidates = candidates.union(_crowd_candidates(vectors, dense, count, bound, max_set_terms))
 
-    pairs = candidates.select(
-        F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
-    ).distinct()
-    similar = _with_cosine(pairs, vectors).where(F.col("similarity") >= minimum - _TOLERANCE)
+    similar = _with_cosine(candidates, vectors).where(F.col("similarity") >= minimum - _TOLERANCE)
     both_ways = similar.select(
         F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other"),
         F.least(F.greatest("similarity", F.lit(minimum)), F.lit(1.0)).alias("similarity"),
@@ -79,8 +76,7 @@ def _as_other(rows: DataFrame, key: str = "term") -> DataFrame:
 
 
 def _within_reach(met: DataFrame, bound: float) -> DataFrame:
-    reachable = met.where(F.col("reach") * F.col("other_reach") >= bound)
-    return reachable.where(F.col("item") != F.col("other")).select("item", "other")
+    return met.where(F.col("reach") * F.col("other_reach") >= bound).select("item", "other")
 
 
 def _crowd_candidates(vectors: DataFrame, dense: DataFrame, count: int, bound: float, max_set_terms: int) -> DataFrame:
@@ -112,12 +108,9 @@ def _crowd_candidates(vectors: DataFrame, dense: DataFrame, count: int, bound: f
     return _within_reach(among_short, bound).union(_within_reach(with_long, bound))
 
 
-def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    for side in ("item", "other"):
-        by_term = vectors.select(
-            F.col("item").alias(side), F.map_from_arrays("terms.term", "terms.weight").alias(f"{side}_weights")
-        )
-        pairs = lookup(pairs, by_term, [side], "inner")
+def _with_cosine(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
+    by_term = vectors.withColumn("weights", F.map_from_arrays("terms.term", "terms.weight"))
+    pairs = pairs_with(candidates, by_term, "weights")
     products = F.map_zip_with("item_weights", "other_weights", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
     cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda dot, product: dot + product)
     return pairs.select("item", "other", cosine.alias("similarity"))

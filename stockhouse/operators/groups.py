@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockhouse.functions.columns import aliased
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Timeline, latest, running_sum, total
 from stockhouse.session import shuffle_partitions
@@ -24,7 +25,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], choice: Column, extra: dict[str, Column]) -> DataFrame:
-    picked = rows.groupBy(*keys).agg(choice.alias("_row"), *(value.alias(name) for name, value in extra.items()))
+    picked = rows.groupBy(*keys).agg(choice.alias("_row"), *aliased(extra))
     return picked.select(*keys, "_row.*", *extra)
 
 
@@ -90,6 +91,6 @@ def streaks(timeline: Timeline, rows: DataFrame, holds: Column, held_before: Col
         .agg(
             F.count_if(holds).alias("length"),
             F.max(F.when(~holds, F.col(timeline.order[0]))).alias("broken_at"),
-            *(value.alias(name) for name, value in aggregates.items()),
+            *aliased(aggregates),
         )
     )

@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockhouse.operators.joins import lookup, tiled_join, with_keys_in
+from stockhouse.operators.joins import lookup, pairs_with, tiled_join, with_keys_in
 from stockhouse.sources.scratch import materialize, materialize_measuring
 
 # Buckets with more sets than this are not expanded into pairs.
 CROWD = 64
 
-_HASHES_PER_BAND = 8
+# The chances that a pair right at the minimum shares one given band, and that it shares none.
+_BAND_RATE = 1 / 6
 _MISS_RATE = 0.002
 _TOLERANCE = 1e-9
 
@@ -34,25 +35,18 @@ def similar_sets(sets: DataFrame, minimum: float, crowd: int = CROWD) -> DataFra
     candidates = small.join(small.select("bucket", F.col("item").alias("other")), "bucket").select("item", "other")
     if found["crowded"]:
         candidates = candidates.union(_crowd_candidates(sets, shared.where(is_crowded), minimum))
-    pairs = (
-        candidates.where("item != other")
-        .select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
-        .distinct()
-    )
 
-    for side in ("item", "other"):
-        pairs = lookup(
-            pairs, sets.select(F.col("item").alias(side), F.col("elements").alias(f"{side}_set")), [side], "inner"
-        )
-    common = F.size(F.array_intersect("item_set", "other_set"))
-    similarity = common / (F.size("item_set") + F.size("other_set") - common)
+    pairs = pairs_with(candidates, sets, "elements")
+    common = F.size(F.array_intersect("item_elements", "other_elements"))
+    similarity = common / (F.size("item_elements") + F.size("other_elements") - common)
     return pairs.select("item", "other", similarity.alias("similarity")).where(F.col("similarity") >= minimum)
 
 
 def _band_keys(hashes: Column, minimum: float) -> Column:
     """One key per band; two sets share it if all the band's minimum hashes agree."""
-    width = _HASHES_PER_BAND
-    bands = 1 if minimum >= 1 else math.ceil(math.log(_MISS_RATE) / math.log1p(-(minimum**width)))
+    minimum = min(minimum, 0.9)
+    width = max(math.floor(math.log(_BAND_RATE, minimum)), 1)
+    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(minimum**width)))
     multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, width), dtype=np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
@@ -80,9 +74,11 @@ def _crowd_candidates(sets: DataFrame, crowded: DataFrame, minimum: float) -> Da
     ranked = lookup(elements, elements.groupBy("element").count(), ["element"]).withColumn(
         "rest", 1 - rarer / F.col("size") + _TOLERANCE
     )
-    probes = materialize(ranked.where(F.col("rest") >= minimum).join(crowded.select("item", "bucket"), "item").select(
-        F.xxhash64("bucket", "element").alias("key"), "item", "size", "rest"
-    ))
+    probes = materialize(
+        ranked.where(F.col("rest") >= minimum)
+        .join(crowded.select("item", "bucket"), "item")
+        .select(F.xxhash64("bucket", "element").alias("key"), "item", "size", "rest")
+    )
     offers = probes.where(F.col("rest") >= 2 * minimum / (1 + minimum)).select(
         "key", F.col("item").alias("other"), F.col("size").alias("other_size")
     )

@@ -48,6 +48,15 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(history.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
 
 
+def pairs_with(candidates: DataFrame, items: DataFrame, value: str) -> DataFrame:
+    """Each candidate pair once, as ``item < other``, with both items' ``item_VALUE`` and ``other_VALUE``."""
+    ordered = candidates.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
+    pairs = ordered.where("item != other").distinct()
+    for side in ("item", "other"):
+        pairs = lookup(pairs, items.select("item", value).toDF(side, f"{side}_{value}"), [side], "inner")
+    return pairs
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockhouse.dimensions import PRODUCT, WAREHOUSE, current
+from stockhouse.functions.columns import aliased
 from stockhouse.functions.run_keys import delivery_run_key
 from stockhouse.jobs import versioning
 from stockhouse.operators.changes import CLOSED, INSERTED, KEPT, action_counts, close_keys
@@ -77,7 +78,7 @@ def scd2_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many product versions the load would keep, close and insert."""
     counts = action_counts(KEPT, CLOSED, INSERTED)
-    return scd2_products(spark, data_dir).agg(*(count.alias(name) for name, count in counts.items()))
+    return scd2_products(spark, data_dir).agg(*aliased(counts))
 
 
 def project_non_null_key(spark: SparkSession, data_dir: str) -> DataFrame:

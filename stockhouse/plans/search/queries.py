@@ -46,9 +46,8 @@ def semantic_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.temporary(spark, data_dir)
     encoder, products = semantic.CatalogueEncoder.train(warehouse, "catalogue"), warehouse.read(PRODUCT.table)
-    at_new_year = products.withColumn("is_current", valid_at(moment(NEW_YEAR)))
-    for clock, versions in ((NEW_YEAR, at_new_year), (CLOCK, products)):
-        semantic.refresh_embeddings(warehouse, product_texts(versions), encoder, clock.isoformat())
+    semantic.refresh_embeddings(warehouse, product_texts(products, as_of=NEW_YEAR), encoder, NEW_YEAR.isoformat())
+    semantic.refresh_embeddings(warehouse, product_texts(products), encoder, CLOCK.isoformat())
     return semantic.semantic_search(warehouse.read("product_embeddings"), encoder, MEANING_SEARCHES)
 
 

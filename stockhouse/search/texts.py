@@ -1,19 +1,24 @@
 """The searchable catalogue and its term index."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockhouse.dimensions import catalogue
+from stockhouse.dimensions import PRODUCT, current
 from stockhouse.functions.text import terms
+from stockhouse.functions.times import moment
 from stockhouse.jobs.search_sync import with_search_text
+from stockhouse.operators.intervals import valid_at
 from stockhouse.operators.joins import lookup
 from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import CURRENT, Warehouse
 
 
-def product_texts(products: DataFrame) -> DataFrame:
-    """The id, name and ``search_text`` of every named product in the catalogue, stored for reuse."""
-    named = catalogue(products, "product_name", "brand", "category").dropna(subset="product_name")
+def product_texts(products: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The id, name and ``search_text`` of every named product, now or at an earlier time, stored for reuse."""
+    versions = current(products) if as_of is None else products.where(valid_at(moment(as_of)))
+    named = PRODUCT.newest(versions, "product_name", "brand", "category").dropna(subset="product_name")
     return materialize(with_search_text(named).select("product_id", "product_name", "search_text"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.cells import COUNT, MISSING_TOKENS, PRICE, TEXT, TIME, CellType, cell_text, split_cells
+from stockhouse.functions.columns import aliased
 from stockhouse.functions.run_keys import delivery_run_key
 
 LOAD, STAGE_ONLY, REFUSE = "load", "stage_only", "refuse"
@@ -127,7 +128,7 @@ def check_deliveries(parsed: DataFrame, feed: Feed) -> DataFrame:
     checks = delivery_checks(feed)
     return (
         parsed.groupBy("modified_at")
-        .agg(*(check.alias(name) for name, check in checks.items()))
+        .agg(*aliased(checks))
         .select(
             F.lit(feed.name).alias("feed"),
             "modified_at",
@@ -141,5 +142,5 @@ def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     """``withColumns`` through a one-row generator, so later filters cannot copy the costly expressions."""
     others = [name for name in rows.columns if name not in columns]
     return rows.select(
-        *others, F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+        *others, F.inline_outer(F.array(F.struct(*aliased(columns))))
     )

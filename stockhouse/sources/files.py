@@ -14,7 +14,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -34,9 +34,13 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones left out; none if it does not exist."""
-        if not self.exists():
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        # Turned into one text inside the JVM, because fetching the entries one by one is slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        found = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def read_text(self) -> str:
@@ -64,6 +68,9 @@ class SharedPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
 
 class TemporaryFolder(SharedPath):
     """A folder that is made new under ``parent``, and goes away at the latest when the application ends."""

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stockhouse.functions.columns import aliased
 from stockhouse.session import is_local
 from stockhouse.sources.files import SharedPath, TemporaryFolder
 
@@ -53,5 +54,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates of the rows taken in the same pass."""
     measured = Observation()
-    stored = materialize(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))
+    stored = materialize(rows.observe(measured, *aliased(aggregates)))
     return stored, measured.get

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockhouse.functions.columns import aliased
 from stockhouse.sources.files import SharedPath
 
 _SECTION, _ONLY_SECTION = "section", "all"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed while a rewrite was running. Running the job again is safe."""
+    """Another writer committed between the reading and the rewriting of a table. Running the job again is safe."""
 
 
 class _Commit(NamedTuple):
@@ -34,6 +35,10 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return "-".join(self)
 
+    @property
+    def folder(self) -> str:
+        return f"{self.run_digest}-{self.attempt}"
+
 
 def _digest(run_key: str) -> str:
     return hashlib.sha256(run_key.encode()).hexdigest()[:32]
@@ -52,15 +57,22 @@ class Table:
     ):
         self.spark = spark
         self.location = location
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.seed = seed
         self.section = F.expr(section) if section else F.lit(_ONLY_SECTION)
         self._is_divided = section is not None
         self._log = SharedPath(spark, f"{location}/_commits")
+        self._last_read: list[_Commit] | None = None
 
     def read(self, sections: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given sections of it."""
-        return self._read(*self._layout(self._commits()), sections)
+        self._last_read = self._commits()
+        return self._read(*self._layout(self._last_read), sections)
+
+    def row(self, **values: object) -> DataFrame:
+        """One row for this table, from plain values or columns; the other columns are null."""
+        cells = (F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1, numPartitions=1).select(*cells)
 
     def append(
         self, rows: DataFrame, run_key: str, counts: Mapping[str, Column] | None = None, notes: dict | None = None
@@ -106,13 +118,13 @@ class Table:
         """The rows that a committed run wrote, including columns beyond the table's own."""
         commit = self._committed(run_key)
         schema = StructType.fromJson(self._open(commit)["columns"])
-        return self.spark.read.schema(schema).parquet(f"{self.location}/{commit.name}", recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(f"{self.location}/{commit.folder}", recursiveFileLookup=True)
 
     def untouched(self, run_key: str) -> DataFrame:
         """The rows that a committed rewrite left in place."""
         commit = self._committed(run_key)
         folders, replaced = self._layout([commit])
-        older = {path: label for path, label in folders.items() if not path.startswith(commit.name)}
+        older = {path: label for path, label in folders.items() if not path.startswith(commit.folder)}
         return self._read(older, replaced)
 
     def compact(self, run_key: str) -> dict:
@@ -147,14 +159,19 @@ class Table:
         notes: dict | None,
     ) -> dict:
         earlier = self._commits()
+        based_on, self._last_read = earlier if self._last_read is None else self._last_read, None
         if done := self._find(earlier, run_key):
             return self._open(done)["report"]
         self._check_columns(rows)
-        commit = _Commit(f"{len(earlier):012d}", mode, _digest(run_key), uuid4().hex[:8])
-        measured = self._write_files(rows, commit, {"rows_written": F.count("*"), **(counts or {})})
+        draft = _Commit("", mode, _digest(run_key), uuid4().hex[:8])
+        measured = self._write_files(rows, draft, {"rows_written": F.count("*"), **(counts or {})})
         content = {"run_key": run_key, "report": measured | (notes or {}), "columns": rows.schema.jsonValue()}
+
+        # Numbered only now, so that a slow append comes after a rewrite that overtook it.
+        earlier = self._commits()
+        commit = draft._replace(version=f"{len(earlier):012d}")
         if mode == "rewrite":
-            if self._commits() != earlier:
+            if earlier != based_on:
                 raise ConcurrentWriteError(self.location)
             folders, replaced = ({}, None) if sections is None else self._layout(earlier)
             kept = {path: label for path, label in folders.items() if label not in sections}
@@ -164,12 +181,12 @@ class Table:
         return content["report"]
 
     def _write_files(self, rows: DataFrame, commit: _Commit, counts: Mapping[str, Column]) -> dict:
-        folder, measured = f"{self.location}/{commit.name}", Observation()
-        observed = rows.observe(measured, *(count.alias(name) for name, count in counts.items()))
+        folder, measured = f"{self.location}/{commit.folder}", Observation()
+        observed = rows.observe(measured, *aliased(counts))
         if self._is_divided:
             observed.withColumn(_SECTION, self.section).write.parquet(folder, partitionBy=_SECTION)
         else:
-            observed.write.parquet(f"{folder}/{_SECTION}={_ONLY_SECTION}")
+            observed.write.parquet(folder)
         return measured.get
 
     def _layout(self, commits: list[_Commit]) -> tuple[dict[str, str], list[str] | None]:
@@ -183,8 +200,10 @@ class Table:
         return appended, []
 
     def _folders_of(self, commit: _Commit) -> dict[str, str]:
-        names = SharedPath(self.spark, f"{self.location}/{commit.name}").names()
-        return {f"{commit.name}/{name}": name.removeprefix(f"{_SECTION}=") for name in names}
+        if not self._is_divided:
+            return {commit.folder: _ONLY_SECTION}
+        names = SharedPath(self.spark, f"{self.location}/{commit.folder}").names()
+        return {f"{commit.folder}/{name}": name.removeprefix(f"{_SECTION}=") for name in names}
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("-")) for name in self._log.names()]
@@ -203,9 +222,9 @@ class Table:
         return next((commit for commit in commits if commit.run_digest == digest), None)
 
     def _empty(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>)) LIMIT 0")
+        return self.spark.sql(f"SELECT inline(CAST(array() AS array<{self.schema.simpleString()}>)) LIMIT 0")
 
     def _check_columns(self, rows: DataFrame) -> None:
-        declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(self.schema)}
+        declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if missing := declared - set(rows.dtypes):
             raise ValueError(f"rows for {self.location} lack the columns {sorted(missing)}")

@@ -60,7 +60,8 @@ def test_the_last_record_wins_but_the_entry_time_stays(spark, warehouse_with):
     assert rows_of(warehouse.read("stg_inventory")) == Counter(
         [("P", "W", "North", 8, day(1), day(1)), ("P", "W", None, 4, day(2), day(4))]
     )
-    assert (report["rows_updated"], report["rows_inserted"], report["skipped_deliveries"]) == (1, 1, 1)
+    assert (report["rows_updated"], report["rows_inserted"]) == (1, 1)
+    assert report["skipped_deliveries"] == ["2024-01-10T00:00:00+00:00"]
 
 
 def test_a_load_that_keeps_stopping_applies_its_delivery_once(warehouse_with, tmp_path):

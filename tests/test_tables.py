@@ -53,16 +53,24 @@ def test_a_frame_read_earlier_survives_a_rewrite(spark, table):
     assert (before.count(), table.read().count()) == (3, 1)
 
 
-def test_a_rewrite_does_not_lose_rows_appended_while_it_ran(spark, table, monkeypatch):
+def test_a_rewrite_does_not_lose_rows_appended_since_it_read_the_table(spark, table):
+    outdated = table.read()
+    Table(spark, table.location, SCHEMA, table.seed, "shelf").append(frame(spark, SCHEMA, [(9, "a")]), "other")
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(outdated, "run")
+    table.compact("run")
+    assert table.read().count() == 3
+
+
+def test_a_slow_append_survives_a_rewrite_that_overtakes_it(spark, table, monkeypatch):
     other, write_files = Table(spark, table.location, SCHEMA, table.seed, "shelf"), table._write_files
 
-    def write_while_another_job_appends(*arguments):
-        other.append(frame(spark, SCHEMA, [(9, "a")]), "other")
+    def write_while_another_job_compacts(*arguments):
+        other.compact("other")
         return write_files(*arguments)
 
-    monkeypatch.setattr(table, "_write_files", write_while_another_job_appends)
-    with pytest.raises(ConcurrentWriteError):
-        table.compact("run")
+    monkeypatch.setattr(table, "_write_files", write_while_another_job_compacts)
+    table.append(frame(spark, SCHEMA, [(9, "a")]), "run")
     assert table.read().count() == 3
 
 
