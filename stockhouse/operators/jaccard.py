@@ -25,16 +25,16 @@ def similar_sets(sets: DataFrame, minimum: float, crowd: int = CROWD) -> DataFra
     ``sets`` has an ``item`` and a non-empty array of distinct ``elements``; it is read several times.
     A pair right at the minimum is missed once in 500 times, and a more similar one far less often.
     """
-    hashed = F.transform("elements", lambda element: F.xxhash64(element))
-    buckets = materialize(sets.select("item", F.explode(_band_keys(hashed, minimum)).alias("bucket")))
-    sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    buckets = materialize(sets.select("item", F.explode(_band_keys(_hashes(), minimum)).alias("bucket")))
+    in_company = lookup(buckets, buckets.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"], "inner")
+    outlines = sets.select("item", _outline().alias("outline"))
     is_crowded = F.col("count") > crowd
-    shared, found = materialize_measuring(lookup(buckets, sizes, ["bucket"], "inner"), crowded=F.count_if(is_crowded))
+    shared, found = materialize_measuring(in_company.join(outlines, "item"), crowded=F.count_if(is_crowded))
 
     small = shared.where(~is_crowded)
-    candidates = small.join(small.select("bucket", F.col("item").alias("other")), "bucket").select("item", "other")
+    candidates = _plausible(small.join(_as_other(small, "bucket"), "bucket").where("item < other"), minimum)
     if found["crowded"]:
-        candidates = candidates.union(_crowd_candidates(sets, shared.where(is_crowded), minimum))
+        candidates = candidates.union(_plausible(_crowd_pairs(sets, shared.where(is_crowded), minimum), minimum))
 
     pairs = pairs_with(candidates, sets, "elements")
     common = F.size(F.array_intersect("item_elements", "other_elements"))
@@ -42,6 +42,36 @@ def similar_sets(sets: DataFrame, minimum: float, crowd: int = CROWD) -> DataFra
     return pairs.select("item", "other", similarity.alias("similarity")).where(F.col("similarity") >= minimum)
 
 
+def _hashes() -> Column:
+    return F.transform("elements", lambda element: F.xxhash64(element))
+
+
+def _outline() -> Column:
+    """A set's ``size``, and two words of bits in which each element flips one."""
+
+    def flipped(hashes: Column) -> Column:
+        bits = F.transform(hashes, lambda value: F.call_function("shiftleft", F.lit(1).cast("bigint"), value % 64))
+        return F.aggregate(bits, F.lit(0).cast("bigint"), lambda word, bit: word.bitwiseXOR(bit))
+
+    return F.struct(
+        F.size("elements").alias("size"),
+        flipped(F.filter(_hashes(), lambda value: value < 0)).alias("low"),
+        flipped(F.filter(_hashes(), lambda value: value >= 0)).alias("high"),
+    )
+
+
+def _as_other(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(key, F.col("item").alias("other"), F.col("outline").alias("other_outline"))
+
+
+def _plausible(pairs: DataFrame, minimum: float) -> DataFrame:
+    """Drop pairs whose outlines differ in more bits than similar sets can differ in elements."""
+    one, another = F.col("outline"), F.col("other_outline")
+    differing = sum(F.bit_count(one[word].bitwiseXOR(another[word])) for word in ("low", "high"))
+    allowed = (one["size"] + another["size"]) * ((1 - minimum) / (1 + minimum)) + _TOLERANCE
+    return pairs.where(differing <= allowed).select("item", "other")
+
+
 def _band_keys(hashes: Column, minimum: float) -> Column:
     """One key per band; two sets share it if all the band's minimum hashes agree."""
     minimum = min(minimum, 0.9)
@@ -61,7 +91,7 @@ def _band_keys(hashes: Column, minimum: float) -> Column:
     return band_keys(hashes)
 
 
-def _crowd_candidates(sets: DataFrame, crowded: DataFrame, minimum: float) -> DataFrame:
+def _crowd_pairs(sets: DataFrame, crowded: DataFrame, minimum: float) -> DataFrame:
     """The pairs in crowded buckets that share one of their rarest elements, as all similar ones do.
 
     This is the prefix filter of Xiao and others, "Efficient similarity joins for near duplicate
@@ -76,11 +106,8 @@ def _crowd_candidates(sets: DataFrame, crowded: DataFrame, minimum: float) -> Da
     )
     probes = materialize(
         ranked.where(F.col("rest") >= minimum)
-        .join(crowded.select("item", "bucket"), "item")
-        .select(F.xxhash64("bucket", "element").alias("key"), "item", "size", "rest")
-    )
-    offers = probes.where(F.col("rest") >= 2 * minimum / (1 + minimum)).select(
-        "key", F.col("item").alias("other"), F.col("size").alias("other_size")
+        .join(crowded.select("item", "bucket", "outline"), "item")
+        .select(F.xxhash64("bucket", "element").alias("key"), "item", "outline", "rest")
     )
-    fits = F.col("other_size").between(F.col("size") * minimum - _TOLERANCE, F.col("size"))
-    return tiled_join(probes, offers, "key").where(fits).select("item", "other")
+    offers = _as_other(probes.where(F.col("rest") >= 2 * minimum / (1 + minimum)), "key")
+    return tiled_join(probes, offers, "key").where(F.col("other_outline.size") <= F.col("outline.size"))
