@@ -14,6 +14,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = rf"{_CELL}(?:,{_CELL})*+"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,12 @@ TIME = CellType("timestamp_ntz", r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "tim
 
 def well_quoted(line: Column) -> Column:
     """Whether the text is exactly one record with correct quoting."""
-    return line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+    return line.rlike(rf"\A{_RECORD}\z")
+
+
+def split_records(text: Column) -> Column:
+    """A file's records without their line feeds. A line that begins no well-formed record stands alone."""
+    return F.regexp_extract_all(text, F.lit(rf"({_RECORD}\r?|[^\n]*+)(?:\n|\z)"), 1)
 
 
 def split_cells(line: Column) -> Column:

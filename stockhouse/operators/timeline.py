@@ -9,6 +9,7 @@ The sample only decides where work runs: results are exact wherever the cuts fal
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 20
 
-_KEY_HASH, _KEY_NO, _SLICE = "_key_hash", "_heavy_key_no", "_slice"
+# Slices are numbered across all heavy keys, with this many numbers set aside for each key.
+_SLICE_NUMBERS = 2**20
+
+_KEY_HASH, _SLICE = "_key_hash", "_slice"
 
 
 @dataclass(frozen=True)
@@ -154,14 +158,14 @@ class Timeline:
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
             .where(F.size("points") > 2 * step)
             .select("_key", F.filter("points", lambda _, index: (index + 1) % step == 0).alias("_cuts"))
-            .withColumn(_KEY_NO, F.monotonically_increasing_id())
             .withColumns({"size": F.size("_cuts"), "tied": different_cuts < F.size("_cuts")})
         )
         # Fixing the cuts here gives every task, and every retry of a task, the same slices.
         found = heavy.toArrow()
         if not found.num_rows:
             return cls(keys, order)
-        cuts = spark.createDataFrame(found, heavy.schema).drop("size", "tied")
+        numbered = found.append_column("_first_slice", [np.arange(found.num_rows) * _SLICE_NUMBERS])
+        cuts = spark.createDataFrame(numbered, heavy.schema.add("_first_slice", "long")).drop("size", "tied")
         return cls(keys, order, cuts, max(found["size"].to_pylist()), any(found["tied"].to_pylist()))
 
     @property
@@ -178,53 +182,61 @@ class Timeline:
         The result also has bookkeeping columns, which let further scans of this timeline share the
         shuffle and the sort. Select the columns you need before using another timeline.
         """
-        rows, unordered = self.partition(rows)
+        placed = self._with_slices(rows)
+        shuffled, unordered = self.partition(placed)
         window = unordered.orderBy(*self.order)
         if not self.has_heavy_keys:
-            return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+            return shuffled.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
         carried = {name: f"_carried_{name}" for name in measures}
-        position, slices = F.struct(*self.order), Window.partitionBy(_KEY_NO).orderBy(_SLICE)
-        summaries = (
-            rows.where(self.is_heavy())
-            .groupBy(_KEY_NO, _SLICE)
-            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
-        )
-        carries = (measure.carry(F.col(name), slices).alias(carried[name]) for name, measure in measures.items())
-        one_row_per_slice = summaries.select(_KEY_NO, _SLICE, *carries)
+        one_row_per_slice = self._carries(placed, measures).withColumnsRenamed(carried)
         merged = {
             name: measure.merge(measure.within(window), F.col(carried[name]), window)
             for name, measure in measures.items()
         }
-        joined = rows.join(F.broadcast(one_row_per_slice), [_KEY_NO, _SLICE], "left")
+        joined = shuffled.join(F.broadcast(one_row_per_slice), _SLICE, "left")
         return joined.withColumns(merged).drop(*carried.values())
 
     def partition(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """The rows with any bookkeeping columns, and a window over each ordinary key or slice of a heavy one."""
-        group = [*self.keys, _KEY_NO, _SLICE] if self.has_heavy_keys else self.keys
+        group = [*self.keys, _SLICE] if self.has_heavy_keys else self.keys
         if not group:
             return rows, Window.partitionBy()
         if _KEY_HASH not in rows.columns:
-            placed = self._number_slices(rows) if self.has_heavy_keys else rows
             # Spark sorts by the first eight bytes where it can, and ids tend to agree in those.
-            rows = placed.repartition(*group).withColumn(_KEY_HASH, F.hash(*group))
+            rows = self._with_slices(rows).repartition(*group).withColumn(_KEY_HASH, F.hash(*group))
         return rows, Window.partitionBy(_KEY_HASH, *group)
 
     def is_heavy(self) -> Column:
         """Whether a row from ``partition`` or ``scan`` belongs to a heavy key."""
-        return F.col(_KEY_NO).isNotNull() if self.has_heavy_keys else F.lit(False)
+        return F.col(_SLICE).isNotNull() if self.has_heavy_keys else F.lit(False)
+
+    def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice needs from the other slices of its key, per measure."""
+        position = F.struct(*self.order)
+        summaries = (
+            rows.where(self.is_heavy())
+            .groupBy(_SLICE)
+            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
+        )
+        slices_of_key = Window.partitionBy(F.floor(F.col(_SLICE) / _SLICE_NUMBERS)).orderBy(_SLICE)
+        return summaries.select(
+            _SLICE, *(measure.carry(F.col(name), slices_of_key).alias(name) for name, measure in measures.items())
+        )
 
-    def _number_slices(self, rows: DataFrame) -> DataFrame:
-        """Count the key's cuts at or before each row, by a binary search unrolled into projections."""
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Number the slice of each heavy key's row, by a binary search unrolled into projections."""
+        if not self.has_heavy_keys or _SLICE in rows.columns:
+            return rows
         if self.keys:
             rows = rows.join(F.broadcast(self.cuts), _key(self.keys) == F.col("_key"), "left").drop("_key")
         else:
-            rows = rows.withColumns({name: self.cuts.select(name).scalar() for name in (_KEY_NO, "_cuts")})
-        rows = rows.withColumn(_SLICE, F.lit(0))
+            rows = rows.withColumns({name: self.cuts.select(name).scalar() for name in ("_first_slice", "_cuts")})
+        rows, passed, position = rows.withColumn("_passed", F.lit(0)), F.col("_passed"), F.struct(*self.order)
         for power in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get("_cuts", F.col(_SLICE) + (2**power - 1)) <= F.struct(*self.order)
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**power).otherwise(0))
-        return rows.drop("_cuts")
+            passes_more = F.get("_cuts", passed + (2**power - 1)) <= position
+            rows = rows.withColumn("_passed", passed + F.when(passes_more, 2**power).otherwise(0))
+        return rows.withColumn(_SLICE, F.col("_first_slice") + passed).drop("_cuts", "_first_slice", "_passed")
 
 
 def _key(keys: Sequence[str]) -> Column:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

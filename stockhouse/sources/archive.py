@@ -1,6 +1,5 @@
 """Turning archived raw records back into CSV deliveries, to load them again."""
 
-import math
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
@@ -8,11 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse.functions.times import EPOCH, epoch_micros
+from stockhouse.session import shuffle_partitions
 from stockhouse.sources.csv_files import DELIVERY_MARKER, archived_header, archived_line
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import scratch_folder
 
-RECORDS_PER_FILE = 250_000
+# Restored files hold about this many records, or more where that would give a task too many files.
+RECORDS_PER_FILE = 30_000
+_MAX_FILES_PER_TASK = 4
 
 
 def newest_delivery(archive: DataFrame) -> DataFrame:
@@ -22,8 +24,9 @@ def newest_delivery(archive: DataFrame) -> DataFrame:
 
 def restore(archive: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> SharedPath:
     """Write raw records as CSV files into a new scratch folder that has one subfolder per delivery."""
-    folder = scratch_folder(archive.sparkSession, "deliveries") / "restored"
-    files = max(math.ceil(archive.count() / records_per_file), 1)
+    spark = archive.sparkSession
+    folder = scratch_folder(spark, "deliveries") / "restored"
+    files = min(archive.count() // records_per_file + 1, _MAX_FILES_PER_TASK * shuffle_partitions(spark))
     placed = archive.withColumns(
         {"delivery": epoch_micros(F.col("modified_at")), "file": F.pmod(F.xxhash64("record_id"), F.lit(files))}
     )

@@ -1,54 +1,78 @@
 """Reading CSV files in parallel. The corrupted records here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
+import pytest
+
 from stockhouse.sources.archive import restore
-from stockhouse.sources.csv_files import DELIVERY_MARKER, modification_time, read_records
+from stockhouse.sources.csv_files import DELIVERY_MARKER, WHOLE_FILE_BYTES, modification_time, read_records
 from stockhouse.sources.feeds import PRODUCT_FEED, parse
 from stockhouse.sources.warehouse import read_table
-from tests.support import day, deliver, frame, rows_of
+from tests.support import day, deliver, final_plan, frame, rows_of
+
+both_ways = pytest.mark.parametrize("whole_file_bytes", [0, WHOLE_FILE_BYTES], ids=["in splits", "whole"])
 
 
-def test_a_file_read_in_many_splits_keeps_its_records_and_their_order(strained_spark, tmp_path):
+@both_ways
+def test_a_file_keeps_its_records_their_order_and_their_line_numbers(strained_spark, tmp_path, whole_file_bytes):
     dice = random.Random(3)
     records = [(f"{n:04d}", "x" + "".join(dice.choices('a ,"\n\rก\\', k=dice.randint(0, 12)))) for n in range(400)]
     records[200] = ("long", 'line ""\n' * 3000)
     text = io.StringIO()
     csv.writer(text).writerows([("product_id", "product_name"), *records])
-    path = deliver(tmp_path / "feed.csv", "﻿" + text.getvalue(), day(5))
+    path = deliver(tmp_path / "feed.csv", "\ufeff" + text.getvalue(), day(5))
 
     strained_spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     try:
-        raw = read_records(strained_spark, path)
+        raw = read_records(strained_spark, path, whole_file_bytes)
     finally:
         strained_spark.conf.unset("spark.sql.files.maxPartitionBytes")
     parsed = parse(raw, PRODUCT_FEED).orderBy("record_id").collect()
     assert [(row.product_id, row.product_name) for row in parsed] == records
     assert {row.modified_at for row in parsed} == {day(5)}
+    lines = text.getvalue().split("\n")
+    assert all(lines[row.record_id - 1].startswith(row.product_id) for row in parsed)
 
 
-def test_broken_quotes_do_not_swallow_the_lines_around_them(spark, tmp_path):
+@both_ways
+def test_broken_quotes_do_not_swallow_the_lines_around_them(spark, tmp_path, whole_file_bytes):
     lines = ["product_id,product_name", "1,fine", '2,Pan 12"', "", "3,fine", '4,"open', "5,fine", '6,"open again']
-    parsed = parse(read_records(spark, deliver(tmp_path / "feed.csv", "\n".join(lines), day(5))), PRODUCT_FEED)
+    path = deliver(tmp_path / "feed.csv", "\n".join(lines), day(5))
+    parsed = parse(read_records(spark, path, whole_file_bytes), PRODUCT_FEED)
     problems = dict(list(rows_of(parsed, "record_id", "problem")))
     assert problems == {2: None, 3: "shape", 5: None, 6: "shape", 7: None, 8: "shape"}
 
 
-def test_a_folder_is_a_delivery_once_it_has_its_marker(spark, tmp_path):
+@both_ways
+def test_a_folder_is_a_delivery_once_it_has_its_marker(spark, tmp_path, whole_file_bytes):
     deliver(tmp_path / "b.csv", "brand,product_id\nAcme,2\n", day(1))
     deliver(tmp_path / "a.csv", "product_id\n1\n", day(2))
     assert modification_time(spark, str(tmp_path)) is None
     deliver(tmp_path / DELIVERY_MARKER, "", day(3))
     assert modification_time(spark, str(tmp_path)) == day(3)
-    parsed = parse(read_records(spark, str(tmp_path)), PRODUCT_FEED).orderBy("record_id").collect()
+    parsed = parse(read_records(spark, str(tmp_path), whole_file_bytes), PRODUCT_FEED).orderBy("record_id").collect()
     assert [(row.product_id, row.brand) for row in parsed] == [("1", None), ("2", "Acme")]
 
 
-def test_restored_deliveries_read_back_exactly(spark, awkward_dir):
+@both_ways
+def test_restored_deliveries_read_back_exactly(spark, awkward_dir, whole_file_bytes):
     archive = read_table(spark, awkward_dir, "product_feed")
-    assert rows_of(read_records(spark, str(restore(archive, records_per_file=60)))) == rows_of(archive)
+    restored = str(restore(archive, records_per_file=60))
+    assert rows_of(read_records(spark, restored, whole_file_bytes)) == rows_of(archive)
+
+
+def test_small_files_need_no_shuffle(spark, tmp_path):
+    records = read_records(spark, deliver(tmp_path / "feed.csv", 'product_id\n"two\nlines"\n', day(1)))
+    assert "ShuffleQueryStage" not in final_plan(records)
+
+
+def test_compressed_and_empty_files_are_read(spark, tmp_path):
+    assert read_records(spark, deliver(tmp_path / "empty.csv", "", day(1))).isEmpty()
+    (tmp_path / "feed.csv.gz").write_bytes(gzip.compress(b"product_id\n007\n"))
+    assert rows_of(read_records(spark, str(tmp_path)), "header", "line") == {("product_id", "007"): 1}
 
 
 def test_cells_are_typed_strictly(spark):
