@@ -14,7 +14,7 @@ from stockhouse.functions.messages import stock_status
 from stockhouse.functions.times import moment
 from stockhouse.operators.daily import DailyReadings, winning_spans
 from stockhouse.operators.joins import as_of_join
-from stockhouse.schemas import PAIR
+from stockhouse.schemas import PAIR, STOCKS
 
 
 def _newest_then_lowest(time: str) -> Column:
@@ -28,23 +28,60 @@ def _log_order() -> Column:
     return F.struct(F.col("changed_at").alias("time"), F.col("cdc_id").alias("tie"), F.col(LEVEL).alias("level"))
 
 
-def latest_by_id(
+def _latest_readings(
     staging: DataFrame, log: DataFrame, fact: DataFrame, products: DataFrame, warehouses: DataFrame
 ) -> DataFrame:
-    """One row per pair with the latest level of each source and their ``status``."""
+    """One row per pair with each source's latest reading, a struct with its ``time`` and ``level``."""
+    in_fact = with_ids(current(fact).dropna(subset="stock_level"), products, warehouses)
     sources = {
         "stg_stock": (staging.dropna(subset=[*PAIR, "stock_level"]), _newest_then_lowest("last_stock_check")),
         "brz_stock": (change_log.usable(log), _log_order()),
-        "fct_stock": (
-            with_ids(current(fact).dropna(subset="stock_level"), products, warehouses),
-            _newest_then_lowest("start_date"),
-        ),
+        "fct_stock": (in_fact, _newest_then_lowest("start_date")),
     }
-    staged, logged, in_fact = (
-        rows.groupBy(*PAIR).agg(F.max(rank)["level"].alias(name)) for name, (rows, rank) in sources.items()
+    staged, logged, stored = (
+        rows.groupBy(*PAIR).agg(F.max(rank).alias(name)) for name, (rows, rank) in sources.items()
+    )
+    return staged.join(logged, PAIR, "full").join(stored, PAIR, "full")
+
+
+def _levels() -> list[Column]:
+    return [F.col(source)["level"].alias(source) for source in STOCKS]
+
+
+def latest_by_id(
+    staging: DataFrame, log: DataFrame, fact: DataFrame, products: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """One row per pair with the latest level of each source and their ``status``."""
+    status = stock_status(*map(F.col, STOCKS), labels=("MATCH", "MISMATCH", "MISSING_DATA"))
+    readings = _latest_readings(staging, log, fact, products, warehouses)
+    return readings.select(*PAIR, *_levels()).withColumn("status", status)
+
+
+def discrepancy_causes(
+    staging: DataFrame, log: DataFrame, fact: DataFrame, products: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """The logged pairs whose latest count or fact level differs from the log, with a cause for each.
+
+    A reading ``agrees``, is ``missing``, is ``outdated`` because stock has changed since, or is
+    ``conflicting`` although it is at least as new as the log. Only the last ``needs_review``.
+    """
+
+    def cause(source: str) -> Column:
+        reading, logged = F.col(source), F.col("brz_stock")
+        return (
+            F.when(reading.isNull(), "missing")
+            .when(reading["level"] == logged["level"], "agrees")
+            .when(reading["time"] >= logged["time"], "conflicting")
+            .otherwise("outdated")
+        )
+
+    return (
+        _latest_readings(staging, log, fact, products, warehouses)
+        .where(F.col("brz_stock").isNotNull())
+        .select(*PAIR, *_levels(), cause("stg_stock").alias("count_cause"), cause("fct_stock").alias("fact_cause"))
+        .where("count_cause != 'agrees' OR fact_cause != 'agrees'")
+        .withColumn("needs_review", F.expr("'conflicting' IN (count_cause, fact_cause)"))
     )
-    status = stock_status(*map(F.col, sources), labels=("MATCH", "MISMATCH", "MISSING_DATA"))
-    return staged.join(logged, PAIR, "full").join(in_fact, PAIR, "full").withColumn("status", status)
 
 
 def daily_close(

@@ -12,7 +12,7 @@ from stockhouse.change_log import LEVEL
 from stockhouse.dimensions import PRODUCT, WAREHOUSE, Dimension
 from stockhouse.functions.columns import aliased
 from stockhouse.functions.text import folded
-from stockhouse.functions.times import epoch_micros, moment
+from stockhouse.functions.times import epoch_micros, moment, seconds_between
 from stockhouse.operators.components import linked_groups
 from stockhouse.operators.groups import with_median
 from stockhouse.operators.joins import lookup
@@ -127,6 +127,24 @@ def audit_histories(histories: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
     )
 
 
+def log_health(log: DataFrame) -> DataFrame:
+    """Per day of change: how many log rows were redelivered, and how many changes were unusable or late.
+
+    A change is late if one with a later time precedes it in the log. ``worst_delay_seconds`` is the
+    longest such lag, which is how long a reader of the log would have had to wait to miss nothing.
+    """
+    changes = log.groupBy("cdc_id", "changed_at", change_log.is_usable().alias("is_usable")).count()
+    in_log_order = Timeline.fit(log, [], ["cdc_id"]).scan(changes, newest_before=earlier_max(F.col("changed_at")))
+    time, newest = F.col("changed_at"), F.greatest("newest_before", "changed_at")
+    return in_log_order.groupBy(time.cast("date").alias("change_date")).agg(
+        F.sum("count").alias("log_rows"),
+        F.sum(F.col("count") - 1).alias("redelivered_rows"),
+        F.count_if(~F.col("is_usable")).alias("unusable_changes"),
+        F.count_if(time < newest).alias("late_changes"),
+        F.max(seconds_between(time, newest)).alias("worst_delay_seconds"),
+    )
+
+
 def level_outliers(log: DataFrame, min_changes: int = 8, factor: float = 10) -> DataFrame:
     """Changes more than ``factor`` median absolute deviations (at least 1 unit each) from their pair's median."""
     timeline, rows = change_log.in_order(log)

@@ -1,6 +1,7 @@
 """What to reorder, what to count first and what to move between warehouses."""
 
 import math
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.dimensions import catalogue
 from stockhouse.functions.times import moment
+from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Timeline, following, latest, running_sum, total
 from stockhouse.schemas import LOW_STOCK, PAIR, RESTOCKED
 from stockhouse.sources.scratch import materialize
@@ -17,6 +19,9 @@ from stockhouse.sources.scratch import materialize
 # A product is in a class while the more valuable products hold less than this percentage of the total.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
+# How many days a stock count stays good, by the product's class.
+COUNT_EVERY_DAYS = {"A": 14, "B": 30, "C": 60}
+
 
 def reorder_points(
     log: DataFrame, until: datetime, days: int = 56, lead_days: int = 7, safety_factor: float = 1.65
@@ -69,6 +74,52 @@ def abc_classes(log: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def overdue_counts(
+    staging: DataFrame,
+    log: DataFrame,
+    products: DataFrame,
+    clock: datetime,
+    every_days: Mapping[str, int] = COUNT_EVERY_DAYS,
+) -> DataFrame:
+    """The logged pairs that were never counted, or longer ago than their product's class allows.
+
+    Products that issued nothing of value are in class C.
+    """
+    log = change_log.before(log, clock)
+    counts = (
+        staging.where(F.col("stock_level").isNotNull() & (F.col("last_stock_check") <= moment(clock)))
+        .groupBy(*PAIR)
+        .agg(F.max("last_stock_check").alias("last_counted_at"))
+    )
+    pairs = change_log.usable(log).select(*PAIR).distinct().join(counts, PAIR, "left")
+    classed = lookup(pairs, abc_classes(log, products).select("product_id", "abc_class"), ["product_id"])
+    days = F.map_from_arrays(F.lit(list(every_days)), F.lit(list(every_days.values())))[F.col("abc_class")]
+    return (
+        classed.fillna({"abc_class": "C"})
+        .withColumn("due_at", F.col("last_counted_at") + F.make_dt_interval(days))
+        .where(F.col("due_at").isNull() | (F.col("due_at") < moment(clock)))
+        .select(*PAIR, "abc_class", "last_counted_at", "due_at")
+    )
+
+
+def idle_stock(log: DataFrame, products: DataFrame, until: datetime, days: int = 28) -> DataFrame:
+    """The pairs that hold stock but issued none in the days before ``until``, valued at the current price.
+
+    Pairs first logged within those days are too young to judge.
+    """
+    start = until - timedelta(days=days)
+    _, rows = change_log.in_order(change_log.before(log, until), since=start)
+    # Stock that never fell ends at its highest level.
+    pairs = rows.groupBy(*PAIR).agg(
+        F.max(LEVEL).alias("stock_level"),
+        F.sum(change_log.inflow()).alias("units_in"),
+        ((F.min("changed_at") < moment(start)) & (F.max(change_log.outflow()) == 0)).alias("is_idle"),
+    )
+    idle = lookup(pairs.where("is_idle AND stock_level > 0"), catalogue(products, "base_price"), ["product_id"])
+    value = F.col("stock_level") * F.col("base_price")
+    return idle.select(*PAIR, "stock_level", "units_in", value.alias("stock_value"))
+
+
 def transfer_plan(log: DataFrame, threshold: int = LOW_STOCK, keep: int = RESTOCKED) -> DataFrame:
     """Transfers that lift low stock to the threshold from warehouses with more than ``keep`` units.
 

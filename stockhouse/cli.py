@@ -10,9 +10,11 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from stockhouse.functions.run_keys import INITIAL_CURSOR
 from stockhouse.functions.times import parse_utc
 from stockhouse.jobs import history_upkeep, stock_upkeep
-from stockhouse.jobs.deliveries import load_delivery, scan_deliveries
+from stockhouse.jobs.deliveries import load_or_notify, scan_deliveries
+from stockhouse.jobs.failures import report_failure
 from stockhouse.jobs.low_stock import check_low_stock, send_shortage_digests
 from stockhouse.jobs.reconciliation import send_digest
 from stockhouse.jobs.refresh import JOBS, Refresh
@@ -26,22 +28,10 @@ from stockhouse.sources.database import Database
 from stockhouse.sources.feeds import FEEDS, LOAD, PRODUCT_FEED
 from stockhouse.sources.outbox import Outbox, webhook_sender
 from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming import count_checks, profiles, run_watch, stock_alerts, stock_levels
-from stockhouse.streaming.feed_watch import watch_feed
-from stockhouse.streaming.runner import read_stream
-
-# Each stream with the tables whose arriving rows it reads.
-STREAMS = {
-    "user-history": (profiles.follow_profiles, ["stg_userprofile"]),
-    "stock-alerts": (stock_alerts.alert_once, ["fct_inventory_history"]),
-    "shortage-alerts": (stock_alerts.alert_every_shortage, ["brz_inventory_cdc"]),
-    "current-stock": (stock_levels.track_current_stock, ["brz_inventory_cdc"]),
-    "stock-activity": (stock_levels.track_activity, ["brz_inventory_cdc"]),
-    "count-checks": (count_checks.check_counts, ["stg_inventory", "brz_inventory_cdc"]),
-    "failure-alerts": (run_watch.alert_on_failures, ["run_events"]),
-    "failure-bursts": (run_watch.alert_on_bursts, ["run_events"]),
-    "stuck-runs": (run_watch.alert_on_stuck_runs, ["run_events"]),
-}
+from stockhouse.streaming.backfill import INCREMENTS
+from stockhouse.streaming.catalog import STREAMS
+from stockhouse.streaming.feed_watch import replay_archive, watch_feed
+from stockhouse.streaming.profiles import poll_uploads
 
 UPKEEP = {
     "repair-products": history_upkeep.repair_products,
@@ -56,12 +46,17 @@ UPKEEP = {
 }
 
 Options = argparse.Namespace
+Job = Callable[[Warehouse, Options], dict | None]
+AddJob = Callable[[str, Job], argparse.ArgumentParser]
+
+_CSV_HELP = "a CSV file, or a folder of them"
+_EVERY_HELP = "such as '1 minute'; without it, handle what is there and stop"
 
 
 def _load(warehouse: Warehouse, options: Options) -> dict:
     """Load one CSV delivery into staging and its history."""
-    report = load_delivery(warehouse, FEEDS[options.feed], options.path, options.clock)
-    return report | {"failed": report["verdict"] != LOAD}
+    report = load_or_notify(warehouse, FEEDS[options.feed], options.path, options.clock)
+    return report | {"ok": report["verdict"] == LOAD}
 
 
 def _watch(warehouse: Warehouse, options: Options) -> None:
@@ -69,6 +64,16 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
     watch_feed(warehouse, FEEDS[options.feed], options.path, options.every).awaitTermination()
 
 
+def _replay(warehouse: Warehouse, options: Options) -> None:
+    """Load a feed's archived deliveries that have not been handled yet."""
+    replay_archive(warehouse, FEEDS[options.feed])
+
+
+def _poll_users(warehouse: Warehouse, options: Options) -> dict:
+    """Merge the profile uploads past the stored cursor into the user history."""
+    return poll_uploads(warehouse, options.first_cursor)
+
+
 def _load_users(warehouse: Warehouse, options: Options) -> dict:
     """Merge a time range of profile uploads into the user history."""
     return load_user_history(warehouse, options.start_after, options.end_at)
@@ -87,7 +92,8 @@ def _check_stock(warehouse: Warehouse, options: Options) -> dict:
 
 def _reconcile(warehouse: Warehouse, options: Options) -> dict:
     """Queue the daily reconciliation digest."""
-    return {"discrepancies_shown": send_digest(warehouse, options.clock).count()}
+    counts = send_digest(warehouse, options.clock).select("total_count", "match_count", "error_count").first()
+    return counts.asDict() if counts else {"error_count": 0}
 
 
 def _refresh(warehouse: Warehouse, options: Options) -> dict:
@@ -95,14 +101,17 @@ def _refresh(warehouse: Warehouse, options: Options) -> dict:
     refresh = Refresh(warehouse, options.clock, options.products, options.inventory, options.profiles)
     statuses = refresh.run(options.only)
     refresh.account().show(truncate=False)
-    return statuses | {"failed": "FAILURE" in statuses.values()}
+    return statuses | {"ok": "FAILURE" not in statuses.values()}
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Follow the Parquet files that land in LANDING/TABLE."""
-    start, tables = STREAMS[options.name]
-    streams = (read_stream(warehouse.spark, f"{options.landing}/{table}", table) for table in tables)
-    start(warehouse, *streams, every=options.every).awaitTermination()
+    STREAMS[options.name].follow(warehouse, options.landing, options.every, options.max_files).awaitTermination()
+
+
+def _backfill(warehouse: Warehouse, options: Options) -> None:
+    """Run a stream over the past rows in PAST/TABLE.parquet, before it follows new ones."""
+    STREAMS[options.name].backfill(warehouse, options.past, options.increments)
 
 
 def _upkeep(warehouse: Warehouse, options: Options) -> None:
@@ -140,6 +149,11 @@ def _fetch(warehouse: Warehouse, options: Options) -> dict:
     return table.rewrite(rows.select(*declared), f"fetch/{options.clock.isoformat()}")
 
 
+def _publish(warehouse: Warehouse, options: Options) -> dict:
+    """Upsert a stored table into the one of that name in the configured database."""
+    return Database.from_session(warehouse.spark).upsert(warehouse.read(options.table), options.table, options.key)
+
+
 def _export(warehouse: Warehouse, options: Options) -> None:
     """Copy a stored table to a new folder of plain Parquet files."""
     warehouse.read(options.table).write.parquet(options.output)
@@ -154,84 +168,115 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stockhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    now = datetime.now(UTC).isoformat()
-    every = {"metavar": "INTERVAL", "help": "such as '1 minute'; without it, handle what is there and stop"}
-
-    def job(name: str, run: Callable[[Warehouse, Options], dict | None]) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-        command.add_argument("--source", help="a folder of NAME.parquet tables to start from; only read")
-        command.add_argument("--recipient", default=Warehouse.recipient, help="who gets the notifications")
-        command.add_argument("--clock", type=parse_utc, default=now, help="the run's time; repeat it to resume a run")
-        command.set_defaults(job=run)
-        return command
-
-    load, watch = job("load", _load), job("watch", _watch)
-    for command in (load, watch):
+def _add_loads(job: AddJob) -> None:
+    load, watch, replay = job("load", _load), job("watch", _watch), job("replay", _replay)
+    for command in (load, watch, replay):
         command.add_argument("feed", choices=FEEDS)
-        command.add_argument("path", help="a CSV file, or a folder of them")
-    watch.add_argument("--every", **every)
+    for command in (load, watch):
+        command.add_argument("path", help=_CSV_HELP)
+    watch.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
 
     users = job("load-users", _load_users)
     users.add_argument("start_after", help="exclusive, such as 2024-01-10T07:00:00+07:00")
     users.add_argument("end_at", help="inclusive")
 
+    poll = job("poll-users", _poll_users)
+    poll.add_argument("--first-cursor", type=parse_utc, default=INITIAL_CURSOR, help="used until one is stored")
+
     job("sync-search", _sync_search)
 
+    refresh = job("refresh", _refresh)
+    refresh.add_argument("--products", metavar="PATH")
+    refresh.add_argument("--inventory", metavar="PATH")
+    refresh.add_argument("--profiles", nargs=2, metavar=("START_AFTER", "END_AT"))
+    refresh.add_argument("--only", nargs="+", choices=JOBS, default=JOBS)
+
+
+def _add_checks(job: AddJob) -> None:
     check = job("check-stock", _check_stock)
     check.add_argument("--threshold", type=int, default=LOW_STOCK)
     check.add_argument("--digest", action="store_true", help="one message per warehouse, not per product")
 
     job("reconcile", _reconcile)
 
-    refresh = job("refresh", _refresh)
-    refresh.add_argument("--products", metavar="PATH")
-    refresh.add_argument("--inventory", metavar="PATH")
-    refresh.add_argument("--profiles", nargs=2, metavar=("START_AFTER", "END_AT"))
-    refresh.add_argument("--only", nargs="+", choices=JOBS, default=JOBS)
 
+def _add_streams(job: AddJob) -> None:
     stream = job("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing")
-    stream.add_argument("--every", **every)
+    stream.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
+    stream.add_argument("--max-files", type=int, help="the most files of a table in one increment")
+
+    backfill = job("backfill", _backfill)
+    backfill.add_argument("name", choices=STREAMS)
+    backfill.add_argument("past")
+    backfill.add_argument("--increments", type=int, default=INCREMENTS)
 
+
+def _add_upkeep(job: AddJob) -> None:
     job("upkeep", _upkeep).add_argument("name", choices=UPKEEP)
-    job("expire", _expire).add_argument("path", help="a CSV file, or a folder of them")
+    job("expire", _expire).add_argument("path", help=_CSV_HELP)
     job("compact-log", _compact_log).add_argument("before", type=parse_utc)
     job("tidy", _tidy).add_argument("table", choices=TABLES, metavar="TABLE")
 
+
+def _add_exchanges(job: AddJob) -> None:
     send = job("send", _send)
     send.add_argument("url")
     send.add_argument("--token-variable", required=True, help="the environment variable with the bearer token")
 
-    fetch = job("fetch", _fetch)
-    fetch.add_argument("table", choices=TABLES, metavar="TABLE")
+    fetch, publish, export = job("fetch", _fetch), job("publish", _publish), job("export", _export)
+    for command in (fetch, publish, export):
+        command.add_argument("table", choices=TABLES, metavar="TABLE")
     fetch.add_argument("--split-by", required=True, help="a numeric column that divides the reading")
-
-    export = job("export", _export)
-    export.add_argument("table", choices=TABLES, metavar="TABLE")
+    publish.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
     export.add_argument("output")
 
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stockhouse", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    now = datetime.now(UTC).isoformat()
+
+    def job(name: str, run: Job) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+        command.add_argument("--source", help="a folder of NAME.parquet tables to start from; only read")
+        command.add_argument("--recipient", default=Warehouse.recipient, help="who gets the notifications")
+        command.add_argument("--clock", type=parse_utc, default=now, help="the run's time; repeat it to resume a run")
+        command.set_defaults(job=run)
+        return command
+
+    for add_commands in (_add_loads, _add_checks, _add_streams, _add_upkeep, _add_exchanges):
+        add_commands(job)
+
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result; without it, show the first rows")
-    query.set_defaults(job=None)
     return parser
 
 
+def _run_job(spark: SparkSession, options: Options) -> dict:
+    """The job's report. If the job raises an error, a notification is queued first."""
+    warehouse = Warehouse(spark, options.warehouse, options.source, options.recipient)
+    try:
+        report = options.job(warehouse, options)
+    except Exception as error:
+        report_failure(warehouse, options.command, options.clock, error)
+        raise
+    return {"clock": options.clock.isoformat(), "ok": True, **(report or {})}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and print its report as JSON. Returns 1 if the report says that something failed."""
+    """Run one command and print its report as JSON. Returns 1 unless the report says ``ok``."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stockhouse").setLevel(logging.INFO)
     spark = spark or build_session()
-    if options.job is None:
+    if options.command == "query":
         _query(spark, options)
         return 0
-    report = options.job(Warehouse(spark, options.warehouse, options.source, options.recipient), options) or {}
-    print(json.dumps({"clock": options.clock.isoformat(), **report}, ensure_ascii=False))
-    return 1 if report.get("failed") else 0
+    report = _run_job(spark, options)
+    print(json.dumps(report, ensure_ascii=False))
+    return 0 if report["ok"] else 1

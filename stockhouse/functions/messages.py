@@ -96,6 +96,13 @@ def stuck_run(job: Column, run_id: Column, deadline: Column) -> Column:
     return F.format_string("Run %s of job %s had not ended by %s UTC", run_id, job, deadline.cast("string"))
 
 
+def unloaded_delivery(report: dict) -> str:
+    """Why a delivery did not reach its history, from the report of its load."""
+    if report["bad_records"]:
+        return "Delivery {run_key} was refused: {bad_records} of {records} records bad".format(**report)
+    return "Delivery {run_key} was staged, but left out of the history because prices are missing".format(**report)
+
+
 def push_payload(recipient: Column, body: Column) -> Column:
     """The JSON request that pushes one text message to one recipient."""
     message = F.struct(F.lit("text").alias("type"), body.alias("text"))

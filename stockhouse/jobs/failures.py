@@ -1,10 +1,14 @@
 """Telling people about failed runs."""
 
+from datetime import datetime
+from uuid import NAMESPACE_URL, uuid4, uuid5
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.messages import failure_fields
 from stockhouse.functions.text import or_default
+from stockhouse.functions.times import moment
 from stockhouse.operators.groups import first_per_key
 from stockhouse.operators.joins import unseen
 from stockhouse.sources.outbox import Outbox
@@ -33,6 +37,22 @@ def notify_failures(warehouse: Warehouse, events: DataFrame, run_key: str) -> di
     return report
 
 
+def record_run(
+    warehouse: Warehouse, job: str, status: str, clock: datetime, run_key: str, error: str | None = None
+) -> None:
+    """Add an event to ``run_events`` for one of this library's own jobs. The run key decides its run id."""
+    events, run_id = warehouse.table("run_events"), str(uuid5(NAMESPACE_URL, run_key))
+    event = events.row(run_id=run_id, job_name=job, status=status, error_message=error, event_time=moment(clock))
+    events.append(event, run_key)
+
+
+def report_failure(warehouse: Warehouse, job: str, clock: datetime, error: Exception) -> None:
+    """Record a failed attempt at a job and queue its notification. Every attempt counts as a run of its own."""
+    attempt = f"{job}/{clock.isoformat()}/failed/{uuid4()}"
+    record_run(warehouse, job, "FAILURE", clock, attempt, f"{type(error).__name__}: {error}")
+    notify_failures(warehouse, warehouse.table("run_events").written(attempt), attempt)
+
+
 def full_error_messages(events: DataFrame) -> DataFrame:
     """One outbox message per failed run that holds its whole first error text, for ticket systems."""
     offered = failure_events(events).select(

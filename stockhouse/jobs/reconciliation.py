@@ -18,7 +18,7 @@ from stockhouse.functions.columns import aliased
 from stockhouse.operators.groups import repeat_rows, top_per_key
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Timeline, running_sum
-from stockhouse.schemas import NAMES, PAIR
+from stockhouse.schemas import NAMES, PAIR, STOCKS
 from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import Warehouse
@@ -26,7 +26,6 @@ from stockhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SOURCES = ["stg_inventory", "brz_inventory_cdc", "fct_inventory_history", "dim_products_history", "dim_warehouses"]
-STOCKS = ["stg_stock", "brz_stock", "fct_stock"]
 COUNTS = ["total_count", "match_count", "mismatch_count", "missing_count"]
 DIGEST_LENGTH = 10
 

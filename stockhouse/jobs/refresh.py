@@ -5,14 +5,13 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
-from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockhouse.functions.times import moment
+from stockhouse.functions.messages import unloaded_delivery
 from stockhouse.jobs.deliveries import load_delivery
-from stockhouse.jobs.failures import notify_failures
+from stockhouse.jobs.failures import record_run, report_failure
 from stockhouse.jobs.low_stock import check_low_stock
 from stockhouse.jobs.reconciliation import send_digest
 from stockhouse.jobs.search_sync import sync_search_index
@@ -105,9 +104,7 @@ class Refresh:
             return
         report = load_delivery(self.warehouse, feed, path, self.clock, self.warehouse.read("fct_inventory_history"))
         if report["verdict"] != LOAD:
-            raise DeliveryNotLoadedError(
-                "{run_key}: verdict {verdict}, {bad_records} of {records} records bad".format(**report)
-            )
+            raise DeliveryNotLoadedError(unloaded_delivery(report))
 
     def _run_chain(self, chain: list[str]) -> dict[str, str]:
         statuses = {}
@@ -115,22 +112,19 @@ class Refresh:
             if all(status == "SUCCESS" for status in statuses.values()):
                 statuses[job] = self._run_job(job)
             else:
-                self._record(job, "CANCELED", f"{self._run_key(job)}/canceled")
+                record_run(self.warehouse, job, "CANCELED", self.clock, f"{self._run_key(job)}/canceled")
                 statuses[job] = "CANCELED"
         return statuses
 
     def _run_job(self, job: str) -> str:
-        events = self.warehouse.table("run_events")
-        if events.report(self._run_key(job)) is None:
+        if self.warehouse.table("run_events").report(self._run_key(job)) is None:
             try:
                 self._actions()[job]()
             except Exception as error:
                 log.exception("%s failed", job)
-                attempt = f"{self._run_key(job)}/failed/{uuid4()}"
-                self._record(job, "FAILURE", attempt, error=f"{type(error).__name__}: {error}")
-                notify_failures(self.warehouse, events.written(attempt), attempt)
+                report_failure(self.warehouse, job, self.clock, error)
                 return "FAILURE"
-            self._record(job, "SUCCESS", self._run_key(job))
+            record_run(self.warehouse, job, "SUCCESS", self.clock, self._run_key(job))
         return "SUCCESS"
 
     def _versions_at_start(self) -> dict:
@@ -139,10 +133,5 @@ class Refresh:
         versions = {name: self.warehouse.table(name).version() for name in CHANGED_TABLES}
         return events.append(events.row().limit(0), self._run_key("start"), notes=versions)
 
-    def _record(self, job: str, status: str, run_key: str, error: str | None = None) -> None:
-        events, run_id = self.warehouse.table("run_events"), str(uuid5(NAMESPACE_URL, run_key))
-        row = events.row(run_id=run_id, job_name=job, status=status, error_message=error, event_time=moment(self.clock))
-        events.append(row, run_key)
-
     def _run_key(self, job: str) -> str:
         return f"refresh/{self.clock.isoformat()}/{job}"

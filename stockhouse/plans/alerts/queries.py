@@ -1,18 +1,14 @@
 """The low-stock check in all its forms, and reports on what it catches."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockhouse.analytics import shortages
-from stockhouse.functions.times import minute_start
 from stockhouse.jobs.low_stock import check_low_stock, find_alerts, send_shortage_digests
 from stockhouse.plans.dates import CLOCK
 from stockhouse.sources.warehouse import Warehouse, read_table, read_tables
-from stockhouse.streaming.backfill import backfill
-from stockhouse.streaming.stock_alerts import alert_every_shortage, alert_once
+from stockhouse.streaming.catalog import STREAMS
 
 _NAMES_AND_ALERTS = ["dim_products_history", "dim_warehouses", "alert_history"]
 
@@ -42,17 +38,14 @@ def low_stock_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised minute by minute as the fact rows arrive."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    by_whole_minutes = {"fct_inventory_history": minute_start(F.col("start_date"))}
-    backfill(spark, data_dir, by_whole_minutes, partial(alert_once, warehouse))
+    warehouse = STREAMS["stock-alerts"].backfill(Warehouse.temporary(spark, data_dir), data_dir)
     without_earlier_rows = Warehouse(spark, warehouse.location)
     return without_earlier_rows.read("alert_history")
 
 
 def rearming_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per shortage in the change stream, with silence until the pair is refilled."""
-    warehouse = Warehouse.temporary(spark)
-    backfill(spark, data_dir, {"brz_inventory_cdc": "changed_at"}, partial(alert_every_shortage, warehouse))
+    warehouse = STREAMS["shortage-alerts"].backfill(Warehouse.temporary(spark), data_dir)
     return warehouse.read("shortage_alerts").drop("restocked", "is_current")
 
 

@@ -13,7 +13,7 @@ from stockhouse.sources.archive import newest_delivery, redeliver, restore
 from stockhouse.sources.database import Database
 from stockhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed, check_deliveries, parse
 from stockhouse.sources.warehouse import Warehouse, read_table
-from stockhouse.streaming.feed_watch import watch_feed
+from stockhouse.streaming.feed_watch import replay_archive
 
 
 def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,16 @@ def inventory_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history after watching every delivery arrive under one file name."""
-    return _product_history(_watch_all(Warehouse.temporary(spark, data_dir), PRODUCT_FEED))
+    warehouse = Warehouse.temporary(spark, data_dir)
+    replay_archive(warehouse, PRODUCT_FEED)
+    return _product_history(warehouse)
 
 
 def inventory_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse history after watching every inventory delivery arrive."""
-    return _warehouse_history(_watch_all(Warehouse.temporary(spark, data_dir), INVENTORY_FEED))
+    warehouse = Warehouse.temporary(spark, data_dir)
+    replay_archive(warehouse, INVENTORY_FEED)
+    return _warehouse_history(warehouse)
 
 
 def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,8 @@ def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_table_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current product versions, read back from a database that got the history in two loads."""
-    database, history = Database.from_session(spark), read_table(spark, data_dir, "dim_products_history")
+    database = Database.from_session(spark, or_in_process=True)
+    history = read_table(spark, data_dir, "dim_products_history")
     is_old = F.col("start_date") < moment(NEW_YEAR)
     for load in (history.where(is_old), history.where(~is_old)):
         database.append(load, "dim_products_history", key="pk_id")
@@ -103,12 +108,6 @@ def _load_newest(warehouse: Warehouse, feed: Feed) -> Warehouse:
     return warehouse
 
 
-def _watch_all(warehouse: Warehouse, feed: Feed) -> Warehouse:
-    for path in redeliver(warehouse.read(feed.archive), feed.file_name):
-        watch_feed(warehouse, feed, path).awaitTermination()
-    return warehouse
-
-
 def _product_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("dim_products_history").drop("pk_id")
 

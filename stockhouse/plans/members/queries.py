@@ -1,17 +1,16 @@
 """The profile loads and the reports on members."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockhouse.analytics import members
+from stockhouse.functions.times import parse_utc
 from stockhouse.jobs.user_history import load_user_history
 from stockhouse.operators.daily import DailyReadings
 from stockhouse.plans.dates import HISTORY_START, LAST_DAY, PROFILES_DUE
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import Warehouse, read_table, read_tables
-from stockhouse.streaming.backfill import backfill
-from stockhouse.streaming.profiles import follow_profiles
+from stockhouse.streaming.catalog import STREAMS
+from stockhouse.streaming.profiles import poll_uploads
 
 
 def user_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +22,14 @@ def user_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user history that streaming all uploads builds from nothing."""
-    warehouse = Warehouse.temporary(spark)
-    backfill(spark, data_dir, {"stg_userprofile": "upload_date"}, partial(follow_profiles, warehouse))
+    warehouse = STREAMS["user-history"].backfill(Warehouse.temporary(spark), data_dir)
+    return with_end_as_text(warehouse.read("dim_user_history"))
+
+
+def incremental_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored user history after a poll has loaded every upload past its cursor."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    poll_uploads(warehouse, initial=parse_utc(PROFILES_DUE[0]))
     return with_end_as_text(warehouse.read("dim_user_history"))
 
 

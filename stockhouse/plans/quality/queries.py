@@ -63,6 +63,11 @@ def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's change log was redelivered, unusable or late."""
+    return integrity.log_health(read_table(spark, data_dir, "brz_inventory_cdc"))
+
+
 def stock_level_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged levels far outside what is usual for their pair."""
     return integrity.level_outliers(read_table(spark, data_dir, "brz_inventory_cdc"))

@@ -1,7 +1,5 @@
 """The daily reconciliation by names, and its sharper variants by ids."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockhouse.analytics import agreement
@@ -17,8 +15,8 @@ from stockhouse.operators.daily import DailyReadings
 from stockhouse.plans.dates import CLOCK, LAST_DAY, NEW_YEAR
 from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import Warehouse, read_tables
-from stockhouse.streaming.backfill import backfill
-from stockhouse.streaming.count_checks import check_counts, settle_all
+from stockhouse.streaming.catalog import STREAMS
+from stockhouse.streaming.count_checks import settle_all
 
 # The day closes at 19:00 in Bangkok.
 CLOSING_HOUR_UTC = 12
@@ -45,6 +43,11 @@ def reconcile_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.latest_by_id(*read_tables(spark, data_dir, *SOURCES))
 
 
+def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each pair's latest count or fact level differs from the log, and whether someone must look."""
+    return agreement.discrepancy_causes(*read_tables(spark, data_dir, *SOURCES))
+
+
 def reconcile_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log against fact for each warehouse at every evening close of the month."""
     closes = DailyReadings(NEW_YEAR.replace(hour=CLOSING_HOUR_UTC), LAST_DAY.replace(hour=CLOSING_HOUR_UTC))
@@ -59,8 +62,6 @@ def stock_check_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_count_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving stock count beside the changes logged in the hour before it."""
-    warehouse = Warehouse.temporary(spark)
-    orders = {"stg_inventory": "last_stock_check", "brz_inventory_cdc": "changed_at"}
-    backfill(spark, data_dir, orders, partial(check_counts, warehouse))
+    warehouse = STREAMS["count-checks"].backfill(Warehouse.temporary(spark), data_dir)
     settle_all(warehouse)
     return warehouse.read("count_checks")

@@ -1,20 +1,17 @@
 """Failure notifications and the reports on the scheduler's runs."""
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stockhouse.analytics import runs
 from stockhouse.functions.times import moment
 from stockhouse.jobs.failures import full_error_messages
 from stockhouse.sources.outbox import Outbox, log_sender
 from stockhouse.sources.warehouse import Warehouse, read_table
-from stockhouse.streaming import run_watch
-from stockhouse.streaming.backfill import backfill
+from stockhouse.streaming.catalog import STREAMS
+from stockhouse.streaming.run_watch import STUCK
 
 FIRST_DISPATCH = datetime(2024, 1, 29)
 
@@ -30,18 +27,19 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per failed run."""
-    return _watch(spark, data_dir, run_watch.alert_on_failures).read("failure_alerts")
+    return STREAMS["failure-alerts"].backfill(Warehouse.temporary(spark), data_dir).read("failure_alerts")
 
 
 def failure_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's failures grouped into bursts, each notified once."""
-    return _watch(spark, data_dir, run_watch.alert_on_bursts).read("failure_bursts").drop("is_current")
+    warehouse = STREAMS["failure-bursts"].backfill(Warehouse.temporary(spark), data_dir)
+    return warehouse.read("failure_bursts").drop("is_current")
 
 
 def stuck_run_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that did not end within ten minutes."""
-    watched = _watch(spark, data_dir, run_watch.alert_on_stuck_runs).read("watched_runs")
-    return watched.where(F.col("state") == run_watch.STUCK).drop("state")
+    watched = STREAMS["stuck-runs"].backfill(Warehouse.temporary(spark), data_dir).read("watched_runs")
+    return watched.where(F.col("state") == STUCK).drop("state")
 
 
 def job_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +55,3 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causes of failures, by the wording of their errors."""
     return runs.signatures(read_table(spark, data_dir, "run_events"))
-
-
-def _watch(spark: SparkSession, data_dir: str, start: Callable[[Warehouse, DataFrame], StreamingQuery]) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    backfill(spark, data_dir, {"run_events": "event_time"}, partial(start, warehouse))
-    return warehouse

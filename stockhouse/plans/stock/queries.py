@@ -1,7 +1,6 @@
 """Stock reports and the live stock tables."""
 
 from datetime import datetime, time
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +9,7 @@ from stockhouse.dimensions import PRODUCT, WAREHOUSE
 from stockhouse.operators.daily import DailyReadings
 from stockhouse.plans.dates import CLOCK, LAST_DAY, LOG_START, NEW_YEAR
 from stockhouse.sources.warehouse import Warehouse, read_table, read_tables
-from stockhouse.streaming.backfill import backfill
-from stockhouse.streaming.stock_levels import track_activity, track_current_stock
+from stockhouse.streaming.catalog import STREAMS
 
 _LOG = "brz_inventory_cdc"
 
@@ -57,6 +55,16 @@ def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.abc_classes(*read_tables(spark, data_dir, _LOG, PRODUCT.table))
 
 
+def overdue_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that are due for a physical count; valuable products fall due sooner."""
+    return replenishment.overdue_counts(*read_tables(spark, data_dir, "stg_inventory", _LOG, PRODUCT.table), CLOCK)
+
+
+def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock of which nothing was issued for four weeks, and the money tied up in it."""
+    return replenishment.idle_stock(*read_tables(spark, data_dir, _LOG, PRODUCT.table), CLOCK)
+
+
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that cover shortages from other warehouses' surplus."""
     return replenishment.transfer_plan(read_table(spark, data_dir, _LOG))
@@ -64,13 +72,9 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's newest and lowest level after streaming the log."""
-    warehouse = Warehouse.temporary(spark)
-    backfill(spark, data_dir, {_LOG: "cdc_id"}, partial(track_current_stock, warehouse))
-    return warehouse.read("current_stock")
+    return STREAMS["current-stock"].backfill(Warehouse.temporary(spark), data_dir).read("current_stock")
 
 
 def stock_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's changes and shortages per hour after streaming the log."""
-    warehouse = Warehouse.temporary(spark)
-    backfill(spark, data_dir, {_LOG: "cdc_id"}, partial(track_activity, warehouse))
-    return warehouse.read("hourly_stock_activity")
+    return STREAMS["stock-activity"].backfill(Warehouse.temporary(spark), data_dir).read("hourly_stock_activity")

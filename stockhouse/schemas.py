@@ -18,6 +18,9 @@ RESTOCKED = 20
 PAIR = ["product_id", "warehouse_id"]
 NAMES = ["product_name", "warehouse_name"]
 
+# A pair's stock according to staging, the change log and the fact table.
+STOCKS = ["stg_stock", "brz_stock", "fct_stock"]
+
 PRODUCT_ATTRIBUTES = ["product_name", "category", "brand", "base_price"]
 USER_ATTRIBUTES = ["name", "gender", "member_tier", "date_of_birth"]
 

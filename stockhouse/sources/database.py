@@ -1,6 +1,7 @@
-"""Appending to and reading from a relational database over JDBC."""
+"""Reading from, appending to and upserting into a relational database over JDBC."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -14,6 +15,10 @@ SETTINGS_PREFIX = "spark.stockhouse.jdbc."
 
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+# Several databases cannot compare unbounded text, so text keys of new tables get this type.
+_TEXT_KEY = "VARCHAR(1000)"
+_STAGING_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,8 +29,8 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """The database in the session's settings. In local mode, an in-process one stands in for none."""
+    def from_session(cls, spark: SparkSession, or_in_process: bool = False) -> "Database":
+        """The database in the session's settings. If they name none, ``in_process`` may stand in."""
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
@@ -34,16 +39,20 @@ class Database:
         if "url" in options:
             connections = int(options.pop("numPartitions", cls.connections))
             return cls(spark, options, connections)
-        if not is_local(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        if or_in_process and is_local(spark):
+            return cls.in_process(spark)
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+
+    @classmethod
+    def in_process(cls, spark: SparkSession) -> "Database":
+        """A new, empty database that only this process sees, for trial runs in local mode."""
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
     def scan(self, table: str, key: str) -> DataFrame:
         """All rows, fetched in parallel by ranges of a numeric column; the database runs filters."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        quoted = dialect.quoteIdentifier(key)
+        quoted = self._quoted(key)
         low, high = self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}").first()
         if low == high:
             return self._load(dbtable=table)
@@ -64,12 +73,66 @@ class Database:
 
         Each task commits on its own, so a load can stop half way; running it again adds the rest.
         """
-        self._insert(rows.limit(0), table)
+        self._create(rows, table, [key])
         stored = materialize(self.scan(table, key).select(key))
         self._insert(rows.join(stored, key, "left_anti").repartition(self.connections, key), table)
 
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> dict:
+        """Insert or overwrite rows by their unique, non-null ``keys``, all or nothing. Reports ``rows_merged``.
+
+        Tasks fill a staging table side by side, and one ``MERGE`` then applies it. A task that is lost
+        right after its commit stages its rows twice; the count shows that, and the staging starts anew.
+        """
+        rows = materialize(rows)
+        expected = rows.count()
+        if rows.select(*keys).dropna().distinct().count() != expected:
+            raise ValueError(f"the rows for {table} repeat or lack their key {list(keys)}")
+        self._create(rows, table, keys)
+        for _ in range(_STAGING_ATTEMPTS):
+            with self._staged(rows, keys) as staging:
+                if self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == expected:
+                    self._execute(self._merge_statement(staging, table, rows.columns, keys))
+                    return {"rows_merged": expected}
+        raise RuntimeError(f"tasks were repeated in every attempt to stage the rows for {table}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
+        """The name of a new table that holds the rows until the block ends."""
+        staging = f"staging_{uuid4().hex[:16]}"
+        self._create(rows, staging, keys)
+        try:
+            self._insert(rows.repartition(self.connections, *keys), staging)
+            yield staging
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _merge_statement(self, source: str, target: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+        quoted = {name: self._quoted(name) for name in columns}
+        same_key = " AND ".join(f"t.{quoted[name]} = s.{quoted[name]}" for name in keys)
+        assignments = ", ".join(f"{column} = s.{column}" for name, column in quoted.items() if name not in keys)
+        update = f"WHEN MATCHED THEN UPDATE SET {assignments}" if assignments else ""
+        values = ", ".join(f"s.{column}" for column in quoted.values())
+        insert = f"WHEN NOT MATCHED THEN INSERT ({', '.join(quoted.values())}) VALUES ({values})"
+        return f"MERGE INTO {target} t USING {source} s ON ({same_key}) {update} {insert}"
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
+
     def _load(self, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", **{**_DEFAULT_OPTIONS, **self.options, **options})
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        rows.write.save(format="jdbc", mode="append", **{**_DEFAULT_OPTIONS, **self.options, "dbtable": table})
+    def _create(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Make an empty table for such rows, unless there is one."""
+        text_keys = ", ".join(f"{name} {_TEXT_KEY}" for name, kind in rows.dtypes if name in keys and kind == "string")
+        self._insert(rows.limit(0), table, **({"createTableColumnTypes": text_keys} if text_keys else {}))
+
+    def _insert(self, rows: DataFrame, table: str, **options: str) -> None:
+        rows.write.save(format="jdbc", mode="append", dbtable=table, **{**_DEFAULT_OPTIONS, **options, **self.options})
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.createStatement().executeUpdate(statement)

@@ -38,6 +38,10 @@ class Outbox:
         addressed = messages.withColumns({"recipient": recipient, "payload": push_payload(recipient, F.col("body"))})
         return self.messages.append(addressed, run_key)
 
+    def post_text(self, body: str, run_key: str) -> dict:
+        """``post`` a single message."""
+        return self.post(self.messages.row(message_id=run_key, body=body), run_key)
+
     def offer(self, messages: DataFrame, run_key: str) -> dict:
         """``post`` those messages, one per ``message_id``, that no earlier run has queued."""
         return self.post(unseen(messages, self.messages.read(), ["message_id"]), run_key)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,14 +18,14 @@ INCREMENTS = 3
 def backfill(
     spark: SparkSession,
     source_dir: str,
-    orders: Mapping[str, Column | str],
+    orders: Mapping[str, str],
     start: Callable[..., StreamingQuery],
     increments: int = INCREMENTS,
 ) -> None:
     """Feed whole tables to a stream in increments of similar size, restarting it after each.
 
-    ``orders`` maps each table to the time or integer by which its rows arrive. Equal values
-    arrive together, and nulls first. ``start`` gets one stream per table and must stop when idle.
+    ``orders`` maps each table to an SQL expression for the time or integer by which its rows arrive.
+    Equal values arrive together, and nulls first. ``start`` gets one stream per table and must stop when idle.
     """
     tables = {name: _with_position(read_table(spark, source_dir, name), order) for name, order in orders.items()}
     positions = reduce(DataFrame.union, (rows.select("position") for rows in tables.values()))
@@ -48,7 +48,7 @@ def backfill(
         start(*streams).awaitTermination()
 
 
-def _with_position(rows: DataFrame, order: Column | str) -> DataFrame:
-    ordered = rows.withColumn("position", F.col(order) if isinstance(order, str) else order)
+def _with_position(rows: DataFrame, order: str) -> DataFrame:
+    ordered = rows.withColumn("position", F.expr(order))
     is_time = dict(ordered.dtypes)["position"] == "timestamp_ntz"
     return ordered.withColumn("position", epoch_micros(F.col("position"))) if is_time else ordered

@@ -1,4 +1,8 @@
-"""Keeping the user history current as profile uploads arrive."""
+"""Keeping the user history current as profile uploads arrive, as a stream or by polling their table.
+
+Both follow a cursor, the newest stamp loaded so far. It is part of the history's commit, so it moves
+exactly when the history does.
+"""
 
 import logging
 from datetime import datetime
@@ -8,15 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockhouse.functions.run_keys import INITIAL_CURSOR, cursor_text
+from stockhouse.functions.run_keys import INITIAL_CURSOR, cursor_text, profile_run_key
 from stockhouse.functions.times import moment, parse_utc
 from stockhouse.jobs.user_history import merge_uploads
+from stockhouse.sources.tables import Table
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
 
 log = logging.getLogger(__name__)
 
 
+def stored_cursor(history: Table, initial: datetime = INITIAL_CURSOR) -> datetime:
+    """Where the last load left the cursor, or ``initial`` before the first."""
+    stored = history.latest_note("cursor")
+    return parse_utc(stored) if stored else initial
+
+
+def poll_uploads(warehouse: Warehouse, initial: datetime = INITIAL_CURSOR) -> dict:
+    """Load all rows of ``stg_userprofile`` that are stamped after the cursor; without any, write nothing.
+
+    The filter reaches the scan, so a poll skips the files that hold only older stamps.
+    """
+    history, uploads = warehouse.table("dim_user_history"), warehouse.read("stg_userprofile")
+    cursor, newest = stored_cursor(history, initial), cursor_text(F.max("upload_date"))
+    waiting = uploads.where(F.col("upload_date") > moment(cursor)).agg(
+        F.count("*").alias("new_rows"), newest.alias("cursor"), profile_run_key(newest).alias("run_key")
+    )
+    found = waiting.first().asDict()
+    if not found["new_rows"]:
+        return {"new_rows": 0}
+    report = merge_uploads(history, uploads, cursor, parse_utc(found["cursor"]), found["run_key"], found)
+    log.info("profile uploads polled: %s", report)
+    return report
+
+
 def probe(uploads: DataFrame, cursor: datetime) -> DataFrame:
     """One row: how many uploads of known users lie past the cursor, the rest, and the next cursor text."""
     is_new = F.col("user_id").isNotNull() & (F.col("upload_date") > moment(cursor))
@@ -29,13 +58,9 @@ def probe(uploads: DataFrame, cursor: datetime) -> DataFrame:
 
 
 def load_increment(warehouse: Warehouse, uploads: DataFrame, run_key: str) -> dict:
-    """Merge the uploads stamped after the cursor, and count the others as skipped.
-
-    The cursor is part of the history's commit, so it moves exactly when the history does.
-    """
+    """Merge the uploads stamped after the cursor, and count the others as skipped."""
     history = warehouse.table("dim_user_history")
-    stored = history.latest_note("cursor")
-    cursor = parse_utc(stored) if stored else INITIAL_CURSOR
+    cursor = stored_cursor(history)
     found = probe(uploads, cursor).first().asDict()
     report = merge_uploads(
         history, uploads.dropna(subset="user_id"), cursor, parse_utc(found["cursor"]), run_key, found

@@ -3,9 +3,12 @@
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
+from stockhouse import cli
 from stockhouse.cli import main
 from stockhouse.sources.database import SETTINGS_PREFIX, Database
+from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.warehouse import Warehouse
 from tests.support import day, deliver, frame, rows_of, write_rows
 
@@ -34,9 +37,54 @@ def test_streaming_from_a_landing_folder(spark, warehouse_with, tmp_path):
     assert (message.message_id, message.recipient) == ("run-1", "night")
 
 
-def test_fetching_a_table_from_a_database_keeps_repeats_and_nulls(spark, tmp_path):
-    session, url = spark.newSession(), Database.from_session(spark).options["url"]
+def test_a_stream_follows_on_from_its_backfill(spark, warehouse_with, tmp_path):
+    log = "brz_inventory_cdc"
+    warehouse = warehouse_with(brz_inventory_cdc=[(1, "P", "W", 4, day(1)), (2, "P", "W", 30, day(2))])
+    main(["backfill", "current-stock", warehouse.source_dir, "--warehouse", warehouse.location], spark)
+    write_rows(tmp_path / log / "a.parquet", log, [(3, "P", "W", 25, day(3))])
+    main(["stream", "current-stock", str(tmp_path), "--warehouse", warehouse.location], spark)
+    assert rows_of(warehouse.read("current_stock"), "stock_level", "min_level") == {(25, 4): 1}
+
+
+def test_any_failed_command_is_recorded_and_notified(spark, warehouse_with, tmp_path):
+    warehouse = warehouse_with()
+    with pytest.raises(FileNotFoundError):
+        main(["load", "product", str(tmp_path / "absent.csv"), "--warehouse", warehouse.location], spark)
+    assert rows_of(warehouse.read("run_events"), "job_name", "status") == {("load", "FAILURE"): 1}
+    (message,) = warehouse.read("outbox").collect()
+    assert "FileNotFoundError" in message.body
+
+
+def test_a_failed_send_does_not_fail_the_command(spark, warehouse_with, monkeypatch):
+    warehouse = warehouse_with()
+    Outbox(warehouse).post_text("hello", "run")
+    # The address and the token are made up for this test.
+    monkeypatch.setenv("CHAT_TOKEN", "made-up")
+    monkeypatch.setattr(cli, "webhook_sender", lambda url, token: lambda payload: 1 / 0)
+    command = ["send", "https://chat.invalid", "--token-variable", "CHAT_TOKEN", "--warehouse", warehouse.location]
+    assert main(command, spark) == 0
+    assert Outbox(warehouse).pending().count() == 1
+
+
+@pytest.fixture
+def connected(spark):
+    """A session whose settings name a new database, and that database's address."""
+    session, url = spark.newSession(), Database.in_process(spark).options["url"]
     session.conf.set(SETTINGS_PREFIX + "url", url)
+    return session, url
+
+
+def test_publishing_a_table_twice_leaves_one_copy_in_the_database(spark, warehouse_with, connected):
+    (session, url), table = connected, "product_search_index"
+    warehouse = warehouse_with(product_search_index=[("007", "pen", day(1)), ("7", None, day(2))])
+    places = ["--warehouse", warehouse.location, "--source", warehouse.source_dir]
+    for _ in range(2):
+        main(["publish", table, "--key", "product_id", *places], session)
+    assert rows_of(spark.read.option("preferTimestampNTZ", True).jdbc(url, table)) == rows_of(warehouse.read(table))
+
+
+def test_fetching_a_table_from_a_database_keeps_repeats_and_nulls(spark, tmp_path, connected):
+    session, url = connected
     alerts = frame(spark, "alert_history", [("Pen", None, quantity, day(1)) for quantity in (1, 1, 9, None)])
     alerts.write.jdbc(url, "alert_history")
     main(["fetch", "alert_history", "--split-by", "quantity", "--warehouse", str(tmp_path)], session)

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockhouse.sources.database import SETTINGS_PREFIX, Database
@@ -18,7 +19,7 @@ ROWS = [
 
 
 def test_values_come_back_unchanged_and_a_repeated_load_adds_nothing(spark):
-    database = Database.from_session(spark)
+    database = Database.in_process(spark)
     for load in (ROWS[:2], ROWS):
         database.append(frame(spark, SCHEMA, load), "things", "key")
     assert rows_of(database.read("things", "key")) == Counter(ROWS)
@@ -28,6 +29,41 @@ def test_values_come_back_unchanged_and_a_repeated_load_adds_nothing(spark):
     assert "EqualTo(is_current,true)" in plan and "ReadSchema: struct<key:bigint>" in plan
 
 
+def test_an_upsert_overwrites_known_keys_and_adds_the_others(spark):
+    database, schema = Database.in_process(spark), "shelf string, place bigint, name string"
+    database.upsert(frame(spark, schema, [("a", 1, "kept"), ("a", 2, "old")]), "things", ["shelf", "place"])
+    report = database.upsert(frame(spark, schema, [("a", 2, None), ("ก", 2, "🔥")]), "things", ["shelf", "place"])
+    assert report == {"rows_merged": 2}
+    assert rows_of(database.scan("things", "place")) == Counter([("a", 1, "kept"), ("a", 2, None), ("ก", 2, "🔥")])
+
+
+def test_an_upsert_stages_again_after_a_task_wrote_twice(spark, monkeypatch):
+    database, insert, filled = Database.in_process(spark), Database._insert, []
+
+    def insert_twice_at_first(self, rows, table, **options):
+        if not rows.isEmpty():
+            filled.append(table)
+        insert(self, rows.union(rows) if len(filled) == 1 else rows, table, **options)
+
+    monkeypatch.setattr(Database, "_insert", insert_twice_at_first)
+    database.upsert(frame(spark, SCHEMA, ROWS), "things", ["key"])
+    assert len(filled) == 2
+    assert rows_of(database.scan("things", "key")) == Counter(ROWS)
+    tables = spark.read.jdbc(database.options["url"], "sys.systables").where("tabletype = 'T'")
+    assert rows_of(tables, "tablename") == {("THINGS",): 1}
+
+
+@pytest.mark.parametrize("key", [0, None])
+def test_an_upsert_refuses_repeated_and_null_keys(spark, key):
+    with pytest.raises(ValueError, match="repeat or lack"):
+        Database.in_process(spark).upsert(frame(spark, SCHEMA, [*ROWS, {"key": key}]), "things", ["key"])
+
+
+def test_a_session_without_settings_has_no_database(spark):
+    with pytest.raises(RuntimeError, match="url"):
+        Database.from_session(spark)
+
+
 def test_connection_settings_come_from_the_session_and_are_not_shown(spark):
     session = spark.newSession()
     # The address and the password are made up for this test.

@@ -94,6 +94,8 @@ def test_watching_a_file_that_is_overwritten(warehouse_with, tmp_path):
     assert rows_of(warehouse.read("stg_products"), "base_price") == Counter([(None,), (12.5,)])
     history = rows_of(warehouse.read(PRODUCT.table), "base_price", "start_date", "end_date")
     assert history == Counter([(10, day(1), day(5)), (12, day(5), None)])
+    notified = rows_of(warehouse.read("outbox"), "message_id")
+    assert notified == Counter((PRODUCT_FEED.run_key(day(number)),) for number in (2, 3))
 
 
 def test_a_file_replaced_while_it_is_read_is_left_for_the_next_poll(warehouse_with, tmp_path, monkeypatch):

@@ -4,61 +4,53 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from stockhouse.functions.times import minute_start
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming import count_checks, profiles, run_watch, stock_alerts, stock_levels
+from stockhouse.streaming import count_checks, stock_levels
 from stockhouse.streaming.backfill import backfill
+from stockhouse.streaming.catalog import STREAMS
 from stockhouse.streaming.runner import read_stream
 from tests.outages import FlakyWarehouse, until_done
 from tests.support import assert_same_table, day, frame, rows_of, stated_result, write_rows
 
-LOG, EVENTS = "brz_inventory_cdc", {"run_events": "event_time"}
+LOG = "brz_inventory_cdc"
 
-# For each stream: how to start it, the order of its inputs, its table, and whether each row is notified.
-STREAMS = {
-    "user_history_stream": (profiles.follow_profiles, {"stg_userprofile": "upload_date"}, "dim_user_history", False),
-    "stock_alert_stream": (stock_alerts.alert_once, {"fct_inventory_history": "start_date"}, "alert_history", True),
-    "rearming_alert_stream": (stock_alerts.alert_every_shortage, {LOG: "changed_at"}, "shortage_alerts", True),
-    "current_stock_stream": (stock_levels.track_current_stock, {LOG: "new_stock_level"}, "current_stock", False),
-    "stock_activity_stream": (stock_levels.track_activity, {LOG: "cdc_id"}, "hourly_stock_activity", False),
-    "live_count_check_stream": (
-        count_checks.check_counts,
-        {"stg_inventory": "last_stock_check", LOG: "changed_at"},
-        "count_checks",
-        False,
-    ),
-    "failure_alert_stream": (run_watch.alert_on_failures, EVENTS, "failure_alerts", True),
-    "failure_burst_stream": (run_watch.alert_on_bursts, EVENTS, "failure_bursts", True),
-    "stuck_run_stream": (run_watch.alert_on_stuck_runs, EVENTS, "watched_runs", True),
+# For each stream: the statement of its result, the table that holds it, and whether each row is notified.
+RESULTS = {
+    "user-history": ("user_history_stream", "dim_user_history", False),
+    "stock-alerts": ("stock_alert_stream", "alert_history", True),
+    "shortage-alerts": ("rearming_alert_stream", "shortage_alerts", True),
+    "current-stock": ("current_stock_stream", "current_stock", False),
+    "stock-activity": ("stock_activity_stream", "hourly_stock_activity", False),
+    "count-checks": ("live_count_check_stream", "count_checks", False),
+    "failure-alerts": ("failure_alert_stream", "failure_alerts", True),
+    "failure-bursts": ("failure_burst_stream", "failure_bursts", True),
+    "stuck-runs": ("stuck_run_stream", "watched_runs", True),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_after_every_commit_loses_and_repeats_nothing(name, spark, awkward_dir, side_by_side, request):
     def run(name: str) -> Warehouse:
-        start, orders, _, _ = STREAMS[name]
-        by_minute = name == "stock_alert_stream"
-        warehouse = FlakyWarehouse.temporary(spark, awkward_dir if by_minute else None)
+        stream = STREAMS[name]
+        warehouse = FlakyWarehouse.temporary(spark, awkward_dir if name == "stock-alerts" else None)
 
-        def run_to_the_end(*streams):
-            query = start(warehouse, *streams)
+        def run_to_the_end(*tables):
+            query = stream.start(warehouse, *tables)
             query.awaitTermination()
             return query
 
-        orders = {table: minute_start(F.col(order)) if by_minute else order for table, order in orders.items()}
-        backfill(
-            spark, awkward_dir, orders, lambda *streams: until_done(lambda: run_to_the_end(*streams)), increments=4
-        )
-        if name == "live_count_check_stream":
+        # Current stock must not depend on the order of arrival at all.
+        orders = {LOG: "new_stock_level"} if name == "current-stock" else stream.orders
+        backfill(spark, awkward_dir, orders, lambda *tables: until_done(lambda: run_to_the_end(*tables)), increments=4)
+        if name == "count-checks":
             until_done(lambda: count_checks.settle_all(warehouse))
         assert warehouse.survived
         return Warehouse(spark, warehouse.location)
 
-    warehouse, expected = side_by_side(request, run), stated_result(name, awkward_dir)
-    _, _, table, notifies = STREAMS[name]
+    statement, table, notifies = RESULTS[name]
+    warehouse, expected = side_by_side(request, run), stated_result(statement, awkward_dir)
     stored = warehouse.read(table)
     stored = with_end_as_text(stored) if table == "dim_user_history" else stored
     stored = stored.where("state = 'stuck'") if table == "watched_runs" else stored

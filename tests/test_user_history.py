@@ -6,7 +6,7 @@ import pytest
 
 from stockhouse.jobs.user_history import load_user_history, merge_uploads
 from stockhouse.schemas import OPEN_END
-from stockhouse.streaming.profiles import load_increment
+from stockhouse.streaming.profiles import load_increment, poll_uploads
 from tests.support import day, frame, rows_of
 
 STORED = [{"user_id": 1, "start_date": day(2), "end_date": OPEN_END, "is_current": True}]
@@ -58,3 +58,13 @@ def test_the_cursor_skips_and_counts_late_unstamped_and_anonymous_uploads(spark,
     assert [report["skipped_rows"] for report in reports] == [0, 4, 1]
     assert reports[-1]["cursor"] == "2024-01-04 07:00:00.000000 +0700"
     assert _stored_periods(warehouse) == _periods((2, 3), (3, 4), (4, None))
+
+
+def test_polls_load_consecutive_ranges_and_write_nothing_when_idle(spark, warehouse_with):
+    warehouse = warehouse_with(stg_userprofile=_uploads(2, 3))
+    assert poll_uploads(warehouse)["run_key"] == "stg_user_2024-01-03_070000.000000_0700"
+    assert poll_uploads(warehouse) == {"new_rows": 0}
+    warehouse.table("stg_userprofile").append(frame(spark, "stg_userprofile", _uploads(1, 3, None, 5)), "more")
+    assert poll_uploads(warehouse)["new_rows"] == 1
+    assert warehouse.table("dim_user_history").version() == 2
+    assert _stored_periods(warehouse) == _periods((2, 3), (3, 5), (5, None))
