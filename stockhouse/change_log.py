@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockhouse.functions.columns import all_present
 from stockhouse.functions.times import moment
 from stockhouse.operators.groups import last_per_key
 from stockhouse.operators.timeline import Measure, Timeline, previous
@@ -20,7 +21,7 @@ ORDER = ["changed_at", "cdc_id"]
 
 def is_usable() -> Column:
     """Whether a log row has both ids and a level."""
-    return F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull() & F.col(LEVEL).isNotNull()
+    return all_present([*PAIR, LEVEL])
 
 
 def usable(log: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from stockhouse.jobs.search_sync import sync_search_index
 from stockhouse.jobs.user_history import load_user_history
 from stockhouse.plans.catalog import all_queries
 from stockhouse.schemas import LOW_STOCK, TABLES
-from stockhouse.search.texts import build_term_index
+from stockhouse.search import keywords, semantic
+from stockhouse.search.texts import build_term_index, product_texts
 from stockhouse.session import build_session
 from stockhouse.sources.database import Database
 from stockhouse.sources.feeds import FEEDS, LOAD, PRODUCT_FEED
@@ -84,6 +85,24 @@ def _sync_search(warehouse: Warehouse, options: Options) -> dict:
     return sync_search_index(warehouse, options.clock)
 
 
+def _embed(warehouse: Warehouse, options: Options) -> dict:
+    """Embed the new and changed products, for searching by meaning."""
+    encoder = semantic.CatalogueEncoder.train(warehouse, options.model)
+    texts = product_texts(warehouse.read("dim_products_history"))
+    return semantic.refresh_embeddings(warehouse, texts, encoder, f"embed/{options.clock.isoformat()}")
+
+
+def _search(warehouse: Warehouse, options: Options) -> dict:
+    """Find products by their words, by similar spellings or, after embed, by meaning."""
+    if options.by == "meaning":
+        encoder = semantic.CatalogueEncoder.train(warehouse, options.model)
+        hits = semantic.semantic_search(warehouse.read("product_embeddings"), encoder, options.searches, options.hits)
+    else:
+        search = keywords.keyword_search if options.by == "words" else keywords.fuzzy_search
+        hits = search(product_texts(warehouse.read("dim_products_history")), options.searches, options.hits)
+    return {"hits": [hit.asDict() for hit in hits.orderBy("search", "position").collect()]}
+
+
 def _check_stock(warehouse: Warehouse, options: Options) -> dict:
     """Queue and record low-stock alerts."""
     check = send_shortage_digests if options.digest else check_low_stock
@@ -183,8 +202,6 @@ def _add_loads(job: AddJob) -> None:
     poll = job("poll-users", _poll_users)
     poll.add_argument("--first-cursor", type=parse_utc, default=INITIAL_CURSOR, help="used until one is stored")
 
-    job("sync-search", _sync_search)
-
     refresh = job("refresh", _refresh)
     refresh.add_argument("--products", metavar="PATH")
     refresh.add_argument("--inventory", metavar="PATH")
@@ -192,6 +209,17 @@ def _add_loads(job: AddJob) -> None:
     refresh.add_argument("--only", nargs="+", choices=JOBS, default=JOBS)
 
 
+def _add_searches(job: AddJob) -> None:
+    job("sync-search", _sync_search)
+
+    embed, search = job("embed", _embed), job("search", _search)
+    for command in (embed, search):
+        command.add_argument("--model", default="catalogue", help="names the word vectors; a new name learns them anew")
+    search.add_argument("searches", nargs="+", metavar="TEXT")
+    search.add_argument("--by", choices=["words", "spelling", "meaning"], default="words")
+    search.add_argument("--hits", type=int, default=keywords.HITS, help="the most products per search")
+
+
 def _add_checks(job: AddJob) -> None:
     check = job("check-stock", _check_stock)
     check.add_argument("--threshold", type=int, default=LOW_STOCK)
@@ -247,7 +275,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=run)
         return command
 
-    for add_commands in (_add_loads, _add_checks, _add_streams, _add_upkeep, _add_exchanges):
+    for add_commands in (_add_loads, _add_searches, _add_checks, _add_streams, _add_upkeep, _add_exchanges):
         add_commands(job)
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)

@@ -1,10 +1,18 @@
-"""Naming column expressions."""
+"""Small helpers for column expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions under their names, ready for ``select``, ``agg`` or ``observe``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return reduce(and_, map(F.isnotnull, names), F.lit(True))

@@ -3,10 +3,11 @@
 The reconciled rows of a name pair are all combinations of its staged rows, its lowest logged level
 and its current fact rows. There can be far more of them than input rows. So the sources are first
 reduced to a *tally* of how often each name pair has each level, and every count, the digest and the
-warehouse scores are worked out from the tally. Only ``reconciled_rows`` spells the combinations out.
+warehouse scores are worked out from the tally. Only ``Reconciliation.rows`` spells the combinations out.
 """
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,11 @@ from stockhouse.dimensions import PRODUCT, WAREHOUSE, current, with_names
 from stockhouse.functions import messages
 from stockhouse.functions.columns import aliased
 from stockhouse.operators.groups import repeat_rows, top_per_key
-from stockhouse.operators.joins import lookup
+from stockhouse.operators.joins import lookup, tiled_join
 from stockhouse.operators.timeline import Timeline, running_sum
 from stockhouse.schemas import NAMES, PAIR, STOCKS
 from stockhouse.sources.outbox import Outbox
-from stockhouse.sources.scratch import materialize
+from stockhouse.sources.scratch import materialize, materialize_measuring
 from stockhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ SOURCES = ["stg_inventory", "brz_inventory_cdc", "fct_inventory_history", "dim_p
 COUNTS = ["total_count", "match_count", "mismatch_count", "missing_count"]
 DIGEST_LENGTH = 10
 
+# A pair with more different combinations of levels than this has them formed by many tasks.
+CROWD = 1_000_000
+
 
 def name_by_every_version(levels: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Name rows by all versions of their ids. Versions with one name multiply ``copies``, not rows."""
@@ -92,32 +96,10 @@ def count_by_pair(tally: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
-def count_all(pairs: DataFrame) -> DataFrame:
-    """One row with the total, matching and failing numbers of reconciled rows."""
+def overall_counts() -> dict[str, Column]:
+    """Aggregates over ``count_by_pair``: the total, matching and failing numbers of reconciled rows."""
     everything, matching = (F.coalesce(F.sum(name), F.lit(0)) for name in ("total_count", "match_count"))
-    return pairs.agg(
-        everything.alias("total_count"), matching.alias("match_count"), (everything - matching).alias("error_count")
-    )
-
-
-def _levels_in(tally: DataFrame, source: str) -> DataFrame:
-    rows = f"{source}_rows"
-    return tally.where(F.col(rows) > 0).select("pair", F.col("stock_level").alias(f"{source}_stock"), rows)
-
-
-def _combine(pairs: DataFrame, staged: DataFrame, in_fact: DataFrame) -> DataFrame:
-    """The different reconciled rows, with the number of ``copies`` of each."""
-    combined = pairs.join(staged, "pair", "left").join(in_fact, "pair", "left")
-    copies = F.coalesce("stg_rows", F.lit(1)) * F.coalesce("fct_rows", F.lit(1))
-    status = messages.stock_status(*map(F.col, STOCKS))
-    return combined.select(
-        *(f"pair.{name}" for name in NAMES), *STOCKS, status.alias("status_flag"), copies.alias("copies")
-    )
-
-
-def reconciled_rows(tally: DataFrame) -> DataFrame:
-    """Every reconciled row with its three stocks and ``status_flag``, repeats included."""
-    return repeat_rows(_combine(count_by_pair(tally), _levels_in(tally, "stg"), _levels_in(tally, "fct")), "copies")
+    return {"total_count": everything, "match_count": matching, "error_count": everything - matching}
 
 
 def discrepancies(rows: DataFrame) -> DataFrame:
@@ -125,38 +107,80 @@ def discrepancies(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status_flag") != messages.MATCH)
 
 
-def first_discrepancies(tally: DataFrame, limit: int = DIGEST_LENGTH) -> DataFrame:
-    """The first discrepancies by names and stocks (nulls last), numbered in ``position``."""
-    order = [F.asc_nulls_last(name) for name in (*NAMES, *STOCKS)]
-    failing = count_by_pair(tally).where(F.col("match_count") < F.col("total_count"))
-    # Up to three pairs share their names if one name is null, and at most one combination is a match.
-    pairs = materialize(failing.orderBy(*(F.asc_nulls_last(f"pair.{name}") for name in NAMES)).limit(limit + 2))
-    relevant = tally.join(pairs, "pair", "left_semi")
+def detail_text() -> Column:
+    """How the digest shows a reconciled row."""
+    return messages.discrepancy([*map(F.col, NAMES)], [*map(F.col, STOCKS)], F.col("status_flag"))
+
 
-    def lowest_levels(source: str) -> DataFrame:
-        by_level = [F.asc_nulls_last(f"{source}_stock")]
-        return top_per_key(_levels_in(relevant, source), ["pair"], by_level, limit + 1).drop("position")
+@dataclass(frozen=True)
+class Reconciliation:
+    """One comparison of the three sources: its stored ``tally`` and ``pairs``, and its overall ``counts``."""
 
-    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(limit))))
-    candidates = discrepancies(_combine(pairs, lowest_levels("stg"), lowest_levels("fct"))).withColumn("copy", copy)
-    return top_per_key(candidates, [], order, limit).drop("copies", "copy")
+    tally: DataFrame
+    pairs: DataFrame
+    counts: dict[str, int]
+    crowded_pairs: int
 
+    @classmethod
+    def of(cls, *sources: DataFrame, crowd: int = CROWD) -> "Reconciliation":
+        """Compare the tables named in ``SOURCES``, given in that order, right away."""
+        tally = materialize(tally_levels(*sources))
+        combinations = F.count_if(F.col("stg_rows") > 0) * F.count_if(F.col("fct_rows") > 0)
+        pairs, counts = materialize_measuring(
+            count_by_pair(tally, is_crowded=combinations > crowd), crowded=F.count_if("is_crowded"), **overall_counts()
+        )
+        crowded_pairs = counts.pop("crowded")
+        return cls(tally, pairs, counts, crowded_pairs)
+
+    def rows(self) -> DataFrame:
+        """Every reconciled row with its three stocks and ``status_flag``, repeats included."""
+        staged = self.pairs.select("pair", "brz_stock", "is_crowded").join(_levels(self.tally, "stg"), "pair", "left")
+        in_fact = _levels(self.tally, "fct")
+        combined = staged.where("NOT is_crowded").join(in_fact, "pair", "left")
+        if self.crowded_pairs:
+            combined = combined.unionByName(tiled_join(staged.where("is_crowded"), in_fact, "pair"))
+        return repeat_rows(_judged(combined), "copies")
+
+    def first_discrepancies(self, limit: int = DIGEST_LENGTH) -> DataFrame:
+        """The first discrepancies by names and stocks (nulls last), numbered in ``position``."""
+        failing = self.pairs.where("match_count < total_count")
+        # Up to three pairs share their names if one name is null, and at most one combination is a match.
+        pairs = materialize(failing.orderBy(*(F.asc_nulls_last(f"pair.{name}") for name in NAMES)).limit(limit + 2))
+        relevant, combined = self.tally.join(pairs, "pair", "left_semi"), pairs
+        for source in ("stg", "fct"):
+            lowest = top_per_key(_levels(relevant, source), ["pair"], [F.asc_nulls_last(f"{source}_stock")], limit + 1)
+            combined = combined.join(lowest.drop("position"), "pair", "left")
+
+        copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(limit))))
+        candidates = discrepancies(_judged(combined)).withColumn("copy", copy)
+        order = [F.asc_nulls_last(name) for name in (*NAMES, *STOCKS)]
+        return top_per_key(candidates, [], order, limit).drop("copies", "copy")
+
+    def digest(self, limit: int = DIGEST_LENGTH) -> DataFrame:
+        """The digest as one row with its ``body``, ``details`` and counts; no row if everything matches."""
+        details = F.sort_array(F.collect_list(F.struct("position", detail_text().alias("detail"))))
+        counts = self.counts | {"overflow_count": max(self.counts["error_count"] - limit, 0)}
+        shown = ("total_count", "match_count", "error_count", "details.detail", "overflow_count")
+        return (
+            self.first_discrepancies(limit)
+            .agg(details.alias("details"), *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()))
+            .where(F.size("details") > 0)
+            .withColumn("body", messages.reconciliation_digest(*map(F.col, shown)))
+        )
 
-def detail_text() -> Column:
-    """How the digest shows a reconciled row."""
-    return messages.discrepancy([*map(F.col, NAMES)], [*map(F.col, STOCKS)], F.col("status_flag"))
 
+def _levels(tally: DataFrame, source: str) -> DataFrame:
+    """The levels that occur in one source, with their numbers of rows."""
+    rows = f"{source}_rows"
+    return tally.where(F.col(rows) > 0).select("pair", F.col("stock_level").alias(f"{source}_stock"), rows)
 
-def digest(tally: DataFrame, counts: dict, limit: int = DIGEST_LENGTH) -> DataFrame:
-    """The digest as one row with its ``body``, ``details`` and counts; no row if everything matches."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", detail_text().alias("detail"))))
-    counts = counts | {"overflow_count": max(counts["error_count"] - limit, 0)}
-    shown = ("total_count", "match_count", "error_count", "details.detail", "overflow_count")
-    return (
-        first_discrepancies(tally, limit)
-        .agg(in_order.alias("details"), *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()))
-        .where(F.size("details") > 0)
-        .withColumn("body", messages.reconciliation_digest(*map(F.col, shown)))
+
+def _judged(combined: DataFrame) -> DataFrame:
+    """Combinations of levels as reconciled rows, with the number of ``copies`` of each."""
+    copies = F.coalesce("stg_rows", F.lit(1)) * F.coalesce("fct_rows", F.lit(1))
+    status = messages.stock_status(*map(F.col, STOCKS))
+    return combined.select(
+        *(f"pair.{name}" for name in NAMES), *STOCKS, status.alias("status_flag"), copies.alias("copies")
     )
 
 
@@ -190,18 +214,17 @@ def score_warehouses(tally: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(warehouse: Warehouse) -> tuple[DataFrame, dict]:
-    """Compare the stored tables and return the tally and its counts. Discrepancies are no error."""
-    tally = materialize(tally_levels(*map(warehouse.read, SOURCES)))
-    counts = count_all(count_by_pair(tally)).first().asDict()
-    log.log(logging.WARNING if counts["error_count"] else logging.INFO, "reconciled: %s", counts)
-    return tally, counts
+def reconcile(warehouse: Warehouse) -> Reconciliation:
+    """Compare the stored tables and log the counts. Discrepancies are no error."""
+    result = Reconciliation.of(*map(warehouse.read, SOURCES))
+    log.log(logging.WARNING if result.counts["error_count"] else logging.INFO, "reconciled: %s", result.counts)
+    return result
 
 
 def send_digest(warehouse: Warehouse, clock: datetime, limit: int = DIGEST_LENGTH) -> DataFrame:
     """Queue the day's digest unless everything matches, and return one row per discrepancy in it."""
     outbox, run_key = Outbox(warehouse), f"reconciliation/{clock.isoformat()}"
     if outbox.messages.report(run_key) is None:
-        outbox.post(digest(*reconcile(warehouse), limit), run_key)
+        outbox.post(reconcile(warehouse).digest(limit), run_key)
     counts = ["total_count", "match_count", "error_count", "overflow_count"]
     return outbox.messages.written(run_key).select(F.inline("details"), *counts, F.col("body").alias("message"))

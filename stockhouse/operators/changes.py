@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockhouse.functions.columns import all_present
 from stockhouse.functions.times import moment
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Measure, Timeline, following, running_sum
@@ -48,9 +49,7 @@ def upsert(
         stated = F.struct(*order, F.col(name).alias("value"))
         return F.min(stated) if name in insert_only else F.max(F.when(carries(name), stated))
 
-    has_key = F.lit(True)
-    for name in keys:
-        has_key &= F.col(name).isNotNull()
+    has_key = all_present(keys)
     winners = (
         batch.where(has_key)
         .groupBy(*keys)

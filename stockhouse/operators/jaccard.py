@@ -1,4 +1,9 @@
-"""Pairs of similar sets, found by MinHash banding and verified exactly."""
+"""Pairs of similar sets, without comparing all pairs.
+
+Three sieves run in turn, each dearer and finer than the one before. MinHash bands put similar sets
+into a common bucket. A 128-bit *outline* of each set rules out most pairs that only met by chance.
+The remaining pairs are compared element by element, so every similarity is exact.
+"""
 
 import math
 
@@ -22,12 +27,18 @@ _TOLERANCE = 1e-9
 def similar_sets(sets: DataFrame, minimum: float, crowd: int = CROWD) -> DataFrame:
     """Pairs ``item < other`` whose Jaccard ``similarity`` is at least ``minimum``.
 
-    ``sets`` has an ``item`` and a non-empty array of distinct ``elements``; it is read several times.
-    A pair right at the minimum is missed once in 500 times, and a more similar one far less often.
+    ``sets`` has an ``item`` and a non-empty array of distinct ``elements``. A pair right at the
+    minimum is missed once in 500 times, and a more similar one far less often.
     """
-    buckets = materialize(sets.select("item", F.explode(_band_keys(_hashes(), minimum)).alias("bucket")))
+    hashed = sets.withColumn("hashes", F.transform("elements", lambda element: F.xxhash64(element)))
+    hashes = F.col("hashes")
+    sets = materialize(
+        hashed.select("item", "elements", _outline(hashes).alias("outline"), _band_keys(hashes, minimum).alias("bands"))
+    )
+
+    buckets = sets.select("item", F.explode("bands").alias("bucket"))
     in_company = lookup(buckets, buckets.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"], "inner")
-    outlines = sets.select("item", _outline().alias("outline"))
+    outlines = sets.select("item", "outline")
     is_crowded = F.col("count") > crowd
     shared, found = materialize_measuring(in_company.join(outlines, "item"), crowded=F.count_if(is_crowded))
 
@@ -42,21 +53,19 @@ def similar_sets(sets: DataFrame, minimum: float, crowd: int = CROWD) -> DataFra
     return pairs.select("item", "other", similarity.alias("similarity")).where(F.col("similarity") >= minimum)
 
 
-def _hashes() -> Column:
-    return F.transform("elements", lambda element: F.xxhash64(element))
-
-
-def _outline() -> Column:
+def _outline(hashes: Column) -> Column:
     """A set's ``size``, and two words of bits in which each element flips one."""
 
-    def flipped(hashes: Column) -> Column:
-        bits = F.transform(hashes, lambda value: F.call_function("shiftleft", F.lit(1).cast("bigint"), value % 64))
-        return F.aggregate(bits, F.lit(0).cast("bigint"), lambda word, bit: word.bitwiseXOR(bit))
+    def flipped(chosen: Column) -> Column:
+        one, nothing = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        return F.aggregate(
+            chosen, nothing, lambda word, value: word.bitwiseXOR(F.call_function("shiftleft", one, value % 64))
+        )
 
     return F.struct(
-        F.size("elements").alias("size"),
-        flipped(F.filter(_hashes(), lambda value: value < 0)).alias("low"),
-        flipped(F.filter(_hashes(), lambda value: value >= 0)).alias("high"),
+        F.size(hashes).alias("size"),
+        flipped(F.filter(hashes, lambda value: value < 0)).alias("low"),
+        flipped(F.filter(hashes, lambda value: value >= 0)).alias("high"),
     )
 
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from stockhouse.functions.times import epoch_micros
 from stockhouse.operators.timeline import Timeline, latest
 from stockhouse.session import shuffle_partitions
+from stockhouse.sources.scratch import materialize
 
 _ROWS_PER_TILE = 1000
 
+# Session setting: ``narrowed`` leaves tables of up to this many bytes as they are.
+NARROW_ABOVE_BYTES = "spark.stockhouse.narrowAboveBytes"
+_DEFAULT_NARROW_ABOVE_BYTES = 256 * 2**20
+_NARROW_RATIO = 100
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
@@ -20,10 +26,11 @@ def lookup(
     Spark broadcasts the table if it measures it as small, and otherwise splits heavy partitions of
     ``rows``. It can split only a join that reads two shuffles directly, which is not the case when
     the table was just grouped by the same keys. Joining on a hash of the keys as well restores that.
+    The hash comes first, because it also sorts faster than ids that share their leading bytes.
     """
     theirs = {name: f"_their_{name}" for name in keys}
-    matching = [F.col(own) == F.col(their) for own, their in theirs.items()]
-    matching.append(F.xxhash64(*keys) == F.xxhash64(*theirs.values()))
+    matching = [F.xxhash64(*keys) == F.xxhash64(*theirs.values())]
+    matching += [F.col(own) == F.col(their) for own, their in theirs.items()]
     if condition is not None:
         matching.append(condition)
     return rows.join(table.withColumnsRenamed(theirs), matching, how).drop(*theirs.values())
@@ -48,6 +55,23 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(history.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
 
 
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those rows of ``table`` that agree with a row of ``wanted`` in all of its columns.
+
+    Spark cannot broadcast the kept side of an outer join, so looking a few rows up shuffles the whole
+    table. If the table is large, and far larger than ``wanted``, one scan cuts it down beforehand.
+    """
+    large = int(table.sparkSession.conf.get(NARROW_ABOVE_BYTES, str(_DEFAULT_NARROW_ABOVE_BYTES)))
+    size = _estimated_bytes(table)
+    if size <= large or size < _NARROW_RATIO * _estimated_bytes(wanted):
+        return table
+    return materialize(with_keys_in(table, wanted, wanted.columns))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def pairs_with(candidates: DataFrame, items: DataFrame, value: str) -> DataFrame:
     """Each candidate pair once, as ``item < other``, with both items' ``item_VALUE`` and ``other_VALUE``."""
     ordered = candidates.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
@@ -61,15 +85,25 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
     Spark judges skew by the size of the input, and so misses a small group with a huge output. Here
-    a key's left rows are dealt into tiles of bounded size, and its right rows go to every tile.
+    a key's output is cut into a grid of tiles. A left row goes to all tiles in one row of the grid,
+    and a right row to all in one column, so any two of them meet exactly once.
     """
-    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("_tiles"))
-    dealt = lookup(left, tiles, [key], "inner").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
-    copied = lookup(right, tiles, [key], "inner").withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    grids = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / _ROWS_PER_TILE).alias("_row"),
+        F.ceil(F.count_if(~F.col("is_left")) / _ROWS_PER_TILE).alias("_column"),
     )
-    spread = dealt.drop("_tiles").repartition(shuffle_partitions(left.sparkSession), key, "_tile")
-    return spread.join(copied.drop("_tiles"), [key, "_tile"]).drop("_tile")
+    tile = [key, "_row", "_column"]
+
+    def spread(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        return (
+            lookup(rows, grids.where("_row > 0 AND _column > 0"), [key], "inner")
+            .withColumn(dealt, F.pmod(F.xxhash64(*rows.columns), dealt))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    return spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile).drop("_row", "_column")
 
 
 def as_of_join(

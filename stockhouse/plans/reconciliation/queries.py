@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockhouse.analytics import agreement
-from stockhouse.jobs.reconciliation import (
-    SOURCES,
-    reconcile,
-    reconciled_rows,
-    score_warehouses,
-    send_digest,
-    tally_levels,
-)
+from stockhouse.jobs.reconciliation import SOURCES, reconcile, score_warehouses, send_digest, tally_levels
 from stockhouse.operators.daily import DailyReadings
 from stockhouse.plans.dates import CLOCK, LAST_DAY, NEW_YEAR
 from stockhouse.sources.scratch import materialize
@@ -24,8 +17,7 @@ CLOSING_HOUR_UTC = 12
 
 def reconcile_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged, logged and fact stock side by side by names, each row flagged."""
-    tally, _ = reconcile(Warehouse.temporary(spark, data_dir))
-    return reconciled_rows(tally)
+    return reconcile(Warehouse.temporary(spark, data_dir)).rows()
 
 
 def reconcile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockhouse.dimensions import PRODUCT, WAREHOUSE
+from stockhouse.functions.columns import aliased
 from stockhouse.functions.messages import MATCH, MISMATCH, MISSING_DATA
 from stockhouse.jobs import reconciliation
 from stockhouse.operators.groups import repeat_rows
 from stockhouse.schemas import NAMES
-from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import read_tables
 
 
@@ -26,7 +26,7 @@ def agg_min_cdc_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_join_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sources side by side, before they are judged."""
-    return reconciliation.reconciled_rows(materialize(_tally(spark, data_dir))).drop("status_flag")
+    return _compared(spark, data_dir).rows().drop("status_flag")
 
 
 def status_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +41,17 @@ def status_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total, matching and failing numbers of reconciled rows."""
-    return reconciliation.count_all(reconciliation.count_by_pair(_tally(spark, data_dir)))
+    return reconciliation.count_by_pair(_tally(spark, data_dir)).agg(*aliased(reconciliation.overall_counts()))
 
 
 def filter_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reconciled rows that are not a match."""
-    return reconciliation.discrepancies(reconciliation.reconciled_rows(materialize(_tally(spark, data_dir))))
+    return reconciliation.discrepancies(_compared(spark, data_dir).rows())
 
 
 def limit_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten discrepancies that the digest shows."""
-    return reconciliation.first_discrepancies(materialize(_tally(spark, data_dir)))
+    return _compared(spark, data_dir).first_discrepancies()
 
 
 def format_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,7 @@ def format_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.tally_levels(*read_tables(spark, data_dir, *reconciliation.SOURCES))
+
+
+def _compared(spark: SparkSession, data_dir: str) -> reconciliation.Reconciliation:
+    return reconciliation.Reconciliation.of(*read_tables(spark, data_dir, *reconciliation.SOURCES))

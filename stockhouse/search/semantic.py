@@ -57,16 +57,9 @@ class CatalogueEncoder:
         cls, warehouse: Warehouse, name: str, glossary: Mapping[str, str] = THAI_TO_ENGLISH
     ) -> "CatalogueEncoder":
         """Learn and store the word vectors, or load those stored under this name."""
-        products = catalogue(warehouse.read("dim_products_history"), "product_name", "category")
-        text = F.lower(F.concat_ws(" ", "product_name", "category"))
-        uses = _with_words(products.dropna(subset="category"), text, glossary).groupBy("word", "category").count()
-        share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
-        tied = uses.withColumn("tie", share**2).withColumn("pull", _direction("category", F.col("tie") * _TOPIC_WEIGHT))
-        topics = tied.groupBy("word").agg(F.max("tie").alias("tie"), _vector_sum("pull").alias("topic"))
-        own = _direction("word", F.col("tie") + _BASE_STRENGTH)
-        vector = F.zip_with(own, "topic", lambda a, b: (a + b).cast("float"))
         stored = warehouse.table("word_vectors")
-        stored.rewrite(topics.select("word", vector.alias("vector")), name)
+        if stored.report(name) is None:
+            stored.rewrite(_word_vectors(warehouse.read("dim_products_history"), glossary), name)
         return cls(name, stored.written(name), glossary)
 
     def encode(self, texts: DataFrame, key: str) -> DataFrame:
@@ -131,6 +124,20 @@ def semantic_search(embeddings: DataFrame, encoder: Encoder, searches: Sequence[
     return ranked.select("search", "position", "product_id", "product_name", "score")
 
 
+def _word_vectors(products: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """Each ``word`` of the categorised products with its ``vector``."""
+    categorised = catalogue(products, "product_name", "category").dropna(subset="category")
+    text = F.lower(F.concat_ws(" ", "product_name", "category"))
+    uses = _with_words(categorised, text, glossary).groupBy("word", "category").count()
+
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
+    tied = uses.withColumn("tie", share**2).withColumn("pull", _direction("category", F.col("tie") * _TOPIC_WEIGHT))
+    topics = tied.groupBy("word").agg(F.max("tie").alias("tie"), _vector_sum("pull").alias("topic"))
+
+    own = _direction("word", F.col("tie") + _BASE_STRENGTH)
+    return topics.select("word", F.zip_with(own, "topic", lambda a, b: (a + b).cast("float")).alias("vector"))
+
+
 def _with_words(rows: DataFrame, text: Column, glossary: Mapping[str, str]) -> DataFrame:
     """One row per run of letters in the text, translated where the glossary knows it."""
     words = rows.withColumn("word", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))))

@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The current-stock stream has state for every pair, which does not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Streams run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the query.

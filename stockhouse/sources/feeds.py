@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.cells import COUNT, MISSING_TOKENS, PRICE, TEXT, TIME, CellType, cell_text, split_cells
-from stockhouse.functions.columns import aliased
+from stockhouse.functions.columns import aliased, all_present
 from stockhouse.functions.run_keys import delivery_run_key
 
 LOAD, STAGE_ONLY, REFUSE = "load", "stage_only", "refuse"
@@ -99,26 +99,22 @@ def parse(records: DataFrame, feed: Feed) -> DataFrame:
     texts = _with_columns_once(located, {name: cell_text(F.col(name), feed.missing_tokens) for name in feed.columns})
     typed = _with_columns_once(texts, {f"typed_{name}": kind.read(F.col(name)) for name, kind in feed.columns.items()})
 
-    problem = F.when(F.col("cells").isNull(), "shape")
+    problem = F.when(F.isnull("cells"), "shape")
     for name, kind in feed.columns.items():
         if kind.problem:
-            problem = problem.when(F.col(name).isNotNull() & F.col(f"typed_{name}").isNull(), kind.problem)
-    values = (F.when(F.col("problem").isNull(), F.col(f"typed_{name}")).alias(name) for name in feed.columns)
-    return typed.withColumn("problem", problem).select(*records.columns, *values, "problem")
+            problem = problem.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), kind.problem)
+    values = {name: F.when(F.isnull("problem"), F.col(f"typed_{name}")) for name in feed.columns}
+    return typed.withColumn("problem", problem).withColumns(values).select(*records.columns, *values, "problem")
 
 
 def delivery_checks(feed: Feed) -> dict[str, Column]:
     """Aggregates over one delivery's parsed records: its counts and its verdict."""
-
-    def any_null(names: tuple[str, ...]) -> Column:
-        return F.lit(True).isin(*(F.col(name).isNull() for name in names))
-
     bad = F.count("problem")
-    incomplete = F.count_if(any_null(feed.needed_for_history))
+    incomplete = F.count_if(~all_present(feed.needed_for_history))
     return {
         "records": F.count("*"),
         "bad_records": bad,
-        "null_key_records": F.count_if(F.col("problem").isNull() & any_null(feed.keys)),
+        "null_key_records": F.count_if(F.col("problem").isNull() & ~all_present(feed.keys)),
         "verdict": F.when(bad > 0, REFUSE).when(incomplete > 0, STAGE_ONLY).otherwise(LOAD),
     }
 
@@ -141,6 +137,4 @@ def check_deliveries(parsed: DataFrame, feed: Feed) -> DataFrame:
 def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` through a one-row generator, so later filters cannot copy the costly expressions."""
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(
-        *others, F.inline_outer(F.array(F.struct(*aliased(columns))))
-    )
+    return rows.select(*others, F.inline_outer(F.array(F.struct(*columns.values()))).alias(*columns))

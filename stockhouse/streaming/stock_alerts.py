@@ -16,7 +16,7 @@ from stockhouse.dimensions import PRODUCT, WAREHOUSE, with_names
 from stockhouse.functions import messages
 from stockhouse.functions.times import interval, minute_start
 from stockhouse.jobs.low_stock import low_stock, never_alerted, record_alerts
-from stockhouse.operators.joins import lookup
+from stockhouse.operators.joins import lookup, narrowed
 from stockhouse.operators.timeline import Timeline, following, running_sum, total
 from stockhouse.schemas import LOW_STOCK, NAMES, PAIR, RESTOCKED
 from stockhouse.sources.outbox import Outbox
@@ -34,9 +34,12 @@ def minute_alerts(
 
     Each name pair alerts in the first minute in which it is low. Rows with a null name always alert.
     """
-    low = with_names(low_stock(fact, threshold).dropna(subset="start_date"), products, warehouses)
+    low = low_stock(fact, threshold).dropna(subset="start_date")
+    products = narrowed(products, low.select(F.col(PRODUCT.fact_key).alias(PRODUCT.surrogate_key)))
+    history = narrowed(history, products.select(PRODUCT.name))
+
     checked_at = minute_start(F.col("start_date")) + interval(timedelta(minutes=1))
-    due = never_alerted(low, history).select(
+    due = never_alerted(with_names(low, products, warehouses), history).select(
         *NAMES, F.col("stock_level").alias("quantity"), checked_at.alias("alerted_at")
     )
     first = due.groupBy(*NAMES).agg(F.min("alerted_at").alias("first_check"))

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.functions.times import hour_start
-from stockhouse.operators.changes import replace_by_key
 from stockhouse.schemas import LOW_STOCK, PAIR
-from stockhouse.sources.scratch import materialize_measuring
+from stockhouse.sources.scratch import materialize, materialize_measuring
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
 
@@ -25,12 +24,10 @@ def track_current_stock(warehouse: Warehouse, log: DataFrame, every: str | None
     table = warehouse.table("current_stock")
     levels = change_log.last_changes(log, min_level=F.min(LEVEL)).withColumnRenamed(LEVEL, "stock_level")
 
-    def handle(touched: DataFrame, run_key: str) -> None:
-        if table.report(run_key) is None:
-            table.rewrite(replace_by_key(table.read(), touched, PAIR), run_key)
-        else:
-            # Spark saves the aggregation's state only when the increment is read to its end.
-            touched.write.format("noop").mode("append").save()
+    def handle(increment: DataFrame, run_key: str) -> None:
+        # Spark saves the aggregation's state when the increment is read, so even a repeated one is read once.
+        touched = materialize(increment)
+        table.rewrite(table.read().join(touched, PAIR, "left_anti").unionByName(touched), run_key)
 
     return runner.start(warehouse, "current_stock", levels, handle, every, output_mode="update")
 

@@ -9,11 +9,12 @@ import pytest
 
 from stockhouse.functions.messages import MATCH, MISMATCH, MISSING_DATA
 from stockhouse.jobs.low_stock import check_low_stock, send_shortage_digests
-from stockhouse.jobs.reconciliation import reconcile, reconciled_rows, send_digest
+from stockhouse.jobs.reconciliation import SOURCES, Reconciliation, reconcile, send_digest
 from stockhouse.schemas import OPEN_END
 from stockhouse.sources.outbox import Outbox, webhook_sender
+from stockhouse.sources.warehouse import read_tables
 from tests.outages import FlakyWarehouse, PowerCutError, until_done
-from tests.support import day, frame, rows_of, write_rows
+from tests.support import assert_same_table, day, frame, rows_of, stated_result, write_rows
 
 NORTH = [(1, "W", "North", day(1), OPEN_END, True)]
 
@@ -30,9 +31,10 @@ def test_which_rows_alert(warehouse_with):
     warehouse = warehouse_with(
         dim_warehouses=NORTH,
         dim_products_history=_products(("A", "new"), ("B", "alerted long ago"), ("C", "untimed alert")),
-        fct_inventory_history=_fact(
-            (0, 9), (0, -1), (0, 10), (0, None), (1, 1), (2, 1), (99, 1)
-        ) + _fact((0, 1), is_current=False),
+        fct_inventory_history=[
+            *_fact((0, 9), (0, -1), (0, 10), (0, None), (1, 1), (2, 1), (99, 1)),
+            *_fact((0, 1), is_current=False),
+        ],
         alert_history=[
             ("alerted long ago", "North", 1, day(-900)),
             ("untimed alert", "North", 1, None),
@@ -91,8 +93,8 @@ def test_reconciling_by_names(warehouse_with):
         logged=[("A", 9), ("A", 5), ("B", 5), ("B", 20), ("D", 5), ("unknown", 5)],
         fact=[(0, 5), (1, 20), (2, 7), (5, 5), (99, 5)],
     )
-    tally, counts = reconcile(warehouse_with(**tables))
-    assert rows_of(reconciled_rows(tally).drop("warehouse_name")) == {
+    result = reconcile(warehouse_with(**tables))
+    assert rows_of(result.rows().drop("warehouse_name")) == {
         ("two checks", 9, 5, 5, MISMATCH): 1,
         ("two checks", 5, 5, 5, MATCH): 1,
         ("restocked", 20, 5, 20, MISMATCH): 1,
@@ -103,7 +105,13 @@ def test_reconciling_by_names(warehouse_with):
         (None, None, 5, None, MISSING_DATA): 1,
         (None, None, None, 5, MISSING_DATA): 1,
     }
-    assert counts == {"total_count": 10, "match_count": 3, "error_count": 7}
+    assert result.counts == {"total_count": 10, "match_count": 3, "error_count": 7}
+
+
+def test_crowded_pairs_give_the_same_rows(spark, awkward_dir):
+    result = Reconciliation.of(*read_tables(spark, awkward_dir, *SOURCES), crowd=20)
+    assert 0 < result.crowded_pairs < result.pairs.count()
+    assert_same_table(result.rows().toArrow(), stated_result("reconcile_inventory_job", awkward_dir))
 
 
 @pytest.mark.parametrize("errors", [0, 10, 12])

@@ -46,6 +46,21 @@ def test_a_stream_follows_on_from_its_backfill(spark, warehouse_with, tmp_path):
     assert rows_of(warehouse.read("current_stock"), "stock_level", "min_level") == {(25, 4): 1}
 
 
+def test_searching_by_words_spelling_and_meaning(spark, warehouse_with, capsys):
+    names = {"K": "Steel Kettle", "S": "Soap"}
+    warehouse = warehouse_with(
+        dim_products_history=[(n, key, names[key], key, None, 1, day(1), None, True) for n, key in enumerate(names)]
+    )
+
+    def run(*arguments) -> dict:
+        main([*arguments, "--warehouse", warehouse.location, "--source", warehouse.source_dir], spark)
+        return json.loads(capsys.readouterr().out)
+
+    assert run("embed")["rows_embedded"] == 2
+    for way, text in (("words", "kettle"), ("spelling", "ketle"), ("meaning", "กาต้มน้ำ")):
+        assert [hit["product_id"] for hit in run("search", text, "--by", way, "--hits", "1")["hits"]] == ["K"]
+
+
 def test_any_failed_command_is_recorded_and_notified(spark, warehouse_with, tmp_path):
     warehouse = warehouse_with()
     with pytest.raises(FileNotFoundError):

@@ -138,6 +138,14 @@ def test_tiled_join_returns_every_combination_once(spark):
     assert rows_of(tiled_join(left, right, "key")) == rows_of(left.join(right, "key"))
 
 
+def test_tiled_join_spreads_a_key_that_is_large_on_either_side(spark):
+    small, large = (spark.range(size).withColumn("key", F.col("id") >= 0) for size in (5, 20_000))
+    for left, right in ((small, large), (large, small)):
+        joined = tiled_join(left, right.withColumnRenamed("id", "other"), "key")
+        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 100_000 and max(per_task) < 60_000
+
+
 def test_new_keys_are_consecutive_even_for_identical_rows(strained_spark):
     rows = strained_spark.range(0, 200, 1, 5).select(F.lit("same").alias("name"))
     keyed = with_new_keys(rows, "key", strained_spark.range(8))

@@ -5,9 +5,10 @@ from datetime import timedelta
 
 import pytest
 
+from stockhouse.operators.joins import NARROW_ABOVE_BYTES
 from stockhouse.plans.display import with_end_as_text
-from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming import count_checks, stock_levels
+from stockhouse.sources.warehouse import Warehouse, read_tables
+from stockhouse.streaming import count_checks, stock_alerts, stock_levels
 from stockhouse.streaming.backfill import backfill
 from stockhouse.streaming.catalog import STREAMS
 from stockhouse.streaming.runner import read_stream
@@ -75,6 +76,20 @@ def test_a_running_stream_counts_late_rows_and_ignores_redelivered_ones(spark, w
     assert hours == Counter([("W", day(-20), 2, 1, 4), ("W", day(3), 1, 0, 30)])
 
 
+def test_a_small_increment_is_checked_against_only_its_own_part_of_large_tables(spark, warehouse_with):
+    tables = {
+        "fct_inventory_history": [(key, 1, 5, True, day(2), None) for key in (6, 7, None)],
+        "dim_products_history": [{"pk_id": key, "product_name": f"Pen {key}"} for key in range(100_000)],
+        "dim_warehouses": [{"warehouse_id_pk": 1, "warehouse_name": "North"}],
+        "alert_history": [(f"Pen {key}", "North", 1, day(1)) for key in range(0, 100_000, 2)],
+    }
+    session = spark.newSession()
+    session.conf.set(NARROW_ABOVE_BYTES, 0)
+    alerts = stock_alerts.minute_alerts(*read_tables(session, warehouse_with(**tables).source_dir, *tables))
+    assert rows_of(alerts, "product_name") == Counter([("Pen 7",), (None,)])
+    assert not [file for file in alerts.inputFiles() if "alert_history" in file or "dim_products" in file]
+
+
 def test_a_count_waits_for_a_change_stream_that_lags(spark, warehouse_with):
     warehouse, hour = warehouse_with(), timedelta(hours=1)
     increments = [
