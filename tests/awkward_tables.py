@@ -59,9 +59,9 @@ class _Dice(random.Random):
         return user, name, self.choice([None, "F"]), tier, self.maybe(date(1990, 1, 1))
 
     def with_copies(self, rows: list) -> list:
-        rows = rows + self.choices(rows, k=len(rows) // 10) + [
-            self.choice([row for row in rows if None not in row])
-        ] * 40
+        repeats = self.choices(rows, k=len(rows) // 10)
+        complete = self.choice([row for row in rows if None not in row])
+        rows = rows + repeats + [complete] * 40
         self.shuffle(rows)
         return rows
 
@@ -136,90 +136,76 @@ def _product_history(dice: _Dice) -> list:
     return rows
 
 
+def _warehouse_version(dice: _Dice, key: int) -> tuple:
+    identity = dice.choice(WAREHOUSES), dice.choice(WAREHOUSE_NAMES)
+    return key, *identity, dice.time(-90, 0), dice.choice([OPEN_END, dice.time()]), dice.random() < 0.7
+
+
+def _staged_product(dice: _Dice) -> tuple:
+    product = dice.maybe(dice.skewed(PRODUCTS))
+    attributes = dice.skewed([("Kettle", None, None), dice.product()])
+    return product, *attributes, dice.choice([None, 10.0, 10.0, 10.75]), dice.maybe(day(dice.randint(-20, 2)))
+
+
+def _staged_count(dice: _Dice) -> tuple:
+    counted = *dice.pair(), dice.choice(WAREHOUSE_NAMES), dice.choice(LEVELS)
+    return *counted, dice.maybe(dice.time()), dice.maybe(dice.time())
+
+
+def _upload(dice: _Dice) -> tuple:
+    return *dice.member(), dice.maybe(dice.time(5, 25)), dice.time(5, 25)
+
+
+def _user_version(dice: _Dice) -> tuple:
+    return *dice.member(), dice.time(-400, 20), dice.choice([OPEN_END, dice.time(), dice.time()]), dice.random() < 0.4
+
+
+def _change(dice: _Dice, number: int) -> tuple:
+    return 7 * number, *dice.pair(), dice.choice(LEVELS), dice.time()
+
+
+def _fact_row(dice: _Dice, product_keys: list) -> tuple:
+    keys = dice.skewed(product_keys), dice.maybe(dice.skewed(list(range(1, 15))))
+    level, is_current = dice.choice(LEVELS), dice.maybe(dice.random() < 0.7)
+    return *keys, level, is_current, dice.maybe(dice.time()), dice.maybe(dice.time(), 0.5)
+
+
+def _alert(dice: _Dice) -> tuple:
+    names = dice.skewed(PRODUCT_NAMES[3:] + PRODUCT_NAMES[:3]), dice.choice(WAREHOUSE_NAMES)
+    return *names, 1, dice.maybe(dice.time(), 0.3)
+
+
+def _run_event(dice: _Dice) -> tuple:
+    run = dice.skewed(list(range(90)))
+    status = dice.choice(["STARTED", "STARTED", "SUCCESS", "FAILURE", "FAILURE", "CANCELED", "failure"])
+    minutes = 20 * run + dice.choice([0, 0, 10, 10, 30, 600])
+    time = day(28.5) + timedelta(minutes=minutes, microseconds=dice.choice([0, 0, 1]))
+    job = dice.choice(["load", "load", "load", "check"])
+    return f"run-{run:03d}-made-up", job, status, dice.choice(ERRORS), time
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     """Write all source tables as ``NAME.parquet``."""
     dice = _Dice(seed)
     products = _product_history(dice)
-    warehouses = [
-        (
-            key,
-            dice.choice(WAREHOUSES),
-            dice.choice(WAREHOUSE_NAMES),
-            dice.time(-90, 0),
-            dice.choice([OPEN_END, dice.time()]),
-            dice.random() < 0.7,
-        )
-        for key in range(1, 13)
-    ]
     product_keys = [row[0] for row in products[-55:]] + [None, 400, 401]
 
-    def fact_row() -> tuple:
-        keys = dice.skewed(product_keys), dice.maybe(dice.skewed(list(range(1, 15))))
-        return *keys, dice.choice(LEVELS), dice.maybe(dice.random() < 0.7), dice.maybe(dice.time()), dice.maybe(
-            dice.time(), 0.5
-        )
-
-    def run_event() -> tuple:
-        run = dice.skewed(list(range(90)))
-        status = dice.choice(["STARTED", "STARTED", "SUCCESS", "FAILURE", "FAILURE", "CANCELED", "failure"])
-        time = day(28.5) + timedelta(
-            minutes=20 * run + dice.choice([0, 0, 10, 10, 30, 600]), microseconds=dice.choice([0, 0, 1])
-        )
-        return f"run-{run:03d}-made-up", dice.choice(
-            ["load", "load", "load", "check"]
-        ), status, dice.choice(ERRORS), time
-
-    def many(count: int, make) -> list:
-        return dice.with_copies([make() for _ in range(count)])
+    def many(count: int, make, *arguments) -> list:
+        return dice.with_copies([make(dice, *arguments) for _ in range(count)])
 
     tables = {
+        "dim_products_history": products,
+        "dim_warehouses": [_warehouse_version(dice, key) for key in range(1, 13)],
         "product_feed": _product_feed(dice),
         "inventory_feed": _inventory_feed(dice),
-        "dim_products_history": products,
-        "dim_warehouses": warehouses,
-        "stg_products": many(
-            150,
-            lambda: (
-                dice.maybe(dice.skewed(PRODUCTS)),
-                *dice.skewed([("Kettle", None, None), dice.product()]),
-                dice.choice([None, 10.0, 10.0, 10.75]),
-                dice.maybe(day(dice.randint(-20, 2))),
-            ),
-        ),
-        "stg_inventory": many(
-            150,
-            lambda: (
-                *dice.pair(),
-                dice.choice(WAREHOUSE_NAMES),
-                dice.choice(LEVELS),
-                dice.maybe(dice.time()),
-                dice.maybe(dice.time()),
-            ),
-        ),
-        "stg_userprofile": many(300, lambda: (*dice.member(), dice.maybe(dice.time(5, 25)), dice.time(5, 25))),
-        "dim_user_history": many(
-            300,
-            lambda: (
-                *dice.member(),
-                dice.time(-400, 20),
-                dice.choice([OPEN_END, dice.time(), dice.time()]),
-                dice.random() < 0.4,
-            ),
-        ),
-        "brz_inventory_cdc": dice.with_copies(
-            [(7 * number, *dice.pair(), dice.choice(LEVELS), dice.time()) for number in range(1200)]
-        ),
-        "fct_inventory_history": many(300, fact_row),
-        "alert_history": many(
-            150,
-            lambda: (
-                dice.skewed(PRODUCT_NAMES[3:] + PRODUCT_NAMES[:3]),
-                dice.choice(WAREHOUSE_NAMES),
-                1,
-                dice.maybe(dice.time(), 0.3),
-            ),
-        ),
-        "run_events": many(400, run_event),
+        "stg_products": many(150, _staged_product),
+        "stg_inventory": many(150, _staged_count),
+        "stg_userprofile": many(300, _upload),
+        "dim_user_history": many(300, _user_version),
+        "brz_inventory_cdc": dice.with_copies([_change(dice, number) for number in range(1200)]),
+        "fct_inventory_history": many(300, _fact_row, product_keys),
+        "alert_history": many(150, _alert),
+        "run_events": many(400, _run_event),
     }
     for name, rows in tables.items():
         write_rows(folder / f"{name}.parquet", name, rows)

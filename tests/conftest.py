@@ -19,6 +19,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # The inputs are tiny, so compiling quickly matters more than compiling well.

@@ -1,9 +1,12 @@
-"""A warehouse that loses power, to test that jobs resume correctly."""
+"""Power cuts and lost executors, to test that jobs survive them."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from stockhouse.sources.tables import Table
 from stockhouse.sources.warehouse import Warehouse
@@ -47,3 +50,26 @@ def until_done(job: Callable):
             if PowerCutError.__name__ not in str(error):
                 raise
     raise AssertionError("the job makes new commits on every restart")
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when the executor holding it is lost.
+
+    The pauses grow, so that every job gets to finish in the end.
+    """
+    environment, done = spark._jsc.sc().env(), threading.Event()
+
+    def forget_until_done() -> None:
+        pause = 0.1
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    saboteur = threading.Thread(target=forget_until_done)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
