@@ -6,10 +6,11 @@ most ``sqrt(r * s)`` (Anastasiu and Karypis, "L2AP", 2014). That rules out nearl
 
 A term that still has a crowd of items is not expanded into pairs. Among the items that have some set
 of terms in the same proportions, those with most weight on it beat all others as a neighbour through
-that set. So each item meets only the few leaders of each of its sets.
+that set. So each item meets only the few leaders of each of its sets. Of two similar items, one has
+at least the minimum as its reach on their shared set, so only such items need to be leaders.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse.operators.groups import top_per_key
@@ -46,10 +47,11 @@ def nearest_neighbours(
     )
 
     sparse = without_keys_in(postings, crowded, ["term"])
-    candidates = _within_reach(sparse.join(_as_other(sparse), "term"), bound)
+    strong = sparse.where(F.col("reach") >= minimum - _TOLERANCE)
+    candidates = _within_reach(sparse.join(_as_other(strong), "term"), bound)
     if found["terms"]:
         dense = with_keys_in(postings, crowded, ["term"])
-        candidates = candidates.union(_crowd_candidates(vectors, dense, count, bound, max_set_terms))
+        candidates = candidates.union(_crowd_candidates(vectors, dense, count, minimum, max_set_terms))
 
     similar = _with_cosine(candidates, vectors).where(F.col("similarity") >= minimum - _TOLERANCE)
     both_ways = similar.select(
@@ -60,7 +62,8 @@ def nearest_neighbours(
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
-    """Per item, the ``terms`` that other items can share, rarest first, with unit weight and reach."""
+    """Per item, the hashed ``terms`` that other items can share, rarest first, with unit weight and reach."""
+    weights = weights.withColumn("term", F.xxhash64("term"))
     square = F.col("weight") ** 2
     commonest_first = Window.partitionBy("item").orderBy(F.desc("frequency"), F.desc("term"))
     length = F.sum(square).over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -79,38 +82,59 @@ def _within_reach(met: DataFrame, bound: float) -> DataFrame:
     return met.where(F.col("reach") * F.col("other_reach") >= bound).select("item", "other")
 
 
-def _crowd_candidates(vectors: DataFrame, dense: DataFrame, count: int, bound: float, max_set_terms: int) -> DataFrame:
+def _crowd_candidates(
+    vectors: DataFrame, dense: DataFrame, count: int, minimum: float, max_set_terms: int
+) -> DataFrame:
     """Candidates for the pairs whose first shared term is crowded."""
+    bound = minimum**2 - _TOLERANCE
     strongest = dense.groupBy("term").agg(F.max("reach").alias("best"))
     dense = materialize(lookup(dense, strongest, ["term"]).where(F.col("reach") * F.col("best") >= bound))
-    tails = vectors.join(dense.groupBy("item").agg(F.min("index").alias("index")), "item").select(
-        "item", F.slice("terms", F.col("index") + 1, F.size("terms")).alias("terms")
-    )
     is_short = F.size("terms") <= max_set_terms
-
-    masks = F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(terms)) - 1")))
-    chosen = F.filter("terms", lambda _, index: F.getbit("mask", index) == 1)
-    sets = (
-        tails.where(is_short)
-        .withColumn("mask", masks)
-        .withColumn("chosen", chosen)
-        .select(
-            "item",
-            F.xxhash64("chosen.term").alias("set"),
-            F.xxhash64("chosen.occurrences").alias("proportions"),
-            F.aggregate("chosen.weight", F.lit(0.0), lambda mass, weight: mass + weight * weight).alias("reach"),
-        )
-        .where(F.col("reach") >= bound)
+    tails, found = materialize_measuring(
+        vectors.join(dense.groupBy("item").agg(F.min("index").alias("index")), "item").select(
+            "item", F.slice("terms", F.col("index") + 1, F.size("terms")).alias("terms")
+        ),
+        long=F.count_if(~is_short),
     )
-    leaders = top_per_key(sets, ["set", "proportions"], [F.desc("reach"), "item"], count + 1)
-    among_short = lookup(sets, _as_other(leaders, "set"), ["set"], "inner")
+
+    short = tails.where(is_short)
+    strong_sets = _term_sets(short, minimum - _TOLERANCE)
+    leaders = top_per_key(strong_sets, ["proportions"], [F.desc("reach"), "item"], count + 1)
+    met = _term_sets(short, bound).join(materialize(_as_other(leaders, "set")), "set")
+    candidates = _within_reach(met, bound)
+    if not found["long"]:
+        return candidates
     with_long = tiled_join(dense.join(tails.where(~is_short), "item", "left_semi"), _as_other(dense), "term")
-    return _within_reach(among_short, bound).union(_within_reach(with_long, bound))
+    return candidates.union(_within_reach(with_long, bound))
+
+
+def _term_sets(items: DataFrame, least_reach: float) -> DataFrame:
+    """Each subset of an item's terms that has enough ``reach``, hashed as ``set`` and with its ``proportions``.
+
+    The subsets grow term by term. One goes on without a term only if the later terms can make up for it.
+    """
+
+    def subset(reach: Column, terms: Column, proportions: Column) -> Column:
+        return F.struct(reach.alias("reach"), terms.alias("set"), proportions.alias("proportions"))
+
+    def with_and_without(subsets: Column, entry: Column) -> Column:
+        square = entry["weight"] * entry["weight"]
+
+        def extended(old: Column) -> Column:
+            proportions = F.xxhash64(old["proportions"], entry["term"], entry["occurrences"])
+            return subset(old["reach"] + square, F.xxhash64(old["set"], entry["term"]), proportions)
+
+        can_skip = F.filter(subsets, lambda old: old["reach"] + entry["reach"] - square >= least_reach)
+        return F.concat(can_skip, F.transform(subsets, extended))
+
+    no_terms = F.lit(0).cast("bigint")
+    subsets = F.aggregate("terms", F.array(subset(F.lit(0.0), no_terms, no_terms)), with_and_without)
+    return items.select("item", F.inline(subsets)).where(F.col("reach") >= least_reach)
 
 
 def _with_cosine(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
     by_term = vectors.withColumn("weights", F.map_from_arrays("terms.term", "terms.weight"))
-    pairs = pairs_with(candidates, by_term, "weights")
-    products = F.map_zip_with("item_weights", "other_weights", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda dot, product: dot + product)
-    return pairs.select("item", "other", cosine.alias("similarity"))
+    one, another = F.col("item_weights"), F.col("other_weights")
+    shared = F.array_intersect(F.map_keys(one), F.map_keys(another))
+    cosine = F.aggregate(shared, F.lit(0.0), lambda dot, term: dot + one[term] * another[term])
+    return pairs_with(candidates, by_term, "weights").select("item", "other", cosine.alias("similarity"))
