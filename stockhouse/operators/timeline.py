@@ -27,7 +27,7 @@ _SAMPLES_PER_SLICE = 20
 # Slices are numbered across all heavy keys, with this many numbers set aside for each key.
 _SLICE_NUMBERS = 2**20
 
-_KEY_HASH, _SLICE = "_key_hash", "_slice"
+_KEY_HASH, _FIRST_SLICE, _SLICE = "_key_hash", "_first_slice", "_slice"
 
 
 @dataclass(frozen=True)
@@ -164,8 +164,8 @@ class Timeline:
         found = heavy.toArrow()
         if not found.num_rows:
             return cls(keys, order)
-        numbered = found.append_column("_first_slice", [np.arange(found.num_rows) * _SLICE_NUMBERS])
-        cuts = spark.createDataFrame(numbered, heavy.schema.add("_first_slice", "long")).drop("size", "tied")
+        numbered = found.append_column(_FIRST_SLICE, [np.arange(found.num_rows) * _SLICE_NUMBERS])
+        cuts = spark.createDataFrame(numbered, heavy.schema.add(_FIRST_SLICE, "long")).drop("size", "tied")
         return cls(keys, order, cuts, max(found["size"].to_pylist()), any(found["tied"].to_pylist()))
 
     @property
@@ -209,7 +209,7 @@ class Timeline:
 
     def is_heavy(self) -> Column:
         """Whether a row from ``partition`` or ``scan`` belongs to a heavy key."""
-        return F.col(_SLICE).isNotNull() if self.has_heavy_keys else F.lit(False)
+        return F.col(_FIRST_SLICE).isNotNull() if self.has_heavy_keys else F.lit(False)
 
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice needs from the other slices of its key, per measure."""
@@ -225,18 +225,22 @@ class Timeline:
         )
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number the slice of each heavy key's row, by a binary search unrolled into projections."""
+        """Number the slice of each heavy key's row, by a binary search unrolled into projections.
+
+        Spark would push a filter on that number through the search, and triple it with every step. So
+        nothing filters on it, and ordinary rows get -1, since joins add a filter to a nullable key.
+        """
         if not self.has_heavy_keys or _SLICE in rows.columns:
             return rows
         if self.keys:
             rows = rows.join(F.broadcast(self.cuts), _key(self.keys) == F.col("_key"), "left").drop("_key")
         else:
-            rows = rows.withColumns({name: self.cuts.select(name).scalar() for name in ("_first_slice", "_cuts")})
+            rows = rows.withColumns({name: self.cuts.select(name).scalar() for name in (_FIRST_SLICE, "_cuts")})
         rows, passed, position = rows.withColumn("_passed", F.lit(0)), F.col("_passed"), F.struct(*self.order)
         for power in reversed(range(self.most_cuts.bit_length())):
             passes_more = F.get("_cuts", passed + (2**power - 1)) <= position
             rows = rows.withColumn("_passed", passed + F.when(passes_more, 2**power).otherwise(0))
-        return rows.withColumn(_SLICE, F.col("_first_slice") + passed).drop("_cuts", "_first_slice", "_passed")
+        return rows.withColumn(_SLICE, F.coalesce(_FIRST_SLICE, F.lit(-1)) + passed).drop("_cuts", "_passed")
 
 
 def _key(keys: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from stockhouse.operators.groups import repeat_rows
 from stockhouse.operators.intervals import version_at
 from stockhouse.operators.joins import as_of_join, tiled_join
 from stockhouse.operators.timeline import Timeline
-from tests.support import day, frame, rows_of
+from tests.support import day, final_plan, frame, rows_of
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -56,6 +56,22 @@ def test_no_task_gets_much_of_a_key_that_holds_a_third_of_the_rows(spark):
     assert max(task.hot_rows for task in tasks) < 3_000
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_the_plan_stays_small_with_thousands_of_slices(spark, keys):
+    session = spark.newSession()
+    session.conf.set(measures.MIN_SLICE_ROWS, 2)
+    rows = session.range(60_000).withColumn("key", F.col("id") < 40_000)
+    session.conf.set("spark.sql.shuffle.partitions", 10_000)
+    timeline = Timeline.fit(rows, keys, ["id"])
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    assert timeline.most_cuts >= 20_000
+
+    steps = timeline.scan(rows, before=measures.previous(F.col("id"))).where("before = id - 1")
+    counted = timeline.scan(steps, steps=measures.running_sum(F.lit(1))).where("steps = id").groupBy().count()
+    assert final_plan(counted).count("CASE WHEN") < 200
+    assert counted.first()["count"] == (39_999 if keys else 59_999)
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("copies", [0, 300])
 def test_as_of_join(strained_spark, forward, copies):
