@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,9 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return reduce(and_, map(F.isnotnull, names), F.lit(True))
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` through a one-row generator, so later filters and joins cannot copy costly expressions."""
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline_outer(F.array(F.struct(*columns.values()))).alias(*columns))

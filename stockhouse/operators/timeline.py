@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockhouse.functions.columns import with_columns_once
 from stockhouse.session import shuffle_partitions
 
 # Session setting: no key is cut into slices smaller than this many rows.
@@ -227,8 +228,8 @@ class Timeline:
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number the slice of each heavy key's row, by a binary search unrolled into projections.
 
-        Spark would push a filter on that number through the search, and triple it with every step. So
-        nothing filters on it, and ordinary rows get -1, since joins add a filter to a nullable key.
+        Each step uses the one before twice, so the optimizer must not inline them: that would double the
+        expression with every step.
         """
         if not self.has_heavy_keys or _SLICE in rows.columns:
             return rows
@@ -240,7 +241,7 @@ class Timeline:
         for power in reversed(range(self.most_cuts.bit_length())):
             passes_more = F.get("_cuts", passed + (2**power - 1)) <= position
             rows = rows.withColumn("_passed", passed + F.when(passes_more, 2**power).otherwise(0))
-        return rows.withColumn(_SLICE, F.coalesce(_FIRST_SLICE, F.lit(-1)) + passed).drop("_cuts", "_passed")
+        return with_columns_once(rows, {_SLICE: F.col(_FIRST_SLICE) + passed}).drop("_cuts", "_passed")
 
 
 def _key(keys: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.cells import COUNT, MISSING_TOKENS, PRICE, TEXT, TIME, CellType, cell_text, split_cells
-from stockhouse.functions.columns import aliased, all_present
+from stockhouse.functions.columns import aliased, all_present, with_columns_once
 from stockhouse.functions.run_keys import delivery_run_key
 
 LOAD, STAGE_ONLY, REFUSE = "load", "stage_only", "refuse"
@@ -84,7 +84,7 @@ def with_cells(records: DataFrame) -> DataFrame:
     """Add the header's ``names`` and the record's ``cells``, which are null if its shape is wrong."""
     split = records.withColumns({"names": header_names(), "cells": split_cells(F.col("line"))})
     fitting = F.when(F.size("cells") <= F.size("names"), F.col("cells"))
-    return _with_columns_once(split, {"names": F.col("names"), "cells": fitting})
+    return with_columns_once(split, {"names": F.col("names"), "cells": fitting})
 
 
 def parse(records: DataFrame, feed: Feed) -> DataFrame:
@@ -96,8 +96,8 @@ def parse(records: DataFrame, feed: Feed) -> DataFrame:
     """
     cells = {name: F.get("cells", F.array_position("names", name).cast("int") - 1) for name in feed.columns}
     located = with_cells(records).withColumns(cells)
-    texts = _with_columns_once(located, {name: cell_text(F.col(name), feed.missing_tokens) for name in feed.columns})
-    typed = _with_columns_once(texts, {f"typed_{name}": kind.read(F.col(name)) for name, kind in feed.columns.items()})
+    texts = with_columns_once(located, {name: cell_text(F.col(name), feed.missing_tokens) for name in feed.columns})
+    typed = with_columns_once(texts, {f"typed_{name}": kind.read(F.col(name)) for name, kind in feed.columns.items()})
 
     problem = F.when(F.isnull("cells"), "shape")
     for name, kind in feed.columns.items():
@@ -132,9 +132,3 @@ def check_deliveries(parsed: DataFrame, feed: Feed) -> DataFrame:
             *checks,
         )
     )
-
-
-def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` through a one-row generator, so later filters cannot copy the costly expressions."""
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline_outer(F.array(F.struct(*columns.values()))).alias(*columns))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -65,6 +66,8 @@ def test_the_plan_stays_small_with_thousands_of_slices(spark, keys):
     timeline = Timeline.fit(rows, keys, ["id"])
     session.conf.set("spark.sql.shuffle.partitions", 4)
     assert timeline.most_cuts >= 20_000
+    # A search this deep could not be planned at all if its steps were inlined.
+    timeline = replace(timeline, most_cuts=2**28)
 
     steps = timeline.scan(rows, before=measures.previous(F.col("id"))).where("before = id - 1")
     counted = timeline.scan(steps, steps=measures.running_sum(F.lit(1))).where("steps = id").groupBy().count()
