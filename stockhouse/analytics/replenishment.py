@@ -1,4 +1,4 @@
-"""What to reorder, what to count first and what to move between warehouses."""
+"""What to reorder, what to count first, what lies idle and what to move between warehouses."""
 
 import math
 from collections.abc import Mapping
@@ -105,7 +105,7 @@ def overdue_counts(
 def idle_stock(log: DataFrame, products: DataFrame, until: datetime, days: int = 28) -> DataFrame:
     """The pairs that hold stock but issued none in the days before ``until``, valued at the current price.
 
-    Pairs first logged within those days are too young to judge.
+    Pairs first logged within those days are left out as too new.
     """
     start = until - timedelta(days=days)
     _, rows = change_log.in_order(change_log.before(log, until), since=start)

@@ -1 +1 @@
-"""Loading deliveries and uploads into staging, the histories and the search table."""
+"""Loading CSV deliveries into staging and the histories."""
