@@ -29,7 +29,7 @@ def linked_groups(rows: DataFrame, node: str, link: Column) -> DataFrame:
     """
     uses = rows.select(F.col(node).alias("a"), link.alias("link")).dropna()
     hubs = uses.groupBy("link").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    roots = _roots(lookup(uses, hubs, ["link"], "inner").select("a", "b"))
+    roots = connected_roots(lookup(uses, hubs, ["link"], "inner").select("a", "b"))
 
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup(roots, groups, ["root"]).withColumnRenamed("node", node)
@@ -38,7 +38,7 @@ def linked_groups(rows: DataFrame, node: str, link: Column) -> DataFrame:
     )
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def connected_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges ``(a, b)`` to a ``root`` that exactly its connected nodes share."""
     final_edges = int(edges.sparkSession.conf.get(FINAL_EDGES, str(_DEFAULT_FINAL_EDGES)))
     passes = []

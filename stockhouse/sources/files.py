@@ -23,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def qualified(self) -> str:
+        """The full URI, which means the same to every process whatever its working folder or default store."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
