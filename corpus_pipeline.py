@@ -27,8 +27,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and the documents that this leaves blank."""
     shortened = drop_repeated_lines(_wrapped(docs, "text"))
-    kept = shortened.where((F.array_size("removed_runs") == 0) | F.col("text").rlike(r"\S"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    untouched = F.array_size("removed_runs") == 0
+    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    kept = shortened.where(untouched | F.col("text").rlike(r"\S"))
     return kept.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockhouse.functions.run_keys import INITIAL_CURSOR
 from stockhouse.functions.times import parse_utc
-from stockhouse.jobs import history_upkeep, stock_upkeep
+from stockhouse.jobs import database_sync, history_upkeep, stock_upkeep
 from stockhouse.jobs.deliveries import load_or_notify, scan_deliveries
 from stockhouse.jobs.failures import report_failure
 from stockhouse.jobs.low_stock import check_low_stock, send_shortage_digests
@@ -25,13 +25,15 @@ from stockhouse.schemas import LOW_STOCK, TABLES
 from stockhouse.search import keywords, semantic
 from stockhouse.search.texts import build_term_index, product_texts
 from stockhouse.session import build_session
+from stockhouse.sources.csv_files import read_records
 from stockhouse.sources.database import Database
 from stockhouse.sources.feeds import FEEDS, LOAD, PRODUCT_FEED
 from stockhouse.sources.outbox import Outbox, webhook_sender
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming.backfill import INCREMENTS
 from stockhouse.streaming.catalog import STREAMS
-from stockhouse.streaming.feed_watch import replay_archive, watch_feed
+from stockhouse.streaming.count_checks import settle_all
+from stockhouse.streaming.feed_watch import follow_landing, replay_archive, watch_feed
 from stockhouse.streaming.profiles import poll_uploads
 
 UPKEEP = {
@@ -65,6 +67,11 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
     watch_feed(warehouse, FEEDS[options.feed], options.path, options.every).awaitTermination()
 
 
+def _follow(warehouse: Warehouse, options: Options) -> None:
+    """Load each delivery that lands in a folder."""
+    follow_landing(warehouse, FEEDS[options.feed], options.landing, options.every).awaitTermination()
+
+
 def _replay(warehouse: Warehouse, options: Options) -> None:
     """Load a feed's archived deliveries that have not been handled yet."""
     replay_archive(warehouse, FEEDS[options.feed])
@@ -133,6 +140,16 @@ def _backfill(warehouse: Warehouse, options: Options) -> None:
     STREAMS[options.name].backfill(warehouse, options.past, options.increments)
 
 
+def _settle_counts(warehouse: Warehouse, options: Options) -> dict:
+    """Settle the stock counts that still wait for the log, once it has ended."""
+    return settle_all(warehouse)
+
+
+def _nightly(warehouse: Warehouse, options: Options) -> dict:
+    """Thin out the change log before a cut-off, catch the fact table up and repoint its keys."""
+    return stock_upkeep.nightly_upkeep(warehouse, options.before, f"nightly/{options.clock.isoformat()}")
+
+
 def _upkeep(warehouse: Warehouse, options: Options) -> None:
     """Repair, rebuild or shrink a stored table."""
     UPKEEP[options.name](warehouse, f"{options.name}/{options.clock.isoformat()}")
@@ -161,16 +178,34 @@ def _send(warehouse: Warehouse, options: Options) -> dict:
 
 
 def _fetch(warehouse: Warehouse, options: Options) -> dict:
-    """Replace a stored table by the one of that name in the configured database."""
-    table = warehouse.table(options.table)
-    rows = Database.from_session(warehouse.spark).scan(options.table, options.split_by)
+    """Copy a table from the configured database: all of it, or the rows past a stored cursor."""
+    database, table = Database.from_session(warehouse.spark), warehouse.table(options.table)
+    if options.cursor:
+        return database_sync.fetch_new_rows(database, options.table, table, options.cursor)
     declared = (F.col(field.name).cast(field.dataType) for field in table.schema)
-    return table.rewrite(rows.select(*declared), f"fetch/{options.clock.isoformat()}")
+    rows = database.scan(options.table, options.split_by).select(*declared)
+    return table.rewrite(rows, f"fetch/{options.clock.isoformat()}")
 
 
 def _publish(warehouse: Warehouse, options: Options) -> dict:
-    """Upsert a stored table into the one of that name in the configured database."""
-    return Database.from_session(warehouse.spark).upsert(warehouse.read(options.table), options.table, options.key)
+    """Upsert a stored table into the configured database, or append what one run wrote to it."""
+    database, table = Database.from_session(warehouse.spark), warehouse.table(options.table)
+    if options.run:
+        return database.append_once(table.written(options.run).select(*table.schema.names), options.table, options.run)
+    return database.upsert(table.read(), options.table, options.key)
+
+
+def _publish_users(warehouse: Warehouse, options: Options) -> dict:
+    """Merge a time range of profile uploads into the configured database's user history."""
+    database, bounds = Database.from_session(warehouse.spark), map(parse_utc, (options.start_after, options.end_at))
+    return database_sync.write_back_user_history(database, "dim_user_history", warehouse.read("stg_userprofile"), *bounds)
+
+
+def _publish_products(warehouse: Warehouse, options: Options) -> dict:
+    """Upsert product deliveries into the configured database's staging table."""
+    database, records = Database.from_session(warehouse.spark), read_records(warehouse.spark, options.path)
+    report = database_sync.upsert_deliveries(database, PRODUCT_FEED.staging, PRODUCT_FEED, records)
+    return report | {"ok": not report["skipped_deliveries"]}
 
 
 def _export(warehouse: Warehouse, options: Options) -> None:
@@ -188,16 +223,18 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _add_loads(job: AddJob) -> None:
-    load, watch, replay = job("load", _load), job("watch", _watch), job("replay", _replay)
-    for command in (load, watch, replay):
+    load, watch, follow = job("load", _load), job("watch", _watch), job("follow", _follow)
+    for command in (load, watch, follow, job("replay", _replay)):
         command.add_argument("feed", choices=FEEDS)
-    for command in (load, watch):
+    for command in (load, watch, job("publish-products", _publish_products)):
         command.add_argument("path", help=_CSV_HELP)
-    watch.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
+    follow.add_argument("landing", help="a folder in which each delivery has a name of its own")
+    for command in (watch, follow):
+        command.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
 
-    users = job("load-users", _load_users)
-    users.add_argument("start_after", help="exclusive, such as 2024-01-10T07:00:00+07:00")
-    users.add_argument("end_at", help="inclusive")
+    for users in (job("load-users", _load_users), job("publish-users", _publish_users)):
+        users.add_argument("start_after", help="exclusive, such as 2024-01-10T07:00:00+07:00")
+        users.add_argument("end_at", help="inclusive")
 
     poll = job("poll-users", _poll_users)
     poll.add_argument("--first-cursor", type=parse_utc, default=INITIAL_CURSOR, help="used until one is stored")
@@ -240,11 +277,14 @@ def _add_streams(job: AddJob) -> None:
     backfill.add_argument("past")
     backfill.add_argument("--increments", type=int, default=INCREMENTS)
 
+    job("settle-counts", _settle_counts)
+
 
 def _add_upkeep(job: AddJob) -> None:
     job("upkeep", _upkeep).add_argument("name", choices=UPKEEP)
     job("expire", _expire).add_argument("path", help=_CSV_HELP)
     job("compact-log", _compact_log).add_argument("before", type=parse_utc)
+    job("nightly", _nightly).add_argument("before", type=parse_utc)
     job("tidy", _tidy).add_argument("table", choices=TABLES, metavar="TABLE")
 
 
@@ -256,8 +296,11 @@ def _add_exchanges(job: AddJob) -> None:
     fetch, publish, export = job("fetch", _fetch), job("publish", _publish), job("export", _export)
     for command in (fetch, publish, export):
         command.add_argument("table", choices=TABLES, metavar="TABLE")
-    fetch.add_argument("--split-by", required=True, help="a numeric column that divides the reading")
-    publish.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
+    reading, writing = (command.add_mutually_exclusive_group(required=True) for command in (fetch, publish))
+    reading.add_argument("--split-by", help="replace the stored table, dividing the reading by this number or time")
+    reading.add_argument("--cursor", help="append the rows in which this time is past the last fetch's")
+    writing.add_argument("--key", nargs="+", help="upsert by these columns, which identify a row")
+    writing.add_argument("--run", help="append the rows of this run key once, such as low_stock/2024-02-01T00:00:00")
     export.add_argument("output")
 
 

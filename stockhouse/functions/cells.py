@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'(?:"{_IN_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 
 
@@ -43,6 +44,11 @@ def well_quoted(line: Column) -> Column:
     return line.rlike(rf"\A{_RECORD}\z")
 
 
+def leaves_cell_open(line: Column) -> Column:
+    """Whether the text is the beginning of a well-formed record, and ends inside a quoted cell."""
+    return line.rlike(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')
+
+
 def split_records(text: Column) -> Column:
     """A file's records without their line feeds. A line that begins no well-formed record stands alone."""
     return F.regexp_extract_all(text, F.lit(rf"({_RECORD}\r?|[^\n]*+)(?:\n|\z)"), 1)

@@ -98,6 +98,8 @@ def stuck_run(job: Column, run_id: Column, deadline: Column) -> Column:
 
 def unloaded_delivery(report: dict) -> str:
     """Why a delivery did not reach its history, from the report of its load."""
+    if report["verdict"] == "stale":
+        return "Delivery {run_key} was not loaded, because a newer one already is".format(**report)
     if report["bad_records"]:
         return "Delivery {run_key} was refused: {bad_records} of {records} records bad".format(**report)
     return "Delivery {run_key} was staged, but left out of the history because prices are missing".format(**report)

@@ -29,11 +29,15 @@ def failure_alerts(events: DataFrame) -> DataFrame:
 
 
 def notify_failures(warehouse: Warehouse, events: DataFrame, run_key: str) -> dict:
-    """Store an alert and queue a message for each failed run that has had none."""
+    """Store an alert and queue a message for each failed run that has had none. Without failures, write nothing."""
     alerts = warehouse.table("failure_alerts")
-    report = alerts.append(unseen(failure_alerts(events), alerts.read(), ["run_id"]), run_key)
-    new = alerts.written(run_key).select(F.col("run_id").alias("message_id"), F.col("message").alias("body"))
-    Outbox(warehouse).offer(new, run_key)
+    sections = failure_events(events).agg(alerts.key_sections()).first()[0]
+    if not sections:
+        return {"rows_written": 0}
+    report = alerts.append(unseen(failure_alerts(events), alerts.read(sections), ["run_id"]), run_key)
+    if report["rows_written"]:
+        new = alerts.written(run_key).select(F.col("run_id").alias("message_id"), F.col("message").alias("body"))
+        Outbox(warehouse).post(new, run_key)
     return report
 
 

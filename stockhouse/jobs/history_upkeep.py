@@ -15,7 +15,8 @@ from stockhouse.operators.groups import last_per_key
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Timeline, earlier_max, following, latest, previous, running_sum, total
 from stockhouse.schemas import OPEN_END, PRODUCT_ATTRIBUTES, USER_ATTRIBUTES
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.warehouse import Warehouse
 
 
 def expire_unlisted(warehouse: Warehouse, listed: DataFrame, clock: datetime) -> DataFrame:

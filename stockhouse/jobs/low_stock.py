@@ -14,7 +14,8 @@ from stockhouse.operators.joins import lookup
 from stockhouse.schemas import LOW_STOCK, NAMES, PAIR
 from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.scratch import materialize_measuring
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -62,7 +62,7 @@ class Refresh:
         """
         if unknown := set(jobs) - set(JOBS):
             raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOBS}")
-        self._versions_at_start()
+        self._start()
         statuses = {}
         for stage in (LOADS, CHECKS):
             chains = (partial(self._run_chain, [job for job in chain if job in jobs]) for chain in stage)
@@ -71,38 +71,44 @@ class Refresh:
         return statuses
 
     def account(self) -> DataFrame:
-        """For each table that a refresh changes: its rows before and after, and those added and closed."""
-        started = self._versions_at_start()
+        """For each table that a refresh changes: its rows counted before and now, and those that it added and closed.
+
+        The figures add up unless rows were lost, or another job has changed the table meanwhile.
+        """
+        started = self._start()
 
         def account_for(name: str) -> DataFrame:
             table = self.warehouse.table(name)
-            reports = table.reports_since(started[name])
-            inserted = F.lit(sum(report.get("rows_inserted", report["rows_written"]) for report in reports))
-            closed = F.lit(sum(report.get("rows_closed", 0) for report in reports))
-            return table.read().agg(
-                F.lit(name).alias("table_name"),
-                (F.count("*") - inserted).alias("rows_before"),
-                inserted.cast("bigint").alias("rows_inserted"),
-                closed.cast("bigint").alias("rows_closed"),
-                F.count("*").alias("rows_after"),
-            )
+            reports = table.reports_by(self._own.writer, since=started["versions"][name])
+            figures = {
+                "rows_before": started["rows"].get(name, 0),
+                "rows_inserted": sum(report.get("rows_inserted", report["rows_written"]) for report in reports),
+                "rows_closed": sum(report.get("rows_closed", 0) for report in reports),
+            }
+            stated = (F.lit(figure).cast("bigint").alias(label) for label, figure in figures.items())
+            return table.read().agg(F.lit(name).alias("table_name"), *stated, F.count("*").alias("rows_after"))
 
         return reduce(DataFrame.union, map(account_for, CHANGED_TABLES))
 
+    @property
+    def _own(self) -> Warehouse:
+        """The warehouse, with commits marked as this refresh's."""
+        return replace(self.warehouse, writer=self._run_key("writes"))
+
     def _actions(self) -> dict[str, Callable[[], object]]:
         return {
             "product_load": lambda: self._load(PRODUCT_FEED, self.product_path),
-            "search_sync": lambda: sync_search_index(self.warehouse, self.clock),
+            "search_sync": lambda: sync_search_index(self._own, self.clock),
             "inventory_load": lambda: self._load(INVENTORY_FEED, self.inventory_path),
-            "user_history": lambda: self.profile_range and load_user_history(self.warehouse, *self.profile_range),
-            "low_stock": lambda: check_low_stock(self.warehouse, self.clock),
-            "reconciliation": lambda: send_digest(self.warehouse, self.clock),
+            "user_history": lambda: self.profile_range and load_user_history(self._own, *self.profile_range),
+            "low_stock": lambda: check_low_stock(self._own, self.clock),
+            "reconciliation": lambda: send_digest(self._own, self.clock),
         }
 
     def _load(self, feed: Feed, path: str | None) -> None:
         if path is None:
             return
-        report = load_delivery(self.warehouse, feed, path, self.clock, self.warehouse.read("fct_inventory_history"))
+        report = load_delivery(self._own, feed, path, self.clock)
         if report["verdict"] != LOAD:
             raise DeliveryNotLoadedError(unloaded_delivery(report))
 
@@ -127,11 +133,18 @@ class Refresh:
             record_run(self.warehouse, job, "SUCCESS", self.clock, self._run_key(job))
         return "SUCCESS"
 
-    def _versions_at_start(self) -> dict:
-        """The table versions that the first attempt found, which every restart reads back."""
+    def _start(self) -> dict:
+        """The tables' ``versions`` and numbers of ``rows`` as the first attempt found them."""
         events = self.warehouse.table("run_events")
-        versions = {name: self.warehouse.table(name).version() for name in CHANGED_TABLES}
-        return events.append(events.row().limit(0), self._run_key("start"), notes=versions)
+        if started := events.report(self._run_key("start")):
+            return started
+        tables = {name: self.warehouse.table(name) for name in CHANGED_TABLES}
+        names = reduce(DataFrame.union, (table.read().select(F.lit(name).alias("name")) for name, table in tables.items()))
+        found = {
+            "versions": {name: table.version() for name, table in tables.items()},
+            "rows": dict(names.groupBy("name").count().collect()),
+        }
+        return events.append(events.row().limit(0), self._run_key("start"), notes=found)
 
     def _run_key(self, job: str) -> str:
         return f"refresh/{self.clock.isoformat()}/{job}"

@@ -10,7 +10,8 @@ from stockhouse.functions.text import search_text
 from stockhouse.functions.times import moment
 from stockhouse.operators.changes import INSERTED, UPDATED, action_counts, replace_by_key
 from stockhouse.sources.scratch import materialize_measuring
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,8 @@ from stockhouse.operators.intervals import version_at
 from stockhouse.operators.joins import lookup
 from stockhouse.schemas import PAIR
 from stockhouse.sources.scratch import materialize
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.warehouse import Warehouse
 
 
 def fact_from_log(log: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -129,9 +130,28 @@ def compacted_log(log: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def compact_log(warehouse: Warehouse, cutoff: datetime, run_key: str) -> DataFrame:
-    """Replace the log by its compacted form, after moving unusable rows to ``rejected_changes``."""
+    """Replace the log by its compacted form, and keep its unusable rows in ``rejected_changes``.
+
+    Those are taken from the very rows that the rewrite replaced, even if the log grew during a stop.
+    """
     log = warehouse.table("brz_inventory_cdc")
-    rows = log.read()
-    warehouse.table("rejected_changes").append(rows.where(~change_log.is_usable()), run_key)
-    log.rewrite(compacted_log(rows, cutoff), run_key)
+    log.rewrite(compacted_log(log.read(), cutoff), run_key)
+    rejected = warehouse.table("rejected_changes")
+    if rejected.report(run_key) is None:
+        rejected.append(log.before(run_key).where(~change_log.is_usable()), run_key)
     return log.written(run_key)
+
+
+def nightly_upkeep(warehouse: Warehouse, cutoff: datetime, run_key: str) -> dict:
+    """Compact the log, catch the fact table up with it and repoint its keys, while others keep appending to both.
+
+    Reports each table's rows as counted before and after. The same run key continues a stopped upkeep.
+    """
+    first_steps = {"brz_inventory_cdc": f"{run_key}/compact", "fct_inventory_history": f"{run_key}/merge"}
+    compact_log(warehouse, cutoff, first_steps["brz_inventory_cdc"])
+    merge_changes(warehouse, first_steps["fct_inventory_history"])
+    repoint_keys(warehouse, f"{run_key}/repoint")
+    return {
+        name: {"rows_before": warehouse.table(name).before(step).count(), "rows_after": warehouse.read(name).count()}
+        for name, step in first_steps.items()
+    }

@@ -1,6 +1,7 @@
 """Merging member profile uploads into the type-2 user history."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from stockhouse.operators.groups import repeat_rows
 from stockhouse.operators.joins import lookup, without_keys_in
 from stockhouse.operators.timeline import Timeline
 from stockhouse.schemas import OPEN_END, USER_ATTRIBUTES
+from stockhouse.sources.sections import CURRENT
 from stockhouse.sources.tables import Table
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -59,15 +61,32 @@ def unloaded_versions(uploads: DataFrame, history: DataFrame, after: datetime, u
     return without_keys_in(upload_versions(uploads_between(uploads, after, until)), loaded, ["user_id", "start_date"])
 
 
+def range_key(after: datetime, until: datetime) -> str:
+    """The run key of the load of a time range."""
+    return f"user_history/{after.isoformat()}/{until.isoformat()}"
+
+
 def merge_uploads(
-    history: Table, uploads: DataFrame, after: datetime, until: datetime, run_key: str, notes: dict
+    history: Table,
+    uploads: DataFrame,
+    after: datetime,
+    until: datetime,
+    run_key: str,
+    notes: dict,
+    sections: Collection[str] | None = None,
 ) -> dict:
-    """Close and insert the versions of one time range in a single commit."""
-    closed = close_superseded(history.read([CURRENT]), uploads_between(uploads, after, until))
+    """Close and insert the versions of one time range in a single commit.
+
+    Only the ``sections`` with these users' current versions are rewritten; they are looked up if not given.
+    """
+    in_range = uploads_between(uploads, after, until)
+    if sections is None:
+        sections = in_range.agg(history.key_sections([CURRENT])).first()[0]
+    closed = close_superseded(history.read(sections), in_range)
     added = labelled(unloaded_versions(uploads, history.read(), after, until), INSERTED)
     counts = action_counts(CLOSED, INSERTED)
     counts["rows_updated"] = counts["rows_closed"]
-    return history.rewrite(closed.unionByName(added), run_key, [CURRENT], counts, notes)
+    return history.rewrite(closed.unionByName(added), run_key, sections, counts, notes)
 
 
 def load_user_history(warehouse: Warehouse, start_after: str, end_at: str) -> dict:
@@ -81,7 +100,7 @@ def load_user_history(warehouse: Warehouse, start_after: str, end_at: str) -> di
         warehouse.read("stg_userprofile"),
         after,
         until,
-        run_key=f"user_history/{after.isoformat()}/{until.isoformat()}",
+        run_key=range_key(after, until),
         notes={"start_after": start_after, "end_at": end_at},
     )
     log.info("user history loaded: %s", report)

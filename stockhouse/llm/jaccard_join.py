@@ -115,32 +115,41 @@ def _own_blocks(documents: DataFrame, similarity: Similarity, buckets: int) -> D
     """For each ``sketch``, a lower bound on the number of its ``own`` blocks, which no other sketch has.
 
     A corpus has a block for every two or three words, too many for a row each. They travel as packed
-    arrays, each key once per block of text and cut to 32 bits within its bucket. Keys that this
-    confuses only look shared, which costs some work and no link.
+    arrays, first to the bucket of their key and then, if unshared, to that of their sketch. A key is
+    sent once per block of text, cut to 32 bits within its bucket. Keys that this confuses only look
+    shared, which costs some work and no link.
     """
 
-    def deal(block: pa.RecordBatch) -> pa.RecordBatch:
+    def by_key(block: pa.RecordBatch) -> pa.RecordBatch:
         sketched = _SketchedBlock(block, similarity)
         keys, owners = _sole_owners(sketched.sketches.keys(), sketched.ids[sketched.sketches.row])
-        bucket = ((keys >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        firsts = run_starts(bucket[order])
-        bounds = np.append(firsts, len(order))
-        return pa.record_batch({
-            "bucket": bucket[order[firsts]].astype(np.int64),
-            "keys": binary_slices(keys[order].astype(np.uint32), bounds),
-            "owners": binary_slices(owners[order], bounds),
-        })
-
-    def tally(dealt: pa.Table) -> pa.Table:
-        keys, owners = (raw_bytes(dealt[name].combine_chunks())[0] for name in ("keys", "owners"))
-        _, owners = _sole_owners(keys.view(np.uint32), owners.view(np.int64))
-        sketches, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-        return pa.table({"sketch": sketches, "own": counts})
-
-    dealt = map_blocks(documents, deal, "bucket long, keys binary, owners binary")
-    tallies = dealt.groupBy("bucket").applyInArrow(tally, "sketch long, own long")
-    return tallies.groupBy("sketch").agg(F.sum("own").alias("own"))
+        return _packed((keys >> 32) % buckets, keys=keys.astype(np.uint32), owners=owners)
+
+    def by_owner(bucket: pa.Table) -> pa.Table:
+        _, owners = _sole_owners(_unpacked(bucket["keys"], np.uint32), _unpacked(bucket["owners"], np.int64))
+        owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
+        return pa.table(_packed(owners % buckets, owners=owners, counts=counts.astype(np.uint32)))
+
+    def summed(bucket: pa.Table) -> pa.Table:
+        owners, numbers = np.unique(_unpacked(bucket["owners"], np.int64), return_inverse=True)
+        own = np.bincount(numbers, _unpacked(bucket["counts"], np.uint32))
+        return pa.table({"sketch": owners, "own": own.astype(np.int64)})
+
+    keys = map_blocks(documents, by_key, "bucket long, keys binary, owners binary")
+    tallies = keys.groupBy("bucket").applyInArrow(by_owner, "bucket long, owners binary, counts binary")
+    return tallies.groupBy("bucket").applyInArrow(summed, "sketch long, own long")
+
+
+def _packed(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the bytes of its values in each column."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    firsts = run_starts(bucket[order])
+    values = {name: binary_slices(column[order], np.append(firsts, len(order))) for name, column in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), **values})
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return raw_bytes(column.combine_chunks())[0].view(kind)
 
 
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Each operator applied to the tables of a folder with its production settings, reduced to checkable figures."""
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement ``NAME.sql`` beside this module, which says what a query must return."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the quarter whose labels are kept for measuring the toxicity model."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -1,8 +1,9 @@
 """Scoring documents for toxicity after undoing the disguises of their words.
 
-A restored text's *terms* are its words and their stems. The score is a noisy-OR: every term has a
-strength, the chance that it alone makes a text toxic. One insult therefore counts as much in a long
-text as in a short one, and harmless words do not add up.
+A restored text's *terms* are its words and their stems. One that the text keeps using gives a second
+term, since some words are harmless in passing but not in numbers. The score is a noisy-OR: every
+term has a strength, the chance that it alone makes a text toxic. A plain insult therefore counts as
+much in a long text as in a short one, and harmless words do not add up.
 """
 
 from collections.abc import Iterator
@@ -19,20 +20,23 @@ from stockhouse.llm.batches import (
     is_between,
     map_batches,
     raw_bytes,
-    sorted_distinct,
     span_hashes,
     spans_of,
     text_blocks,
 )
 from stockhouse.llm.deobfuscation import Decoder, fit_character_model
 from stockhouse.llm.documents import fetched, text_or_empty, unused_name
+from stockhouse.llm.parity_sketch import shingle_sets
 from stockhouse.session import expose_package
 from stockhouse.sources.scratch import materialize, materialize_measuring
 
 THRESHOLD = 0.3
 
-_STEM_BYTES = (4, 5)
-_EM_STEPS = 60
+_STEM_BYTES = range(4, 9)
+# A text keeps using a term if it has it twice, and at least once in this many words. The lowest bit marks that.
+_WORDS_PER_USE = 250
+_FAMILY_WORDS = 3
+_FITTING_STEPS = 40
 
 
 @dataclass(frozen=True)
@@ -42,10 +46,14 @@ class Training:
     # The terms that are most over-represented in toxic documents are the candidates.
     max_terms: int = 50_000
     # Their strengths are fitted on a sample of toxic documents, each reduced to its best candidates.
-    max_examples: int = 50_000
-    max_terms_per_example: int = 64
-    # A term keeps a strength only while it accounts for more than this many documents.
-    discount: float = 0.5
+    max_examples: int = 20_000
+    max_terms_per_example: int = 256
+    # The log odds against any one term being toxic, which its evidence must overcome. Terms that a text
+    # keeps using are far fewer, so fewer of them can look toxic by accident.
+    scepticism: float = 9.0
+    scepticism_if_recurring: float = 4.0
+    # How far other terms in a document explain it away. At 1, insults that come together would oust one another.
+    rivalry: float = 0.12
 
 
 @dataclass(frozen=True)
@@ -108,25 +116,32 @@ def _scores(restored: pa.Array, model: ToxicityModel) -> np.ndarray:
     return 1 - (1 - model.background) * np.exp(harmless)
 
 
-def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all terms, a row of them per word, and the words that bound each text."""
+def _terms(restored: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and the hash of a term in it, once; with ``among``, at least those of these terms."""
     data, bounds = raw_bytes(restored)
     starts, ends = spans_of(is_between(data, "a", "z") | (data >= 0x80), bounds)
-    words = span_hashes(data, starts, ends)
-    terms = np.repeat(words[:, None], 1 + len(_STEM_BYTES), axis=1)
-    for column, size in enumerate(_STEM_BYTES, start=1):
-        longer = np.flatnonzero(ends - starts > size)
-        terms[longer, column] = ~span_hashes(data, starts[longer], starts[longer] + size)
-    return terms.view(np.int64), np.searchsorted(starts, bounds)
+    words_in = np.diff(np.searchsorted(starts, bounds))
+    stemmed = [np.flatnonzero(ends - starts > size) for size in _STEM_BYTES]
+    stems = (~span_hashes(data, starts[words], starts[words] + size) for words, size in zip(stemmed, _STEM_BYTES))
+    hashes = np.concatenate([span_hashes(data, starts, ends), *stems]).view(np.int64) & ~1
+    row_of = np.repeat(np.arange(len(restored)), words_in)
+    rows = np.concatenate([row_of, *(row_of[words] for words in stemmed)])
+    if among is not None:
+        wanted = pc.indices_nonzero(pc.is_in(hashes, pa.array(among & ~1))).to_numpy()
+        hashes, rows = hashes[wanted], rows[wanted]
+
+    coded = pa.array(hashes).dictionary_encode()
+    pairs, uses = np.unique(rows << 32 | coded.indices.to_numpy(), return_counts=True)
+    rows, terms = pairs >> 32, coded.dictionary.to_numpy()[pairs & 0xFFFFFFFF]
+    kept_up = (uses > 1) & (uses * _WORDS_PER_USE >= words_in[rows])
+    return np.concatenate([rows, rows[kept_up]]), np.concatenate([terms, terms[kept_up] | 1])
 
 
 def _known_terms(restored: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a text and the index of a known term in it, once, sorted."""
-    terms, bounds = _terms(restored)
-    indexes = pc.index_in(terms.ravel(), pa.array(known))
-    words = pc.indices_nonzero(indexes.is_valid()).to_numpy().astype(np.int64) // terms.shape[1]
-    rows = np.searchsorted(bounds, words, side="right") - 1
-    return np.divmod(sorted_distinct(rows << 32 | indexes.drop_null().to_numpy()), 2**32)
+    rows, terms = _terms(restored, known)
+    indexes = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
+    return np.divmod(np.sort((rows << 32 | indexes)[indexes >= 0]), 2**32)
 
 
 def _candidate_terms(labelled: DataFrame, costs: np.ndarray, base_rate: float, training: Training) -> pa.Table:
@@ -136,12 +151,11 @@ def _candidate_terms(labelled: DataFrame, costs: np.ndarray, base_rate: float, t
     def count(batches: Batches) -> Batches:
         decoder = Decoder(shared.value)
         for block in text_blocks(batches):
-            terms, bounds = _terms(decoder.restore(block["text"]))
-            each = [sorted_distinct(terms[start:end].ravel()) for start, end in zip(bounds, bounds[1:])]
-            toxic = np.repeat(block["toxic"].to_numpy(zero_copy_only=False), [len(found) for found in each])
-            distinct, counts = np.unique(all_terms := np.concatenate(each), return_counts=True)
-            in_toxic = np.bincount(np.searchsorted(distinct, all_terms[toxic]), minlength=len(distinct))
-            yield pa.record_batch({"term": distinct, "toxic": in_toxic, "all": counts})
+            rows, terms = _terms(decoder.restore(block["text"]))
+            coded, toxic = pa.array(terms).dictionary_encode(), block["toxic"].to_numpy(zero_copy_only=False)[rows]
+            codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
+            in_toxic, in_all = np.bincount(codes[toxic], minlength=distinct), np.bincount(codes, minlength=distinct)
+            yield pa.record_batch({"term": coded.dictionary, "toxic": in_toxic, "all": in_all})
 
     counts = map_batches(labelled, count, "term long, toxic long, all long")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
@@ -151,7 +165,10 @@ def _candidate_terms(labelled: DataFrame, costs: np.ndarray, base_rate: float, t
 
 
 def _examples(toxic: DataFrame, costs: np.ndarray, terms: np.ndarray, training: Training) -> pa.ChunkedArray:
-    """For each sampled toxic document, the indexes of the best candidate terms in it."""
+    """For each sampled toxic document, the indexes of the best candidate terms in it.
+
+    Copies are not separate evidence. Texts with the same smallest shingle hash, as most near copies have, count once.
+    """
     shared = toxic.sparkSession.sparkContext.broadcast((costs, terms))
 
     def reduce_to_terms(batches: Batches) -> Batches:
@@ -159,28 +176,31 @@ def _examples(toxic: DataFrame, costs: np.ndarray, terms: np.ndarray, training:
         for block in text_blocks(batches):
             rows, found = _known_terms(decoder.restore(block["text"]), shared.value[1])
             lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(block) + 1)), found.astype(np.int32))
-            yield pa.record_batch({"text_hash": block["text_hash"], "terms": lists})
+            families = np.array([shingles[:1].sum() for shingles in shingle_sets(block["text"], _FAMILY_WORDS)])
+            yield pa.record_batch({"family": families.view(np.int64), "terms": lists})
 
-    reduced = map_batches(toxic, reduce_to_terms, "text_hash long, terms array<int>")
-    distinct = reduced.withColumn("terms", F.slice("terms", 1, training.max_terms_per_example)).distinct()
-    return distinct.orderBy("text_hash").limit(training.max_examples).toArrow()["terms"]
+    reduced = map_batches(toxic, reduce_to_terms, "family long, terms array<int>")
+    distinct = reduced.groupBy("family").agg(F.min(F.slice("terms", 1, training.max_terms_per_example)).alias("terms"))
+    return distinct.orderBy("family").limit(training.max_examples).toArrow()["terms"]
 
 
 def _fit_strengths(
     examples: pa.ChunkedArray, candidates: pa.Table, base_rate: float, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation: share the blame for each toxic example among its terms and the background.
+    """A term's strength is the share of toxic documents among its own, times the belief that this is no accident.
 
-    Clean documents blame nothing, so they enter only through the counts. A term that merely keeps
-    company with real insults gets ever less blame, and the discount then removes it.
+    The beliefs are found together by mean-field steps. A term gains from the toxic examples that the
+    others leave unexplained, and loses from the clean documents that have it, which need only be counted.
     """
     example, term = pc.list_parent_indices(examples).to_numpy(), pc.list_flatten(examples).to_numpy()
     toxic, total = candidates["toxic"].to_numpy(), candidates["all"].to_numpy()
-    sampled = np.bincount(term, minlength=len(toxic))
-    strengths, background = toxic / (total + 1), base_rate / 2
-    for _ in range(_EM_STEPS):
-        chance = 1 - (1 - background) * np.exp(np.bincount(example, np.log1p(-strengths[term]), len(examples)))
-        blame = np.bincount(term, strengths[term] / chance[example], len(toxic))
-        strengths = np.maximum(blame - training.discount, 0) / np.maximum(sampled, 1) * toxic / (total + 1)
-        background = max(base_rate * float(np.mean(background / chance)), 1e-6)
-    return strengths, background
+    share, belief = toxic / (total + 1), np.zeros(len(toxic))
+    loss = -(total - toxic) * np.log1p(-share) * np.bincount(term, minlength=len(toxic)) / toxic
+    loss += np.where(candidates["term"].to_numpy() & 1, training.scepticism_if_recurring, training.scepticism)
+    for _ in range(_FITTING_STEPS):
+        own = np.log1p(-belief * share)[term]
+        harmless = np.bincount(example, own, len(examples))
+        without = (1 - base_rate) * np.exp(training.rivalry * (harmless[example] - own))
+        gain = np.bincount(term, np.log1p(without * share[term] / (1 - without)), len(toxic))
+        belief += 0.3 * ((1 + np.tanh((gain - loss) / 2)) / 2 - belief)
+    return np.where(belief > 0.01, belief * share, 0), base_rate * float(np.exp(harmless).mean())

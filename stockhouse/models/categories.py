@@ -1,22 +1,24 @@
 """Guessing a product's category from its name, brand and price."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.dimensions import catalogue
 from stockhouse.functions.text import or_default, terms
+from stockhouse.operators.changes import numbered
+from stockhouse.operators.joins import lookup
 from stockhouse.schemas import PRODUCT_ATTRIBUTES
-from stockhouse.sources.scratch import materialize
+from stockhouse.sources.scratch import materialize, materialize_measuring
 
 # Every fifth labelled version is held out, to measure the model on rows that it has not seen.
 HOLD_OUT_EVERY = 5
 
-# The model goes to every task. Hashing the clues bounds its weights, per category and in all.
-MAX_FEATURES = 2**16
-MAX_WEIGHTS = 2**22
+# Clues are hashed into this many features. The model, which goes to every task, has a weight for each in each category.
+HASH_WIDTH = 2**16
+MAX_WEIGHTS = 2**25
 
 
 def _clues() -> Column:
@@ -27,8 +29,11 @@ def _clues() -> Column:
     return F.concat(terms(F.lower(or_default(F.col("product_name"), ""))), labelled)
 
 
-def predict_categories(products: DataFrame) -> DataFrame:
-    """Every catalogue product with its ``split``, and the category that naive Bayes finds most likely."""
+def predict_categories(products: DataFrame, hash_width: int = HASH_WIDTH, max_weights: int = MAX_WEIGHTS) -> DataFrame:
+    """Every catalogue product with its ``split``, and the category that naive Bayes finds most likely.
+
+    If the categories times ``hash_width`` exceed ``max_weights``, the caller must change one of the two.
+    """
     split = (
         F.when(F.col("category").isNull(), "unlabelled")
         .when(F.col("pk_id") % HOLD_OUT_EVERY == 0, "test")
@@ -39,18 +44,21 @@ def predict_categories(products: DataFrame) -> DataFrame:
         catalogue(products, *PRODUCT_ATTRIBUTES).withColumn("split", split).select(*known, _clues().alias("clues"))
     )
     training = rows.where(F.col("split") == "train")
-    if training.isEmpty():
+    labels, found = materialize_measuring(numbered(training.select("category").distinct(), "label"), count=F.count("*"))
+    if found["count"] * hash_width > max_weights:
+        raise ValueError(f"{found['count']} categories need a smaller hash_width or a larger max_weights")
+    if not found["count"]:
         nothing = F.lit(None)
         return rows.select(
             *known, nothing.cast("string").alias("predicted_category"), nothing.cast("double").alias("confidence")
         )
 
-    labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels.labels))
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=features, binary=True)
-    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(labels.transform(training)))
-    return model.transform(hashing.transform(rows)).select(
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=hash_width, binary=True)
+    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(lookup(training, labels, ["category"], "inner")))
+    predicted = model.transform(hashing.transform(rows)).select(
         *known,
-        F.get(F.lit(labels.labels), F.col("prediction").cast("int")).alias("predicted_category"),
+        F.col("prediction").cast("bigint").alias("label"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+    names = labels.withColumnRenamed("category", "predicted_category")
+    return lookup(predicted, names, ["label"]).select(*known, "predicted_category", "confidence")

@@ -2,14 +2,14 @@
 
 Weeks are counted backwards: week 0 is the seven days from the cut-off and week 1 the seven before it.
 The example for week ``n`` has features from the weeks before ``n`` only. Models learn from the
-examples of the last few past weeks and are applied to week 0, whose outcome they never see.
+examples of all past weeks and are applied to week 0, whose outcome they never see.
 """
 
 from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse import change_log
@@ -20,46 +20,48 @@ from stockhouse.operators.timeline import following
 from stockhouse.schemas import LOW_STOCK, PAIR
 from stockhouse.sources.scratch import materialize_measuring
 
-TRAINING_WEEKS = 3
+# By default an example's features describe this many weeks before it.
 LOOKBACK_WEEKS = 8
 
 _WEEK = timedelta(days=7)
-_OPENING_WEEK = TRAINING_WEEKS + LOOKBACK_WEEKS + 1
 _MEDIAN_FITS = 3
 _SMALLEST_ERROR = 0.05
 
 
 def _weekly_changes(log: DataFrame, cutoff: datetime) -> DataFrame:
-    """The changes with their ``week`` and whether each ``closes_week``; all old weeks count as one."""
-    _, changes = change_log.in_order(
-        change_log.before(log, cutoff + _WEEK),
-        since=cutoff - (_OPENING_WEEK - 1) * _WEEK,
-        next_change=following(F.col("changed_at")),
-    )
+    """The changes with their ``week`` and whether each ``closes_week``."""
+    _, changes = change_log.in_order(change_log.before(log, cutoff + _WEEK), next_change=following(F.col("changed_at")))
     last_instant = moment(cutoff + _WEEK - timedelta(microseconds=1))
     week, next_week = (whole_units(F.col(time), last_instant, _WEEK) for time in ("changed_at", "next_change"))
-    return changes.withColumns(
-        {"week": F.least(week, F.lit(_OPENING_WEEK)), "closes_week": ~week.eqNullSafe(next_week)}
-    )
+    return changes.withColumns({"week": week, "closes_week": ~week.eqNullSafe(next_week)})
+
 
+def _examples(changes: DataFrame, keys: list[str], lookback_weeks: int, /, **figures: Column) -> DataFrame:
+    """One row per key and ``week`` after the key's first, idle weeks included.
 
-def _examples(changes: DataFrame, keys: list[str], /, **figures: Column) -> DataFrame:
-    """One row per key and target ``week`` that has a past, with an array per figure that is indexed by week."""
-    weekly = changes.groupBy(*keys, "week").agg(*aliased(figures))
-    by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct(*figures))))
-    histories = weekly.groupBy(*keys).agg(by_week.alias("by_week"), F.max("week").alias("oldest"))
-    gapless = histories.withColumn("weeks", F.array(*(F.col("by_week")[week] for week in range(_OPENING_WEEK + 1))))
-    arrays = gapless.select(*keys, "oldest", *(F.col("weeks")[name].alias(name) for name in figures))
-    targets = arrays.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
-    return targets.where(F.col("oldest") > F.col("week"))
+    ``weeks`` holds the figures of that week and of the lookback before it, and ``last_active`` those of
+    the latest earlier week with any change, however long ago.
+    """
+    if lookback_weeks < 1:
+        raise ValueError("features need at least one week")
+    in_time, week = Window.partitionBy(*keys).orderBy(F.desc("week")), F.col("week")
+    weekly = changes.groupBy(*keys, "week").agg(F.struct(*aliased(figures)).alias("figures"))
+    spans = weekly.withColumn("until", F.lead(week + 1, default=0).over(in_time))
+    gapless = spans.select(*keys, "figures", F.posexplode(F.sequence(week, "until")).alias("idle", "week"))
+    own = F.when(F.col("idle") == 0, F.col("figures"))
+    described = gapless.withColumns({
+        "weeks": F.array(own, *(F.lag(own, back).over(in_time) for back in range(1, lookback_weeks + 1))),
+        "last_active": F.last(own, ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+    })
+    return described.where(F.isnotnull("last_active"))
 
 
 def _figure(name: str, weeks_back: int) -> Column:
-    return F.get(name, F.col("week") + weeks_back)
+    return F.col("weeks")[weeks_back][name]
 
 
-def _recent_log_units() -> list[Column]:
-    return [F.log1p(F.coalesce(_figure("units", back), F.lit(0))) for back in range(1, LOOKBACK_WEEKS + 1)]
+def _recent_log_units(lookback_weeks: int) -> list[Column]:
+    return [F.log1p(F.coalesce(_figure("units", back), F.lit(0))) for back in range(1, lookback_weeks + 1)]
 
 
 def _learn_score(family: str, examples: DataFrame, weight: Column) -> Column:
@@ -79,17 +81,18 @@ def _learn_median(examples: DataFrame) -> Column:
     return score
 
 
-def forecast_outflow(log: DataFrame, cutoff: datetime) -> DataFrame:
+def forecast_outflow(log: DataFrame, cutoff: datetime, lookback_weeks: int = LOOKBACK_WEEKS) -> DataFrame:
     """Each product's forecast and actual outflow in the week from the cut-off, beside last week's.
 
-    A linear model on the log scale weighs the last two weeks and all recent weeks in order of size,
+    A linear model on the log scale weighs the last two weeks and the ``lookback_weeks`` in order of size,
     which lets it discount both idle weeks and mistyped levels.
     """
-    recent = _recent_log_units()
+    recent = _recent_log_units(lookback_weeks)
+    weeks = _examples(_weekly_changes(log, cutoff), ["product_id"], lookback_weeks, units=F.sum(change_log.outflow()))
     actual = F.coalesce(_figure("units", 0), F.lit(0))
     is_past = F.col("week") > 0
     examples, found = materialize_measuring(
-        _examples(_weekly_changes(log, cutoff), ["product_id"], units=F.sum(change_log.outflow())).select(
+        weeks.select(
             "product_id",
             "week",
             F.coalesce(_figure("units", 1), F.lit(0)).alias("last_week_units"),
@@ -118,24 +121,30 @@ def forecast_errors(forecasts: DataFrame) -> dict:
     )
 
 
-def low_stock_risk(log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK) -> DataFrame:
-    """For each pair that is not low at the cut-off: the probability that it will be within a week."""
+def low_stock_risk(
+    log: DataFrame, cutoff: datetime, threshold: int = LOW_STOCK, lookback_weeks: int = LOOKBACK_WEEKS
+) -> DataFrame:
+    """For each pair that is not low at the cut-off: the probability that it will be within a week.
+
+    The model weighs the pair's level against its demand and shortages in the last ``lookback_weeks``.
+    """
     examples = _examples(
         _weekly_changes(log, cutoff),
         PAIR,
+        lookback_weeks,
         units=F.sum(change_log.outflow()),
         changes=F.count_if("is_first_copy"),
         lowest=F.min(LEVEL),
         closing=F.max(F.when(F.col("closes_week"), F.col(LEVEL))),
     )
-    past = range(1, LOOKBACK_WEEKS + 1)
-    level = F.coalesce(*(_figure("closing", back) for back in range(1, _OPENING_WEEK + 1)))
+    past = range(1, lookback_weeks + 1)
+    level = F.col("last_active.closing")
     low_weeks = sum(F.when(_figure("lowest", back) < threshold, 1).otherwise(0) for back in past)
     described = examples.withColumn("stock_level", level).where(F.col("stock_level") >= threshold).withColumns(
         {
             "went_low": F.coalesce(_figure("lowest", 0) < threshold, F.lit(False)),
             "margin": F.log1p(F.col("stock_level") - threshold),
-            "demand": sum(_recent_log_units()) / LOOKBACK_WEEKS,
+            "demand": sum(_recent_log_units(lookback_weeks)) / lookback_weeks,
             "activity": F.log1p(sum(F.coalesce(_figure("changes", back), F.lit(0)) for back in past)),
             "shortages": F.log1p(low_weeks),
             "floor": F.log1p(F.greatest(F.least("stock_level", *(_figure("lowest", back) for back in past)), F.lit(0))),

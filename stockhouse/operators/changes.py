@@ -114,15 +114,17 @@ def supersede(
     return closed.unionByName(labelled(opened, INSERTED), allowMissingColumns=True)
 
 
-def with_new_keys(rows: DataFrame, column: str, taken: DataFrame) -> DataFrame:
-    """Number the rows consecutively in ``column``, from above every key in the one column of ``taken``.
-
-    The rows are stored first, so every task and retry sees the same numbers.
-    """
+def numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Number the rows from 0 in ``column``. They are stored first, so every task and retry sees the same numbers."""
     stored, found = materialize_measuring(rows.withColumn("_id", F.monotonically_increasing_id()), rows=F.count("*"))
-    numbered = Timeline.fit(stored, [], ["_id"], found["rows"]).scan(stored, _number=running_sum(F.lit(1)))
+    counted = Timeline.fit(stored, [], ["_id"], found["rows"]).scan(stored, _number=running_sum(F.lit(1)))
+    return counted.select((F.col("_number") - 1).alias(column), *rows.columns)
+
+
+def with_new_keys(rows: DataFrame, column: str, taken: DataFrame) -> DataFrame:
+    """Number the rows consecutively in ``column``, from above every key in the one column of ``taken``."""
     highest = taken.agg(F.greatest(F.max(taken.columns[0]), F.lit(0))).scalar()
-    return numbered.select((highest + F.col("_number")).alias(column), *rows.columns)
+    return numbered(rows, column).withColumn(column, highest + 1 + F.col(column))
 
 
 def validity(next_start: Column, open_end: datetime | None) -> dict[str, Column]:

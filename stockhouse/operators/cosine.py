@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of sparse unit vectors, without comparing all pairs.
+"""Nearest neighbours of sparse unit vectors, without comparing all pairs.
 
 Terms are ordered rarest first, and an item's *reach* at a term is the squared weight it has from
 there on. Two items whose first shared term gives them reaches ``r`` and ``s`` have a cosine of at
@@ -8,22 +8,29 @@ A term that still has a crowd of items is not expanded into pairs. Among the ite
 of terms in the same proportions, those with most weight on it beat all others as a neighbour through
 that set. So each item meets only the few leaders of each of its sets. Of two similar items, one has
 at least the minimum as its reach on their shared set, so only such items need to be leaders.
+
+All of this is exact. Only an item with too many crowded terms to list their sets gets its candidates
+from hashed bands instead, which miss a few neighbours but keep the work linear.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse.operators.groups import top_per_key
-from stockhouse.operators.joins import lookup, pairs_with, tiled_join, with_keys_in, without_keys_in
+from stockhouse.operators.joins import lookup, pairs_with, with_keys_in, without_keys_in
 from stockhouse.sources.scratch import materialize, materialize_measuring
 
 # Terms with more candidates than this are crowded.
 CROWD = 256
 
-# Items with more terms than this from their first crowded one on have too many sets to list. They
-# are compared with all the candidates of their crowded terms instead.
+# Items with more terms than this from their first crowded one on have too many sets to list.
 MAX_SET_TERMS = 12
 
+# Each band hashes an item to its first one, two and more sampled terms, and it meets a few leaders of each bucket.
+_BANDS = 48
+_BAND_DEPTHS = (1, 2, 3, 5)
+_BUCKET_LEADERS = 2
+
 _TOLERANCE = 1e-9
 
 
@@ -104,8 +111,30 @@ def _crowd_candidates(
     candidates = _within_reach(met, bound)
     if not found["long"]:
         return candidates
-    with_long = tiled_join(dense.join(tails.where(~is_short), "item", "left_semi"), _as_other(dense), "term")
-    return candidates.union(_within_reach(with_long, bound))
+    return candidates.union(_band_candidates(tails.withColumn("is_long", ~is_short)))
+
+
+def _band_candidates(items: DataFrame) -> DataFrame:
+    """Candidates for the pairs with a long item, a fixed number per item at most.
+
+    Each draw picks one term, in proportion to its squared weight, by a race that is the same for all
+    items, so similar items often pick alike (Moulton and Jiang, "Maximally consistent sampling", 2018).
+    """
+
+    def drawn(number: Column) -> Column:
+        def arrival(entry: Column) -> Column:
+            uniform = (F.shiftrightunsigned(F.xxhash64(entry["term"], "band", number), 11) + 0.5) / 2.0**53
+            return F.struct((-F.log(uniform) / entry["weight"] ** 2).alias("time"), entry["term"].alias("term"))
+
+        return F.array_min(F.transform("terms", arrival))["term"]
+
+    banded = items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    sampled = banded.withColumn("draws", F.transform(F.sequence(F.lit(1), F.lit(max(_BAND_DEPTHS))), drawn))
+    keys = F.array(*(F.xxhash64("band", F.slice("draws", 1, depth)) for depth in _BAND_DEPTHS))
+    buckets = materialize(sampled.select("item", "is_long", F.explode(keys).alias("bucket")))
+    leaders = top_per_key(buckets, ["bucket", "is_long"], [F.xxhash64("bucket", "item")], _BUCKET_LEADERS)
+    leaders = leaders.select("bucket", F.col("item").alias("other"), F.col("is_long").alias("other_is_long"))
+    return lookup(buckets, leaders, ["bucket"], "inner", F.col("is_long") | F.col("other_is_long")).select("item", "other")
 
 
 def _term_sets(items: DataFrame, least_reach: float) -> DataFrame:

@@ -11,6 +11,7 @@ from stockhouse.operators.timeline import Timeline, latest, running_sum, total
 from stockhouse.session import shuffle_partitions
 from stockhouse.sources.scratch import materialize
 
+_COPIES_IN_PLACE = 100
 _COPIES_PER_BLOCK = 100_000
 
 
@@ -40,13 +41,14 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Replace each row by as many as its ``copies`` column says, spreading large counts over tasks."""
+    """Replace each row by as many as its ``copies`` column says. Only rows with many copies are spread over tasks."""
     count = F.col(copies)
     offsets = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_BLOCK))
-    blocks = rows.where(count > 0).withColumn("_offset", F.explode(offsets))
+    blocks = rows.where(count > _COPIES_IN_PLACE).withColumn("_offset", F.explode(offsets))
     spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-    block = F.sequence(F.lit(1), F.least(count - F.col("_offset"), F.lit(_COPIES_PER_BLOCK)))
-    return spread.withColumn("_copy", F.explode(block)).drop(copies, "_offset", "_copy")
+    spread = spread.withColumn(copies, F.least(count - F.col("_offset"), F.lit(_COPIES_PER_BLOCK))).drop("_offset")
+    placed = rows.where(count.between(1, _COPIES_IN_PLACE)).union(spread)
+    return placed.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).drop(copies, "_copy")
 
 
 def with_median(timeline: Timeline, rows: DataFrame, value: str, name: str) -> DataFrame:

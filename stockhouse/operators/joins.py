@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockhouse.functions.times import epoch_micros
 from stockhouse.operators.timeline import Timeline, latest
-from stockhouse.session import shuffle_partitions
+from stockhouse.session import estimated_bytes, shuffle_partitions
 from stockhouse.sources.scratch import materialize
 
 _ROWS_PER_TILE = 1000
@@ -62,16 +62,12 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     table. If the table is large, and far larger than ``wanted``, one scan cuts it down beforehand.
     """
     large = int(table.sparkSession.conf.get(NARROW_ABOVE_BYTES, str(_DEFAULT_NARROW_ABOVE_BYTES)))
-    size = _estimated_bytes(table)
-    if size <= large or size < _NARROW_RATIO * _estimated_bytes(wanted):
+    size = estimated_bytes(table)
+    if size <= large or size < _NARROW_RATIO * estimated_bytes(wanted):
         return table
     return materialize(with_keys_in(table, wanted, wanted.columns))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def pairs_with(candidates: DataFrame, items: DataFrame, value: str) -> DataFrame:
     """Each candidate pair once, as ``item < other``, with both items' ``item_VALUE`` and ``other_VALUE``."""
     ordered = candidates.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))

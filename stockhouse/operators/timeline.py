@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockhouse.functions.columns import with_columns_once
 from stockhouse.session import shuffle_partitions
+from stockhouse.sources.scratch import materialize
 
 # Session setting: no key is cut into slices smaller than this many rows.
 MIN_SLICE_ROWS = "spark.stockhouse.minSliceRows"
@@ -210,7 +210,7 @@ class Timeline:
 
     def is_heavy(self) -> Column:
         """Whether a row from ``partition`` or ``scan`` belongs to a heavy key."""
-        return F.col(_FIRST_SLICE).isNotNull() if self.has_heavy_keys else F.lit(False)
+        return F.col(_SLICE).isNotNull() if self.has_heavy_keys else F.lit(False)
 
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice needs from the other slices of its key, per measure."""
@@ -228,20 +228,24 @@ class Timeline:
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number the slice of each heavy key's row, by a binary search unrolled into projections.
 
-        Each step uses the one before twice, so the optimizer must not inline them: that would double the
-        expression with every step.
+        Those rows are stored. A filter on ``is_heavy`` then drops the other branch of the union from the
+        plan, so carries and medians never read the input again.
         """
         if not self.has_heavy_keys or _SLICE in rows.columns:
             return rows
+        same_key = _key(self.keys) == F.col("_key")
         if self.keys:
-            rows = rows.join(F.broadcast(self.cuts), _key(self.keys) == F.col("_key"), "left").drop("_key")
+            heavy = rows.join(F.broadcast(self.cuts), same_key).drop("_key")
         else:
-            rows = rows.withColumns({name: self.cuts.select(name).scalar() for name in (_FIRST_SLICE, "_cuts")})
-        rows, passed, position = rows.withColumn("_passed", F.lit(0)), F.col("_passed"), F.struct(*self.order)
+            heavy = rows.withColumns({name: self.cuts.select(name).scalar() for name in (_FIRST_SLICE, "_cuts")})
+        heavy, passed, position = heavy.withColumn("_passed", F.lit(0)), F.col("_passed"), F.struct(*self.order)
         for power in reversed(range(self.most_cuts.bit_length())):
             passes_more = F.get("_cuts", passed + (2**power - 1)) <= position
-            rows = rows.withColumn("_passed", passed + F.when(passes_more, 2**power).otherwise(0))
-        return with_columns_once(rows, {_SLICE: F.col(_FIRST_SLICE) + passed}).drop("_cuts", "_passed")
+            heavy = heavy.withColumn("_passed", passed + F.when(passes_more, 2**power).otherwise(0))
+        sliced = materialize(heavy.select(*rows.columns, (F.col(_FIRST_SLICE) + passed).alias(_SLICE)))
+        if not self.keys:
+            return sliced
+        return sliced.unionByName(rows.join(F.broadcast(self.cuts), same_key, "left_anti"), allowMissingColumns=True)
 
 
 def _key(keys: Sequence[str]) -> Column:

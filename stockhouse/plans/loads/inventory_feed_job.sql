@@ -1,6 +1,2 @@
--- uses: newest_counts, scd2_warehouses
-WITH obstacles AS (SELECT * FROM newest_counts WHERE problem IS NOT NULL)
-SELECT * EXCLUDE (warehouse_id_pk, action) FROM scd2_warehouses WHERE NOT EXISTS (FROM obstacles)
-UNION ALL
-SELECT warehouse_id, warehouse_name, start_date, strftime(end_date, '%Y-%m-%d %H:%M:%S.%f'), is_current
-FROM dim_warehouses WHERE EXISTS (FROM obstacles)
+-- uses: scd2_warehouses
+SELECT * EXCLUDE (action) FROM scd2_warehouses

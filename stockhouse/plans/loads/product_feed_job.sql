@@ -1,5 +1,2 @@
--- uses: newest_products, scd2_products
-WITH obstacles AS (SELECT * FROM newest_products WHERE problem IS NOT NULL OR base_price IS NULL)
-SELECT * EXCLUDE (pk_id, action) FROM scd2_products WHERE NOT EXISTS (FROM obstacles)
-UNION ALL
-SELECT * EXCLUDE (pk_id) FROM dim_products_history WHERE EXISTS (FROM obstacles)
+-- uses: scd2_products
+SELECT * EXCLUDE (action) FROM scd2_products

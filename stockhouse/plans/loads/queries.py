@@ -1,19 +1,16 @@
 """The feed loads, run on the archived deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockhouse.functions.times import moment
 from stockhouse.jobs.deliveries import catch_up_staging, load_delivery, scan_deliveries
 from stockhouse.jobs.refresh import Refresh
-from stockhouse.plans.dates import CLOCK, NEW_YEAR, PROFILES_DUE
+from stockhouse.plans.dates import CLOCK, PROFILES_DUE
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.session import run_together
 from stockhouse.sources.archive import newest_delivery, redeliver, restore
-from stockhouse.sources.database import Database
 from stockhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed, check_deliveries, parse
 from stockhouse.sources.warehouse import Warehouse, read_table
-from stockhouse.streaming.feed_watch import replay_archive
+from stockhouse.streaming.feed_watch import land_archive, replay_archive, watch_feed
 
 
 def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +60,9 @@ def product_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse history after watching every inventory delivery arrive."""
+    """The warehouse history after every inventory delivery has landed in a folder that a stream follows."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    replay_archive(warehouse, INVENTORY_FEED)
+    land_archive(warehouse, INVENTORY_FEED)
     return _warehouse_history(warehouse)
 
 
@@ -78,15 +75,18 @@ def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.account()
 
 
-def database_table_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current product versions, read back from a database that got the history in two loads."""
-    database = Database.from_session(spark, or_in_process=True)
-    history = read_table(spark, data_dir, "dim_products_history")
-    is_old = F.col("start_date") < moment(NEW_YEAR)
-    for load in (history.where(is_old), history.where(~is_old)):
-        database.append(load, "dim_products_history", key="pk_id")
-    columns = ["pk_id", "product_id", "product_name", "base_price", "start_date"]
-    return database.read("dim_products_history", "pk_id", columns, where=F.col("is_current"))
+def feed_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load reports of a drill in which every other poll fails and the oldest product delivery comes last."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    for path in redeliver(warehouse.read(PRODUCT_FEED.archive), PRODUCT_FEED.file_name, delayed=1):
+        watch_feed(warehouse, PRODUCT_FEED, path, look=_storage_outage).awaitTermination()
+        watch_feed(warehouse, PRODUCT_FEED, path).awaitTermination()
+    columns, effects = ("columns_found", "missing_columns", "unknown_columns"), ("rows_staged", "rows_closed", "rows_inserted")
+    return warehouse.read("delivery_ledger").select("modified_at", "verdict", "records", *columns, *effects)
+
+
+def _storage_outage(spark: SparkSession, path: str) -> None:
+    raise OSError(f"drill: the store of {path} does not answer")
 
 
 def _scan(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -1,6 +1,7 @@
 """Dry runs of the feed loads, step by step, to see why a delivery does or does not add a version.
 
-They use the good records of the newest delivery, whatever its verdict, and store nothing.
+They store nothing. The single steps use the good records of the newest delivery whatever its verdict,
+while the previews of the whole load, like the load, change nothing unless the verdict allows it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from stockhouse.operators.joins import with_keys_in
 from stockhouse.plans.dates import CLOCK
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.archive import newest_delivery
-from stockhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed, parse
-from stockhouse.sources.warehouse import CURRENT, Warehouse, read_table
+from stockhouse.sources.feeds import INVENTORY_FEED, LOAD, PRODUCT_FEED, Feed, delivery_checks, parse
+from stockhouse.sources.scratch import materialize_measuring
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.warehouse import Warehouse, read_table
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +72,10 @@ def expire_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product history as the load would leave it, each row marked kept, closed or inserted."""
+    """The product history as the load would leave it, without keys, each row marked kept, closed or inserted."""
     history = _products(spark, data_dir)
-    successors = versioning.product_successors(_records(spark, data_dir, PRODUCT_FEED), history)
-    return PRODUCT.advance(history, successors, CLOCK)
+    successors = versioning.product_successors(_loaded_records(spark, data_dir, PRODUCT_FEED), history)
+    return PRODUCT.advance(history, successors, CLOCK).drop(PRODUCT.surrogate_key)
 
 
 def agg_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,15 +101,26 @@ def changed_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse history as the load would leave it, each row marked kept, closed or inserted."""
+    """The warehouse history as the load would leave it, without keys, each row marked kept, closed or inserted."""
     history = read_table(spark, data_dir, WAREHOUSE.table)
-    return with_end_as_text(WAREHOUSE.advance(history, changed_warehouses(spark, data_dir), CLOCK))
+    successors = versioning.changed_warehouses(_loaded_records(spark, data_dir, INVENTORY_FEED), history)
+    return with_end_as_text(WAREHOUSE.advance(history, successors, CLOCK).drop(WAREHOUSE.surrogate_key))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRODUCT.table)
 
 
+def _parsed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return parse(newest_delivery(read_table(spark, data_dir, feed.archive)), feed)
+
+
 def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    parsed = parse(newest_delivery(read_table(spark, data_dir, feed.archive)), feed)
-    return parsed.where(F.col("problem").isNull()).select("record_id", *feed.columns)
+    return _parsed(spark, data_dir, feed).where(F.col("problem").isNull()).select("record_id", *feed.columns)
+
+
+def _loaded_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The records that would reach the history: all of them, or none."""
+    parsed = _parsed(spark, data_dir, feed).drop("header", "line")
+    records, checks = materialize_measuring(parsed, **delivery_checks(feed))
+    return records.where(F.lit(checks["verdict"] == LOAD)).select("record_id", *feed.columns)

@@ -1,4 +1,4 @@
-SELECT count(*) FILTER (is_new) AS new_rows, count(*) - new_rows AS skipped_rows,
-       strftime(coalesce(max(upload_date) FILTER (is_new), TIMESTAMP '2024-01-10') + INTERVAL 7 HOUR,
-                '%Y-%m-%d %H:%M:%S.%f +0700') AS cursor
-FROM (SELECT *, user_id IS NOT NULL AND upload_date > '2024-01-10' AS is_new FROM stg_userprofile)
+SELECT count(*) AS new_rows,
+       strftime(coalesce(max(upload_date), TIMESTAMP '2024-01-10') + INTERVAL 7 HOUR, '%Y-%m-%d %H:%M:%S.%f +0700') AS cursor
+FROM stg_userprofile
+WHERE upload_date > '2024-01-10'

@@ -10,7 +10,7 @@ from stockhouse.operators.changes import INSERTED, labelled
 from stockhouse.plans.dates import PROFILES_DUE
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import read_table, read_tables
-from stockhouse.streaming.profiles import probe
+from stockhouse.streaming.profiles import waiting_uploads
 
 _AFTER, _UNTIL = map(parse_utc, PROFILES_DUE)
 
@@ -23,7 +23,7 @@ def format_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many uploads wait past the cursor, and where loading them all would move it."""
-    return probe(read_table(spark, data_dir, "stg_userprofile"), _AFTER)
+    return waiting_uploads(read_table(spark, data_dir, "stg_userprofile"), _AFTER)
 
 
 def filter_time_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Failure notifications and the reports on the scheduler's runs."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from stockhouse.analytics import runs
 from stockhouse.functions.times import moment
 from stockhouse.jobs.failures import full_error_messages
-from stockhouse.sources.outbox import Outbox, log_sender
+from stockhouse.sources.outbox import ACCEPTED_STATUS, Outbox, Sender, log_sender
 from stockhouse.sources.warehouse import Warehouse, read_table
 from stockhouse.streaming.catalog import STREAMS
 from stockhouse.streaming.run_watch import STUCK
@@ -25,6 +26,15 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.messages.read()
 
 
+def notification_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt of every attempt in a drill that drains the full errors twice to an unreliable receiver."""
+    outbox = Outbox(Warehouse.temporary(spark))
+    outbox.offer(full_error_messages(read_table(spark, data_dir, "run_events")), "errors")
+    for cut_off in (("0", "1", "2", "3"), ()):
+        outbox.deliver(_drill_receiver(cut_off))
+    return outbox.receipts.read().drop("unsent_payload")
+
+
 def failure_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per failed run."""
     return STREAMS["failure-alerts"].backfill(Warehouse.temporary(spark), data_dir).read("failure_alerts")
@@ -55,3 +65,17 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causes of failures, by the wording of their errors."""
     return runs.signatures(read_table(spark, data_dir, "run_events"))
+
+
+def _drill_receiver(cut_off: tuple[str, ...]) -> Sender:
+    """A stand-in that gives no answer for ids with certain beginnings, and refuses empty and long texts."""
+
+    def receive(message_id: str, payload: str) -> tuple[int, str]:
+        if message_id.startswith(cut_off):
+            raise ConnectionError("connection lost")
+        body = json.loads(payload)["messages"][0]["text"]
+        if not body:
+            return 400, f"ข้อความว่าง: {message_id}"
+        return (413, f"too long: {len(body)}") if len(body) > 1000 else (ACCEPTED_STATUS, "")
+
+    return receive

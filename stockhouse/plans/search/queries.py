@@ -13,7 +13,10 @@ from stockhouse.sources.warehouse import Warehouse, read_table
 
 KEYWORD_SEARCHES = ["kettle", "organic tea", "500 ml", "compact kitchen", "café", "หม้อ", "100%"]
 MISSPELT_SEARCHES = ["ketle", "grocey", "orgnic noodels", "shampo", "kichen clasic", "elite cafe", "กะทะ"]
-MEANING_SEARCHES = ["pot", "soap", "trousers", "garden hoe", "กาต้มน้ำ", "น้ำผึ้ง", "เลื่อย"]
+MEANING_SEARCHES = [
+    *("pot", "soap", "trousers", "garden hoe", "kettles", "pants", "saucepan"),
+    *("กาต้มน้ำ", "กาต้มน้ำไฟฟ้า", "น้ำผึ้ง", "เลื่อย"),
+]
 
 
 def search_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:

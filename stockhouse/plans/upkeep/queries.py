@@ -1,16 +1,26 @@
 """The upkeep jobs, each returning what it stored."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockhouse.dimensions import PRODUCT, WAREHOUSE
+from stockhouse.functions.times import moment
 from stockhouse.jobs import history_upkeep, stock_upkeep
 from stockhouse.plans.dates import CLOCK, NEW_YEAR
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.schemas import PRODUCT_ATTRIBUTES
 from stockhouse.sources.feeds import PRODUCT_FEED, parse
-from stockhouse.sources.warehouse import Warehouse
+from stockhouse.sources.scratch import scratch_folder
+from stockhouse.sources.warehouse import Warehouse, read_table
 
 _RUN_KEY = f"upkeep/{CLOCK.isoformat()}"
 
+# When the first of two nightly upkeeps runs, and the times by which other systems write the two tables.
+FIRST_NIGHT = datetime(2024, 1, 29)
+_WRITTEN_AT = {"brz_inventory_cdc": "changed_at", "fct_inventory_history": "start_date"}
+
 
 def expire_unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history after closing the products that no delivery lists."""
@@ -64,3 +74,18 @@ def repoint_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log with last year thinned out."""
     return stock_upkeep.compact_log(Warehouse.temporary(spark, data_dir), NEW_YEAR, _RUN_KEY)
+
+
+def warehouse_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after two nightly upkeeps, between which other systems appended to it and to the log."""
+    source = str(scratch_folder(spark, "source"))
+    warehouse = Warehouse.temporary(spark, source)
+    for name in (PRODUCT.table, WAREHOUSE.table):
+        read_table(spark, data_dir, name).write.parquet(f"{source}/{name}.parquet")
+    for night in (FIRST_NIGHT, CLOCK):
+        for name, time in _WRITTEN_AT.items():
+            is_early = (F.col(time) < moment(FIRST_NIGHT)).eqNullSafe(True)
+            arrived = read_table(spark, data_dir, name).where(is_early if night == FIRST_NIGHT else ~is_early)
+            arrived.write.parquet(f"{source}/{name}.parquet", mode="append")
+        stock_upkeep.nightly_upkeep(warehouse, NEW_YEAR, f"upkeep/{night.isoformat()}")
+    return warehouse.read("fct_inventory_history")

@@ -56,24 +56,31 @@ SOURCE_TABLES = {
     "run_events": (
         "run_id string, job_name string, status string, error_message string, event_time timestamp_ntz"
     ),
+    "product_searches": "search_id bigint, searched_at timestamp_ntz, search_text string, opened_product_id string",
 }
 
-# Tables that start empty and are filled by this library.
+# Tables that start empty unless the source folder has them. All but the glossary are filled by this library.
 DERIVED_TABLES = {
     "outbox": "message_id string, recipient string, body string, payload string",
-    "outbox_receipts": "message_id string, sent boolean, error string",
+    "outbox_receipts": (
+        "message_id string, drain_no int, outcome string, status int, reason string, unsent_payload string"
+    ),
     "delivery_ledger": (
         "feed string, modified_at timestamp_ntz, run_key string, "
-        "records bigint, bad_records bigint, null_key_records bigint, verdict string"
+        "records bigint, bad_records bigint, null_key_records bigint, verdict string, "
+        "columns_found string, missing_columns string, unknown_columns string, "
+        "rows_staged bigint, rows_closed bigint, rows_inserted bigint"
     ),
     "rejected_records": f"feed string, {_RAW_RECORDS}, problem string",
     "rejected_profiles": f"{_USER}, start_date timestamp_ntz, source string",
     "rejected_changes": SOURCE_TABLES["brz_inventory_cdc"],
+    "fetched_profiles": f"{SOURCE_TABLES['stg_userprofile']}, cursor_at timestamp_ntz",
     "product_key_map": "dropped_pk_id bigint, kept_pk_id bigint",
     "product_source_history": f"{_PRODUCT}, base_price double, version_no int, {_VALIDITY}",
     "product_search_index": "product_id string, search_text string, last_updated timestamp_ntz",
     "search_conflicts": "product_id string, versions bigint, synced_at timestamp_ntz",
     "search_terms": "term string, product_id string, occurrences bigint, product_count bigint, weight double",
+    "search_glossary": "word string, meaning string",
     "word_vectors": "word string, vector array<float>",
     "product_embeddings": "product_id string, product_name string, fingerprint string, embedding array<float>",
     "active_product_sketches": "warehouse_id string, week_start date, log_rows bigint, sketch binary",
@@ -89,7 +96,8 @@ DERIVED_TABLES = {
         f"{_PAIR}, last_stock_check timestamp_ntz, counted_level bigint, "
         "cdc_id bigint, log_level bigint, difference bigint"
     ),
-    "count_check_backlog": f"{_PAIR}, moment timestamp_ntz, level bigint, cdc_id bigint",
+    "waiting_counts": f"{_PAIR}, moment timestamp_ntz, level bigint",
+    "recent_changes": f"{_PAIR}, moment timestamp_ntz, level bigint, cdc_id bigint",
     "failure_alerts": (
         "run_id string, job_name string, failed_at timestamp_ntz, short_run_id string, "
         "error_text string, truncated boolean, message string"

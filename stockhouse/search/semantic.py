@@ -2,34 +2,25 @@
 
 Texts become vectors, and a search returns the products whose vectors are closest to its own.
 Any ``Encoder`` can make the vectors. The built-in one needs no download: it learns from the
-catalogue which words belong to the same kind of product, and a glossary links the two languages.
+catalogue which words belong to the same kind of product, and from logged searches what shoppers
+call them. A word that shares no spelling with either, nor with the optional glossary, means nothing
+to it; that takes a pretrained model.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockhouse.dimensions import catalogue
 from stockhouse.operators.groups import top_per_key
-from stockhouse.operators.joins import lookup
-from stockhouse.search.glossary import THAI_TO_ENGLISH
 from stockhouse.search.keywords import HITS
+from stockhouse.search.word_vectors import embed, learn_word_vectors
 from stockhouse.sources.warehouse import Warehouse
 
-DIMENSIONS = 64
-
-# A word counts this much even if it says nothing about the kind of product, as colours do.
-_BASE_STRENGTH = 0.2
-# A word's kind of product counts this much beside the word itself.
-_TOPIC_WEIGHT = 0.7
-# Imagined uses outside any category, which keep a rare word from looking typical of one.
-_DOUBT = 2
-
 
 class Encoder(Protocol):
     """Turns texts into vectors. A new ``name`` makes every product be embedded again."""
@@ -42,30 +33,22 @@ class Encoder(Protocol):
 
 @dataclass(frozen=True)
 class CatalogueEncoder:
-    """Adds up word vectors learned from the catalogue by random indexing.
-
-    Every word and category has a fixed random direction. A word's vector is its own direction plus
-    those of the categories that it is used in, and it is longer the more it is tied to just one.
-    """
+    """Adds up word vectors learned from the warehouse's catalogue, ``product_searches`` and ``search_glossary``."""
 
     name: str
     word_vectors: DataFrame
-    glossary: Mapping[str, str]
 
     @classmethod
-    def train(
-        cls, warehouse: Warehouse, name: str, glossary: Mapping[str, str] = THAI_TO_ENGLISH
-    ) -> "CatalogueEncoder":
+    def train(cls, warehouse: Warehouse, name: str) -> "CatalogueEncoder":
         """Learn and store the word vectors, or load those stored under this name."""
         stored = warehouse.table("word_vectors")
         if stored.report(name) is None:
-            stored.rewrite(_word_vectors(warehouse.read("dim_products_history"), glossary), name)
-        return cls(name, stored.written(name), glossary)
+            sources = map(warehouse.read, ["dim_products_history", "product_searches", "search_glossary"])
+            stored.rewrite(learn_word_vectors(*sources), name)
+        return cls(name, stored.written(name))
 
     def encode(self, texts: DataFrame, key: str) -> DataFrame:
-        words = _with_words(texts, F.col("search_text"), self.glossary).select(key, "word")
-        known = lookup(words, self.word_vectors, ["word"], "inner")
-        return known.groupBy(key).agg(_vector_sum("vector").cast("array<float>").alias("embedding"))
+        return embed(texts, key, self.word_vectors)
 
 
 @dataclass(frozen=True)
@@ -100,7 +83,10 @@ def refresh_embeddings(warehouse: Warehouse, texts: DataFrame, encoder: Encoder,
 
 
 def semantic_search(embeddings: DataFrame, encoder: Encoder, searches: Sequence[str], hits: int = HITS) -> DataFrame:
-    """The closest products for each of the caller's searches, by cosine ``score``, in one exact scan."""
+    """The closest products for each of the caller's searches, by cosine ``score``, in one exact scan.
+
+    A search that the encoder can make nothing of gets one row without a position or product.
+    """
     asked = embeddings.sparkSession.createDataFrame(pa.table({"search": pa.array(sorted(set(searches)), pa.string())}))
     encoded = encoder.encode(asked.withColumn("search_text", F.lower("search")), "search")
     wanted = {search: np.divide(vector, np.linalg.norm(vector)) for search, vector in encoded.collect() if any(vector)}
@@ -121,34 +107,4 @@ def semantic_search(embeddings: DataFrame, encoder: Encoder, searches: Sequence[
         .mapInArrow(best_of_each_batch, "product_id string, product_name string, search string, score double")
     )
     ranked = top_per_key(candidates, ["search"], [F.desc("score"), "product_id"], hits)
-    return ranked.select("search", "position", "product_id", "product_name", "score")
-
-
-def _word_vectors(products: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
-    """Each ``word`` of the categorised products with its ``vector``."""
-    categorised = catalogue(products, "product_name", "category").dropna(subset="category")
-    text = F.lower(F.concat_ws(" ", "product_name", "category"))
-    uses = _with_words(categorised, text, glossary).groupBy("word", "category").count()
-
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
-    tied = uses.withColumn("tie", share**2).withColumn("pull", _direction("category", F.col("tie") * _TOPIC_WEIGHT))
-    topics = tied.groupBy("word").agg(F.max("tie").alias("tie"), _vector_sum("pull").alias("topic"))
-
-    own = _direction("word", F.col("tie") + _BASE_STRENGTH)
-    return topics.select("word", F.zip_with(own, "topic", lambda a, b: (a + b).cast("float")).alias("vector"))
-
-
-def _with_words(rows: DataFrame, text: Column, glossary: Mapping[str, str]) -> DataFrame:
-    """One row per run of letters in the text, translated where the glossary knows it."""
-    words = rows.withColumn("word", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))))
-    return words.replace(dict(glossary), subset=["word"])
-
-
-def _direction(text: str, length: Column) -> Column:
-    """The text's fixed random vector: each bit of its hash gives one axis a sign."""
-    axes = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
-    return F.transform(axes, lambda axis: (F.getbit(F.xxhash64(text), axis) * 2 - 1) * length)
-
-
-def _vector_sum(vectors: str) -> Column:
-    return F.array(*(F.expr(f"sum({vectors}[{axis}])") for axis in range(DIMENSIONS)))
+    return asked.join(ranked, "search", "left").select("search", "position", "product_id", "product_name", "score")

@@ -12,7 +12,8 @@ from stockhouse.jobs.search_sync import with_search_text
 from stockhouse.operators.intervals import valid_at
 from stockhouse.operators.joins import lookup
 from stockhouse.sources.scratch import materialize
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.warehouse import Warehouse
 
 
 def product_texts(products: DataFrame, as_of: datetime | None = None) -> DataFrame:

@@ -47,16 +47,23 @@ def restore(archive: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> Sha
     return folder
 
 
-def redeliver(archive: DataFrame, file_name: str) -> Iterator[str]:
+def restored_deliveries(archive: DataFrame) -> list[SharedPath]:
+    """The archived deliveries as complete folders of CSV files, oldest first."""
+    restored = restore(archive)
+    names = sorted(restored.names(), key=_delivery_time)
+    for name in names:
+        (restored / name).publish_text(DELIVERY_MARKER, _delivery_time(name).isoformat())
+    return [restored / name for name in names]
+
+
+def redeliver(archive: DataFrame, file_name: str, delayed: int = 0) -> Iterator[str]:
     """Put the archived deliveries under one name in turn, oldest first, as their sender did.
 
-    Yields that path once per delivery.
+    Yields that path once per delivery. The oldest ``delayed`` ones come last instead.
     """
-    restored = restore(archive)
+    deliveries = restored_deliveries(archive)
     inbox = scratch_folder(archive.sparkSession, "inbox") / file_name
-    for modified_at, name in sorted((_delivery_time(name), name) for name in restored.names()):
-        delivery = restored / name
-        delivery.publish_text(DELIVERY_MARKER, modified_at.isoformat())
+    for delivery in deliveries[delayed:] + deliveries[:delayed]:
         delivery.move_to(inbox)
         yield str(inbox)
         inbox.move_to(delivery)

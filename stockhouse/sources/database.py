@@ -1,32 +1,62 @@
-"""Reading from, appending to and upserting into a relational database over JDBC."""
+"""Reading from a relational database over JDBC, and changing its tables all or nothing and only once.
 
+Spark's JDBC writer commits task by task. For an atomic change, tasks therefore fill staging tables
+side by side, and one transaction applies those and records the run in the database itself.
+"""
+
+import hashlib
+import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockhouse.session import is_local
-from stockhouse.sources.scratch import materialize
+from stockhouse.sources.scratch import materialize, materialize_measuring
 
 # Session settings under this prefix are passed to Spark's JDBC source: ``url``, ``user`` and so on.
 SETTINGS_PREFIX = "spark.stockhouse.jdbc."
 
-_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+# The table in which the database remembers the runs that have changed it.
+RUNS_TABLE = "stockhouse_runs"
 
-# Several databases cannot compare unbounded text, so text keys of new tables get this type.
-_TEXT_KEY = "VARCHAR(1000)"
+_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _STAGING_ATTEMPTS = 5
 
 
+@dataclass(frozen=True)
+class Change:
+    """Rows for a table. ``match`` maps stored columns to the rows' columns that must equal them.
+
+    Every matching stored row gets the rows' other columns. With ``adds``, a row that matches none is inserted.
+    """
+
+    rows: DataFrame
+    match: Mapping[str, str] = field(default_factory=dict)
+    adds: bool = True
+
+
 @dataclass(frozen=True)
 class Database:
-    """A database named by Spark's JDBC ``options``, used through at most ``connections`` at a time."""
+    """A database named by Spark's JDBC ``options``, used through at most ``connections`` at a time.
+
+    Several databases cannot compare unbounded text, so text keys of new tables get ``text_key_type``.
+    Text keys must also agree in ``exact_text``, an SQL function of the text ``{}``. The default makes
+    trailing spaces count; a database that ignores case needs a binary cast or a digest here.
+    """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     connections: int = 8
+    text_key_type: str = "VARCHAR(4000)"
+    exact_text: str = "LENGTH({})"
 
     @classmethod
     def from_session(cls, spark: SparkSession, or_in_process: bool = False) -> "Database":
@@ -38,7 +68,8 @@ class Database:
         }
         if "url" in options:
             connections = int(options.pop("numPartitions", cls.connections))
-            return cls(spark, options, connections)
+            text_rules = options.pop("textKeyType", cls.text_key_type), options.pop("exactText", cls.exact_text)
+            return cls(spark, options, connections, *text_rules)
         if or_in_process and is_local(spark):
             return cls.in_process(spark)
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
@@ -51,13 +82,17 @@ class Database:
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
     def scan(self, table: str, key: str) -> DataFrame:
-        """All rows, fetched in parallel by ranges of a numeric column; the database runs filters."""
-        quoted = self._quoted(key)
-        low, high = self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}").first()
-        if low == high:
-            return self._load(dbtable=table)
-        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self._load(dbtable=table, **ranges)
+        """All rows, fetched in parallel by ranges of a number or time; the database runs filters."""
+        low, high = self._bounds(table, key, "1 = 1")
+        return self._load_ranges(table, key, low, high, "1 = 1")
+
+    def scan_after(self, table: str, time: str, after: datetime) -> tuple[DataFrame, datetime] | None:
+        """The rows with a later ``time``, and the latest of them, or ``None``. No other row leaves the database."""
+        later = f"{self._quoted(time)} > {_literal(after)}"
+        low, high = self._bounds(table, time, later)
+        if high is None:
+            return None
+        return self._load_ranges(table, time, low, high, f"{later} AND {self._quoted(time)} <= {_literal(high)}"), high
 
     def read(self, table: str, key: str, columns: Sequence[str] = ("*",), where: Column | None = None) -> DataFrame:
         """Chosen rows and columns, including the key, of a table that ``append`` has filled.
@@ -68,71 +103,167 @@ class Database:
         rows = self.scan(table, key)
         return (rows if where is None else rows.where(where)).select(*columns).distinct()
 
+    def create(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
+        """Make an empty table for such rows, with an index on the keys, unless there is one."""
+        if self._exists(table):
+            return
+        texts = ", ".join(f"{name} {self.text_key_type}" for name, kind in rows.dtypes if name in keys and kind == "string")
+        self._insert(rows.limit(0), table, **({"createTableColumnTypes": texts} if texts else {}))
+        if keys:
+            self._execute(f"CREATE INDEX keys_{uuid4().hex[:16]} ON {table} ({', '.join(map(self._quoted, keys))})")
+
     def append(self, rows: DataFrame, table: str, key: str) -> None:
         """Insert the rows whose ``key`` the table lacks, creating the table if necessary.
 
         Each task commits on its own, so a load can stop half way; running it again adds the rest.
         """
-        self._create(rows, table, [key])
+        self.create(rows, table, [key])
         stored = materialize(self.scan(table, key).select(key))
         self._insert(rows.join(stored, key, "left_anti").repartition(self.connections, key), table)
 
-    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> dict:
-        """Insert or overwrite rows by their unique, non-null ``keys``, all or nothing. Reports ``rows_merged``.
+    def append_once(self, rows: DataFrame, table: str, run_key: str) -> dict:
+        """Insert all rows, repeats included, into a table that needs no key. Reports ``rows_inserted``."""
+        self.create(rows, table)
+        return self.apply(table, run_key, {"rows_inserted": Change(rows)})
 
-        Tasks fill a staging table side by side, and one ``MERGE`` then applies it. A task that is lost
-        right after its commit stages its rows twice; the count shows that, and the staging starts anew.
-        """
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], run_key: str | None = None) -> dict:
+        """Insert or overwrite rows by their unique, non-null ``keys``, all or nothing. Reports ``rows_merged``."""
         rows = materialize(rows)
-        expected = rows.count()
-        if rows.select(*keys).dropna().distinct().count() != expected:
+        if rows.select(*keys).dropna().distinct().count() != rows.count():
             raise ValueError(f"the rows for {table} repeat or lack their key {list(keys)}")
-        self._create(rows, table, keys)
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(rows, keys) as staging:
-                if self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == expected:
-                    self._execute(self._merge_statement(staging, table, rows.columns, keys))
-                    return {"rows_merged": expected}
-        raise RuntimeError(f"tasks were repeated in every attempt to stage the rows for {table}")
+        self.create(rows, table, keys)
+        return self.apply(table, run_key or uuid4().hex, {"rows_merged": Change(rows, {key: key for key in keys})})
+
+    def apply(self, table: str, run_key: str, changes: Mapping[str, Change], notes: dict | None = None) -> dict:
+        """Make the changes in one transaction, and report each one's number of rows by its name, and the ``notes``.
+
+        If the run key has changed this table before, nothing happens and the stored report is returned.
+        """
+        if done := self.report(table, run_key):
+            return done
+        report, statements = {}, []
+        with ExitStack() as staging_tables:
+            for name, change in changes.items():
+                staging, report[name] = staging_tables.enter_context(self._staged(change))
+                self._check_exact_matches(staging, table, change)
+                statements.append(self._statement(staging, table, change))
+            report |= notes or {}
+            # The run is recorded first, so that its primary key stops a second attempt that overlaps this one.
+            run = f"INSERT INTO {RUNS_TABLE} VALUES ({_run_id(table, run_key)}, {_literal(json.dumps(report))})"
+            self._execute(run, *statements)
+        return report
+
+    def report(self, table: str, run_key: str) -> dict | None:
+        """The report of a run that has changed the table, or ``None``."""
+        if not self._exists(RUNS_TABLE):
+            self._execute(f"CREATE TABLE {RUNS_TABLE} (run_id CHAR(64) PRIMARY KEY, report VARCHAR(4000))")
+        with closing(self._connect()) as connection:
+            query = f"SELECT report FROM {RUNS_TABLE} WHERE run_id = {_run_id(table, run_key)}"
+            found = connection.createStatement().executeQuery(query)
+            return json.loads(found.getString(1)) if found.next() else None
 
     @contextmanager
-    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
-        """The name of a new table that holds the rows until the block ends."""
-        staging = f"staging_{uuid4().hex[:16]}"
-        self._create(rows, staging, keys)
-        try:
-            self._insert(rows.repartition(self.connections, *keys), staging)
-            yield staging
-        finally:
-            self._execute(f"DROP TABLE {staging}")
-
-    def _merge_statement(self, source: str, target: str, columns: Sequence[str], keys: Sequence[str]) -> str:
-        quoted = {name: self._quoted(name) for name in columns}
-        same_key = " AND ".join(f"t.{quoted[name]} = s.{quoted[name]}" for name in keys)
-        assignments = ", ".join(f"{column} = s.{column}" for name, column in quoted.items() if name not in keys)
-        update = f"WHEN MATCHED THEN UPDATE SET {assignments}" if assignments else ""
-        values = ", ".join(f"s.{column}" for column in quoted.values())
-        insert = f"WHEN NOT MATCHED THEN INSERT ({', '.join(quoted.values())}) VALUES ({values})"
-        return f"MERGE INTO {target} t USING {source} s ON ({same_key}) {update} {insert}"
+    def _staged(self, change: Change) -> Iterator[tuple[str, int]]:
+        """A new table that holds the rows until the block ends, and their number.
+
+        A task that is lost right after its commit stages its rows twice; the count shows that, and
+        the staging starts anew.
+        """
+        rows, found = materialize_measuring(change.rows, rows=F.count("*"))
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"staging_{uuid4().hex[:16]}"
+            self.create(rows, staging, list(change.match.values()))
+            try:
+                self._insert(rows.coalesce(self.connections), staging)
+                if self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == found["rows"]:
+                    yield staging, found["rows"]
+                    return
+            finally:
+                self._execute(f"DROP TABLE {staging}")
+        raise RuntimeError("tasks were repeated in every attempt to stage the rows")
+
+    def _statement(self, source: str, target: str, change: Change) -> str:
+        columns = {name: self._quoted(name) for name in change.rows.columns}
+        names, values = ", ".join(columns.values()), ", ".join(f"s.{column}" for column in columns.values())
+        if not change.match:
+            return f"INSERT INTO {target} ({names}) SELECT {values} FROM {source} s"
+        assigned = ", ".join(f"{column} = s.{column}" for name, column in columns.items() if name not in change.match.values())
+        update = f"WHEN MATCHED THEN UPDATE SET {assigned}" if assigned else ""
+        insert = f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})" if change.adds else ""
+        return f"MERGE INTO {target} t USING {source} s ON ({self._matching(change)}) {update} {insert}"
+
+    def _compared(self, change: Change, only_text: bool = False) -> list[tuple[str, str]]:
+        kinds = dict(change.rows.dtypes)
+        return [
+            (f"t.{self._quoted(stored)}", f"s.{self._quoted(sent)}")
+            for stored, sent in change.match.items()
+            if not only_text or kinds[sent] == "string"
+        ]
+
+    def _matching(self, change: Change) -> str:
+        exactly = [map(self.exact_text.format, pair) for pair in self._compared(change, only_text=True)]
+        return " AND ".join(f"{stored} = {sent}" for stored, sent in self._compared(change) + exactly)
+
+    def _check_exact_matches(self, source: str, target: str, change: Change) -> None:
+        for stored, sent in self._compared(change, only_text=True):
+            pairs = f"SELECT {stored} AS a, {sent} AS b FROM {source} s JOIN {target} t ON {self._matching(change)}"
+            if not self._load(query=pairs).where("a != b").isEmpty():
+                raise ValueError(f"{target} takes different keys for equal; set {SETTINGS_PREFIX}exactText")
+
+    def _bounds(self, table: str, column: str, condition: str) -> tuple:
+        quoted = self._quoted(column)
+        return self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table} WHERE {condition}").first()
+
+    def _load_ranges(self, table: str, column: str, low, high, condition: str) -> DataFrame:
+        quoted, ranges = self._quoted(column), ["1 = 1"]
+        if low != high and self.connections > 1:
+            cuts = [_literal(low + (high - low) * step // self.connections) for step in range(1, self.connections)]
+            ranges = [f"{quoted} < {cuts[0]} OR {quoted} IS NULL", f"{quoted} >= {cuts[-1]}"]
+            ranges += [f"{quoted} >= {start} AND {quoted} < {end}" for start, end in pairwise(cuts)]
+        predicates = [f"{condition} AND ({in_range})" for in_range in ranges]
+        properties = {**_DEFAULT_OPTIONS, **self.options}
+        return self.spark.read.jdbc(self.options["url"], table, predicates=predicates, properties=properties)
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
 
+    def _exists(self, table: str) -> bool:
+        """No database answers this in a standard way, so it is tried. Any other error recurs in the next statement."""
+        try:
+            self._load(dbtable=table)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def _load(self, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", **{**_DEFAULT_OPTIONS, **self.options, **options})
 
-    def _create(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Make an empty table for such rows, unless there is one."""
-        text_keys = ", ".join(f"{name} {_TEXT_KEY}" for name, kind in rows.dtypes if name in keys and kind == "string")
-        self._insert(rows.limit(0), table, **({"createTableColumnTypes": text_keys} if text_keys else {}))
-
     def _insert(self, rows: DataFrame, table: str, **options: str) -> None:
         rows.write.save(format="jdbc", mode="append", dbtable=table, **{**_DEFAULT_OPTIONS, **options, **self.options})
 
-    def _execute(self, statement: str) -> None:
+    def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+        return java.sql.DriverManager.getConnection(self.options["url"], properties)
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+
+def _literal(value: object) -> str:
+    return "'" + str(value).replace("'", "''") + "'" if isinstance(value, str | datetime) else str(value)
+
+
+def _run_id(table: str, run_key: str) -> str:
+    return _literal(hashlib.sha256(f"{table}/{run_key}".encode()).hexdigest())

@@ -11,7 +11,7 @@ from stockhouse.functions.cells import COUNT, MISSING_TOKENS, PRICE, TEXT, TIME,
 from stockhouse.functions.columns import aliased, all_present, with_columns_once
 from stockhouse.functions.run_keys import delivery_run_key
 
-LOAD, STAGE_ONLY, REFUSE = "load", "stage_only", "refuse"
+LOAD, STAGE_ONLY, REFUSE, STALE = "load", "stage_only", "refuse", "stale"
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,18 @@ class Feed:
     def run_key_prefix(self) -> str:
         return f"{self.name}_{self.file_name}_"
 
-    def run_key(self, modified_at: datetime) -> str:
-        """The key under which the delivery with that modification time is loaded."""
-        return self.run_key_prefix + modified_at.replace(tzinfo=UTC).isoformat()
+    def run_key(self, modified_at: datetime, file_name: str | None = None) -> str:
+        """The key under which the delivery with that modification time, and by default the usual name, is loaded."""
+        return f"{self.name}_{file_name or self.file_name}_{modified_at.replace(tzinfo=UTC).isoformat()}"
+
+    def describe_header(self, header: str) -> dict[str, str]:
+        """A delivery's header line, with the declared columns that it lacks and its names that are not declared."""
+        names = set(header.replace('"', "").split(",")) if header else set()
+        return {
+            "columns_found": header,
+            "missing_columns": ",".join(sorted(self.columns.keys() - names)),
+            "unknown_columns": ",".join(sorted(names - self.columns.keys())),
+        }
 
 
 PRODUCT_FEED = Feed(

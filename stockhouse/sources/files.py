@@ -3,11 +3,23 @@
 from datetime import datetime, timedelta
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from stockhouse.functions.times import EPOCH
 
 
+def is_storage_error(spark: SparkSession, error: Exception) -> bool:
+    """Whether the error comes from reaching a file, here or in the JVM, and so may be gone on the next attempt."""
+    if isinstance(error, PySparkException):
+        return (error.getCondition() or "").startswith(("PATH_NOT_FOUND", "FAILED_READ_FILE"))
+    if isinstance(error, Py4JJavaError):
+        kind = spark._jvm.java.lang.Class.forName("java.io.IOException")
+        return spark._jvm.org.apache.commons.lang3.exception.ExceptionUtils.indexOfType(error.java_exception, kind) >= 0
+    return isinstance(error, OSError)
+
+
 class SharedPath:
     """A local, HDFS or object-store path, reached with the session's Hadoop settings."""
 

@@ -3,7 +3,7 @@
 import logging
 import urllib.request
 from collections.abc import Callable, Iterator
-from uuid import uuid4
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from stockhouse.functions.messages import push_payload
 from stockhouse.operators.joins import unseen
+from stockhouse.sources.scratch import materialize_measuring
 from stockhouse.sources.warehouse import Warehouse
 
-# Takes one JSON payload, and raises if it could not be sent. It runs on the executors.
-Sender = Callable[[str], None]
+SENT, REJECTED, UNREACHABLE = "sent", "rejected", "unreachable"
+ACCEPTED_STATUS = 200
+
+# Takes a message's id and JSON payload, and returns the receiver's status and response. It raises
+# if there is no answer, and runs on the executors.
+Sender = Callable[[str, str], tuple[int, str]]
 
 
 class Outbox:
@@ -43,57 +48,89 @@ class Outbox:
         return self.post(self.messages.row(message_id=run_key, body=body), run_key)
 
     def offer(self, messages: DataFrame, run_key: str) -> dict:
-        """``post`` those messages, one per ``message_id``, that no earlier run has queued."""
+        """``post`` those messages, one per ``message_id``, that no earlier run has queued. This reads all stored ids."""
         return self.post(unseen(messages, self.messages.read(), ["message_id"]), run_key)
 
     def pending(self) -> DataFrame:
-        """The messages that have not been sent successfully."""
-        return self.messages.read().join(self.receipts.read().where("sent"), "message_id", "left_anti")
+        """The ``message_id`` and ``payload`` of the messages that have not been sent."""
+        return self._pending(self.receipts.latest_note("drain") or {})[0]
 
     def deliver(self, sender: Sender, connections: int = 8) -> dict:
-        """Try every pending message once and store a receipt; report how many were sent and failed.
+        """Offer every pending message once and store a receipt; report how many were sent and failed.
 
-        At most ``connections`` sends run at a time. A failed send is logged and stays pending.
-        A task that is lost before its receipts are stored sends its messages again.
+        A receipt keeps the receiver's status and response, or the error if there was no answer. A
+        failed send stays pending, and with nothing pending nothing is written. At most ``connections``
+        sends run at a time. A task that is lost before its receipts are stored sends its messages again.
         """
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def attempt(message: dict) -> str | None:
+            def attempt(message_id: str, payload: str) -> tuple[int | None, str]:
                 try:
-                    sender(message["payload"])
+                    return sender(message_id, payload)
                 except Exception as error:
-                    logging.getLogger("stockhouse.outbox").warning("%s not sent: %r", message["message_id"], error)
-                    return repr(error)
-                return None
-
-            for batch in batches:
-                errors = pa.array([attempt(message) for message in batch.to_pylist()], pa.string())
-                yield pa.record_batch({"message_id": batch["message_id"], "error": errors})
-
-        attempts = (
-            self.pending()
-            .select("message_id", "payload")
-            .repartition(connections, "message_id")
-            .mapInArrow(send_all, "message_id string, error string")
+                    logging.getLogger("stockhouse.outbox").warning("%s not sent: %r", message_id, error)
+                    return None, str(error) or type(error).__name__
+
+            for batch in filter(len, batches):
+                statuses, answers = zip(*(attempt(**message) for message in batch.to_pylist()))
+                batch = batch.append_column("status", pa.array(statuses, pa.int32()))
+                yield batch.append_column("answer", pa.array(answers, pa.string()))
+
+        last = self.receipts.latest_note("drain") or {}
+        pending, marks = self._pending(last)
+        pending, found = materialize_measuring(pending, messages=F.count("*"))
+        if not found["messages"]:
+            return {"rows_written": 0, "sent": 0, "failed": 0}
+
+        number, accepted = last.get("number", 0) + 1, F.col("status").eqNullSafe(ACCEPTED_STATUS)
+        answered = pending.repartition(connections, "message_id").mapInArrow(
+            send_all, "message_id string, payload string, status int, answer string"
         )
-        return self.receipts.append(
-            attempts.withColumn("sent", F.col("error").isNull()),
-            f"deliver/{uuid4()}",
-            counts={"sent": F.count_if("sent"), "failed": F.count("error")},
+        receipts = answered.select(
+            "message_id",
+            F.lit(number).alias("drain_no"),
+            F.when(accepted, SENT).when(F.isnull("status"), UNREACHABLE).otherwise(REJECTED).alias("outcome"),
+            "status",
+            F.when(~accepted, F.col("answer")).alias("reason"),
+            F.when(~accepted, F.col("payload")).alias("unsent_payload"),
         )
+        counts = {"sent": F.count_if(accepted), "failed": F.count_if(~accepted)}
+        report = self.receipts.append(receipts, f"drain/{number}", counts, {"drain": {"number": number, **marks}})
+        return {name: report[name] for name in ("rows_written", *counts)}
+
+    def _pending(self, last_drain: dict) -> tuple[DataFrame, dict]:
+        """What the last drain failed to send and what was queued since. Only after a compaction is all history read."""
+        queued, messages_mark = self.messages.appended_since(last_drain.get("messages_mark"))
+        tried, receipts_mark = self.receipts.appended_since(last_drain.get("receipts_mark"))
+        marks = {"messages_mark": messages_mark, "receipts_mark": receipts_mark}
+        if queued is None or tried is None:
+            sent = self.receipts.read().where(F.col("outcome") == SENT)
+            return self.messages.read().join(sent, "message_id", "left_anti").select("message_id", "payload"), marks
+        unsent = tried.where(F.col("outcome") != SENT).select("message_id", "unsent_payload")
+        return queued.select("message_id", "payload").union(unsent).distinct(), marks
 
 
 def log_sender() -> Sender:
     """A sender that only writes to the executors' logs, for trial runs."""
-    return lambda payload: logging.getLogger("stockhouse.outbox").info("%s", payload)
+
+    def send(message_id: str, payload: str) -> tuple[int, str]:
+        logging.getLogger("stockhouse.outbox").info("%s: %s", message_id, payload)
+        return ACCEPTED_STATUS, ""
+
+    return send
 
 
 def webhook_sender(url: str, token: str, timeout_seconds: float = 10) -> Sender:
-    """A sender that posts each payload with a bearer token. An error status counts as a failure."""
+    """A sender that posts each payload with a bearer token."""
 
-    def send(payload: str) -> None:
+    def send(message_id: str, payload: str) -> tuple[int, str]:
         request = urllib.request.Request(url, payload.encode(), {"Content-Type": "application/json"})
         request.add_unredirected_header("Authorization", f"Bearer {token}")
-        urllib.request.urlopen(request, timeout=timeout_seconds).close()
+        try:
+            response = urllib.request.urlopen(request, timeout=timeout_seconds)
+        except HTTPError as refusal:
+            response = refusal
+        with response:
+            return response.status, response.read().decode(errors="replace")
 
     return send

@@ -7,7 +7,8 @@ is never read. Nothing is overwritten, so DataFrames read earlier stay valid.
 
 import hashlib
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from functools import lru_cache, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,8 +18,10 @@ from pyspark.sql.types import StructType
 
 from stockhouse.functions.columns import aliased
 from stockhouse.sources.files import SharedPath
+from stockhouse.sources.sections import DEFAULT_KEY_BUCKETS, KEY_BUCKETS, WHOLE, Sections, covers
+from stockhouse.sources.seeds import Seed
 
-_SECTION, _ONLY_SECTION = "section", "all"
+_SECTION = "section"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,39 +38,74 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return "-".join(self)
 
-    @property
-    def folder(self) -> str:
-        return f"{self.run_digest}-{self.attempt}"
 
+class _State(NamedTuple):
+    """The live folders with their sections, the source files taken in, and the divisions that were in force."""
+
+    folders: dict[str, str]
+    batches: list[dict]
+    divisions: set[str]
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
 
-def _digest(run_key: str) -> str:
-    return hashlib.sha256(run_key.encode()).hexdigest()[:32]
+
+@lru_cache(maxsize=4096)
+def _commit_text(spark: SparkSession, path: str) -> str:
+    """Commit files never change, so a stream opens each only once."""
+    return SharedPath(spark, path).read_text()
 
 
 class Table:
     """One stored table. Any number of jobs may append to it, but only one may rewrite it at a time.
 
-    ``seed`` is existing Parquet data that the table starts from; it is never changed.
-    ``section`` is an SQL expression that gives each row a short label, such as its month. A rewrite
-    can then replace some sections and leave the files of all others alone.
+    ``seed`` is Parquet data that the table starts from. It is never changed, and files that are
+    added to it become part of the table. With ``section`` a rewrite can replace some sections and
+    leave the files of all others alone. ``writer`` is stored with each commit, for ``reports_by``.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, seed: str | None = None, section: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        seed: str | None = None,
+        section: Sections | str | None = None,
+        writer: str | None = None,
     ):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
         self.seed = seed
-        self.section = F.expr(section) if section else F.lit(_ONLY_SECTION)
-        self._is_divided = section is not None
+        self._sections = Sections(section) if isinstance(section, str) else section or Sections()
+        self._buckets = int(spark.conf.get(KEY_BUCKETS, str(DEFAULT_KEY_BUCKETS))) if self._sections.keys else 1
+        self._division = json.dumps([*vars(self._sections).values(), self._buckets])
+        self._writer = writer
         self._log = SharedPath(spark, f"{location}/_commits")
         self._last_read: list[_Commit] | None = None
+        self._seeds_read: list[Seed] = []
+
+    @property
+    def section(self) -> Column:
+        """The label of a row's section."""
+        return self._sections.label(self._buckets)
+
+    def key_sections(self, parts: Sequence[str] = (WHOLE,), where: Column | None = None) -> Column:
+        """An aggregate over rows with this table's keys: the sections of the parts in which those keys are stored."""
+        bucket = self._sections.bucket(self._buckets)
+        buckets = F.collect_set(bucket if where is None else F.when(where, bucket))
+        return F.flatten(F.transform(buckets, lambda n: F.array(*(F.concat_ws(".", F.lit(part), n) for part in parts))))
+
+    def labels(self) -> set[str]:
+        """The sections that commits have put rows in."""
+        return set(self._state(self._commits()).folders.values())
 
     def read(self, sections: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given sections of it."""
-        self._last_read = self._commits()
-        return self._read(*self._layout(self._last_read), sections)
+        self._last_read, seed = self._commits(), self._list_seed()
+        self._seeds_read[1:] = [seed] if seed else []
+        return self._read(self._state(self._last_read), seed, sections)
 
     def row(self, **values: object) -> DataFrame:
         """One row for this table, from plain values or columns; the other columns are null."""
@@ -98,56 +136,102 @@ class Table:
 
     def report(self, run_key: str) -> dict | None:
         """The report of a committed run, or ``None``."""
-        commit = self._find(self._commits(), run_key)
-        return commit and self._open(commit)["report"]
+        run = self._find(self._commits(), run_key)
+        return run and run["report"]
 
     def latest_note(self, name: str) -> object | None:
         """A value from the newest report that has it, which is where streams keep their cursors."""
-        reports = (self._open(commit)["report"] for commit in reversed(self._commits()))
+        reports = (run["earlier_notes"] | run["report"] for run in map(self._open, reversed(self._commits())))
         return next((report[name] for report in reports if name in report), None)
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return len(self._commits())
+        """A number that grows with the commits."""
+        return self._next_version(self._commits())
 
-    def reports_since(self, version: int) -> list[dict]:
-        """The reports of the commits made after the table had that version."""
-        return [self._open(commit)["report"] for commit in self._commits()[version:]]
+    def reports_by(self, writer: str, since: int) -> list[dict]:
+        """The reports of the commits that a writer made after the table had the version ``since``."""
+        commits = self._commits()
+        runs = [self._open(commit) for commit in commits if int(commit.version) >= since]
+        if commits and int(commits[0].version) > since:
+            runs += map(self._retired, (self._log / "_retired").names())
+        return [run["report"] for run in runs if run["writer"] == writer]
 
     def written(self, run_key: str) -> DataFrame:
         """The rows that a committed run wrote, including columns beyond the table's own."""
-        commit = self._committed(run_key)
-        schema = StructType.fromJson(self._open(commit)["columns"])
-        return self.spark.read.schema(schema).parquet(f"{self.location}/{commit.folder}", recursiveFileLookup=True)
+        run = self._committed(run_key)
+        reader = self.spark.read.schema(StructType.fromJson(run["columns"]))
+        return reader.parquet(f"{self.location}/{run['folder']}", recursiveFileLookup=True)
 
     def untouched(self, run_key: str) -> DataFrame:
         """The rows that a committed rewrite left in place."""
-        commit = self._committed(run_key)
-        folders, replaced = self._layout([commit])
-        older = {path: label for path, label in folders.items() if not path.startswith(commit.folder)}
-        return self._read(older, replaced)
+        run = self._committed(run_key)
+        older = {path: label for path, label in run["folders"].items() if not path.startswith(run["folder"])}
+        return self._read(_State(older, run["batches"], set()), self._list_seed(), among=())
+
+    def before(self, run_key: str) -> DataFrame:
+        """The table as a committed rewrite found it. Not available once the table has been compacted."""
+        commits, run = self._commits(), self._committed(run_key)
+        earlier = commits[: [commit.run_digest for commit in commits].index(_digest(run_key))]
+        files = [name for batch in run["batches"] for name in batch["files"]]
+        return self._read(self._state(earlier), self._list_seed(), among=files)
+
+    def appended_since(self, mark: Sequence | None) -> tuple[DataFrame | None, list]:
+        """The rows appended since an earlier call returned ``mark``, and the mark for the next call.
+
+        There are no rows, but ``None``, without a mark or if anything else has happened to the table.
+        """
+        commits = self._commits()
+
+        def mark_after(count: int) -> list:
+            return [count, _digest(" ".join(commit.name for commit in commits[:count]))]
+
+        if not mark or mark_after(mark[0]) != mark or any(commit.mode == "rewrite" for commit in commits[mark[0] :]):
+            return None, mark_after(len(commits))
+        return self._read(self._state(commits[mark[0] :]), None), mark_after(len(commits))
 
     def compact(self, run_key: str) -> dict:
-        """Rewrite the same rows into files of a good size, after many small appends."""
-        return self.rewrite(self.read().hint("rebalance"), run_key, notes={"rows_inserted": 0})
+        """Rewrite the same rows into files of a good size, after many small appends, and retire the earlier commits.
+
+        Those are no longer listed, but each is still found by its run key.
+        """
+        notes = {}
+        for run in map(self._open, self._commits()):
+            notes |= run["earlier_notes"] | run["report"]
+        report = self._write("rewrite", self.read().hint("rebalance"), run_key, None, None, {"rows_inserted": 0}, notes)
+        commits, retired = self._commits(), self._log / "_retired"
+        digests = [commit.run_digest for commit in commits]
+        if _digest(run_key) in digests:
+            retired.make_folder()
+            for commit in commits[: digests.index(_digest(run_key))]:
+                (self._log / commit.name).move_to(retired / commit.run_digest)
+        return report
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes. An operator can remove them while no job is running."""
-        live = {path.partition("/")[0] for path in self._layout(self._commits())[0]}
+        live = {path.partition("/")[0] for path in self._state(self._commits()).folders}
         names = SharedPath(self.spark, self.location).names()
         return [f"{self.location}/{name}" for name in names if name not in live]
 
     def _read(
-        self, folders: dict[str, str], replaced: list[str] | None, sections: Collection[str] | None = None
+        self,
+        state: _State,
+        seed: Seed | None,
+        sections: Collection[str] | None = None,
+        among: Collection[str] | None = None,
     ) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        paths = [f"{self.location}/{path}" for path, label in folders.items() if sections is None or label in sections]
-        if self.seed is None or replaced is None:
-            return reader.parquet(*paths) if paths else self._empty()
-        seeded = reader.parquet(self.seed).where(~self.section.isin(replaced))
-        if sections is not None:
-            seeded = seeded.where(self.section.isin(list(sections)))
-        return seeded.union(reader.parquet(*paths)) if paths else seeded
+        if sections is not None and state.divisions - {self._division}:
+            raise ValueError(f"{self.location} was divided in another way; compact it or restore {KEY_BUCKETS}")
+        parts = []
+        for rows, replaced in seed.remaining(state.batches, among) if seed else ():
+            if replaced:
+                rows = rows.where(~self._sections.holds(replaced, state.batches[0]["buckets"]))
+            if sections is not None:
+                rows = rows.where(self._sections.may_hold({label.partition(".")[0] for label in sections}))
+                rows = rows.where(self._sections.holds(sections, self._buckets))
+            parts.append(rows)
+        if paths := [f"{self.location}/{path}" for path, label in state.folders.items() if covers(sections, label)]:
+            parts.append(self.spark.read.schema(self.schema).parquet(*paths))
+        return reduce(DataFrame.union, parts) if parts else self._empty()
 
     def _write(
         self,
@@ -157,69 +241,103 @@ class Table:
         sections: Collection[str] | None,
         counts: Mapping[str, Column] | None,
         notes: dict | None,
+        earlier_notes: dict | None = None,
     ) -> dict:
         earlier = self._commits()
-        based_on, self._last_read = earlier if self._last_read is None else self._last_read, None
+        based_on, seeds = earlier if self._last_read is None else self._last_read, self._seeds_read
+        self._last_read, self._seeds_read = None, []
         if done := self._find(earlier, run_key):
-            return self._open(done)["report"]
+            return done["report"]
         self._check_columns(rows)
-        draft = _Commit("", mode, _digest(run_key), uuid4().hex[:8])
-        measured = self._write_files(rows, draft, {"rows_written": F.count("*"), **(counts or {})})
-        content = {"run_key": run_key, "report": measured | (notes or {}), "columns": rows.schema.jsonValue()}
+        attempt = uuid4().hex[:8]
+        folder = f"{_digest(run_key)}-{attempt}"
+        measured = self._write_files(rows, folder, {"rows_written": F.count("*"), **(counts or {})})
+        run = {
+            "run_key": run_key,
+            "writer": self._writer,
+            "report": measured | (notes or {}),
+            "earlier_notes": earlier_notes or {},
+            "columns": rows.schema.jsonValue(),
+            "division": self._division,
+            "folder": folder,
+            "folders": self._sections_in(folder) if measured["rows_written"] else {},
+        }
 
         # Numbered only now, so that a slow append comes after a rewrite that overtook it.
         earlier = self._commits()
-        commit = draft._replace(version=f"{len(earlier):012d}")
+        if done := self._find(earlier, run_key):
+            return done["report"]
         if mode == "rewrite":
-            if earlier != based_on:
+            if earlier != based_on or (seeds and seeds[0].files != seeds[-1].files):
                 raise ConcurrentWriteError(self.location)
-            folders, replaced = ({}, None) if sections is None else self._layout(earlier)
-            kept = {path: label for path, label in folders.items() if label not in sections}
-            content["folders"] = kept | self._folders_of(commit)
-            content["replaced"] = None if replaced is None else sorted({*replaced, *sections})
-        self._log.publish_text(commit.name, json.dumps(content))
-        return content["report"]
-
-    def _write_files(self, rows: DataFrame, commit: _Commit, counts: Mapping[str, Column]) -> dict:
-        folder, measured = f"{self.location}/{commit.folder}", Observation()
-        observed = rows.observe(measured, *aliased(counts))
-        if self._is_divided:
-            observed.withColumn(_SECTION, self.section).write.parquet(folder, partitionBy=_SECTION)
-        else:
-            observed.write.parquet(folder)
+            state, seed = self._state(earlier), seeds[-1] if seeds else self._list_seed(if_present=True)
+            run["folders"] |= {path: label for path, label in state.folders.items() if not covers(sections, label)}
+            batches = seed.after_rewrite(state.batches, sections) if seed else state.batches
+            run["batches"] = [batch | {"buckets": self._buckets} for batch in batches]
+        commit = _Commit(f"{self._next_version(earlier):012d}", mode, _digest(run_key), attempt)
+        self._log.publish_text(commit.name, json.dumps(run))
+        return run["report"]
+
+    def _write_files(self, rows: DataFrame, folder: str, counts: Mapping[str, Column]) -> dict:
+        measured, is_divided = Observation(), self._sections != Sections()
+        if is_divided:
+            rows = rows.withColumn(_SECTION, self.section)
+        if self._sections.are_many:
+            rows = rows.hint("rebalance", _SECTION)
+        writer = rows.observe(measured, *aliased(counts)).write
+        writer.parquet(f"{self.location}/{folder}", partitionBy=_SECTION if is_divided else None)
         return measured.get
 
-    def _layout(self, commits: list[_Commit]) -> tuple[dict[str, str], list[str] | None]:
-        """The live folders with their sections, and the seed's replaced sections (``None``: all)."""
-        appended = {}
+    def _state(self, commits: list[_Commit]) -> _State:
+        folders, divisions = {}, set()
         for commit in reversed(commits):
+            run = self._open(commit)
+            folders |= run["folders"]
+            divisions.add(run["division"])
             if commit.mode == "rewrite":
-                content = self._open(commit)
-                return content["folders"] | appended, content["replaced"]
-            appended |= self._folders_of(commit)
-        return appended, []
+                return _State(folders, run["batches"], divisions)
+        return _State(folders, [], divisions)
 
-    def _folders_of(self, commit: _Commit) -> dict[str, str]:
-        if not self._is_divided:
-            return {commit.folder: _ONLY_SECTION}
-        names = SharedPath(self.spark, f"{self.location}/{commit.folder}").names()
-        return {f"{commit.folder}/{name}": name.removeprefix(f"{_SECTION}=") for name in names}
+    def _list_seed(self, if_present: bool = False) -> Seed | None:
+        if self.seed is None or (if_present and not SharedPath(self.spark, self.seed).exists()):
+            return None
+        return Seed(self.spark, self.seed, self.schema)
+
+    def _sections_in(self, folder: str) -> dict[str, str]:
+        if self._sections == Sections():
+            return {folder: WHOLE}
+        names = SharedPath(self.spark, f"{self.location}/{folder}").names()
+        return {f"{folder}/{name}": name.removeprefix(f"{_SECTION}=") for name in names}
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-")) for name in self._log.names()]
+        """The commits in order. Should two attempts at one run commit in the same instant, the first counts."""
+        first_attempts = {}
+        for name in self._log.names():
+            commit = _Commit(*name.split("-"))
+            first_attempts.setdefault(commit.run_digest, commit)
+        return list(first_attempts.values())
+
+    @staticmethod
+    def _next_version(commits: list[_Commit]) -> int:
+        return int(commits[-1].version) + 1 if commits else 0
 
     def _open(self, commit: _Commit) -> dict:
-        return json.loads((self._log / commit.name).read_text())
+        return json.loads(_commit_text(self.spark, f"{self._log}/{commit.name}"))
 
-    def _committed(self, run_key: str) -> _Commit:
-        if commit := self._find(self._commits(), run_key):
-            return commit
-        raise KeyError(f"{self.location} has no run {run_key!r}")
+    def _retired(self, run_digest: str) -> dict | None:
+        file = self._log / f"_retired/{run_digest}"
+        return json.loads(file.read_text()) if file.exists() else None
 
-    @staticmethod
-    def _find(commits: list[_Commit], run_key: str) -> _Commit | None:
+    def _find(self, commits: list[_Commit], run_key: str) -> dict | None:
         digest = _digest(run_key)
-        return next((commit for commit in commits if commit.run_digest == digest), None)
+        if listed := [commit for commit in commits if commit.run_digest == digest]:
+            return self._open(listed[0])
+        return self._retired(digest) if commits and int(commits[0].version) else None
+
+    def _committed(self, run_key: str) -> dict:
+        if run := self._find(self._commits(), run_key):
+            return run
+        raise KeyError(f"{self.location} has no run {run_key!r}")
 
     def _empty(self) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(array() AS array<{self.schema.simpleString()}>)) LIMIT 0")

@@ -4,33 +4,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockhouse.schemas import TABLES
+from stockhouse.schemas import NAMES, PAIR, RUN, TABLES
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import scratch_folder
+from stockhouse.sources.sections import ByCurrency, ByPeriod, Sections
 from stockhouse.sources.tables import Table
 
 FILLED_BY_OTHERS = {"product_feed", "inventory_feed", "stg_userprofile", "brz_inventory_cdc", "fct_inventory_history"}
 
-CURRENT = "current"
-_BY_CURRENCY = f"if(is_current, '{CURRENT}', 'past')"
-
-
-def _by_month(column: str) -> str:
-    return f"coalesce(cast(year({column}) * 100 + month({column}) AS string), 'undated')"
-
-
-# How the large tables are divided, so that a load rewrites only what it can change.
+# How the large tables are divided, so that a load or an increment reads and rewrites only what concerns it.
 SECTIONS = {
-    "stg_products": "coalesce(cast(year(update_at) AS string), 'undated')",
-    "stg_inventory": _by_month("last_stock_check"),
-    "hourly_stock_activity": _by_month("hour_start"),
-    "dim_products_history": _BY_CURRENCY,
-    "dim_warehouses": _BY_CURRENCY,
-    "dim_user_history": _BY_CURRENCY,
-    "fct_inventory_history": _BY_CURRENCY,
-    "shortage_alerts": _BY_CURRENCY,
-    "failure_bursts": _BY_CURRENCY,
-    "watched_runs": "state",
+    "stg_products": ByPeriod("update_at", unit="month"),
+    "stg_inventory": ByPeriod("last_stock_check", unit="week"),
+    "hourly_stock_activity": ByPeriod("hour_start", unit="week"),
+    "count_checks": ByPeriod("last_stock_check", unit="week"),
+    "recent_changes": ByPeriod("moment", unit="day"),
+    "waiting_counts": ByPeriod("moment", unit="day"),
+    "dim_products_history": ByCurrency(),
+    "dim_warehouses": ByCurrency(),
+    "fct_inventory_history": ByCurrency(),
+    "failure_bursts": ByCurrency(),
+    "dim_user_history": ByCurrency(keys=["user_id"]),
+    "shortage_alerts": ByCurrency(keys=PAIR),
+    "current_stock": Sections(keys=PAIR),
+    "alert_history": Sections(keys=NAMES),
+    "failure_alerts": Sections(keys=["run_id"]),
+    "failed_runs": Sections(keys=RUN),
+    "watched_runs": Sections("state", keys=RUN),
 }
 
 
@@ -50,13 +50,15 @@ class Warehouse:
 
     A table starts from ``NAME.parquet`` in ``source_dir``, which is only ever read. If that file is
     missing, a table that the jobs fill starts empty, while reading one that other systems fill is an
-    error: a wrong path must not look like "nothing to report". Messages go to ``recipient``.
+    error: a wrong path must not look like "nothing to report". Messages go to ``recipient``, and
+    commits bear the name of the ``writer``.
     """
 
     spark: SparkSession
     location: str
     source_dir: str | None = None
     recipient: str = "ops-desk"
+    writer: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession, source_dir: str | None = None) -> "Warehouse":
@@ -64,11 +66,17 @@ class Warehouse:
         return cls(spark, str(scratch_folder(spark, "warehouse")), source_dir)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", TABLES[name], self._seed(name), SECTIONS.get(name))
+        location = f"{self.location}/{name}"
+        return Table(self.spark, location, TABLES[name], self._seed(name), SECTIONS.get(name), self.writer)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def has(self, name: str) -> bool:
+        """Whether the table can be read, which one that other systems fill cannot before they have begun."""
+        seed = self._seed(name)
+        return seed is None or SharedPath(self.spark, seed).exists()
+
     def _seed(self, name: str) -> str | None:
         if self.source_dir is None:
             return None

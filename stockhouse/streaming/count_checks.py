@@ -1,8 +1,9 @@
 """Matching arriving stock counts with the changes logged in the hour before them.
 
-Counts and changes wait in a stored backlog. A count is settled once both streams have moved past
-it, and a change leaves once no later count can reach it. Spark's own stream-stream outer join works
-the same way, but can never release its last unmatched rows when the streams end; ``settle_all`` can.
+A count is settled as soon as the log has moved past it, and waits in ``waiting_counts`` until then.
+Changes that a waiting or later count may need are appended to ``recent_changes``, and leave it a day
+at a time; they are never rewritten. Spark's own stream-stream outer join would wait for the slower
+stream, and can never release its last unmatched rows when the streams end; ``settle_all`` can.
 """
 
 from datetime import datetime, timedelta
@@ -15,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.functions.times import interval, moment, parse_utc, period_number
-from stockhouse.operators.joins import lookup
+from stockhouse.operators.joins import lookup, unseen, without_keys_in
 from stockhouse.schemas import PAIR
+from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
 
@@ -55,35 +57,59 @@ def match_counts(events: DataFrame) -> DataFrame:
         .select(*counts.columns, "cdc_id", F.col("level").alias("log_level"))
         .distinct()
     )
-    difference = F.col("counted_level") - F.col("log_level")
-    return counts.join(matches, counts.columns, "left").withColumn("difference", difference)
+    # A left join could not be split if one count had very many matches; this anti join can.
+    matches = materialize(matches.withColumn("difference", F.col("counted_level") - F.col("log_level")))
+    return matches.unionByName(without_keys_in(counts, matches, counts.columns), allowMissingColumns=True)
 
 
 def settle_increment(warehouse: Warehouse, events: DataFrame, run_key: str) -> None:
-    """Store the matches of the counts that both streams have passed, and keep the rest waiting."""
-    backlog = warehouse.table("count_check_backlog")
+    """Store the matches of the counts that the log has passed, and keep what later increments need."""
+    waiting, changes = warehouse.table("waiting_counts"), warehouse.table("recent_changes")
+    if waiting.report(run_key) is not None:
+        return
+    time = F.col("moment")
 
     def reached(note: str, in_stream: Column) -> Column:
-        before = F.lit(backlog.latest_note(note)).cast("timestamp_ntz")
-        return F.greatest(F.max(F.when(in_stream, F.col("moment"))), before).cast("string").alias(note)
+        before = F.lit(waiting.latest_note(note)).cast("timestamp_ntz")
+        return F.greatest(F.max(F.when(in_stream, time)), before).cast("string").alias(note)
 
     progress = events.agg(reached("counts_until", _is_count()), reached("changes_until", ~_is_count())).first().asDict()
-    frontier = moment(min(parse_utc(text) if text else datetime.min for text in progress.values()))
-
-    known = backlog.read().unionByName(events)
-    warehouse.table("count_checks").append(match_counts(known.where(F.col("moment") < frontier)), run_key)
-    needed_from = F.when(_is_count(), frontier).otherwise(frontier - interval(LOOKBACK))
-    backlog.rewrite(known.where(F.col("moment") >= needed_from), run_key, notes=progress)
-
-
-def settle_all(warehouse: Warehouse) -> None:
-    """Settle the counts that still wait. Call this when both streams have ended."""
-    backlog = warehouse.table("count_check_backlog")
-    if backlog.read().where(_is_count()).isEmpty():
-        return
-    run_key = f"count_checks/end/{backlog.version()}"
-    warehouse.table("count_checks").append(match_counts(backlog.read()), run_key)
-    backlog.rewrite(backlog.read().where(~_is_count()), run_key)
+    counts_until, changes_until = (parse_utc(text) if text else datetime.min + LOOKBACK for text in progress.values())
+    is_due, needed_from = time < moment(changes_until), min(counts_until, changes_until) - LOOKBACK
+
+    new_counts, new_changes = events.where(_is_count()).drop("cdc_id"), events.where(~_is_count())
+    due_days = [day for day in waiting.labels() if day <= changes_until.date().isoformat()]
+    counts = waiting.read(due_days).unionByName(new_counts)
+    _settle(warehouse, counts.where(is_due), new_changes, run_key)
+
+    expired_days = [day for day in changes.labels() if day < needed_from.date().isoformat()]
+    changes.rewrite(new_changes.where(time >= moment(needed_from)), run_key, expired_days)
+    waiting.rewrite(counts.where(~is_due), run_key, due_days, notes=progress)
+
+
+def settle_all(warehouse: Warehouse) -> dict:
+    """Settle the counts that still wait. Call this when the log has ended."""
+    waiting = warehouse.table("waiting_counts")
+    if not waiting.labels():
+        return {"rows_written": 0}
+    run_key = f"count_checks/end/{waiting.version()}"
+    report = _settle(warehouse, waiting.read(), warehouse.table("recent_changes").read([]), run_key)
+    waiting.rewrite(waiting.read([]), run_key)
+    return report
+
+
+def _settle(warehouse: Warehouse, counts: DataFrame, new_changes: DataFrame, run_key: str) -> dict:
+    """Store the matches of the counts that have none stored yet, reading only the days that they look back on."""
+    checks, changes = warehouse.table("count_checks"), warehouse.table("recent_changes")
+    asked = counts.select(*PAIR, F.col("moment").alias("last_stock_check"), F.col("level").alias("counted_level"))
+    weeks, first, last = asked.agg(F.collect_set(checks.section), F.min("last_stock_check"), F.max("last_stock_check")).first()
+    if not weeks:
+        return {"rows_written": 0}
+    unsettled = unseen(asked.distinct(), checks.read(weeks).where(F.col("last_stock_check") >= moment(first)), asked.columns)
+    from_day = (max(first, datetime.min + LOOKBACK) - LOOKBACK).date()
+    logged = changes.read([day for day in changes.labels() if from_day.isoformat() <= day <= last.date().isoformat()])
+    events = unsettled.toDF(*counts.columns).unionByName(logged.unionByName(new_changes), allowMissingColumns=True)
+    return checks.append(match_counts(events), run_key)
 
 
 def check_counts(warehouse: Warehouse, counts: DataFrame, log: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -8,13 +8,15 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockhouse.functions.columns import aliased
 from stockhouse.functions.run_keys import INITIAL_CURSOR, cursor_text, profile_run_key
 from stockhouse.functions.times import moment, parse_utc
 from stockhouse.jobs.user_history import merge_uploads
+from stockhouse.sources.sections import CURRENT
 from stockhouse.sources.tables import Table
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
@@ -28,43 +30,44 @@ def stored_cursor(history: Table, initial: datetime = INITIAL_CURSOR) -> datetim
     return parse_utc(stored) if stored else initial
 
 
-def poll_uploads(warehouse: Warehouse, initial: datetime = INITIAL_CURSOR) -> dict:
-    """Load all rows of ``stg_userprofile`` that are stamped after the cursor; without any, write nothing.
+def waiting_uploads(uploads: DataFrame, cursor: datetime, **more: Column) -> DataFrame:
+    """One row: the number of ``new_rows`` past the cursor, where they would move the ``cursor``, and ``more`` aggregates.
 
-    The filter reaches the scan, so a poll skips the files that hold only older stamps.
+    The filter reaches the scan, which so skips the files that hold only older stamps.
     """
+    newest = cursor_text(F.coalesce(F.max("upload_date"), moment(cursor)))
+    waiting = uploads.where(F.col("upload_date") > moment(cursor))
+    return waiting.agg(F.count("*").alias("new_rows"), newest.alias("cursor"), *aliased(more))
+
+
+def poll_uploads(warehouse: Warehouse, initial: datetime = INITIAL_CURSOR) -> dict:
+    """Load all rows of ``stg_userprofile`` that are stamped after the cursor; without any, write nothing."""
     history, uploads = warehouse.table("dim_user_history"), warehouse.read("stg_userprofile")
-    cursor, newest = stored_cursor(history, initial), cursor_text(F.max("upload_date"))
-    waiting = uploads.where(F.col("upload_date") > moment(cursor)).agg(
-        F.count("*").alias("new_rows"), newest.alias("cursor"), profile_run_key(newest).alias("run_key")
-    )
-    found = waiting.first().asDict()
-    if not found["new_rows"]:
+    cursor = stored_cursor(history, initial)
+    waiting = waiting_uploads(uploads, cursor, sections=history.key_sections([CURRENT]))
+    found = waiting.withColumn("run_key", profile_run_key(F.col("cursor"))).first().asDict()
+    if not (sections := found.pop("sections")):
         return {"new_rows": 0}
-    report = merge_uploads(history, uploads, cursor, parse_utc(found["cursor"]), found["run_key"], found)
+    report = merge_uploads(history, uploads, cursor, parse_utc(found["cursor"]), found["run_key"], found, sections)
     log.info("profile uploads polled: %s", report)
     return report
 
 
-def probe(uploads: DataFrame, cursor: datetime) -> DataFrame:
-    """One row: how many uploads of known users lie past the cursor, the rest, and the next cursor text."""
-    is_new = F.col("user_id").isNotNull() & (F.col("upload_date") > moment(cursor))
-    newest = F.coalesce(F.max(F.when(is_new, F.col("upload_date"))), moment(cursor))
-    return uploads.agg(
-        F.count_if(is_new).alias("new_rows"),
-        (F.count("*") - F.count_if(is_new)).alias("skipped_rows"),
-        cursor_text(newest).alias("cursor"),
-    )
-
-
 def load_increment(warehouse: Warehouse, uploads: DataFrame, run_key: str) -> dict:
-    """Merge the uploads stamped after the cursor, and count the others as skipped."""
+    """Merge the uploads of known users stamped after the cursor, if any, and count the others as skipped."""
     history = warehouse.table("dim_user_history")
     cursor = stored_cursor(history)
-    found = probe(uploads, cursor).first().asDict()
-    report = merge_uploads(
-        history, uploads.dropna(subset="user_id"), cursor, parse_utc(found["cursor"]), run_key, found
+    is_new = F.col("user_id").isNotNull() & (F.col("upload_date") > moment(cursor))
+    counted = uploads.agg(
+        F.count_if(is_new).alias("new_rows"),
+        (F.count("*") - F.count_if(is_new)).alias("skipped_rows"),
+        cursor_text(F.coalesce(F.max(F.when(is_new, F.col("upload_date"))), moment(cursor))).alias("cursor"),
+        history.key_sections([CURRENT], where=is_new).alias("sections"),
     )
+    report = counted.first().asDict()
+    if sections := report.pop("sections"):
+        known = uploads.dropna(subset="user_id")
+        report = merge_uploads(history, known, cursor, parse_utc(report["cursor"]), run_key, report, sections)
     log.info("profile increment loaded: %s", report)
     return report
 

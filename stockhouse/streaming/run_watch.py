@@ -13,7 +13,8 @@ from stockhouse.jobs.failures import failure_events, notify_failures
 from stockhouse.operators.joins import lookup, unseen
 from stockhouse.schemas import END_STATUSES, RUN
 from stockhouse.sources.outbox import Outbox
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
 
 BURST_GAP = timedelta(minutes=30)
@@ -62,11 +63,14 @@ def alert_on_bursts(
     failed, bursts = warehouse.table("failed_runs"), warehouse.table("failure_bursts")
 
     def handle(increment: DataFrame, run_key: str) -> None:
+        sections = increment.agg(failed.key_sections()).first()[0]
         failures = increment.groupBy(*RUN).agg(F.min("event_time").alias("failed_at"))
-        failed.append(unseen(failures, failed.read(), RUN), run_key)
-        bursts.rewrite(continue_bursts(bursts.read([CURRENT]), failed.written(run_key), gap), run_key, [CURRENT])
-        body = messages.failure_burst(F.col("job_name"), F.col("first_failed_at"))
-        Outbox(warehouse).post(bursts.written(run_key).where("is_new").select(body.alias("body")), run_key)
+        if not sections or not failed.append(unseen(failures, failed.read(sections), RUN), run_key)["rows_written"]:
+            return
+        continued = continue_bursts(bursts.read([CURRENT]), failed.written(run_key), gap)
+        if bursts.rewrite(continued, run_key, [CURRENT], {"begun": F.count_if("is_new")})["begun"]:
+            body = messages.failure_burst(F.col("job_name"), F.col("first_failed_at"))
+            Outbox(warehouse).post(bursts.written(run_key).where("is_new").select(body.alias("body")), run_key)
 
     return runner.start(warehouse, "failure_bursts", failure_events(events), handle, every)
 
@@ -100,8 +104,11 @@ def alert_on_stuck_runs(
     runs = warehouse.table("watched_runs")
 
     def handle(increment: DataFrame, run_key: str) -> None:
-        runs.rewrite(judge_runs(runs.read([RUNNING]), runs.read(), increment, limit), run_key, [RUNNING])
-        stuck = runs.written(run_key).where(F.col("state") == STUCK)
-        Outbox(warehouse).post(stuck.select(messages.stuck_run(*map(F.col, (*RUN, "deadline"))).alias("body")), run_key)
+        starting = runs.key_sections([RUNNING, ENDED, STUCK], where=F.col("status") == "STARTED")
+        seen, is_stuck = runs.read(increment.agg(starting).first()[0]), F.col("state") == STUCK
+        judged = judge_runs(runs.read([RUNNING]), seen, increment, limit)
+        if runs.rewrite(judged, run_key, [RUNNING], {"stuck": F.count_if(is_stuck)})["stuck"]:
+            body = messages.stuck_run(*map(F.col, (*RUN, "deadline")))
+            Outbox(warehouse).post(runs.written(run_key).where(is_stuck).select(body.alias("body")), run_key)
 
     return runner.start(warehouse, "stuck_runs", events.drop("error_message"), handle, every)

@@ -20,7 +20,10 @@ from stockhouse.operators.joins import lookup, narrowed
 from stockhouse.operators.timeline import Timeline, following, running_sum, total
 from stockhouse.schemas import LOW_STOCK, NAMES, PAIR, RESTOCKED
 from stockhouse.sources.outbox import Outbox
-from stockhouse.sources.warehouse import CURRENT, Warehouse
+from stockhouse.sources.scratch import materialize_measuring
+from stockhouse.sources.sections import CURRENT
+from stockhouse.sources.tables import Table
+from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
 
 # A pair's stored past is replayed ahead of its new changes: the last alert, then any refill since.
@@ -28,21 +31,23 @@ _ALERTED, _REFILLED, _ARRIVED = range(3)
 
 
 def minute_alerts(
-    fact: DataFrame, products: DataFrame, warehouses: DataFrame, history: DataFrame, threshold: int = LOW_STOCK
+    fact: DataFrame, products: DataFrame, warehouses: DataFrame, history: Table, threshold: int = LOW_STOCK
 ) -> DataFrame:
-    """The alerts that a check at the end of every minute would raise on these rows, all in one plan.
+    """The alerts that a check at the end of every minute would raise on these rows, all at once.
 
     Each name pair alerts in the first minute in which it is low. Rows with a null name always alert.
+    Of the history, only the sections with the low rows' names are read.
     """
     low = low_stock(fact, threshold).dropna(subset="start_date")
     products = narrowed(products, low.select(F.col(PRODUCT.fact_key).alias(PRODUCT.surrogate_key)))
-    history = narrowed(history, products.select(PRODUCT.name))
-
     checked_at = minute_start(F.col("start_date")) + interval(timedelta(minutes=1))
-    due = never_alerted(with_names(low, products, warehouses), history).select(
+    named = with_names(low, products, warehouses).select(
         *NAMES, F.col("stock_level").alias("quantity"), checked_at.alias("alerted_at")
     )
-    first = due.groupBy(*NAMES).agg(F.min("alerted_at").alias("first_check"))
+    named, found = materialize_measuring(named, sections=history.key_sections())
+
+    due = never_alerted(named, narrowed(history.read(found["sections"]), named.select(*NAMES))).select(*named.columns)
+    first = named.groupBy(*NAMES).agg(F.min("alerted_at").alias("first_check"))
     return (
         lookup(due, first, NAMES)
         .where(F.col("alerted_at") == F.coalesce("first_check", "alerted_at"))
@@ -56,7 +61,7 @@ def alert_once(
     """Start the stream over fact rows that alerts once per product and warehouse name."""
 
     def handle(increment: DataFrame, run_key: str) -> None:
-        stored = map(warehouse.read, [PRODUCT.table, WAREHOUSE.table, "alert_history"])
+        stored = warehouse.read(PRODUCT.table), warehouse.read(WAREHOUSE.table), warehouse.table("alert_history")
         record_alerts(warehouse, minute_alerts(increment, *stored, threshold), run_key)
 
     return runner.start(warehouse, "stock_alerts", fact, handle, every)
@@ -117,7 +122,12 @@ def alert_every_shortage(
     alerts = warehouse.table("shortage_alerts")
 
     def handle(increment: DataFrame, run_key: str) -> None:
-        alerts.rewrite(continue_shortages(alerts.read([CURRENT]), increment, threshold, rearm_at), run_key, [CURRENT])
+        sections = change_log.usable(increment).agg(alerts.key_sections([CURRENT])).first()[0]
+        if not sections:
+            return
+        continued = continue_shortages(alerts.read(sections), increment, threshold, rearm_at)
+        if not alerts.rewrite(continued, run_key, sections, {"raised": F.count_if("is_new")})["raised"]:
+            return
         notices = alerts.written(run_key).where("is_new").select(
             F.format_string("shortage/%s", "cdc_id").alias("message_id"),
             messages.stock_alert(*map(F.col, (*PAIR, "stock_level"))).alias("body"),

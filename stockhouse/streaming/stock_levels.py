@@ -1,5 +1,6 @@
 """Tables of current stock and hourly activity, kept up to date from the change stream."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.functions.times import hour_start
 from stockhouse.schemas import LOW_STOCK, PAIR
-from stockhouse.sources.scratch import materialize, materialize_measuring
+from stockhouse.sources.scratch import materialize_measuring
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
 
+logger = logging.getLogger(__name__)
+
 
 def track_current_stock(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start the stream that keeps each pair's newest and lowest level in ``current_stock``.
@@ -26,36 +29,46 @@ def track_current_stock(warehouse: Warehouse, log: DataFrame, every: str | None
 
     def handle(increment: DataFrame, run_key: str) -> None:
         # Spark saves the aggregation's state when the increment is read, so even a repeated one is read once.
-        touched = materialize(increment)
-        table.rewrite(table.read().join(touched, PAIR, "left_anti").unionByName(touched), run_key)
+        touched, found = materialize_measuring(increment, sections=table.key_sections())
+        if sections := found["sections"]:
+            table.rewrite(table.read(sections).join(touched, PAIR, "left_anti").unionByName(touched), run_key, sections)
 
     return runner.start(warehouse, "current_stock", levels, handle, every, output_mode="update")
 
 
 def count_activity(warehouse: Warehouse, log: DataFrame, run_key: str, threshold: int = LOW_STOCK) -> dict:
-    """Add an increment's changes to the hourly counts, rewriting only the months that it touches.
+    """Add an increment's changes to the hourly counts, rewriting only the weeks that it touches.
 
     The log arrives in ``cdc_id`` order, so the highest id counted is enough to recognise repeats.
+    Changes at or below it are reported as ``skipped_changes``: they are repeats, or came out of order.
     """
     table, keys = warehouse.table("hourly_stock_activity"), ["warehouse_id", "hour_start"]
+    if done := table.report(run_key):
+        return done
     counted_up_to = F.lit(table.latest_note("last_cdc_id")).cast("bigint")
+    is_new = (counted_up_to.isNull() | (F.col("cdc_id") > counted_up_to)).alias("is_new")
     hours, found = materialize_measuring(
-        log.where(F.col("warehouse_id").isNotNull() & (counted_up_to.isNull() | (F.col("cdc_id") > counted_up_to)))
-        .select("cdc_id", "warehouse_id", hour_start(F.col("changed_at")).alias("hour_start"), LEVEL)
+        log.dropna(subset="warehouse_id")
+        .select("cdc_id", "warehouse_id", hour_start(F.col("changed_at")).alias("hour_start"), LEVEL, is_new)
         .distinct()
-        .groupBy(*keys)
+        .groupBy(*keys, "is_new")
         .agg(
             F.count("*").alias("changes"),
             F.count_if(F.col(LEVEL) < threshold).alias("low_changes"),
             F.min(LEVEL).alias("min_level"),
             F.max("cdc_id").alias("cdc_id"),
         ),
-        months=F.collect_set(table.section),
+        weeks=F.collect_set(F.when(F.col("is_new"), table.section)),
         last_cdc_id=F.greatest(F.max("cdc_id"), counted_up_to),
+        skipped_changes=F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("changes"))), F.lit(0)),
     )
+    if found["skipped_changes"]:
+        logger.warning("%s: %d changes were not above the highest id counted", run_key, found["skipped_changes"])
+    if not found["weeks"]:
+        return found
     merged = (
-        table.read(found["months"])
-        .unionByName(hours.drop("cdc_id"))
+        table.read(found["weeks"])
+        .unionByName(hours.where("is_new").drop("cdc_id", "is_new"))
         .groupBy(*keys)
         .agg(
             F.sum("changes").alias("changes"),
@@ -63,7 +76,7 @@ def count_activity(warehouse: Warehouse, log: DataFrame, run_key: str, threshold
             F.min("min_level").alias("min_level"),
         )
     )
-    return table.rewrite(merged, run_key, found["months"], notes=found)
+    return table.rewrite(merged, run_key, found["weeks"], notes=found)
 
 
 def track_activity(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:

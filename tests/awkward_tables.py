@@ -206,6 +206,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "fct_inventory_history": many(300, _fact_row, product_keys),
         "alert_history": many(150, _alert),
         "run_events": many(400, _run_event),
+        "product_searches": [(n, day(1), dice.choice(products)[2], dice.choice(products)[1]) for n in range(60)],
     }
     for name, rows in tables.items():
         write_rows(folder / f"{name}.parquet", name, rows)

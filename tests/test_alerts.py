@@ -1,9 +1,11 @@
 """The low-stock check, the reconciliation digest and the outbox that carries their messages."""
 
+import io
 import json
 import urllib.request
 from collections import Counter
 from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pytest
 
@@ -141,20 +143,25 @@ def test_failed_sends_stay_pending_and_sent_ones_are_skipped(spark, warehouse_wi
     outbox.offer(frame(spark, schema, [("a", awkward_text), ("b", "unlucky")]), "first")
     outbox.offer(frame(spark, schema, [("a", "ignored"), ("c", "")]), "second")
 
-    def picky(payload):
+    def picky(message_id, payload):
         if "unlucky" in payload:
             raise ConnectionError
+        return 200, ""
 
-    reports = [outbox.deliver(sender, connections=2) for sender in (picky, lambda payload: None, picky)]
+    reports = [outbox.deliver(sender, connections=2) for sender in (picky, lambda *_: (200, ""), picky)]
     assert [(report["sent"], report["failed"]) for report in reports] == [(2, 1), (1, 0), (0, 0)]
+    assert outbox.receipts.version() == 2
+    assert not any("/outbox/" in file for file in outbox.pending().inputFiles())
     payload = json.loads(outbox.messages.read().where("message_id = 'a'").first().payload)
     assert payload == {"to": "ops-desk", "messages": [{"type": "text", "text": awkward_text}]}
 
 
-def test_the_webhook_sender_posts_json_with_its_token(monkeypatch):
-    monkeypatch.setattr(urllib.request, "urlopen", opened := Mock())
+def test_the_webhook_sender_posts_json_with_its_token_and_keeps_the_answer(monkeypatch):
+    refusal = HTTPError("", 429, "", {}, io.BytesIO("ช้าลง".encode()))
+    monkeypatch.setattr(urllib.request, "urlopen", opened := Mock(side_effect=refusal))
     # The address and the token are made up for this test.
-    webhook_sender("https://chat.invalid/push", "made-up-token")('{"to": "ก"}')
+    answer = webhook_sender("https://chat.invalid/push", "made-up-token")("id", '{"to": "ก"}')
+    assert answer == (429, "ช้าลง")
     (request,) = opened.call_args.args
     assert (request.get_method(), request.data.decode()) == ("POST", '{"to": "ก"}')
     assert request.get_header("Authorization") == "Bearer made-up-token"

@@ -49,7 +49,8 @@ def test_a_stream_follows_on_from_its_backfill(spark, warehouse_with, tmp_path):
 def test_searching_by_words_spelling_and_meaning(spark, warehouse_with, capsys):
     names = {"K": "Steel Kettle", "S": "Soap"}
     warehouse = warehouse_with(
-        dim_products_history=[(n, key, names[key], key, None, 1, day(1), None, True) for n, key in enumerate(names)]
+        dim_products_history=[(n, key, names[key], key, None, 1, day(1), None, True) for n, key in enumerate(names)],
+        search_glossary=[("กาต้มน้ำ", "kettle")],
     )
 
     def run(*arguments) -> dict:
@@ -75,7 +76,7 @@ def test_a_failed_send_does_not_fail_the_command(spark, warehouse_with, monkeypa
     Outbox(warehouse).post_text("hello", "run")
     # The address and the token are made up for this test.
     monkeypatch.setenv("CHAT_TOKEN", "made-up")
-    monkeypatch.setattr(cli, "webhook_sender", lambda url, token: lambda payload: 1 / 0)
+    monkeypatch.setattr(cli, "webhook_sender", lambda url, token: lambda message_id, payload: 1 / 0)
     command = ["send", "https://chat.invalid", "--token-variable", "CHAT_TOKEN", "--warehouse", warehouse.location]
     assert main(command, spark) == 0
     assert Outbox(warehouse).pending().count() == 1

@@ -46,6 +46,37 @@ def test_broken_quotes_do_not_swallow_the_lines_around_them(spark, tmp_path, who
     assert problems == {2: None, 3: "shape", 5: None, 6: "shape", 7: None, 8: "shape"}
 
 
+def test_any_mix_of_quotes_and_line_ends_reads_alike_whole_in_splits_and_compressed(strained_spark, tmp_path):
+    dice = random.Random(8)
+    pieces = ['"', '"', '""', ",", ',"', '",', "a", "\n", "\n", "\r\n", '"\n', '\n"']
+    texts = ['id,name\n1,Pan 12"\n2,"two\nmiddle\nlines"\n3,fine\n4,"a\nb"\n']
+    texts += ["".join(dice.choices(pieces, k=dice.randint(1, 400))) for _ in range(24)]
+    for kind in ("plain", "compressed"):
+        (tmp_path / kind).mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / f"plain/{number:02d}.csv").write_bytes(text.encode())
+        (tmp_path / f"compressed/{number:02d}.csv.gz").write_bytes(gzip.compress(text.encode()))
+
+    def records(kind: str, whole_file_bytes: int) -> list:
+        return sorted(read_records(strained_spark, str(tmp_path / kind), whole_file_bytes).drop("modified_at").collect())
+
+    whole = records("plain", WHOLE_FILE_BYTES)
+    assert [row.line for row in whole[:4]] == ['1,Pan 12"', '2,"two\nmiddle\nlines"', "3,fine", '4,"a\nb"']
+    assert records("compressed", WHOLE_FILE_BYTES) == whole
+    strained_spark.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    try:
+        assert records("plain", 0) == whole
+    finally:
+        strained_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@both_ways
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path, whole_file_bytes):
+    long_record = '1,"' + "line\n" * 100_001 + '"'
+    path = deliver(tmp_path / "feed.csv", f"id,name\n{long_record}\n2,fine\n", day(1))
+    assert rows_of(read_records(spark, path, whole_file_bytes), "line") == {(long_record,): 1, ("2,fine",): 1}
+
+
 @both_ways
 def test_a_folder_is_a_delivery_once_it_has_its_marker(spark, tmp_path, whole_file_bytes):
     deliver(tmp_path / "b.csv", "brand,product_id\nAcme,2\n", day(1))

@@ -4,10 +4,12 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from stockhouse.sources.database import SETTINGS_PREFIX, Database
-from tests.support import final_plan, frame, rows_of
+from stockhouse.jobs.database_sync import fetch_new_rows
+from stockhouse.sources.database import RUNS_TABLE, SETTINGS_PREFIX, Change, Database
+from tests.support import day, final_plan, frame, rows_of
 
 SCHEMA = "key bigint, name string, seen timestamp_ntz, is_current boolean"
 ROWS = [
@@ -50,7 +52,7 @@ def test_an_upsert_stages_again_after_a_task_wrote_twice(spark, monkeypatch):
     assert len(filled) == 2
     assert rows_of(database.scan("things", "key")) == Counter(ROWS)
     tables = spark.read.jdbc(database.options["url"], "sys.systables").where("tabletype = 'T'")
-    assert rows_of(tables, "tablename") == {("THINGS",): 1}
+    assert rows_of(tables, "tablename") == {("THINGS",): 1, (RUNS_TABLE.upper(),): 1}
 
 
 @pytest.mark.parametrize("key", [0, None])
@@ -59,6 +61,36 @@ def test_an_upsert_refuses_repeated_and_null_keys(spark, key):
         Database.in_process(spark).upsert(frame(spark, SCHEMA, [*ROWS, {"key": key}]), "things", ["key"])
 
 
+def test_text_keys_match_exactly_and_may_be_long(spark):
+    database, schema = Database(spark, Database.in_process(spark).options, text_key_type="VARCHAR(6000)"), "key string, n int"
+    database.upsert(frame(spark, schema, [("a", 1), ("k" * 5000, 1)]), "things", ["key"])
+    database.upsert(frame(spark, schema, [("a ", 2), ("A", 2), ("k" * 5000, 2)]), "things", ["key"])
+    assert rows_of(database.scan("things", "n")) == Counter([("a", 1), ("a ", 2), ("A", 2), ("k" * 5000, 2)])
+
+
+def test_a_database_that_ignores_case_is_not_allowed_to_mix_keys_up(spark):
+    url = Database.in_process(spark).options["url"] + ";territory=en_US;collation=TERRITORY_BASED:PRIMARY"
+    database, schema = Database(spark, {"url": url}), "key string, n int"
+    database.upsert(frame(spark, schema, [("a", 1)]), "things", ["key"])
+    with pytest.raises(ValueError, match="exactText"):
+        database.upsert(frame(spark, schema, [("A", 2)]), "things", ["key"])
+
+
+def test_a_table_without_a_key_changes_once_per_run_and_all_or_nothing(spark):
+    database, alerts = Database.in_process(spark), frame(spark, "alert_history", [(None, "North", 1, day(1))] * 2)
+    assert [database.append_once(alerts, "alerts", "run") for _ in range(2)] == [{"rows_inserted": 2}] * 2
+    with pytest.raises(Py4JJavaError):
+        database.apply("alerts", "broken", {"good": Change(alerts), "bad": Change(alerts.toDF("no", "such", "column", "here"))})
+    assert database.scan("alerts", "alerted_at").count() == 2 and database.report("alerts", "broken") is None
+
+
+def test_a_fetch_that_finds_nothing_writes_nothing(spark, warehouse_with):
+    database, copy = Database.in_process(spark), warehouse_with().table("fetched_profiles")
+    database.append_once(frame(spark, "stg_userprofile", [{"upload_date": day(1)}, {}]), "uploads", "run")
+    assert [fetch_new_rows(database, "uploads", copy, "upload_date")["rows_written"] for _ in range(2)] == [1, 0]
+    assert copy.version() == 1
+
+
 def test_a_session_without_settings_has_no_database(spark):
     with pytest.raises(RuntimeError, match="url"):
         Database.from_session(spark)

@@ -9,10 +9,11 @@ from stockhouse.dimensions import PRODUCT, WAREHOUSE
 from stockhouse.jobs import deliveries
 from stockhouse.jobs.deliveries import catch_up_staging, load_delivery
 from stockhouse.jobs.versioning import changed_warehouses, product_successors
+from stockhouse.plans.loads import queries, steps
 from stockhouse.plans.loads.queries import inventory_feed_stream, product_feed_stream
 from stockhouse.schemas import OPEN_END
 from stockhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED
-from stockhouse.streaming.feed_watch import poll_feed, watch_feed
+from stockhouse.streaming.feed_watch import follow_landing, poll_feed, watch_feed
 from tests.outages import FlakyWarehouse, until_done
 from tests.support import day, deliver, duckdb_over, frame, rows_of, stated_result
 
@@ -111,6 +112,61 @@ def test_a_file_replaced_while_it_is_read_is_left_for_the_next_poll(warehouse_wi
     assert warehouse.table("stg_products").version() == warehouse.table("delivery_ledger").version() == 0
 
 
+def test_an_older_delivery_is_stale_and_versions_never_run_backwards(warehouse_with, tmp_path):
+    warehouse = warehouse_with(dim_products_history=[PEN], fct_inventory_history=[{"fk_product_id": 6}])
+
+    def load(name: str, modified_at, clock=None) -> dict:
+        path = deliver(tmp_path / "feed.csv", f"{HEADER}P,{name},10,{day(1)}", modified_at)
+        return load_delivery(warehouse, PRODUCT_FEED, path, clock)
+
+    verdicts = [load(*delivery)["verdict"] for delivery in (("Newer", day(5), day(9)), ("Newest", day(6)), ("Missed", day(2)))]
+    assert verdicts == ["load", "load", "stale"]
+    assert rows_of(warehouse.read("stg_products"), "product_name") == {("Newest",): 1}
+    assert rows_of(warehouse.read(PRODUCT.table), "pk_id", "product_name", "start_date", "end_date") == Counter(
+        [(5, "Pen", day(1), day(9)), (7, "Newer", day(9), day(9)), (8, "Newest", day(9), None)]
+    )
+
+
+def test_files_that_landed_during_a_stop_are_loaded_in_time_order_once_each(warehouse_with, tmp_path):
+    warehouse, landing = warehouse_with(), tmp_path / "the landing"
+    landing.mkdir()
+    for file, name, at in (("a.csv", "Second", 3), ("b.csv", "Third", 3), ("c.csv", "First", -20)):
+        deliver(landing / file, f"warehouse_id,warehouse_name,stok\nW,{name},5\n", day(at))
+    for _ in range(2):
+        follow_landing(warehouse, INVENTORY_FEED, str(landing)).awaitTermination()
+    assert rows_of(warehouse.read(WAREHOUSE.table), "warehouse_name", "start_date", "is_current") == Counter(
+        [("First", day(-20), False), ("Second", day(3), False), ("Third", day(3), True)]
+    )
+    described = rows_of(warehouse.read("delivery_ledger"), "missing_columns", "unknown_columns")
+    assert described == {("last_stock_check,product_id,stock_level,update_at", "stok"): 3}
+
+
+def test_a_storage_error_is_left_to_the_next_poll_but_another_error_is_not(warehouse_with):
+    assert poll_feed(warehouse_with(), PRODUCT_FEED, "nostore://made-up/feed.csv") is None
+    with pytest.raises(ZeroDivisionError):
+        poll_feed(warehouse_with(), PRODUCT_FEED, "feed.csv", look=lambda spark, path: 1 / 0)
+
+
+def test_the_recovery_drill_reports_every_delivery(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    reports = sorted(queries.feed_recovery_job(spark, folder).collect())
+    ledger = [row for row in stated_result("feed_delivery_ledger", folder).sort_by("modified_at").to_pylist() if row["feed"] == "product"]
+    headers = dict(duckdb_over(folder).sql("SELECT DISTINCT modified_at, header FROM product_feed").fetchall())
+    assert [report.verdict for report in reports] == ["stale", *(row["verdict"] for row in ledger[1:])]
+    assert [report.records for report in reports] == [row["records"] for row in ledger]
+    assert {report.modified_at: report.columns_found for report in reports} == headers
+    assert all(bool(report.rows_inserted) == (report.verdict == "load") for report in reports)
+    assert all(bool(report.rows_staged) == (report.verdict in ("load", "stage_only")) for report in reports)
+
+
+@pytest.mark.parametrize("price", ["12", "", "free"])
+def test_the_preview_equals_the_load_whatever_the_verdict(spark, warehouse_with, price):
+    records = [(1, day(5), HEADER.strip(), "P,Quill,10,"), (2, day(5), HEADER.strip(), f"Q,Ink,{price},")]
+    source = warehouse_with(dim_products_history=[PEN], product_feed=records).source_dir
+    previewed = rows_of(steps.scd2_products(spark, source).drop("action"))
+    assert previewed == rows_of(queries.product_feed_job(spark, source)) and len(previewed) == (3 if price == "12" else 1)
+
+
 def _new_products(records: list[dict], current: list[dict]):
     if any(record["base_price"] is None for record in records):
         return

@@ -148,3 +148,18 @@ def test_segments_are_settled_and_tighter_than_the_busiest_days_rule(spark, fold
     assert (found.distance <= nearest + 1e-9).mean() >= 0.98
     by_rule = counts.T.groupby([0, 0, 1, 1, 2, 3, 3]).sum().idxmax()
     assert (found.distance**2).sum() <= (distances(by_rule) ** 2).sum() + 1e-9
+
+
+def test_the_forecast_learns_from_weeks_of_any_age(spark):
+    def forecast(old_outflow: int) -> float:
+        outflows = [old_outflow if week < 6 else 3 + week % 4 for week in range(30)]
+        log = [(week, "P", "W", 10_000 - sum(outflows[: week + 1]), day(1) + week * WEEK) for week in range(30)]
+        return demand.forecast_outflow(frame(spark, "brz_inventory_cdc", log), day(1) + 30 * WEEK, 2).first().forecast_units
+
+    assert forecast(3) != pytest.approx(forecast(900))
+
+
+def test_too_many_categories_for_the_hash_width_are_refused(spark):
+    products = frame(spark, "dim_products_history", [(n, str(n), "Pen", str(n), None, 1, day(1), None, True) for n in (1, 2)])
+    with pytest.raises(ValueError, match="2 categories"):
+        categories.predict_categories(products, hash_width=64, max_weights=100)

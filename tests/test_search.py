@@ -8,14 +8,17 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockhouse.functions.text import trigrams
 from stockhouse.operators.cosine import nearest_neighbours
 from stockhouse.operators.jaccard import similar_sets
 from stockhouse.plans.search import queries
 from stockhouse.search import lookalikes, semantic
-from stockhouse.search.texts import build_term_index, products_with_term, term_weights
-from stockhouse.sources.warehouse import Warehouse
+from stockhouse.search.texts import build_term_index, product_texts, products_with_term, term_weights
+from stockhouse.search.word_vectors import learn_word_vectors
+from stockhouse.sources.scratch import materialize
+from stockhouse.sources.warehouse import Warehouse, read_tables
 from tests.support import day, frame, rows_of, stated_result
 
 TEXTS = "product_id string, product_name string, search_text string"
@@ -95,13 +98,20 @@ def test_substitutes_among_copies_and_texts_without_weight(spark):
     _assert_exact_neighbours(lookalikes.substitutes(_text_frame(spark, texts)), texts)
 
 
-@pytest.mark.parametrize("max_set_terms", [4, 12])
-def test_neighbours_stay_exact_when_terms_are_crowded(spark, max_set_terms):
+def _weights(spark, texts: dict[str, str]):
+    return term_weights(_text_frame(spark, texts)).withColumnsRenamed({"product_id": "item", "product_count": "frequency"})
+
+
+def test_neighbours_stay_exact_when_terms_are_crowded(spark):
     texts = _crowded_texts()
-    weights = term_weights(_text_frame(spark, texts)).withColumnsRenamed(
-        {"product_id": "item", "product_count": "frequency"}
-    )
-    _assert_exact_neighbours(nearest_neighbours(weights, 5, 0.5, crowd=12, max_set_terms=max_set_terms), texts)
+    _assert_exact_neighbours(nearest_neighbours(_weights(spark, texts), 5, 0.5, crowd=12), texts)
+
+
+def test_hashed_bands_find_nine_in_ten_neighbours_of_long_texts(spark):
+    weights = _weights(spark, _crowded_texts())
+    banded, exact = (nearest_neighbours(weights, 5, 0.5, crowd=12, max_set_terms=most).collect() for most in (2, 12))
+    weakest = {row.item: row.similarity for row in sorted(exact, key=lambda row: -row.similarity)}
+    assert sum(row.similarity >= weakest[row.item] - 1e-9 for row in banded) >= 0.9 * len(exact)
 
 
 def _assert_near_duplicates(found, names: dict[str, str]):
@@ -143,18 +153,37 @@ def test_a_search_finds_products_named_in_the_other_language(spark, data_root):
         "น้ำผึ้ง": "Honey",
         "เลื่อย": "Saw",
     }
+    unlisted = {"kettles": ["Kettle"], "กาต้มน้ำไฟฟ้า": ["Kettle"], "pants": ["กางเกง"], "saucepan": ["หม้อ", "กระทะ"]}
     hits = queries.semantic_product_search(spark, str(data_root / "sf0.1")).collect()
     for search, word in meant.items():
         assert sum(word in hit.product_name for hit in hits if hit.search == search) >= 16
+    for search, words in unlisted.items():
+        assert sum(word in hit.product_name for hit in hits if hit.search == search for word in words) >= 16
+
+
+def test_searches_that_were_never_logged_find_the_department_that_shoppers_opened(spark, data_root):
+    products, log = read_tables(spark, str(data_root / "sf0.1"), "dim_products_history", "product_searches")
+    held_out = F.crc32(F.lower(F.trim("search_text"))) % 40 == 0
+    vectors = learn_word_vectors(products, log.where(~held_out), frame(spark, "search_glossary", []))
+    encoder, warehouse = semantic.CatalogueEncoder("held out", materialize(vectors)), Warehouse.temporary(spark)
+    semantic.refresh_embeddings(warehouse, product_texts(products), encoder, "run")
+
+    category = dict(products.where("is_current").select("product_id", "category").collect())
+    asked = {row.search_text: category.get(row.opened_product_id) for row in log.where(held_out).collect()}
+    asked = {text: opened for text, opened in asked.items() if opened}
+    hits = semantic.semantic_search(warehouse.read("product_embeddings"), encoder, list(asked), hits=3).collect()
+    assert len({hit.search for hit in hits if category.get(hit.product_id) == asked[hit.search]}) > 0.75 * len(asked)
 
 
-def test_words_of_one_department_are_close_without_any_glossary(spark, data_root):
+def test_words_of_one_department_are_close_without_any_glossary_or_log(spark, data_root):
     warehouse = Warehouse.temporary(spark, str(data_root / "sf0.1"))
-    encoder = semantic.CatalogueEncoder.train(warehouse, "no glossary", glossary={})
+    warehouse.table("product_searches").rewrite(frame(spark, "product_searches", []), "forget")
+    encoder = semantic.CatalogueEncoder.train(warehouse, "catalogue only")
     unseen = {"kitchen": "kettle", "grocery": "noodles", "care": "razor", "tools": "pliers", "clothing": "jacket"}
     semantic.refresh_embeddings(warehouse, _text_frame(spark, unseen), encoder, "run")
     meant = {"หม้อ": "kitchen", "น้ำปลา": "grocery", "สบู่": "care", "ค้อน": "tools", "กางเกง": "clothing"}
-    hits = semantic.semantic_search(warehouse.read("product_embeddings"), encoder, [*meant, "unheard"], hits=1)
+    meant |= {"razors": "care", "jackett": "clothing", "กางเกงขายาว": "clothing", "qqqq": None}
+    hits = semantic.semantic_search(warehouse.read("product_embeddings"), encoder, list(meant), hits=1)
     assert {hit.search: hit.product_id for hit in hits.collect()} == meant
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from stockhouse.operators.joins import NARROW_ABOVE_BYTES
 from stockhouse.plans.display import with_end_as_text
-from stockhouse.sources.warehouse import Warehouse, read_tables
+from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import count_checks, stock_alerts, stock_levels
 from stockhouse.streaming.backfill import backfill
 from stockhouse.streaming.catalog import STREAMS
@@ -85,7 +85,8 @@ def test_a_small_increment_is_checked_against_only_its_own_part_of_large_tables(
     }
     session = spark.newSession()
     session.conf.set(NARROW_ABOVE_BYTES, 0)
-    alerts = stock_alerts.minute_alerts(*read_tables(session, warehouse_with(**tables).source_dir, *tables))
+    warehouse = Warehouse.temporary(session, warehouse_with(**tables).source_dir)
+    alerts = stock_alerts.minute_alerts(*map(warehouse.read, list(tables)[:3]), warehouse.table("alert_history"))
     assert rows_of(alerts, "product_name") == Counter([("Pen 7",), (None,)])
     assert not [file for file in alerts.inputFiles() if "alert_history" in file or "dim_products" in file]
 
@@ -107,3 +108,13 @@ def test_a_count_waits_for_a_change_stream_that_lags(spark, warehouse_with):
     assert settled == [0, 0, 3]
     matches = rows_of(warehouse.read("count_checks"), "last_stock_check", "cdc_id")
     assert matches == Counter([(day(2), 2), (day(2), 3), (day(2), 4), (day(5), None)])
+
+
+def test_a_count_is_settled_without_a_later_count_and_waiting_changes_are_never_rewritten(spark, warehouse_with):
+    warehouse = warehouse_with()
+    for number in range(3):
+        counts = frame(spark, "stg_inventory", [] if number else [("P", "W", None, 7, day(1.5), None)])
+        log = frame(spark, LOG, [(10 * number + n, "P", "W", 5, day(1.5 + number + n / 100)) for n in range(10)])
+        count_checks.settle_increment(warehouse, count_checks.as_events(counts, log), str(number))
+        assert rows_of(warehouse.read("count_checks"), "cdc_id") == {(0,): 1}
+        assert warehouse.table("recent_changes").report(str(number))["rows_written"] == 10

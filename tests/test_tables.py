@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stockhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from stockhouse.sources.sections import KEY_BUCKETS, Sections
 from stockhouse.sources.tables import ConcurrentWriteError, Table
 from tests.support import frame, rows_of, write_rows
 
@@ -74,6 +75,26 @@ def test_a_slow_append_survives_a_rewrite_that_overtakes_it(spark, table, monkey
     assert table.read().count() == 3
 
 
+def test_two_overlapping_attempts_at_one_run_append_once(spark, table, monkeypatch):
+    rival, write_files = Table(spark, table.location, SCHEMA, table.seed, "shelf"), table._write_files
+    rows = frame(spark, SCHEMA, [(9, "a")])
+    monkeypatch.setattr(table, "_write_files", lambda *arguments: rival.append(rows, "run") and write_files(*arguments))
+    table.append(rows, "run")
+    assert (table.read().count(), table.version()) == (3, 1)
+
+
+def test_a_changed_number_of_buckets_is_refused_until_the_table_is_compacted(spark, tmp_path):
+    session = spark.newSession()
+    arguments = str(tmp_path), SCHEMA, None, Sections(keys=["id"])
+    Table(session, *arguments).append(frame(session, SCHEMA, [(1, "a"), (2, "b")]), "run")
+    session.conf.set(KEY_BUCKETS, 1)
+    table = Table(session, *arguments)
+    with pytest.raises(ValueError, match="compact"):
+        table.read(["all.0"])
+    table.compact("tidy")
+    assert table.read(["all.0"]).count() == 2
+
+
 def test_compacting_frees_folders_but_remembers_run_keys(spark, table):
     for number in (3, 4):
         table.append(frame(spark, SCHEMA, [(number, "a")]), f"run {number}", notes={"cursor": number})
@@ -81,6 +102,7 @@ def test_compacting_frees_folders_but_remembers_run_keys(spark, table):
     table.append(frame(spark, SCHEMA, [(3, "a")]), "run 3")
     assert (table.read().count(), table.latest_note("cursor")) == (4, 4)
     assert len(table.unused_folders()) == 2
+    assert len(list(Path(table.location, "_commits").glob("0*"))) == 1 and table.version() == 3
     assert not any(folder in file for folder in table.unused_folders() for file in table.read().inputFiles())
 
 
