@@ -15,17 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockhouse.llm.batches import (
-    Batches,
-    is_between,
-    map_batches,
-    raw_bytes,
-    span_hashes,
-    spans_of,
-    text_blocks,
-)
+from stockhouse.llm.batches import Batches, is_between, map_batches, raw_bytes, span_hashes, spans_of, text_blocks
 from stockhouse.llm.deobfuscation import Decoder, fit_character_model
-from stockhouse.llm.documents import fetched, text_or_empty, unused_name
+from stockhouse.llm.documents import text_or_empty, unused_name
 from stockhouse.llm.parity_sketch import shingle_sets
 from stockhouse.session import expose_package
 from stockhouse.sources.scratch import materialize, materialize_measuring
@@ -41,8 +33,10 @@ _FITTING_STEPS = 40
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on the classifier. Terms are counted in all labelled documents whatever these are."""
+    """Bounds on the classifier. The character model is counted over all documents whatever these are."""
 
+    # Of more labelled documents than this, about this many are drawn by a hash of the id. Their labels are broadcast.
+    max_labels: int = 500_000
     # The terms that are most over-represented in toxic documents are the candidates.
     max_terms: int = 50_000
     # Their strengths are fitted on a sample of toxic documents, each reduced to its best candidates.
@@ -73,17 +67,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     document the model scores everything 0.
     """
     costs = fit_character_model(docs)
-    labels = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels, counted = materialize_measuring(labels, all=F.count("*"), toxic=F.count_if("toxic"))
+    drawn = _drawn_labels(docs, labels, training.max_labels)
+    labels, counted = materialize_measuring(drawn, all=F.count("*"), toxic=F.count_if("toxic"))
     if not counted["toxic"]:
         return ToxicityModel(costs, np.zeros(0, np.int64), np.zeros(0), 0.0)
 
     base_rate = counted["toxic"] / (counted["all"] + 1)
-    candidates = _candidate_terms(fetched(docs, labels), costs, base_rate, training)
+    candidates = _candidate_terms(_labelled(docs, labels), costs, base_rate, training)
     terms = candidates["term"].to_numpy()
     sample = materialize(labels.where("toxic").orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
-    examples = _examples(fetched(docs, sample), costs, terms, training)
+    examples = _examples(_labelled(docs, sample), costs, terms, training)
     strengths, background = _fit_strengths(examples, candidates, base_rate, training)
     return ToxicityModel(costs, terms[strengths > 0], strengths[strengths > 0], background)
 
@@ -110,6 +103,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_restored_text: bo
     return assessed.withColumns({name: F.col(result)[name] for name in wanted}).drop(result)
 
 
+def _drawn_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """One label for each of the documents that have any, or for about ``most`` of them."""
+    stated = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    present = stated.join(docs.select("doc_id"), "doc_id", "left_semi")
+    merged, counted = materialize_measuring(present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), all=F.count("*"))
+    return merged.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(counted["all"], 1))) < most)
+
+
+def _labelled(docs: DataFrame, drawn_labels: DataFrame) -> DataFrame:
+    """The ``text`` and ``toxic`` of the drawn documents. No text is shuffled."""
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    return texts.join(F.broadcast(drawn_labels), "doc_id").drop("doc_id")
+
+
 def _scores(restored: pa.Array, model: ToxicityModel) -> np.ndarray:
     rows, terms = _known_terms(restored, model.terms)
     harmless = np.bincount(rows, np.log1p(-model.strengths[terms]), len(restored))

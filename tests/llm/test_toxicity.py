@@ -5,11 +5,12 @@ import random
 import pyarrow as pa
 import pytest
 
+from stockhouse.llm import toxicity
 from stockhouse.llm.deobfuscation import Decoder
 from stockhouse.llm.queries import toxicity_scores
 from stockhouse.llm.toxicity import THRESHOLD, Training, fit_toxicity, score_toxicity
 from tests.llm.corpus import assert_extras_kept, documents, sample_rows
-from tests.support import frame
+from tests.support import final_plan, frame
 
 LABELS = "doc_id bigint, toxic int"
 HARMLESS = "you are a good little friend and i will see all the green trees by this old mill in summer".split()
@@ -58,6 +59,15 @@ def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model
     assert_extras_kept(scored)
 
 
+def test_a_sample_of_the_labels_is_enough_and_no_text_is_shuffled_to_meet_them(spark):
+    docs = documents(spark, [(number, f"w{number} you {'idiot' if number % 2 else 'friend'}") for number in range(2000)])
+    labels = frame(spark, LABELS, [(number, number % 2) for number in range(2000)])
+    assert 150 < toxicity._drawn_labels(docs, labels, 200).count() < 250
+    assert "ShuffleQueryStage" not in final_plan(toxicity._labelled(docs, labels))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, Training(max_labels=200)))
+    assert all((row.score >= THRESHOLD) == row.doc_id % 2 for row in scored.collect())
+
+
 @pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "idiot")], []), ([(1, ""), (2, "x")], [(1, 1), (2, 0)])])
 def test_hardly_any_training_data_still_gives_scores(spark, rows, labels):
     docs = documents(spark, rows)
