@@ -3,19 +3,27 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return rows with the columns that they were given. Null and
 empty texts, and rows without an id, pass every filter but the first, which judges any row by its text.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+import json
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockhouse.llm.decontamination import drop_contaminated
 from stockhouse.llm.jaccard_join import drop_near_duplicates
 from stockhouse.llm.line_dedup import drop_repeated_lines
-from stockhouse.llm.packing import pack_documents
-from stockhouse.llm.queries import PACKING_TOKENIZER, piece_checksums, read_table, training_labels
+from stockhouse.llm.packing import pack_documents, sequence_pieces
+from stockhouse.llm.queries import PACKING_TOKENIZER, read_table, training_labels
 from stockhouse.llm.tokens import tokenizer_file
 from stockhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
-from stockhouse.sources.scratch import materialize
+from stockhouse.session import build_session
+from stockhouse.sources.files import SharedPath
+from stockhouse.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +53,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 ids, and say where each piece of each document lies."""
-    return piece_checksums(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)))
+    """Pack the documents into sequences of 2048 ids: one row per piece of a document, with its ids and its place."""
+    return sequence_pieces(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
 STAGES = [
@@ -59,14 +67,43 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet, and the next stage reads that."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the ``documents`` table, keeping their results only as long as the application."""
+    return run_into(spark, sf_dir, str(scratch_folder(spark, "corpus")))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Write each stage's result to ``output/STAGE`` as Parquet, where the next one reads it, and return the last.
+
+    A result gets that name only once it is complete, so a repeated call goes on after the last finished
+    stage. A stage's intermediate tables are discarded before the next one starts.
+    """
+    folder, docs = SharedPath(spark, output), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            draft = folder / f"unfinished-{name}-{uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(str(draft))
+            draft.move_to(folder / name)
+        docs = spark.read.parquet(str(folder / name))
     return docs
 
 
+def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder for the results, one for each set of tables")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session()
+    run_into(spark, options.tables, options.output)
+    print(json.dumps({name: spark.read.parquet(f"{options.output}/{name}").count() for name, _ in STAGES}))
+
+
 def _wrapped(docs: DataFrame, *left_out: str) -> DataFrame:
     """The id and text, with the row itself in a struct where no result column can replace one of its own."""
     row = F.struct("*").dropFields(*left_out) if left_out else F.struct("*")
     return docs.select("doc_id", "text", row.alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockhouse.llm.batches import Batches, binary_slices, bounds_of, map_batches, sorted_distinct, text_blocks
 from stockhouse.llm.id_ranges import RANGE_BYTES, each_range, in_id_ranges
@@ -65,6 +66,19 @@ def pack_documents(
     return map_batches(in_id_ranges(docs, range_bytes), pack, SEQUENCES)
 
 
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece, with its ``ids`` as they lie in the sequence and their checksum ``ids_crc32``."""
+    width = TOKEN_ID.itemsize
+
+    def with_ids(piece: Column) -> Column:
+        ids = F.substring("input_ids", (piece.offset * width + 1).cast("int"), (piece.length * width).cast("int"))
+        return piece.withField("ids", ids)
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def cheapest_cuts(positions: list[int], penalties: list[int], capacity: int) -> list[int]:
     """Of ascending positions, those at which to cut, first and last included, for least padding plus penalties.
 

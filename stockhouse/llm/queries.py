@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from stockhouse.llm.decontamination import find_leaks
 from stockhouse.llm.jaccard_join import near_duplicate_groups
 from stockhouse.llm.line_dedup import drop_repeated_lines
-from stockhouse.llm.packing import pack_documents
+from stockhouse.llm.packing import pack_documents, sequence_pieces
 from stockhouse.llm.parity_sketch import Similarity
 from stockhouse.llm.quality import judge_quality
 from stockhouse.llm.secret_scan import BASE_RULES, scan_secrets
 from stockhouse.llm.token_shards import write_token_shards
-from stockhouse.llm.tokens import TOKEN_ID, tokenizer_file
+from stockhouse.llm.tokens import tokenizer_file
 from stockhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from stockhouse.llm.warc import read_warc, resolve_revisits, write_warc
 from stockhouse.sources.scratch import scratch_folder
@@ -44,18 +44,6 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed sequences, with a checksum of its ids as they lie in the sequence."""
-    width = TOKEN_ID.itemsize
-
-    def checked(piece: Column) -> Column:
-        ids = F.substring("input_ids", (piece.offset * width + 1).cast("int"), (piece.length * width).cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", checked)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines, of 50 words or more, that an earlier place already has."""
     deduplicated = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -66,7 +54,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 2048 ids."""
-    return piece_checksums(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER)))
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
+    return sequence_pieces(sequences).drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

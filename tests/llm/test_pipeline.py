@@ -1,8 +1,11 @@
 """Each stage of the pipeline removes what it is there for. All texts, insults included, are made up."""
 
+import json
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import prose
 from tests.support import write_rows
@@ -46,6 +49,27 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monk
     assert Counter((row.doc_id, row.text) for row in last) == Counter([*clean, (201, own)])
     assert all((row.n_chars, row.score, row.removed_runs) == (len(row.text or ""), "own", "own") for row in last)
     assert {piece.doc_id for piece in pieces} == set(ids[-1])
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where("doc_id > 1" if started.count("second") > 1 else "raise_error(text)")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = [_write_tables(tmp_path, [(number, "power cut") for number in range(3)], [], []), str(tmp_path / "out")]
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.main(arguments, spark)
+    corpus_pipeline.main(arguments, spark)
+    assert started == ["first", "second", "second"]
+    assert json.loads(capsys.readouterr().out) == {"first": 2, "second": 1}
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
