@@ -1,7 +1,7 @@
 """Scoring documents for toxicity after undoing the disguises of their words.
 
-A restored text's *terms* are its words and their stems. One that the text keeps using gives a second
-term, since some words are harmless in passing but not in numbers. The score is a noisy-OR: every
+A restored text's *terms* are its words and their stems. One that the text keeps using gives further
+terms, since some words are harmless in passing but not in numbers. The score is a noisy-OR: every
 term has a strength, the chance that it alone makes a text toxic. A plain insult therefore counts as
 much in a long text as in a short one, and harmless words do not add up.
 """
@@ -25,8 +25,9 @@ from stockhouse.sources.scratch import materialize, materialize_measuring
 THRESHOLD = 0.3
 
 _STEM_BYTES = range(4, 9)
-# A text keeps using a term if it has it twice, and at least once in this many words. The lowest bit marks that.
-_WORDS_PER_USE = 250
+# The degrees of recurrence, as fewest uses and most words per use. The lowest bits of a term's hash hold its degree.
+_RECURRENCES = ((2, 250), (3, 80), (4, 25))
+_DEGREE = 0b11
 _FAMILY_WORDS = 3
 _FITTING_STEPS = 40
 
@@ -48,6 +49,8 @@ class Training:
     scepticism_if_recurring: float = 4.0
     # How far other terms in a document explain it away. At 1, insults that come together would oust one another.
     rivalry: float = 0.12
+    # A term is dropped if one more reliable term is in this share of its toxic documents, as a word is beside its stem.
+    shadowing: float = 0.9
 
 
 @dataclass(frozen=True)
@@ -130,18 +133,19 @@ def _terms(restored: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndar
     words_in = np.diff(np.searchsorted(starts, bounds))
     stemmed = [np.flatnonzero(ends - starts > size) for size in _STEM_BYTES]
     stems = (~span_hashes(data, starts[words], starts[words] + size) for words, size in zip(stemmed, _STEM_BYTES))
-    hashes = np.concatenate([span_hashes(data, starts, ends), *stems]).view(np.int64) & ~1
+    hashes = np.concatenate([span_hashes(data, starts, ends), *stems]).view(np.int64) & ~_DEGREE
     row_of = np.repeat(np.arange(len(restored)), words_in)
     rows = np.concatenate([row_of, *(row_of[words] for words in stemmed)])
     if among is not None:
-        wanted = pc.indices_nonzero(pc.is_in(hashes, pa.array(among & ~1))).to_numpy()
+        wanted = pc.indices_nonzero(pc.is_in(hashes, pa.array(among & ~_DEGREE))).to_numpy()
         hashes, rows = hashes[wanted], rows[wanted]
 
     coded = pa.array(hashes).dictionary_encode()
     pairs, uses = np.unique(rows << 32 | coded.indices.to_numpy(), return_counts=True)
     rows, terms = pairs >> 32, coded.dictionary.to_numpy()[pairs & 0xFFFFFFFF]
-    kept_up = (uses > 1) & (uses * _WORDS_PER_USE >= words_in[rows])
-    return np.concatenate([rows, rows[kept_up]]), np.concatenate([terms, terms[kept_up] | 1])
+    reached = [(uses >= fewest) & (uses * words >= words_in[rows]) for fewest, words in _RECURRENCES]
+    recurring = (terms[found] | degree for degree, found in enumerate(reached, start=1))
+    return np.concatenate([rows, *(rows[found] for found in reached)]), np.concatenate([terms, *recurring])
 
 
 def _known_terms(restored: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,11 +207,28 @@ def _fit_strengths(
     toxic, total = candidates["toxic"].to_numpy(), candidates["all"].to_numpy()
     share, belief = toxic / (total + 1), np.zeros(len(toxic))
     loss = -(total - toxic) * np.log1p(-share) * np.bincount(term, minlength=len(toxic)) / toxic
-    loss += np.where(candidates["term"].to_numpy() & 1, training.scepticism_if_recurring, training.scepticism)
+    loss += np.where(candidates["term"].to_numpy() & _DEGREE, training.scepticism_if_recurring, training.scepticism)
     for _ in range(_FITTING_STEPS):
         own = np.log1p(-belief * share)[term]
         harmless = np.bincount(example, own, len(examples))
         without = (1 - base_rate) * np.exp(training.rivalry * (harmless[example] - own))
         gain = np.bincount(term, np.log1p(without * share[term] / (1 - without)), len(toxic))
         belief += 0.3 * ((1 + np.tanh((gain - loss) / 2)) / 2 - belief)
-    return np.where(belief > 0.01, belief * share, 0), base_rate * float(np.exp(harmless).mean())
+    strengths = np.where(belief > 0.01, belief * share, 0)
+    credible = strengths[term] > 0
+    strengths[_shadowed(example[credible], term[credible], share, training.shadowing)] = 0
+    return strengths, base_rate * float(np.exp(harmless).mean())
+
+
+def _shadowed(example: np.ndarray, term: np.ndarray, reliability: np.ndarray, overlap: float) -> list[int]:
+    """The terms that look toxic only because a single more reliable one is in ``overlap`` of their examples."""
+    terms_of = pa.ListArray.from_arrays(np.searchsorted(example, np.arange(example.max(initial=-1) + 2)), term)
+    examples_of = pa.table({"term": term, "example": example}).group_by("term").aggregate([("example", "list")])
+
+    def is_shadowed(own: int, examples: pa.Array) -> bool:
+        companions = terms_of.take(examples).flatten().to_numpy()
+        rivals = companions[reliability[companions] > reliability[own]]
+        return np.bincount(rivals).max(initial=0) >= overlap * len(examples)
+
+    found = zip(examples_of["term"].to_pylist(), examples_of["example_list"])
+    return [own for own, examples in found if is_shadowed(own, examples.values)]
