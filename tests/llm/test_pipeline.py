@@ -61,7 +61,7 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
 
     def second(spark, docs, sf_dir):
         started.append("second")
-        return docs.where("doc_id > 1" if started.count("second") > 1 else "raise_error(text)")
+        return docs.where("doc_id > 1" if started.count("second") > 1 else "isnotnull(raise_error(text))")
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
     arguments = [_write_tables(tmp_path, [(number, "power cut") for number in range(3)], [], []), str(tmp_path / "out")]
