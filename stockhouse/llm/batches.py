@@ -1,7 +1,7 @@
 """Helpers for the Arrow batches that tasks work on."""
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,29 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_SPAN = 32
 
+# Spark reuses its Python workers. In each, this holds what the last task's module keeps for its next task.
+_kept_by_module: dict[str, dict] = {}
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for work that uses this package."""
     expose_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(partial(_run_task, work), schema)
+
+
+def worker_state() -> dict:
+    """Inside ``map_batches``: a dict that lasts from task to task, until the worker turns to another operator."""
+    return next(iter(_kept_by_module.values()), {})
+
+
+def _run_task(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Run a task without holding on to memory that the executor's other work could use."""
+    if work.__module__ not in _kept_by_module:
+        _kept_by_module.clear()
+        _kept_by_module[work.__module__] = {}
+    yield from work(batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

@@ -32,7 +32,7 @@ CHUNK_SHINGLES = 2**19
 _LEAST_SHINGLES = 256
 # About this many members of a neighbourhood go to each of its chunks, to tie their groups together.
 _SHARED_MEMBERS = 8
-_BLOCKS_PER_BUCKET = 2_500_000
+_BLOCKS_PER_BUCKET = 1_000_000
 _SEVERAL_OWNERS = 0
 
 _PROFILES = """

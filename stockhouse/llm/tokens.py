@@ -4,8 +4,8 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stockhouse.llm.batches import binary_slices, is_any_of, is_between, raw_bytes
+from stockhouse.llm.batches import binary_slices, is_any_of, is_between, raw_bytes, span_hashes, worker_state
 
 # Token ids are little-endian unsigned 32-bit integers wherever they are held as bytes.
 TOKEN_ID = np.dtype("<u4")
 
-# A worker remembers this many words of at most this many bytes, about 100 MB.
-_REMEMBERED_WORDS = 600_000
+# A worker remembers this many words of at most this many bytes, about 40 MB.
+_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED = 32
 
 # Punctuation that is cut off the end of a word, and words that no accepted tokenizer splits any further.
@@ -61,6 +61,40 @@ class Encoded:
     sentence_ends: np.ndarray
 
 
+class _WordMemory:
+    """Words and their packed ids in flat arrays, a third of the size of a dict. Sorted hashes lead to their rows."""
+
+    def __init__(self):
+        # The empty word has the highest hash, so that every search ends at some row.
+        self._entries = pa.record_batch({"word": [b""], "ids": pa.array([b""], pa.large_binary())})
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, distinct_words: pa.Array, learn: Callable[[bytes], bytes]) -> pa.Array:
+        data, bounds = raw_bytes(distinct_words)
+        hashes = span_hashes(data, bounds[:-1], bounds[1:])
+        nearest = self._entries.take(self._rows[np.searchsorted(self._hashes, hashes)])
+        is_unseen = pc.not_equal(nearest["word"], distinct_words)
+        unseen = pc.indices_nonzero(is_unseen).to_numpy()
+        words = distinct_words.take(unseen)
+        learnt = pa.array([learn(word) for word in words.to_numpy(zero_copy_only=False)], pa.large_binary())
+
+        short = np.flatnonzero(np.diff(bounds)[unseen] <= _LONGEST_REMEMBERED)
+        self._remember(pa.record_batch({"word": words, "ids": learnt}).take(short), hashes[unseen][short])
+        return pc.replace_with_mask(nearest["ids"], is_unseen, learnt)
+
+    def _remember(self, entries: pa.RecordBatch, hashes: np.ndarray) -> None:
+        if len(self._entries) > _REMEMBERED_WORDS:
+            # The words that were met last are the rarest.
+            self._entries = self._entries[: _REMEMBERED_WORDS * 3 // 4]
+            kept = self._rows < len(self._entries)
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._entries) + order)
+        self._entries = pa.concat_batches([self._entries, entries])
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -75,7 +109,7 @@ class Encoder:
         self._by_word = _works_word_by_word(json.loads(definition))
         self._model = self._tokenizer.model
         self._spelling = [self._as_model_sees(chr(code)) for code in range(256)] if self._by_word else []
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """Encode non-null texts, closing each with ``end_id``."""
@@ -87,7 +121,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_slices(data, cuts).dictionary_encode()
-        id_bytes, byte_bounds = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
+        id_bytes, byte_bounds = raw_bytes(self._memory.ids_of(words.dictionary, self._learn).take(words.indices))
         ids_before = byte_bounds // TOKEN_ID.itemsize
         bounds = ids_before[np.searchsorted(cuts, text_bounds)]
 
@@ -99,27 +133,13 @@ class Encoder:
             sentence_ends=ids_before[closing] + end_ids_before,
         )
 
-    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that were met last are the rarest.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        remembered = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        unseen = remembered.is_null()
-        learnt = [self._learn(words[index]) for index in pc.indices_nonzero(unseen).to_numpy().tolist()]
-        return pc.replace_with_mask(remembered, unseen, pa.array(learnt, pa.large_binary()))
-
     def _learn(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if self._by_word and _LATIN_WORD.fullmatch(text):
             ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self._known[word] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _as_model_sees(self, letter: str) -> str:
         normalizer = self._tokenizer.normalizer
@@ -127,11 +147,13 @@ class Encoder:
         return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """The encoder of this worker process, which keeps its words from task to task and uses one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    kept = worker_state()
+    if kept.get("definition") != definition:
+        kept.update(definition=definition, encoder=Encoder(definition))
+    return kept["encoder"]
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
