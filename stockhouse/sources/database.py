@@ -6,7 +6,7 @@ side by side, and one transaction applies those and records the run in the datab
 
 import hashlib
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -174,7 +174,8 @@ class Database:
             staging = f"staging_{uuid4().hex[:16]}"
             self.create(rows, staging, list(change.match.values()))
             try:
-                self._insert(rows.coalesce(self.connections), staging)
+                for part in _without_null_text_keys(rows, change.match.values()):
+                    self._insert(part.coalesce(self.connections), staging)
                 if self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == found["rows"]:
                     yield staging, found["rows"]
                     return
@@ -261,6 +262,17 @@ class Database:
                 raise
 
 
+def _without_null_text_keys(rows: DataFrame, keys: Collection[str]) -> list[DataFrame]:
+    """The rows in parts that leave a text key out where it is null.
+
+    Spark sends a null text as unbounded text, which some databases refuse for a column of bounded length.
+    """
+    parts = [rows]
+    for key in (name for name, kind in rows.dtypes if name in keys and kind == "string"):
+        parts = [half for part in parts for half in (part.dropna(subset=key), part.where(F.isnull(key)).drop(key))]
+    return [part for part in parts if not part.isEmpty()]
+
+
 def _literal(value: object) -> str:
     return "'" + str(value).replace("'", "''") + "'" if isinstance(value, str | datetime) else str(value)
 
