@@ -22,6 +22,8 @@ DIMENSIONS = 64
 _BASE_STRENGTH = 0.2
 # A word's kind of product counts this much beside the word itself.
 _TOPIC_WEIGHT = 0.7
+# A word that all products of a category have, such as its name, tells none of them apart and loses this much.
+_COMMONNESS_DISCOUNT = 0.7
 # Imagined uses that agree with nothing, which keep a rare word from looking typical.
 _DOUBT = 2
 
@@ -64,12 +66,16 @@ def embed(texts: DataFrame, key: str, word_vectors: DataFrame) -> DataFrame:
 
 
 def _catalogue_vectors(uses: DataFrame) -> DataFrame:
-    counted = uses.groupBy("word", "category").count()
+    counted = materialize(uses.groupBy("word", "category").count())
+    counted = lookup(counted, counted.groupBy("category").agg(F.max("count").alias("most")), ["category"])
+    commonness = F.coalesce(F.col("count") / (F.col("most") + _DOUBT), F.lit(0))
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
     tied = counted.withColumn("tie", F.when(F.isnull("category"), 0).otherwise(share**2))
-    pulled = tied.withColumn("pull", _direction("category", F.col("tie") * _TOPIC_WEIGHT))
-    topics = pulled.groupBy("word").agg(F.max("tie").alias("tie"), _each_axis("sum(pull[{}])").alias("topic"))
-    own = _direction("word", F.col("tie") + _BASE_STRENGTH)
+    pull = _direction("category", F.col("tie") * _TOPIC_WEIGHT * (1 - _COMMONNESS_DISCOUNT * commonness))
+    topics = tied.withColumn("pull", pull).groupBy("word").agg(
+        F.max("tie").alias("tie"), F.max(commonness).alias("commonness"), _each_axis("sum(pull[{}])").alias("topic")
+    )
+    own = _direction("word", (F.col("tie") + _BASE_STRENGTH) * (1 - F.col("commonness")))
     return topics.select("word", F.zip_with(own, "topic", lambda a, b: (a + b).cast("float")).alias("vector"))
 
 
