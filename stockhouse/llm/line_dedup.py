@@ -65,7 +65,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     entries = suffixes.groupBy("rank", "head", "lengths").agg(F.min(place).alias("earliest"))
     entries = with_common_prefixes(entries).select("rank", "lcp", "earliest", F.explode("lengths").alias("length"))
-    members = materialize(with_intervals(materialize(entries)))
+    members = materialize(with_intervals(entries))
     originals = members.groupBy("length", "interval").agg(F.min("earliest").alias("original"))
     sources = lookup(members, originals, ["length", "interval"], "inner").select("rank", "length", "original")
     return _merged(lookup(suffixes, sources, ["rank"], "inner", F.col("original") < place))

@@ -6,6 +6,7 @@ suffixes share is one row in the sort, and Spark splits the join that hands its
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from stockhouse.sources.scratch import materialize, materialize_measuring
 
 # ``monotonically_increasing_id`` keeps the row's number in its partition in this many low bits.
 _ROW_BITS = 33
-# Scans along the suffix array run in blocks of this many ranks, with one carried row between blocks.
-_BLOCK_RANKS = 2**18
 _END = -1
 
 
@@ -62,12 +61,15 @@ def with_common_prefixes(entries: DataFrame) -> DataFrame:
     return entries.join(before, "rank", "left").withColumn("lcp", lcp).drop("head_before")
 
 
-def with_intervals(entries: DataFrame, block_ranks: int = _BLOCK_RANKS) -> DataFrame:
+def with_intervals(entries: DataFrame) -> DataFrame:
     """Add ``interval`` to rows of ``(rank, lcp, length)``: the lowest rank that shares their first ``length`` symbols.
 
     An interval opens where ``lcp`` falls below the length, so each row looks for the last opening:
     in its own block of ranks, or else in the blocks before. All ranks of an interval must be given.
+    There are as many blocks as a block has ranks, so no window sees more than the square root of all.
     """
+    entries, measured = materialize_measuring(entries, last=F.max("rank"))
+    block_ranks = isqrt(measured["last"] or 1)
     blocked = entries.withColumns({
         "block": F.floor(F.col("rank") / block_ranks),
         "opening": F.when(F.col("lcp") < F.col("length"), F.col("rank")),

@@ -32,7 +32,7 @@ def test_suffixes_are_ranked_in_lexicographic_order(spark):
 def test_intervals_are_carried_across_blocks(spark):
     heads = [[1], [1, 1, 1], [1, 1, 2], [1, 1, 3], [1, 1, 4], [1, 1, 5], [1, 1, 6], [1, 2], [1, 2, 1], [2, 2]]
     entries = with_common_prefixes(spark.createDataFrame(list(enumerate(heads)), "rank long, head array<long>"))
-    intervals = with_intervals(entries.where("size(head) > 1").selectExpr("*", "2 AS length"), block_ranks=2)
+    intervals = with_intervals(entries.where("size(head) > 1").selectExpr("*", "2 AS length"))
     assert [row.interval for row in intervals.orderBy("rank").collect()] == [1, 1, 1, 1, 1, 1, 7, 7, 9]
 
 
