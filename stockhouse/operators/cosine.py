@@ -9,15 +9,19 @@ of terms in the same proportions, those with most weight on it beat all others a
 that set. So each item meets only the few leaders of each of its sets. Of two similar items, one has
 at least the minimum as its reach on their shared set, so only such items need to be leaders.
 
-All of this is exact. Only an item with too many crowded terms to list their sets gets its candidates
-from hashed bands instead, which miss a few neighbours but keep the work linear.
+An item with too many crowded terms to list their sets is compared with the whole crowd of each, in
+tiles that hand on only their best pairs. That arithmetic grows with the square of a crowd, but it is
+spread over tasks and no neighbour is missed.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockhouse.operators.groups import top_per_key
-from stockhouse.operators.joins import lookup, pairs_with, with_keys_in, without_keys_in
+from stockhouse.operators.joins import in_tiles, lookup, pairs_with, with_keys_in, without_keys_in
 from stockhouse.sources.scratch import materialize, materialize_measuring
 
 # Terms with more candidates than this are crowded.
@@ -26,10 +30,8 @@ CROWD = 256
 # Items with more terms than this from their first crowded one on have too many sets to list.
 MAX_SET_TERMS = 12
 
-# Each band hashes an item to its first one, two and more sampled terms, and it meets a few leaders of each bucket.
-_BANDS = 48
-_BAND_DEPTHS = (1, 2, 3, 5)
-_BUCKET_LEADERS = 2
+# A tile's vectors are multiplied this many terms at a time, so that its matrices stay small.
+_TERMS_PER_STEP = 1024
 
 _TOLERANCE = 1e-9
 
@@ -111,30 +113,76 @@ def _crowd_candidates(
     candidates = _within_reach(met, bound)
     if not found["long"]:
         return candidates
-    return candidates.union(_band_candidates(tails.withColumn("is_long", ~is_short)))
+    postings = dense.join(tails.select("item", (~is_short).alias("is_long")), "item").join(vectors, "item")
+    return candidates.union(_tile_candidates(postings, count, minimum))
 
 
-def _band_candidates(items: DataFrame) -> DataFrame:
-    """Candidates for the pairs with a long item, a fixed number per item at most.
+def _tile_candidates(postings: DataFrame, count: int, minimum: float) -> DataFrame:
+    """Each item's ``count`` best partners among the pairs with a long item.
 
-    Each draw picks one term, in proportion to its squared weight, by a race that is the same for all
-    items, so similar items often pick alike (Moulton and Jiang, "Maximally consistent sampling", 2018).
+    Under each term a pair is scored from that term on. The score is its cosine under its first shared
+    term and less under later ones, so only partners that are at least as similar can oust a neighbour.
     """
+    rest = F.slice("terms", F.col("index") + 1, F.size("terms"))
+    is_long, is_strong = F.col("is_long"), F.col("reach") >= minimum - _TOLERANCE
+    postings = materialize(
+        postings.select("item", "term", "reach", "is_long", rest["term"].alias("terms"), rest["weight"].alias("weights"))
+    )
 
-    def drawn(number: Column) -> Column:
-        def arrival(entry: Column) -> Column:
-            uniform = (F.shiftrightunsigned(F.xxhash64(entry["term"], "band", number), 11) + 0.5) / 2.0**53
-            return F.struct((-F.log(uniform) / entry["weight"] ** 2).alias("time"), entry["term"].alias("term"))
-
-        return F.array_min(F.transform("terms", arrival))["term"]
-
-    banded = items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-    sampled = banded.withColumn("draws", F.transform(F.sequence(F.lit(1), F.lit(max(_BAND_DEPTHS))), drawn))
-    keys = F.array(*(F.xxhash64("band", F.slice("draws", 1, depth)) for depth in _BAND_DEPTHS))
-    buckets = materialize(sampled.select("item", "is_long", F.explode(keys).alias("bucket")))
-    leaders = top_per_key(buckets, ["bucket", "is_long"], [F.xxhash64("bucket", "item")], _BUCKET_LEADERS)
-    leaders = leaders.select("bucket", F.col("item").alias("other"), F.col("is_long").alias("other_is_long"))
-    return lookup(buckets, leaders, ["bucket"], "inner", F.col("is_long") | F.col("other_is_long")).select("item", "other")
+    def side(rows: DataFrame, long_is_strong: Column) -> DataFrame:
+        return rows.select(F.xxhash64("term", long_is_strong).alias("crowd"), "item", "terms", "weights")
+
+    # One item of a similar pair is strong, so a weak long item has yet to meet only the strong short ones.
+    partners = side(postings, F.lit(True)).union(side(postings.where(is_strong & ~is_long), F.lit(False)))
+    long, partners, tile = in_tiles(side(postings.where(is_long), is_strong), partners, "crowd")
+    scored = _best_in_tiles(long, partners, tile, count, minimum)
+    distinct = scored.groupBy("item", "other").agg(F.max("score").alias("score"))
+    return top_per_key(distinct, ["item"], [F.desc("score"), "other"], count).select("item", "other")
+
+
+def _best_in_tiles(left: DataFrame, right: DataFrame, tile: list[str], count: int, minimum: float) -> DataFrame:
+    """For each ``item`` of a tile, the ``count`` items of the opposite side with the highest dot product as ``score``."""
+
+    def entries(rows: pa.Table, terms: pa.Array) -> tuple[np.ndarray, ...]:
+        columns = pc.index_in(pc.list_flatten(rows["terms"]), terms).fill_null(-1)
+        parts = pc.list_parent_indices(rows["terms"]), columns, pc.list_flatten(rows["weights"])
+        return tuple(part.to_numpy() for part in parts)
+
+    def products(ones: pa.Table, others: pa.Table) -> np.ndarray:
+        terms = pc.unique(pc.list_flatten(ones["terms"]))
+        shared = terms.filter(pc.is_in(terms, pc.list_flatten(others["terms"])))
+        sides = [(len(rows), *entries(rows, shared)) for rows in (ones, others)]
+        scores = np.zeros((len(ones), len(others)))
+        for first in range(0, len(shared), _TERMS_PER_STEP):
+            width, matrices = min(_TERMS_PER_STEP, len(shared) - first), []
+            for height, rows, columns, weights in sides:
+                within = (columns >= first) & (columns < first + width)
+                matrices.append(np.zeros((height, width)))
+                matrices[-1][rows[within], columns[within] - first] = weights[within]
+            scores += matrices[0] @ matrices[1].T
+        return scores
+
+    def best_pairs(ones: pa.Table, others: pa.Table) -> pa.Table:
+        ones, others = ones.sort_by("item"), others.sort_by("item")
+        scores = products(ones, others)
+        itself = pc.index_in(ones["item"], others["item"]).fill_null(-1).to_numpy()
+        scores[itself >= 0, itself[itself >= 0]] = -np.inf
+        found = []
+        for items, partners, unused in ((others, ones, scores.T.copy()), (ones, others, scores)):
+            rows = np.arange(len(items))
+            for _ in range(count):
+                best = unused.argmax(axis=1)
+                score = unused[rows, best]
+                unused[rows, best] = -np.inf
+                pairs = pa.table({"item": items["item"], "other": partners["item"].take(best), "score": score})
+                found.append(pairs.filter(score >= minimum - _TOLERANCE))
+        return pa.concat_tables(found)
+
+    kind = left.schema["item"].dataType.simpleString()
+    # Aliased anew, because Spark cannot tell apart the columns of two sides that have one source.
+    left, right = (rows.select(*(F.col(name).alias(name) for name in rows.columns)) for rows in (left, right))
+    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
+    return tiles.applyInArrow(best_pairs, f"item {kind}, other {kind}, score double")
 
 
 def _term_sets(items: DataFrame, least_reach: float) -> DataFrame:

@@ -78,7 +78,13 @@ def pairs_with(candidates: DataFrame, items: DataFrame, value: str) -> DataFrame
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join for keys that may have many rows on both sides.
+    """An inner join for keys that may have many rows on both sides."""
+    left, right, tile = in_tiles(left, right, key)
+    return left.join(right, tile).drop("_row", "_column")
+
+
+def in_tiles(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join dealt into tiles of bounded size, and the columns that name a tile.
 
     Spark judges skew by the size of the input, and so misses a small group with a huge output. Here
     a key's output is cut into a grid of tiles. A left row goes to all tiles in one row of the grid,
@@ -99,7 +105,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             .repartition(shuffle_partitions(rows.sparkSession), *tile)
         )
 
-    return spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile).drop("_row", "_column")
+    return spread(left, "_row", "_column"), spread(right, "_column", "_row"), tile
 
 
 def as_of_join(

@@ -27,7 +27,7 @@ def _with_items(products: DataFrame, text: str) -> DataFrame:
 def substitutes(texts: DataFrame, count: int = 5, minimum: float = 0.5) -> DataFrame:
     """Each product's ``count`` most similar others by the cosine of their term weights.
 
-    Similarities are exact, and only a text with many frequent terms can miss a neighbour.
+    Similarities are exact, and no neighbour is missed.
     """
     members = _with_items(texts, "search_text")
     is_item = F.col("product_id") == F.col("item")

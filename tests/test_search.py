@@ -107,11 +107,19 @@ def test_neighbours_stay_exact_when_terms_are_crowded(spark):
     _assert_exact_neighbours(nearest_neighbours(_weights(spark, texts), 5, 0.5, crowd=12), texts)
 
 
-def test_hashed_bands_find_nine_in_ten_neighbours_of_long_texts(spark):
-    weights = _weights(spark, _crowded_texts())
-    banded, exact = (nearest_neighbours(weights, 5, 0.5, crowd=12, max_set_terms=most).collect() for most in (2, 12))
-    weakest = {row.item: row.similarity for row in sorted(exact, key=lambda row: -row.similarity)}
-    assert sum(row.similarity >= weakest[row.item] - 1e-9 for row in banded) >= 0.9 * len(exact)
+@pytest.mark.parametrize("max_set_terms", [2, 5])
+def test_neighbours_stay_exact_between_long_and_short_texts(spark, monkeypatch, max_set_terms):
+    monkeypatch.setattr("stockhouse.operators.cosine._TERMS_PER_STEP", 4)
+    texts = _crowded_texts()
+    found = nearest_neighbours(_weights(spark, texts), 5, 0.5, crowd=12, max_set_terms=max_set_terms)
+    _assert_exact_neighbours(found, texts)
+
+
+def test_a_family_of_long_alike_texts_larger_than_a_tile_loses_no_neighbour(spark):
+    dice = random.Random(7)
+    words = [f"w{number}" for number in range(40)]
+    texts = {f"P{n}": " ".join(dice.sample(words, 20)) for n in range(2400)}
+    _assert_exact_neighbours(lookalikes.substitutes(_text_frame(spark, texts)), texts)
 
 
 def _assert_near_duplicates(found, names: dict[str, str]):
