@@ -26,6 +26,8 @@ class QualityRules:
     # A line is boilerplate when it is in more documents of one host than both of these limits allow.
     max_line_documents: int = 5
     max_line_share: float = 0.001
+    # However large the host, its share allows a line no more documents than this.
+    max_share_documents: int = 100
     # A document that loses lines is depleted when fewer characters, or a smaller share of them, are left.
     min_chars_left: int = 150
     min_share_left: float = 0.3
@@ -119,7 +121,8 @@ def _losses(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     host_sizes = lines.groupBy("host").agg(F.count_distinct("doc_id").alias("host_documents"))
     spread = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("documents"))
     frequent = lookup(spread.where(F.col("documents") > rules.max_line_documents), host_sizes, ["host"], "inner")
-    boilerplate = frequent.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+    allowed = F.least(rules.max_line_share * F.col("host_documents"), F.lit(rules.max_share_documents))
+    boilerplate = frequent.where(F.col("documents") > allowed)
 
     removed = lookup(lines, materialize(boilerplate.select("host", "line")), ["host", "line"], "left_semi")
     lost = removed.groupBy(*KEY, "chars").agg(F.collect_set(F.struct("line_no", "line_chars")).alias("lost"))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from stockhouse.llm.quality import QualityRules, judge_quality
 from stockhouse.llm.queries import quality_verdicts
 from tests.llm.corpus import assert_extras_kept, documents, prose, stated
@@ -55,6 +57,15 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(spark)
     assert {row.doc_id for row in lenient.where("n_boilerplate_lines > 0").collect()} == {7, 8, 9}
 
 
+def test_a_copied_page_is_rejected_however_large_its_host(spark):
+    dice = random.Random(11)
+    copied, tolerated = prose(dice, 60), prose(dice, 60)
+    text = F.when(F.col("id") < 101, copied).when(F.col("id") < 201, tolerated).otherwise("Menu")
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), text.alias("text"))
+    pages = judge_quality(docs).where("doc_id < 201").select("text", "clean_text", "kept")
+    assert Counter(map(tuple, pages.collect())) == {(copied, "", False): 101, (tolerated, tolerated, True): 100}
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_quality(documents(spark, []), host="row").collect() == []
 
