@@ -143,7 +143,7 @@ def _lattice(word: str) -> Iterator[list[tuple[str, int | None, float]]]:
 
 
 def _suspicious_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of words with a lookalike beside a letter or a letter three times over, and of spaced-out letters."""
+    """The spans of words with a lookalike beside a letter or a letter twice in a row, and of spaced-out letters."""
     margin = 6
     shifted = bounds + margin * np.arange(1, len(bounds) + 1)
     data = np.insert(data, np.repeat(bounds, margin), ord("\n"))
@@ -157,20 +157,35 @@ def _suspicious_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     spacer, wordlike = is_any_of(data, _SPACERS.encode()), letter | never_punctuation | (data >= 0x80)
     single = (letter | lookalike) & ~spacer
 
-    tripled = (at(data, 0) == at(data, 1)) & (at(data, 0) == at(data, 2))
-    disguised = (at(lookalike, 0) & at(letter, 1)) | (at(letter, -1) & at(never_punctuation, 0) & ~tripled)
+    any_letter, doubled = _letters(data)
+    disguised = at(lookalike, 0) & (at(any_letter, -1) | at(any_letter, 1))
     spaced = at(single, 0) & at(spacer, 1) & at(single, 2) & at(spacer, 3) & at(single, 4)
     spaced = np.flatnonzero(spaced & ~at(wordlike, -1) & ~at(wordlike, 5)) + margin
     spaced = spaced[letter[spaced] | letter[spaced + 2] | letter[spaced + 4]]
     white[spaced + 1] = white[spaced + 3] = False
 
     starts, ends = spans_of(~white, shifted[:0])
-    signs = np.concatenate([np.flatnonzero(disguised | (tripled & at(letter, 0))) + margin, spaced])
+    signs = np.concatenate([np.flatnonzero(disguised | at(doubled, 0)) + margin, spaced])
     words = sorted_distinct(np.searchsorted(starts, signs, side="right") - 1)
     inserted = margin * np.searchsorted(shifted, starts[words], side="right")
     return starts[words] - inserted, ends[words] - inserted
 
 
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of padded UTF-8 begin or end a letter of any script, and which begin one that comes again at once."""
+    letter = is_between(data, "a", "z")
+    doubled = letter & (data == np.roll(data, -1))
+
+    firsts = np.flatnonzero(is_between(data, "\xc2", "\xef"))
+    lead, second, third = (data[firsts + offset].astype(np.int32) for offset in range(3))
+    has_third, codes = lead >= 0xE0, (lead & 0x1F) << 6 | second & 0x3F
+    codes = np.where(has_third, codes << 6 | third & 0x3F, codes)
+    lasts, is_letter = firsts + 1 + has_third, _symbol_table()[codes] > 0
+    letter[firsts] = letter[lasts] = is_letter
+    doubled[firsts[:-1]] = is_letter[:-1] & (codes[:-1] == codes[1:]) & (lasts[:-1] + 1 == firsts[1:])
+    return letter, doubled
+
+
 @lru_cache(maxsize=1)
 def _symbol_table() -> np.ndarray:
     codes = np.arange(0x10000)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from stockhouse.llm import toxicity
-from stockhouse.llm.deobfuscation import Decoder
+from stockhouse.llm.deobfuscation import Decoder, fit_character_model
 from stockhouse.llm.queries import toxicity_scores
 from stockhouse.llm.toxicity import THRESHOLD, Training, fit_toxicity, score_toxicity
 from tests.llm.corpus import assert_extras_kept, documents, sample_rows
@@ -48,6 +48,15 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
     assert dict(zip(DISGUISES, restored.to_pylist())) == DISGUISES
 
 
+def test_a_doubled_letter_or_a_final_lookalike_is_disguise_enough(spark):
+    # The misspellings are made up for this test.
+    plain = "stupid idiot fool good will see débile дурак โง่"
+    disguises = {"stuupid": "stupid", "iddiot": "idiot", "idio+": "idiot", "foo|": "fool", "foo!": "fool"}
+    disguises |= {"déébile": "débile", "дуурак": "дурак", "โโง่": "โง่", plain: plain, "idiot! €100": "idiot! €100"}
+    decoder = Decoder(fit_character_model(documents(spark, [(number, plain) for number in range(100)])))
+    assert dict(zip(disguises, decoder.restore(pa.array(list(disguises))).to_pylist())) == disguises
+
+
 def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model):
     long_text = " ".join(HARMLESS * 5000)
     toxic = ["you idiot", "you 1d10t", "you i-d-i-o-t", f"{long_text} 1d10t"]
