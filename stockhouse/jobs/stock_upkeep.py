@@ -4,6 +4,7 @@ Each job stores its result once per run key and returns what it did.
 """
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +73,13 @@ def caught_up_fact(fact: DataFrame, log: DataFrame, products: DataFrame, warehou
     return closed.select(*fact.columns, "action").union(labelled(opened.select(*fact.columns), INSERTED))
 
 
-def merge_changes(warehouse: Warehouse, run_key: str) -> DataFrame:
+def merge_changes(warehouse: Warehouse, run_key: str, notes: dict | None = None) -> DataFrame:
     """Catch the stored fact table up with the log; return the whole table with an ``action`` per row."""
     fact = warehouse.table("fct_inventory_history")
     merged = caught_up_fact(
         fact.read([CURRENT]), *map(warehouse.read, ["brz_inventory_cdc", PRODUCT.table, WAREHOUSE.table])
     )
-    fact.rewrite(merged, run_key, [CURRENT], action_counts(CLOSED, INSERTED))
+    fact.rewrite(merged, run_key, [CURRENT], action_counts(CLOSED, INSERTED), notes)
     return fact.written(run_key).unionByName(labelled(fact.untouched(run_key), KEPT))
 
 
@@ -129,16 +130,20 @@ def compacted_log(log: DataFrame, cutoff: datetime) -> DataFrame:
     return recent.withColumn("reason", F.lit("recent")).unionByName(old.select(*PAIR, F.inline(kept)))
 
 
-def compact_log(warehouse: Warehouse, cutoff: datetime, run_key: str) -> DataFrame:
+def compact_log(warehouse: Warehouse, cutoff: datetime, run_key: str, notes: dict | None = None) -> DataFrame:
     """Replace the log by its compacted form, and keep its unusable rows in ``rejected_changes``.
 
-    Those are taken from the very rows that the rewrite replaced, even if the log grew during a stop.
+    Those are set aside first, in a folder that the rewrite's report names. They are thus the very rows
+    that it dropped, even if the log grew or was compacted during a stop.
     """
-    log = warehouse.table("brz_inventory_cdc")
-    log.rewrite(compacted_log(log.read(), cutoff), run_key)
-    rejected = warehouse.table("rejected_changes")
+    log, rejected = warehouse.table("brz_inventory_cdc"), warehouse.table("rejected_changes")
+    if (report := log.report(run_key)) is None:
+        changes, folder = log.read(), f"set-aside-{uuid4().hex}"
+        changes.where(~change_log.is_usable()).write.parquet(f"{rejected.location}/{folder}")
+        report = log.rewrite(compacted_log(changes, cutoff), run_key, notes={**(notes or {}), "set_aside": folder})
     if rejected.report(run_key) is None:
-        rejected.append(log.before(run_key).where(~change_log.is_usable()), run_key)
+        unusable = warehouse.spark.read.schema(rejected.schema).parquet(f"{rejected.location}/{report['set_aside']}")
+        rejected.append(unusable, run_key)
     return log.written(run_key)
 
 
@@ -147,11 +152,14 @@ def nightly_upkeep(warehouse: Warehouse, cutoff: datetime, run_key: str) -> dict
 
     Reports each table's rows as counted before and after. The same run key continues a stopped upkeep.
     """
-    first_steps = {"brz_inventory_cdc": f"{run_key}/compact", "fct_inventory_history": f"{run_key}/merge"}
-    compact_log(warehouse, cutoff, first_steps["brz_inventory_cdc"])
-    merge_changes(warehouse, first_steps["fct_inventory_history"])
+
+    def counted(name: str) -> dict:
+        return {"rows_before": warehouse.read(name).count()}
+
+    log, fact = "brz_inventory_cdc", "fct_inventory_history"
+    first_steps = {log: f"{run_key}/compact", fact: f"{run_key}/merge"}
+    compact_log(warehouse, cutoff, first_steps[log], counted(log))
+    merge_changes(warehouse, first_steps[fact], counted(fact))
     repoint_keys(warehouse, f"{run_key}/repoint")
-    return {
-        name: {"rows_before": warehouse.table(name).before(step).count(), "rows_after": warehouse.read(name).count()}
-        for name, step in first_steps.items()
-    }
+    before = {name: warehouse.table(name).report(step)["rows_before"] for name, step in first_steps.items()}
+    return {name: {"rows_before": rows, "rows_after": warehouse.read(name).count()} for name, rows in before.items()}

@@ -32,7 +32,7 @@ def notification_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox.offer(full_error_messages(read_table(spark, data_dir, "run_events")), "errors")
     for cut_off in (("0", "1", "2", "3"), ()):
         outbox.deliver(_drill_receiver(cut_off))
-    return outbox.receipts.read().drop("unsent_payload")
+    return outbox.receipts.read()
 
 
 def failure_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

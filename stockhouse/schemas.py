@@ -62,9 +62,7 @@ SOURCE_TABLES = {
 # Tables that start empty unless the source folder has them. All but the glossary are filled by this library.
 DERIVED_TABLES = {
     "outbox": "message_id string, recipient string, body string, payload string",
-    "outbox_receipts": (
-        "message_id string, drain_no int, outcome string, status int, reason string, unsent_payload string"
-    ),
+    "outbox_receipts": "message_id string, drain_no int, outcome string, status int, reason string",
     "delivery_ledger": (
         "feed string, modified_at timestamp_ntz, run_key string, "
         "records bigint, bad_records bigint, null_key_records bigint, verdict string, "

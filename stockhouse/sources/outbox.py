@@ -1,5 +1,6 @@
 """Notifications: stored once, then handed to a sender at least once."""
 
+import hashlib
 import logging
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -77,7 +78,7 @@ class Outbox:
                 yield batch.append_column("answer", pa.array(answers, pa.string()))
 
         last = self.receipts.latest_note("drain") or {}
-        pending, marks = self._pending(last)
+        pending, files = self._pending(last)
         pending, found = materialize_measuring(pending, messages=F.count("*"))
         if not found["messages"]:
             return {"rows_written": 0, "sent": 0, "failed": 0}
@@ -92,22 +93,23 @@ class Outbox:
             F.when(accepted, SENT).when(F.isnull("status"), UNREACHABLE).otherwise(REJECTED).alias("outcome"),
             "status",
             F.when(~accepted, F.col("answer")).alias("reason"),
-            F.when(~accepted, F.col("payload")).alias("unsent_payload"),
         )
         counts = {"sent": F.count_if(accepted), "failed": F.count_if(~accepted)}
-        report = self.receipts.append(receipts, f"drain/{number}", counts, {"drain": {"number": number, **marks}})
+        notes = {"drain": {"number": number, "files": files}}
+        report = self.receipts.append(receipts, f"drain/{number}", counts, notes)
         return {name: report[name] for name in ("rows_written", *counts)}
 
-    def _pending(self, last_drain: dict) -> tuple[DataFrame, dict]:
-        """What the last drain failed to send and what was queued since. Only after a compaction is all history read."""
-        queued, messages_mark = self.messages.appended_since(last_drain.get("messages_mark"))
-        tried, receipts_mark = self.receipts.appended_since(last_drain.get("receipts_mark"))
-        marks = {"messages_mark": messages_mark, "receipts_mark": receipts_mark}
-        if queued is None or tried is None:
-            sent = self.receipts.read().where(F.col("outcome") == SENT)
-            return self.messages.read().join(sent, "message_id", "left_anti").select("message_id", "payload"), marks
-        unsent = tried.where(F.col("outcome") != SENT).select("message_id", "unsent_payload")
-        return queued.select("message_id", "payload").union(unsent).distinct(), marks
+    def _pending(self, last_drain: dict) -> tuple[DataFrame, str]:
+        """The messages without a receipt for a successful send, and a digest of the names of the queue's files.
+
+        No rows are read if the last drain saw the same files and sent everything.
+        """
+        queued = self.messages.read().select("message_id", "payload")
+        files = hashlib.sha256("\n".join(sorted(queued.inputFiles())).encode()).hexdigest()
+        if files == last_drain.get("files") and not self.receipts.report(f"drain/{last_drain['number']}")["failed"]:
+            return queued.limit(0), files
+        sent = self.receipts.read().where(F.col("outcome") == SENT)
+        return queued.join(sent, "message_id", "left_anti").distinct(), files
 
 
 def log_sender() -> Sender:

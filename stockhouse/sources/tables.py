@@ -168,27 +168,6 @@ class Table:
         older = {path: label for path, label in run["folders"].items() if not path.startswith(run["folder"])}
         return self._read(_State(older, run["batches"], set()), self._list_seed(), among=())
 
-    def before(self, run_key: str) -> DataFrame:
-        """The table as a committed rewrite found it. Not available once the table has been compacted."""
-        commits, run = self._commits(), self._committed(run_key)
-        earlier = commits[: [commit.run_digest for commit in commits].index(_digest(run_key))]
-        files = [name for batch in run["batches"] for name in batch["files"]]
-        return self._read(self._state(earlier), self._list_seed(), among=files)
-
-    def appended_since(self, mark: Sequence | None) -> tuple[DataFrame | None, list]:
-        """The rows appended since an earlier call returned ``mark``, and the mark for the next call.
-
-        There are no rows, but ``None``, without a mark or if anything else has happened to the table.
-        """
-        commits = self._commits()
-
-        def mark_after(count: int) -> list:
-            return [count, _digest(" ".join(commit.name for commit in commits[:count]))]
-
-        if not mark or mark_after(mark[0]) != mark or any(commit.mode == "rewrite" for commit in commits[mark[0] :]):
-            return None, mark_after(len(commits))
-        return self._read(self._state(commits[mark[0] :]), None), mark_after(len(commits))
-
     def compact(self, run_key: str) -> dict:
         """Rewrite the same rows into files of a good size, after many small appends, and retire the earlier commits.
 

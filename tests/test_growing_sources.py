@@ -10,6 +10,7 @@ from stockhouse.jobs.low_stock import check_low_stock
 from stockhouse.plans.statements import statement
 from stockhouse.plans.upkeep.queries import FIRST_NIGHT, warehouse_upkeep_job
 from stockhouse.schemas import OPEN_END
+from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.seeds import SourceChangedError
 from stockhouse.sources.warehouse import Warehouse
 from tests.outages import FlakyWarehouse, PowerCutError, until_done
@@ -63,6 +64,25 @@ def test_log_rows_that_arrive_during_a_stop_are_neither_lost_nor_doubled(spark,
         warehouse.read(LOG)
 
 
+def test_a_stopped_upkeep_continues_after_the_log_was_tidied(spark, tmp_path):
+    warehouse = _stocked(spark, tmp_path, FlakyWarehouse)
+    with pytest.raises(PowerCutError):
+        stock_upkeep.nightly_upkeep(warehouse, day(9), "night")
+    warehouse.table(LOG).compact("tidy")
+    report = until_done(lambda: stock_upkeep.nightly_upkeep(warehouse, day(9), "night"))
+    assert report == {LOG: {"rows_before": 3, "rows_after": 1}, FACT: {"rows_before": 1, "rows_after": 2}}
+    assert rows_of(warehouse.read("rejected_changes"), "cdc_id") == {(3,): 1}
+
+
+def test_a_message_file_that_arrives_after_a_drain_is_sent(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path / "source"))
+    for name in ("first", "second"):
+        # The messages are made up for this test.
+        _arrive(warehouse, "outbox", name, [(name, "desk", "hello", "{}")])
+        assert Outbox(warehouse).deliver(lambda *_: (200, ""))["sent"] == 1
+    assert Outbox(warehouse).pending().isEmpty()
+
+
 def test_two_nights_equal_the_statements_of_their_steps_in_turn(spark, data_root):
     folder = str(data_root / "sf0.01")
     connection = duckdb_over(folder)
