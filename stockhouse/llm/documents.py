@@ -1,6 +1,7 @@
 """Taking documents apart for analysis, and bringing findings back to their rows. Built-in functions only."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The stretches of a text between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z, and no other letters, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, even if the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
