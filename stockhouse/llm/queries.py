@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockhouse.llm.decontamination import find_leaks
+from stockhouse.llm.filter_audit import audit_filter_orders, filter_verdicts
 from stockhouse.llm.jaccard_join import near_duplicate_groups
 from stockhouse.llm.line_dedup import drop_repeated_lines
 from stockhouse.llm.packing import pack_documents, sequence_pieces
 from stockhouse.llm.parity_sketch import Similarity
 from stockhouse.llm.quality import judge_quality
+from stockhouse.llm.ranked_search import search
+from stockhouse.llm.search_index import Ranking, build_search_index
 from stockhouse.llm.secret_scan import BASE_RULES, scan_secrets
+from stockhouse.llm.simhash import Closeness, as_hex, simhash_groups
 from stockhouse.llm.token_shards import write_token_shards
 from stockhouse.llm.tokens import tokenizer_file
 from stockhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -116,3 +120,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group when four-word shingles must agree to 85 percent."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=85))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group when fingerprints may differ in two bits."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"), Closeness(shingle_words=3, radius=2))
+    return groups.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five text filters removes from each language, at every step of all 120 orders."""
+    verdicts = filter_verdicts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return audit_filter_orders(verdicts)
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, with k1 at 0.8 and b at 0.9."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    folder = str(scratch_folder(spark, "search-index"))
+    return search(build_search_index(docs, folder, items, Ranking(k1_tenths=8, b_percent=90)), items)

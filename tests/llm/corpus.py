@@ -36,6 +36,6 @@ def sample_rows(folder, table: str) -> list[dict]:
 
 def stated(name: str, folder) -> pa.Table:
     connection = duckdb.connect()
-    for table in ("documents", "pages"):
+    for table in ("documents", "pages", "labels", "benchmark"):
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return connection.sql(statement(name)).to_arrow_table()
