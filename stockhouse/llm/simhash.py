@@ -7,20 +7,24 @@ each of them has variants. The shuffle therefore has no heavy key, whatever the
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from itertools import repeat
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from stockhouse.llm.documents import KEY, ascii_lower, bind, keyed, without_documents, words_of
+from stockhouse.llm.batches import map_blocks
+from stockhouse.llm.documents import KEY, keyed, without_documents
 from stockhouse.operators.components import connected_roots
 from stockhouse.operators.joins import lookup
+from stockhouse.session import shuffle_partitions
 from stockhouse.sources.scratch import materialize
 
 _BITS = 64
-# One 64-bit sum counts two bit positions at once, each in one of its halves.
-_HALF = _BITS // 2
-_LOWEST_OF_EACH_HALF = 2**_HALF + 1
+_SEED = 42
+_VOTES_AT_A_TIME = 2**15
 
 
 @dataclass(frozen=True)
@@ -69,19 +73,14 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     Words lie between ASCII white space and have A to Z in lower case. A shingle is its words joined by
     spaces, and counts as often as it occurs; too few words for one are one together. The hash is XXH64
-    with the seed 42. The votes are summed by the task that reads the text.
+    with the seed 42.
     """
-    hashes = bind(words_of(ascii_lower(F.col("text"))), lambda words: _shingle_hashes(words, shingle_words))
-    shingles = keyed(docs).select(*KEY, F.explode_outer(hashes).alias("hash"))
-    sums = (F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_LOWEST_OF_EACH_HALF)) for bit in range(_HALF))
-    voted = shingles.groupBy(*KEY).agg(F.count("hash").alias("shingles"), F.array(*sums).alias("sums"))
 
-    def elected(bit: int) -> Column:
-        votes = F.shiftrightunsigned(F.col("sums")[bit % _HALF], bit - bit % _HALF).bitwiseAND(2**_HALF - 1)
-        return F.shiftleft((2 * votes > F.col("shingles")).cast("long"), bit)
+    def of_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        prints = [_fingerprint(text, shingle_words) for text in block["text"].cast(pa.binary()).to_pylist()]
+        return block.select(KEY).append_column("fingerprint", pa.array(prints, pa.int64()))
 
-    fingerprint = reduce(lambda a, b: a.bitwiseOR(b), map(elected, range(_BITS)))
-    return voted.select(*KEY, F.coalesce(fingerprint, F.lit(0)).alias("fingerprint"))
+    return map_blocks(keyed(docs), of_block, "doc_id long, text_hash long, fingerprint long").distinct()
 
 
 def close_pairs(distinct_prints: DataFrame, radius: int) -> DataFrame:
@@ -90,7 +89,8 @@ def close_pairs(distinct_prints: DataFrame, radius: int) -> DataFrame:
     Those that meet at a variant are paired only with the one nearest to it. Halfway between two close
     fingerprints, that one is within the radius of both.
     """
-    variants = _variants(distinct_prints, flips=(radius + 1) // 2)
+    spread = distinct_prints.repartition(shuffle_partitions(distinct_prints.sparkSession), "fingerprint")
+    variants = _variants(spread, flips=(radius + 1) // 2)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant")))
     nearest_first = Window.partitionBy("variant").orderBy(distance, "fingerprint")
     nearest = F.first("fingerprint").over(nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -104,13 +104,15 @@ def as_hex(fingerprint: Column) -> Column:
     return F.format_string("%016x", fingerprint)
 
 
-def _shingle_hashes(words: Column, width: int) -> Column:
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-
-    def hashed(start: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(width))))
-
-    return F.when(F.size(words) > 0, F.transform(starts, hashed))
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+    votes = np.zeros(_BITS, np.int64)
+    for first in range(0, len(hashes), _VOTES_AT_A_TIME):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_A_TIME].view(np.uint8))
+        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+    return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
 def _variants(prints: DataFrame, flips: int) -> DataFrame:

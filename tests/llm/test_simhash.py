@@ -13,7 +13,7 @@ from stockhouse.llm import simhash
 from stockhouse.llm.queries import fingerprint_groups
 from stockhouse.llm.simhash import Closeness, as_hex, close_pairs, drop_simhash_duplicates, fingerprints, simhash_groups
 from tests.llm.corpus import assert_extras_kept, documents, prose, sample_rows
-from tests.support import final_plan, frame, rows_of
+from tests.support import frame, rows_of
 
 ODD_TEXTS = [None, "", " \t\n", "one", "two Words", "É B c", "é b C", "a\xa0b\x0bc\x1cd", "🔥 ก \x00", "a b " * 40, "w" * 5000]
 
@@ -91,11 +91,9 @@ def test_a_fingerprint_emits_every_variant_of_its_ball_once(spark):
     assert set(variants.values()) == {1}
 
 
-def test_a_tied_vote_leaves_its_bit_clear_and_votes_are_summed_before_the_shuffle(spark):
+def test_a_tied_vote_leaves_its_bit_clear(spark):
     prints = fingerprints(documents(spark, [(1, "a b")]), shingle_words=1)
     assert prints.first().fingerprint % 2**64 == xxh64_intdigest(b"a", 42) & xxh64_intdigest(b"b", 42)
-    plan = final_plan(prints)
-    assert plan.count("Exchange ") == 1 and "partial_sum" in plan and "Python" not in plan
 
 
 def test_the_first_document_of_each_group_stays(spark):
