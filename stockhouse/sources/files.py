@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import SparkSession
 
 from stockhouse.functions.times import EPOCH
@@ -12,11 +12,12 @@ from stockhouse.functions.times import EPOCH
 
 def is_storage_error(spark: SparkSession, error: Exception) -> bool:
     """Whether the error comes from reaching a file, here or in the JVM, and so may be gone on the next attempt."""
+    if isinstance(error, Py4JJavaError | StreamingQueryException):
+        thrown = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
+        kind = spark._jvm.java.lang.Class.forName("java.io.IOException")
+        return spark._jvm.org.apache.commons.lang3.exception.ExceptionUtils.indexOfType(thrown, kind) >= 0
     if isinstance(error, PySparkException):
         return (error.getCondition() or "").startswith(("PATH_NOT_FOUND", "FAILED_READ_FILE"))
-    if isinstance(error, Py4JJavaError):
-        kind = spark._jvm.java.lang.Class.forName("java.io.IOException")
-        return spark._jvm.org.apache.commons.lang3.exception.ExceptionUtils.indexOfType(error.java_exception, kind) >= 0
     return isinstance(error, OSError)
 
 
@@ -88,14 +89,25 @@ class SharedPath:
         return getattr(self._spark._jvm, class_name)
 
 
-class TemporaryFolder(SharedPath):
-    """A folder that is made new under ``parent``, and goes away at the latest when the application ends."""
+class NewFolder(SharedPath):
+    """A folder that is made new under ``parent``, which is the only kind that may be discarded again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.make_folder()
-        self._system.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._system.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes away at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        super().discard()
         self._system.cancelDeleteOnExit(self._path)

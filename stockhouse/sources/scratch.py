@@ -39,13 +39,13 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared Parquet files and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into shared Parquet files and read them back, by default in their own session.
 
     This cuts the lineage, outlives lost executors and shows the optimizer the true size, so it
     broadcasts the result only when that is safe.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

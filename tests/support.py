@@ -56,6 +56,14 @@ def deliver(path, text: str, modified_at: datetime) -> str:
     return str(path)
 
 
+def spoil_rows(folder) -> None:
+    """Deliberately corrupt all but the footers of a folder's Parquet files, so that a job fails if it reads a row."""
+    for file in filter(lambda path: path.is_file(), folder.rglob("*.parquet")):
+        data = file.read_bytes()
+        footer = int.from_bytes(data[-8:-4], "little") + 8
+        file.write_bytes(data[:4] + bytes(len(data) - 4 - footer) + data[-footer:])
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was really run."""
     result.collect()
