@@ -39,8 +39,11 @@ class Seed:
             yield self._all_rows, []
             return
         for batch in batches:
-            rows = self._rows(batch["files"]) if self.files.issuperset(batch["files"]) else None
-            if rows is None or estimated_bytes(rows) != batch["bytes"]:
+            is_complete = self.files.issuperset(batch["files"])
+            # Files whose rows were all replaced are no longer needed, and their owner may free the space.
+            if batch["replaced"] is None and not is_complete:
+                continue
+            if not is_complete or estimated_bytes(rows := self._rows(batch["files"])) != batch["bytes"]:
                 raise SourceChangedError(f"{self._path} may only gain files, but earlier ones have changed")
             if batch["replaced"] is not None:
                 yield rows, batch["replaced"]

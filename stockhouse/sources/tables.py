@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockhouse.functions.columns import aliased
+from stockhouse.sources.buckets import Buckets
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.sections import DEFAULT_KEY_BUCKETS, KEY_BUCKETS, WHOLE, Sections, covers
 from stockhouse.sources.seeds import Seed
@@ -101,11 +102,16 @@ class Table:
         """The sections that commits have put rows in."""
         return set(self._state(self._commits()).folders.values())
 
-    def read(self, sections: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the given sections of it."""
+    def paths(self) -> list[str]:
+        """The Parquet files and folders that hold all of the table's rows, and perhaps some replaced ones."""
+        folders = [f"{self.location}/{path}" for path in self._state(self._commits()).folders]
+        return [self.seed, *folders] if self.seed and SharedPath(self.spark, self.seed).exists() else folders
+
+    def read(self, sections: Collection[str] | None = None, buckets: Buckets | None = None) -> DataFrame:
+        """The table as it is now, or only the given sections of it; with ``buckets``, dealt into those."""
         self._last_read, seed = self._commits(), self._list_seed()
         self._seeds_read[1:] = [seed] if seed else []
-        return self._read(self._state(self._last_read), seed, sections)
+        return self._read(self._state(self._last_read), seed, sections, buckets=buckets)
 
     def row(self, **values: object) -> DataFrame:
         """One row for this table, from plain values or columns; the other columns are null."""
@@ -125,6 +131,7 @@ class Table:
         sections: Collection[str] | None = None,
         counts: Mapping[str, Column] | None = None,
         notes: dict | None = None,
+        buckets: Buckets | None = None,
     ) -> dict:
         """Replace the whole table, or the given sections; rows of other sections are added to them.
 
@@ -132,7 +139,7 @@ class Table:
         the write, and ``notes``. If the run key was committed before, nothing is written and the
         stored report is returned.
         """
-        return self._write("rewrite", rows, run_key, sections, counts, notes)
+        return self._write("rewrite", rows, run_key, sections, counts, notes, buckets=buckets)
 
     def report(self, run_key: str) -> dict | None:
         """The report of a committed run, or ``None``."""
@@ -141,13 +148,17 @@ class Table:
 
     def latest_note(self, name: str) -> object | None:
         """A value from the newest report that has it, which is where streams keep their cursors."""
-        reports = (run["earlier_notes"] | run["report"] for run in map(self._open, reversed(self._commits())))
-        return next((report[name] for report in reports if name in report), None)
+        return self._note(self._commits(), name)
 
     def version(self) -> int:
         """A number that grows with the commits."""
         return self._next_version(self._commits())
 
+    def revision(self) -> int:
+        """A number that grows with the commits, and with the files that other systems add."""
+        seed = self._list_seed(if_present=True)
+        return self.version() + (len(seed.files) if seed else 0)
+
     def reports_by(self, writer: str, since: int) -> list[dict]:
         """The reports of the commits that a writer made after the table had the version ``since``."""
         commits = self._commits()
@@ -176,12 +187,13 @@ class Table:
         notes = {}
         for run in map(self._open, self._commits()):
             notes |= run["earlier_notes"] | run["report"]
-        report = self._write("rewrite", self.read().hint("rebalance"), run_key, None, None, {"rows_inserted": 0}, notes)
+        rows = Table.read(self).hint("rebalance")
+        report = self._write("rewrite", rows, run_key, None, None, {"rows_inserted": 0}, notes)
         commits, retired = self._commits(), self._log / "_retired"
         digests = [commit.run_digest for commit in commits]
         if _digest(run_key) in digests:
             retired.make_folder()
-            for commit in commits[: digests.index(_digest(run_key))]:
+            for commit in self._taken_in(commits[: digests.index(_digest(run_key)) + 1]):
                 (self._log / commit.name).move_to(retired / commit.run_digest)
         return report
 
@@ -197,20 +209,30 @@ class Table:
         seed: Seed | None,
         sections: Collection[str] | None = None,
         among: Collection[str] | None = None,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         if sections is not None and state.divisions - {self._division}:
             raise ValueError(f"{self.location} was divided in another way; compact it or restore {KEY_BUCKETS}")
         parts = []
         for rows, replaced in seed.remaining(state.batches, among) if seed else ():
+            if sections is not None and all(covers(replaced, label) for label in sections):
+                continue
             if replaced:
                 rows = rows.where(~self._sections.holds(replaced, state.batches[0]["buckets"]))
             if sections is not None:
                 rows = rows.where(self._sections.may_hold({label.partition(".")[0] for label in sections}))
                 rows = rows.where(self._sections.holds(sections, self._buckets))
             parts.append(rows)
-        if paths := [f"{self.location}/{path}" for path, label in state.folders.items() if covers(sections, label)]:
-            parts.append(self.spark.read.schema(self.schema).parquet(*paths))
-        return reduce(DataFrame.union, parts) if parts else self._empty()
+        plain, bucketed = [], []
+        for path, label in state.folders.items():
+            if covers(sections, label):
+                is_bucketed = buckets and path.partition("/")[0].endswith(buckets.suffix)
+                (bucketed if is_bucketed else plain).append(f"{self.location}/{path}")
+        if plain:
+            parts.append(self.spark.read.schema(self.schema).parquet(*plain))
+        if not (parts or bucketed):
+            return self._empty()
+        return buckets.scan(self.schema, bucketed, parts) if buckets else reduce(DataFrame.union, parts)
 
     def _write(
         self,
@@ -221,6 +243,7 @@ class Table:
         counts: Mapping[str, Column] | None,
         notes: dict | None,
         earlier_notes: dict | None = None,
+        buckets: Buckets | None = None,
     ) -> dict:
         earlier = self._commits()
         based_on, seeds = earlier if self._last_read is None else self._last_read, self._seeds_read
@@ -229,8 +252,8 @@ class Table:
             return done["report"]
         self._check_columns(rows)
         attempt = uuid4().hex[:8]
-        folder = f"{_digest(run_key)}-{attempt}"
-        measured = self._write_files(rows, folder, {"rows_written": F.count("*"), **(counts or {})})
+        folder = f"{_digest(run_key)}-{attempt}{buckets.suffix if buckets else ''}"
+        measured = self._write_files(rows, folder, {"rows_written": F.count("*"), **(counts or {})}, buckets)
         run = {
             "run_key": run_key,
             "writer": self._writer,
@@ -252,30 +275,42 @@ class Table:
             state, seed = self._state(earlier), seeds[-1] if seeds else self._list_seed(if_present=True)
             run["folders"] |= {path: label for path, label in state.folders.items() if not covers(sections, label)}
             batches = seed.after_rewrite(state.batches, sections) if seed else state.batches
+            run["appends_seen"] = [commit.attempt for commit in earlier if commit.mode == "append"]
             run["batches"] = [batch | {"buckets": self._buckets} for batch in batches]
         commit = _Commit(f"{self._next_version(earlier):012d}", mode, _digest(run_key), attempt)
         self._log.publish_text(commit.name, json.dumps(run))
         return run["report"]
 
-    def _write_files(self, rows: DataFrame, folder: str, counts: Mapping[str, Column]) -> dict:
+    def _write_files(self, rows: DataFrame, folder: str, counts: Mapping[str, Column], buckets: Buckets | None) -> dict:
         measured, is_divided = Observation(), self._sections != Sections()
         if is_divided:
             rows = rows.withColumn(_SECTION, self.section)
-        if self._sections.are_many:
+        if self._sections.are_many and not buckets:
             rows = rows.hint("rebalance", _SECTION)
-        writer = rows.observe(measured, *aliased(counts)).write
-        writer.parquet(f"{self.location}/{folder}", partitionBy=_SECTION if is_divided else None)
+        writer = rows.observe(measured, *aliased(counts)).write.partitionBy([_SECTION] if is_divided else [])
+        if buckets:
+            buckets.write(writer, f"{self.location}/{folder}")
+        else:
+            writer.parquet(f"{self.location}/{folder}")
         return measured.get
 
     def _state(self, commits: list[_Commit]) -> _State:
-        folders, divisions = {}, set()
-        for commit in reversed(commits):
-            run = self._open(commit)
-            folders |= run["folders"]
-            divisions.add(run["division"])
-            if commit.mode == "rewrite":
-                return _State(folders, run["batches"], divisions)
-        return _State(folders, [], divisions)
+        last_rewrite = max((place for place, commit in enumerate(commits) if commit.mode == "rewrite"), default=None)
+        superseded = set() if last_rewrite is None else set(self._taken_in(commits[: last_rewrite + 1]))
+        runs = [self._open(commit) for commit in commits if commit not in superseded]
+        folders = {path: label for run in runs for path, label in run["folders"].items()}
+        batches = [batch for run in runs for batch in run.get("batches", ())]
+        return _State(folders, batches, {run["division"] for run in runs})
+
+    def _taken_in(self, up_to_rewrite: list[_Commit]) -> list[_Commit]:
+        """The commits that the last one supersedes. An append that it did not see stays, even if it sorts earlier."""
+        *earlier, rewrite = up_to_rewrite
+        seen = set(self._open(rewrite).get("appends_seen", [commit.attempt for commit in earlier]))
+        return [commit for commit in earlier if commit.mode == "rewrite" or commit.attempt in seen]
+
+    def _note(self, commits: list[_Commit], name: str) -> object | None:
+        reports = (run["earlier_notes"] | run["report"] for run in map(self._open, reversed(commits)))
+        return next((report[name] for report in reports if name in report), None)
 
     def _list_seed(self, if_present: bool = False) -> Seed | None:
         if self.seed is None or (if_present and not SharedPath(self.spark, self.seed).exists()):
@@ -289,10 +324,9 @@ class Table:
         return {f"{folder}/{name}": name.removeprefix(f"{_SECTION}=") for name in names}
 
     def _commits(self) -> list[_Commit]:
-        """The commits in order. Should two attempts at one run commit in the same instant, the first counts."""
-        first_attempts = {}
-        for name in self._log.names():
-            commit = _Commit(*name.split("-"))
+        """The commits in order, a rewrite before the appends that raced with it. Of two attempts at a run, the first counts."""
+        listed, first_attempts = (_Commit(*name.split("-")) for name in self._log.names()), {}
+        for commit in sorted(listed, key=lambda commit: (commit.version, commit.mode == "append")):
             first_attempts.setdefault(commit.run_digest, commit)
         return list(first_attempts.values())
 
@@ -311,7 +345,7 @@ class Table:
         digest = _digest(run_key)
         if listed := [commit for commit in commits if commit.run_digest == digest]:
             return self._open(listed[0])
-        return self._retired(digest) if commits and int(commits[0].version) else None
+        return self._retired(digest) if commits and int(commits[-1].version) else None
 
     def _committed(self, run_key: str) -> dict:
         if run := self._find(self._commits(), run_key):

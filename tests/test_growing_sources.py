@@ -64,6 +64,15 @@ def test_log_rows_that_arrive_during_a_stop_are_neither_lost_nor_doubled(spark,
         warehouse.read(LOG)
 
 
+def test_a_source_file_may_go_once_all_of_its_rows_are_replaced(spark, tmp_path):
+    warehouse = _stocked(spark, tmp_path)
+    warehouse.table(LOG).compact("tidy")
+    _arrive(warehouse, LOG, "second", [(4, "Ink", "W", 7, day(3))])
+    Path(warehouse.source_dir, f"{LOG}.parquet", "first.parquet").unlink()
+    warehouse.table(LOG).compact("tidy again")
+    assert rows_of(warehouse.read(LOG), "cdc_id") == Counter([(1,), (2,), (3,), (4,)])
+
+
 def test_a_stopped_upkeep_continues_after_the_log_was_tidied(spark, tmp_path):
     warehouse = _stocked(spark, tmp_path, FlakyWarehouse)
     with pytest.raises(PowerCutError):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from stockhouse.sources.sections import KEY_BUCKETS, Sections
 from stockhouse.sources.tables import ConcurrentWriteError, Table
@@ -75,6 +76,27 @@ def test_a_slow_append_survives_a_rewrite_that_overtakes_it(spark, table, monkey
     assert table.read().count() == 3
 
 
+@pytest.mark.parametrize("overtaken", ["rewrite", "append"])
+def test_a_race_at_the_moment_of_publishing_loses_no_append(spark, table, monkeypatch, overtaken):
+    other, publish = Table(spark, table.location, SCHEMA, table.seed, "shelf"), SharedPath.publish_text
+
+    def publish_after_a_rival(*arguments):
+        monkeypatch.undo()
+        other.append(frame(spark, SCHEMA, [(8, "a")]), "rival")
+        if overtaken == "append":
+            other.compact("tidy")
+        publish(*arguments)
+
+    monkeypatch.setattr(SharedPath, "publish_text", publish_after_a_rival)
+    if overtaken == "rewrite":
+        table.compact("tidy")
+    table.append(frame(spark, SCHEMA, [(9, "a")]), "run")
+    for run_key in ("tidy", "tidy again"):
+        table.compact(run_key)
+        other.append(frame(spark, SCHEMA, [(8, "a")]), "rival")
+        assert rows_of(table.read(), "id") == Counter([(1,), (2,), (8,), (9,)])
+
+
 def test_two_overlapping_attempts_at_one_run_append_once(spark, table, monkeypatch):
     rival, write_files = Table(spark, table.location, SCHEMA, table.seed, "shelf"), table._write_files
     rows = frame(spark, SCHEMA, [(9, "a")])
