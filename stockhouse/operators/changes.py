@@ -14,6 +14,7 @@ from stockhouse.functions.columns import all_present
 from stockhouse.functions.times import moment
 from stockhouse.operators.joins import lookup
 from stockhouse.operators.timeline import Measure, Timeline, following, running_sum
+from stockhouse.sources.buckets import Buckets
 from stockhouse.sources.scratch import materialize_measuring
 
 KEPT, UPDATED, CLOSED, INSERTED = "kept", "updated", "closed", "inserted"
@@ -32,7 +33,7 @@ def action_counts(*actions: str) -> dict[str, Column]:
 def upsert(
     target: DataFrame,
     batch: DataFrame,
-    keys: Sequence[str],
+    buckets: Buckets,
     order: Sequence[str],
     insert_only: Sequence[str] = (),
     carries: Callable[[str], Column] = lambda column: F.lit(True),
@@ -42,7 +43,11 @@ def upsert(
     For each column the last record that ``carries`` it wins, even with a null. ``insert_only``
     columns keep the stored value, or for a new key that of its first record. A null in a key matches
     nothing, so such records are all added. Stored repeats of a key stay and are all updated.
+
+    The keys are those of the ``buckets``. The batch is reduced to one row per key and dealt into them, so a
+    target that is stored in them is read once and not shuffled, and the result can be stored as it comes.
     """
+    keys = buckets.keys
     values = [name for name in target.columns if name not in keys]
 
     def winner(name: str) -> Column:
@@ -56,21 +61,16 @@ def upsert(
         .agg(F.struct(*(winner(name).alias(name) for name in values)).alias("_new"))
     )
 
-    new = F.col("_new")
-    overwritten = {
-        name: F.when(new[name].isNotNull(), new[name]["value"]).otherwise(F.col(name))
-        for name in values
-        if name not in insert_only
-    }
-    stored = (
-        lookup(target, winners, keys)
-        .withColumns(overwritten)
-        .select(*target.columns, F.when(new.isNull(), KEPT).otherwise(UPDATED).alias("action"))
-    )
-    unknown = winners.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    added = unknown.select(*keys, *(new[name]["value"].alias(name) for name in values))
-    keyless = batch.where(~has_key).select(*target.columns)
-    return stored.unionByName(labelled(added.unionByName(keyless), INSERTED))
+    new, is_added = F.col("_new"), F.isnull("_stored")
+
+    def merged(name: str) -> Column:
+        takes_new = is_added if name in insert_only else new[name].isNotNull()
+        return F.when(takes_new, new[name]["value"]).otherwise(F.col(name))
+
+    both = target.withColumn("_stored", F.lit(True)).join(buckets.dealt(winners).hint("merge"), keys, "full")
+    action = F.when(is_added, INSERTED).when(new.isNull(), KEPT).otherwise(UPDATED)
+    keyed = both.withColumns({name: merged(name) for name in values}).select(*target.columns, action.alias("action"))
+    return keyed.union(buckets.gathered(labelled(batch.where(~has_key).select(*target.columns), INSERTED)))
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,10 +121,9 @@ def numbered(rows: DataFrame, column: str) -> DataFrame:
     return counted.select((F.col("_number") - 1).alias(column), *rows.columns)
 
 
-def with_new_keys(rows: DataFrame, column: str, taken: DataFrame) -> DataFrame:
-    """Number the rows consecutively in ``column``, from above every key in the one column of ``taken``."""
-    highest = taken.agg(F.greatest(F.max(taken.columns[0]), F.lit(0))).scalar()
-    return numbered(rows, column).withColumn(column, highest + 1 + F.col(column))
+def with_new_keys(rows: DataFrame, column: str, highest_taken: int) -> DataFrame:
+    """Number the rows consecutively in ``column``, from above the highest key that is in use."""
+    return numbered(rows, column).withColumn(column, F.col(column) + highest_taken + 1)
 
 
 def validity(next_start: Column, open_end: datetime | None) -> dict[str, Column]:

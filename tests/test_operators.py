@@ -167,5 +167,5 @@ def test_tiled_join_spreads_a_key_that_is_large_on_either_side(spark):
 
 def test_new_keys_are_consecutive_even_for_identical_rows(strained_spark):
     rows = strained_spark.range(0, 200, 1, 5).select(F.lit("same").alias("name"))
-    keyed = with_new_keys(rows, "key", strained_spark.range(8))
+    keyed = with_new_keys(rows, "key", highest_taken=7)
     assert sorted(row.key for row in keyed.collect()) == list(range(8, 208))
