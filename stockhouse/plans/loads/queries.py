@@ -1,5 +1,8 @@
 """The feed loads, run on the archived deliveries."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockhouse.jobs.deliveries import catch_up_staging, load_delivery, scan_deliveries
@@ -9,8 +12,10 @@ from stockhouse.plans.display import with_end_as_text
 from stockhouse.session import run_together
 from stockhouse.sources.archive import newest_delivery, redeliver, restore
 from stockhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed, check_deliveries, parse
+from stockhouse.sources.overwritten_file import OverwrittenFile
+from stockhouse.sources.scratch import scratch_folder
 from stockhouse.sources.warehouse import Warehouse, read_table
-from stockhouse.streaming.feed_watch import land_archive, replay_archive, watch_feed
+from stockhouse.streaming.feed_watch import follow_landing, land_archive, replay_archive
 
 
 def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +66,8 @@ def product_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse history after every inventory delivery has landed in a folder that a stream follows."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    land_archive(warehouse, INVENTORY_FEED)
+    warehouse, landing, feed = Warehouse.temporary(spark, data_dir), scratch_folder(spark, "landing"), INVENTORY_FEED
+    land_archive(warehouse.read(feed.archive), landing, partial(follow_landing, warehouse, feed, str(landing)))
     return _warehouse_history(warehouse)
 
 
@@ -76,17 +81,24 @@ def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load reports of a drill in which every other poll fails and the oldest product delivery comes last."""
+    """The load reports of a drill in which a poll fails before each delivery, and the oldest one comes last."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    for path in redeliver(warehouse.read(PRODUCT_FEED.archive), PRODUCT_FEED.file_name, delayed=1):
-        watch_feed(warehouse, PRODUCT_FEED, path, look=_storage_outage).awaitTermination()
-        watch_feed(warehouse, PRODUCT_FEED, path).awaitTermination()
+    replay_archive(warehouse, PRODUCT_FEED, delayed=1, source=UnreliableFile)
     columns, effects = ("columns_found", "missing_columns", "unknown_columns"), ("rows_staged", "rows_closed", "rows_inserted")
     return warehouse.read("delivery_ledger").select("modified_at", "verdict", "records", *columns, *effects)
 
 
-def _storage_outage(spark: SparkSession, path: str) -> None:
-    raise OSError(f"drill: the store of {path} does not answer")
+class UnreliableFile(OverwrittenFile):
+    """For drills: the first look at each delivery fails."""
+
+    _failed_for: datetime | None = None
+
+    def look(self) -> datetime | None:
+        modified_at = super().look()
+        if modified_at and modified_at != self._failed_for:
+            self._failed_for = modified_at
+            raise OSError("drill: the store does not answer")
+        return modified_at
 
 
 def _scan(warehouse: Warehouse, feed: Feed) -> DataFrame:

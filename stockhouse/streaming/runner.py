@@ -1,16 +1,28 @@
 """What all streams share: reading a table as it grows, and handling each increment exactly once."""
 
 import json
+import logging
+import time
 from collections.abc import Callable
+from itertools import count
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockhouse.schemas import TABLES
-from stockhouse.sources.files import SharedPath
+from stockhouse.sources.files import SharedPath, is_storage_error
 from stockhouse.sources.scratch import scratch_scope
 from stockhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+Handler = Callable[[DataFrame, str], object]
+
+# A stream that is meant to stop when idle gives up on a failing store after this many attempts.
+_ATTEMPTS_OF_ONE_RUN = 3
+_LONGEST_PAUSE_SECONDS = 30
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
@@ -24,29 +36,73 @@ def start(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], object],
+    handle: Handler,
     every: str | None = None,
     output_mode: str = "append",
+    is_patient: bool = False,
 ) -> StreamingQuery:
     """Call ``handle(increment, run_key)`` for each increment of a stream.
 
     Spark repeats an increment after a crash, with the same run key, and tables ignore a run key that
     they have seen. ``every`` is an interval such as ``"1 minute"``; without it the stream handles
     what has arrived and stops. Its position is kept in the warehouse under ``name``.
+
+    A patient stream logs a storage error in ``handle`` and tries the increment again until it is
+    stopped. Without ``every`` it fails after a few attempts, and its next start repeats the increment.
     """
-    checkpoint = f"{warehouse.location}/_streams/{name}"
+    spark, checkpoint = stream.sparkSession, f"{warehouse.location}/_streams/{name}"
 
     def handle_increment(increment: DataFrame, batch_id: int) -> None:
         # Batch ids begin again with a new checkpoint, so the key also names the checkpoint.
-        query_id = json.loads(SharedPath(warehouse.spark, f"{checkpoint}/metadata").read_text())["id"]
-        with scratch_scope():
-            handle(increment, f"{name}/{query_id}/{batch_id}")
+        query_id = json.loads(SharedPath(spark, f"{checkpoint}/metadata").read_text())["id"]
+        for attempt in count(1):
+            try:
+                with scratch_scope():
+                    handle(increment, f"{name}/{query_id}/{batch_id}")
+                return
+            except Exception as error:
+                goes_on = _is_running(spark, query_id) if every else attempt < _ATTEMPTS_OF_ONE_RUN
+                if not (is_patient and goes_on and is_storage_error(spark, error)):
+                    raise
+                _pause_after(error, name, attempt)
 
+    return start_at(checkpoint, stream, handle_increment, every, output_mode)
+
+
+def start_at(
+    checkpoint: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Call ``handle(increment, batch_id)`` for each increment, keeping the position in a checkpoint folder."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle_increment)
+        stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def keep_running(spark: SparkSession, start_stream: Callable[[], StreamingQuery]) -> None:
+    """Wait for a stream to end, and start it again whenever Spark itself could not list or checkpoint its files."""
+    for attempt in count(1):
+        try:
+            start_stream().awaitTermination()
+            return
+        except StreamingQueryException as error:
+            if not is_storage_error(spark, error):
+                raise
+            _pause_after(error, "the stream", attempt)
+
+
+def _is_running(spark: SparkSession, query_id: str) -> bool:
+    return any(query.id == query_id and query.isActive for query in spark.streams.active)
+
+
+def _pause_after(error: Exception, name: str, attempt: int) -> None:
+    log.warning("%s failed in attempt %d, and will try again: %s: %s", name, attempt, type(error).__name__, error)
+    time.sleep(min(attempt**2 / 4, _LONGEST_PAUSE_SECONDS))
