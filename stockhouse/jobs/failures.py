@@ -3,15 +3,16 @@
 from datetime import datetime
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockhouse.functions.messages import failure_fields
 from stockhouse.functions.text import or_default
 from stockhouse.functions.times import moment
 from stockhouse.operators.groups import first_per_key
-from stockhouse.operators.joins import unseen
+from stockhouse.session import run_together
 from stockhouse.sources.outbox import Outbox
+from stockhouse.sources.scratch import materialize_measuring
 from stockhouse.sources.warehouse import Warehouse
 
 
@@ -20,25 +21,28 @@ def failure_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("status") == "FAILURE")
 
 
-def failure_alerts(events: DataFrame) -> DataFrame:
-    """One alert per failed run, from its first failure event; an event with an error text is preferred."""
-    failures = failure_events(events).withColumn("silent", F.col("error_message").isNull())
-    first = first_per_key(failures, ["run_id"], ["event_time", "job_name", "silent", "error_message"])
+def failure_alerts(events: DataFrame, **aggregates: Column) -> DataFrame:
+    """One alert per failed run, beside any aggregates over its failure events.
+
+    It comes from the first of them that has a time; an event with an error text is preferred.
+    """
+    failures = failure_events(events).withColumns({"untimed": F.isnull("event_time"), "silent": F.isnull("error_message")})
+    order = ["untimed", "event_time", "job_name", "silent", "error_message"]
     fields = failure_fields(F.col("job_name"), F.col("run_id"), F.col("error_message"))
-    return first.withColumns(fields).select("run_id", "job_name", F.col("event_time").alias("failed_at"), *fields)
+    first = first_per_key(failures, ["run_id"], order, **aggregates).withColumns(fields)
+    return first.select("run_id", "job_name", F.col("event_time").alias("failed_at"), *fields, *aggregates)
 
 
-def notify_failures(warehouse: Warehouse, events: DataFrame, run_key: str) -> dict:
-    """Store an alert and queue a message for each failed run that has had none. Without failures, write nothing."""
-    alerts = warehouse.table("failure_alerts")
-    sections = failure_events(events).agg(alerts.key_sections()).first()[0]
-    if not sections:
-        return {"rows_written": 0}
-    report = alerts.append(unseen(failure_alerts(events), alerts.read(sections), ["run_id"]), run_key)
-    if report["rows_written"]:
-        new = alerts.written(run_key).select(F.col("run_id").alias("message_id"), F.col("message").alias("body"))
-        Outbox(warehouse).post(new, run_key)
-    return report
+def notify_failures(warehouse: Warehouse, alerts: DataFrame, run_key: str) -> None:
+    """Store the alerts and queue a message for each, identified by its run id. Without any, write nothing."""
+    alerts, found = materialize_measuring(alerts, alerts=F.count("*"))
+    if found["alerts"]:
+        messages = alerts.select(F.col("run_id").alias("message_id"), F.col("message").alias("body"))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table("failure_alerts").append(alerts, run_key),
+            lambda: Outbox(warehouse).post(messages, run_key),
+        )
 
 
 def record_run(
@@ -54,7 +58,7 @@ def report_failure(warehouse: Warehouse, job: str, clock: datetime, error: Excep
     """Record a failed attempt at a job and queue its notification. Every attempt counts as a run of its own."""
     attempt = f"{job}/{clock.isoformat()}/failed/{uuid4()}"
     record_run(warehouse, job, "FAILURE", clock, attempt, f"{type(error).__name__}: {error}")
-    notify_failures(warehouse, warehouse.table("run_events").written(attempt), attempt)
+    notify_failures(warehouse, failure_alerts(warehouse.table("run_events").written(attempt)), attempt)
 
 
 def full_error_messages(events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Low-stock alerts: once per product and warehouse name, or as one digest per warehouse."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -55,20 +56,27 @@ def as_history_rows(alerts: DataFrame, clock: datetime) -> DataFrame:
     return alerts.select(*NAMES, F.col("stock_level").alias("quantity"), moment(clock).alias("alerted_at"))
 
 
-def record_alerts(warehouse: Warehouse, alerts: DataFrame, run_key: str) -> DataFrame:
-    """Queue a message for each new ``alert_history`` row, then append the rows; returns them.
+def queue_alerts(warehouse: Warehouse, find: Callable[[], DataFrame], run_key: str) -> DataFrame | None:
+    """Queue a message for each ``alert_history`` row that ``find`` gives, and return the rows; ``None`` without any.
 
-    The rows are copied from the queued messages. After a stop in between, a restart therefore
-    records exactly what was queued, even if stock has moved since. No alert means no write.
+    The rows are copied from the queued messages. After a stop, a restart therefore gets exactly what
+    was queued, even if stock has moved since.
     """
     outbox = Outbox(warehouse)
     if outbox.messages.report(run_key) is None:
-        alerts, found = materialize_measuring(alerts, alerts=F.count("*"))
+        alerts, found = materialize_measuring(find(), alerts=F.count("*"))
         log.info("%s: %d low-stock alerts", run_key, found["alerts"])
         if not found["alerts"]:
-            return alerts
+            return None
         outbox.post(alerts.withColumn("body", alert_text("quantity")), run_key)
-    queued = outbox.messages.written(run_key).select(*alerts.columns)
+    return outbox.messages.written(run_key).select(*NAMES, "quantity", "alerted_at")
+
+
+def record_alerts(warehouse: Warehouse, alerts: DataFrame, run_key: str) -> DataFrame:
+    """``queue_alerts``, then append the rows to the stored history; returns them. No alert means no write."""
+    queued = queue_alerts(warehouse, lambda: alerts, run_key)
+    if queued is None:
+        return alerts.limit(0)
     warehouse.table("alert_history").append(queued, run_key)
     return queued
 

@@ -1,7 +1,6 @@
 """Merging member profile uploads into the type-2 user history."""
 
 import logging
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -41,10 +40,10 @@ def close_superseded(history: DataFrame, uploads: DataFrame) -> DataFrame:
     return close_where(marked, F.col("start_date") < first, first).drop("first_upload")
 
 
-def upload_versions(uploads: DataFrame) -> DataFrame:
+def upload_versions(uploads: DataFrame, row_count: int | None = None) -> DataFrame:
     """One version per upload, changed or not, lasting until the user's next upload."""
     uploads = uploads.select("user_id", *UPLOAD_ORDER)
-    timeline = Timeline.fit(uploads, ["user_id"], UPLOAD_ORDER)
+    timeline = Timeline.fit(uploads, ["user_id"], UPLOAD_ORDER, row_count)
     if not timeline.heavy_ties:
         return chain(timeline, uploads, OPEN_END).select(*VERSION_COLUMNS)
 
@@ -66,27 +65,13 @@ def range_key(after: datetime, until: datetime) -> str:
     return f"user_history/{after.isoformat()}/{until.isoformat()}"
 
 
-def merge_uploads(
-    history: Table,
-    uploads: DataFrame,
-    after: datetime,
-    until: datetime,
-    run_key: str,
-    notes: dict,
-    sections: Collection[str] | None = None,
-) -> dict:
-    """Close and insert the versions of one time range in a single commit.
-
-    Only the ``sections`` with these users' current versions are rewritten; they are looked up if not given.
-    """
-    in_range = uploads_between(uploads, after, until)
-    if sections is None:
-        sections = in_range.agg(history.key_sections([CURRENT])).first()[0]
-    closed = close_superseded(history.read(sections), in_range)
+def merge_uploads(history: Table, uploads: DataFrame, after: datetime, until: datetime, run_key: str, notes: dict) -> dict:
+    """Close and insert the versions of any time range in a single commit, which rewrites the current versions."""
+    closed = close_superseded(history.read([CURRENT]), uploads_between(uploads, after, until))
     added = labelled(unloaded_versions(uploads, history.read(), after, until), INSERTED)
     counts = action_counts(CLOSED, INSERTED)
     counts["rows_updated"] = counts["rows_closed"]
-    return history.rewrite(closed.unionByName(added), run_key, sections, counts, notes)
+    return history.rewrite(closed.unionByName(added), run_key, [CURRENT], counts, notes)
 
 
 def load_user_history(warehouse: Warehouse, start_after: str, end_at: str) -> dict:

@@ -62,6 +62,7 @@ SOURCE_TABLES = {
 # Tables that start empty unless the source folder has them. All but the glossary are filled by this library.
 DERIVED_TABLES = {
     "outbox": "message_id string, recipient string, body string, payload string",
+    "unsent_messages": "message_id string, payload string",
     "outbox_receipts": "message_id string, drain_no int, outcome string, status int, reason string",
     "delivery_ledger": (
         "feed string, modified_at timestamp_ntz, run_key string, "
@@ -69,6 +70,10 @@ DERIVED_TABLES = {
         "columns_found string, missing_columns string, unknown_columns string, "
         "rows_staged bigint, rows_closed bigint, rows_inserted bigint"
     ),
+    "database_loads": (
+        "feed string, modified_at timestamp_ntz, run_key string, records bigint, bad_records bigint, verdict string, "
+        "rows_sent bigint, rows_closed bigint, rows_inserted bigint"
+    ),
     "rejected_records": f"feed string, {_RAW_RECORDS}, problem string",
     "rejected_profiles": f"{_USER}, start_date timestamp_ntz, source string",
     "rejected_changes": SOURCE_TABLES["brz_inventory_cdc"],
@@ -86,10 +91,7 @@ DERIVED_TABLES = {
     "hourly_stock_activity": (
         "warehouse_id string, hour_start timestamp_ntz, changes bigint, low_changes bigint, min_level bigint"
     ),
-    "shortage_alerts": (
-        f"cdc_id bigint, {_PAIR}, stock_level bigint, alerted_at timestamp_ntz, alert_no int, "
-        "restocked boolean, is_current boolean"
-    ),
+    "shortage_alerts": f"cdc_id bigint, {_PAIR}, stock_level bigint, alerted_at timestamp_ntz, alert_no int",
     "count_checks": (
         f"{_PAIR}, last_stock_check timestamp_ntz, counted_level bigint, "
         "cdc_id bigint, log_level bigint, difference bigint"
@@ -100,7 +102,6 @@ DERIVED_TABLES = {
         "run_id string, job_name string, failed_at timestamp_ntz, short_run_id string, "
         "error_text string, truncated boolean, message string"
     ),
-    "failed_runs": "job_name string, run_id string, failed_at timestamp_ntz",
     "failure_bursts": (
         "job_name string, first_failed_at timestamp_ntz, last_failed_at timestamp_ntz, "
         "failed_runs bigint, is_current boolean"

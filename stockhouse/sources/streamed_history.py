@@ -1,0 +1,51 @@
+"""A history whose open versions lie in the keyed state of the stream that maintains it."""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockhouse.functions.times import moment
+from stockhouse.schemas import OPEN_END
+from stockhouse.session import STATE_SETTINGS, with_settings
+from stockhouse.sources.sections import CURRENT, covers
+from stockhouse.sources.tables import Table
+
+# The name of the stream's state variable, and of the note in which it commits its ``stream`` name and ``batch``.
+OPEN_VERSION = "open_version"
+HELD_BY = "held_by"
+
+
+class StreamedHistory(Table):
+    """Reads as the stored versions together with the state as of the last commit, so that the two always agree.
+
+    Any other job that rewrites the current versions thereby takes them back. The stream then starts a new state.
+    """
+
+    def state_folder(self, stream: str) -> str:
+        return f"{self.location}/_state/{stream}"
+
+    def stored(self, sections: Collection[str] | None = None) -> DataFrame:
+        """Only the versions that are in Parquet files."""
+        return super().read(sections)
+
+    def read(self, sections: Collection[str] | None = None) -> DataFrame:
+        stored = self.stored(sections)
+        holder = self._note(self._last_read, HELD_BY)
+        return stored.unionByName(self._held(**holder)) if holder and covers(sections, CURRENT) else stored
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        run_key: str,
+        sections: Collection[str] | None = None,
+        counts: Mapping[str, Column] | None = None,
+        notes: dict | None = None,
+    ) -> dict:
+        taken_back = {HELD_BY: None} if covers(sections, CURRENT) and self.latest_note(HELD_BY) else {}
+        return super().rewrite(rows, run_key, sections, counts, taken_back | (notes or {}))
+
+    def _held(self, stream: str, batch: int) -> DataFrame:
+        reader = with_settings(self.spark, STATE_SETTINGS).read.options(stateVarName=OPEN_VERSION, batchId=batch)
+        state = reader.load(f"{self.state_folder(stream)}/checkpoint", "statestore")
+        return state.select("key.*", "value.*", moment(OPEN_END).alias("end_date"), F.lit(True).alias("is_current"))

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockhouse.schemas import NAMES, PAIR, RUN, TABLES
+from stockhouse.schemas import PAIR, TABLES
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import scratch_folder
 from stockhouse.sources.sections import ByCurrency, ByPeriod, Sections
+from stockhouse.sources.streamed_history import StreamedHistory
 from stockhouse.sources.tables import Table
 
 FILLED_BY_OTHERS = {"product_feed", "inventory_feed", "stg_userprofile", "brz_inventory_cdc", "fct_inventory_history"}
@@ -24,13 +25,9 @@ SECTIONS = {
     "dim_warehouses": ByCurrency(),
     "fct_inventory_history": ByCurrency(),
     "failure_bursts": ByCurrency(),
-    "dim_user_history": ByCurrency(keys=["user_id"]),
-    "shortage_alerts": ByCurrency(keys=PAIR),
+    "dim_user_history": ByCurrency(),
     "current_stock": Sections(keys=PAIR),
-    "alert_history": Sections(keys=NAMES),
-    "failure_alerts": Sections(keys=["run_id"]),
-    "failed_runs": Sections(keys=RUN),
-    "watched_runs": Sections("state", keys=RUN),
+    "watched_runs": Sections("state"),
 }
 
 
@@ -66,17 +63,12 @@ class Warehouse:
         return cls(spark, str(scratch_folder(spark, "warehouse")), source_dir)
 
     def table(self, name: str) -> Table:
-        location = f"{self.location}/{name}"
-        return Table(self.spark, location, TABLES[name], self._seed(name), SECTIONS.get(name), self.writer)
+        kind, location = StreamedHistory if name == "dim_user_history" else Table, f"{self.location}/{name}"
+        return kind(self.spark, location, TABLES[name], self._seed(name), SECTIONS.get(name), self.writer)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def has(self, name: str) -> bool:
-        """Whether the table can be read, which one that other systems fill cannot before they have begun."""
-        seed = self._seed(name)
-        return seed is None or SharedPath(self.spark, seed).exists()
-
     def _seed(self, name: str) -> str | None:
         if self.source_dir is None:
             return None

@@ -1,33 +1,172 @@
 """Keeping the user history current as profile uploads arrive, as a stream or by polling their table.
 
-Both follow a cursor, the newest stamp loaded so far. It is part of the history's commit, so it moves
-exactly when the history does.
+Each user's open version lies in Spark's keyed state, and is appended to the stored history only once
+it is closed. An increment therefore reads and writes as much as it changes, however many users there
+are. Both ways follow a cursor, the newest stamp loaded so far. It is part of the history's commit, so
+it moves exactly when the history does.
 """
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import StructType
 
 from stockhouse.functions.columns import aliased
 from stockhouse.functions.run_keys import INITIAL_CURSOR, cursor_text, profile_run_key
 from stockhouse.functions.times import moment, parse_utc
-from stockhouse.jobs.user_history import merge_uploads
+from stockhouse.jobs.user_history import close_superseded, first_uploads, unloaded_versions, upload_versions, uploads_between
+from stockhouse.operators.changes import CLOSED, INSERTED, KEPT, labelled
+from stockhouse.operators.groups import last_per_key
+from stockhouse.operators.joins import without_keys_in
+from stockhouse.schemas import OPEN_END, USER_ATTRIBUTES
 from stockhouse.sources.sections import CURRENT
-from stockhouse.sources.tables import Table
+from stockhouse.sources.streamed_history import HELD_BY, OPEN_VERSION
 from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming import runner
+from stockhouse.streaming.keyed_state import Increment, KeyedState
 
 log = logging.getLogger(__name__)
 
+# What the state is asked to do for a user, in this order: hold a stored version, close it at a time, hold a new one.
+_ADOPT, _CLOSE, _OPEN = range(3)
+_HELD_COLUMNS = [*USER_ATTRIBUTES, "start_date"]
+_Released = Row("user_id", *_HELD_COLUMNS, "closed_at")
 
-def stored_cursor(history: Table, initial: datetime = INITIAL_CURSOR) -> datetime:
-    """Where the last load left the cursor, or ``initial`` before the first."""
-    stored = history.latest_note("cursor")
-    return parse_utc(stored) if stored else initial
+
+class _OpenVersion(StatefulProcessor):
+    """Holds one open version per user, and releases it when it is closed or another takes its place."""
+
+    def __init__(self, schema: StructType):
+        self._schema = schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getValueState(OPEN_VERSION, self._schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        held = self._state.get()
+        for request in sorted(rows, key=attrgetter("step")):
+            if request.step != _CLOSE:
+                if held:
+                    yield _Released(*key, *held, None)
+                held = tuple(request[name] for name in _HELD_COLUMNS)
+            elif held and held[-1] < request.start_date:
+                yield _Released(*key, *held, request.start_date)
+                held = None
+        if held:
+            self._state.update(held)
+        else:
+            self._state.clear()
+
+
+class ProfileLoader(KeyedState):
+    """Loads uploads past the cursor by the rules of ``load_user_history``.
+
+    The first load adopts the current version of every user who has exactly one. Versions without a user,
+    and surplus ones of a damaged history, stay in files, which are rewritten only if one of them closes.
+    """
+
+    def __init__(self, warehouse: Warehouse, initial: datetime = INITIAL_CURSOR):
+        super().__init__(warehouse)
+        self._history, self._initial = warehouse.table("dim_user_history"), initial
+
+    def cursor(self) -> datetime:
+        """Where the last load left the cursor, once that load is complete."""
+        self.catch_up()
+        stored = self._history.latest_note("cursor")
+        return parse_utc(stored) if stored else self._initial
+
+    def poll(self) -> dict:
+        """Load all rows of ``stg_userprofile`` that are stamped after the cursor; without any, write nothing."""
+        uploads, cursor = self.warehouse.read("stg_userprofile"), self.cursor()
+        found = waiting_uploads(uploads, cursor).withColumn("run_key", profile_run_key(F.col("cursor"))).first().asDict()
+        return self._load(uploads, cursor, found["run_key"], found) if found["new_rows"] else {"new_rows": 0}
+
+    def load_increment(self, uploads: DataFrame, run_key: str) -> dict:
+        """Load the uploads of known users stamped after the cursor, if any, and count the others as skipped."""
+        cursor = self.cursor()
+        if done := self._history.report(run_key):
+            return done
+        is_new = F.col("user_id").isNotNull() & (F.col("upload_date") > moment(cursor))
+        found = uploads.agg(
+            F.count_if(is_new).alias("new_rows"),
+            (F.count("*") - F.count_if(is_new)).alias("skipped_rows"),
+            cursor_text(F.coalesce(F.max(F.when(is_new, F.col("upload_date"))), moment(cursor))).alias("cursor"),
+        ).first().asDict()
+        log.info("%s: %s", run_key, found)
+        return self._load(uploads.dropna(subset="user_id"), cursor, run_key, found) if found["new_rows"] else found
+
+    def folder(self) -> str:
+        return self._history.state_folder(self._stream_name())
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        held = requests.select(*_HELD_COLUMNS).schema
+        released = requests.select("user_id", *_HELD_COLUMNS, F.col("start_date").alias("closed_at")).schema
+        return requests.groupBy("user_id").transformWithState(_OpenVersion(held), released, "Append", "None")
+
+    def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
+        step, closed_at = F.col("step"), F.col("closed_at")
+        released = answers.withColumns({
+            "end_date": F.coalesce(closed_at, moment(OPEN_END)),
+            "is_current": closed_at.isNull(),
+            "action": F.when(closed_at.isNull(), KEPT).otherwise(CLOSED),
+        })
+        rows = labelled(increment.rows.where(~_is_held()), INSERTED).unionByName(released.drop("closed_at"))
+
+        in_files, is_rewritten = self._history.stored([CURRENT]), False
+        if in_files.inputFiles():
+            if batch_id == 0:
+                in_files = without_keys_in(in_files, increment.requests.where(step == _ADOPT), ["user_id", "start_date"])
+            closings = increment.requests.where(step == _CLOSE).withColumnRenamed("start_date", "upload_date")
+            in_files = close_superseded(in_files, closings)
+            is_rewritten = batch_id == 0 or not in_files.where(F.col("action") == CLOSED).isEmpty()
+
+        counts = dict.fromkeys(["rows_closed", "rows_updated"], F.count_if(F.col("action") == CLOSED))
+        holder = increment.notes[HELD_BY] | {"batch": batch_id}
+        notes = increment.notes | {HELD_BY: holder, "rows_inserted": increment.row_count}
+        if is_rewritten:
+            self._history.rewrite(rows.unionByName(in_files), increment.run_key, [CURRENT], counts, notes)
+        else:
+            self._history.append(rows, increment.run_key, counts, notes)
+
+    def _load(self, uploads: DataFrame, cursor: datetime, run_key: str, found: dict) -> dict:
+        until, is_first = parse_utc(found["cursor"]), not self._history.latest_note(HELD_BY)
+        in_range = uploads_between(uploads, cursor, until)
+        newest_start = self._newest_start() if is_first else self._history.latest_note("newest_start")
+        # Only a history that other loads have taken past the cursor can hold these uploads already.
+        if parse_utc(newest_start) > cursor:
+            versions = unloaded_versions(uploads, self._history.read(), cursor, until)
+        else:
+            versions = upload_versions(in_range, found["new_rows"])
+
+        def ask(stored_versions: DataFrame) -> DataFrame:
+            closings = first_uploads(in_range).toDF("user_id", "start_date").withColumn("step", F.lit(_CLOSE))
+            holdings = _requests(stored_versions.where(_is_held()), _OPEN)
+            if is_first:
+                holdings = holdings.union(_requests(self._sole_current_versions(), _ADOPT))
+            return holdings.unionByName(closings, allowMissingColumns=True)
+
+        self.hand_over(run_key, versions, ask, found | {"newest_start": newest_start, HELD_BY: {"stream": self._stream_name()}})
+        report = self._history.report(run_key)
+        log.info("profile uploads loaded: %s", report)
+        return report
+
+    def _stream_name(self) -> str:
+        holder = self._history.latest_note(HELD_BY)
+        return holder["stream"] if holder else f"since-{self._history.version()}"
+
+    def _newest_start(self) -> str:
+        stored = self._history.stored()
+        newest = stored.agg(F.max("start_date")).first()[0] if stored.inputFiles() else None
+        return (newest or datetime.min).isoformat()
+
+    def _sole_current_versions(self) -> DataFrame:
+        current = self._history.stored([CURRENT]).dropna(subset=["user_id", "start_date"])
+        ends_open = F.bool_and(F.col("end_date") == moment(OPEN_END))
+        return last_per_key(current, ["user_id"], _HELD_COLUMNS, is_sole=(F.count("*") == 1) & ends_open).where("is_sole")
 
 
 def waiting_uploads(uploads: DataFrame, cursor: datetime, **more: Column) -> DataFrame:
@@ -41,37 +180,19 @@ def waiting_uploads(uploads: DataFrame, cursor: datetime, **more: Column) -> Dat
 
 
 def poll_uploads(warehouse: Warehouse, initial: datetime = INITIAL_CURSOR) -> dict:
-    """Load all rows of ``stg_userprofile`` that are stamped after the cursor; without any, write nothing."""
-    history, uploads = warehouse.table("dim_user_history"), warehouse.read("stg_userprofile")
-    cursor = stored_cursor(history, initial)
-    waiting = waiting_uploads(uploads, cursor, sections=history.key_sections([CURRENT]))
-    found = waiting.withColumn("run_key", profile_run_key(F.col("cursor"))).first().asDict()
-    if not (sections := found.pop("sections")):
-        return {"new_rows": 0}
-    report = merge_uploads(history, uploads, cursor, parse_utc(found["cursor"]), found["run_key"], found, sections)
-    log.info("profile uploads polled: %s", report)
-    return report
-
-
-def load_increment(warehouse: Warehouse, uploads: DataFrame, run_key: str) -> dict:
-    """Merge the uploads of known users stamped after the cursor, if any, and count the others as skipped."""
-    history = warehouse.table("dim_user_history")
-    cursor = stored_cursor(history)
-    is_new = F.col("user_id").isNotNull() & (F.col("upload_date") > moment(cursor))
-    counted = uploads.agg(
-        F.count_if(is_new).alias("new_rows"),
-        (F.count("*") - F.count_if(is_new)).alias("skipped_rows"),
-        cursor_text(F.coalesce(F.max(F.when(is_new, F.col("upload_date"))), moment(cursor))).alias("cursor"),
-        history.key_sections([CURRENT], where=is_new).alias("sections"),
-    )
-    report = counted.first().asDict()
-    if sections := report.pop("sections"):
-        known = uploads.dropna(subset="user_id")
-        report = merge_uploads(history, known, cursor, parse_utc(report["cursor"]), run_key, report, sections)
-    log.info("profile increment loaded: %s", report)
-    return report
+    """One poll of ``stg_userprofile``. The ``initial`` cursor counts until one is stored."""
+    return ProfileLoader(warehouse, initial).poll()
 
 
 def follow_profiles(warehouse: Warehouse, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start the stream over ``stg_userprofile`` rows."""
-    return runner.start(warehouse, "user_history", uploads, partial(load_increment, warehouse), every)
+    loader = ProfileLoader(warehouse)
+    return loader.follow("user_history", uploads, loader.load_increment, every)
+
+
+def _is_held() -> Column:
+    return F.col("is_current") & F.col("user_id").isNotNull()
+
+
+def _requests(versions: DataFrame, step: int) -> DataFrame:
+    return versions.select("user_id", *_HELD_COLUMNS, F.lit(step).alias("step"))

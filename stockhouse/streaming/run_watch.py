@@ -1,7 +1,9 @@
-"""Watching the scheduler's events, which arrive in time order, for failed and stuck runs."""
+"""Watching the scheduler's events, which arrive in time order, for failed and stuck runs.
+
+Which runs have been seen is kept in Spark's state, so no increment reads the alerts or runs of the past.
+"""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockhouse.functions import messages
 from stockhouse.functions.times import interval, period_number
-from stockhouse.jobs.failures import failure_events, notify_failures
-from stockhouse.operators.joins import lookup, unseen
+from stockhouse.jobs.failures import failure_alerts, failure_events, notify_failures
+from stockhouse.operators.joins import lookup
 from stockhouse.schemas import END_STATUSES, RUN
 from stockhouse.sources.outbox import Outbox
+from stockhouse.sources.scratch import materialize, materialize_measuring
 from stockhouse.sources.sections import CURRENT
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
+from stockhouse.streaming.keyed_state import IS_SIGHTING, with_first_sightings
 
 BURST_GAP = timedelta(minutes=30)
 TIME_LIMIT = timedelta(minutes=10)
@@ -24,7 +28,12 @@ RUNNING, ENDED, STUCK = "running", "ended", "stuck"
 
 def alert_on_failures(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start the stream that queues one message per failed run."""
-    return runner.start(warehouse, "failure_alerts", failure_events(events), partial(notify_failures, warehouse), every)
+
+    def handle(increment: DataFrame, run_key: str) -> None:
+        alerts = failure_alerts(increment.fillna({"status": "FAILURE"}), is_new=F.bool_or(IS_SIGHTING))
+        notify_failures(warehouse, alerts.where("is_new").drop("is_new"), run_key)
+
+    return runner.start(warehouse, "failure_alerts", with_first_sightings(failure_events(events), ["run_id"]), handle, every)
 
 
 def continue_bursts(last_bursts: DataFrame, failures: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
@@ -60,31 +69,28 @@ def alert_on_bursts(
     warehouse: Warehouse, events: DataFrame, every: str | None = None, gap: timedelta = BURST_GAP
 ) -> StreamingQuery:
     """Start the stream that keeps ``failure_bursts`` and queues one message when a burst begins."""
-    failed, bursts = warehouse.table("failed_runs"), warehouse.table("failure_bursts")
+    bursts = warehouse.table("failure_bursts")
 
     def handle(increment: DataFrame, run_key: str) -> None:
-        sections = increment.agg(failed.key_sections()).first()[0]
-        failures = increment.groupBy(*RUN).agg(F.min("event_time").alias("failed_at"))
-        if not sections or not failed.append(unseen(failures, failed.read(sections), RUN), run_key)["rows_written"]:
+        failures, found = materialize_measuring(_first_times(increment, "failed_at"), runs=F.count("*"))
+        if not found["runs"]:
             return
-        continued = continue_bursts(bursts.read([CURRENT]), failed.written(run_key), gap)
+        continued = continue_bursts(bursts.read([CURRENT]), failures, gap)
         if bursts.rewrite(continued, run_key, [CURRENT], {"begun": F.count_if("is_new")})["begun"]:
             body = messages.failure_burst(F.col("job_name"), F.col("first_failed_at"))
             Outbox(warehouse).post(bursts.written(run_key).where("is_new").select(body.alias("body")), run_key)
 
-    return runner.start(warehouse, "failure_bursts", failure_events(events), handle, every)
+    return runner.start(warehouse, "failure_bursts", with_first_sightings(failure_events(events), RUN), handle, every)
 
 
-def judge_runs(running: DataFrame, seen: DataFrame, events: DataFrame, limit: timedelta = TIME_LIMIT) -> DataFrame:
-    """The ``state`` of the runs still running, and of those not ``seen`` before, after more events.
+def judge_runs(running: DataFrame, events: DataFrame, limit: timedelta = TIME_LIMIT) -> DataFrame:
+    """The ``state`` of the runs still running, and of those first sighted, after more events.
 
     A run is stuck once any event is later than its deadline and it did not end by then. Only event
     times count, so a pause in the stream raises no alarm.
     """
-    started = events.where(F.col("status") == "STARTED").groupBy(*RUN).agg(F.min("event_time").alias("started_at"))
-    watched = running.drop("state").unionByName(
-        unseen(started, seen, RUN).withColumn("deadline", F.col("started_at") + interval(limit))
-    )
+    started = _first_times(events.where((F.col("status") == "STARTED") | F.col(IS_SIGHTING)), "started_at")
+    watched = running.drop("state").unionByName(started.withColumn("deadline", F.col("started_at") + interval(limit)))
     ends = events.where(F.col("status").isin(END_STATUSES)).select(*RUN, "event_time").distinct()
     ended = (
         lookup(ends, watched, RUN, "inner")
@@ -104,11 +110,16 @@ def alert_on_stuck_runs(
     runs = warehouse.table("watched_runs")
 
     def handle(increment: DataFrame, run_key: str) -> None:
-        starting = runs.key_sections([RUNNING, ENDED, STUCK], where=F.col("status") == "STARTED")
-        seen, is_stuck = runs.read(increment.agg(starting).first()[0]), F.col("state") == STUCK
-        judged = judge_runs(runs.read([RUNNING]), seen, increment, limit)
+        judged, is_stuck = judge_runs(runs.read([RUNNING]), materialize(increment), limit), F.col("state") == STUCK
         if runs.rewrite(judged, run_key, [RUNNING], {"stuck": F.count_if(is_stuck)})["stuck"]:
             body = messages.stuck_run(*map(F.col, (*RUN, "deadline")))
             Outbox(warehouse).post(runs.written(run_key).where(is_stuck).select(body.alias("body")), run_key)
 
-    return runner.start(warehouse, "stuck_runs", events.drop("error_message"), handle, every)
+    sighted = with_first_sightings(events.drop("error_message"), RUN, counts=F.col("status") == "STARTED")
+    return runner.start(warehouse, "stuck_runs", sighted, handle, every)
+
+
+def _first_times(events: DataFrame, name: str) -> DataFrame:
+    """The earliest event time of each run that is first sighted among these events."""
+    runs = events.groupBy(*RUN).agg(F.min("event_time").alias(name), F.bool_or(IS_SIGHTING).alias(IS_SIGHTING))
+    return runs.where(IS_SIGHTING).drop(IS_SIGHTING)

@@ -1,114 +1,163 @@
 """Low-stock alerts on arriving rows.
 
-What has been alerted never expires, so it is kept in stored tables and not in watermarked state.
-Each increment is then a batch plan, in which even a very busy pair is spread over many tasks.
+What has been alerted never expires, so it is kept in keyed state without a watermark. An increment is
+first reduced to one request per key, so even a very busy pair is spread over many tasks.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL, ORDER
 from stockhouse.dimensions import PRODUCT, WAREHOUSE, with_names
 from stockhouse.functions import messages
+from stockhouse.functions.columns import all_present
 from stockhouse.functions.times import interval, minute_start
-from stockhouse.jobs.low_stock import low_stock, never_alerted, record_alerts
+from stockhouse.jobs.low_stock import low_stock, record_alerts
 from stockhouse.operators.joins import lookup, narrowed
-from stockhouse.operators.timeline import Timeline, following, running_sum, total
+from stockhouse.operators.timeline import Timeline, running_sum
 from stockhouse.schemas import LOW_STOCK, NAMES, PAIR, RESTOCKED
+from stockhouse.sources.files import SharedPath
 from stockhouse.sources.outbox import Outbox
-from stockhouse.sources.scratch import materialize_measuring
-from stockhouse.sources.sections import CURRENT
-from stockhouse.sources.tables import Table
 from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming import runner
+from stockhouse.streaming.keyed_state import Increment, KeyedState
 
-# A pair's stored past is replayed ahead of its new changes: the last alert, then any refill since.
-_ALERTED, _REFILLED, _ARRIVED = range(3)
 
-
-def minute_alerts(
-    fact: DataFrame, products: DataFrame, warehouses: DataFrame, history: Table, threshold: int = LOW_STOCK
-) -> DataFrame:
-    """The alerts that a check at the end of every minute would raise on these rows, all at once.
-
-    Each name pair alerts in the first minute in which it is low. Rows with a null name always alert.
-    Of the history, only the sections with the low rows' names are read.
-    """
+def minute_checks(fact: DataFrame, products: DataFrame, warehouses: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
+    """The low rows as a check at the end of their minute would record them, if nothing suppressed them."""
     low = low_stock(fact, threshold).dropna(subset="start_date")
     products = narrowed(products, low.select(F.col(PRODUCT.fact_key).alias(PRODUCT.surrogate_key)))
     checked_at = minute_start(F.col("start_date")) + interval(timedelta(minutes=1))
-    named = with_names(low, products, warehouses).select(
-        *NAMES, F.col("stock_level").alias("quantity"), checked_at.alias("alerted_at")
-    )
-    named, found = materialize_measuring(named, sections=history.key_sections())
+    named = with_names(low, products, warehouses)
+    return named.select(*NAMES, F.col("stock_level").alias("quantity"), checked_at.alias("alerted_at"))
+
+
+class AlertedNames(KeyedState):
+    """Lets each pair of names alert in the first minute in which it is low. Rows with a null name always alert.
+
+    The state starts with the names in ``alert_history``. That is read again only after another job has changed it.
+    """
+
+    def __init__(self, warehouse: Warehouse, threshold: int = LOW_STOCK):
+        super().__init__(warehouse)
+        self._threshold = threshold
+
+    def check(self, fact: DataFrame, run_key: str) -> None:
+        """Queue and record the alerts of an increment of fact rows."""
+        self.catch_up()
+        history = self.warehouse.table("alert_history")
+        if history.report(run_key):
+            return
+        revision = history.revision()
+
+        def ask(low: DataFrame) -> DataFrame:
+            names = low.withColumn("is_alerted", F.lit(False))
+            if not self._mark_of(revision).exists():
+                names = names.unionByName(history.read().withColumn("is_alerted", F.lit(True)))
+            first_check = F.when(~F.bool_or("is_alerted"), F.min("alerted_at"))
+            return names.dropna(subset=[*NAMES, "alerted_at"]).groupBy(*NAMES).agg(first_check.alias("first_check"))
 
-    due = never_alerted(named, narrowed(history.read(found["sections"]), named.select(*NAMES))).select(*named.columns)
-    first = named.groupBy(*NAMES).agg(F.min("alerted_at").alias("first_check"))
-    return (
-        lookup(due, first, NAMES)
-        .where(F.col("alerted_at") == F.coalesce("first_check", "alerted_at"))
-        .drop("first_check")
-    )
+        dimensions = self.warehouse.read(PRODUCT.table), self.warehouse.read(WAREHOUSE.table)
+        self.hand_over(run_key, minute_checks(fact, *dimensions, self._threshold), ask, {"revision": revision})
+
+    def folder(self) -> str:
+        return f"{self.warehouse.location}/_streams/alerted_names"
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        return requests.dropDuplicates(NAMES)
+
+    def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
+        is_due = (F.col("alerted_at") == F.col("first_check")) | ~all_present(NAMES)
+        due = lookup(increment.rows, answers.dropna(), NAMES).where(is_due).drop("first_check")
+        record_alerts(self.warehouse, due, increment.run_key)
+        own_commits = 1 if self.warehouse.table("alert_history").report(increment.run_key) else 0
+        self._mark_of(increment.notes["revision"] + own_commits).make_folder()
+
+    def _mark_of(self, revision: int) -> SharedPath:
+        """It exists if the state has all names that the history had at that revision."""
+        return SharedPath(self.warehouse.spark, f"{self.folder()}/in_step_with/{revision}")
 
 
 def alert_once(
     warehouse: Warehouse, fact: DataFrame, every: str | None = None, threshold: int = LOW_STOCK
 ) -> StreamingQuery:
     """Start the stream over fact rows that alerts once per product and warehouse name."""
+    names = AlertedNames(warehouse, threshold)
+    return names.follow("stock_alerts", low_stock(fact, threshold), names.check, every)
 
-    def handle(increment: DataFrame, run_key: str) -> None:
-        stored = warehouse.read(PRODUCT.table), warehouse.read(WAREHOUSE.table), warehouse.table("alert_history")
-        record_alerts(warehouse, minute_alerts(increment, *stored, threshold), run_key)
-
-    return runner.start(warehouse, "stock_alerts", fact, handle, every)
 
-
-def continue_shortages(
-    last_alerts: DataFrame, log: DataFrame, threshold: int = LOW_STOCK, rearm_at: int = RESTOCKED
-) -> DataFrame:
-    """Each pair's last alert followed by those that later changes raise (``is_new``).
+def shortage_turns(log: DataFrame, threshold: int = LOW_STOCK, rearm_at: int = RESTOCKED) -> DataFrame:
+    """The changes at which a pair turns low or refilled, with ``is_low`` and the number of ``shortages`` so far.
 
     Levels between the two limits change nothing, so they are dropped. What remains alternates between
-    stretches of low and refilled levels, and the first change of each low stretch is an alert.
+    stretches of low and refilled levels, and the first change of each stretch is a turn.
     """
-    level = F.col(LEVEL)
-    is_low = level < threshold
-    arrived = log.withColumn("phase", F.lit(_ARRIVED))
-    timeline = Timeline.fit(arrived, PAIR, ["phase", *ORDER])
-    alerted = last_alerts.select(
-        "cdc_id",
-        *PAIR,
-        F.col("stock_level").alias(LEVEL),
-        F.col("alerted_at").alias("changed_at"),
-        F.col("alert_no").alias("alerts_so_far"),
-        F.lit(_ALERTED).alias("phase"),
-    )
-    refilled = last_alerts.where("restocked").select(
-        *PAIR, F.lit(rearm_at).alias(LEVEL), F.lit(_REFILLED).alias("phase")
-    )
-    events = (
-        change_log.usable(arrived)
-        .where(is_low | (level >= rearm_at))
-        .unionByName(alerted, allowMissingColumns=True)
-        .unionByName(refilled, allowMissingColumns=True)
-    )
-    turns = change_log.sequenced(timeline, events).where(~is_low.eqNullSafe(F.col("previous_level") < threshold))
-    alerts = F.when(is_low, F.coalesce("alerts_so_far", F.lit(1))).otherwise(0)
-    numbered = timeline.scan(turns, alert_no=running_sum(alerts), last_no=total(alerts), next_turn=following(is_low))
-    return numbered.where(is_low).select(
-        "cdc_id",
-        *PAIR,
-        level.alias("stock_level"),
-        F.col("changed_at").alias("alerted_at"),
-        F.col("alert_no").cast("int"),
-        F.col("next_turn").isNotNull().alias("restocked"),
-        (F.col("alert_no") == F.col("last_no")).alias("is_current"),
-        (F.col("phase") == _ARRIVED).alias("is_new"),
-    )
+    is_low, timeline = F.col(LEVEL) < threshold, Timeline.fit(log, PAIR, ORDER)
+    decisive = change_log.usable(log).where(is_low | (F.col(LEVEL) >= rearm_at))
+    turns = change_log.sequenced(timeline, decisive).where(~is_low.eqNullSafe(F.col("previous_level") < threshold))
+    counted = timeline.scan(turns, shortages=running_sum(is_low.cast("int")))
+    return counted.select(*PAIR, *ORDER, LEVEL, is_low.alias("is_low"), "shortages")
+
+
+class _Arming(StatefulProcessor):
+    """Holds whether a pair is low and how often it has alerted, and tells both to an increment with shortages."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getValueState("arming", "is_low boolean, alerts bigint")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        for request in rows:
+            was_low, alerts = self._state.get() or (False, 0)
+            numbered_from = alerts - (was_low and request.starts_low)
+            if request.shortages:
+                yield Row(**dict(zip(PAIR, key)), alerts_before=alerts, numbered_from=numbered_from)
+            if (after := (request.ends_low, numbered_from + request.shortages)) != (was_low, alerts):
+                self._state.update(after)
+
+
+class ShortageWatch(KeyedState):
+    """Alerts on every shortage of a pair, except one that only continues its last."""
+
+    def __init__(self, warehouse: Warehouse, threshold: int = LOW_STOCK, rearm_at: int = RESTOCKED):
+        super().__init__(warehouse)
+        self._limits = threshold, rearm_at
+
+    def check(self, log: DataFrame, run_key: str) -> None:
+        """Store and queue the alerts of an increment of changes."""
+
+        def ask(turns: DataFrame) -> DataFrame:
+            return turns.groupBy(*PAIR).agg(
+                F.min_by("is_low", F.struct(*ORDER)).alias("starts_low"),
+                F.max_by("is_low", F.struct(*ORDER)).alias("ends_low"),
+                F.max("shortages").alias("shortages"),
+            )
+
+        self.catch_up()
+        if not self.warehouse.table("shortage_alerts").report(run_key):
+            self.hand_over(run_key, shortage_turns(log, *self._limits), ask, {})
+
+    def folder(self) -> str:
+        return f"{self.warehouse.location}/_streams/armed_pairs"
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        answers = "product_id string, warehouse_id string, alerts_before bigint, numbered_from bigint"
+        return requests.groupBy(*PAIR).transformWithState(_Arming(), answers, "Append", "None")
+
+    def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
+        number, alerts = F.col("numbered_from") + F.col("shortages"), self.warehouse.table("shortage_alerts")
+        raised = lookup(increment.rows.where("is_low"), answers, PAIR, "inner").where(number > F.col("alerts_before"))
+        named = raised.withColumnsRenamed({LEVEL: "stock_level", "changed_at": "alerted_at"})
+        rows = named.withColumn("alert_no", number.cast("int")).select(*alerts.schema.names)
+        if alerts.append(rows, increment.run_key)["rows_written"]:
+            notices = alerts.written(increment.run_key).select(
+                F.format_string("shortage/%s", "cdc_id").alias("message_id"),
+                messages.stock_alert(*map(F.col, (*PAIR, "stock_level"))).alias("body"),
+            )
+            Outbox(self.warehouse).post(notices, increment.run_key)
 
 
 def alert_every_shortage(
@@ -119,19 +168,5 @@ def alert_every_shortage(
     rearm_at: int = RESTOCKED,
 ) -> StreamingQuery:
     """Start the stream over changes, in time order, that alerts again only after a proper refill."""
-    alerts = warehouse.table("shortage_alerts")
-
-    def handle(increment: DataFrame, run_key: str) -> None:
-        sections = change_log.usable(increment).agg(alerts.key_sections([CURRENT])).first()[0]
-        if not sections:
-            return
-        continued = continue_shortages(alerts.read(sections), increment, threshold, rearm_at)
-        if not alerts.rewrite(continued, run_key, sections, {"raised": F.count_if("is_new")})["raised"]:
-            return
-        notices = alerts.written(run_key).where("is_new").select(
-            F.format_string("shortage/%s", "cdc_id").alias("message_id"),
-            messages.stock_alert(*map(F.col, (*PAIR, "stock_level"))).alias("body"),
-        )
-        Outbox(warehouse).post(notices, run_key)
-
-    return runner.start(warehouse, "shortage_alerts", log, handle, every)
+    watch = ShortageWatch(warehouse, threshold, rearm_at)
+    return watch.follow("shortage_alerts", log, watch.check, every)

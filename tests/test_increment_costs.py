@@ -1,46 +1,77 @@
-"""A small increment reads and rewrites a small share of a large table, and an idle one writes nothing."""
+"""An increment reads and writes as much as it changes, however large the tables are, and an idle one writes nothing."""
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from stockhouse.jobs.deliveries import load_delivery
-from stockhouse.sources.feeds import PRODUCT_FEED
+from stockhouse.dimensions import PRODUCT
+from stockhouse.jobs.deliveries import catch_up_staging, load_delivery, upsert_records
+from stockhouse.sources.buckets import BUCKET_BYTES, Buckets
+from stockhouse.sources.feeds import PRODUCT_FEED, parse
+from stockhouse.sources.footers import footer_maximum, highest_key
+from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming.catalog import STREAMS
-from tests.support import day, deliver, final_plan, write_rows
+from tests.support import day, deliver, final_plan, frame, rows_of, spoil_rows, write_rows
 
-KEYS = 1600
+KEYS, CHANGED = 1600, 100
+FACT = "fct_inventory_history"
+HEADER = "product_id,product_name,update_at"
 
-# For each stream: the table that it keeps, a row for a key on a day, and a row that changes nothing.
+
+def _changes(key: int, at: int) -> list:
+    return [(2 * (at * KEYS + key) + step, str(key), "W", level, day(at)) for step, level in enumerate([50, 5])]
+
+
+# For each stream: the table that it keeps, a key's rows on a day, and a row that changes nothing.
 CASES = {
-    "user-history": ("dim_user_history", lambda key, at: {"user_id": key, "upload_date": day(at)}, {"upload_date": day(9)}),
-    "current-stock": ("current_stock", lambda key, at: (at * KEYS + key, str(key), "W", 5, day(at)), (0, None, "W", 5, day(9))),
-    "shortage-alerts": ("shortage_alerts", lambda key, at: (at * KEYS + key, str(key), "W", 5, day(at)), (0, None, "W", 5, day(9))),
-    "failure-alerts": ("failure_alerts", lambda key, at: (f"{at}/{key}", "load", "FAILURE", "", day(at)), {"status": "SUCCESS"}),
+    "user-history": ("dim_user_history", lambda key, at: [{"user_id": key, "upload_date": day(at)}] * (3 - at), {"upload_date": day(9)}),
+    "stock-alerts": ("alert_history", lambda key, at: [(key, place, 5, True, day(at), None) for place in range(at)], {"stock_level": 50}),
+    "shortage-alerts": ("shortage_alerts", _changes, (0, None, "W", 5, day(9))),
+    "failure-alerts": ("failure_alerts", lambda key, at: [(f"{n}/{key}", "load", "FAILURE", "", day(at)) for n in range(at)], {"status": "SUCCESS"}),
 }
 
 
+def _follow(warehouse: Warehouse, name: str, landing: Path, number: int, rows: list) -> None:
+    (source,) = STREAMS[name].orders
+    write_rows(landing / source / f"{number}.parquet", source, rows)
+    STREAMS[name].follow(warehouse, str(landing)).awaitTermination()
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_streams(name, spark, tmp_path_factory, side_by_side, request):
+def test_a_hundred_keys_write_a_hundred_rows_and_read_none_of_the_past(name, spark, tmp_path_factory, side_by_side, request):
     root = tmp_path_factory.mktemp("increments")
+    write_rows(root / f"{PRODUCT.table}.parquet", PRODUCT.table, [{"pk_id": key, "product_name": str(key)} for key in range(KEYS)])
+    write_rows(root / "dim_warehouses.parquet", "dim_warehouses", [{"warehouse_id_pk": n, "warehouse_name": str(n)} for n in (0, 1)])
 
     def rows_written(name: str) -> list[int]:
-        (source,), (table, row, idle) = STREAMS[name].orders, CASES[name]
-        warehouse = Warehouse(spark, str(root / name), writer="test")
-        for number, rows in enumerate([[row(key, 1) for key in range(KEYS)], [row(7, 2)], [idle]]):
-            write_rows(root / name / "landing" / source / f"{number}.parquet", source, rows)
-            STREAMS[name].follow(warehouse, str(root / name / "landing")).awaitTermination()
+        (table, rows_for, idle), landing = CASES[name], root / name / "landing"
+        warehouse = Warehouse(spark, str(root / name), str(root), writer="test")
+        _follow(warehouse, name, landing, 1, [row for key in range(KEYS) for row in rows_for(key, 1)])
+        for stored in (table, "outbox"):
+            spoil_rows(root / name / stored)
+        _follow(warehouse, name, landing, 2, [row for key in range(0, KEYS, KEYS // CHANGED) for row in rows_for(key, 2)])
+        _follow(warehouse, name, landing, 3, [idle])
         return [report["rows_written"] for report in warehouse.table(table).reports_by("test", since=0)]
 
-    everything, one_key = side_by_side(request, rows_written)
-    assert everything == KEYS and 0 < one_key < KEYS / 10
+    assert side_by_side(request, rows_written) == [KEYS, CHANGED]
+
+
+def test_one_pair_rewrites_only_its_share_of_the_current_stock(spark, tmp_path):
+    warehouse, everything = Warehouse(spark, str(tmp_path), writer="test"), [row for key in range(KEYS) for row in _changes(key, 1)]
+    for number, rows in enumerate([everything, _changes(7, 2), [(0, None, "W", 5, day(9))]]):
+        _follow(warehouse, "current-stock", tmp_path / "landing", number, rows)
+    all_keys, one_key = (report["rows_written"] for report in warehouse.table("current_stock").reports_by("test", since=0))
+    assert all_keys == KEYS and 0 < one_key < KEYS / 10
 
 
 def test_a_delivery_rewrites_only_the_month_that_it_corrects(warehouse_with, tmp_path):
     warehouse = warehouse_with(stg_products=[(f"P{n}", "Pen", None, None, 1.0, day(-n)) for n in range(365)])
     records = [f"P0,Corrected,{day(0)}", *(f"New,Ink,{day(-n)}" for n in (40, 100, 200))]
-    path = deliver(tmp_path / PRODUCT_FEED.file_name, "\n".join(["product_id,product_name,update_at", *records]), day(5))
+    path = deliver(tmp_path / PRODUCT_FEED.file_name, "\n".join([HEADER, *records]), day(5))
     load_delivery(warehouse, PRODUCT_FEED, path)
 
     staging = warehouse.table("stg_products")
@@ -48,3 +79,65 @@ def test_a_delivery_rewrites_only_the_month_that_it_corrects(warehouse_with, tmp
     assert staging.read().count() == 365 + 3
     assert len(list(Path(staging.location).glob("*/*/*.parquet"))) == 4
     assert "GreaterThanOrEqual(update_at,2023-03-01" in final_plan(staging.read(["2023-03-01"]))
+
+
+def _shuffled_scans(plan: str) -> dict[str, bool]:
+    """For each file scan of a plan, whether an exchange lies above it."""
+    found, above = {}, {}
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {level: node for level, node in above.items() if level < depth} | {depth: line}
+        if "FileScan" in line:
+            found[line] = any("Exchange" in node for node in above.values())
+    return found
+
+
+@pytest.mark.parametrize("bucket_bytes", [2**30, 10_000, 2000])
+def test_an_upsert_reads_bucketed_rows_once_and_does_not_shuffle_them(spark, tmp_path_factory, bucket_bytes, side_by_side, request):
+    source = tmp_path_factory.mktemp("source")
+    write_rows(source / "stg_products.parquet", "stg_products", [(f"P{n}", "Old", None, None, None, day(-(n % 60))) for n in range(600)])
+
+    def run(bucket_bytes: int) -> tuple:
+        session = spark.newSession()
+        session.conf.set(BUCKET_BYTES, bucket_bytes)
+        warehouse = Warehouse(session, str(source / f"the owner's {bucket_bytes}"), str(source))
+
+        def delivery(name: str, keys: range, *more: str):
+            lines = [*(f"P{n},{name},{day(-(n % 60))}" for n in keys), *more]
+            return frame(session, "product_feed", [(number, day(5), HEADER, line) for number, line in enumerate(lines)])
+
+        first = catch_up_staging(warehouse, PRODUCT_FEED, delivery("First", range(300)), "first")
+        staging, second = warehouse.table("stg_products"), delivery("Second", range(200, 700), f"P0,Next month,{day(3)}")
+        files = len(list(Path(staging.location).glob("*/*/*.parquet")))
+        with Buckets(session, PRODUCT_FEED.keys, first["buckets"]) as buckets:
+            stored = staging.read(["2023-11-01", "2023-12-01", "2024-01-01"], buckets)
+            plan = final_plan(upsert_records(stored, materialize(parse(second, PRODUCT_FEED)), PRODUCT_FEED, buckets))
+        catch_up_staging(warehouse, PRODUCT_FEED, second, "second")
+        return first["buckets"], files, plan, rows_of(staging.read(), "product_name")
+
+    count, files, plan, names = side_by_side(request, run)
+    assert (count > 1) == (bucket_bytes < 2**30) and files == 2 * count
+    assert [is_shuffled for scan, is_shuffled in _shuffled_scans(plan).items() if "stockhouse_buckets" in scan] == [False]
+    assert "SortMergeJoin" in plan and plan.count("Join") == 1
+    assert names == Counter({("First",): 200, ("Second",): 500, ("Next month",): 1})
+
+
+def test_a_load_reads_no_fact_row_and_an_unchanged_delivery_writes_no_history(warehouse_with, tmp_path):
+    warehouse = warehouse_with(fct_inventory_history=[{"fk_product_id": key} for key in (3, 41, None)])
+    spoil_rows(tmp_path / "source")
+    for number in (1, 2):
+        load_delivery(warehouse, PRODUCT_FEED, deliver(tmp_path / "feed.csv", "product_id,base_price\nP,5", day(number)))
+    assert rows_of(warehouse.read(PRODUCT.table), "pk_id") == {(42,): 1}
+    assert warehouse.table(PRODUCT.table).version() == 1
+
+
+def test_the_highest_key_is_found_despite_placeholders_and_missing_statistics(spark, tmp_path):
+    def file(name: str, *keys, **options) -> str:
+        pq.write_table(pa.table({"key": pa.array(keys, pa.int64())}), tmp_path / name, **options)
+        return str(tmp_path / name)
+
+    plain = file("plain", 3, 8)
+    assert "PushedAggregation: [MAX(key)]" in final_plan(footer_maximum(spark, [plain], "key"))
+    others = [file("empty"), file("null", None), file("placeholder", 9, 2**62), file("bare", 10, write_statistics=False)]
+    assert [highest_key(spark, [plain, other], "key", at_least=5, below=100) for other in others] == [8, 8, 9, 10]
+    assert highest_key(spark, [plain], "key", at_least=20) == highest_key(spark, [], "key", at_least=20) == 20

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from stockhouse.jobs.low_stock import check_low_stock
 from stockhouse.operators.joins import NARROW_ABOVE_BYTES
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import Warehouse
@@ -15,7 +16,7 @@ from stockhouse.streaming.runner import read_stream
 from tests.outages import FlakyWarehouse, until_done
 from tests.support import assert_same_table, day, frame, rows_of, stated_result, write_rows
 
-LOG = "brz_inventory_cdc"
+LOG, FACT = "brz_inventory_cdc", "fct_inventory_history"
 
 # For each stream: the statement of its result, the table that holds it, and whether each row is notified.
 RESULTS = {
@@ -76,19 +77,45 @@ def test_a_running_stream_counts_late_rows_and_ignores_redelivered_ones(spark, w
     assert hours == Counter([("W", day(-20), 2, 1, 4), ("W", day(3), 1, 0, 30)])
 
 
-def test_a_small_increment_is_checked_against_only_its_own_part_of_large_tables(spark, warehouse_with):
+def test_a_small_increment_is_named_from_only_its_own_part_of_a_large_catalogue(spark, warehouse_with):
     tables = {
-        "fct_inventory_history": [(key, 1, 5, True, day(2), None) for key in (6, 7, None)],
+        FACT: [(key, 1, 5, True, day(2), None) for key in (7, None)],
         "dim_products_history": [{"pk_id": key, "product_name": f"Pen {key}"} for key in range(100_000)],
         "dim_warehouses": [{"warehouse_id_pk": 1, "warehouse_name": "North"}],
-        "alert_history": [(f"Pen {key}", "North", 1, day(1)) for key in range(0, 100_000, 2)],
     }
     session = spark.newSession()
     session.conf.set(NARROW_ABOVE_BYTES, 0)
     warehouse = Warehouse.temporary(session, warehouse_with(**tables).source_dir)
-    alerts = stock_alerts.minute_alerts(*map(warehouse.read, list(tables)[:3]), warehouse.table("alert_history"))
-    assert rows_of(alerts, "product_name") == Counter([("Pen 7",), (None,)])
-    assert not [file for file in alerts.inputFiles() if "alert_history" in file or "dim_products" in file]
+    named = stock_alerts.minute_checks(*map(warehouse.read, tables))
+    assert rows_of(named, "product_name") == Counter([("Pen 7",), (None,)])
+    assert not [file for file in named.inputFiles() if "dim_products" in file]
+
+
+def test_a_running_alert_stream_keeps_its_state_loaded_and_heeds_alerts_that_another_job_records(spark, warehouse_with, tmp_path):
+    warehouse = warehouse_with(
+        fct_inventory_history=[(2, 1, 5, True, day(1), None)],
+        dim_products_history=[{"pk_id": key, "product_name": f"Pen {key}"} for key in range(4)],
+        dim_warehouses=[{"warehouse_id_pk": 1, "warehouse_name": "North"}],
+        alert_history=[("Pen 0", "North", 1, day(0))],
+    )
+    (landing := tmp_path / "landing").mkdir()
+    query = stock_alerts.alert_once(warehouse, read_stream(spark, str(landing), FACT), every="200 milliseconds")
+
+    def arrive(number: int, keys: int) -> set:
+        write_rows(tmp_path / "draft", FACT, [(key, 1, 5, True, day(number), None) for key in range(keys)])
+        (tmp_path / "draft").rename(landing / f"{number}.parquet")
+        query.processAllAvailable()
+        return {running.runId for running in spark.streams.active}
+
+    try:
+        runs = arrive(1, keys=2)
+        check_low_stock(warehouse, day(2))
+        assert arrive(3, keys=4) == runs and len(runs) == 2
+    finally:
+        query.stop()
+    assert not spark.streams.active
+    alerted = rows_of(warehouse.read("alert_history").selectExpr("product_name", "day(alerted_at)"))
+    assert alerted == Counter([("Pen 0", 31), ("Pen 1", 1), ("Pen 2", 2), ("Pen 3", 3)])
 
 
 def test_a_count_waits_for_a_change_stream_that_lags(spark, warehouse_with):

@@ -6,7 +6,8 @@ import pytest
 
 from stockhouse.jobs.user_history import load_user_history, merge_uploads
 from stockhouse.schemas import OPEN_END
-from stockhouse.streaming.profiles import load_increment, poll_uploads
+from stockhouse.streaming.profiles import ProfileLoader, poll_uploads
+from tests.outages import FlakyWarehouse, PowerCutError, until_done
 from tests.support import day, frame, rows_of
 
 STORED = [{"user_id": 1, "start_date": day(2), "end_date": OPEN_END, "is_current": True}]
@@ -52,9 +53,8 @@ def test_a_range_loaded_again_under_another_run_key_changes_nothing(spark, wareh
 def test_the_cursor_skips_and_counts_late_unstamped_and_anonymous_uploads(spark, warehouse_with):
     warehouse = warehouse_with()
     increments = [_uploads(2, 3), _uploads(3, 1, None, 4) + _uploads(8, user=None), _uploads(4)]
-    reports = [
-        load_increment(warehouse, frame(spark, "stg_userprofile", rows), str(n)) for n, rows in enumerate(increments)
-    ]
+    loader = ProfileLoader(warehouse)
+    reports = [loader.load_increment(frame(spark, "stg_userprofile", rows), str(n)) for n, rows in enumerate(increments)]
     assert [report["skipped_rows"] for report in reports] == [0, 4, 1]
     assert reports[-1]["cursor"] == "2024-01-04 07:00:00.000000 +0700"
     assert _stored_periods(warehouse) == _periods((2, 3), (3, 4), (4, None))
@@ -68,3 +68,37 @@ def test_polls_load_consecutive_ranges_and_write_nothing_when_idle(spark, wareho
     assert poll_uploads(warehouse)["new_rows"] == 1
     assert warehouse.table("dim_user_history").version() == 2
     assert _stored_periods(warehouse) == _periods((2, 3), (3, 5), (5, None))
+
+
+def test_a_poll_that_stopped_before_its_commit_is_finished_before_the_next_range(spark, warehouse_with, monkeypatch):
+    def stop(*arguments):
+        raise PowerCutError
+
+    warehouse = warehouse_with(dim_user_history=STORED, stg_userprofile=_uploads(3))
+    with monkeypatch.context() as outage, pytest.raises(Exception, match="PowerCutError"):
+        outage.setattr(ProfileLoader, "commit", stop)
+        poll_uploads(warehouse)
+    assert _stored_periods(warehouse) == _periods((2, None))
+
+    warehouse.table("stg_userprofile").append(frame(spark, "stg_userprofile", _uploads(4)), "more")
+    flaky = FlakyWarehouse(spark, warehouse.location, warehouse.source_dir)
+    until_done(lambda: poll_uploads(flaky))
+    assert _stored_periods(warehouse) == _periods((2, 3), (3, 4), (4, None))
+
+
+def test_polls_take_turns_with_other_jobs_and_close_the_surplus_versions_of_a_damaged_history(spark, warehouse_with):
+    doubled = [STORED[0] | {"user_id": 2, "start_date": day(1)}] * 2
+    warehouse = warehouse_with(dim_user_history=STORED + doubled, stg_userprofile=_uploads(3))
+    history, uploads = warehouse.table("dim_user_history"), warehouse.table("stg_userprofile")
+    poll_uploads(warehouse)
+    history.compact("tidy")
+    uploads.append(frame(spark, "stg_userprofile", _uploads(4, user=2)), "second")
+    report = poll_uploads(warehouse)
+    assert (report["rows_closed"], report["rows_inserted"], history.stored().where("is_current").count()) == (2, 1, 0)
+
+    uploads.append(frame(spark, "stg_userprofile", _uploads(5)), "third")
+    load_user_history(warehouse, day(4).isoformat(), day(5).isoformat())
+    assert history.stored().count() == history.read().count() == 6
+    uploads.append(frame(spark, "stg_userprofile", _uploads(6, user=2)), "fourth")
+    poll_uploads(warehouse)
+    assert _stored_periods(warehouse) == _periods((2, 3), (3, 5), (5, None), (1, 4), (1, 4), (4, 6), (6, None))
