@@ -1,6 +1,9 @@
-"""Notifications: stored once, then handed to a sender at least once."""
+"""Notifications: stored once, then handed to a sender at least once.
+
+A checkpointed file stream over the outbox copies each new message into ``unsent_messages``, where it
+stays until a send succeeds. A drain therefore reads only the new messages and the failed ones.
+"""
 
-import hashlib
 import logging
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -12,8 +15,9 @@ from pyspark.sql import functions as F
 
 from stockhouse.functions.messages import push_payload
 from stockhouse.operators.joins import unseen
-from stockhouse.sources.scratch import materialize_measuring
+from stockhouse.session import expose_package
 from stockhouse.sources.warehouse import Warehouse
+from stockhouse.streaming import runner
 
 SENT, REJECTED, UNREACHABLE = "sent", "rejected", "unreachable"
 ACCEPTED_STATUS = 200
@@ -28,6 +32,8 @@ class Outbox:
 
     def __init__(self, warehouse: Warehouse):
         self.recipient = warehouse.recipient
+        self._warehouse = warehouse
+        self._unsent = warehouse.table("unsent_messages")
         self.messages = warehouse.table("outbox")
         self.receipts = warehouse.table("outbox_receipts")
 
@@ -42,7 +48,7 @@ class Outbox:
             messages = messages.withColumn("message_id", F.concat(F.lit(f"{run_key}#"), serial))
         recipient = F.lit(self.recipient)
         addressed = messages.withColumns({"recipient": recipient, "payload": push_payload(recipient, F.col("body"))})
-        return self.messages.append(addressed, run_key)
+        return self.messages.append(addressed.withColumn("is_fresh", F.lit(True)), run_key)
 
     def post_text(self, body: str, run_key: str) -> dict:
         """``post`` a single message."""
@@ -54,7 +60,11 @@ class Outbox:
 
     def pending(self) -> DataFrame:
         """The ``message_id`` and ``payload`` of the messages that have not been sent."""
-        return self._pending(self.receipts.latest_note("drain") or {})[0]
+        self._drop_sent()
+        self._collect("outbox", self.messages.location)
+        if self.messages.seed:
+            self._collect("outbox_source", self.messages.seed, maxFileAge="9999d")
+        return self._unsent.read().distinct()
 
     def deliver(self, sender: Sender, connections: int = 8) -> dict:
         """Offer every pending message once and store a receipt; report how many were sent and failed.
@@ -77,13 +87,12 @@ class Outbox:
                 batch = batch.append_column("status", pa.array(statuses, pa.int32()))
                 yield batch.append_column("answer", pa.array(answers, pa.string()))
 
-        last = self.receipts.latest_note("drain") or {}
-        pending, files = self._pending(last)
-        pending, found = materialize_measuring(pending, messages=F.count("*"))
-        if not found["messages"]:
+        pending = self.pending()
+        if not pending.inputFiles():
             return {"rows_written": 0, "sent": 0, "failed": 0}
 
-        number, accepted = last.get("number", 0) + 1, F.col("status").eqNullSafe(ACCEPTED_STATUS)
+        expose_package(pending.sparkSession)
+        number, accepted = self._last_drain() + 1, F.col("status").eqNullSafe(ACCEPTED_STATUS)
         answered = pending.repartition(connections, "message_id").mapInArrow(
             send_all, "message_id string, payload string, status int, answer string"
         )
@@ -95,21 +104,38 @@ class Outbox:
             F.when(~accepted, F.col("answer")).alias("reason"),
         )
         counts = {"sent": F.count_if(accepted), "failed": F.count_if(~accepted)}
-        notes = {"drain": {"number": number, "files": files}}
-        report = self.receipts.append(receipts, f"drain/{number}", counts, notes)
+        report = self.receipts.append(receipts, f"drain/{number}", counts, {"drain": {"number": number}})
+        self._drop_sent()
         return {name: report[name] for name in ("rows_written", *counts)}
 
-    def _pending(self, last_drain: dict) -> tuple[DataFrame, str]:
-        """The messages without a receipt for a successful send, and a digest of the names of the queue's files.
+    def _last_drain(self) -> int:
+        return (self.receipts.latest_note("drain") or {}).get("number", 0)
+
+    def _drop_sent(self) -> None:
+        """Take what the last drain sent out of the unsent messages, unless that is done."""
+        if (number := self._last_drain()) and not self._unsent.report(run_key := f"drain/{number}"):
+            self._unsent.rewrite(_without_sent(self._unsent.read(), self.receipts.written(run_key)).distinct(), run_key)
 
-        No rows are read if the last drain saw the same files and sent everything.
+    def _collect(self, name: str, path: str, **options: str) -> None:
+        """Add the messages of the files that are new under a path to the unsent ones.
+
+        Only ``post`` marks messages as fresh. Any others, such as the copies that compacting makes, are compared
+        with the receipts. So is the first increment, which holds everything again if the checkpoint was lost.
         """
-        queued = self.messages.read().select("message_id", "payload")
-        files = hashlib.sha256("\n".join(sorted(queued.inputFiles())).encode()).hexdigest()
-        if files == last_drain.get("files") and not self.receipts.report(f"drain/{last_drain['number']}")["failed"]:
-            return queued.limit(0), files
-        sent = self.receipts.read().where(F.col("outcome") == SENT)
-        return queued.join(sent, "message_id", "left_anti").distinct(), files
+
+        def handle(queued: DataFrame, run_key: str) -> None:
+            if run_key.endswith("/0") or not queued.where(F.isnull("is_fresh")).isEmpty():
+                queued = _without_sent(queued, self.receipts.read())
+            self._unsent.append(queued.drop("is_fresh"), run_key)
+
+        reader = self._warehouse.spark.readStream.schema("message_id string, payload string, is_fresh boolean")
+        # As a pattern, the path may also be missing or be a single file.
+        queue = reader.options(recursiveFileLookup=True, **options).parquet(f"{path[:-1]}[{path[-1]}]")
+        runner.start(self._warehouse, name, queue, handle).awaitTermination()
+
+
+def _without_sent(messages: DataFrame, receipts: DataFrame) -> DataFrame:
+    return messages.join(receipts.where(F.col("outcome") == SENT), "message_id", "left_anti")
 
 
 def log_sender() -> Sender:

@@ -16,7 +16,7 @@ from stockhouse.schemas import OPEN_END
 from stockhouse.sources.outbox import Outbox, webhook_sender
 from stockhouse.sources.warehouse import read_tables
 from tests.outages import FlakyWarehouse, PowerCutError, until_done
-from tests.support import assert_same_table, day, frame, rows_of, stated_result, write_rows
+from tests.support import assert_same_table, day, frame, rows_of, spoil_rows, stated_result, write_rows
 
 NORTH = [(1, "W", "North", day(1), OPEN_END, True)]
 
@@ -156,6 +156,31 @@ def test_failed_sends_stay_pending_and_sent_ones_are_skipped(spark, warehouse_wi
     assert payload == {"to": "ops-desk", "messages": [{"type": "text", "text": awkward_text}]}
 
 
+def _refuse_unlucky(message_id: str, payload: str) -> tuple[int, str]:
+    return (400, "never") if message_id == "unlucky" else (200, "")
+
+
+def test_a_drain_reads_only_new_and_failed_messages(warehouse_with, tmp_path):
+    outbox = Outbox(warehouse_with())
+    for name in ("old", "unlucky"):
+        outbox.post_text("hello", name)
+    outbox.deliver(_refuse_unlucky)
+    for table in ("outbox", "outbox_receipts"):
+        spoil_rows(tmp_path / "warehouse" / table)
+    outbox.post_text("hello", "new")
+    assert outbox.deliver(_refuse_unlucky) == {"rows_written": 2, "sent": 1, "failed": 1}
+
+
+def test_neither_stops_nor_compacting_lose_a_message_or_send_it_again(spark, warehouse_with):
+    warehouse = warehouse_with()
+    outbox, flaky = Outbox(warehouse), Outbox(FlakyWarehouse(spark, warehouse.location))
+    for name in ("first", "second"):
+        outbox.post_text("hello", name)
+        outbox.messages.compact(f"tidy after {name}")
+        until_done(lambda: flaky.deliver(_refuse_unlucky))
+    assert rows_of(outbox.receipts.read(), "message_id", "drain_no") == Counter([("first", 1), ("second", 2)])
+
+
 def test_the_webhook_sender_posts_json_with_its_token_and_keeps_the_answer(monkeypatch):
     refusal = HTTPError("", 429, "", {}, io.BytesIO("ช้าลง".encode()))
     monkeypatch.setattr(urllib.request, "urlopen", opened := Mock(side_effect=refusal))
