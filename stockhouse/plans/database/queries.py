@@ -1,17 +1,24 @@
 """The loads run against the session's database, or without one against a database inside this process."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockhouse.functions.times import moment, parse_utc
-from stockhouse.jobs.database_sync import fetch_new_rows, upsert_deliveries, write_back_user_history
+from stockhouse.jobs.database_loads import HISTORY, STAGING, publish_delivery, upsert_deliveries
+from stockhouse.jobs.database_sync import fetch_new_rows, write_back_user_history
+from stockhouse.jobs.deliveries import HISTORIES, Delivery
 from stockhouse.plans.dates import NEW_YEAR, PROFILES_DUE
 from stockhouse.plans.display import with_end_as_text
+from stockhouse.sources.archive import restored_deliveries
+from stockhouse.sources.csv_files import modification_time
 from stockhouse.sources.database import Database
-from stockhouse.sources.feeds import PRODUCT_FEED
+from stockhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed
+from stockhouse.sources.scratch import scratch_folder
 from stockhouse.sources.warehouse import Warehouse, read_table, read_tables
+from stockhouse.streaming.feed_watch import follow_landing, land_archive
 
 # The profile table is fetched at these times, and once more at the end.
 FETCH_TIMES = (datetime(2024, 1, 12), datetime(2024, 1, 20))
@@ -60,3 +67,48 @@ def database_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     database.append_once(staging, feed.staging, "opening")
     upsert_deliveries(database, feed.staging, feed, records)
     return database.scan(feed.staging, "update_at")
+
+
+def database_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database's inventory staging after a drill: all deliveries land beside a stray file, and a poll fails before each."""
+    database, feed = Database.from_session(spark, or_in_process=True), INVENTORY_FEED
+    warehouse, landing, failed_for = Warehouse.temporary(spark), scratch_folder(spark, "landing"), set()
+    staging, archive = read_tables(spark, data_dir, feed.staging, feed.archive)
+    database.create(staging, feed.staging, feed.keys)
+    database.append_once(staging, feed.staging, "opening")
+
+    def unreliable_look(spark: SparkSession, path: str) -> datetime | None:
+        if path not in failed_for:
+            failed_for.add(path)
+            raise OSError("drill: the store does not answer")
+        return modification_time(spark, path)
+
+    landing.publish_text("README.txt", "Deliveries of stock counts land here.\n")
+    load = partial(publish_delivery, database, warehouse, steps=[STAGING])
+    follow = partial(follow_landing, warehouse, feed, str(landing), load=load, look=unreliable_look)
+    land_archive(archive, landing, follow, per_run=1)
+    return database.scan(feed.staging, "product_id")
+
+
+def database_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database's product and warehouse histories after all deliveries, and after a needless retry of the newest."""
+    database, warehouse = Database.from_session(spark, or_in_process=True), Warehouse.temporary(spark, data_dir)
+    products, warehouses = (_published_history(database, warehouse, feed) for feed in (PRODUCT_FEED, INVENTORY_FEED))
+    attributes, validity = ("name", "category", "brand", "base_price"), ("start_date", "end_date", "is_current")
+    both = products.unionByName(warehouses, allowMissingColumns=True)
+    return with_end_as_text(both.select("dimension", "old_key", "natural_id", *attributes, *validity))
+
+
+def _published_history(database: Database, warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The feed's history as the database holds it in the end. ``old_key`` marks the versions that it began with."""
+    dimension, _ = HISTORIES[feed.name]
+    opening, key = warehouse.read(dimension.table), dimension.surrogate_key
+    database.create(opening, dimension.table, [key])
+    database.append_once(opening, dimension.table, "opening")
+    folders = restored_deliveries(warehouse.read(feed.archive))
+    for folder in folders + folders[-1:]:
+        publish_delivery(database, warehouse, Delivery.at(database.spark, feed, str(folder)), steps=[HISTORY])
+
+    stored = database.scan(dimension.table, key).join(opening.select(key, F.col(key).alias("old_key")), key, "left")
+    named = stored.withColumnsRenamed({dimension.id: "natural_id", dimension.name: "name"})
+    return named.withColumn("dimension", F.lit(dimension.label))

@@ -6,11 +6,12 @@ side by side, and one transaction applies those and records the run in the datab
 
 import hashlib
 import json
+import re
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
-from itertools import pairwise
+from datetime import date, datetime
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -30,17 +31,22 @@ RUNS_TABLE = "stockhouse_runs"
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _STAGING_ATTEMPTS = 5
 
+# The beginning of a text that every database reads as written when it stands in quotes.
+_PLAIN_BEGINNING = re.compile(r"[^\\\x00]{0,200}")
+
 
 @dataclass(frozen=True)
 class Change:
     """Rows for a table. ``match`` maps stored columns to the rows' columns that must equal them.
 
-    Every matching stored row gets the rows' other columns. With ``adds``, a row that matches none is inserted.
+    Every matching stored row gets the rows' other columns, except the ``insert_only`` ones. With ``adds``,
+    a row that matches none is inserted.
     """
 
     rows: DataFrame
     match: Mapping[str, str] = field(default_factory=dict)
     adds: bool = True
+    insert_only: Collection[str] = ()
 
 
 @dataclass(frozen=True)
@@ -81,18 +87,42 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
-    def scan(self, table: str, key: str) -> DataFrame:
-        """All rows, fetched in parallel by ranges of a number or time; the database runs filters."""
-        low, high = self._bounds(table, key, "1 = 1")
-        return self._load_ranges(table, key, low, high, "1 = 1")
+    def scan(self, table: str, key: str, condition: str = "1 = 1") -> DataFrame:
+        """The rows of a table or subquery that meet an SQL condition; the database also runs Spark's filters.
+
+        They are fetched side by side in ranges of ``key``, a number, time or text. The ranges are cut at
+        quantiles, so they hold about equally many rows however the values are spread.
+        """
+        limits = self._range_limits(table, self.quoted(key), condition)
+        # Each range excludes all earlier ones, so every row is in exactly one, whatever the database's collation.
+        ranges = ([*(f"NOT ({earlier})" for earlier in limits[:place]), limit] for place, limit in enumerate(limits))
+        predicates = [" AND ".join([f"({condition})", *parts]) for parts in ranges]
+        properties = {**_DEFAULT_OPTIONS, **self.options}
+        return self.spark.read.jdbc(self.options["url"], table, predicates=predicates, properties=properties)
 
     def scan_after(self, table: str, time: str, after: datetime) -> tuple[DataFrame, datetime] | None:
         """The rows with a later ``time``, and the latest of them, or ``None``. No other row leaves the database."""
-        later = f"{self._quoted(time)} > {_literal(after)}"
-        low, high = self._bounds(table, time, later)
-        if high is None:
-            return None
-        return self._load_ranges(table, time, low, high, f"{later} AND {self._quoted(time)} <= {_literal(high)}"), high
+        later = f"{self.quoted(time)} > {_literal(after)}"
+        (latest,) = self._load(query=f"SELECT MAX({self.quoted(time)}) AS latest FROM {table} WHERE {later}").first()
+        return latest and (self.scan(table, time, f"{later} AND {self.quoted(time)} <= {_literal(latest)}"), latest)
+
+    def highest(self, table: str, key: str, below: int | None = None) -> int:
+        """The greatest value of a whole-number key, of all or of those below a bound, and at least 0."""
+        condition = "1 = 1" if below is None else f"{self.quoted(key)} < {below}"
+        (highest,) = self._load(query=f"SELECT MAX({self.quoted(key)}) AS highest FROM {table} WHERE {condition}").first()
+        return max(int(highest or 0), 0)
+
+    def has(self, table: str) -> bool:
+        """No database answers this in a standard way, so it is tried. Any other error recurs in the next statement."""
+        try:
+            self._load(dbtable=table)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
+    def quoted(self, column: str) -> str:
+        """A column's name as this database's SQL spells it."""
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
 
     def read(self, table: str, key: str, columns: Sequence[str] = ("*",), where: Column | None = None) -> DataFrame:
         """Chosen rows and columns, including the key, of a table that ``append`` has filled.
@@ -105,12 +135,12 @@ class Database:
 
     def create(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
         """Make an empty table for such rows, with an index on the keys, unless there is one."""
-        if self._exists(table):
+        if self.has(table):
             return
         texts = ", ".join(f"{name} {self.text_key_type}" for name, kind in rows.dtypes if name in keys and kind == "string")
         self._insert(rows.limit(0), table, **({"createTableColumnTypes": texts} if texts else {}))
         if keys:
-            self._execute(f"CREATE INDEX keys_{uuid4().hex[:16]} ON {table} ({', '.join(map(self._quoted, keys))})")
+            self._execute(f"CREATE INDEX keys_{uuid4().hex[:16]} ON {table} ({', '.join(map(self.quoted, keys))})")
 
     def append(self, rows: DataFrame, table: str, key: str) -> None:
         """Insert the rows whose ``key`` the table lacks, creating the table if necessary.
@@ -155,7 +185,7 @@ class Database:
 
     def report(self, table: str, run_key: str) -> dict | None:
         """The report of a run that has changed the table, or ``None``."""
-        if not self._exists(RUNS_TABLE):
+        if not self.has(RUNS_TABLE):
             self._execute(f"CREATE TABLE {RUNS_TABLE} (run_id CHAR(64) PRIMARY KEY, report VARCHAR(4000))")
         with closing(self._connect()) as connection:
             query = f"SELECT report FROM {RUNS_TABLE} WHERE run_id = {_run_id(table, run_key)}"
@@ -184,11 +214,12 @@ class Database:
         raise RuntimeError("tasks were repeated in every attempt to stage the rows")
 
     def _statement(self, source: str, target: str, change: Change) -> str:
-        columns = {name: self._quoted(name) for name in change.rows.columns}
+        columns = {name: self.quoted(name) for name in change.rows.columns}
         names, values = ", ".join(columns.values()), ", ".join(f"s.{column}" for column in columns.values())
         if not change.match:
             return f"INSERT INTO {target} ({names}) SELECT {values} FROM {source} s"
-        assigned = ", ".join(f"{column} = s.{column}" for name, column in columns.items() if name not in change.match.values())
+        kept = {*change.match.values(), *change.insert_only}
+        assigned = ", ".join(f"{column} = s.{column}" for name, column in columns.items() if name not in kept)
         update = f"WHEN MATCHED THEN UPDATE SET {assigned}" if assigned else ""
         insert = f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})" if change.adds else ""
         return f"MERGE INTO {target} t USING {source} s ON ({self._matching(change)}) {update} {insert}"
@@ -196,7 +227,7 @@ class Database:
     def _compared(self, change: Change, only_text: bool = False) -> list[tuple[str, str]]:
         kinds = dict(change.rows.dtypes)
         return [
-            (f"t.{self._quoted(stored)}", f"s.{self._quoted(sent)}")
+            (f"t.{self.quoted(stored)}", f"s.{self.quoted(sent)}")
             for stored, sent in change.match.items()
             if not only_text or kinds[sent] == "string"
         ]
@@ -211,30 +242,25 @@ class Database:
             if not self._load(query=pairs).where("a != b").isEmpty():
                 raise ValueError(f"{target} takes different keys for equal; set {SETTINGS_PREFIX}exactText")
 
-    def _bounds(self, table: str, column: str, condition: str) -> tuple:
-        quoted = self._quoted(column)
-        return self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table} WHERE {condition}").first()
-
-    def _load_ranges(self, table: str, column: str, low, high, condition: str) -> DataFrame:
-        quoted, ranges = self._quoted(column), ["1 = 1"]
-        if low != high and self.connections > 1:
-            cuts = [_literal(low + (high - low) * step // self.connections) for step in range(1, self.connections)]
-            ranges = [f"{quoted} < {cuts[0]} OR {quoted} IS NULL", f"{quoted} >= {cuts[-1]}"]
-            ranges += [f"{quoted} >= {start} AND {quoted} < {end}" for start, end in pairwise(cuts)]
-        predicates = [f"{condition} AND ({in_range})" for in_range in ranges]
-        properties = {**_DEFAULT_OPTIONS, **self.options}
-        return self.spark.read.jdbc(self.options["url"], table, predicates=predicates, properties=properties)
-
-    def _quoted(self, column: str) -> str:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
-
-    def _exists(self, table: str) -> bool:
-        """No database answers this in a standard way, so it is tried. Any other error recurs in the next statement."""
-        try:
-            self._load(dbtable=table)
-        except (Py4JJavaError, PySparkException):
-            return False
-        return True
+    def _range_limits(self, table: str, key: str, condition: str) -> list[str]:
+        """Conditions that each take in the next share of the rows. Nulls, and each frequent value, get their own."""
+        counts = f"SELECT COUNT(*) AS all_rows, COUNT({key}) AS keyed_rows FROM {table} WHERE {condition}"
+        rows, keyed = map(int, self._load(query=counts).first())
+        limits = [f"{key} IS NULL"]
+        shares = self.connections - (rows > keyed)
+        if not keyed or shares < 2:
+            return ["1 = 1"]
+
+        places = [keyed * share // shares + 1 for share in range(1, shares)]
+        ordered = f"SELECT {key} AS cut FROM {table} WHERE ({condition}) AND {key} IS NOT NULL ORDER BY {key}"
+        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
+        quantiles = self._load(query=f"SELECT place, cut FROM ({numbered}) numbered WHERE place IN ({str(places)[1:-1]})")
+        for cut, repeats in Counter(cut for _, cut in sorted(quantiles.collect())).items():
+            value = _literal(_PLAIN_BEGINNING.match(cut)[0] if isinstance(cut, str) else cut)
+            limits += [f"{key} < {value}", f"{key} <= {value}"][:repeats]
+        if rows == keyed:
+            limits[:2] = [f"({limits[0]} OR {limits[1]})"]
+        return [*limits, "1 = 1"]
 
     def _load(self, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", **{**_DEFAULT_OPTIONS, **self.options, **options})
@@ -274,7 +300,7 @@ def _without_null_text_keys(rows: DataFrame, keys: Collection[str]) -> list[Data
 
 
 def _literal(value: object) -> str:
-    return "'" + str(value).replace("'", "''") + "'" if isinstance(value, str | datetime) else str(value)
+    return "'" + str(value).replace("'", "''") + "'" if isinstance(value, str | date) else str(value)
 
 
 def _run_id(table: str, run_key: str) -> str:

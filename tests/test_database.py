@@ -7,9 +7,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from stockhouse.jobs.database_sync import fetch_new_rows
+from stockhouse.jobs.database_loads import publish_delivery
+from stockhouse.jobs.database_sync import check_database_stock, fetch_new_rows
+from stockhouse.jobs.deliveries import Delivery
+from stockhouse.schemas import OPEN_END
 from stockhouse.sources.database import RUNS_TABLE, SETTINGS_PREFIX, Change, Database
-from tests.support import day, final_plan, frame, rows_of
+from stockhouse.sources.feeds import INVENTORY_FEED
+from tests.outages import FlakyWarehouse, until_done
+from tests.support import day, deliver, final_plan, frame, rows_of
 
 SCHEMA = "key bigint, name string, seen timestamp_ntz, is_current boolean"
 ROWS = [
@@ -91,6 +96,77 @@ def test_a_fetch_that_finds_nothing_writes_nothing(spark, warehouse_with):
     assert copy.version() == 1
 
 
+SPREADS = {
+    "one outlier": ("bigint", [*range(799), 2**62], [100] * 8),
+    "text": ("string", [f"O'Neil {number} ก\\" for number in range(1000, 1800)], [100] * 8),
+    "times": ("timestamp_ntz", [day(1.01**number) for number in range(800)], [100] * 8),
+    "nulls and a frequent value": ("bigint", [None] * 100 + [200] * 299 + [*range(401)], [100] * 5 + [300]),
+}
+
+
+@pytest.mark.parametrize("spread", SPREADS)
+def test_ranges_are_cut_at_quantiles_and_hold_every_row_once(spark, spread, side_by_side, request):
+    def scan(spread: str) -> Counter:
+        database, (kind, keys, _) = Database.in_process(spark), SPREADS[spread]
+        rows = frame(spark, f"key {kind}", [(key,) for key in keys]).orderBy(F.xxhash64("key"))
+        database.create(rows, "things", ["key"])
+        database.append_once(rows, "things", "run")
+        return rows_of(database.scan("things", "key").withColumn("connection", F.spark_partition_id()))
+
+    scanned, (_, keys, shares) = side_by_side(request, scan), SPREADS[spread]
+    assert Counter(key for key, _ in scanned.elements()) == Counter(keys)
+    assert sorted(Counter(connection for _, connection in scanned.elements()).values()) == shares
+
+
+def test_a_delivery_reaches_staging_and_history_once_and_keeps_the_entry_time(spark, warehouse_with, tmp_path):
+    database, warehouse = Database.in_process(spark), warehouse_with(FlakyWarehouse)
+    stored = {
+        "stg_inventory": ([("P", "W", "North", 5, day(1), None)], INVENTORY_FEED.keys),
+        "dim_warehouses": ([(3, "W", "North", day(0), OPEN_END, True)], ["warehouse_id_pk"]),
+        "fct_inventory_history": ([{"fk_warehouse_id": 7}, {"fk_warehouse_id": 2**62}], []),
+    }
+    for table, (rows, keys) in stored.items():
+        database.create(frame(spark, table, rows), table, keys)
+        database.append_once(frame(spark, table, rows), table, "opening")
+
+    def publish(number: int, *records: tuple) -> tuple:
+        lines = [",".join(map(str, record)) for record in (INVENTORY_FEED.columns, *records)]
+        delivery = Delivery.at(spark, INVENTORY_FEED, deliver(tmp_path / "feed.csv", "\n".join(lines), day(number)))
+        report = until_done(lambda: publish_delivery(database, warehouse, delivery))
+        return tuple(report[name] for name in ("verdict", "rows_sent", "rows_closed", "rows_inserted"))
+
+    records = [("P", 6, day(2)), ("P ", 1, ""), ("P ", 2, day(3)), ("", 9, day(4))]
+    assert publish(5, *((key, "W", "Coast", level, day(1), typed) for key, level, typed in records)) == ("load", 3, 1, 1)
+    assert [publish(4, ("P", "W", "Late")), publish(6, ("P", "W", "Bad", "many"))] == [("stale", 0, 0, 0), ("refuse", 0, 0, 0)]
+    staged = rows_of(database.scan("stg_inventory", "product_id"), "product_id", "stock_level", "update_at")
+    assert staged == Counter([("P", 6, None), ("P ", 2, None), (None, 9, day(4))])
+    versions = rows_of(database.scan("dim_warehouses", "warehouse_id_pk"))
+    assert versions == Counter([(3, "W", "North", day(0), day(5), False), (8, "W", "Coast", day(5), OPEN_END, True)])
+    assert (warehouse.read("database_loads").count(), warehouse.read("outbox").count()) == (3, 2)
+
+
+def test_each_stock_check_sees_the_database_as_it_stands_and_a_retry_adds_nothing(spark, warehouse_with):
+    database, warehouse, fact = Database.in_process(spark), warehouse_with(FlakyWarehouse), "fct_inventory_history"
+    tables = {
+        fact: [(key, 1, level, True, day(1), None) for key, level in ((0, 4), (1, 4), (2, 5), (99, 4))],
+        "dim_products_history": [{"pk_id": key, "product_name": name} for key, name in enumerate(["Pen", "Pen ", "Ink"])],
+        "dim_warehouses": [{"warehouse_id_pk": 1, "warehouse_name": "North"}],
+        "alert_history": [("Pen", "North", 1, day(1))],
+    }
+    for table, rows in tables.items():
+        database.append_once(frame(spark, table, rows), table, "opening")
+
+    def check(number: int) -> int:
+        return until_done(lambda: check_database_stock(database, warehouse, day(number), threshold=5))["alerts"]
+
+    assert check(2) == check(2) == 2
+    database.upsert(frame(spark, fact, [(2, 1, 0, True, day(1), None), (99, 1, 4, False, day(1), day(3))]), fact, ["fk_product_id"])
+    assert check(3) == 1
+    alerted = rows_of(database.scan("alert_history", "alerted_at"), "product_name", "alerted_at")
+    assert alerted == Counter([("Pen", day(1)), ("Pen ", day(2)), (None, day(2)), ("Ink", day(3))])
+    assert warehouse.read("outbox").count() == 3
+
+
 def test_a_session_without_settings_has_no_database(spark):
     with pytest.raises(RuntimeError, match="url"):
         Database.from_session(spark)

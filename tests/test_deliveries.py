@@ -9,6 +9,7 @@ from stockhouse.dimensions import PRODUCT, WAREHOUSE
 from stockhouse.jobs import deliveries
 from stockhouse.jobs.deliveries import catch_up_staging, load_delivery
 from stockhouse.jobs.versioning import changed_warehouses, product_successors
+from stockhouse.plans.database.queries import database_dimension_job
 from stockhouse.plans.loads import queries, steps
 from stockhouse.plans.loads.queries import inventory_feed_stream, product_feed_stream
 from stockhouse.schemas import OPEN_END
@@ -194,15 +195,10 @@ FEED_STREAMS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-@pytest.mark.parametrize("feed", FEED_STREAMS)
-def test_feed_streams_equal_loading_row_by_row(feed, tables, spark, data_root, awkward_dir, side_by_side, request):
-    folders = {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir}
-    result = side_by_side(request, lambda feed, tables: FEED_STREAMS[feed][0](spark, folders[tables]))
-
+def _loaded_row_by_row(feed: str, folder: str) -> list[dict]:
     _, dimension, new_versions = FEED_STREAMS[feed]
-    history = duckdb_over(folders[tables]).sql(f"FROM {dimension.table}").to_arrow_table().to_pylist()
-    scanned = stated_result(f"csv_scan_{feed}", folders[tables]).sort_by("modified_at").to_pylist()
+    history = duckdb_over(folder).sql(f"FROM {dimension.table}").to_arrow_table().to_pylist()
+    scanned = stated_result(f"csv_scan_{feed}", folder).sort_by("modified_at").to_pylist()
     for clock, delivery in groupby(scanned, lambda record: record["modified_at"]):
         records, current = list(delivery), [row for row in history if row["is_current"]]
         added = [] if any(record["problem"] for record in records) else list(new_versions(records, current))
@@ -210,6 +206,25 @@ def test_feed_streams_equal_loading_row_by_row(feed, tables, spark, data_root, a
             if any(version[dimension.id] == row[dimension.id] for version in added):
                 row.update(end_date=clock, is_current=False)
         history += [version | {"start_date": clock, "is_current": True} for version in added]
+    return history
+
+
+def _with_timed_end(result) -> Counter:
+    return rows_of(result.withColumn("end_date", result["end_date"].cast("timestamp_ntz")))
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("feed", FEED_STREAMS)
+def test_feed_streams_equal_loading_row_by_row(feed, tables, spark, data_root, awkward_dir, side_by_side, request):
+    folders = {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir}
+    result = side_by_side(request, lambda feed, tables: FEED_STREAMS[feed][0](spark, folders[tables]))
+    history = _loaded_row_by_row(feed, folders[tables])
+    assert _with_timed_end(result) == Counter(tuple(row[name] for name in result.columns) for row in history)
+
 
-    actual = rows_of(result.withColumn("end_date", result["end_date"].cast("timestamp_ntz")))
-    assert actual == Counter(tuple(row[name] for name in result.columns) for row in history)
+def test_histories_in_a_database_equal_loading_row_by_row(spark, awkward_dir):
+    expected, attributes = Counter(), ("category", "brand", "base_price", "start_date", "end_date", "is_current")
+    for feed, (_, dimension, _) in FEED_STREAMS.items():
+        columns = (dimension.surrogate_key, dimension.id, dimension.name, *attributes)
+        expected.update((dimension.label, *map(row.get, columns)) for row in _loaded_row_by_row(feed, awkward_dir))
+    assert _with_timed_end(database_dimension_job(spark, awkward_dir)) == expected
