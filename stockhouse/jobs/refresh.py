@@ -98,7 +98,7 @@ class Refresh:
     def _actions(self) -> dict[str, Callable[[], object]]:
         return {
             "product_load": lambda: self._load(PRODUCT_FEED, self.product_path),
-            "search_sync": lambda: sync_search_index(self._own, self.clock),
+            "search_sync": lambda: sync_search_index(self._own, self.clock, set_conflicts_aside=True),
             "inventory_load": lambda: self._load(INVENTORY_FEED, self.inventory_path),
             "user_history": lambda: self.profile_range and load_user_history(self._own, *self.profile_range),
             "low_stock": lambda: check_low_stock(self._own, self.clock),

@@ -21,11 +21,14 @@ def with_search_text(versions: DataFrame) -> DataFrame:
     return versions.withColumn("search_text", search_text(F.col("product_name"), F.col("brand"), F.col("category")))
 
 
-def sync_search_index(warehouse: Warehouse, clock: datetime, versions: DataFrame | None = None) -> dict:
+def sync_search_index(
+    warehouse: Warehouse, clock: datetime, versions: DataFrame | None = None, set_conflicts_aside: bool = False
+) -> dict:
     """Upsert the search text of ``versions``, by default the current ones, stamped with ``clock``.
 
-    A product with several of them has no single text. It is left as it is and listed in
-    ``search_conflicts``. Reports ``rows_synced`` and ``conflicts``.
+    A product with several of them has no single text, and is listed in ``search_conflicts``. One such
+    conflict fails the sync, which then changes no text, unless the caller sets those products aside.
+    Reports whether the sync went ``ok``, its ``rows_synced`` and its ``conflicts``.
     """
     run_key = f"search_sync/{clock.isoformat()}"
     index = warehouse.table("product_search_index")
@@ -45,9 +48,12 @@ def sync_search_index(warehouse: Warehouse, clock: datetime, versions: DataFrame
     if found["conflicts"]:
         conflicts = products.where(~single).select("product_id", "versions", moment(clock).alias("synced_at"))
         warehouse.table("search_conflicts").append(conflicts, run_key)
+        if not set_conflicts_aside:
+            log.error("search index not synced: %d products have several versions", found["conflicts"])
+            return found | {"ok": False, "rows_synced": 0}
     merged = replace_by_key(
         index.read(), products.where(single).withColumn("last_updated", moment(clock)), ["product_id"]
     )
-    report = index.rewrite(merged, run_key, counts=action_counts(INSERTED, UPDATED), notes=found)
+    report = index.rewrite(merged, run_key, counts=action_counts(INSERTED, UPDATED), notes=found | {"ok": True})
     log.info("search index synced: %s", report)
     return report

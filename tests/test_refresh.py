@@ -48,7 +48,7 @@ def test_an_unknown_job_is_refused(warehouse_with):
         Refresh(warehouse_with(), day(9)).run(["typo"])
 
 
-def test_search_sync_keeps_spaces_and_reports_conflicts(warehouse_with):
+def test_search_sync_keeps_spaces_and_fails_on_a_conflict_unless_that_is_set_aside(warehouse_with):
     versions = [
         _version(1, "full", category="Office", brand="Acme"),
         _version(2, "no brand", category="Office"),
@@ -58,11 +58,14 @@ def test_search_sync_keeps_spaces_and_reports_conflicts(warehouse_with):
         _version(6, "twice"),
     ]
     warehouse = warehouse_with(dim_products_history=versions)
-    report = sync_search_index(warehouse, day(9))
+    assert sync_search_index(warehouse, day(8)) == {"ok": False, "rows_synced": 0, "conflicts": 1}
+    assert warehouse.table("product_search_index").version() == 0
+
+    report = sync_search_index(warehouse, day(9), set_conflicts_aside=True)
     texts = {row.product_id: row.search_text for row in warehouse.read("product_search_index").collect()}
     assert texts == {"full": "pen acme office", "no brand": "pen  office", "bare": "pen  ", "unnamed": None}
     assert (report["rows_synced"], report["conflicts"]) == (4, 1)
-    assert rows_of(warehouse.read("search_conflicts")) == {("twice", 2, day(9)): 1}
+    assert rows_of(warehouse.read("search_conflicts")) == {("twice", 2, day(8)): 1, ("twice", 2, day(9)): 1}
 
 
 def test_an_empty_listing_expires_nothing(spark, warehouse_with):
