@@ -1,5 +1,7 @@
 """The search table, its indexes and the standing searches."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockhouse.dimensions import PRODUCT
@@ -9,7 +11,8 @@ from stockhouse.operators.intervals import valid_at
 from stockhouse.plans.dates import CLOCK, NEW_YEAR
 from stockhouse.search import keywords, lookalikes, semantic
 from stockhouse.search.texts import build_term_index, product_texts
-from stockhouse.sources.warehouse import Warehouse, read_table
+from stockhouse.search.unanswered import unanswered_wordings
+from stockhouse.sources.warehouse import Warehouse, read_table, read_tables
 
 KEYWORD_SEARCHES = ["kettle", "organic tea", "500 ml", "compact kitchen", "café", "หม้อ", "100%"]
 MISSPELT_SEARCHES = ["ketle", "grocey", "orgnic noodels", "shampo", "kichen clasic", "elite cafe", "กะทะ"]
@@ -20,10 +23,12 @@ MEANING_SEARCHES = [
 
 
 def search_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search table after a sync at New Year and another at the close."""
+    """The search table after syncs at New Year and at the close that set conflicts aside, and a third that does not."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    sync_search_index(warehouse, NEW_YEAR, warehouse.read(PRODUCT.table).where(valid_at(moment(NEW_YEAR))))
-    sync_search_index(warehouse, CLOCK)
+    valid_at_new_year = warehouse.read(PRODUCT.table).where(valid_at(moment(NEW_YEAR)))
+    sync_search_index(warehouse, NEW_YEAR, valid_at_new_year, set_conflicts_aside=True)
+    sync_search_index(warehouse, CLOCK, set_conflicts_aside=True)
+    sync_search_index(warehouse, CLOCK + timedelta(minutes=1))
     return warehouse.read("product_search_index")
 
 
@@ -62,3 +67,9 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products with nearly the same name."""
     return lookalikes.near_duplicates(read_table(spark, data_dir, PRODUCT.table))
+
+
+def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers searched for that no product's text holds, and what they most often opened instead."""
+    searches, products = read_tables(spark, data_dir, "product_searches", PRODUCT.table)
+    return unanswered_wordings(searches, product_texts(products))

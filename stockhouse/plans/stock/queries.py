@@ -4,7 +4,7 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockhouse.analytics import replenishment, stock
+from stockhouse.analytics import replenishment, shoppers, stock
 from stockhouse.dimensions import PRODUCT, WAREHOUSE
 from stockhouse.operators.daily import DailyReadings
 from stockhouse.plans.dates import CLOCK, LAST_DAY, LOG_START, NEW_YEAR
@@ -78,3 +78,8 @@ def current_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's changes and shortages per hour after streaming the log."""
     return STREAMS["stock-activity"].backfill(Warehouse.temporary(spark), data_dir).read("hourly_stock_activity")
+
+
+def demand_during_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shoppers opened each product per day while it was sold out or low in all warehouses together."""
+    return shoppers.demand_by_availability(*read_tables(spark, data_dir, "product_searches", "brz_inventory_cdc"))

@@ -184,6 +184,12 @@ def _run_event(dice: _Dice) -> tuple:
     return f"run-{run:03d}-made-up", job, status, dice.choice(ERRORS), time
 
 
+def _search(dice: _Dice, number: int) -> tuple:
+    words = dice.choices(["KETTLE", "ettl", "tea", "organic", "organics", "5", "หม้", "élite", "elite", "%", "_", "\xa0"], k=dice.randint(1, 3))
+    text = dice.choice([dice.skewed(PRODUCT_NAMES), dice.choice([" ", "\t\n"]).join(words)])
+    return number, dice.time(), text, dice.maybe(dice.pair()[0], missing=0.3)
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     """Write all source tables as ``NAME.parquet``."""
     dice = _Dice(seed)
@@ -206,7 +212,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "fct_inventory_history": many(300, _fact_row, product_keys),
         "alert_history": many(150, _alert),
         "run_events": many(400, _run_event),
-        "product_searches": [(n, day(1), dice.choice(products)[2], dice.choice(products)[1]) for n in range(60)],
+        "product_searches": [_search(dice, number) for number in range(200)],
     }
     for name, rows in tables.items():
         write_rows(folder / f"{name}.parquet", name, rows)

@@ -16,6 +16,7 @@ from stockhouse.operators.jaccard import similar_sets
 from stockhouse.plans.search import queries
 from stockhouse.search import lookalikes, semantic
 from stockhouse.search.texts import build_term_index, product_texts, products_with_term, term_weights
+from stockhouse.search.unanswered import unheld_wordings
 from stockhouse.search.word_vectors import learn_word_vectors
 from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import Warehouse, read_tables
@@ -215,3 +216,17 @@ def test_looking_a_term_up_in_the_stored_index(warehouse_with):
     build_term_index(warehouse, "run")
     (hit,) = products_with_term(warehouse, "red").collect()
     assert (hit.product_id, hit.weight) == ("P0", pytest.approx(2 * math.log(2)))
+
+
+def test_wordings_that_the_first_texts_do_not_answer_meet_all_others(spark):
+    dice = random.Random(11)
+
+    def words(most: int, longest: int) -> str:
+        return " ".join("".join(dice.choices("ab%🔥", k=dice.randint(1, longest))) for _ in range(dice.randint(1, most)))
+
+    texts, wordings = [words(3, 14) for _ in range(150)], {words(3, 8) for _ in range(600)}
+    found = unheld_wordings(
+        frame(spark, "wording string", list(zip(wordings))), frame(spark, "search_text string", list(zip(texts))), first_tries=1
+    )
+    expected = {wording for wording in wordings if not any(all(word in text for word in wording.split()) for text in texts)}
+    assert rows_of(found) == Counter(zip(expected)) and 100 < len(expected) < len(wordings) - 100
