@@ -6,14 +6,15 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockhouse.functions.run_keys import INITIAL_CURSOR
 from stockhouse.functions.times import parse_utc
-from stockhouse.jobs import database_sync, history_upkeep, stock_upkeep
-from stockhouse.jobs.deliveries import load_or_notify, scan_deliveries
+from stockhouse.jobs import database_loads, database_sync, history_upkeep, stock_upkeep
+from stockhouse.jobs.deliveries import Delivery, load_or_notify, scan_deliveries
 from stockhouse.jobs.failures import report_failure
 from stockhouse.jobs.low_stock import check_low_stock, send_shortage_digests
 from stockhouse.jobs.reconciliation import send_digest
@@ -33,8 +34,9 @@ from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming.backfill import INCREMENTS
 from stockhouse.streaming.catalog import STREAMS
 from stockhouse.streaming.count_checks import settle_all
-from stockhouse.streaming.feed_watch import follow_landing, replay_archive, watch_feed
+from stockhouse.streaming.feed_watch import Load, follow_landing, replay_archive, watch_feed
 from stockhouse.streaming.profiles import poll_uploads
+from stockhouse.streaming.runner import keep_running
 
 UPKEEP = {
     "repair-products": history_upkeep.repair_products,
@@ -53,23 +55,40 @@ Job = Callable[[Warehouse, Options], dict | None]
 AddJob = Callable[[str, Job], argparse.ArgumentParser]
 
 _CSV_HELP = "a CSV file, or a folder of them"
+_DATABASE_HELP = "work on the tables of the configured database; the warehouse keeps only reports and messages"
 _EVERY_HELP = "such as '1 minute'; without it, handle what is there and stop"
 
 
+def _loader(warehouse: Warehouse, options: Options) -> Load:
+    if options.in_database:
+        return partial(database_loads.publish_delivery, Database.from_session(warehouse.spark), warehouse)
+    return partial(load_or_notify, warehouse)
+
+
+def _run_stream(warehouse: Warehouse, options: Options, start: Callable[..., StreamingQuery], *arguments, **more) -> None:
+    """Run a stream once, or with an interval until it is stopped or fails for another reason than storage."""
+    start = partial(start, warehouse, *arguments, every=options.every, **more)
+    if options.every:
+        keep_running(warehouse.spark, start)
+    else:
+        start().awaitTermination()
+
+
 def _load(warehouse: Warehouse, options: Options) -> dict:
     """Load one CSV delivery into staging and its history."""
-    report = load_or_notify(warehouse, FEEDS[options.feed], options.path, options.clock)
+    delivery = Delivery.at(warehouse.spark, FEEDS[options.feed], options.path)
+    report = _loader(warehouse, options)(delivery, clock=options.clock)
     return report | {"ok": report["verdict"] == LOAD}
 
 
 def _watch(warehouse: Warehouse, options: Options) -> None:
     """Load a feed file whenever it is overwritten."""
-    watch_feed(warehouse, FEEDS[options.feed], options.path, options.every).awaitTermination()
+    _run_stream(warehouse, options, watch_feed, FEEDS[options.feed], options.path, load=_loader(warehouse, options))
 
 
 def _follow(warehouse: Warehouse, options: Options) -> None:
     """Load each delivery that lands in a folder."""
-    follow_landing(warehouse, FEEDS[options.feed], options.landing, options.every).awaitTermination()
+    _run_stream(warehouse, options, follow_landing, FEEDS[options.feed], options.landing, load=_loader(warehouse, options))
 
 
 def _replay(warehouse: Warehouse, options: Options) -> None:
@@ -89,7 +108,7 @@ def _load_users(warehouse: Warehouse, options: Options) -> dict:
 
 def _sync_search(warehouse: Warehouse, options: Options) -> dict:
     """Bring the search-text table up to date."""
-    return sync_search_index(warehouse, options.clock)
+    return sync_search_index(warehouse, options.clock, set_conflicts_aside=options.set_conflicts_aside)
 
 
 def _embed(warehouse: Warehouse, options: Options) -> dict:
@@ -112,6 +131,9 @@ def _search(warehouse: Warehouse, options: Options) -> dict:
 
 def _check_stock(warehouse: Warehouse, options: Options) -> dict:
     """Queue and record low-stock alerts."""
+    if options.in_database:
+        database = Database.from_session(warehouse.spark)
+        return database_sync.check_database_stock(database, warehouse, options.clock, options.threshold)
     check = send_shortage_digests if options.digest else check_low_stock
     return {"shortages_reported": check(warehouse, options.clock, options.threshold).count()}
 
@@ -132,7 +154,7 @@ def _refresh(warehouse: Warehouse, options: Options) -> dict:
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Follow the Parquet files that land in LANDING/TABLE."""
-    STREAMS[options.name].follow(warehouse, options.landing, options.every, options.max_files).awaitTermination()
+    _run_stream(warehouse, options, STREAMS[options.name].follow, options.landing, max_files=options.max_files)
 
 
 def _backfill(warehouse: Warehouse, options: Options) -> None:
@@ -182,8 +204,7 @@ def _fetch(warehouse: Warehouse, options: Options) -> dict:
     database, table = Database.from_session(warehouse.spark), warehouse.table(options.table)
     if options.cursor:
         return database_sync.fetch_new_rows(database, options.table, table, options.cursor)
-    declared = (F.col(field.name).cast(field.dataType) for field in table.schema)
-    rows = database.scan(options.table, options.split_by).select(*declared)
+    rows = database_sync.as_declared(database.scan(options.table, options.split_by), options.table)
     return table.rewrite(rows, f"fetch/{options.clock.isoformat()}")
 
 
@@ -204,7 +225,7 @@ def _publish_users(warehouse: Warehouse, options: Options) -> dict:
 def _publish_products(warehouse: Warehouse, options: Options) -> dict:
     """Upsert product deliveries into the configured database's staging table."""
     database, records = Database.from_session(warehouse.spark), read_records(warehouse.spark, options.path)
-    report = database_sync.upsert_deliveries(database, PRODUCT_FEED.staging, PRODUCT_FEED, records)
+    report = database_loads.upsert_deliveries(database, PRODUCT_FEED.staging, PRODUCT_FEED, records)
     return report | {"ok": not report["skipped_deliveries"]}
 
 
@@ -228,6 +249,8 @@ def _add_loads(job: AddJob) -> None:
         command.add_argument("feed", choices=FEEDS)
     for command in (load, watch, job("publish-products", _publish_products)):
         command.add_argument("path", help=_CSV_HELP)
+    for command in (load, watch, follow):
+        command.add_argument("--in-database", action="store_true", help=_DATABASE_HELP)
     follow.add_argument("landing", help="a folder in which each delivery has a name of its own")
     for command in (watch, follow):
         command.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
@@ -247,7 +270,8 @@ def _add_loads(job: AddJob) -> None:
 
 
 def _add_searches(job: AddJob) -> None:
-    job("sync-search", _sync_search)
+    sync = job("sync-search", _sync_search)
+    sync.add_argument("--set-conflicts-aside", action="store_true", help="skip products with several current versions")
 
     embed, search = job("embed", _embed), job("search", _search)
     for command in (embed, search):
@@ -260,7 +284,9 @@ def _add_searches(job: AddJob) -> None:
 def _add_checks(job: AddJob) -> None:
     check = job("check-stock", _check_stock)
     check.add_argument("--threshold", type=int, default=LOW_STOCK)
-    check.add_argument("--digest", action="store_true", help="one message per warehouse, not per product")
+    way = check.add_mutually_exclusive_group()
+    way.add_argument("--digest", action="store_true", help="one message per warehouse, not per product")
+    way.add_argument("--in-database", action="store_true", help=_DATABASE_HELP)
 
     job("reconcile", _reconcile)
 
@@ -297,7 +323,7 @@ def _add_exchanges(job: AddJob) -> None:
     for command in (fetch, publish, export):
         command.add_argument("table", choices=TABLES, metavar="TABLE")
     reading, writing = (command.add_mutually_exclusive_group(required=True) for command in (fetch, publish))
-    reading.add_argument("--split-by", help="replace the stored table, dividing the reading by this number or time")
+    reading.add_argument("--split-by", help="replace the stored table, dividing the reading by this column")
     reading.add_argument("--cursor", help="append the rows in which this time is past the last fetch's")
     writing.add_argument("--key", nargs="+", help="upsert by these columns, which identify a row")
     writing.add_argument("--run", help="append the rows of this run key once, such as low_stock/2024-02-01T00:00:00")
