@@ -1,13 +1,20 @@
 """Undoing leetspeak, spaced-out letters and stretched letters with a noisy-channel model.
 
 The source is a character 4-gram model of words, counted over the whole corpus. The channel says
-what each written character may have stood for, and at what cost. A suspicious word becomes a
-lattice of those readings, and Viterbi decoding finds the cheapest path. All costs are in nats.
+what each written character may have stood for, and at what cost. Every span with more than one
+reading becomes a lattice of those, and exact Viterbi decoding finds its cheapest path. Costs are in nats.
+
+Four characters cannot tell a rare spelling from a disguise, so the corpus's common words are a prior
+on top. A common word stays as it is written. So does a span that may well be meant, such as a number
+or a word with a doubled letter, unless its reading brings a common word to light.
 """
 
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +24,22 @@ from pyspark.sql import functions as F
 
 from stockhouse.llm.batches import (
     Batches,
-    binary_slices,
     bounds_of,
-    is_any_of,
-    is_between,
     is_white_space,
     map_batches,
-    raw_bytes,
     sorted_distinct,
     spans_of,
     text_blocks,
 )
 from stockhouse.llm.documents import text_or_empty
+from stockhouse.sources.scratch import materialize_measuring
 
 # The letters that a character may stand for in leetspeak; an asterisk hides a vowel.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il",
 }
-_SPACERS = " .-_*"
-_SPACED_OUT = re.compile(r"(?<![^\W_])[^ ._*-](?:[ ._*-][^ ._*-]){2,}(?![^\W_])")
+_OPENING, _CLOSING = "(*\"'", "!*+|.,:;?)\"'"
 
 _SUBSTITUTION_COST = 1.5
 _SYMBOL_IN_WORD_COST = 6.0
@@ -44,66 +47,95 @@ _SPACER_COST = 0.3
 _LONE_LETTER_COST = 1.5
 _STRETCH_COST = 0.7
 _DOUBLING_COST = 4.0
-# Paths that fall this far behind the best are given up.
-_BEAM = 25.0
 
 # The model's symbols: 0 is a word boundary, then come a to z, and all other letters share the rest.
 _SYMBOLS = 40
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
+# A common word makes up one in a million words or more, so there are a million of them at most.
+_COMMON_SHARE = 1e-6
+_FEWEST_USES = 3
+_SHORTEST_WORD, _LONGEST_WORD = 3, 30
 
-def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """The cost of each symbol after each context, from all texts, with Witten-Bell smoothing.
+# These patterns are matched against a span's shape, in which a letter is "a", a lookalike "1", one that
+# is also punctuation "!", and anything else a space.
+_WORD = re.compile("a+")
+_SPACED_OUT = re.compile("(?<![a1])[a1](?:[ !]+[a1](?![a1])){2,}")
+_GAP = re.compile("[ !]+")
+_SURELY_DISGUISED = re.compile("a1|1a|a!+a|(?<![a1])a(?:[ !]+a(?![a1])){3}")
+
+_REPEAT = re.compile(r"(.)(?=\1)", re.DOTALL)
+_STRETCH = re.compile(r"([^\W\d_])\1\1")
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The cost of each symbol after each context, and the common words."""
+
+    costs: np.ndarray
+    common_words: frozenset[str]
 
-    Tasks count their own texts and Spark sums them. The table has 40**4 cells whatever the corpus.
-    """
+
+class Reading(NamedTuple):
+    """What a place in a span may have stood for. Nothing at all has no symbol."""
+
+    output: str
+    symbol: int | None
+    cost: float
+
+
+def fit_language_model(docs: DataFrame) -> LanguageModel:
+    """Count the character 4-grams and the words of all texts. Tasks count their own, and Spark sums them."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
         for block in text_blocks(batches):
-            np.add.at(counts, _grams(" ".join([*pc.utf8_lower(block["text"]).to_pylist(), ""])), 1)
+            codes = _code_points(" ".join([*pc.utf8_lower(block["text"]).to_pylist(), ""]))
+            symbols = _symbol_table().take(codes, mode="clip")
+            np.add.at(counts, _grams(symbols), 1)
+            spaced = np.where(symbols, codes, ord(" ")).tobytes().decode("utf-32-le")
+            words, uses = pc.ascii_split_whitespace(pa.array([spaced.strip()])).flatten().value_counts().flatten()
+            yield pa.record_batch({"gram": pa.nulls(len(words), pa.int64()), "word": words, "n": uses})
         grams = np.flatnonzero(counts)
-        yield pa.record_batch({"gram": grams, "n": counts[grams]})
+        yield pa.record_batch({"gram": grams, "word": pa.nulls(len(grams), pa.string()), "n": counts[grams]})
 
-    counted = map_batches(docs.select(text_or_empty().alias("text")), count, "gram long, n long")
-    totals = counted.where("gram > 0").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(_SYMBOLS**_ORDER)
-    counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
-
-    chance = np.full(_SYMBOLS, 1 / _SYMBOLS)
-    for order in range(1, _ORDER + 1):
-        seen = counts.reshape(-1, *[_SYMBOLS] * order).sum(axis=0)
-        kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        chance = (seen + kinds * chance) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    costs = -np.log(chance).astype(np.float32).ravel()
-    costs[0] = 0
-    return costs
+    counted = map_batches(docs.select(text_or_empty().alias("text")), count, "gram long, word string, n long")
+    totals, found = materialize_measuring(
+        counted.groupBy("gram", "word").agg(F.sum("n").alias("n")), words=F.sum(F.when(F.col("word") != "", F.col("n")))
+    )
+    is_common = F.col("n") >= max((found["words"] or 0) * _COMMON_SHARE, _FEWEST_USES)
+    words = totals.where(is_common & F.length("word").between(_SHORTEST_WORD, _LONGEST_WORD)).select("word").toArrow()
+    grams = totals.where("gram > 0").select("gram", "n").toArrow()
+    return LanguageModel(_smoothed_costs(grams["gram"].to_numpy(), grams["n"].to_numpy()), frozenset(words["word"].to_pylist()))
 
 
 class Decoder:
-    """Restores texts under the costs of ``fit_character_model``."""
+    """Restores texts under a language model."""
 
-    def __init__(self, costs: np.ndarray):
-        self._costs = memoryview(costs)
-        self._decoded = lru_cache(maxsize=2**16)(self._decode)
+    def __init__(self, model: LanguageModel):
+        self._costs, self._common = memoryview(model.costs), model.common_words
+        self._skeletons = set(_without_repeats(" ".join(self._common)).split())
+        self._restored = lru_cache(maxsize=2**15)(self._restore_span)
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """Non-null texts in lower case, with each suspicious word replaced by its likeliest reading."""
-        data, bounds = raw_bytes(pc.utf8_lower(texts))
-        starts, ends = _suspicious_words(data, bounds)
-        written = data.tobytes()
-        readings = [self._decoded(written[start:end]) for start, end in zip(starts, ends)]
-        between = [written[start:end] for start, end in zip([0, *ends], [*starts, len(written)])]
-        restored = b"".join(part for pair in zip(between, [*readings, b""]) for part in pair)
-        growth = bounds_of([len(reading) for reading in readings] - (ends - starts))
-        moved = bounds + growth[np.searchsorted(ends, bounds, side="right")]
-        return binary_slices(np.frombuffer(restored, np.uint8), moved).view(pa.string())
-
-    def _decode(self, word: bytes) -> bytes:
-        """Viterbi: for each context of the model, keep only the cheapest path, as a chain of its outputs."""
+        """Non-null texts in lower case, with each ambiguous span replaced by its likeliest reading."""
+        lowered = pc.utf8_lower(texts)
+        written, bounds = "".join(lowered.to_pylist()), bounds_of(pc.utf8_length(lowered).to_numpy())
+        starts, ends = ambiguous_spans(_code_points(written), bounds)
+        parts, done, growth = [], 0, np.zeros(len(bounds), np.int64)
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            if (reading := self._restored(written[start:end])) is not None:
+                parts += written[done:start], reading
+                growth[bounds.searchsorted(end)] += len(reading) - (end - start)
+                done = end
+        restored, moved = "".join([*parts, written[done:]]), (bounds + growth.cumsum()).tolist()
+        return pa.array([restored[start:end] for start, end in zip(moved, moved[1:])], pa.string())
+
+    def cheapest_path(self, places: Iterable[list[Reading]]) -> tuple[float, str]:
+        """Viterbi: for each context of the model, keep the cheapest path into it, as a chain of its outputs."""
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for readings in _lattice(word.decode()):
+        for readings in places:
             extended: dict[int, tuple[float, tuple]] = {}
             for context, (cost, chain) in paths.items():
                 for output, symbol, channel_cost in readings:
@@ -113,90 +145,128 @@ class Decoder:
                         after, total = gram % _CONTEXTS if symbol else 0, total + self._costs[gram]
                     if after not in extended or total < extended[after][0]:
                         extended[after] = (total, (output, chain))
-            limit = min(cost for cost, _ in extended.values()) + _BEAM
-            paths = {context: path for context, path in extended.items() if path[0] <= limit}
-        outputs, chain = [], paths[0][1]
+            paths = extended
+        outputs, (cost, chain) = [], paths[0]
         while chain:
             output, chain = chain
             outputs.append(output)
-        return "".join(reversed(outputs)).encode()
-
-
-def _lattice(word: str) -> Iterator[list[tuple[str, int | None, float]]]:
-    """The readings of each character as ``(output, symbol, cost)``, then the closing boundary."""
-    spacers = {at for match in _SPACED_OUT.finditer(word) for at in range(match.start() + 1, match.end(), 2)}
-    first = len(word) - len(word.lstrip("(*"))
-    last = len(word.rstrip("!*+|.,:;?)\"'"))
-    for at, character in enumerate(word):
-        symbol = int(_symbol_table()[min(ord(character), 0xFFFF)])
-        if at in spacers:
-            yield [(character, symbol, _LONE_LETTER_COST), ("", None, _SPACER_COST)]
-            continue
-        letters = LOOKALIKES.get(character, "")
-        readings = [(character, symbol, _SYMBOL_IN_WORD_COST if letters and first <= at < last else 0.0)]
-        readings += [(letter, ord(letter) - ord("a") + 1, _SUBSTITUTION_COST) for letter in letters]
-        if at and character == word[at - 1] and (symbol or letters):
-            is_stretched = character * 3 in word[max(at - 2, 0) : at + 2]
-            readings.append(("", None, _STRETCH_COST if is_stretched else _DOUBLING_COST))
-        yield readings
-    yield [("", 0, 0.0)]
-
-
-def _suspicious_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of words with a lookalike beside a letter or a letter twice in a row, and of spaced-out letters."""
-    margin = 6
-    shifted = bounds + margin * np.arange(1, len(bounds) + 1)
-    data = np.insert(data, np.repeat(bounds, margin), ord("\n"))
-
-    def at(mask: np.ndarray, offset: int) -> np.ndarray:
-        return mask[margin + offset : len(mask) - margin + offset]
-
-    letter, white = is_between(data, "a", "z"), is_white_space(data)
-    never_punctuation = is_between(data, "0", "9") | is_any_of(data, b"$@")
-    lookalike = never_punctuation | is_any_of(data, b"!(*+|")
-    spacer, wordlike = is_any_of(data, _SPACERS.encode()), letter | never_punctuation | (data >= 0x80)
-    single = (letter | lookalike) & ~spacer
-
-    any_letter, doubled = _letters(data)
-    disguised = at(lookalike, 0) & (at(any_letter, -1) | at(any_letter, 1))
-    spaced = at(single, 0) & at(spacer, 1) & at(single, 2) & at(spacer, 3) & at(single, 4)
-    spaced = np.flatnonzero(spaced & ~at(wordlike, -1) & ~at(wordlike, 5)) + margin
-    spaced = spaced[letter[spaced] | letter[spaced + 2] | letter[spaced + 4]]
-    white[spaced + 1] = white[spaced + 3] = False
-
-    starts, ends = spans_of(~white, shifted[:0])
-    signs = np.concatenate([np.flatnonzero(disguised | at(doubled, 0)) + margin, spaced])
-    words = sorted_distinct(np.searchsorted(starts, signs, side="right") - 1)
-    inserted = margin * np.searchsorted(shifted, starts[words], side="right")
-    return starts[words] - inserted, ends[words] - inserted
-
-
-def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which bytes of padded UTF-8 begin or end a letter of any script, and which begin one that comes again at once."""
-    letter = is_between(data, "a", "z")
-    doubled = letter & (data == np.roll(data, -1))
-
-    firsts = np.flatnonzero(is_between(data, "\xc2", "\xef"))
-    lead, second, third = (data[firsts + offset].astype(np.int32) for offset in range(3))
-    has_third, codes = lead >= 0xE0, (lead & 0x1F) << 6 | second & 0x3F
-    codes = np.where(has_third, codes << 6 | third & 0x3F, codes)
-    lasts, is_letter = firsts + 1 + has_third, _symbol_table()[codes] > 0
-    letter[firsts] = letter[lasts] = is_letter
-    doubled[firsts[:-1]] = is_letter[:-1] & (codes[:-1] == codes[1:]) & (lasts[:-1] + 1 == firsts[1:])
-    return letter, doubled
+        return cost, "".join(reversed(outputs))
+
+    def _restore_span(self, span: str) -> str | None:
+        """The span's reading, or ``None`` if the prior leaves it as it is."""
+        core = span.lstrip(_OPENING).rstrip(_CLOSING)
+        if core in self._common:
+            return None
+        is_stretched = _STRETCH.search(span)
+        # Dropping letters that are merely doubled can give a common word only if one has the same skeleton.
+        if core.isalpha() and not is_stretched and LOOKALIKES.keys().isdisjoint(span):
+            if _without_repeats(core) not in self._skeletons:
+                return None
+        _, reading = self.cheapest_path(lattice(span))
+        if reading == span:
+            return None
+        is_believed = is_stretched or _SURELY_DISGUISED.search(_shape(span)) or self._common & (_words(reading) - _words(span))
+        return reading if is_believed else None
+
+
+def lattice(span: str) -> Iterator[list[Reading]]:
+    """The readings of each character, or of each whole gap between spaced-out ones, and then the closing boundary."""
+    shape = _shape(span)
+    gaps = dict(gap.span() for spaced in _SPACED_OUT.finditer(shape) for gap in _GAP.finditer(shape, *spaced.span()))
+    first, last, at = len(span) - len(span.lstrip(_OPENING)), len(span.rstrip(_CLOSING)), 0
+    while at < len(span):
+        written = span[at : gaps.get(at, at + 1)]
+        letters = dict.fromkeys(letter for character in written for letter in LOOKALIKES.get(character, ""))
+        readings = [Reading(letter, ord(letter) - ord("a") + 1, _SUBSTITUTION_COST) for letter in letters]
+        if at in gaps:
+            yield [Reading(written, 0, _LONE_LETTER_COST), Reading("", None, _SPACER_COST), *readings]
+        else:
+            if at and written == span[at - 1] and shape[at] != " ":
+                if written * 3 in span[max(at - 2, 0) : at + 2]:
+                    readings.append(Reading("", None, _STRETCH_COST))
+                # Doubling these two gives another vowel, and so another word.
+                elif written not in "eo":
+                    readings.append(Reading("", None, _DOUBLING_COST))
+            as_written = _SYMBOL_IN_WORD_COST if letters and first <= at < last else 0.0
+            yield [Reading(written, int(_symbol_table()[min(ord(written), 0xFFFF)]), as_written), *readings]
+        at += len(written)
+    yield [Reading("", 0, 0.0)]
+
+
+def ambiguous_spans(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of all spans that can have a second reading, in the code points of texts laid end to end.
+
+    A span lies between white space, except that spaced-out characters stay together.
+    """
+    shape = _shape_table().take(codes, mode="clip")
+    is_letter, is_lookalike = shape == ord("a"), shape == ord("1")
+    is_open = is_lookalike | (shape == ord("!"))
+    is_open[1:] |= is_letter[1:] & (codes[1:] == codes[:-1])
+    is_inside = ~is_white_space(codes)
+
+    starts, ends = spans_of(is_letter | is_lookalike, bounds)
+    is_single = ends - starts == 1
+    triples = np.flatnonzero(is_single[:-2] & is_single[1:-1] & is_single[2:])
+    firsts, lasts = starts[triples], starts[triples + 2]
+    in_one_text = bounds.searchsorted(firsts, "right") == bounds.searchsorted(lasts, "right")
+    for first, last in zip(firsts[in_one_text], lasts[in_one_text]):
+        is_inside[first:last] = is_open[first] = True
+
+    starts, ends = spans_of(is_inside, bounds)
+    chosen = sorted_distinct(starts.searchsorted(np.flatnonzero(is_open), "right") - 1)
+    return starts[chosen], ends[chosen]
+
+
+def _smoothed_costs(grams: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The cost of each symbol after each context, with Witten-Bell smoothing."""
+    counts = np.zeros(_SYMBOLS**_ORDER)
+    counts[grams] = uses
+    chance = np.full(_SYMBOLS, 1 / _SYMBOLS)
+    for order in range(1, _ORDER + 1):
+        seen = counts.reshape(-1, *[_SYMBOLS] * order).sum(axis=0)
+        kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
+        chance = (seen + kinds * chance) / (seen.sum(axis=-1, keepdims=True) + kinds)
+    costs = -np.log(chance).astype(np.float32).ravel()
+    costs[0] = 0
+    return costs
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _without_repeats(word: str) -> str:
+    return _REPEAT.sub("", word)
+
+
+def _shape(span: str) -> str:
+    return _shape_table().take(_code_points(span), mode="clip").tobytes().decode()
+
+
+def _words(span: str) -> set[str]:
+    return {span[slice(*word.span())] for word in _WORD.finditer(_shape(span))}
 
 
 @lru_cache(maxsize=1)
 def _symbol_table() -> np.ndarray:
+    """The symbol of each code point of the basic plane. Marks count as letters."""
     codes = np.arange(0x10000)
-    table = np.where([chr(code).isalpha() for code in codes], 27 + codes % (_SYMBOLS - 27), 0).astype(np.uint8)
+    is_letter = [unicodedata.category(chr(code))[0] in "LM" for code in codes]
+    table = np.where(is_letter, 27 + codes % (_SYMBOLS - 27), 0).astype(np.uint8)
     table[ord("a") : ord("z") + 1] = np.arange(1, 27)
     return table
 
 
-def _grams(text: str) -> np.ndarray:
+@lru_cache(maxsize=1)
+def _shape_table() -> np.ndarray:
+    table = np.where(_symbol_table(), ord("a"), ord(" ")).astype(np.uint8)
+    for character in LOOKALIKES:
+        table[ord(character)] = ord("!" if character in _OPENING + _CLOSING else "1")
+    return table
+
+
+def _grams(symbols: np.ndarray) -> np.ndarray:
     """Each symbol with its context as one number. A context never reaches back across a word boundary."""
-    symbols = _symbol_table().take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
     grams, back = symbols.astype(np.int32), np.ones_like(symbols)
     for distance in range(1, _ORDER):
         back = np.roll(symbols, distance) * (back > 0)

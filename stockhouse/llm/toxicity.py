@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockhouse.llm.batches import Batches, is_between, map_batches, raw_bytes, span_hashes, spans_of, text_blocks
-from stockhouse.llm.deobfuscation import Decoder, fit_character_model
-from stockhouse.llm.documents import text_or_empty, unused_name
+from stockhouse.llm.batches import Batches, is_between, map_batches, map_blocks, raw_bytes, span_hashes, spans_of, text_blocks
+from stockhouse.llm.deobfuscation import Decoder, LanguageModel, fit_language_model
+from stockhouse.llm.documents import KEY, keyed, text_or_empty, unused_name
 from stockhouse.llm.parity_sketch import shingle_sets
+from stockhouse.operators.joins import lookup
 from stockhouse.session import expose_package
 from stockhouse.sources.scratch import materialize, materialize_measuring
 
@@ -30,19 +31,18 @@ _RECURRENCES = ((2, 250), (3, 80), (4, 25))
 _DEGREE = 0b11
 _FAMILY_WORDS = 3
 _FITTING_STEPS = 40
+# A term in which there is no more belief than this has no strength.
+_LEAST_BELIEF = 0.01
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on the classifier. The character model is counted over all documents whatever these are."""
+    """How the classifier is fitted. Only labelled rows are bounded: all terms of those count, and all texts for spelling."""
 
     # Of more labelled documents than this, about this many are drawn by a hash of the id. Their labels are broadcast.
     max_labels: int = 500_000
-    # The terms that are most over-represented in toxic documents are the candidates.
-    max_terms: int = 50_000
-    # Their strengths are fitted on a sample of toxic documents, each reduced to its best candidates.
+    # Of the toxic ones among them, at most this many are the examples in which terms compete for the blame.
     max_examples: int = 20_000
-    max_terms_per_example: int = 256
     # The log odds against any one term being toxic, which its evidence must overcome. Terms that a text
     # keeps using are far fewer, so fewer of them can look toxic by accident.
     scepticism: float = 9.0
@@ -55,9 +55,9 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, term hashes with their strengths, and the score of a text that has none of them."""
+    """The language model, term hashes with their strengths, and the score of a text that has none of them."""
 
-    character_costs: np.ndarray
+    language: LanguageModel
     terms: np.ndarray
     strengths: np.ndarray
     background: float
@@ -66,22 +66,27 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn spelling from all texts, and toxic terms from those that ``labels (doc_id, toxic)`` covers.
 
-    Null labels are ignored, and a document with conflicting labels is toxic. Without any toxic
-    document the model scores everything 0.
+    Null labels are ignored, and a document with conflicting labels is toxic. Repeated rows and copies
+    with one label are no further evidence. Without any toxic document the model scores everything 0.
     """
-    costs = fit_character_model(docs)
-    drawn = _drawn_labels(docs, labels, training.max_labels)
-    labels, counted = materialize_measuring(drawn, all=F.count("*"), toxic=F.count_if("toxic"))
+    language = fit_language_model(docs)
+    drawn = materialize(_drawn_labels(docs, labels, training.max_labels))
+    chosen, counted = materialize_measuring(_one_per_family(_labelled(docs, drawn)), all=F.count("*"), toxic=F.count_if("toxic"))
     if not counted["toxic"]:
-        return ToxicityModel(costs, np.zeros(0, np.int64), np.zeros(0), 0.0)
+        return ToxicityModel(language, np.zeros(0, np.int64), np.zeros(0), 0.0)
 
     base_rate = counted["toxic"] / (counted["all"] + 1)
-    candidates = _candidate_terms(_labelled(docs, labels), costs, base_rate, training)
-    terms = candidates["term"].to_numpy()
-    sample = materialize(labels.where("toxic").orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
-    examples = _examples(_labelled(docs, sample), costs, terms, training)
-    strengths, background = _fit_strengths(examples, candidates, base_rate, training)
-    return ToxicityModel(costs, terms[strengths > 0], strengths[strengths > 0], background)
+    sample = materialize(chosen.where("toxic").orderBy(F.xxhash64(*KEY)).limit(training.max_examples))
+    uses = materialize(_example_terms(_labelled(docs, sample), language))
+    candidates = materialize(_candidate_terms(uses, _term_counts(_labelled(docs, chosen), language), base_rate, training))
+    examples = lookup(uses, candidates.select("term"), ["term"], "left_semi").groupBy("example").agg(F.collect_list("term"))
+
+    terms = candidates.toArrow().sort_by("term")
+    examples = examples.toArrow().sort_by("example").column(1)
+    strengths, unexplained = _fit_strengths(examples, terms, base_rate, training)
+    example_count = min(counted["toxic"], training.max_examples)
+    background = base_rate * (unexplained + example_count - len(examples)) / example_count
+    return ToxicityModel(language, terms["term"].to_numpy()[strengths > 0], strengths[strengths > 0], background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, with_restored_text: bool = False) -> DataFrame:
@@ -94,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_restored_text: bo
 
     @F.arrow_udf("struct<score: double, restored_text: string>")
     def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(shared.value.character_costs)
+        decoder = Decoder(shared.value.language)
         for block in text_blocks(pa.record_batch({"text": texts}) for texts in batches):
             restored = decoder.restore(block["text"])
             shown = restored if with_restored_text else pa.nulls(len(block), pa.string())
@@ -114,10 +119,24 @@ def _drawn_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return merged.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(counted["all"], 1))) < most)
 
 
-def _labelled(docs: DataFrame, drawn_labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``toxic`` of the drawn documents. No text is shuffled."""
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.join(F.broadcast(drawn_labels), "doc_id").drop("doc_id")
+def _labelled(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The drawn rows, of which there is a bounded number, with their documents' ``KEY`` and ``text``. No text is shuffled."""
+    return keyed(docs).join(F.broadcast(drawn), [name for name in KEY if name in drawn.columns])
+
+
+def _one_per_family(labelled: DataFrame) -> DataFrame:
+    """The ``KEY`` of one document per family and ``toxic`` label, with the number of ``rows`` that repeat it.
+
+    A family has one smallest shingle hash, as copies and most near copies do.
+    """
+
+    def families(block: pa.RecordBatch) -> pa.RecordBatch:
+        smallest = np.array([shingles[:1].sum() for shingles in shingle_sets(block["text"], _FAMILY_WORDS)])
+        return block.select([*KEY, "toxic"]).append_column("family", pa.array(smallest.view(np.int64)))
+
+    members = map_blocks(labelled, families, "doc_id long, text_hash long, toxic boolean, family long")
+    counted = members.groupBy(*members.columns).agg(F.count("*").alias("rows"))
+    return counted.groupBy("family", "toxic").agg(F.min(F.struct(*KEY, "rows")).alias("first")).select("first.*", "toxic")
 
 
 def _scores(restored: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -155,69 +174,74 @@ def _known_terms(restored: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.
     return np.divmod(np.sort((rows << 32 | indexes)[indexes >= 0]), 2**32)
 
 
-def _candidate_terms(labelled: DataFrame, costs: np.ndarray, base_rate: float, training: Training) -> pa.Table:
-    """The most telling terms, best first, with the numbers of ``toxic`` and of ``all`` documents that have them."""
-    shared = labelled.sparkSession.sparkContext.broadcast(costs)
+def _term_counts(labelled: DataFrame, language: LanguageModel) -> DataFrame:
+    """Every ``term`` of the labelled documents, with the numbers of ``toxic`` ones and of ``all`` that have it."""
+    shared = labelled.sparkSession.sparkContext.broadcast(language)
 
     def count(batches: Batches) -> Batches:
         decoder = Decoder(shared.value)
         for block in text_blocks(batches):
             rows, terms = _terms(decoder.restore(block["text"]))
             coded, toxic = pa.array(terms).dictionary_encode(), block["toxic"].to_numpy(zero_copy_only=False)[rows]
-            codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-            in_toxic, in_all = np.bincount(codes[toxic], minlength=distinct), np.bincount(codes, minlength=distinct)
+            shares = 1 / block["rows"].to_numpy()[rows]
+            in_toxic, in_all = (np.bincount(coded.indices.to_numpy(), share).astype(float) for share in (shares * toxic, shares))
             yield pa.record_batch({"term": coded.dictionary, "toxic": in_toxic, "all": in_all})
 
-    counts = map_batches(labelled, count, "term long, toxic long, all long")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-    evidence = F.col("toxic") * F.log(F.col("toxic") / F.col("all") / base_rate) - F.col("toxic") + F.col("all") * base_rate
-    telling = totals.where((F.col("toxic") > 1) & (F.col("toxic") > F.col("all") * base_rate))
-    return telling.orderBy(evidence.desc(), "term").limit(training.max_terms).toArrow()
+    counts = map_batches(labelled, count, "term long, toxic double, all double")
+    return counts.groupBy("term").agg(*(F.rint(F.sum(name)).alias(name) for name in ("toxic", "all")))
 
 
-def _examples(toxic: DataFrame, costs: np.ndarray, terms: np.ndarray, training: Training) -> pa.ChunkedArray:
-    """For each sampled toxic document, the indexes of the best candidate terms in it.
+def _example_terms(toxic: DataFrame, language: LanguageModel) -> DataFrame:
+    """Every ``term`` of every ``example``, once."""
+    shared = toxic.sparkSession.sparkContext.broadcast(language)
 
-    Copies are not separate evidence. Texts with the same smallest shingle hash, as most near copies have, count once.
-    """
-    shared = toxic.sparkSession.sparkContext.broadcast((costs, terms))
-
-    def reduce_to_terms(batches: Batches) -> Batches:
-        decoder = Decoder(shared.value[0])
+    def list_terms(batches: Batches) -> Batches:
+        decoder = Decoder(shared.value)
         for block in text_blocks(batches):
-            rows, found = _known_terms(decoder.restore(block["text"]), shared.value[1])
-            lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(block) + 1)), found.astype(np.int32))
-            families = np.array([shingles[:1].sum() for shingles in shingle_sets(block["text"], _FAMILY_WORDS)])
-            yield pa.record_batch({"family": families.view(np.int64), "terms": lists})
+            rows, terms = _terms(decoder.restore(block["text"]))
+            yield pa.record_batch({"example": block["example"].take(rows), "term": terms})
+
+    return map_batches(toxic.select(F.xxhash64(*KEY).alias("example"), "text").distinct(), list_terms, "example long, term long")
 
-    reduced = map_batches(toxic, reduce_to_terms, "family long, terms array<int>")
-    distinct = reduced.groupBy("family").agg(F.min(F.slice("terms", 1, training.max_terms_per_example)).alias("terms"))
-    return distinct.orderBy("family").limit(training.max_examples).toArrow()["terms"]
+
+def _candidate_terms(uses: DataFrame, counts: DataFrame, base_rate: float, training: Training) -> DataFrame:
+    """Each ``term`` with the ``share`` of toxic documents among its own, and the log odds against it as ``loss``.
+
+    A term loses from the clean documents that have it, which need only be counted. It gains most if nothing else
+    explains its examples. One that even then gains too little can get no strength, and only those are left out.
+    """
+    toxic, total, examples = F.col("toxic"), F.col("all"), F.col("count")
+    share = toxic / (total + 1)
+    scepticism = F.when(F.col("term").bitwiseAND(_DEGREE) > 0, training.scepticism_if_recurring).otherwise(training.scepticism)
+    loss = scepticism - (total - toxic) * F.log1p(-share) * examples / toxic
+    most_gain = examples * F.log1p(share * (1 - base_rate) / base_rate)
+    terms = counts.where(toxic > 1).join(uses.groupBy("term").count(), "term")
+    credible = terms.where(most_gain - loss > float(np.log(_LEAST_BELIEF / (1 - _LEAST_BELIEF))))
+    return credible.where(toxic > total * base_rate).select("term", share.alias("share"), loss.alias("loss"))
 
 
 def _fit_strengths(
     examples: pa.ChunkedArray, candidates: pa.Table, base_rate: float, training: Training
 ) -> tuple[np.ndarray, float]:
-    """A term's strength is the share of toxic documents among its own, times the belief that this is no accident.
+    """Each candidate's strength, and how many of the examples, which are lists of terms, remain unexplained.
 
-    The beliefs are found together by mean-field steps. A term gains from the toxic examples that the
-    others leave unexplained, and loses from the clean documents that have it, which need only be counted.
+    A strength is the term's share times the belief that this is no accident. The beliefs are found
+    together by mean-field steps, in which a term gains from the examples that the others leave unexplained.
     """
-    example, term = pc.list_parent_indices(examples).to_numpy(), pc.list_flatten(examples).to_numpy()
-    toxic, total = candidates["toxic"].to_numpy(), candidates["all"].to_numpy()
-    share, belief = toxic / (total + 1), np.zeros(len(toxic))
-    loss = -(total - toxic) * np.log1p(-share) * np.bincount(term, minlength=len(toxic)) / toxic
-    loss += np.where(candidates["term"].to_numpy() & _DEGREE, training.scepticism_if_recurring, training.scepticism)
+    example = pc.list_parent_indices(examples).to_numpy()
+    term = np.searchsorted(candidates["term"].to_numpy(), pc.list_flatten(examples).to_numpy())
+    term = term[np.lexsort([term, example])]
+    share, loss, belief = candidates["share"].to_numpy(), candidates["loss"].to_numpy(), np.zeros(len(candidates))
     for _ in range(_FITTING_STEPS):
         own = np.log1p(-belief * share)[term]
         harmless = np.bincount(example, own, len(examples))
         without = (1 - base_rate) * np.exp(training.rivalry * (harmless[example] - own))
-        gain = np.bincount(term, np.log1p(without * share[term] / (1 - without)), len(toxic))
+        gain = np.bincount(term, np.log1p(without * share[term] / (1 - without)), len(share))
         belief += 0.3 * ((1 + np.tanh((gain - loss) / 2)) / 2 - belief)
-    strengths = np.where(belief > 0.01, belief * share, 0)
+    strengths = np.where(belief > _LEAST_BELIEF, belief * share, 0)
     credible = strengths[term] > 0
     strengths[_shadowed(example[credible], term[credible], share, training.shadowing)] = 0
-    return strengths, base_rate * float(np.exp(harmless).mean())
+    return strengths, float(np.exp(harmless).sum())
 
 
 def _shadowed(example: np.ndarray, term: np.ndarray, reliability: np.ndarray, overlap: float) -> list[int]:

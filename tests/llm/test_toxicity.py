@@ -1,15 +1,18 @@
 """Disguised insults are restored and scored. The insulting and the corrupted texts are made up."""
 
 import random
+from itertools import product
+from math import prod
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from stockhouse.llm import toxicity
-from stockhouse.llm.deobfuscation import Decoder, fit_character_model
+from stockhouse.llm.deobfuscation import Decoder, ambiguous_spans, fit_language_model, lattice
 from stockhouse.llm.queries import toxicity_scores
 from stockhouse.llm.toxicity import THRESHOLD, Training, fit_toxicity, score_toxicity
-from tests.llm.corpus import assert_extras_kept, documents, sample_rows
+from tests.llm.corpus import assert_extras_kept, documents, prose, sample_rows
 from tests.support import final_plan, frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -29,6 +32,10 @@ DISGUISES = {
     "s.t.u.p.i.d": "stupid",
     "l 0 s 3 r": "loser",
     "1d1000t": "idiot",
+    "the i  d  i  o  t will": "the idiot will",
+    "s/t/u/p/i/d": "stupid",
+    "l - o - s - e - r!": "loser!",
+    "looser worthless! little": "looser worthless! little",
     "Good trees, 2024! (see 3.5) é ก 🔥": "good trees, 2024! (see 3.5) é ก 🔥",
     "": "",
 }
@@ -44,19 +51,58 @@ def model(spark):
 
 
 def test_disguises_are_undone_and_plain_text_is_left(model):
-    restored = Decoder(model.character_costs).restore(pa.array(list(DISGUISES)))
+    restored = Decoder(model.language).restore(pa.array(list(DISGUISES)))
     assert dict(zip(DISGUISES, restored.to_pylist())) == DISGUISES
 
 
 def test_a_doubled_letter_or_a_final_lookalike_is_disguise_enough(spark):
     # The misspellings are made up for this test.
-    plain = "stupid idiot fool good will see débile дурак โง่"
+    plain = "ass god stupid idiot fool good will see débile дурак โง่"
     disguises = {"stuupid": "stupid", "iddiot": "idiot", "idio+": "idiot", "foo|": "fool", "foo!": "fool"}
     disguises |= {"déébile": "débile", "дуурак": "дурак", "โโง่": "โง่", plain: plain, "idiot! €100": "idiot! €100"}
-    decoder = Decoder(fit_character_model(documents(spark, [(number, plain) for number in range(100)])))
+    disguises |= {"@$$": "ass", "455": "ass", "д у р а к": "дурак", "4 15 70": "4 15 70", "rapping": "rapping"}
+    decoder = Decoder(fit_language_model(documents(spark, [(number, plain) for number in range(100)])))
     assert dict(zip(disguises, decoder.restore(pa.array(list(disguises))).to_pylist())) == disguises
 
 
+def _noise(dice: random.Random, longest: int) -> str:
+    return "".join(dice.choices("aadiilost01*$! /ก", k=dice.randint(1, longest)))
+
+
+def test_viterbi_finds_the_cheapest_of_all_paths_through_a_lattice(model):
+    def cost(path: tuple) -> float:
+        word, total = [0, 0, 0], sum(reading.cost for reading in path)
+        for symbol in (reading.symbol for reading in path if reading.symbol is not None):
+            total += float(costs[*word[-3:], symbol])
+            word = [*word, symbol] if symbol else [0, 0, 0]
+        return total
+
+    dice, decoder, costs = random.Random(16), Decoder(model.language), model.language.costs.reshape([40] * 4)
+    lattices = [list(lattice(_noise(dice, 9))) for _ in range(400)]
+    for places in (places for places in lattices if prod(map(len, places)) < 1000):
+        paths = [(cost(path), "".join(reading.output for reading in path)) for path in product(*places)]
+        found_cost, found = decoder.cheapest_path(places)
+        assert found_cost == pytest.approx(min(paths)[0]) == min(total for total, text in paths if text == found)
+
+
+def test_no_text_outside_the_decoded_spans_has_a_second_reading():
+    dice = random.Random(17)
+    for text in (" ".join(_noise(dice, 4) for _ in range(6)) for _ in range(500)):
+        starts, ends = ambiguous_spans(np.array(list(map(ord, text)), np.uint32), np.array([0, len(text)]))
+        choices = [sum(len(readings) - 1 for readings in lattice(span)) for span in (text, *map(text.__getitem__, map(slice, starts, ends)))]
+        assert choices[0] == sum(choices[1:])
+
+
+def test_every_term_of_a_long_example_counts_and_a_repeated_row_counts_once(spark):
+    dice = random.Random(18)
+    jargon = prose(dice, 400).split()
+    rows = [(number, " ".join(dice.sample(jargon, 400)) if number < 12 else prose(dice, 20)) for number in range(200)]
+    labels = frame(spark, LABELS, [(number, int(number < 12)) for number in range(200)])
+    model = fit_toxicity(documents(spark, rows + rows[:3] * 5), labels, Training(rivalry=0))
+    scores = [row.score for row in score_toxicity(documents(spark, list(enumerate(jargon))), model).collect()]
+    assert min(scores) > THRESHOLD and model.strengths.max() == pytest.approx(12 / 13, abs=1e-4)
+
+
 def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model):
     long_text = " ".join(HARMLESS * 5000)
     toxic = ["you idiot", "you 1d10t", "you i-d-i-o-t", f"{long_text} 1d10t"]
@@ -84,10 +130,16 @@ def test_hardly_any_training_data_still_gives_scores(spark, rows, labels):
     assert len(scores) == len(rows) and all(0 <= score <= bool(labels) for score in scores)
 
 
-@pytest.mark.parametrize("scale, least_f1", [("sf0.01", 0.85), ("sf0.1", 0.97)])
+# About one in twenty toxic labels of the larger sample is on junk without any toxic word. Cross-validation on its
+# training rows so gives an F-score of 0.972, with a standard error of 0.011 for a set as large as the held-out one.
+# Its bar lies two of those below.
+@pytest.mark.parametrize("scale, least_f1", [("sf0.01", 0.85), ("sf0.1", 0.95)])
 def test_held_out_documents_are_classified_well(spark, data_root, scale, least_f1):
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(data_root / scale, "labels")}
     scored = toxicity_scores(spark, str(data_root / scale)).where("held_out").collect()
     pairs = [(labels[row.doc_id], row.predicted) for row in scored if row.doc_id in labels]
     hits, errors = pairs.count((1, 1)), pairs.count((0, 1)) + pairs.count((1, 0))
     assert 2 * hits / (2 * hits + errors) >= least_f1
+
+    insulting = {row["doc_id"] for row in sample_rows(data_root / scale, "documents") if set(row["text"].split()) & set(INSULTS)}
+    assert all(row.predicted for row in scored if row.doc_id in insulting) or scale != "sf0.1"
