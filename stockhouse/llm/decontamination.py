@@ -4,11 +4,14 @@ Items and documents are cut into windows of tokens, once as written and once as
 joined on the windows' hashes. Matches that line up form an occurrence. It counts if it is verbatim,
 or if it covers enough of the item and fills the item's slots consistently.
 
+Wording that many items share, such as an instruction, gives none of them away. An item is therefore
+searched for and measured by its *own* tokens, and a window without any of those joins nothing.
+
 Nearly all windows of a corpus match nothing. A Bloom filter of fixed size discards them where they
 are made, so the benchmark may have any size and the corpus is never shuffled.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockhouse.llm.batches import map_blocks, window_hashes
+from stockhouse.llm.batches import Batches, map_batches, text_blocks, window_hashes
 from stockhouse.llm.documents import KEY, keyed, without_documents
-from stockhouse.llm.templates import Slot, tokenize
+from stockhouse.llm.templates import Slot, Tokens, as_template, tokenize
 from stockhouse.operators.joins import lookup
 from stockhouse.sources.scratch import materialize, materialize_measuring
 
 _WINDOWS = """
-    doc_id long, text_hash long, n_tokens long, hash long, position long, is_verbatim boolean,
-    fillers array<long>, slots array<byte>
+    doc_id long, text_hash long, tokens_per_word double, hash long, position long, end long, is_verbatim boolean,
+    fillers array<struct<slot: byte, value: long, head: long>>
 """
+_WINDOW = [*KEY, "is_verbatim", "position"]
 # The filter has 2**26 bits (8 MB), and a hash is looked up at these three shifts.
 _FILTER_BITS = 26
 _PROBES = (0, 19, 38)
@@ -33,12 +37,14 @@ _PROBES = (0, 19, 38)
 
 @dataclass(frozen=True)
 class LeakRules:
+    # A shorter item is one window of its own.
     window_tokens: int = 8
-    # A shorter item is one window of its own. Below this length it would match by chance, and is not searched.
-    min_item_tokens: int = 5
-    # A template window needs this many tokens that are not slots.
+    # A template window with fewer tokens, or fewer that are not slots, would match by chance. It is searched verbatim only.
+    min_template_tokens: int = 5
     min_fixed_tokens: int = 3
-    # An occurrence counts with this many verbatim tokens, or with this share of the item and consistent slots.
+    # Wording that more different items than this have is nobody's own, except of an item that has nothing rarer.
+    max_sharing_items: int = 3
+    # An occurrence counts with this many own words verbatim, or with this share of the item and consistent slots.
     min_verbatim_tokens: int = 13
     min_coverage: float = 0.6
 
@@ -51,93 +57,150 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The best occurrence of each ``(item_id, text)`` of the benchmark in each document that has one.
 
-    ``first_token`` is where it begins, ``coverage`` the share of the item's tokens that match, and
+    ``first_token`` is where the match begins, ``coverage`` the share of the item that matches, and
     ``changed_slots`` how many of the item's values were replaced. Slots are consistent if a value is
     replaced in the same way throughout, and different names stay different. Case, punctuation and
-    spacing never matter to verbatim matches.
+    spacing never matter to verbatim matches. The best occurrence has the most coverage, then the most
+    verbatim tokens, and of equal ones it is the first.
 
-    Repeated documents or items give one row. Null and empty texts, and rows without an id on either
-    side, match nothing. Other columns are ignored.
+    Every item with a token is searched, however short. Repeated documents or items give one row. Null and
+    empty texts, and rows without an id on either side, match nothing. Other columns are ignored.
     """
-    matches = _matching_windows(keyed(docs), keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")), rules)
-    occurrences = _occurrences(matches, rules)
-    is_verbatim = F.col("verbatim_tokens") >= F.least(F.lit(rules.min_verbatim_tokens), "item_tokens")
+    wanted = _telling_windows(keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")), rules)
+    occurrences = _occurrences(_matching_windows(keyed(docs), wanted), rules)
+    is_verbatim = F.col("verbatim_tokens") >= rules.min_verbatim_tokens * F.col("tokens_per_word")
     leaks = occurrences.where(is_verbatim | ((F.col("coverage") >= rules.min_coverage) & F.col("is_consistent")))
-    best = F.max(F.struct("coverage", "verbatim_tokens", "changed_slots", "first_token")).alias("best")
-    return leaks.groupBy(*KEY, "item_id").agg(best).select(*KEY, "item_id", "best.*")
-
-
-def _matching_windows(documents: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    all_widths = range(min(rules.min_item_tokens, rules.window_tokens), rules.window_tokens + 1)
-    fixed = F.size(F.filter("slots", lambda slot: slot == Slot.NONE.value))
-    wanted = (
-        map_blocks(items, lambda block: _windows(block, all_widths, lambda hashes: np.arange(len(hashes))), _WINDOWS)
-        .where(F.size("slots") == F.least("n_tokens", F.lit(rules.window_tokens)))
-        .where(F.col("is_verbatim") | (fixed >= rules.min_fixed_tokens))
-        .distinct()
+    earliness = (-F.col("first_token")).alias("earliness")
+    best = F.max(F.struct("coverage", "verbatim_tokens", earliness, "changed_slots", "first_token")).alias("best")
+    return leaks.groupBy(*KEY, "item_id").agg(best).select(*KEY, "item_id", "best.*").drop("earliness")
+
+
+def _telling_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The items' windows that have ``own`` tokens, with each item's numbers of ``own_tokens`` and ``telling_tokens``.
+
+    The latter are all tokens of those windows, so they include the wording around the own ones.
+    """
+
+    def cut(batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            for is_verbatim, tokens in _readings(block):
+                widths = np.minimum(np.diff(tokens.bounds), rules.window_tokens)
+                for width in np.unique(widths[widths > 0]).tolist():
+                    starts = np.flatnonzero(np.repeat(widths == width, np.diff(tokens.bounds)))
+                    yield _windows(block, tokens, is_verbatim, width, window_hashes(tokens.symbols, width), starts)
+
+    fixed = F.size(F.filter("fillers", lambda filler: filler.slot == Slot.NONE.value))
+    is_specific = (fixed >= rules.min_fixed_tokens) & (F.size("fillers") >= rules.min_template_tokens)
+    windows = materialize(map_batches(items.distinct(), cut, _WINDOWS).where(F.col("is_verbatim") | is_specific))
+
+    sharing = windows.where("is_verbatim").groupBy("hash").agg(F.count_distinct("text_hash").alias("sharers"))
+    tokens = lookup(windows.drop("fillers"), sharing, ["hash"]).select(*_WINDOW, "sharers", F.explode(_covered()).alias("token"))
+    commonness, item = F.col("commonness"), Window.partitionBy(*KEY)
+    own = (
+        tokens.repartition(*KEY)
+        .withColumn("commonness", F.max("sharers").over(Window.partitionBy(*KEY, "token")))
+        .withColumn("limit", F.greatest(F.min(commonness).over(item), F.lit(rules.max_sharing_items)))
+        .where(commonness <= F.col("limit"))
     )
-    wanted, measured = materialize_measuring(wanted, widths=F.collect_set(F.size("slots")))
-    widths = sorted(measured["widths"]) or [rules.window_tokens]
+    telling = materialize(windows.join(own.groupBy(*_WINDOW).agg(F.collect_list("token").alias("own")), _WINDOW))
+    sizes = telling.where("is_verbatim").withColumn("token", F.explode(_covered())).groupBy(*KEY).agg(
+        _different(F.when(_is_own(), F.col("token"))).alias("own_tokens"), _different("token").alias("telling_tokens")
+    )
+    return lookup(telling, sizes, KEY)
+
+
+def _matching_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted windows, each with the ``KEY``, ``found_at`` and ``found_fillers`` of every equal one in a document."""
+    wanted, measured = materialize_measuring(wanted, kinds=F.collect_set(F.struct("is_verbatim", F.size("fillers"))))
+    kinds = sorted(map(tuple, measured["kinds"]))
     bits = documents.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
 
-    seen = map_blocks(documents, lambda block: _windows(block, widths, lambda h: _passing(bits.value, h)), _WINDOWS)
-    theirs = {"doc_id": "item_id", "n_tokens": "item_tokens", "position": "item_position", "fillers": "item_fillers"}
-    wanted = wanted.withColumnsRenamed({**theirs, "text_hash": "item_hash"})
-    return lookup(seen.drop("n_tokens", "slots"), wanted, ["hash", "is_verbatim"], "inner")
+    def cut(batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            readings = dict(_readings(block))
+            for is_verbatim, width in kinds:
+                hashes = window_hashes(readings[is_verbatim].symbols, width)
+                yield _windows(block, readings[is_verbatim], is_verbatim, width, hashes, _passing(bits.value, hashes))
+
+    seen = map_batches(documents, cut, _WINDOWS).drop("tokens_per_word", "end")
+    seen = seen.withColumnsRenamed({"position": "found_at", "fillers": "found_fillers"})
+    wanted = wanted.withColumnsRenamed({"doc_id": "item_id", "text_hash": "item_hash"})
+    return lookup(seen, wanted, ["hash", "is_verbatim"], "inner")
 
 
 def _occurrences(matches: DataFrame, rules: LeakRules) -> DataFrame:
     """Group the matches that put the item's start at about the same token, and measure each group."""
     pair = [*KEY, "item_id", "item_hash"]
     by_start = Window.partitionBy(*pair).orderBy("start")
+    fillings = F.zip_with("fillers", "found_fillers", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     grouped = (
-        matches.repartition(*KEY, "item_id")
-        .withColumn("start", F.col("position") - F.col("item_position"))
+        matches.withColumn("fillings", F.filter(fillings, lambda filling: filling.old.slot > Slot.PRONOUN.value))
+        .drop("fillers", "found_fillers")
+        .repartition(*KEY, "item_id")
+        .withColumn("start", F.col("found_at") - F.col("position"))
         .withColumn("is_apart", F.col("start") - F.lag("start").over(by_start) > rules.window_tokens // 2)
         .withColumn("occurrence", F.count_if("is_apart").over(by_start))
-        .select("*", F.posexplode(F.arrays_zip("slots", "item_fillers", "fillers")).alias("step", "token"))
+        .withColumn("token", F.explode(_covered()))
     )
-    place, token = F.col("item_position") + F.col("step"), F.col("token")
-    filling = F.struct(token.slots.alias("slot"), token.item_fillers.alias("old"), token.fillers.alias("new"))
-    measured = grouped.groupBy(*pair, "item_tokens", "occurrence").agg(
-        F.min("position").alias("first_token"),
-        (F.size(F.collect_set(place)) / F.col("item_tokens")).alias("coverage"),
-        F.size(F.collect_set(F.when(F.col("is_verbatim"), place))).cast("long").alias("verbatim_tokens"),
-        F.collect_set(F.when(token.slots > Slot.PRONOUN.value, filling)).alias("fillings"),
+    token, own_token = F.col("token"), F.when(_is_own(), F.col("token"))
+    coverage = F.least(_different(own_token) / F.col("own_tokens"), _different(token) / F.col("telling_tokens"))
+    measured = grouped.groupBy(*pair, "own_tokens", "telling_tokens", "tokens_per_word", "occurrence").agg(
+        F.min("found_at").alias("first_token"),
+        coverage.alias("coverage"),
+        _different(F.when(F.col("is_verbatim"), own_token)).cast("long").alias("verbatim_tokens"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(token == F.col("position"), F.col("fillings"))))).alias("fillings"),
     )
-
-    def all_differ(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
-
-    names = F.filter("fillings", lambda filled: filled.slot == Slot.NAME.value)
+    names = F.filter("fillings", lambda filling: filling.old.slot == Slot.NAME.value)
+    changed = F.filter("fillings", lambda filling: filling.old.head != filling.new.head)
     return measured.withColumns({
-        "is_consistent": all_differ(F.col("fillings.old")) & all_differ(names.new),
-        "changed_slots": F.size(F.filter("fillings", lambda filled: filled.old != filled.new)).cast("long"),
+        "is_consistent": _determines(F.col("fillings"), "old", "new") & _determines(names, "new", "old"),
+        "changed_slots": F.size(F.array_distinct(changed.old.head)).cast("long"),
     })
 
 
-def _windows(block: pa.RecordBatch, widths: Iterable[int], choose: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-    """The windows of a block's texts, verbatim and as templates, whose hashes ``choose`` picks."""
-    tokens, found = tokenize(block["text"]), []
-    for is_verbatim, reading in ((True, tokens.values), (False, tokens.template)):
-        for width in widths:
-            hashes = window_hashes(reading, width)
-            starts = choose(hashes)
-            row = np.searchsorted(tokens.bounds, starts, side="right") - 1
-            within_text = starts + width <= tokens.bounds[row + 1]
-            starts, row = starts[within_text], row[within_text]
-            members, offsets = (starts[:, None] + np.arange(width)).ravel(), width * np.arange(len(starts) + 1)
-            windows = {
-                **{name: block[name].take(row) for name in KEY},
-                "n_tokens": np.diff(tokens.bounds)[row],
-                "hash": hashes[starts].view(np.int64),
-                "position": starts - tokens.bounds[row],
-                "is_verbatim": np.full(len(starts), is_verbatim),
-                "fillers": pa.ListArray.from_arrays(offsets, tokens.values[members].view(np.int64)),
-                "slots": pa.ListArray.from_arrays(offsets, tokens.slots[members]),
-            }
-            found.append(pa.record_batch(windows))
-    return pa.concat_batches(found)
+def _determines(fillings: Column, side: str, other: str) -> Column:
+    """Whether equal values on one side of the fillings always have the same head on the other."""
+    combinations = F.transform(fillings, lambda filling: F.struct(filling[side].value, filling[other].head))
+    return F.size(F.array_distinct(combinations)) == F.size(F.array_distinct(fillings[side].value))
+
+
+def _covered() -> Column:
+    return F.sequence("position", F.col("end") - 1)
+
+
+def _is_own() -> Column:
+    return F.array_contains("own", F.col("token"))
+
+
+def _different(values: Column | str) -> Column:
+    return F.size(F.collect_set(values))
+
+
+def _readings(block: pa.RecordBatch) -> Iterable[tuple[bool, Tokens]]:
+    tokens = tokenize(block["text"])
+    return (True, tokens), (False, as_template(tokens))
+
+
+def _windows(
+    block: pa.RecordBatch, tokens: Tokens, is_verbatim: bool, width: int, hashes: np.ndarray, starts: np.ndarray
+) -> pa.RecordBatch:
+    """Those of the windows at ``starts`` that lie within one text. Positions count the tokens as written."""
+    row = np.searchsorted(tokens.bounds, starts, side="right") - 1
+    within_text = starts + width <= tokens.bounds[row + 1]
+    starts, row = starts[within_text], row[within_text]
+    members, text_start = (starts[:, None] + np.arange(width)).ravel(), tokens.places[tokens.bounds[row]]
+    # A verbatim match has the item's own values, so there is nothing to check in it.
+    slots = tokens.slots[members] * np.int8(not is_verbatim)
+    fillers = {"slot": slots, "value": tokens.values[members].view(np.int64), "head": tokens.heads[members].view(np.int64)}
+    return pa.record_batch({
+        **{name: block[name].take(row) for name in KEY},
+        "tokens_per_word": tokens.per_word[row],
+        "hash": hashes[starts].view(np.int64),
+        "position": tokens.places[starts] - text_start,
+        "end": tokens.places[starts + width] - text_start,
+        "is_verbatim": np.full(len(starts), is_verbatim),
+        "fillers": pa.ListArray.from_arrays(width * np.arange(len(starts) + 1), pa.record_batch(fillers).to_struct_array()),
+    })
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:

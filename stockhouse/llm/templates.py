@@ -1,6 +1,6 @@
 """Reading texts as templates: tokens in which numbers, names, units and pronouns are typed placeholders."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import cache
 
@@ -43,29 +43,42 @@ _GAP, _LETTER, _DIGIT, _SIGN = np.arange(4, dtype=np.uint8)
 _UNIT_SIGNS = [word.encode() for word in SLOT_WORDS[Slot.UNIT].split() if not word.isalpha()]
 # How non-ASCII punctuation and spaces begin in UTF-8, with their lengths: Latin-1, general and CJK.
 _PUNCTUATION = {b"\xc2": 2, b"\xe2\x80": 3, b"\xe3\x80": 3}
+# How the alphabets begin in UTF-8 that are written without spaces: Thai and Lao, Burmese, Khmer.
+_UNSPACED_LETTERS = {"\xe0": b"\xb8\xb9\xba\xbb", "\xe1": b"\x80\x81\x82\x9e\x9f"}
+_LETTERS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts end to end: hashes of their lower-case ``values``, ``slots`` and text ``bounds``."""
+    """The tokens of several texts end to end, which ``bounds`` divides.
 
+    ``values`` are hashes of their lower-case text, and ``symbols`` what a window is matched by. A name's
+    ``head`` is its last word, and any other token's its value. ``places`` are their positions among the
+    tokens as written, and then the end. A token ``is_joined`` if one space or hyphen leads up to it.
+    ``per_word`` says for each text how many of its tokens make a word on average.
+    """
+
+    symbols: np.ndarray
     values: np.ndarray
+    heads: np.ndarray
     slots: np.ndarray
+    is_joined: np.ndarray
+    places: np.ndarray
     bounds: np.ndarray
-
-    @property
-    def template(self) -> np.ndarray:
-        """The values with each slot replaced by its type."""
-        placeholders = mixed(np.arange(len(Slot), dtype=np.uint64))
-        return np.where(self.slots == Slot.NONE, self.values, placeholders[self.slots])
+    per_word: np.ndarray
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """Cut non-null texts into words, numerals, unit signs and single ideographs; punctuation is dropped."""
+    """Cut non-null texts into words, numerals and unit signs, and scripts without spaces into characters.
+
+    Punctuation is dropped.
+    """
     data, text_bounds = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
-    kinds = _byte_kinds(data)
+    kinds, letters = _byte_kinds(data), _unspaced_letters(data)
     is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = (kinds[1:] != kinds[:-1]) | is_between(data[1:], "\xe3", "\xe9")
+    is_cut[1:-1] = kinds[1:] != kinds[:-1]
+    for characters in (letters, np.flatnonzero(is_between(data, "\xe3", "\xe9"))):
+        is_cut[characters] = is_cut[characters + 3] = True
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     present = np.flatnonzero(kinds[cuts[:-1]] != _GAP)
@@ -80,7 +93,43 @@ def tokenize(texts: pa.Array) -> Tokens:
     listed_values, listed_slots = _slot_words()
     listed = pc.index_in(values, listed_values)
     slots[pc.indices_nonzero(listed.is_valid()).to_numpy()] = listed_slots[listed.drop_null().to_numpy()]
-    return Tokens(values, slots, np.searchsorted(starts, text_bounds))
+
+    is_joined = (starts - np.roll(cuts[present + 1], 1) == 1) & is_any_of(data[starts - 1], b" -")
+    bounds = np.searchsorted(starts, text_bounds)
+    lengths = np.maximum(np.diff(bounds), 1)
+    per_word = lengths / (lengths - np.diff(np.searchsorted(letters, text_bounds)) * (1 - 1 / _LETTERS_PER_WORD))
+    return Tokens(values, values, values, slots, is_joined, np.arange(len(values) + 1), bounds, per_word)
+
+
+def as_template(tokens: Tokens) -> Tokens:
+    """The tokens with each slot matched by its type. Joined ones of one type, as in "twenty-five", are one slot."""
+    slots = tokens.slots
+    continues = np.zeros(len(slots) + 1, bool)
+    continues[1:-1] = tokens.is_joined[1:] & (slots[1:] == slots[:-1]) & (slots[1:] > Slot.PRONOUN)
+    continues[tokens.bounds] = False
+    places = np.flatnonzero(~continues)
+
+    slots, lasts = slots[places[:-1]], tokens.values[places[1:] - 1]
+    values, inner = lasts.copy(), np.flatnonzero(continues)
+    np.add.at(values, np.searchsorted(places, inner) - 1, mixed(tokens.values[inner - 1]))
+    placeholders = mixed(np.arange(len(Slot), dtype=np.uint64))
+    return replace(
+        tokens,
+        symbols=np.where(slots == Slot.NONE, values, placeholders[slots]),
+        values=values,
+        heads=np.where(slots == Slot.NAME, lasts, values),
+        slots=slots,
+        is_joined=tokens.is_joined[places[:-1]],
+        places=places,
+        bounds=np.searchsorted(places, tokens.bounds),
+    )
+
+
+def _unspaced_letters(data: np.ndarray) -> np.ndarray:
+    """Where each letter of an alphabet without spaces begins."""
+    leads = np.flatnonzero(is_between(data, min(_UNSPACED_LETTERS), max(_UNSPACED_LETTERS)))
+    matches = [(data[leads] == ord(lead)) & is_any_of(data[leads + 1], seconds) for lead, seconds in _UNSPACED_LETTERS.items()]
+    return leads[np.logical_or.reduce(matches)]
 
 
 def _byte_kinds(data: np.ndarray) -> np.ndarray:

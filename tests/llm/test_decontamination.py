@@ -1,22 +1,25 @@
 """Benchmark items are found verbatim and with other values. The questions are made up."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from stockhouse.llm.decontamination import drop_contaminated, find_leaks
+from stockhouse.llm import decontamination
+from stockhouse.llm.decontamination import LeakRules, drop_contaminated, find_leaks
+from stockhouse.llm.documents import keyed
 from stockhouse.llm.queries import benchmark_leaks
-from stockhouse.llm.templates import Slot, tokenize
+from stockhouse.llm.templates import Slot, as_template, tokenize
 from tests.llm.corpus import assert_extras_kept, documents, prose, sample_rows
-from tests.support import frame
+from tests.support import frame, rows_of
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = "{0} walks {1} {2} to the market and meets {3} there. How many {2} has {4} walked when {5} is back at home?"
 ORIGINAL = QUESTION.format("Alice", 12, "miles", "Bob", "Alice", "she")
 SHORT = "which river flows through the old town"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "the market"), (4, None), (5, ""), (None, ORIGINAL)]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "?!"), (4, None), (5, ""), (None, ORIGINAL)]
 
 
 def test_tokens_get_their_slot_types():
@@ -26,6 +29,12 @@ def test_tokens_get_their_slot_types():
     assert tokens.bounds.tolist() == [0, 11, 11, 12, 13]
 
 
+def test_joined_tokens_of_one_type_are_one_slot():
+    template = as_template(tokenize(pa.array(["Mary Ann has twenty-five", "one, two. Bob", ""])))
+    assert [Slot(slot).name for slot in template.slots] == "NAME NONE NUMBER NUMBER NUMBER NAME".split()
+    assert (template.places.tolist(), template.bounds.tolist()) == ([0, 2, 3, 5, 6, 7, 8], [0, 3, 6, 6])
+
+
 def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     dice = random.Random(13)
     variant = QUESTION.format("Chen", "3.5", "km", "Dara", "Chen", "he")
@@ -58,6 +67,54 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     assert_extras_kept(kept)
 
 
+def test_short_items_and_scripts_without_spaces_are_found_and_the_first_of_equal_occurrences_counts(spark):
+    thai = "แม่ค้ามีมะม่วงสิบสองผลขายไปห้าผลแม่ค้าเหลือมะม่วงกี่ผล"
+    items = [(1, "Who wrote Moby Dick?"), (2, thai), (3, "Photosynthesis"), (4, "谁写了红楼梦")]
+    texts = ["Quiz: who wrote Moby Dick? Yes, who wrote Moby Dick?", f"โจทย์วันนี้{thai}ตอบเจ็ด", "on photosynthesis", "请问谁写了红楼梦ok"]
+    clean = ["Who wrote Great Expectations?", f"{thai[:20]}วางอยู่บนโต๊ะ", "红楼梦"]
+    leaks = find_leaks(documents(spark, list(enumerate(texts + clean, start=1))), frame(spark, BENCHMARK, items))
+    assert rows_of(leaks, "doc_id", "item_id", "first_token") == Counter([(1, 1, 1), (2, 2, 11), (3, 3, 1), (4, 4, 2)])
+
+
+def test_an_instruction_that_many_items_share_is_no_leak_and_joins_nothing(spark):
+    dice = random.Random(19)
+    instruction = prose(dice, 17)
+    items = [(number, f"{instruction} {prose(dice, 2 + number % 20)}") for number in range(150)]
+    items += [(number, f"{instruction} what is {number} plus {number + 1}?") for number in range(150, 160)]
+    benchmark, only_instructed = frame(spark, BENCHMARK, items), [(number, instruction) for number in range(150)]
+    others = [(200, items[0][1]), (201, items[19][1].removeprefix(instruction)), (202, " ".join(items[5][1].split()[:18]))]
+    assert rows_of(find_leaks(documents(spark, only_instructed + others), benchmark), "doc_id", "item_id") == {(200, 0): 1, (201, 19): 1}
+
+    wanted = decontamination._telling_windows(keyed(benchmark.toDF("doc_id", "text")), LeakRules())
+    assert decontamination._matching_windows(keyed(documents(spark, only_instructed)), wanted).isEmpty()
+
+
+def test_randomly_refilled_items_are_found_as_by_matching_every_template_in_every_text(spark):
+    dice = random.Random(20)
+    names, numbers = ["Alice", "Bob", "Mary Ann", "Jean-Luc", "Dara"], ["5", "3.5", "1,200", "twenty-five", "two hundred"]
+    values = {"a": names, "b": names, "n": numbers, "m": numbers, "u": ["km", "miles", "hours"]}
+    templates = [" ".join([*(f"{prose(dice, dice.randint(2, 3))} {{{slot}}}" for slot in dice.sample("aabnnmuu", 8)), "end"]) for _ in range(25)]
+
+    def filled(template: str, **fixed: str) -> str:
+        def value(slot: re.Match) -> str:
+            return fixed[slot[1]] if fixed else dice.choice(values[slot[1]]) if dice.random() < 0.1 else usual[slot[1]]
+
+        usual = {slot: dice.choice(choices) for slot, choices in values.items()}
+        return re.sub(r"\{(.)\}", value, template)
+
+    def matches(template: str, text: str) -> bool:
+        slots = re.findall(r"\{(.)\}", template)
+        found = re.search(re.sub(r"\{.\}", "(.+?)", template), text)
+        fillings = set(zip(slots, found.groups())) if found else set()
+        return len(fillings) == len(values) and dict(fillings)["a"] != dict(fillings)["b"]
+
+    items = [(number, filled(template, a="Eve", b="Tom Lee", n="7", m="thirty-one", u="kg")) for number, template in enumerate(templates)]
+    rows = [(number, f"{prose(dice, 30)} {filled(dice.choice(templates))} {prose(dice, 9)}") for number in range(300)]
+    expected = Counter((doc_id, n) for doc_id, text in rows for n, template in enumerate(templates) if matches(template, text))
+    assert 100 < len(expected) < 250
+    assert rows_of(find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items)), "doc_id", "item_id") == expected
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), ([(1, ORIGINAL)], []), ([(1, "")], [(1, "")])])
 def test_an_empty_side_drops_nothing(spark, rows, items):
     assert drop_contaminated(documents(spark, rows), frame(spark, BENCHMARK, items)).count() == len(rows)
