@@ -7,6 +7,8 @@
    ``tolerance + 1``. Those that do are *neighbours*; common passages rarely come that early.
 4. Neighbourhoods are verified in tiles of bounded size, by Hamming distance and then exactly. A tile
    returns only enough links to join its groups, so a large group of near copies costs linear work.
+5. The chunks of a larger neighbourhood then meet one another as folded sketches only. A text follows
+   its sketch just to the tiles in which the Hamming distance leaves it a possible partner.
 """
 
 from collections.abc import Iterator
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from stockhouse.llm.batches import Batches, binary_slices, map_batches, map_blocks, raw_bytes, run_starts, text_blocks
-from stockhouse.llm.documents import KEY, fetched, keyed, split_by_ids, unused_name
-from stockhouse.llm.parity_sketch import Similarity, Sketches, shingle_sets, spanning_links
+from stockhouse.llm.documents import KEY, fetched, keyed, split_by_ids, text_or_empty, unused_name
+from stockhouse.llm.parity_sketch import Similarity, Sketches, folded, may_link, shingle_sets, spanning_links
 from stockhouse.operators.components import connected_roots
 from stockhouse.operators.joins import lookup
 from stockhouse.session import shuffle_partitions
@@ -73,13 +75,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each group, one with its smallest id, and all rows without an id."""
+    """Keep one row of each group, and all rows without an id.
+
+    It is the one with the smallest id, then the smallest text, and then the smallest other columns as JSON.
+    """
     rows = near_duplicate_groups(docs, similarity).groupBy("doc_id", "component_id").count()
     surplus = materialize(rows.where("doc_id != component_id OR count > 1"))
     affected, others = split_by_ids(docs, surplus)
     copy = unused_name(docs, "copy_id")
     copies = surplus.where("doc_id != component_id").select(F.col("doc_id").alias(copy))
-    return affected.join(copies, F.col("doc_id") == F.col(copy), "left_anti").dropDuplicates(["doc_id"]).union(others)
+    firsts = affected.join(copies, F.col("doc_id") == F.col(copy), "left_anti").select("doc_id", "text", F.struct("*").alias("row"))
+    kept = firsts.groupBy("doc_id").agg(F.min_by("row", F.struct(text_or_empty(), F.to_json("row"))).alias("row"))
+    return kept.select("row.*").union(others)
 
 
 class _SketchedBlock:
@@ -204,7 +211,8 @@ def _verified_roots(
 
     rooted = members.where("chunks > 1").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
-    return connected_roots(roots.toDF("a", "b").union(_links(_cross_tiles(rooted, chunk_shingles), suspects, similarity)))
+    tiled = _with_possible_partners(_cross_tiles(rooted, chunk_shingles), suspects.join(rooted, "sketch", "left_semi"), similarity)
+    return connected_roots(roots.toDF("a", "b").union(_links(materialize(tiled), suspects, similarity)))
 
 
 def _cross_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
@@ -222,6 +230,25 @@ def _cross_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
     return paired.withColumn("tile", F.least(own, "other") * (outer + inner) + F.greatest(own, "other"))
 
 
+def _with_possible_partners(tiled: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those rows of ``(hub, tile, sketch, root)`` that could be linked with another root in their tile."""
+    member = ["hub", "tile", "sketch", "root"]
+
+    def fold(block: pa.RecordBatch) -> pa.RecordBatch:
+        sets, bands = shingle_sets(block["text"], similarity.shingle_words), block["band"].to_numpy()
+        bits = [folded(Sketches([shingles], bands[[row]], similarity).bits()[0]) for row, shingles in enumerate(sets)]
+        return block.select(["sketch", "band", "n_shingles"]).append_column("bits", pa.array(bits, pa.binary()))
+
+    def sift(tile: pa.Table) -> pa.Table:
+        sketches = _unpacked(tile["bits"], np.uint64).reshape(len(tile), -1)
+        return tile.select(member).filter(may_link(sketches, tile["n_shingles"].to_numpy(), tile["root"].to_numpy(), similarity))
+
+    sketches = materialize(map_blocks(suspects, fold, "sketch long, band long, n_shingles long, bits binary"))
+    tiles = lookup(tiled.select(*member), sketches, ["sketch"], "inner")
+    tiles = tiles.repartition(shuffle_partitions(tiles.sparkSession), "hub", "tile")
+    return tiles.groupBy("hub", "tile", "band").applyInArrow(sift, tiles.select(*member).schema)
+
+
 def _dealt(chunks: Column) -> Column:
     return F.pmod(F.xxhash64("sketch"), chunks)
 

@@ -104,6 +104,22 @@ class Sketches:
         return mixed(parity + self._bands.astype(np.uint64)[self.row])
 
 
+def folded(sketch: np.ndarray) -> bytes:
+    """A sketch at a quarter of its size. Its Hamming distances can only shrink, so they remain lower bounds."""
+    return np.bitwise_xor.reduceat(sketch, np.arange(0, len(sketch), 4)).tobytes()
+
+
+def may_link(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Which of the sketches, one per row, are near enough to one of another group that their sets could be linked."""
+    has_partner = np.zeros(len(sizes), bool)
+    for own in range(1, len(sizes)):
+        distances = np.bitwise_count(sketches[:own] ^ sketches[own]).sum(axis=1, dtype=np.int64)
+        possible = similarity.allows(distances, sizes[:own] + sizes[own]) & (groups[:own] != groups[own])
+        has_partner[:own] |= possible
+        has_partner[own] = possible.any()
+    return has_partner
+
+
 def spanning_links(sets: list[np.ndarray], groups: np.ndarray, band: int, similarity: Similarity) -> list[tuple[int, int]]:
     """Pairs of indexes of linked sets that join whatever all links among them would, given known ``groups``.
 

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stockhouse.llm import jaccard_join
 from stockhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from stockhouse.llm.parity_sketch import Similarity, Sketches, shingle_sets, spanning_links
+from stockhouse.llm.parity_sketch import Similarity, Sketches, folded, shingle_sets, spanning_links
 from stockhouse.llm.queries import similar_document_groups
 from tests.llm.corpus import assert_extras_kept, documents, prose, stated
 from tests.support import assert_same_table, rows_of
@@ -71,7 +72,8 @@ def test_the_hamming_distance_never_exceeds_the_symmetric_difference():
     sets = shingle_sets(pa.array([_edited(dice, base, edits) for edits in range(40)]), 5)
     bits = Sketches(sets, np.full(len(sets), 6), similarity).bits()
     for a, b in combinations(range(len(sets)), 2):
-        assert np.bitwise_count(bits[a] ^ bits[b]).sum() <= len(np.setxor1d(sets[a], sets[b]))
+        first, second = (np.frombuffer(folded(bits[row]), np.uint64) for row in (a, b))
+        assert np.bitwise_count(first ^ second).sum() <= np.bitwise_count(bits[a] ^ bits[b]).sum() <= len(np.setxor1d(sets[a], sets[b]))
 
 
 def test_a_group_of_near_copies_gives_one_link_each():
@@ -80,11 +82,28 @@ def test_a_group_of_near_copies_gives_one_link_each():
     assert len(spanning_links(sets, np.arange(500), 8, Similarity())) == 499
 
 
+def test_alike_but_unlinked_texts_cross_the_tiles_as_sketches_only(spark, monkeypatch):
+    dice, similarity, links, texts_sent = random.Random(9), Similarity(4, 85), jaccard_join._links, []
+    passage = prose(dice, 200)
+    rows = [(number, f"{passage} {prose(dice, 23)}") for number in range(300)]
+    rows += [(300 + number, f"{rows[number][1]} more") for number in range(5)]
+
+    def counted_links(tiled, *arguments):
+        texts_sent.append(tiled.count())
+        return links(tiled, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted_links)
+    assert rows_of(near_duplicate_groups(documents(spark, rows), similarity, 5000)) == _brute_force(rows, similarity)
+    to_chunks, to_cross_tiles = texts_sent
+    assert to_cross_tiles < len(rows) / 2 < to_chunks
+
+
 def test_one_row_of_each_group_stays(spark):
     dice = random.Random(8)
     text, other = prose(dice, 60), prose(dice, 60)
     kept = [(1, text), (4, other), (5, None), (6, None), (None, text), (None, text)]
-    result = drop_near_duplicates(documents(spark, [*kept, (2, f"{text} more"), (3, text.upper()), (4, other)])).collect()
+    tied = [(4, other), (4, "zzz is the greater text")]
+    result = drop_near_duplicates(documents(spark, [*kept, (2, f"{text} more"), (3, text.upper()), *tied])).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(kept)
     assert_extras_kept(result)
 
