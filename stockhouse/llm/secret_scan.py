@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockhouse.llm.documents import sparsely_annotated, text_or_empty
-from stockhouse.llm.trigram_index import build_trigram_index, candidates
+from stockhouse.llm.documents import KEY, keyed, sparsely_annotated, text_or_empty
+from stockhouse.llm.trigram_index import build_trigram_index, candidates, indexed_documents
 from stockhouse.llm.trigram_queries import ANY_TEXT, trigram_query
 from stockhouse.sources.scratch import materialize
 
@@ -53,15 +53,18 @@ DEFAULT_RULES = (
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
     """Add ``secrets``: each match as ``(kind, start, end)`` in code points, by start and then in rule order.
 
-    ``index`` is a stored ``build_trigram_index`` of the same documents, for scanning with new rules
-    without indexing again. A rule that needs no particular trigram runs on every text, and so does
-    every rule on a row without an id. A null or empty text has no secrets.
+    ``index`` is a stored ``build_trigram_index``, for scanning with new rules without indexing again.
+    A rule that needs no particular trigram runs on every text. So does every rule on a row without an
+    id, and on a document that was added or changed after indexing. A null or empty text has no secrets.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     unindexed = [number for number, query in queries.items() if query == ANY_TEXT]
+    indexed = {number: query for number, query in queries.items() if number not in unindexed}
     if index is None:
-        index = materialize(build_trigram_index(docs))
-    suspects = materialize(candidates(index, {n: query for n, query in queries.items() if n not in unindexed}))
+        suspects = materialize(candidates(materialize(build_trigram_index(docs)), indexed))
+    else:
+        unknown = keyed(docs).select(*KEY).distinct().join(indexed_documents(index), KEY, "left_anti")
+        suspects = materialize(candidates(index, indexed).union(unknown.withColumn("satisfied", F.lit(list(indexed)))))
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def verified(texts: pa.Array, rule_numbers: pa.Array) -> pa.Array:

@@ -5,16 +5,13 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from stockhouse.sources.arrow_files import ArrowFiles
 from stockhouse.sources.files import SharedPath
 
 _MANIFEST = "manifest.parquet"
 
-# Hadoop's names for stores that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def new_folder(spark: SparkSession, folder: str) -> str:
     """Make an output folder and return its full URI. One that holds anything is refused, never cleared."""
@@ -35,23 +32,21 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{_MANIFEST}")
 
 
+def has_manifest(spark: SparkSession, folder: str) -> bool:
+    path = SharedPath(spark, folder)
+    return path.exists() and path.is_folder() and (path / _MANIFEST).exists()
+
+
 @contextmanager
-def publishing(uri: str) -> Iterator[pa.NativeFile]:
+def publishing(store: ArrowFiles, uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so a lost or repeated task leaves no partial file."""
-    system, path = _locate(uri)
+    system, path = store.locate(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     system.move(draft, path)
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
+def open_file(store: ArrowFiles, uri: str) -> pa.NativeFile:
+    system, path = store.locate(uri)
     return system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

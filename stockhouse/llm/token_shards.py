@@ -29,6 +29,7 @@ from stockhouse.llm.tokens import share_tokenizer, worker_encoder
 from stockhouse.llm.wavelet import BitPlane, WaveletMatrix
 from stockhouse.operators.joins import lookup
 from stockhouse.session import shuffle_partitions
+from stockhouse.sources.arrow_files import ArrowFiles
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import materialize
 
@@ -83,7 +84,7 @@ def write_token_shards(
     a repeated one again, and rows without an id first. A null or empty text is just the end id. Rows
     that share an id are ordered by text. Other columns are ignored, and no rows give no shards.
     """
-    spark = docs.sparkSession
+    spark, store = docs.sparkSession, ArrowFiles.of(docs.sparkSession)
     folder, definition = new_folder(spark, folder), share_tokenizer(spark, tokenizer_path)
 
     def shard_of(rows: pa.RecordBatch) -> Shard:
@@ -99,7 +100,7 @@ def write_token_shards(
             # Ranges are only roughly even; the slack keeps a large one from leaving a tiny second shard.
             for part, shard in enumerate(map(shard_of, text_blocks(rows, shard_bytes * 5 // 4))):
                 name = f"shard-{id_range:05d}-{part:05d}.wavelet.zst"
-                with publishing(f"{folder}/{name}") as file:
+                with publishing(store, f"{folder}/{name}") as file:
                     file.write(shard.to_bytes())
                 entry = {"file": name, "id_range": id_range, "n_docs": len(shard.doc_ids), "n_tokens": len(shard.tokens)}
                 yield pa.RecordBatch.from_pylist([entry])
@@ -177,7 +178,7 @@ class TokenShards:
 
     def _ask(self, questions: DataFrame, answer: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
         """Load each ``file`` that consecutive rows name once, and call ``answer(shard, start, rows)``."""
-        folder = self.folder
+        folder, store = self.folder, ArrowFiles.of(questions.sparkSession)
 
         def work(batches: Batches) -> Batches:
             name, shard = None, None
@@ -185,7 +186,7 @@ class TokenShards:
                 firsts = run_starts(batch["start"].to_numpy()).tolist()
                 for first, end in zip(firsts, [*firsts[1:], len(batch)]):
                     if name != (name := batch["file"][first].as_py()):
-                        with open_file(f"{folder}/{name}") as file:
+                        with open_file(store, f"{folder}/{name}") as file:
                             shard = Shard.from_bytes(file.read())
                     answers = map(pa.record_batch, answer(shard, batch["start"][first].as_py(), batch[first:end]))
                     yield from filter(len, answers)

@@ -59,6 +59,17 @@ def candidates(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
     return found.groupBy(*KEY).agg(F.collect_set("query").alias("satisfied"))
 
 
+def indexed_documents(index: DataFrame) -> DataFrame:
+    """The ``KEY`` of every document that the index was built from."""
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            for directory in batch["postings"].to_pylist():
+                yield pa.record_batch(list(np.frombuffer(directory, "<i8").reshape(len(KEY), -1)), names=KEY)
+
+    return map_batches(index.where(F.col("trigram") == _DIRECTORY).select("postings"), unpack, "doc_id long, text_hash long")
+
+
 def _segment(block: pa.RecordBatch) -> pa.RecordBatch:
     data, bounds = raw_bytes(pc.ascii_lower(block["text"]))
     four_from = np.ndarray(len(data), ">u4", np.concatenate([data, np.zeros(4, np.uint8)]), strides=(1,))

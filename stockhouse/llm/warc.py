@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockhouse.llm.batches import BLOCK_BYTES, Batches, map_batches
 from stockhouse.llm.documents import text_or_empty
-from stockhouse.llm.storage import commit_manifest, new_folder, open_file, publishing
+from stockhouse.llm.storage import commit_manifest, has_manifest, new_folder, open_file, publishing, read_manifest
 from stockhouse.llm.warc_records import DamagedRecord, Record, compose_member, read_records
 from stockhouse.operators.joins import lookup
+from stockhouse.sources.arrow_files import ArrowFiles
 from stockhouse.sources.scratch import materialize
 
 # The revisit profile that ISO 28500 defines for an unchanged payload.
@@ -59,7 +60,7 @@ def write_warc(
     row gives a repeated record, and rows that tie for the smallest id are all responses, as is a row
     without an id. Other columns are ignored, and no rows give no archives.
     """
-    folder = new_folder(pages.sparkSession, folder)
+    folder, store = new_folder(pages.sparkSession, folder), ArrowFiles.of(pages.sparkSession)
     payload = text_or_empty("html").cast("binary")
     identity = F.md5(F.concat_ws("\n", "page_id", "digest", "url"))
     records = pages.select(
@@ -76,7 +77,7 @@ def write_warc(
         members = (_member(row, date, gzip_level) for row in rows)
         for part, first in enumerate(members):
             entry = {"file": f"part-{TaskContext.get().partitionId():05d}-{part:03d}.warc.gz", "records": 0, "bytes": 0}
-            with publishing(f"{folder}/{entry['file']}") as file:
+            with publishing(store, f"{folder}/{entry['file']}") as file:
                 for member in chain([first], members):
                     entry["records"] += 1
                     entry["bytes"] += file.write(member)
@@ -94,12 +95,14 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True, with_payloa
 
     Each file is streamed by one task. Damage fails the job, or without ``strict`` gives a row with a
     ``problem``. ``offset`` and ``stored_bytes`` locate a record's gzip member. Without ``with_payloads``
-    the payloads are still verified and measured, but returned as null.
+    the payloads are still verified and measured, but returned as null. Where ``write_warc`` has left its
+    list of files, a listed one that is missing or has another size is damage too.
     """
+    store = ArrowFiles.of(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(folder)
 
     def rows_of(path: str) -> Iterator[dict]:
-        with open_file(path) as file:
+        with open_file(store, path) as file:
             for record in read_records(file):
                 if record.problem and strict:
                     raise DamagedRecord(f"{path} at byte {record.offset}: {record.problem}")
@@ -115,6 +118,12 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True, with_payloa
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     records = map_batches(listing.select("path"), read, from_arrow_schema(_RECORDS))
+    if has_manifest(spark, folder):
+        lost = _lost_archives(read_manifest(spark, folder), listing)
+        if not strict:
+            records = records.unionByName(lost, allowMissingColumns=True)
+        elif first := lost.first():
+            raise DamagedRecord(f"{folder}/{first.file}: {first.problem}")
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -137,6 +146,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _lost_archives(manifest: DataFrame, listing: DataFrame) -> DataFrame:
+    """The ``file`` and ``problem`` of each listed archive that is not there as it was written."""
+    found = listing.select(F.substring_index("path", "/", -1).alias("file"), F.col("length").alias("bytes"))
+    problem = F.format_string("the listed archive of %d bytes is missing or has another size", "bytes")
+    return manifest.join(found, ["file", "bytes"], "left_anti").select("file", problem.alias("problem"))
+
+
 def _revisits(records: DataFrame) -> DataFrame:
     """The ``original`` of each record that repeats one. Only digests are grouped, never payloads."""
     digests = materialize(records.dropna(subset="page_id").drop("payload"))

@@ -1,6 +1,7 @@
 """Wavelet matrices answer like plain arrays, and shards read back what was written."""
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,11 +10,12 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from stockhouse.llm.queries import SHARD_TOKENIZER
+from stockhouse.llm.queries import SHARD_TOKENIZER, stored_token_ids
 from stockhouse.llm.token_shards import Shard, TokenShards, write_token_shards
 from stockhouse.llm.tokens import TOKEN_ID, tokenizer_file
 from stockhouse.llm.wavelet import WaveletMatrix
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, sample_rows
+from tests.outages import losing_executors
 from tests.support import frame, rows_of
 
 
@@ -66,3 +68,14 @@ def test_no_documents_give_no_shards_and_a_used_folder_is_refused(spark, tmp_pat
     assert write_token_shards(*arguments).documents().collect() == []
     with pytest.raises(FileExistsError):
         write_token_shards(*arguments)
+
+
+def test_the_sample_documents_are_stored_in_order_while_executors_are_lost(spark, data_root):
+    folder, tokenizer = data_root / "sf0.001", Tokenizer.from_file(tokenizer_file(SHARD_TOKENIZER))
+    expected, start = Counter(), 0
+    for row in sorted(sample_rows(folder, "documents"), key=lambda row: row["doc_id"]):
+        ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 0], "<u4")
+        expected[row["doc_id"], start, len(ids), zlib.crc32(ids)] += 1
+        start += len(ids)
+    with losing_executors(spark):
+        assert rows_of(stored_token_ids(spark, str(folder))) == expected

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,8 +13,9 @@ from pyspark.errors import PythonException
 
 from stockhouse.llm.queries import CAPTURED_AT, archived_pages
 from stockhouse.llm.warc import read_warc, resolve_revisits, write_warc
-from stockhouse.llm.warc_records import compose_member, read_records
+from stockhouse.llm.warc_records import DamagedRecord, compose_member, read_records
 from tests.llm.corpus import prose, stated
+from tests.outages import losing_executors
 from tests.support import assert_same_table, frame, rows_of
 
 PAGES = "page_id bigint, url string, html string, digest string"
@@ -91,6 +93,27 @@ def test_a_damaged_archive_fails_the_job_unless_damage_is_accepted(spark, tmp_pa
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_archives_written_while_executors_are_lost_hold_what_a_plain_reader_expects(spark, tmp_path):
+    dice = random.Random(2)
+    payloads = [prose(dice, dice.randint(1, 30)) for _ in range(60)]
+    pages = [(page_id, "http://made.up", dice.choice(payloads), None) for page_id in dice.sample(range(900), 400)]
+    with losing_executors(spark):
+        files = write_warc(frame(spark, PAGES, pages).repartition(3, "html"), str(tmp_path), CAPTURED_AT).collect()
+        records = rows_of(resolve_revisits(read_warc(spark, str(tmp_path))), "page_id", "payload", "refers_to")
+
+    first = {html: page_id for page_id, _, html, _ in sorted(pages, reverse=True) if len(html) >= 100}
+    expected = [(page_id, html.encode(), first[html] if first.get(html, page_id) != page_id else None) for page_id, _, html, _ in pages]
+    assert records == Counter(expected)
+    unzipped = b"".join(gzip.decompress((tmp_path / file.file).read_bytes()) for file in files)
+    stored = re.findall(rb"Page-ID: (\d+)\r\n.*?HTTP/1.1 200 OK.*?\r\n\r\n(.*?)\r\n\r\n", unzipped, re.DOTALL)
+    assert Counter(stored) == Counter((b"%d" % page_id, html if source is None else b"") for page_id, html, source in expected)
+
+    (tmp_path / files[0].file).unlink()
+    with pytest.raises(DamagedRecord, match="missing"):
+        read_warc(spark, str(tmp_path))
+    assert rows_of(read_warc(spark, str(tmp_path), strict=False).dropna(subset="problem"), "file") == {(files[0].file,): 1}
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), str(tmp_path), CAPTURED_AT)
     assert resolve_revisits(read_warc(spark, str(tmp_path))).collect() == []
