@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return rows with the columns that they were given. Null and
 empty texts, and rows without an id, pass every filter but the first, which judges any row by its text.
+Every stage reads texts of any length whole, and returns no rows for an empty table.
 
 Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
 """
@@ -14,46 +15,71 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockhouse.llm.decontamination import drop_contaminated
+from stockhouse.llm.decontamination import LeakRules, drop_contaminated
+from stockhouse.llm.documents import words_of
 from stockhouse.llm.jaccard_join import drop_near_duplicates
 from stockhouse.llm.line_dedup import drop_repeated_lines
 from stockhouse.llm.packing import pack_documents, sequence_pieces
+from stockhouse.llm.parity_sketch import Similarity
 from stockhouse.llm.queries import PACKING_TOKENIZER, read_table, training_labels
 from stockhouse.llm.tokens import tokenizer_file
-from stockhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from stockhouse.llm.toxicity import THRESHOLD, Training, fit_toxicity, score_toxicity
 from stockhouse.session import build_session
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import scratch_folder, scratch_scope
 
+# A document that is left with less than this share of its words was mostly a copy.
+MIN_SHARE_LEFT = 0.5
+
+_INPUTS = "inputs.json"
+
+
+class ChangedInputsError(RuntimeError):
+    """The output folder holds results of other tables or settings."""
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic once their words are restored."""
+    """Drop the documents that score as toxic once their words are restored.
+
+    A score equal to the threshold is toxic. Repeated rows share their verdict, and count once in training.
+    """
     scored = score_toxicity(_wrapped(docs), fit_toxicity(docs, training_labels(spark, sf_dir)))
     return scored.where(F.col("score") < THRESHOLD).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents that this leaves blank."""
-    shortened = drop_repeated_lines(_wrapped(docs, "text"))
+    """Delete later copies of repeated runs of lines, and the documents that lose over half of their words by it.
+
+    Those are near copies, and what is left of them no longer resembles the original enough for the next stage.
+    The first copy is the one with the smallest id, and then the earliest line. Repeated rows are one document.
+    """
+    shortened = drop_repeated_lines(_wrapped(docs, "text").withColumn("original", F.col("text")))
     untouched = F.array_size("removed_runs") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
-    kept = shortened.where(untouched | F.col("text").rlike(r"\S"))
+    words_left, words = (F.array_size(words_of(F.col(name))) for name in ("text", "original"))
+    kept = shortened.where(untouched | (words_left >= MIN_SHARE_LEFT * words))
     return kept.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles agree to 80 percent."""
+    """Keep the first document of each group whose five-word shingles agree to 80 percent.
+
+    Of rows that share an id, repeated ones included, only the one with the smallest text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with all rows that repeat them. Which item fits best is immaterial."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 ids: one row per piece of a document, with its ids and its place."""
+    """Pack the documents into sequences of 2048 ids: one row per piece of a document, with its ids and its place.
+
+    Documents follow in the order of their ids and then their texts, and a repeated row is packed again.
+    """
     return sequence_pieces(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
@@ -75,9 +101,11 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Write each stage's result to ``output/STAGE`` as Parquet, where the next one reads it, and return the last.
 
     A result gets that name only once it is complete, so a repeated call goes on after the last finished
-    stage. A stage's intermediate tables are discarded before the next one starts.
+    stage, provided that the tables and settings are the same. A stage's intermediate tables are discarded
+    before the next one starts.
     """
     folder, docs = SharedPath(spark, output), read_table(spark, sf_dir, "documents")
+    _claim(folder, json.dumps(_inputs(spark, sf_dir), indent=2))
     for name, stage in STAGES:
         if not (folder / name).exists():
             draft = folder / f"unfinished-{name}-{uuid4().hex}"
@@ -99,6 +127,23 @@ def main(arguments: list[str] | None = None, spark: SparkSession | None = None)
     print(json.dumps({name: spark.read.parquet(f"{options.output}/{name}").count() for name, _ in STAGES}))
 
 
+def _inputs(spark: SparkSession, sf_dir: str) -> dict:
+    """What decides the results: the settings, and a digest of the paths, sizes and times of the tables' files."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    settings = [Training(), THRESHOLD, MIN_SHARE_LEFT, Similarity(), LeakRules(), PACKING_TOKENIZER]
+    return {"files": count, "digest": digest, "stages": [name for name, _ in STAGES], "settings": list(map(repr, settings))}
+
+
+def _claim(folder: SharedPath, inputs: str) -> None:
+    """Record the inputs in a new output folder, and refuse one whose results came from others."""
+    if not folder.names():
+        folder.publish_text(_INPUTS, inputs)
+    if not (folder / _INPUTS).exists() or (folder / _INPUTS).read_text() != inputs:
+        raise ChangedInputsError(f"{folder} was filled from other tables or settings; choose a new folder")
+
+
 def _wrapped(docs: DataFrame, *left_out: str) -> DataFrame:
     """The id and text, with the row itself in a struct where no result column can replace one of its own."""
     row = F.struct("*").dropFields(*left_out) if left_out else F.struct("*")
