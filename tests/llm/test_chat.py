@@ -1,12 +1,15 @@
 """Every reply becomes one example. All conversations here are made up."""
 
 import random
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockhouse.llm.chat import ChatTemplate, audit_examples, prefix_target_examples, trainable_text
-from tests.support import final_plan, frame
+from tests.llm.corpus import sample_rows
+from tests.support import final_plan, frame, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, example string"
 FRAGMENTS = ["<s>", "</s>", "<|says|>", "[INST]", "\\", "\\1", "0", "<", "/s>", "\n", "🔥", "plain"]
@@ -50,6 +53,8 @@ def test_the_layout_of_an_example_and_its_audit(spark):
     assert unanswered.text.startswith(answered.text) and unanswered.loss_start == unanswered.loss_end
     (audit,) = audit_examples(examples).collect()
     assert (audit.n_turns, audit.loss_chars, audit.formatted_chars) == (3, 2, len(answered.text + unanswered.text))
+    assert audit.turns_sha256 == sha256(b"user\na</s>\nassistant\nb\\\nuser\nc\n").hexdigest()
+    assert audit.loss_sha256 == sha256(b"b\\").hexdigest()
 
 
 @pytest.mark.parametrize("markers", [{"closing": "##"}, {"closing": "<s>x"}, {"opening": "\\("}, {"escape_character": ""}])
@@ -60,3 +65,15 @@ def test_a_template_that_could_not_be_read_back_is_refused(markers):
 
 def test_no_turns_give_no_examples(spark):
     assert audit_examples(prefix_target_examples(frame(spark, TURNS, []))).collect() == []
+
+
+def test_the_sample_conversations_read_back_whole_with_each_reply_trained_on_once(spark, data_root):
+    turns, replies = defaultdict(list), defaultdict(str)
+    for row in sorted(sample_rows(data_root / "sf0.01", "conversations"), key=lambda row: row["turn"]):
+        turns[row["conv_id"]].append(f"{row['role']}\n{row['text'] or ''}\n")
+        replies[row["conv_id"]] += (row["text"] or "") * (row["role"] == "assistant")
+    audits = audit_examples(prefix_target_examples(spark.read.parquet(f"{data_root}/sf0.01/conversations.parquet")))
+    assert rows_of(audits, "conv_id", "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == Counter(
+        (key, len(own), len(replies[key]), *(sha256(text.encode()).hexdigest() for text in ("".join(own), replies[key])))
+        for key, own in turns.items()
+    )

@@ -5,9 +5,10 @@ from itertools import combinations
 from os.path import commonprefix
 
 from stockhouse.llm.line_dedup import drop_repeated_lines
+from stockhouse.llm.queries import deduplicated_lines
 from stockhouse.llm.suffix_array import suffix_ranks, with_common_prefixes, with_intervals
 from tests.llm.corpus import assert_extras_kept, documents, prose
-from tests.support import frame
+from tests.support import frame, rows_of, write_rows
 
 
 def _brute_force(texts: dict[int, str], min_words: int) -> dict[int, str]:
@@ -66,3 +67,11 @@ def test_exactly_the_later_copies_go_and_odd_rows_have_their_defined_result(spar
 
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_the_query_removes_runs_from_fifty_words_up_and_counts_them(spark, tmp_path):
+    dice = random.Random(6)
+    enough, too_few = f"{prose(dice, 25)}\n{prose(dice, 25)}", prose(dice, 49)
+    rows = [(1, f"{enough}\nfirst\n{too_few}"), (2, f"{too_few}\nsecond\n{enough}")]
+    write_rows(tmp_path / "documents.parquet", "doc_id bigint, text string", rows)
+    assert rows_of(deduplicated_lines(spark, str(tmp_path))) == {(*rows[0], 0, 0): 1, (2, f"{too_few}\nsecond", 2, 1): 1}

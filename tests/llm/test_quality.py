@@ -57,6 +57,29 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(spark)
     assert {row.doc_id for row in lenient.where("n_boilerplate_lines > 0").collect()} == {7, 8, 9}
 
 
+def test_verdicts_equal_counting_every_line_of_every_host(spark):
+    dice = random.Random(12)
+    pool = [f"{prose(dice, dice.choice([1, 8, 60]))} {{}}" for _ in range(40)]
+
+    def line() -> str:
+        shared = dice.choice(pool).format(dice.randrange(999))
+        return dice.choice([shared, shared.upper(), f" {shared}\t", "", prose(dice, dice.randint(1, 40))])
+
+    def normal(line: str) -> str:
+        return " ".join(re.sub("[0-9]+", "0", line.lower()).split())
+
+    rows = [(number, dice.choice(["a", "a", "b", None]), "\n".join(line() for _ in range(6))) for number in range(300)]
+    spread = Counter((host, own) for _, host, text in rows for own in set(map(normal, text.split("\n"))) if own)
+    expected = {}
+    for number, host, text in rows:
+        lost = sum(len(own) + 1 for own in text.split("\n") if spread[host, normal(own)] > 5)
+        words, *_, repeats = _measures(text)
+        expected[number] = words >= max(50, 2 * repeats) and not (lost and len(text) - lost < max(150, 0.3 * len(text)))
+    judged = judge_quality(frame(spark, "doc_id bigint, source string, text string", rows)).collect()
+    assert {row.doc_id: row.kept for row in judged} == expected
+    assert sum(row.kept for row in judged) > 20 < sum(not (row.kept or row.base_failed) for row in judged)
+
+
 def test_a_copied_page_is_rejected_however_large_its_host(spark):
     dice = random.Random(11)
     copied, tolerated = prose(dice, 60), prose(dice, 60)
