@@ -65,6 +65,10 @@ def _loader(warehouse: Warehouse, options: Options) -> Load:
     return partial(load_or_notify, warehouse)
 
 
+def _target(warehouse: Warehouse, options: Options) -> dict:
+    return {"load": _loader(warehouse, options), "purpose": "database" if options.in_database else "warehouse"}
+
+
 def _run_stream(warehouse: Warehouse, options: Options, start: Callable[..., StreamingQuery], *arguments, **more) -> None:
     """Run a stream once, or with an interval until it is stopped or fails for another reason than storage."""
     start = partial(start, warehouse, *arguments, every=options.every, **more)
@@ -83,12 +87,12 @@ def _load(warehouse: Warehouse, options: Options) -> dict:
 
 def _watch(warehouse: Warehouse, options: Options) -> None:
     """Load a feed file whenever it is overwritten."""
-    _run_stream(warehouse, options, watch_feed, FEEDS[options.feed], options.path, load=_loader(warehouse, options))
+    _run_stream(warehouse, options, watch_feed, FEEDS[options.feed], options.path, **_target(warehouse, options))
 
 
 def _follow(warehouse: Warehouse, options: Options) -> None:
     """Load each delivery that lands in a folder."""
-    _run_stream(warehouse, options, follow_landing, FEEDS[options.feed], options.landing, load=_loader(warehouse, options))
+    _run_stream(warehouse, options, follow_landing, FEEDS[options.feed], options.landing, **_target(warehouse, options))
 
 
 def _replay(warehouse: Warehouse, options: Options) -> None:

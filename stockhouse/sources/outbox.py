@@ -124,7 +124,7 @@ class Outbox:
         """
 
         def handle(queued: DataFrame, run_key: str) -> None:
-            if run_key.endswith("/0") or not queued.where(F.isnull("is_fresh")).isEmpty():
+            if runner.batch_id_in(run_key) == 0 or not queued.where(F.isnull("is_fresh")).isEmpty():
                 queued = _without_sent(queued, self.receipts.read())
             self._unsent.append(queued.drop("is_fresh"), run_key)
 

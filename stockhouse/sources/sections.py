@@ -1,75 +1,52 @@
-"""Ways to divide a stored table, so that a job reads and rewrites only what it needs.
+"""Ways to divide a stored table, so that a job reads and rewrites only what it needs."""
 
-A section's label is a *part*, such as a month, and in a table with ``keys`` a dot and the number
-of the keys' hash bucket. A part's name alone stands for all of its buckets.
-"""
-
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Session setting: how many buckets keys are hashed into. After changing it, compact the tables that have keys.
-KEY_BUCKETS = "spark.stockhouse.keyBuckets"
-DEFAULT_KEY_BUCKETS = 16
-
 WHOLE, CURRENT, UNDATED = "all", "current", "undated"
 _MAX_RANGES = 32
 
 
 def covers(labels: Collection[str] | None, label: str) -> bool:
     """Whether a section is among the labelled ones; ``None`` means all."""
-    return labels is None or label in labels or label.partition(".")[0] in labels
+    return labels is None or label in labels
 
 
 @dataclass(frozen=True)
 class Sections:
-    """One part per value of an SQL expression, which must be a short word."""
+    """One section per value of an SQL expression, which must be a short word."""
 
     expression: str = f"'{WHOLE}'"
-    keys: Sequence[str] = ()
 
     @property
     def are_many(self) -> bool:
         """Whether rows should be gathered by section before writing, lest each task write a file to each."""
-        return bool(self.keys)
+        return False
 
-    def part(self) -> Column:
+    def label(self) -> Column:
         return F.expr(self.expression)
 
-    def bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
-
-    def label(self, buckets: int) -> Column:
-        return F.concat_ws(".", self.part(), self.bucket(buckets)) if self.keys else self.part()
-
-    def holds(self, labels: Collection[str], buckets: int) -> Column:
-        """Whether a row is in one of the sections."""
-        in_part = self.part().isin([label for label in labels if "." not in label])
-        return in_part | self.label(buckets).isin([label for label in labels if "." in label])
-
-    def may_hold(self, parts: Collection[str]) -> Column:
-        """A condition that all rows of the parts meet, in a form that Parquet statistics can answer."""
+    def may_hold(self, labels: Collection[str]) -> Column:
+        """A condition that all rows of those sections meet, in a form that Parquet statistics can answer."""
         return F.lit(True)
 
 
 @dataclass(frozen=True)
 class ByCurrency(Sections):
-    """Current versions apart from past ones. Past ones never change, so they need no buckets."""
+    """Current versions apart from past ones."""
 
     expression: str = f"if(is_current, '{CURRENT}', 'past')"
 
-    def label(self, buckets: int) -> Column:
-        return F.when(F.col("is_current"), super().label(buckets)).otherwise(self.part())
-
-    def may_hold(self, parts: Collection[str]) -> Column:
-        return F.col("is_current") if set(parts) == {CURRENT} else F.lit(True)
+    def may_hold(self, labels: Collection[str]) -> Column:
+        return F.col("is_current") if set(labels) == {CURRENT} else F.lit(True)
 
 
 @dataclass(frozen=True)
 class ByPeriod(Sections):
-    """One part per ``day``, ``week`` or ``month`` of the time in ``expression``, named by its first day."""
+    """One section per ``day``, ``week`` or ``month`` of the time in ``expression``, named by its first day."""
 
     unit: str = "month"
 
@@ -77,15 +54,15 @@ class ByPeriod(Sections):
     def are_many(self) -> bool:
         return True
 
-    def part(self) -> Column:
+    def label(self) -> Column:
         day = F.expr(self.expression).cast("date")
         return F.coalesce((day if self.unit == "day" else F.trunc(day, self.unit)).cast("string"), F.lit(UNDATED))
 
-    def may_hold(self, parts: Collection[str]) -> Column:
-        time, days = self.expression, sorted(set(parts) - {UNDATED})
+    def may_hold(self, labels: Collection[str]) -> Column:
+        time, days = self.expression, sorted(set(labels) - {UNDATED})
         step = len(days) // _MAX_RANGES + 1
         ranges = [
             f"{time} >= TIMESTAMP_NTZ '{run[0]}' AND {time} < TIMESTAMP_NTZ '{run[-1]}' + INTERVAL 1 {self.unit}"
             for run in (days[first : first + step] for first in range(0, len(days), step))
         ]
-        return F.expr(" OR ".join([*ranges, f"{time} IS NULL" if UNDATED in parts else "false"]))
+        return F.expr(" OR ".join([*ranges, f"{time} IS NULL" if UNDATED in labels else "false"]))

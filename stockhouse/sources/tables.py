@@ -7,7 +7,7 @@ is never read. Nothing is overwritten, so DataFrames read earlier stay valid.
 
 import hashlib
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from functools import lru_cache, reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from stockhouse.functions.columns import aliased
 from stockhouse.sources.buckets import Buckets
 from stockhouse.sources.files import SharedPath
-from stockhouse.sources.sections import DEFAULT_KEY_BUCKETS, KEY_BUCKETS, WHOLE, Sections, covers
+from stockhouse.sources.sections import WHOLE, Sections, covers
 from stockhouse.sources.seeds import Seed
 
 _SECTION = "section"
@@ -80,8 +80,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.seed = seed
         self._sections = Sections(section) if isinstance(section, str) else section or Sections()
-        self._buckets = int(spark.conf.get(KEY_BUCKETS, str(DEFAULT_KEY_BUCKETS))) if self._sections.keys else 1
-        self._division = json.dumps([*vars(self._sections).values(), self._buckets])
+        self._division = repr(self._sections)
         self._writer = writer
         self._log = SharedPath(spark, f"{location}/_commits")
         self._last_read: list[_Commit] | None = None
@@ -90,13 +89,7 @@ class Table:
     @property
     def section(self) -> Column:
         """The label of a row's section."""
-        return self._sections.label(self._buckets)
-
-    def key_sections(self, parts: Sequence[str] = (WHOLE,), where: Column | None = None) -> Column:
-        """An aggregate over rows with this table's keys: the sections of the parts in which those keys are stored."""
-        bucket = self._sections.bucket(self._buckets)
-        buckets = F.collect_set(bucket if where is None else F.when(where, bucket))
-        return F.flatten(F.transform(buckets, lambda n: F.array(*(F.concat_ws(".", F.lit(part), n) for part in parts))))
+        return self._sections.label()
 
     def labels(self) -> set[str]:
         """The sections that commits have put rows in."""
@@ -212,16 +205,15 @@ class Table:
         buckets: Buckets | None = None,
     ) -> DataFrame:
         if sections is not None and state.divisions - {self._division}:
-            raise ValueError(f"{self.location} was divided in another way; compact it or restore {KEY_BUCKETS}")
+            raise ValueError(f"{self.location} was divided in another way; compact it first")
         parts = []
         for rows, replaced in seed.remaining(state.batches, among) if seed else ():
             if sections is not None and all(covers(replaced, label) for label in sections):
                 continue
             if replaced:
-                rows = rows.where(~self._sections.holds(replaced, state.batches[0]["buckets"]))
+                rows = rows.where(~self.section.isin(replaced))
             if sections is not None:
-                rows = rows.where(self._sections.may_hold({label.partition(".")[0] for label in sections}))
-                rows = rows.where(self._sections.holds(sections, self._buckets))
+                rows = rows.where(self._sections.may_hold(sections) & self.section.isin(list(sections)))
             parts.append(rows)
         plain, bucketed = [], []
         for path, label in state.folders.items():
@@ -274,9 +266,8 @@ class Table:
                 raise ConcurrentWriteError(self.location)
             state, seed = self._state(earlier), seeds[-1] if seeds else self._list_seed(if_present=True)
             run["folders"] |= {path: label for path, label in state.folders.items() if not covers(sections, label)}
-            batches = seed.after_rewrite(state.batches, sections) if seed else state.batches
+            run["batches"] = seed.after_rewrite(state.batches, sections) if seed else state.batches
             run["appends_seen"] = [commit.attempt for commit in earlier if commit.mode == "append"]
-            run["batches"] = [batch | {"buckets": self._buckets} for batch in batches]
         commit = _Commit(f"{self._next_version(earlier):012d}", mode, _digest(run_key), attempt)
         self._log.publish_text(commit.name, json.dumps(run))
         return run["report"]
@@ -305,7 +296,7 @@ class Table:
     def _taken_in(self, up_to_rewrite: list[_Commit]) -> list[_Commit]:
         """The commits that the last one supersedes. An append that it did not see stays, even if it sorts earlier."""
         *earlier, rewrite = up_to_rewrite
-        seen = set(self._open(rewrite).get("appends_seen", [commit.attempt for commit in earlier]))
+        seen = set(self._open(rewrite)["appends_seen"])
         return [commit for commit in earlier if commit.mode == "rewrite" or commit.attempt in seen]
 
     def _note(self, commits: list[_Commit], name: str) -> object | None:

@@ -4,15 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockhouse.schemas import PAIR, TABLES
+from stockhouse.schemas import TABLES
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import scratch_folder
 from stockhouse.sources.sections import ByCurrency, ByPeriod, Sections
-from stockhouse.sources.streamed_history import StreamedHistory
+from stockhouse.sources.streamed_table import STREAMS_FOLDER, StreamedTable
 from stockhouse.sources.tables import Table
 
 FILLED_BY_OTHERS = {"product_feed", "inventory_feed", "stg_userprofile", "brz_inventory_cdc", "fct_inventory_history"}
 
+# The tables whose current rows a stream may keep in its state.
+STREAMED = {"dim_user_history", "current_stock"}
+
 # How the large tables are divided, so that a load or an increment reads and rewrites only what concerns it.
 SECTIONS = {
     "stg_products": ByPeriod("update_at", unit="month"),
@@ -26,7 +29,6 @@ SECTIONS = {
     "fct_inventory_history": ByCurrency(),
     "failure_bursts": ByCurrency(),
     "dim_user_history": ByCurrency(),
-    "current_stock": Sections(keys=PAIR),
     "watched_runs": Sections("state"),
 }
 
@@ -63,12 +65,16 @@ class Warehouse:
         return cls(spark, str(scratch_folder(spark, "warehouse")), source_dir)
 
     def table(self, name: str) -> Table:
-        kind, location = StreamedHistory if name == "dim_user_history" else Table, f"{self.location}/{name}"
+        kind, location = StreamedTable if name in STREAMED else Table, f"{self.location}/{name}"
         return kind(self.spark, location, TABLES[name], self._seed(name), SECTIONS.get(name), self.writer)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def stream_folder(self, name: str) -> str:
+        """Where the stream of that name keeps its position and state."""
+        return f"{self.location}/{STREAMS_FOLDER}/{name}"
+
     def _seed(self, name: str) -> str | None:
         if self.source_dir is None:
             return None

@@ -26,7 +26,8 @@ from stockhouse.streaming import runner
 # The column that is true in the rows which ``with_first_sightings`` adds, and false in all others.
 IS_SIGHTING = "is_sighting"
 
-_POLL_INTERVAL = "1 second"
+_POLL_INTERVAL = "250 milliseconds"
+_WAITING, _ABOUT = "waiting", "_increment.json"
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ class Increment:
 class KeyedState(ABC):
     """The second of the two streams. Subclasses say what the state answers, and what is committed then.
 
-    An increment is handed over by renaming its folder, and only after the one before it is done. One that
-    a crash leaves waiting is repeated from the same files and the same state, so it gets the same answers.
+    An increment is handed over by renaming its requests to the one name that the stream watches. One that
+    a crash leaves there is repeated from the same files and the same state, so it gets the same answers.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -53,8 +54,8 @@ class KeyedState(ABC):
         self._running: dict[str, StreamingQuery] = {}
 
     @abstractmethod
-    def folder(self) -> str:
-        """Where the state and the waiting increment are kept."""
+    def name(self) -> str:
+        """The name of the folder in which the state and the waiting increment are kept."""
 
     @abstractmethod
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -64,6 +65,13 @@ class KeyedState(ABC):
     def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
         """Store the results under the increment's run key. After a crash it is called again."""
 
+    def confirm(self, notes: dict) -> None:
+        """Raise an error if another job has made the increment with these notes obsolete while it was prepared."""
+
+    def checkpoint(self) -> str:
+        """The name under which Spark's state reader finds the state."""
+        return f"{self.name()}/checkpoint"
+
     def follow(self, name: str, stream: DataFrame, prepare: runner.Handler, every: str | None) -> StreamingQuery:
         """Start the first stream. While that keeps running, so does this one, with its state loaded on the executors."""
         self._every = every and _POLL_INTERVAL
@@ -75,30 +83,32 @@ class KeyedState(ABC):
         Without any rows or requests, nothing is.
         """
         self.catch_up()
-        spark, root = self.warehouse.spark, SharedPath(self.warehouse.spark, self.folder())
+        spark, root = self.warehouse.spark, self._root()
         folder = NewFolder(spark, f"{root}/increments", "increment")
         row_count = _write_counting(rows, f"{folder}/rows")
         requests = ask(spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
         if _write_counting(requests, f"{folder}/requests") or row_count:
-            about = {"run_key": run_key, "row_count": row_count, "notes": notes}
+            about = {"folder": folder.name, "run_key": run_key, "row_count": row_count, "notes": notes}
             schemas = {"rows": rows.schema.jsonValue(), "requests": requests.schema.jsonValue()}
-            folder.publish_text("increment.json", json.dumps(about | schemas))
-            (root / "waiting").make_folder()
-            (folder / "requests").move_to(root / f"waiting/{folder.name}")
-            self._finish(root, folder.name)
+            (folder / "requests").publish_text(_ABOUT, json.dumps(about | schemas))
+            self.confirm(notes)
+            (folder / "requests").move_to(root / _WAITING)
+            self._finish(root)
         folder.discard()
 
     def catch_up(self) -> None:
         """Finish the increment that an earlier run left waiting, if any."""
-        root = SharedPath(self.warehouse.spark, self.folder())
-        for name in (root / "waiting").names():
-            self._finish(root, name)
+        if ((root := self._root()) / _WAITING).exists():
+            self._finish(root)
 
     def stop(self) -> None:
         while self._running:
             self._running.popitem()[1].stop()
 
-    def _finish(self, root: SharedPath, name: str) -> None:
+    def _root(self) -> SharedPath:
+        return SharedPath(self.warehouse.spark, self.warehouse.stream_folder(self.name()))
+
+    def _finish(self, root: SharedPath) -> None:
         query = self._running.get(str(root))
         if not (query and query.isActive):
             self.stop()
@@ -109,7 +119,7 @@ class KeyedState(ABC):
                 raise RuntimeError(f"the stream of {root} was stopped before its increment was done")
         else:
             query.awaitTermination()
-        (root / f"waiting/{name}").move_to(root / f"increments/{name}/requests")
+        (root / _WAITING).move_to(root / f"increments/{_about_waiting(root)['folder']}/requests")
 
     def _start(self, root: SharedPath) -> StreamingQuery:
         spark = self.warehouse.spark
@@ -121,8 +131,8 @@ class KeyedState(ABC):
 
         expose_package(spark)
         reader = with_settings(spark, STATE_SETTINGS).readStream.schema(_waiting(spark, root).requests.schema)
-        requests = reader.parquet(f"{root}/waiting", recursiveFileLookup=True)
-        return runner.start_at(f"{root}/checkpoint", self.answer(requests), handle, self._every)
+        answers = self.answer(reader.parquet(str(root / _WAITING)))
+        return runner.start_at(self.warehouse.stream_folder(self.checkpoint()), answers, handle, self._every)
 
 
 def with_first_sightings(events: DataFrame, keys: Sequence[str], counts: Column | None = None) -> DataFrame:
@@ -148,10 +158,13 @@ def _write_counting(rows: DataFrame, folder: str) -> int:
     return written.get["rows"]
 
 
+def _about_waiting(root: SharedPath) -> dict:
+    return json.loads((root / _WAITING / _ABOUT).read_text())
+
+
 def _waiting(spark: SparkSession, root: SharedPath) -> Increment:
-    (name,) = (root / "waiting").names()
-    fields = json.loads((root / f"increments/{name}/increment.json").read_text())
-    for part, folder in (("rows", f"{root}/increments/{name}/rows"), ("requests", f"{root}/waiting/{name}")):
+    fields = _about_waiting(root)
+    for part, folder in (("rows", f"{root}/increments/{fields.pop('folder')}/rows"), ("requests", f"{root}/{_WAITING}")):
         fields[part] = spark.read.schema(StructType.fromJson(fields[part])).parquet(folder)
     return Increment(**fields)
 

@@ -25,7 +25,8 @@ from stockhouse.operators.groups import last_per_key
 from stockhouse.operators.joins import without_keys_in
 from stockhouse.schemas import OPEN_END, USER_ATTRIBUTES
 from stockhouse.sources.sections import CURRENT
-from stockhouse.sources.streamed_history import HELD_BY, OPEN_VERSION
+from stockhouse.sources.streamed_table import held_by
+from stockhouse.sources.tables import ConcurrentWriteError
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming.keyed_state import Increment, KeyedState
 
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 # What the state is asked to do for a user, in this order: hold a stored version, close it at a time, hold a new one.
 _ADOPT, _CLOSE, _OPEN = range(3)
 _HELD_COLUMNS = [*USER_ATTRIBUTES, "start_date"]
+_VARIABLE = "open_version"
+_STATE_AS_VERSIONS = ["key.*", "value.*", f"TIMESTAMP_NTZ '{OPEN_END}' AS end_date", "true AS is_current"]
 _Released = Row("user_id", *_HELD_COLUMNS, "closed_at")
 
 
@@ -44,7 +47,7 @@ class _OpenVersion(StatefulProcessor):
         self._schema = schema
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState(OPEN_VERSION, self._schema)
+        self._state = handle.getValueState(_VARIABLE, self._schema)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
         held = self._state.get()
@@ -76,8 +79,7 @@ class ProfileLoader(KeyedState):
     def cursor(self) -> datetime:
         """Where the last load left the cursor, once that load is complete."""
         self.catch_up()
-        stored = self._history.latest_note("cursor")
-        return parse_utc(stored) if stored else self._initial
+        return self._stored_cursor(self._initial)
 
     def poll(self) -> dict:
         """Load all rows of ``stg_userprofile`` that are stamped after the cursor; without any, write nothing."""
@@ -99,8 +101,15 @@ class ProfileLoader(KeyedState):
         log.info("%s: %s", run_key, found)
         return self._load(uploads.dropna(subset="user_id"), cursor, run_key, found) if found["new_rows"] else found
 
-    def folder(self) -> str:
-        return self._history.state_folder(self._stream_name())
+    def name(self) -> str:
+        """Each time that another job takes the open versions back, the state begins anew under another name."""
+        holder = self._history.holder()
+        return holder.partition("/")[0] if holder else f"open_versions_since_{self._history.version()}"
+
+    def confirm(self, notes: dict) -> None:
+        after = parse_utc(notes["after"])
+        if self._stored_cursor(after) != after or self.name() != notes["state"]:
+            raise ConcurrentWriteError(self._history.location)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         held = requests.select(*_HELD_COLUMNS).schema
@@ -108,6 +117,9 @@ class ProfileLoader(KeyedState):
         return requests.groupBy("user_id").transformWithState(_OpenVersion(held), released, "Append", "None")
 
     def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
+        if self._history.report(increment.run_key):
+            return
+        self.confirm(increment.notes)
         step, closed_at = F.col("step"), F.col("closed_at")
         released = answers.withColumns({
             "end_date": F.coalesce(closed_at, moment(OPEN_END)),
@@ -125,15 +137,15 @@ class ProfileLoader(KeyedState):
             is_rewritten = batch_id == 0 or not in_files.where(F.col("action") == CLOSED).isEmpty()
 
         counts = dict.fromkeys(["rows_closed", "rows_updated"], F.count_if(F.col("action") == CLOSED))
-        holder = increment.notes[HELD_BY] | {"batch": batch_id}
-        notes = increment.notes | {HELD_BY: holder, "rows_inserted": increment.row_count}
+        state = held_by(self.checkpoint(), batch_id, _STATE_AS_VERSIONS, stateVarName=_VARIABLE)
+        notes = increment.notes | state | {"rows_inserted": increment.row_count}
         if is_rewritten:
             self._history.rewrite(rows.unionByName(in_files), increment.run_key, [CURRENT], counts, notes)
         else:
             self._history.append(rows, increment.run_key, counts, notes)
 
     def _load(self, uploads: DataFrame, cursor: datetime, run_key: str, found: dict) -> dict:
-        until, is_first = parse_utc(found["cursor"]), not self._history.latest_note(HELD_BY)
+        until, is_first, state = parse_utc(found["cursor"]), not self._history.holder(), self.name()
         in_range = uploads_between(uploads, cursor, until)
         newest_start = self._newest_start() if is_first else self._history.latest_note("newest_start")
         # Only a history that other loads have taken past the cursor can hold these uploads already.
@@ -149,14 +161,14 @@ class ProfileLoader(KeyedState):
                 holdings = holdings.union(_requests(self._sole_current_versions(), _ADOPT))
             return holdings.unionByName(closings, allowMissingColumns=True)
 
-        self.hand_over(run_key, versions, ask, found | {"newest_start": newest_start, HELD_BY: {"stream": self._stream_name()}})
+        self.hand_over(run_key, versions, ask, found | {"after": cursor.isoformat(), "state": state, "newest_start": newest_start})
         report = self._history.report(run_key)
         log.info("profile uploads loaded: %s", report)
         return report
 
-    def _stream_name(self) -> str:
-        holder = self._history.latest_note(HELD_BY)
-        return holder["stream"] if holder else f"since-{self._history.version()}"
+    def _stored_cursor(self, initial: datetime) -> datetime:
+        stored = self._history.latest_note("cursor")
+        return parse_utc(stored) if stored else initial
 
     def _newest_start(self) -> str:
         stored = self._history.stored()

@@ -30,10 +30,11 @@ def alert_on_failures(warehouse: Warehouse, events: DataFrame, every: str | None
     """Start the stream that queues one message per failed run."""
 
     def handle(increment: DataFrame, run_key: str) -> None:
-        alerts = failure_alerts(increment.fillna({"status": "FAILURE"}), is_new=F.bool_or(IS_SIGHTING))
+        alerts = failure_alerts(increment, is_new=F.bool_or(IS_SIGHTING))
         notify_failures(warehouse, alerts.where("is_new").drop("is_new"), run_key)
 
-    return runner.start(warehouse, "failure_alerts", with_first_sightings(failure_events(events), ["run_id"]), handle, every)
+    sighted = with_first_sightings(failure_events(events), ["run_id", "status"])
+    return runner.start(warehouse, "failure_alerts", sighted, handle, every)
 
 
 def continue_bursts(last_bursts: DataFrame, failures: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:

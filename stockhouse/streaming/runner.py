@@ -50,7 +50,7 @@ def start(
     A patient stream logs a storage error in ``handle`` and tries the increment again until it is
     stopped. Without ``every`` it fails after a few attempts, and its next start repeats the increment.
     """
-    spark, checkpoint = stream.sparkSession, f"{warehouse.location}/_streams/{name}"
+    spark, checkpoint = stream.sparkSession, warehouse.stream_folder(name)
 
     def handle_increment(increment: DataFrame, batch_id: int) -> None:
         # Batch ids begin again with a new checkpoint, so the key also names the checkpoint.
@@ -69,6 +69,11 @@ def start(
     return start_at(checkpoint, stream, handle_increment, every, output_mode)
 
 
+def batch_id_in(run_key: str) -> int:
+    """The number of the increment that a run key from ``start`` stands for."""
+    return int(run_key.rpartition("/")[2])
+
+
 def start_at(
     checkpoint: str,
     stream: DataFrame,

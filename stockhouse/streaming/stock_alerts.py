@@ -64,8 +64,8 @@ class AlertedNames(KeyedState):
         dimensions = self.warehouse.read(PRODUCT.table), self.warehouse.read(WAREHOUSE.table)
         self.hand_over(run_key, minute_checks(fact, *dimensions, self._threshold), ask, {"revision": revision})
 
-    def folder(self) -> str:
-        return f"{self.warehouse.location}/_streams/alerted_names"
+    def name(self) -> str:
+        return "alerted_names"
 
     def answer(self, requests: DataFrame) -> DataFrame:
         return requests.dropDuplicates(NAMES)
@@ -79,7 +79,7 @@ class AlertedNames(KeyedState):
 
     def _mark_of(self, revision: int) -> SharedPath:
         """It exists if the state has all names that the history had at that revision."""
-        return SharedPath(self.warehouse.spark, f"{self.folder()}/in_step_with/{revision}")
+        return self._root() / f"in_step_with/{revision}"
 
 
 def alert_once(
@@ -140,8 +140,8 @@ class ShortageWatch(KeyedState):
         if not self.warehouse.table("shortage_alerts").report(run_key):
             self.hand_over(run_key, shortage_turns(log, *self._limits), ask, {})
 
-    def folder(self) -> str:
-        return f"{self.warehouse.location}/_streams/armed_pairs"
+    def name(self) -> str:
+        return "armed_pairs"
 
     def answer(self, requests: DataFrame) -> DataFrame:
         answers = "product_id string, warehouse_id string, alerts_before bigint, numbered_from bigint"

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.functions.times import hour_start
-from stockhouse.schemas import LOW_STOCK, PAIR
+from stockhouse.schemas import LOW_STOCK
 from stockhouse.sources.scratch import materialize_measuring
+from stockhouse.sources.streamed_table import held_by
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import runner
 
@@ -22,18 +23,20 @@ def track_current_stock(warehouse: Warehouse, log: DataFrame, every: str | None
     """Start the stream that keeps each pair's newest and lowest level in ``current_stock``.
 
     Maximum and minimum ignore order and repeats, so no watermark is needed and no row is too late.
-    Spark's state holds one row per pair and passes on the pairs that an increment touched.
+    Spark upserts each increment into its state, one row per pair, and that state is the table's content.
+    A commit after each increment says up to which one readers see it.
     """
-    table = warehouse.table("current_stock")
-    levels = change_log.last_changes(log, min_level=F.min(LEVEL)).withColumnRenamed(LEVEL, "stock_level")
+    name, levels = "current_stock", change_log.last_changes(log, min_level=F.min(LEVEL))
+    newest = ["value.max.changed_at", "value.max.cdc_id", f"value.max.{LEVEL} AS stock_level"]
 
     def handle(increment: DataFrame, run_key: str) -> None:
         # Spark saves the aggregation's state when the increment is read, so even a repeated one is read once.
-        touched, found = materialize_measuring(increment, sections=table.key_sections())
-        if sections := found["sections"]:
-            table.rewrite(table.read(sections).join(touched, PAIR, "left_anti").unionByName(touched), run_key, sections)
+        if pairs := increment.count():
+            table = warehouse.table(name)
+            state = held_by(name, runner.batch_id_in(run_key), ["key.*", *newest, "value.min AS min_level"])
+            table.rewrite(table.row().limit(0), run_key, notes=state | {"pairs_upserted": pairs})
 
-    return runner.start(warehouse, "current_stock", levels, handle, every, output_mode="update")
+    return runner.start(warehouse, name, levels, handle, every, output_mode="update")
 
 
 def count_activity(warehouse: Warehouse, log: DataFrame, run_key: str, threshold: int = LOW_STOCK) -> dict:

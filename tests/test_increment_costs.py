@@ -60,12 +60,13 @@ def test_a_hundred_keys_write_a_hundred_rows_and_read_none_of_the_past(name, spa
     assert side_by_side(request, rows_written) == [KEYS, CHANGED]
 
 
-def test_one_pair_rewrites_only_its_share_of_the_current_stock(spark, tmp_path):
+def test_one_change_upserts_one_pair_of_the_current_stock(spark, tmp_path):
     warehouse, everything = Warehouse(spark, str(tmp_path), writer="test"), [row for key in range(KEYS) for row in _changes(key, 1)]
     for number, rows in enumerate([everything, _changes(7, 2), [(0, None, "W", 5, day(9))]]):
         _follow(warehouse, "current-stock", tmp_path / "landing", number, rows)
-    all_keys, one_key = (report["rows_written"] for report in warehouse.table("current_stock").reports_by("test", since=0))
-    assert all_keys == KEYS and 0 < one_key < KEYS / 10
+    reports = warehouse.table("current_stock").reports_by("test", since=0)
+    assert [(report["pairs_upserted"], report["rows_written"]) for report in reports] == [(KEYS, 0), (1, 0)]
+    assert rows_of(warehouse.read("current_stock"), "changed_at") == {(day(1),): KEYS - 1, (day(2),): 1}
 
 
 def test_a_delivery_rewrites_only_the_month_that_it_corrects(warehouse_with, tmp_path):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.scratch import materialize, scratch_folder, scratch_scope
-from stockhouse.sources.sections import KEY_BUCKETS, Sections
 from stockhouse.sources.tables import ConcurrentWriteError, Table
 from tests.support import frame, rows_of, write_rows
 
@@ -105,16 +104,13 @@ def test_two_overlapping_attempts_at_one_run_append_once(spark, table, monkeypat
     assert (table.read().count(), table.version()) == (3, 1)
 
 
-def test_a_changed_number_of_buckets_is_refused_until_the_table_is_compacted(spark, tmp_path):
-    session = spark.newSession()
-    arguments = str(tmp_path), SCHEMA, None, Sections(keys=["id"])
-    Table(session, *arguments).append(frame(session, SCHEMA, [(1, "a"), (2, "b")]), "run")
-    session.conf.set(KEY_BUCKETS, 1)
-    table = Table(session, *arguments)
+def test_a_changed_division_is_refused_until_the_table_is_compacted(spark, tmp_path):
+    Table(spark, str(tmp_path), SCHEMA, section="shelf").append(frame(spark, SCHEMA, [(1, "a"), (2, "b")]), "run")
+    table = Table(spark, str(tmp_path), SCHEMA, section="if(id < 9, 'low', 'high')")
     with pytest.raises(ValueError, match="compact"):
-        table.read(["all.0"])
+        table.read(["low"])
     table.compact("tidy")
-    assert table.read(["all.0"]).count() == 2
+    assert table.read(["low"]).count() == 2
 
 
 def test_compacting_frees_folders_but_remembers_run_keys(spark, table):

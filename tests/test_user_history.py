@@ -6,6 +6,7 @@ import pytest
 
 from stockhouse.jobs.user_history import load_user_history, merge_uploads
 from stockhouse.schemas import OPEN_END
+from stockhouse.sources.tables import ConcurrentWriteError
 from stockhouse.streaming.profiles import ProfileLoader, poll_uploads
 from tests.outages import FlakyWarehouse, PowerCutError, until_done
 from tests.support import day, frame, rows_of
@@ -86,6 +87,15 @@ def test_a_poll_that_stopped_before_its_commit_is_finished_before_the_next_range
     assert _stored_periods(warehouse) == _periods((2, 3), (3, 4), (4, None))
 
 
+def test_a_poll_that_a_rival_overtakes_fails_and_loads_nothing_twice(warehouse_with, monkeypatch):
+    warehouse = warehouse_with(stg_userprofile=_uploads(2, 3))
+    slow = ProfileLoader(warehouse)
+    monkeypatch.setattr(slow, "hand_over", lambda *arguments: poll_uploads(warehouse) and ProfileLoader.hand_over(slow, *arguments))
+    with pytest.raises(ConcurrentWriteError):
+        slow.poll()
+    assert _stored_periods(warehouse) == _periods((2, 3), (3, None))
+
+
 def test_polls_take_turns_with_other_jobs_and_close_the_surplus_versions_of_a_damaged_history(spark, warehouse_with):
     doubled = [STORED[0] | {"user_id": 2, "start_date": day(1)}] * 2
     warehouse = warehouse_with(dim_user_history=STORED + doubled, stg_userprofile=_uploads(3))
