@@ -85,6 +85,9 @@ class Reading(NamedTuple):
     cost: float
 
 
+Readings = tuple[Reading, ...]
+
+
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the character 4-grams and the words of all texts. Tasks count their own, and Spark sums them."""
 
@@ -132,7 +135,7 @@ class Decoder:
         restored, moved = "".join([*parts, written[done:]]), (bounds + growth.cumsum()).tolist()
         return pa.array([restored[start:end] for start, end in zip(moved, moved[1:])], pa.string())
 
-    def cheapest_path(self, places: Iterable[list[Reading]]) -> tuple[float, str]:
+    def cheapest_path(self, places: Iterable[Readings]) -> tuple[float, str]:
         """Viterbi: for each context of the model, keep the cheapest path into it, as a chain of its outputs."""
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
         for readings in places:
@@ -169,28 +172,26 @@ class Decoder:
         return reading if is_believed else None
 
 
-def lattice(span: str) -> Iterator[list[Reading]]:
+def lattice(span: str) -> Iterator[Readings]:
     """The readings of each character, or of each whole gap between spaced-out ones, and then the closing boundary."""
     shape = _shape(span)
     gaps = dict(gap.span() for spaced in _SPACED_OUT.finditer(shape) for gap in _GAP.finditer(shape, *spaced.span()))
     first, last, at = len(span) - len(span.lstrip(_OPENING)), len(span.rstrip(_CLOSING)), 0
     while at < len(span):
-        written = span[at : gaps.get(at, at + 1)]
-        letters = dict.fromkeys(letter for character in written for letter in LOOKALIKES.get(character, ""))
-        readings = [Reading(letter, ord(letter) - ord("a") + 1, _SUBSTITUTION_COST) for letter in letters]
         if at in gaps:
-            yield [Reading(written, 0, _LONE_LETTER_COST), Reading("", None, _SPACER_COST), *readings]
-        else:
-            if at and written == span[at - 1] and shape[at] != " ":
-                if written * 3 in span[max(at - 2, 0) : at + 2]:
-                    readings.append(Reading("", None, _STRETCH_COST))
-                # Doubling these two gives another vowel, and so another word.
-                elif written not in "eo":
-                    readings.append(Reading("", None, _DOUBLING_COST))
-            as_written = _SYMBOL_IN_WORD_COST if letters and first <= at < last else 0.0
-            yield [Reading(written, int(_symbol_table()[min(ord(written), 0xFFFF)]), as_written), *readings]
-        at += len(written)
-    yield [Reading("", 0, 0.0)]
+            yield _readings(span[at : gaps[at]], _LONE_LETTER_COST, _SPACER_COST)
+            at = gaps[at]
+            continue
+        written, dropped = span[at], None
+        if at and written == span[at - 1] and shape[at] != " ":
+            if written * 3 in span[max(at - 2, 0) : at + 2]:
+                dropped = _STRETCH_COST
+            # Doubling these two gives another vowel, and so another word.
+            elif written not in "eo":
+                dropped = _DOUBLING_COST
+        yield _readings(written, _SYMBOL_IN_WORD_COST if written in LOOKALIKES and first <= at < last else 0.0, dropped)
+        at += 1
+    yield (Reading("", 0, 0.0),)
 
 
 def ambiguous_spans(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,6 +218,14 @@ def ambiguous_spans(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return starts[chosen], ends[chosen]
 
 
+@lru_cache(maxsize=2**12)
+def _readings(written: str, cost_if_kept: float, cost_if_dropped: float | None) -> Readings:
+    kept = Reading(written, int(_symbol_table()[min(ord(written[0]), 0xFFFF)]), cost_if_kept)
+    letters = dict.fromkeys(letter for character in written for letter in LOOKALIKES.get(character, ""))
+    readings = kept, *(Reading(letter, ord(letter) - ord("a") + 1, _SUBSTITUTION_COST) for letter in letters)
+    return readings if cost_if_dropped is None else (*readings, Reading("", None, cost_if_dropped))
+
+
 def _smoothed_costs(grams: np.ndarray, uses: np.ndarray) -> np.ndarray:
     """The cost of each symbol after each context, with Witten-Bell smoothing."""
     counts = np.zeros(_SYMBOLS**_ORDER)
