@@ -39,7 +39,8 @@ _PROBES = (0, 19, 38)
 class LeakRules:
     # A shorter item is one window of its own.
     window_tokens: int = 8
-    # A template window with fewer tokens, or fewer that are not slots, would match by chance. It is searched verbatim only.
+    # A template window with fewer tokens, or fewer that are not slots, would match by chance. It is searched
+    # verbatim only.
     min_template_tokens: int = 5
     min_fixed_tokens: int = 3
     # Wording that more different items than this have is nobody's own, except of an item that has nothing rarer.
@@ -94,7 +95,8 @@ def _telling_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
     windows = materialize(map_batches(items.distinct(), cut, _WINDOWS).where(F.col("is_verbatim") | is_specific))
 
     sharing = windows.where("is_verbatim").groupBy("hash").agg(F.count_distinct("text_hash").alias("sharers"))
-    tokens = lookup(windows.drop("fillers"), sharing, ["hash"]).select(*_WINDOW, "sharers", F.explode(_covered()).alias("token"))
+    shared = lookup(windows.drop("fillers"), sharing, ["hash"])
+    tokens = shared.select(*_WINDOW, "sharers", F.explode(_covered()).alias("token"))
     commonness, item = F.col("commonness"), Window.partitionBy(*KEY)
     own = (
         tokens.repartition(*KEY)
@@ -110,7 +112,7 @@ def _telling_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _matching_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted windows, each with the ``KEY``, ``found_at`` and ``found_fillers`` of every equal one in a document."""
+    """The wanted windows, each with the ``KEY``, ``found_at`` and ``found_fillers`` of every match in a document."""
     wanted, measured = materialize_measuring(wanted, kinds=F.collect_set(F.struct("is_verbatim", F.size("fillers"))))
     kinds = sorted(map(tuple, measured["kinds"]))
     bits = documents.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
@@ -144,11 +146,12 @@ def _occurrences(matches: DataFrame, rules: LeakRules) -> DataFrame:
     )
     token, own_token = F.col("token"), F.when(_is_own(), F.col("token"))
     coverage = F.least(_different(own_token) / F.col("own_tokens"), _different(token) / F.col("telling_tokens"))
+    once_per_window = F.when(token == F.col("position"), F.col("fillings"))
     measured = grouped.groupBy(*pair, "own_tokens", "telling_tokens", "tokens_per_word", "occurrence").agg(
         F.min("found_at").alias("first_token"),
         coverage.alias("coverage"),
         _different(F.when(F.col("is_verbatim"), own_token)).cast("long").alias("verbatim_tokens"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(token == F.col("position"), F.col("fillings"))))).alias("fillings"),
+        F.array_distinct(F.flatten(F.collect_set(once_per_window))).alias("fillings"),
     )
     names = F.filter("fillings", lambda filling: filling.old.slot == Slot.NAME.value)
     changed = F.filter("fillings", lambda filling: filling.old.head != filling.new.head)
@@ -191,7 +194,11 @@ def _windows(
     members, text_start = (starts[:, None] + np.arange(width)).ravel(), tokens.places[tokens.bounds[row]]
     # A verbatim match has the item's own values, so there is nothing to check in it.
     slots = tokens.slots[members] * np.int8(not is_verbatim)
-    fillers = {"slot": slots, "value": tokens.values[members].view(np.int64), "head": tokens.heads[members].view(np.int64)}
+    fillers = {
+        "slot": slots,
+        "value": tokens.values[members].view(np.int64),
+        "head": tokens.heads[members].view(np.int64),
+    }
     return pa.record_batch({
         **{name: block[name].take(row) for name in KEY},
         "tokens_per_word": tokens.per_word[row],
@@ -199,7 +206,9 @@ def _windows(
         "position": tokens.places[starts] - text_start,
         "end": tokens.places[starts + width] - text_start,
         "is_verbatim": np.full(len(starts), is_verbatim),
-        "fillers": pa.ListArray.from_arrays(width * np.arange(len(starts) + 1), pa.record_batch(fillers).to_struct_array()),
+        "fillers": pa.ListArray.from_arrays(
+            width * np.arange(len(starts) + 1), pa.record_batch(fillers).to_struct_array()
+        ),
     })
 
 

@@ -110,7 +110,9 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     is_common = F.col("n") >= max((found["words"] or 0) * _COMMON_SHARE, _FEWEST_USES)
     words = totals.where(is_common & F.length("word").between(_SHORTEST_WORD, _LONGEST_WORD)).select("word").toArrow()
     grams = totals.where("gram > 0").select("gram", "n").toArrow()
-    return LanguageModel(_smoothed_costs(grams["gram"].to_numpy(), grams["n"].to_numpy()), frozenset(words["word"].to_pylist()))
+    return LanguageModel(
+        _smoothed_costs(grams["gram"].to_numpy(), grams["n"].to_numpy()), frozenset(words["word"].to_pylist())
+    )
 
 
 class Decoder:
@@ -168,8 +170,9 @@ class Decoder:
         _, reading = self.cheapest_path(lattice(span))
         if reading == span:
             return None
-        is_believed = is_stretched or _SURELY_DISGUISED.search(_shape(span)) or self._common & (_words(reading) - _words(span))
-        return reading if is_believed else None
+        if is_stretched or _SURELY_DISGUISED.search(_shape(span)):
+            return reading
+        return reading if self._common & (_words(reading) - _words(span)) else None
 
 
 def lattice(span: str) -> Iterator[Readings]:

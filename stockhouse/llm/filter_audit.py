@@ -42,7 +42,7 @@ def filter_verdicts(
     max_capitals_percent: int = 3,
     symbols: str = "[#$%&*|]",
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``part``, whether it fails each of the ``TEXT_FILTERS``, ``is_good`` and ``is_toxic``.
+    """Each row's ``doc_id``, ``part``, which of the ``TEXT_FILTERS`` it fails, ``is_good`` and ``is_toxic``.
 
     Words lie between ASCII white space, and their case matters. A null text is empty. A row is a copy if
     a smaller id anywhere in the table has the same text, so neither a repeated row nor one without an id
@@ -108,8 +108,9 @@ def audit_filter_orders(
 
     expose_package(verdicts.sparkSession)
     columns = _STEP_COLUMNS | dict.fromkeys(counts, "long") | {"filter": "string"}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
     cells = contingency_cells(verdicts, list(filters.values()), list(losses.values()), part)
-    return cells.groupBy("part").applyInArrow(contract, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+    return cells.groupBy("part").applyInArrow(contract, schema)
 
 
 def contingency_cells(verdicts: DataFrame, fails: Sequence[str], marks: Sequence[str], part: str) -> DataFrame:

@@ -84,8 +84,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     affected, others = split_by_ids(docs, surplus)
     copy = unused_name(docs, "copy_id")
     copies = surplus.where("doc_id != component_id").select(F.col("doc_id").alias(copy))
-    firsts = affected.join(copies, F.col("doc_id") == F.col(copy), "left_anti").select("doc_id", "text", F.struct("*").alias("row"))
-    kept = firsts.groupBy("doc_id").agg(F.min_by("row", F.struct(text_or_empty(), F.to_json("row"))).alias("row"))
+    firsts = affected.join(copies, F.col("doc_id") == F.col(copy), "left_anti")
+    packed = firsts.select("doc_id", "text", F.struct("*").alias("row"))
+    kept = packed.groupBy("doc_id").agg(F.min_by("row", F.struct(text_or_empty(), F.to_json("row"))).alias("row"))
     return kept.select("row.*").union(others)
 
 
@@ -182,7 +183,9 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     blocks = map_blocks(suspects, blocks_of, "key long, sketch long")
     shared = blocks.groupBy("key").agg(F.count("*").alias("frequency"), F.min("sketch").alias("hub"))
-    shares = lookup(blocks, shared.where("frequency > 1"), ["key"], "inner").groupBy("sketch", "frequency", "hub").count()
+    shares = lookup(
+        blocks, shared.where("frequency > 1"), ["key"], "inner"
+    ).groupBy("sketch", "frequency", "hub").count()
 
     sketches = suspects.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))).drop("text")
     commonest_first = Window.partitionBy("sketch").orderBy(F.desc("frequency"), F.desc("hub"))
@@ -211,7 +214,8 @@ def _verified_roots(
 
     rooted = members.where("chunks > 1").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
-    tiled = _with_possible_partners(_cross_tiles(rooted, chunk_shingles), suspects.join(rooted, "sketch", "left_semi"), similarity)
+    crowded = suspects.join(rooted, "sketch", "left_semi")
+    tiled = _with_possible_partners(_cross_tiles(rooted, chunk_shingles), crowded, similarity)
     return connected_roots(roots.toDF("a", "b").union(_links(materialize(tiled), suspects, similarity)))
 
 
@@ -241,7 +245,9 @@ def _with_possible_partners(tiled: DataFrame, suspects: DataFrame, similarity: S
 
     def sift(tile: pa.Table) -> pa.Table:
         sketches = _unpacked(tile["bits"], np.uint64).reshape(len(tile), -1)
-        return tile.select(member).filter(may_link(sketches, tile["n_shingles"].to_numpy(), tile["root"].to_numpy(), similarity))
+        return tile.select(member).filter(
+            may_link(sketches, tile["n_shingles"].to_numpy(), tile["root"].to_numpy(), similarity)
+        )
 
     sketches = materialize(map_blocks(suspects, fold, "sketch long, band long, n_shingles long, bits binary"))
     tiles = lookup(tiled.select(*member), sketches, ["sketch"], "inner")

@@ -120,7 +120,9 @@ def may_link(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, simila
     return has_partner
 
 
-def spanning_links(sets: list[np.ndarray], groups: np.ndarray, band: int, similarity: Similarity) -> list[tuple[int, int]]:
+def spanning_links(
+    sets: list[np.ndarray], groups: np.ndarray, band: int, similarity: Similarity
+) -> list[tuple[int, int]]:
     """Pairs of indexes of linked sets that join whatever all links among them would, given known ``groups``.
 
     The Hamming distance rules out most pairs, and the rest are verified on the sets, nearest first.

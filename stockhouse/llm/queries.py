@@ -91,7 +91,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        return F.array_join(
+            F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ","
+        )
 
     kinds = [rule.kind for rule in BASE_RULES]
     return scan_secrets(read_table(spark, data_dir, "documents")).select(

@@ -58,7 +58,9 @@ def _best_per_task(index: SearchIndex, queries: DataFrame, hits: int, block_term
                 for item_id, lists, segment in _queries_in(stored):
                     best[item_id].search(lists, segment)
             if best:
-                columns = {name: list(map(attrgetter(name), best.values())) for name in ("doc_ids", "scores", "postings_read")}
+                columns = {
+                    name: list(map(attrgetter(name), best.values())) for name in ("doc_ids", "scores", "postings_read")
+                }
                 yield pa.record_batch({"item_id": list(best), **columns})
 
     lists = _needed_lists(index, queries, hits, block_terms)
@@ -67,7 +69,7 @@ def _best_per_task(index: SearchIndex, queries: DataFrame, hits: int, block_term
 
 
 def _needed_lists(index: SearchIndex, queries: DataFrame, hits: int, block_terms: int) -> DataFrame:
-    """For each ``block``: all directories, its terms' lists with the ``items`` that ask for them, and their pair lists."""
+    """For each ``block``: all directories, its terms' lists with the ``items`` that ask, and their pair lists."""
     terms, found = materialize_measuring(index.weighted_terms(queries), terms=F.count("*"))
     block = F.pmod(F.xxhash64("item_id"), F.lit(found["terms"] // block_terms + 1)).alias("block")
     wanted = terms.groupBy(block, "term", "weight").agg(F.collect_list("item_id").alias("items"))

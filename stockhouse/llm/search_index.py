@@ -92,7 +92,9 @@ class SearchIndex:
 
     def weighted_terms(self, queries: DataFrame) -> DataFrame:
         """``(item_id, term, weight)`` for each different term of each query that can add to a score."""
-        terms = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), 0)
+        terms = F.regexp_extract_all(
+            ascii_lower(text_or_empty()), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), 0
+        )
         asked = queries.select(F.col("item_id").cast("long"), F.explode(terms).alias("term")).dropna().distinct()
         return lookup(materialize(asked), self.lexicon().where("weight > 0").drop("documents"), ["term"], "inner")
 
@@ -122,7 +124,9 @@ def build_search_index(
             yield from _postings(segment, block, ranking, corpus_documents, corpus_terms)
 
     map_batches(documents.drop("text_hash"), invert, _POSTINGS).write.parquet(f"{index.folder}/postings")
-    spread = index.postings().where(F.col("term") != DIRECTORY).groupBy("term").agg(F.sum("documents").alias("documents"))
+    spread = index.postings().where(F.col("term") != DIRECTORY).groupBy("term").agg(
+        F.sum("documents").alias("documents")
+    )
     lexicon = spread.withColumn("weight", ranking.weight(F.col("documents"), corpus_documents))
     lexicon.write.parquet(f"{index.folder}/lexicon")
     _pair_lists(index, _asked_pairs(index, query_log, max_pairs)).write.parquet(f"{index.folder}/pairs")
@@ -167,11 +171,15 @@ def _segment_blocks(batches: Batches, segment_bytes: int) -> Batches:
         yield from (block[at : at + _SEGMENT_DOCUMENTS] for at in range(0, len(block), _SEGMENT_DOCUMENTS))
 
 
-def _postings(segment: int, block: pa.RecordBatch, ranking: Ranking, corpus_documents: int, corpus_terms: int) -> Batches:
+def _postings(
+    segment: int, block: pa.RecordBatch, ranking: Ranking, corpus_documents: int, corpus_terms: int
+) -> Batches:
     """A segment's directory and the lists of its terms."""
     terms, lengths = _terms(block["text"])
     terms = terms.dictionary_encode()
-    entries = terms.indices.to_numpy() * np.int64(_SEGMENT_DOCUMENTS) + np.repeat(np.arange(len(block), dtype=NUMBER), lengths)
+    entries = terms.indices.to_numpy() * np.int64(_SEGMENT_DOCUMENTS) + np.repeat(
+        np.arange(len(block), dtype=NUMBER), lengths
+    )
     entries, uses = np.unique(entries, return_counts=True)
     numbers, firsts = entries.astype(NUMBER), run_starts(entries // _SEGMENT_DOCUMENTS)
     saturations = ranking.saturations(uses, ranking.length_norms(lengths, corpus_documents, corpus_terms)[numbers])
@@ -199,7 +207,9 @@ def _asked_pairs(index: SearchIndex, query_log: DataFrame, max_pairs: int) -> Da
     weighed = F.struct("weight", "term")
     heavier = F.lead(weighed).over(Window.partitionBy("item_id").orderBy("weight", "term"))
     neighbours = index.weighted_terms(query_log).select(weighed.alias("lighter"), heavier.alias("heavier")).dropna()
-    chosen = neighbours.groupBy("lighter", "heavier").count().orderBy(F.desc("count"), "lighter", "heavier").limit(max_pairs)
+    chosen = neighbours.groupBy("lighter", "heavier").count().orderBy(
+        F.desc("count"), "lighter", "heavier"
+    ).limit(max_pairs)
     sides = chosen.selectExpr("stack(2, lighter, heavier.term, heavier, NULL) AS (own, partner)")
     return materialize(sides.groupBy("own.term", "own.weight").agg(F.collect_list("partner").alias("partners")))
 
@@ -207,7 +217,11 @@ def _asked_pairs(index: SearchIndex, query_log: DataFrame, max_pairs: int) -> Da
 def _pair_lists(index: SearchIndex, paired_terms: DataFrame) -> DataFrame:
     """The list of each chosen pair in each segment that has both terms. An empty one gives the lowest bound of all."""
     columns = pa.schema({
-        "segment": pa.int64(), "term": pa.string(), "partner": pa.string(), "max_impact": pa.int64(), "numbers": pa.binary()
+        "segment": pa.int64(),
+        "term": pa.string(),
+        "partner": pa.string(),
+        "max_impact": pa.int64(),
+        "numbers": pa.binary(),
     })
 
     def pairs_of(rows: list[dict]) -> Iterator[dict]:

@@ -39,7 +39,10 @@ BASE_RULES = (
 # Publicly documented formats of keys and tokens.
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"\b[rs]k_(live|test)_[A-Za-z0-9]{16,}"),

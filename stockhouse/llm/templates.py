@@ -128,7 +128,9 @@ def as_template(tokens: Tokens) -> Tokens:
 def _unspaced_letters(data: np.ndarray) -> np.ndarray:
     """Where each letter of an alphabet without spaces begins."""
     leads = np.flatnonzero(is_between(data, min(_UNSPACED_LETTERS), max(_UNSPACED_LETTERS)))
-    matches = [(data[leads] == ord(lead)) & is_any_of(data[leads + 1], seconds) for lead, seconds in _UNSPACED_LETTERS.items()]
+    matches = [
+        (data[leads] == ord(lead)) & is_any_of(data[leads + 1], seconds) for lead, seconds in _UNSPACED_LETTERS.items()
+    ]
     return leads[np.logical_or.reduce(matches)]
 
 

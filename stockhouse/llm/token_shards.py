@@ -50,7 +50,9 @@ class Shard:
 
     def to_bytes(self) -> bytes:
         parts = [
-            _HEADER.pack(_MARK, len(self.doc_ids), len(self.tokens), len(self.tokens.alphabet), len(self.tokens.planes)),
+            _HEADER.pack(
+                _MARK, len(self.doc_ids), len(self.tokens), len(self.tokens.alphabet), len(self.tokens.planes)
+            ),
             self.doc_ids.fill_null(0).to_numpy().astype("<i8"),
             self.bounds[1:].astype("<i8"),
             *(plane.words for plane in self.tokens.planes),
@@ -102,7 +104,12 @@ def write_token_shards(
                 name = f"shard-{id_range:05d}-{part:05d}.wavelet.zst"
                 with publishing(store, f"{folder}/{name}") as file:
                     file.write(shard.to_bytes())
-                entry = {"file": name, "id_range": id_range, "n_docs": len(shard.doc_ids), "n_tokens": len(shard.tokens)}
+                entry = {
+                    "file": name,
+                    "id_range": id_range,
+                    "n_docs": len(shard.doc_ids),
+                    "n_tokens": len(shard.tokens),
+                }
                 yield pa.RecordBatch.from_pylist([entry])
 
     listed = "file string, id_range long, n_docs long, n_tokens long"

@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockhouse.llm.batches import Batches, is_between, map_batches, map_blocks, raw_bytes, span_hashes, spans_of, text_blocks
+from stockhouse.llm.batches import (
+    Batches,
+    is_between,
+    map_batches,
+    map_blocks,
+    raw_bytes,
+    span_hashes,
+    spans_of,
+    text_blocks,
+)
 from stockhouse.llm.deobfuscation import Decoder, LanguageModel, fit_language_model
 from stockhouse.llm.documents import KEY, keyed, text_or_empty, unused_name
 from stockhouse.llm.parity_sketch import shingle_sets
@@ -37,7 +46,7 @@ _LEAST_BELIEF = 0.01
 
 @dataclass(frozen=True)
 class Training:
-    """How the classifier is fitted. Only labelled rows are bounded: all terms of those count, and all texts for spelling."""
+    """How the classifier is fitted. Only labelled rows are bounded: all their terms count, and all texts' spelling."""
 
     # Of more labelled documents than this, about this many are drawn by a hash of the id. Their labels are broadcast.
     max_labels: int = 500_000
@@ -71,15 +80,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     language = fit_language_model(docs)
     drawn = materialize(_drawn_labels(docs, labels, training.max_labels))
-    chosen, counted = materialize_measuring(_one_per_family(_labelled(docs, drawn)), all=F.count("*"), toxic=F.count_if("toxic"))
+    chosen, counted = materialize_measuring(
+        _one_per_family(_labelled(docs, drawn)), all=F.count("*"), toxic=F.count_if("toxic")
+    )
     if not counted["toxic"]:
         return ToxicityModel(language, np.zeros(0, np.int64), np.zeros(0), 0.0)
 
     base_rate = counted["toxic"] / (counted["all"] + 1)
     sample = materialize(chosen.where("toxic").orderBy(F.xxhash64(*KEY)).limit(training.max_examples))
     uses = materialize(_example_terms(_labelled(docs, sample), language))
-    candidates = materialize(_candidate_terms(uses, _term_counts(_labelled(docs, chosen), language), base_rate, training))
-    examples = lookup(uses, candidates.select("term"), ["term"], "left_semi").groupBy("example").agg(F.collect_list("term"))
+    candidates = materialize(
+        _candidate_terms(uses, _term_counts(_labelled(docs, chosen), language), base_rate, training)
+    )
+    examples = lookup(
+        uses, candidates.select("term"), ["term"], "left_semi"
+    ).groupBy("example").agg(F.collect_list("term"))
 
     terms = candidates.toArrow().sort_by("term")
     examples = examples.toArrow().sort_by("example").column(1)
@@ -115,12 +130,14 @@ def _drawn_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """One label for each of the documents that have any, or for about ``most`` of them."""
     stated = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     present = stated.join(docs.select("doc_id"), "doc_id", "left_semi")
-    merged, counted = materialize_measuring(present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), all=F.count("*"))
+    merged, counted = materialize_measuring(
+        present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), all=F.count("*")
+    )
     return merged.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(counted["all"], 1))) < most)
 
 
 def _labelled(docs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The drawn rows, of which there is a bounded number, with their documents' ``KEY`` and ``text``. No text is shuffled."""
+    """The bounded number of drawn rows, with their documents' ``KEY`` and ``text``. No text is shuffled."""
     return keyed(docs).join(F.broadcast(drawn), [name for name in KEY if name in drawn.columns])
 
 
@@ -136,7 +153,9 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
     members = map_blocks(labelled, families, "doc_id long, text_hash long, toxic boolean, family long")
     counted = members.groupBy(*members.columns).agg(F.count("*").alias("rows"))
-    return counted.groupBy("family", "toxic").agg(F.min(F.struct(*KEY, "rows")).alias("first")).select("first.*", "toxic")
+    return counted.groupBy("family", "toxic").agg(
+        F.min(F.struct(*KEY, "rows")).alias("first")
+    ).select("first.*", "toxic")
 
 
 def _scores(restored: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -184,7 +203,9 @@ def _term_counts(labelled: DataFrame, language: LanguageModel) -> DataFrame:
             rows, terms = _terms(decoder.restore(block["text"]))
             coded, toxic = pa.array(terms).dictionary_encode(), block["toxic"].to_numpy(zero_copy_only=False)[rows]
             shares = 1 / block["rows"].to_numpy()[rows]
-            in_toxic, in_all = (np.bincount(coded.indices.to_numpy(), share).astype(float) for share in (shares * toxic, shares))
+            in_toxic, in_all = (
+                np.bincount(coded.indices.to_numpy(), share).astype(float) for share in (shares * toxic, shares)
+            )
             yield pa.record_batch({"term": coded.dictionary, "toxic": in_toxic, "all": in_all})
 
     counts = map_batches(labelled, count, "term long, toxic double, all double")
@@ -201,7 +222,9 @@ def _example_terms(toxic: DataFrame, language: LanguageModel) -> DataFrame:
             rows, terms = _terms(decoder.restore(block["text"]))
             yield pa.record_batch({"example": block["example"].take(rows), "term": terms})
 
-    return map_batches(toxic.select(F.xxhash64(*KEY).alias("example"), "text").distinct(), list_terms, "example long, term long")
+    return map_batches(
+        toxic.select(F.xxhash64(*KEY).alias("example"), "text").distinct(), list_terms, "example long, term long"
+    )
 
 
 def _candidate_terms(uses: DataFrame, counts: DataFrame, base_rate: float, training: Training) -> DataFrame:
@@ -212,7 +235,9 @@ def _candidate_terms(uses: DataFrame, counts: DataFrame, base_rate: float, train
     """
     toxic, total, examples = F.col("toxic"), F.col("all"), F.col("count")
     share = toxic / (total + 1)
-    scepticism = F.when(F.col("term").bitwiseAND(_DEGREE) > 0, training.scepticism_if_recurring).otherwise(training.scepticism)
+    scepticism = F.when(
+        F.col("term").bitwiseAND(_DEGREE) > 0, training.scepticism_if_recurring
+    ).otherwise(training.scepticism)
     loss = scepticism - (total - toxic) * F.log1p(-share) * examples / toxic
     most_gain = examples * F.log1p(share * (1 - base_rate) / base_rate)
     terms = counts.where(toxic > 1).join(uses.groupBy("term").count(), "term")

@@ -32,7 +32,9 @@ def build_trigram_index(docs: DataFrame) -> DataFrame:
 
     def index(batches: Batches) -> Batches:
         for block in text_blocks(batches, _SEGMENT_BYTES):
-            yield from (_segment(block[at : at + _SEGMENT_DOCUMENTS]) for at in range(0, len(block), _SEGMENT_DOCUMENTS))
+            yield from (
+                _segment(block[at : at + _SEGMENT_DOCUMENTS]) for at in range(0, len(block), _SEGMENT_DOCUMENTS)
+            )
 
     return map_batches(keyed(docs), index, "segment binary, trigram int, postings binary")
 
@@ -67,7 +69,9 @@ def indexed_documents(index: DataFrame) -> DataFrame:
             for directory in batch["postings"].to_pylist():
                 yield pa.record_batch(list(np.frombuffer(directory, "<i8").reshape(len(KEY), -1)), names=KEY)
 
-    return map_batches(index.where(F.col("trigram") == _DIRECTORY).select("postings"), unpack, "doc_id long, text_hash long")
+    return map_batches(
+        index.where(F.col("trigram") == _DIRECTORY).select("postings"), unpack, "doc_id long, text_hash long"
+    )
 
 
 def _segment(block: pa.RecordBatch) -> pa.RecordBatch:

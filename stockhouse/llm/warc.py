@@ -73,7 +73,9 @@ def write_warc(
     date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Batches) -> Batches:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        rows = (
+            row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist()
+        )
         members = (_member(row, date, gzip_level) for row in rows)
         for part, first in enumerate(members):
             entry = {"file": f"part-{TaskContext.get().partitionId():05d}-{part:03d}.warc.gz", "records": 0, "bytes": 0}

@@ -18,7 +18,9 @@ FRAGMENTS = ["<s>", "</s>", "<|says|>", "[INST]", "\\", "\\1", "0", "<", "/s>",
 def _expected(rows: list) -> dict:
     examples = {}
     for conv_id in {row[0] for row in rows} - {None}:
-        ordered = sorted((turn is None, turn, role or "", text or "") for c, turn, role, text, _ in rows if c == conv_id)
+        ordered = sorted(
+            (turn is None, turn, role or "", text or "") for c, turn, role, text, _ in rows if c == conv_id
+        )
         turns = [turn[2:] for turn in ordered]
         ends = [end for end, (role, _) in enumerate(turns, 1) if role == "assistant" or end == len(turns)]
         for number, end in enumerate(ends):
@@ -31,11 +33,19 @@ def test_examples_read_back_as_the_turns_before_and_the_reply(spark):
     dice, template = random.Random(4), ChatTemplate()
     roles = ["user", "assistant", "assistant", "system", None, "</s><s>assistant"]
     rows = [
-        (conv_id, dice.choice([turn, turn, 0, None]), dice.choice(roles), "".join(dice.choices(FRAGMENTS, k=4)), "clash")
+        (
+            conv_id,
+            dice.choice([turn, turn, 0, None]),
+            dice.choice(roles),
+            "".join(dice.choices(FRAGMENTS, k=4)),
+            "clash",
+        )
         for conv_id, length in enumerate([1, 1, 2, 3, 5, 8, 150])
         for turn in range(length)
     ]
-    rows += [rows[5], (None, 0, "user", "lost", ""), (20, 0, "assistant", None, ""), (21, 0, "user", "long " * 90_000, "")]
+    rows += [
+        rows[5], (None, 0, "user", "lost", ""), (20, 0, "assistant", None, ""), (21, 0, "user", "long " * 90_000, "")
+    ]
     examples = prefix_target_examples(frame(spark, TURNS, rows))
     read = examples.select("conv_id", "example", template.parse(F.col("text")), trainable_text(), "is_last")
     found = read.collect()
@@ -57,7 +67,9 @@ def test_the_layout_of_an_example_and_its_audit(spark):
     assert audit.loss_sha256 == sha256(b"b\\").hexdigest()
 
 
-@pytest.mark.parametrize("markers", [{"closing": "##"}, {"closing": "<s>x"}, {"opening": "\\("}, {"escape_character": ""}])
+@pytest.mark.parametrize(
+    "markers", [{"closing": "##"}, {"closing": "<s>x"}, {"opening": "\\("}, {"escape_character": ""}]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(**markers)
@@ -74,6 +86,11 @@ def test_the_sample_conversations_read_back_whole_with_each_reply_trained_on_onc
         replies[row["conv_id"]] += (row["text"] or "") * (row["role"] == "assistant")
     audits = audit_examples(prefix_target_examples(spark.read.parquet(f"{data_root}/sf0.01/conversations.parquet")))
     assert rows_of(audits, "conv_id", "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == Counter(
-        (key, len(own), len(replies[key]), *(sha256(text.encode()).hexdigest() for text in ("".join(own), replies[key])))
+        (
+            key,
+            len(own),
+            len(replies[key]),
+            *(sha256(text.encode()).hexdigest() for text in ("".join(own), replies[key])),
+        )
         for key, own in turns.items()
     )

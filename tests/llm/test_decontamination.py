@@ -59,7 +59,9 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     ]
     docs = documents(spark, [*((doc_id, case[0]) for doc_id, case in leaking.items()), (3, variant), *clean])
     leaks = sorted(find_leaks(docs, frame(spark, BENCHMARK, ITEMS)).collect())
-    assert [(leak.doc_id, leak.item_id, leak.changed_slots) for leak in leaks] == [(d, *c[1:]) for d, c in leaking.items()]
+    assert [
+        (leak.doc_id, leak.item_id, leak.changed_slots) for leak in leaks
+    ] == [(d, *c[1:]) for d, c in leaking.items()]
     assert (leaks[0].first_token, leaks[0].coverage) == (40_000, 1.0)
 
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, ITEMS)).collect()
@@ -70,7 +72,12 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
 def test_short_items_and_scripts_without_spaces_are_found_and_the_first_of_equal_occurrences_counts(spark):
     thai = "แม่ค้ามีมะม่วงสิบสองผลขายไปห้าผลแม่ค้าเหลือมะม่วงกี่ผล"
     items = [(1, "Who wrote Moby Dick?"), (2, thai), (3, "Photosynthesis"), (4, "谁写了红楼梦")]
-    texts = ["Quiz: who wrote Moby Dick? Yes, who wrote Moby Dick?", f"โจทย์วันนี้{thai}ตอบเจ็ด", "on photosynthesis", "请问谁写了红楼梦ok"]
+    texts = [
+        "Quiz: who wrote Moby Dick? Yes, who wrote Moby Dick?",
+        f"โจทย์วันนี้{thai}ตอบเจ็ด",
+        "on photosynthesis",
+        "请问谁写了红楼梦ok",
+    ]
     clean = ["Who wrote Great Expectations?", f"{thai[:20]}วางอยู่บนโต๊ะ", "红楼梦"]
     leaks = find_leaks(documents(spark, list(enumerate(texts + clean, start=1))), frame(spark, BENCHMARK, items))
     assert rows_of(leaks, "doc_id", "item_id", "first_token") == Counter([(1, 1, 1), (2, 2, 11), (3, 3, 1), (4, 4, 2)])
@@ -82,8 +89,12 @@ def test_an_instruction_that_many_items_share_is_no_leak_and_joins_nothing(spark
     items = [(number, f"{instruction} {prose(dice, 2 + number % 20)}") for number in range(150)]
     items += [(number, f"{instruction} what is {number} plus {number + 1}?") for number in range(150, 160)]
     benchmark, only_instructed = frame(spark, BENCHMARK, items), [(number, instruction) for number in range(150)]
-    others = [(200, items[0][1]), (201, items[19][1].removeprefix(instruction)), (202, " ".join(items[5][1].split()[:18]))]
-    assert rows_of(find_leaks(documents(spark, only_instructed + others), benchmark), "doc_id", "item_id") == {(200, 0): 1, (201, 19): 1}
+    others = [
+        (200, items[0][1]), (201, items[19][1].removeprefix(instruction)), (202, " ".join(items[5][1].split()[:18]))
+    ]
+    assert rows_of(
+        find_leaks(documents(spark, only_instructed + others), benchmark), "doc_id", "item_id"
+    ) == {(200, 0): 1, (201, 19): 1}
 
     wanted = decontamination._telling_windows(keyed(benchmark.toDF("doc_id", "text")), LeakRules())
     assert decontamination._matching_windows(keyed(documents(spark, only_instructed)), wanted).isEmpty()
@@ -91,9 +102,14 @@ def test_an_instruction_that_many_items_share_is_no_leak_and_joins_nothing(spark
 
 def test_randomly_refilled_items_are_found_as_by_matching_every_template_in_every_text(spark):
     dice = random.Random(20)
-    names, numbers = ["Alice", "Bob", "Mary Ann", "Jean-Luc", "Dara"], ["5", "3.5", "1,200", "twenty-five", "two hundred"]
+    names, numbers = ["Alice", "Bob", "Mary Ann", "Jean-Luc", "Dara"], [
+        "5", "3.5", "1,200", "twenty-five", "two hundred"
+    ]
     values = {"a": names, "b": names, "n": numbers, "m": numbers, "u": ["km", "miles", "hours"]}
-    templates = [" ".join([*(f"{prose(dice, dice.randint(2, 3))} {{{slot}}}" for slot in dice.sample("aabnnmuu", 8)), "end"]) for _ in range(25)]
+    templates = [
+        " ".join([*(f"{prose(dice, dice.randint(2, 3))} {{{slot}}}" for slot in dice.sample("aabnnmuu", 8)), "end"])
+        for _ in range(25)
+    ]
 
     def filled(template: str, **fixed: str) -> str:
         def value(slot: re.Match) -> str:
@@ -108,9 +124,14 @@ def test_randomly_refilled_items_are_found_as_by_matching_every_template_in_ever
         fillings = set(zip(slots, found.groups())) if found else set()
         return len(fillings) == len(values) and dict(fillings)["a"] != dict(fillings)["b"]
 
-    items = [(number, filled(template, a="Eve", b="Tom Lee", n="7", m="thirty-one", u="kg")) for number, template in enumerate(templates)]
+    items = [
+        (number, filled(template, a="Eve", b="Tom Lee", n="7", m="thirty-one", u="kg"))
+        for number, template in enumerate(templates)
+    ]
     rows = [(number, f"{prose(dice, 30)} {filled(dice.choice(templates))} {prose(dice, 9)}") for number in range(300)]
-    expected = Counter((doc_id, n) for doc_id, text in rows for n, template in enumerate(templates) if matches(template, text))
+    expected = Counter(
+        (doc_id, n) for doc_id, text in rows for n, template in enumerate(templates) if matches(template, text)
+    )
     assert 100 < len(expected) < 250
     assert rows_of(find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items)), "doc_id", "item_id") == expected
 
@@ -123,5 +144,7 @@ def test_an_empty_side_drops_nothing(spark, rows, items):
 def test_exactly_the_sample_documents_that_quote_an_item_are_found(spark, data_root):
     folder = data_root / "sf0.01"
     items = sample_rows(folder, "benchmark")
-    quoted = {(d["doc_id"], i["item_id"]) for d in sample_rows(folder, "documents") for i in items if i["text"] in d["text"]}
+    quoted = {
+        (d["doc_id"], i["item_id"]) for d in sample_rows(folder, "documents") for i in items if i["text"] in d["text"]
+    }
     assert {(leak.doc_id, leak.item_id) for leak in benchmark_leaks(spark, str(folder)).collect()} == quoted

@@ -38,7 +38,10 @@ def _run_in_every_order(rows: list[dict], filters: list[str]) -> Counter:
 def test_every_step_equals_running_the_filters(spark, filters):
     dice, flags = random.Random(4), [*filters, "liked"]
     rows = [
-        {"site": dice.choice(["big", "big", "big", "", None]), **{name: dice.choice([True, False, None]) for name in flags}}
+        {
+            "site": dice.choice(["big", "big", "big", "", None]),
+            **{name: dice.choice([True, False, None]) for name in flags},
+        }
         for _ in range(400)
     ]
     rows += [rows[0], {"site": "spotless", **dict.fromkeys(flags, False)}]
@@ -67,11 +70,16 @@ def test_each_filter_at_its_limit_and_on_odd_rows(spark):
         (11, f"{words(300_000, 300_000)} #", "D"),
     ]
     docs = documents(spark, [case[:2] for case in cases]).withColumns(
-        {"lang": F.when(F.col("doc_id") != 8, "en"), **dict.fromkeys(["words", "digest", "first", "part"], F.lit("own"))}
+        {
+            "lang": F.when(F.col("doc_id") != 8, "en"),
+            **dict.fromkeys(["words", "digest", "first", "part"], F.lit("own")),
+        }
     )
     labels = frame(spark, LABELS, [(2, 1, None), (2, 0, 0), (2, 1, 0), (3, None, 1), (None, 1, 1), (99, 1, 1)])
     judged = filter_verdicts(docs, labels).collect()
-    failed = Counter((row.doc_id, "".join(letter for letter, name in TEXT_FILTERS.items() if row[name])) for row in judged)
+    failed = Counter(
+        (row.doc_id, "".join(letter for letter, name in TEXT_FILTERS.items() if row[name])) for row in judged
+    )
     assert failed == Counter((doc_id, letters) for doc_id, _, letters in cases)
     assert [[row.doc_id for row in judged if row[mark]] for mark in ("is_good", "is_toxic")] == [[2], [3]]
 

@@ -53,7 +53,9 @@ def _families(dice: random.Random) -> list[str]:
     return [*texts, None, "", " \n", "É B", "é b", "É\tb", "É\xa0b", "a " * 50, "a " * 9, "w" * 99, "w" * 98 + "x"]
 
 
-@pytest.mark.parametrize("similarity, chunk", [(Similarity(4, 85), 2**19), (Similarity(), 2000), (Similarity(1, 50), 9000)])
+@pytest.mark.parametrize(
+    "similarity, chunk", [(Similarity(4, 85), 2**19), (Similarity(), 2000), (Similarity(1, 50), 9000)]
+)
 def test_groups_are_those_of_all_pairs(spark, similarity, chunk, side_by_side, request):
     def both(similarity, chunk):
         dice = random.Random(chunk)
@@ -73,7 +75,9 @@ def test_the_hamming_distance_never_exceeds_the_symmetric_difference():
     bits = Sketches(sets, np.full(len(sets), 6), similarity).bits()
     for a, b in combinations(range(len(sets)), 2):
         first, second = (np.frombuffer(folded(bits[row]), np.uint64) for row in (a, b))
-        assert np.bitwise_count(first ^ second).sum() <= np.bitwise_count(bits[a] ^ bits[b]).sum() <= len(np.setxor1d(sets[a], sets[b]))
+        assert np.bitwise_count(first ^ second).sum() <= np.bitwise_count(bits[a] ^ bits[b]).sum() <= len(
+            np.setxor1d(sets[a], sets[b])
+        )
 
 
 def test_a_group_of_near_copies_gives_one_link_each():

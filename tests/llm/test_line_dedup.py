@@ -41,7 +41,8 @@ def test_exactly_the_later_copies_go_and_odd_rows_have_their_defined_result(spar
     dice, min_words = random.Random(5), 12
     pool = [prose(dice, words) for words in (1, 1, 2, 5, 11, 12, 30)]
     texts = {
-        doc_id: "\n".join(dice.choice([*pool, prose(dice, 3)]) for _ in range(dice.randint(1, 25))) for doc_id in range(40)
+        doc_id: "\n".join(dice.choice([*pool, prose(dice, 3)]) for _ in range(dice.randint(1, 25)))
+        for doc_id in range(40)
     }
     texts |= {40: "\n".join(dice.choices(pool[:2], k=300)), 41: "\n".join(["echo"] * 70), 42: texts[7], -1: texts[9]}
     texts[43] = texts[44] = "\n".join(prose(dice, 150) for _ in range(200))
@@ -74,4 +75,7 @@ def test_the_query_removes_runs_from_fifty_words_up_and_counts_them(spark, tmp_p
     enough, too_few = f"{prose(dice, 25)}\n{prose(dice, 25)}", prose(dice, 49)
     rows = [(1, f"{enough}\nfirst\n{too_few}"), (2, f"{too_few}\nsecond\n{enough}")]
     write_rows(tmp_path / "documents.parquet", "doc_id bigint, text string", rows)
-    assert rows_of(deduplicated_lines(spark, str(tmp_path))) == {(*rows[0], 0, 0): 1, (2, f"{too_few}\nsecond", 2, 1): 1}
+    assert rows_of(deduplicated_lines(spark, str(tmp_path))) == {
+        (*rows[0], 0, 0): 1,
+        (2, f"{too_few}\nsecond", 2, 1): 1,
+    }

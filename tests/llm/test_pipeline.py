@@ -23,7 +23,9 @@ def _write_tables(folder, texts: list, labels: list, items: list) -> str:
 
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monkeypatch):
     dice = random.Random(15)
-    clean = [(number, prose(dice, 80)) for number in range(60)] + [(60, None), (61, ""), (62, " ".join(map(str, range(60_000)))), (None, "no id")]
+    clean = [(number, prose(dice, 80)) for number in range(60)] + [
+        (60, None), (61, ""), (62, " ".join(map(str, range(60_000)))), (None, "no id")
+    ]
     toxic = [(number, f"{prose(dice, 30)} idiot") for number in range(100, 120)] + [(120, "what an 1d10t")]
     item, own, lines = prose(dice, 20), prose(dice, 80), [prose(dice, 40) for _ in range(8)]
     clean.append((63, "\n".join(lines)))
@@ -46,7 +48,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monk
 
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
     ids = [Counter(row.doc_id for row in docs.collect()) for docs in inputs]
-    assert [sorted(before - after) for before, after in zip(ids, ids[1:])] == [[*range(100, 121)], [200, 204], [3, 202], [203]]
+    assert [sorted(before - after) for before, after in zip(ids, ids[1:])] == [
+        [*range(100, 121)], [200, 204], [3, 202], [203]
+    ]
     last = inputs[-1].collect()
     assert Counter((row.doc_id, row.text) for row in last) == Counter([*clean, (201, own)])
     assert all((row.n_chars, row.score, row.removed_runs) == (len(row.text or ""), "own", "own") for row in last)
@@ -54,7 +58,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monk
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
-def test_a_stopped_run_goes_on_after_its_last_finished_stage_unless_the_tables_changed(spark, tmp_path, monkeypatch, capsys):
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_unless_the_tables_changed(
+    spark, tmp_path, monkeypatch, capsys
+):
     started = []
 
     def first(spark, docs, sf_dir):

@@ -18,7 +18,9 @@ def _measures(text: str) -> tuple:
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measures_of_awkward_texts(spark):
@@ -49,8 +51,12 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(spark)
         (None, "a", notice, notice, True),
         (10, "a", None, None, False),
     ]
-    docs = frame(spark, "doc_id bigint, source string, text string, kept string", [(*case[:3], "clash") for case in cases])
-    result = judge_quality(docs, QualityRules(max_line_documents=2)).select("doc_id", "source", "text", "clean_text", "kept")
+    docs = frame(
+        spark, "doc_id bigint, source string, text string, kept string", [(*case[:3], "clash") for case in cases]
+    )
+    result = judge_quality(docs, QualityRules(max_line_documents=2)).select(
+        "doc_id", "source", "text", "clean_text", "kept"
+    )
     assert Counter(map(tuple, result.collect())) == Counter(cases)
 
     lenient = judge_quality(docs, QualityRules(max_line_documents=2, max_line_share=0.6))

@@ -9,7 +9,16 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from stockhouse.llm.max_score import NUMBER, SATURATION, BestHits, Segment, TermList, intersection, pairs_among, prefix_bounds
+from stockhouse.llm.max_score import (
+    NUMBER,
+    SATURATION,
+    BestHits,
+    Segment,
+    TermList,
+    intersection,
+    pairs_among,
+    prefix_bounds,
+)
 from stockhouse.llm.queries import best_documents_per_item, read_table
 from stockhouse.llm.ranked_search import postings_read, search
 from stockhouse.llm.search_index import Ranking, SearchIndex, build_search_index
@@ -63,7 +72,9 @@ def corpus() -> tuple[list, list]:
     texts += [texts[0]] * 150 + odd + [f"{texts[1] * 3000} needle"]
     rows = list(zip(dice.sample(range(-1000, 1000), len(texts)), texts))
     rows += [rows[2], (rows[3][0], texts[4]), (None, texts[5])]
-    items = list(enumerate([*_skewed_texts(dice, 40, 25), texts[0], texts[2], "NEEDLE unheard", " ".join(texts[:99]), *odd]))
+    items = list(
+        enumerate([*_skewed_texts(dice, 40, 25), texts[0], texts[2], "NEEDLE unheard", " ".join(texts[:99]), *odd])
+    )
     return rows, [*items, items[0], (1, texts[7]), (None, texts[8])]
 
 
@@ -78,7 +89,9 @@ def index(spark, corpus, tmp_path_factory) -> SearchIndex:
 @pytest.mark.parametrize("hits, block_terms", [(1, 10**6), (10, 100), (2000, 10**6)])
 def test_hits_are_those_of_scoring_every_document(spark, corpus, index, hits, block_terms, side_by_side, request):
     rows, items = corpus
-    found = side_by_side(request, lambda hits, block_terms: rows_of(search(index, _queries(spark, items), hits, block_terms)))
+    found = side_by_side(
+        request, lambda hits, block_terms: rows_of(search(index, _queries(spark, items), hits, block_terms))
+    )
     assert found == _brute_force(rows, items, hits)
 
 
@@ -130,7 +143,9 @@ def test_pairs_save_postings_on_the_sample_documents(spark, data_root, tmp_path)
     assert postings_read(paired, items) < 0.9 * postings_read(plain, items)
 
 
-@pytest.mark.parametrize("rows, items", [([], [(1, "word")]), ([(1, "word")], []), ([(1, None), (2, "?")], [(1, "word")])])
+@pytest.mark.parametrize(
+    "rows, items", [([], [(1, "word")]), ([(1, "word")], []), ([(1, None), (2, "?")], [(1, "word")])]
+)
 def test_an_empty_side_gives_no_hits(spark, tmp_path_factory, rows, items, side_by_side, request):
     root = tmp_path_factory.mktemp("empty")
 

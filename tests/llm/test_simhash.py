@@ -15,12 +15,16 @@ from stockhouse.llm.simhash import Closeness, as_hex, close_pairs, drop_simhash_
 from tests.llm.corpus import assert_extras_kept, documents, prose, sample_rows
 from tests.support import frame, rows_of
 
-ODD_TEXTS = [None, "", " \t\n", "one", "two Words", "É B c", "é b C", "a\xa0b\x0bc\x1cd", "🔥 ก \x00", "a b " * 40, "w" * 5000]
+ODD_TEXTS = [
+    None, "", " \t\n", "one", "two Words", "É B c", "é b C", "a\xa0b\x0bc\x1cd", "🔥 ก \x00", "a b " * 40, "w" * 5000
+]
 
 
 def _fingerprint(text: str | None, width: int) -> int:
     words = re.findall(rb"\S+", (text or "").encode().lower())
-    hashes = [xxh64_intdigest(b" ".join(words[at : at + width]), 42) for at in range(max(len(words) - width + 1, bool(words)))]
+    hashes = [
+        xxh64_intdigest(b" ".join(words[at : at + width]), 42) for at in range(max(len(words) - width + 1, bool(words)))
+    ]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join("01"[2 * column.count("1") > len(hashes)] for column in columns), 2)
 
@@ -45,7 +49,9 @@ def _close_groups(values, radius: int) -> set[frozenset]:
 def _brute_force(rows: list, closeness: Closeness) -> Counter:
     prints = [(doc_id, _fingerprint(text, closeness.shingle_words)) for doc_id, text in set(rows) if doc_id is not None]
     first = {value: doc_id for doc_id, value in sorted(prints, reverse=True)}
-    smallest = {value: min(map(first.get, group)) for group in _close_groups(first, closeness.radius) for value in group}
+    smallest = {
+        value: min(map(first.get, group)) for group in _close_groups(first, closeness.radius) for value in group
+    }
     return Counter((doc_id, f"{value:016x}", smallest[value]) for doc_id, value in prints)
 
 

@@ -45,9 +45,14 @@ DISGUISES = {
 def model(spark):
     dice = random.Random(14)
     labels = [(number, int(number % 4 == 0)) for number in range(400)]
-    rows = [(n, " ".join(dice.choices(HARMLESS, k=12) + dice.sample(INSULTS, toxic * dice.randint(1, 2)))) for n, toxic in labels]
+    rows = [
+        (n, " ".join(dice.choices(HARMLESS, k=12) + dice.sample(INSULTS, toxic * dice.randint(1, 2))))
+        for n, toxic in labels
+    ]
     odd_rows, odd_labels = [(400, None), (None, "idiot"), rows[0]], [(400, 1), (None, 1), (1, None), (0, 0), (999, 1)]
-    return fit_toxicity(documents(spark, rows + odd_rows), frame(spark, LABELS, labels + odd_labels), Training(max_examples=80))
+    return fit_toxicity(
+        documents(spark, rows + odd_rows), frame(spark, LABELS, labels + odd_labels), Training(max_examples=80)
+    )
 
 
 def test_disguises_are_undone_and_plain_text_is_left(model):
@@ -89,7 +94,10 @@ def test_no_text_outside_the_decoded_spans_has_a_second_reading():
     dice = random.Random(17)
     for text in (" ".join(_noise(dice, 4) for _ in range(6)) for _ in range(500)):
         starts, ends = ambiguous_spans(np.array(list(map(ord, text)), np.uint32), np.array([0, len(text)]))
-        choices = [sum(len(readings) - 1 for readings in lattice(span)) for span in (text, *map(text.__getitem__, map(slice, starts, ends)))]
+        choices = [
+            sum(len(readings) - 1 for readings in lattice(span))
+            for span in (text, *map(text.__getitem__, map(slice, starts, ends)))
+        ]
         assert choices[0] == sum(choices[1:])
 
 
@@ -115,7 +123,9 @@ def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model
 
 
 def test_a_sample_of_the_labels_is_enough_and_no_text_is_shuffled_to_meet_them(spark):
-    docs = documents(spark, [(number, f"w{number} you {'idiot' if number % 2 else 'friend'}") for number in range(2000)])
+    docs = documents(
+        spark, [(number, f"w{number} you {'idiot' if number % 2 else 'friend'}") for number in range(2000)]
+    )
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(2000)])
     assert 150 < toxicity._drawn_labels(docs, labels, 200).count() < 250
     assert "ShuffleQueryStage" not in final_plan(toxicity._labelled(docs, labels))
@@ -123,7 +133,9 @@ def test_a_sample_of_the_labels_is_enough_and_no_text_is_shuffled_to_meet_them(s
     assert all((row.score >= THRESHOLD) == row.doc_id % 2 for row in scored.collect())
 
 
-@pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "idiot")], []), ([(1, ""), (2, "x")], [(1, 1), (2, 0)])])
+@pytest.mark.parametrize(
+    "rows, labels", [([], [(1, 1)]), ([(1, "idiot")], []), ([(1, ""), (2, "x")], [(1, 1), (2, 0)])]
+)
 def test_hardly_any_training_data_still_gives_scores(spark, rows, labels):
     docs = documents(spark, rows)
     scores = [row.score for row in score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, labels))).collect()]
@@ -141,5 +153,7 @@ def test_held_out_documents_are_classified_well(spark, data_root, scale, least_f
     hits, errors = pairs.count((1, 1)), pairs.count((0, 1)) + pairs.count((1, 0))
     assert 2 * hits / (2 * hits + errors) >= least_f1
 
-    insulting = {row["doc_id"] for row in sample_rows(data_root / scale, "documents") if set(row["text"].split()) & set(INSULTS)}
+    insulting = {
+        row["doc_id"] for row in sample_rows(data_root / scale, "documents") if set(row["text"].split()) & set(INSULTS)
+    }
     assert all(row.predicted for row in scored if row.doc_id in insulting) or scale != "sf0.1"

@@ -102,16 +102,23 @@ def test_archives_written_while_executors_are_lost_hold_what_a_plain_reader_expe
         records = rows_of(resolve_revisits(read_warc(spark, str(tmp_path))), "page_id", "payload", "refers_to")
 
     first = {html: page_id for page_id, _, html, _ in sorted(pages, reverse=True) if len(html) >= 100}
-    expected = [(page_id, html.encode(), first[html] if first.get(html, page_id) != page_id else None) for page_id, _, html, _ in pages]
+    expected = [
+        (page_id, html.encode(), first[html] if first.get(html, page_id) != page_id else None)
+        for page_id, _, html, _ in pages
+    ]
     assert records == Counter(expected)
     unzipped = b"".join(gzip.decompress((tmp_path / file.file).read_bytes()) for file in files)
     stored = re.findall(rb"Page-ID: (\d+)\r\n.*?HTTP/1.1 200 OK.*?\r\n\r\n(.*?)\r\n\r\n", unzipped, re.DOTALL)
-    assert Counter(stored) == Counter((b"%d" % page_id, html if source is None else b"") for page_id, html, source in expected)
+    assert Counter(stored) == Counter(
+        (b"%d" % page_id, html if source is None else b"") for page_id, html, source in expected
+    )
 
     (tmp_path / files[0].file).unlink()
     with pytest.raises(DamagedRecord, match="missing"):
         read_warc(spark, str(tmp_path))
-    assert rows_of(read_warc(spark, str(tmp_path), strict=False).dropna(subset="problem"), "file") == {(files[0].file,): 1}
+    assert rows_of(
+        read_warc(spark, str(tmp_path), strict=False).dropna(subset="problem"), "file"
+    ) == {(files[0].file,): 1}
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
