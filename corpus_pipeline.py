@@ -71,7 +71,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, with all rows that repeat them. Which item fits best is immaterial."""
+    """Drop the documents that hold a benchmark item, whichever fits best, with all rows that repeat them."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -133,7 +133,12 @@ def _inputs(spark: SparkSession, sf_dir: str) -> dict:
     files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     settings = [Training(), THRESHOLD, MIN_SHARE_LEFT, Similarity(), LeakRules(), PACKING_TOKENIZER]
-    return {"files": count, "digest": digest, "stages": [name for name, _ in STAGES], "settings": list(map(repr, settings))}
+    return {
+        "files": count,
+        "digest": digest,
+        "stages": [name for name, _ in STAGES],
+        "settings": list(map(repr, settings)),
+    }
 
 
 def _claim(folder: SharedPath, inputs: str) -> None:
