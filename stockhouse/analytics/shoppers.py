@@ -19,7 +19,10 @@ def visits_with_stock(searches: DataFrame, log: DataFrame) -> DataFrame:
     _, changes = change_log.in_order(log)
     units, units_before = (F.greatest(F.col(level), F.lit(0)) for level in (LEVEL, "previous_level"))
     moves = changes.where(F.isnull("previous_level") | (units != units_before)).select(
-        "product_id", F.col("changed_at").alias("moment"), (units - units_before).alias("added"), F.lit(0).alias("visits")
+        "product_id",
+        F.col("changed_at").alias("moment"),
+        (units - units_before).alias("added"),
+        F.lit(0).alias("visits"),
     )
     visits = searches.dropna(subset="opened_product_id").select(
         F.col("opened_product_id").alias("product_id"), F.col("searched_at").alias("moment"), F.lit(1).alias("visits")
@@ -27,7 +30,9 @@ def visits_with_stock(searches: DataFrame, log: DataFrame) -> DataFrame:
     events = moves.unionByName(visits, allowMissingColumns=True)
     moments = events.groupBy("product_id", "moment").agg(F.sum("added").alias("added"), F.sum("visits").alias("visits"))
 
-    timeline = Timeline.fit(visits.drop("visits").union(log.select("product_id", "changed_at")), ["product_id"], ["moment"])
+    timeline = Timeline.fit(
+        visits.drop("visits").union(log.select("product_id", "changed_at")), ["product_id"], ["moment"]
+    )
     summed = timeline.scan(
         moments, total=running_sum(F.coalesce("added", F.lit(0))), changes=running_sum(F.isnotnull("added").cast("int"))
     )

@@ -69,7 +69,9 @@ def _target(warehouse: Warehouse, options: Options) -> dict:
     return {"load": _loader(warehouse, options), "purpose": "database" if options.in_database else "warehouse"}
 
 
-def _run_stream(warehouse: Warehouse, options: Options, start: Callable[..., StreamingQuery], *arguments, **more) -> None:
+def _run_stream(
+    warehouse: Warehouse, options: Options, start: Callable[..., StreamingQuery], *arguments, **more
+) -> None:
     """Run a stream once, or with an interval until it is stopped or fails for another reason than storage."""
     start = partial(start, warehouse, *arguments, every=options.every, **more)
     if options.every:
@@ -223,7 +225,9 @@ def _publish(warehouse: Warehouse, options: Options) -> dict:
 def _publish_users(warehouse: Warehouse, options: Options) -> dict:
     """Merge a time range of profile uploads into the configured database's user history."""
     database, bounds = Database.from_session(warehouse.spark), map(parse_utc, (options.start_after, options.end_at))
-    return database_sync.write_back_user_history(database, "dim_user_history", warehouse.read("stg_userprofile"), *bounds)
+    return database_sync.write_back_user_history(
+        database, "dim_user_history", warehouse.read("stg_userprofile"), *bounds
+    )
 
 
 def _publish_products(warehouse: Warehouse, options: Options) -> dict:

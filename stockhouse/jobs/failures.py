@@ -26,7 +26,9 @@ def failure_alerts(events: DataFrame, **aggregates: Column) -> DataFrame:
 
     It comes from the first of them that has a time; an event with an error text is preferred.
     """
-    failures = failure_events(events).withColumns({"untimed": F.isnull("event_time"), "silent": F.isnull("error_message")})
+    failures = failure_events(events).withColumns(
+        {"untimed": F.isnull("event_time"), "silent": F.isnull("error_message")}
+    )
     order = ["untimed", "event_time", "job_name", "silent", "error_message"]
     fields = failure_fields(F.col("job_name"), F.col("run_id"), F.col("error_message"))
     first = first_per_key(failures, ["run_id"], order, **aggregates).withColumns(fields)

@@ -139,7 +139,9 @@ class Refresh:
         if started := events.report(self._run_key("start")):
             return started
         tables = {name: self.warehouse.table(name) for name in CHANGED_TABLES}
-        names = reduce(DataFrame.union, (table.read().select(F.lit(name).alias("name")) for name, table in tables.items()))
+        names = reduce(
+            DataFrame.union, (table.read().select(F.lit(name).alias("name")) for name, table in tables.items())
+        )
         found = {
             "versions": {name: table.version() for name, table in tables.items()},
             "rows": dict(names.groupBy("name").count().collect()),

@@ -65,7 +65,9 @@ def range_key(after: datetime, until: datetime) -> str:
     return f"user_history/{after.isoformat()}/{until.isoformat()}"
 
 
-def merge_uploads(history: Table, uploads: DataFrame, after: datetime, until: datetime, run_key: str, notes: dict) -> dict:
+def merge_uploads(
+    history: Table, uploads: DataFrame, after: datetime, until: datetime, run_key: str, notes: dict
+) -> dict:
     """Close and insert the versions of any time range in a single commit, which rewrites the current versions."""
     closed = close_superseded(history.read([CURRENT]), uploads_between(uploads, after, until))
     added = labelled(unloaded_versions(uploads, history.read(), after, until), INSERTED)

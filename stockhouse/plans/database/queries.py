@@ -70,7 +70,7 @@ def database_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database's inventory staging after a drill: all deliveries land beside a stray file, and a poll fails before each."""
+    """A database's inventory staging after a drill: deliveries land beside a stray file, each after a failed poll."""
     database, feed = Database.from_session(spark, or_in_process=True), INVENTORY_FEED
     warehouse, landing, failed_for = Warehouse.temporary(spark), scratch_folder(spark, "landing"), set()
     staging, archive = read_tables(spark, data_dir, feed.staging, feed.archive)

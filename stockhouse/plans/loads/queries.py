@@ -84,7 +84,9 @@ def feed_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load reports of a drill in which a poll fails before each delivery, and the oldest one comes last."""
     warehouse = Warehouse.temporary(spark, data_dir)
     replay_archive(warehouse, PRODUCT_FEED, delayed=1, source=UnreliableFile)
-    columns, effects = ("columns_found", "missing_columns", "unknown_columns"), ("rows_staged", "rows_closed", "rows_inserted")
+    columns, effects = ("columns_found", "missing_columns", "unknown_columns"), (
+        "rows_staged", "rows_closed", "rows_inserted"
+    )
     return warehouse.read("delivery_ledger").select("modified_at", "verdict", "records", *columns, *effects)
 
 

@@ -49,10 +49,14 @@ def unheld_wordings(wordings: DataFrame, texts: DataFrame, first_tries: int = _F
     words = requests.select("request", F.explode(_words("wording")).alias("word"))
     needs = words.select("request", F.explode(F.array_distinct(longest_pieces)).alias("piece"))
 
-    texts = materialize(texts.select("search_text").dropna().distinct().withColumn("text_no", F.monotonically_increasing_id()))
+    texts = materialize(
+        texts.select("search_text").dropna().distinct().withColumn("text_no", F.monotonically_increasing_id())
+    )
     holders = materialize(_holders(texts, needs))
     spread = lookup(needs, holders.groupBy("piece").count(), ["piece"])
-    rarest = spread.groupBy("request").agg(F.min(F.struct("count", "piece")).alias("rarest")).select("request", "rarest.*")
+    rarest = spread.groupBy("request").agg(
+        F.min(F.struct("count", "piece")).alias("rarest")
+    ).select("request", "rarest.*")
     asked = materialize(requests.join(rarest, "request"))
 
     def with_texts(rows: DataFrame) -> DataFrame:

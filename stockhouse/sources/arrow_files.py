@@ -26,7 +26,9 @@ class ArrowFiles:
         """With the endpoint and credentials that the session's ``spark.hadoop.fs.s3a`` settings name."""
         hadoop = spark._jsc.hadoopConfiguration()
         options = {name: value for name, setting in _S3_SETTINGS.items() if (value := hadoop.get(setting))}
-        return cls(options if hadoop.getBoolean("fs.s3a.connection.ssl.enabled", True) else options | {"scheme": "http"})
+        return cls(
+            options if hadoop.getBoolean("fs.s3a.connection.ssl.enabled", True) else options | {"scheme": "http"}
+        )
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system of a full URI as Hadoop writes it, and the path in there."""

@@ -63,7 +63,7 @@ class Buckets:
         bucketed.saveAsTable(self._new_name(), "parquet", path=SharedPath(self.spark, folder).qualified())
 
     def scan(self, schema: StructType, folders: Sequence[str], loose: Sequence[DataFrame]) -> DataFrame:
-        """The rows of folders written with these buckets and of ``loose`` frames, dealt. Only the latter are shuffled."""
+        """Folders written with these buckets and ``loose`` frames, dealt. Only the latter are shuffled."""
         parts = [reduce(DataFrame.union, loose)] if loose else []
         if self.count > 1:
             parts = list(map(self.dealt, parts))

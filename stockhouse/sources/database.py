@@ -109,7 +109,9 @@ class Database:
     def highest(self, table: str, key: str, below: int | None = None) -> int:
         """The greatest value of a whole-number key, of all or of those below a bound, and at least 0."""
         condition = "1 = 1" if below is None else f"{self.quoted(key)} < {below}"
-        (highest,) = self._load(query=f"SELECT MAX({self.quoted(key)}) AS highest FROM {table} WHERE {condition}").first()
+        (highest,) = self._load(
+            query=f"SELECT MAX({self.quoted(key)}) AS highest FROM {table} WHERE {condition}"
+        ).first()
         return max(int(highest or 0), 0)
 
     def has(self, table: str) -> bool:
@@ -137,7 +139,9 @@ class Database:
         """Make an empty table for such rows, with an index on the keys, unless there is one."""
         if self.has(table):
             return
-        texts = ", ".join(f"{name} {self.text_key_type}" for name, kind in rows.dtypes if name in keys and kind == "string")
+        texts = ", ".join(
+            f"{name} {self.text_key_type}" for name, kind in rows.dtypes if name in keys and kind == "string"
+        )
         self._insert(rows.limit(0), table, **({"createTableColumnTypes": texts} if texts else {}))
         if keys:
             self._execute(f"CREATE INDEX keys_{uuid4().hex[:16]} ON {table} ({', '.join(map(self.quoted, keys))})")
@@ -254,7 +258,9 @@ class Database:
         places = [keyed * share // shares + 1 for share in range(1, shares)]
         ordered = f"SELECT {key} AS cut FROM {table} WHERE ({condition}) AND {key} IS NOT NULL ORDER BY {key}"
         numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
-        quantiles = self._load(query=f"SELECT place, cut FROM ({numbered}) numbered WHERE place IN ({str(places)[1:-1]})")
+        quantiles = self._load(
+            query=f"SELECT place, cut FROM ({numbered}) numbered WHERE place IN ({str(places)[1:-1]})"
+        )
         for cut, repeats in Counter(cut for _, cut in sorted(quantiles.collect())).items():
             value = _literal(_PLAIN_BEGINNING.match(cut)[0] if isinstance(cut, str) else cut)
             limits += [f"{key} < {value}", f"{key} <= {value}"][:repeats]

@@ -54,7 +54,9 @@ class OverwrittenFile(DataSource):
         expose_package(spark)
         spark.dataSource.register(cls)
         options = {_S3_OPTION + name: value for name, value in ArrowFiles.of(spark).s3_options.items()}
-        return spark.readStream.load(SharedPath(spark, path).qualified(), cls.name(), block_bytes=block_bytes, **options)
+        return spark.readStream.load(
+            SharedPath(spark, path).qualified(), cls.name(), block_bytes=block_bytes, **options
+        )
 
     def schema(self) -> str:
         return _COLUMNS
@@ -63,7 +65,9 @@ class OverwrittenFile(DataSource):
         return _Reader(self)
 
     def locate(self) -> tuple[fs.FileSystem, str]:
-        options = {name.removeprefix(_S3_OPTION): value for name, value in self.options.items() if name.startswith(_S3_OPTION)}
+        options = {
+            name.removeprefix(_S3_OPTION): value for name, value in self.options.items() if name.startswith(_S3_OPTION)
+        }
         return ArrowFiles(options).locate(self.options["path"])
 
     def look(self) -> datetime | None:

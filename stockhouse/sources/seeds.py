@@ -56,7 +56,9 @@ class Seed:
         if later := self._later(batches):
             batches = [*batches, {"files": sorted(later), "bytes": estimated_bytes(self._rows(later)), "replaced": []}]
         return [
-            batch | {"replaced": None if None in (sections, batch["replaced"]) else sorted({*batch["replaced"], *sections})}
+            batch | {
+                "replaced": None if None in (sections, batch["replaced"]) else sorted({*batch["replaced"], *sections})
+            }
             for batch in batches
         ]
 

@@ -15,8 +15,9 @@ _HELD_BY = "held_by"
 
 
 def held_by(checkpoint: str, batch_id: int, columns: Sequence[str], **reader_options: str) -> dict:
-    """The note with which a stream commits: its state after that batch, read as these SQL columns, is the current rows."""
-    return {_HELD_BY: {"checkpoint": checkpoint, "columns": list(columns), "options": reader_options | {"batchId": batch_id}}}
+    """A commit's note that the current rows are the state after that batch, read as these SQL columns."""
+    options = reader_options | {"batchId": batch_id}
+    return {_HELD_BY: {"checkpoint": checkpoint, "columns": list(columns), "options": options}}
 
 
 class StreamedTable(Table):

@@ -315,7 +315,7 @@ class Table:
         return {f"{folder}/{name}": name.removeprefix(f"{_SECTION}=") for name in names}
 
     def _commits(self) -> list[_Commit]:
-        """The commits in order, a rewrite before the appends that raced with it. Of two attempts at a run, the first counts."""
+        """The commits in order, a rewrite before appends of its version. Of two attempts, the first counts."""
         listed, first_attempts = (_Commit(*name.split("-")) for name in self._log.names()), {}
         for commit in sorted(listed, key=lambda commit: (commit.version, commit.mode == "append")):
             first_attempts.setdefault(commit.run_digest, commit)

@@ -73,7 +73,7 @@ class KeyedState(ABC):
         return f"{self.name()}/checkpoint"
 
     def follow(self, name: str, stream: DataFrame, prepare: runner.Handler, every: str | None) -> StreamingQuery:
-        """Start the first stream. While that keeps running, so does this one, with its state loaded on the executors."""
+        """Start the first stream. While that keeps running, so does this one, with its state loaded."""
         self._every = every and _POLL_INTERVAL
         return _ChainedQuery(runner.start(self.warehouse, name, stream, prepare, every), self.stop)
 
@@ -164,7 +164,8 @@ def _about_waiting(root: SharedPath) -> dict:
 
 def _waiting(spark: SparkSession, root: SharedPath) -> Increment:
     fields = _about_waiting(root)
-    for part, folder in (("rows", f"{root}/increments/{fields.pop('folder')}/rows"), ("requests", f"{root}/{_WAITING}")):
+    folders = {"rows": f"{root}/increments/{fields.pop('folder')}/rows", "requests": f"{root}/{_WAITING}"}
+    for part, folder in folders.items():
         fields[part] = spark.read.schema(StructType.fromJson(fields[part])).parquet(folder)
     return Increment(**fields)
 

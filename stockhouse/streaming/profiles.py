@@ -19,7 +19,13 @@ from pyspark.sql.types import StructType
 from stockhouse.functions.columns import aliased
 from stockhouse.functions.run_keys import INITIAL_CURSOR, cursor_text, profile_run_key
 from stockhouse.functions.times import moment, parse_utc
-from stockhouse.jobs.user_history import close_superseded, first_uploads, unloaded_versions, upload_versions, uploads_between
+from stockhouse.jobs.user_history import (
+    close_superseded,
+    first_uploads,
+    unloaded_versions,
+    upload_versions,
+    uploads_between,
+)
 from stockhouse.operators.changes import CLOSED, INSERTED, KEPT, labelled
 from stockhouse.operators.groups import last_per_key
 from stockhouse.operators.joins import without_keys_in
@@ -84,7 +90,8 @@ class ProfileLoader(KeyedState):
     def poll(self) -> dict:
         """Load all rows of ``stg_userprofile`` that are stamped after the cursor; without any, write nothing."""
         uploads, cursor = self.warehouse.read("stg_userprofile"), self.cursor()
-        found = waiting_uploads(uploads, cursor).withColumn("run_key", profile_run_key(F.col("cursor"))).first().asDict()
+        waiting = waiting_uploads(uploads, cursor)
+        found = waiting.withColumn("run_key", profile_run_key(F.col("cursor"))).first().asDict()
         return self._load(uploads, cursor, found["run_key"], found) if found["new_rows"] else {"new_rows": 0}
 
     def load_increment(self, uploads: DataFrame, run_key: str) -> dict:
@@ -131,7 +138,8 @@ class ProfileLoader(KeyedState):
         in_files, is_rewritten = self._history.stored([CURRENT]), False
         if in_files.inputFiles():
             if batch_id == 0:
-                in_files = without_keys_in(in_files, increment.requests.where(step == _ADOPT), ["user_id", "start_date"])
+                adopted = increment.requests.where(step == _ADOPT)
+                in_files = without_keys_in(in_files, adopted, ["user_id", "start_date"])
             closings = increment.requests.where(step == _CLOSE).withColumnRenamed("start_date", "upload_date")
             in_files = close_superseded(in_files, closings)
             is_rewritten = batch_id == 0 or not in_files.where(F.col("action") == CLOSED).isEmpty()
@@ -161,7 +169,8 @@ class ProfileLoader(KeyedState):
                 holdings = holdings.union(_requests(self._sole_current_versions(), _ADOPT))
             return holdings.unionByName(closings, allowMissingColumns=True)
 
-        self.hand_over(run_key, versions, ask, found | {"after": cursor.isoformat(), "state": state, "newest_start": newest_start})
+        notes = found | {"after": cursor.isoformat(), "state": state, "newest_start": newest_start}
+        self.hand_over(run_key, versions, ask, notes)
         report = self._history.report(run_key)
         log.info("profile uploads loaded: %s", report)
         return report
@@ -177,12 +186,12 @@ class ProfileLoader(KeyedState):
 
     def _sole_current_versions(self) -> DataFrame:
         current = self._history.stored([CURRENT]).dropna(subset=["user_id", "start_date"])
-        ends_open = F.bool_and(F.col("end_date") == moment(OPEN_END))
-        return last_per_key(current, ["user_id"], _HELD_COLUMNS, is_sole=(F.count("*") == 1) & ends_open).where("is_sole")
+        is_sole = (F.count("*") == 1) & F.bool_and(F.col("end_date") == moment(OPEN_END))
+        return last_per_key(current, ["user_id"], _HELD_COLUMNS, is_sole=is_sole).where("is_sole")
 
 
 def waiting_uploads(uploads: DataFrame, cursor: datetime, **more: Column) -> DataFrame:
-    """One row: the number of ``new_rows`` past the cursor, where they would move the ``cursor``, and ``more`` aggregates.
+    """One row: the ``new_rows`` past the cursor, where they would move the ``cursor``, and ``more`` aggregates.
 
     The filter reaches the scan, which so skips the files that hold only older stamps.
     """

@@ -185,7 +185,10 @@ def _run_event(dice: _Dice) -> tuple:
 
 
 def _search(dice: _Dice, number: int) -> tuple:
-    words = dice.choices(["KETTLE", "ettl", "tea", "organic", "organics", "5", "หม้", "élite", "elite", "%", "_", "\xa0"], k=dice.randint(1, 3))
+    words = dice.choices(
+        ["KETTLE", "ettl", "tea", "organic", "organics", "5", "หม้", "élite", "elite", "%", "_", "\xa0"],
+        k=dice.randint(1, 3),
+    )
     text = dice.choice([dice.skewed(PRODUCT_NAMES), dice.choice([" ", "\t\n"]).join(words)])
     return number, dice.time(), text, dice.maybe(dice.pair()[0], missing=0.3)
 

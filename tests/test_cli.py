@@ -107,6 +107,14 @@ def test_fetching_a_table_from_a_database_keeps_repeats_and_nulls(spark, tmp_pat
     assert rows_of(Warehouse(spark, str(tmp_path)).read("alert_history")) == rows_of(alerts)
 
 
+def test_watching_a_file_once_loads_it_into_the_database(spark, tmp_path, connected):
+    (session, url), history = connected, "dim_warehouses"
+    frame(spark, history, []).write.jdbc(url, history)
+    path = deliver(tmp_path / "stg_inventory.csv", "warehouse_id,warehouse_name\nW,North\n", day(1))
+    assert main(["watch", "inventory", path, "--in-database", "--warehouse", str(tmp_path / "w")], session) == 0
+    assert rows_of(spark.read.jdbc(url, history), "warehouse_id_pk", "warehouse_name") == {(1, "North"): 1}
+
+
 def test_running_a_ready_made_query(spark, awkward_dir, tmp_path):
     main(["query", "shared_names", awkward_dir, "--output", str(tmp_path / "out")], spark)
     assert pq.read_table(tmp_path / "out").num_rows

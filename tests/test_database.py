@@ -67,7 +67,9 @@ def test_an_upsert_refuses_repeated_and_null_keys(spark, key):
 
 
 def test_text_keys_match_exactly_and_may_be_long(spark):
-    database, schema = Database(spark, Database.in_process(spark).options, text_key_type="VARCHAR(6000)"), "key string, n int"
+    database, schema = Database(
+        spark, Database.in_process(spark).options, text_key_type="VARCHAR(6000)"
+    ), "key string, n int"
     database.upsert(frame(spark, schema, [("a", 1), ("k" * 5000, 1)]), "things", ["key"])
     database.upsert(frame(spark, schema, [("a ", 2), ("A", 2), ("k" * 5000, 2)]), "things", ["key"])
     assert rows_of(database.scan("things", "n")) == Counter([("a", 1), ("a ", 2), ("A", 2), ("k" * 5000, 2)])
@@ -85,7 +87,9 @@ def test_a_table_without_a_key_changes_once_per_run_and_all_or_nothing(spark):
     database, alerts = Database.in_process(spark), frame(spark, "alert_history", [(None, "North", 1, day(1))] * 2)
     assert [database.append_once(alerts, "alerts", "run") for _ in range(2)] == [{"rows_inserted": 2}] * 2
     with pytest.raises(Py4JJavaError):
-        database.apply("alerts", "broken", {"good": Change(alerts), "bad": Change(alerts.toDF("no", "such", "column", "here"))})
+        database.apply(
+            "alerts", "broken", {"good": Change(alerts), "bad": Change(alerts.toDF("no", "such", "column", "here"))}
+        )
     assert database.scan("alerts", "alerted_at").count() == 2 and database.report("alerts", "broken") is None
 
 
@@ -136,8 +140,12 @@ def test_a_delivery_reaches_staging_and_history_once_and_keeps_the_entry_time(sp
         return tuple(report[name] for name in ("verdict", "rows_sent", "rows_closed", "rows_inserted"))
 
     records = [("P", 6, day(2)), ("P ", 1, ""), ("P ", 2, day(3)), ("", 9, day(4))]
-    assert publish(5, *((key, "W", "Coast", level, day(1), typed) for key, level, typed in records)) == ("load", 3, 1, 1)
-    assert [publish(4, ("P", "W", "Late")), publish(6, ("P", "W", "Bad", "many"))] == [("stale", 0, 0, 0), ("refuse", 0, 0, 0)]
+    assert publish(
+        5, *((key, "W", "Coast", level, day(1), typed) for key, level, typed in records)
+    ) == ("load", 3, 1, 1)
+    assert [
+        publish(4, ("P", "W", "Late")), publish(6, ("P", "W", "Bad", "many"))
+    ] == [("stale", 0, 0, 0), ("refuse", 0, 0, 0)]
     staged = rows_of(database.scan("stg_inventory", "product_id"), "product_id", "stock_level", "update_at")
     assert staged == Counter([("P", 6, None), ("P ", 2, None), (None, 9, day(4))])
     versions = rows_of(database.scan("dim_warehouses", "warehouse_id_pk"))
@@ -149,7 +157,9 @@ def test_each_stock_check_sees_the_database_as_it_stands_and_a_retry_adds_nothin
     database, warehouse, fact = Database.in_process(spark), warehouse_with(FlakyWarehouse), "fct_inventory_history"
     tables = {
         fact: [(key, 1, level, True, day(1), None) for key, level in ((0, 4), (1, 4), (2, 5), (99, 4))],
-        "dim_products_history": [{"pk_id": key, "product_name": name} for key, name in enumerate(["Pen", "Pen ", "Ink"])],
+        "dim_products_history": [
+            {"pk_id": key, "product_name": name} for key, name in enumerate(["Pen", "Pen ", "Ink"])
+        ],
         "dim_warehouses": [{"warehouse_id_pk": 1, "warehouse_name": "North"}],
         "alert_history": [("Pen", "North", 1, day(1))],
     }
@@ -160,7 +170,9 @@ def test_each_stock_check_sees_the_database_as_it_stands_and_a_retry_adds_nothin
         return until_done(lambda: check_database_stock(database, warehouse, day(number), threshold=5))["alerts"]
 
     assert check(2) == check(2) == 2
-    database.upsert(frame(spark, fact, [(2, 1, 0, True, day(1), None), (99, 1, 4, False, day(1), day(3))]), fact, ["fk_product_id"])
+    database.upsert(
+        frame(spark, fact, [(2, 1, 0, True, day(1), None), (99, 1, 4, False, day(1), day(3))]), fact, ["fk_product_id"]
+    )
     assert check(3) == 1
     alerted = rows_of(database.scan("alert_history", "alerted_at"), "product_name", "alerted_at")
     assert alerted == Counter([("Pen", day(1)), ("Pen ", day(2)), (None, day(2)), ("Ink", day(3))])

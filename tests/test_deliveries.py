@@ -120,7 +120,9 @@ def test_an_older_delivery_is_stale_and_versions_never_run_backwards(warehouse_w
         path = deliver(tmp_path / "feed.csv", f"{HEADER}P,{name},10,{day(1)}", modified_at)
         return load_delivery(warehouse, PRODUCT_FEED, path, clock)
 
-    verdicts = [load(*delivery)["verdict"] for delivery in (("Newer", day(5), day(9)), ("Newest", day(6)), ("Missed", day(2)))]
+    verdicts = [
+        load(*delivery)["verdict"] for delivery in (("Newer", day(5), day(9)), ("Newest", day(6)), ("Missed", day(2)))
+    ]
     assert verdicts == ["load", "load", "stale"]
     assert rows_of(warehouse.read("stg_products"), "product_name") == {("Newest",): 1}
     assert rows_of(warehouse.read(PRODUCT.table), "pk_id", "product_name", "start_date", "end_date") == Counter(
@@ -151,7 +153,11 @@ def test_a_storage_error_is_left_to_the_next_poll_but_another_error_is_not(wareh
 def test_the_recovery_drill_reports_every_delivery(spark, data_root):
     folder = str(data_root / "sf0.001")
     reports = sorted(queries.feed_recovery_job(spark, folder).collect())
-    ledger = [row for row in stated_result("feed_delivery_ledger", folder).sort_by("modified_at").to_pylist() if row["feed"] == "product"]
+    ledger = [
+        row
+        for row in stated_result("feed_delivery_ledger", folder).sort_by("modified_at").to_pylist()
+        if row["feed"] == "product"
+    ]
     headers = dict(duckdb_over(folder).sql("SELECT DISTINCT modified_at, header FROM product_feed").fetchall())
     assert [report.verdict for report in reports] == ["stale", *(row["verdict"] for row in ledger[1:])]
     assert [report.records for report in reports] == [row["records"] for row in ledger]
@@ -165,7 +171,9 @@ def test_the_preview_equals_the_load_whatever_the_verdict(spark, warehouse_with,
     records = [(1, day(5), HEADER.strip(), "P,Quill,10,"), (2, day(5), HEADER.strip(), f"Q,Ink,{price},")]
     source = warehouse_with(dim_products_history=[PEN], product_feed=records).source_dir
     previewed = rows_of(steps.scd2_products(spark, source).drop("action"))
-    assert previewed == rows_of(queries.product_feed_job(spark, source)) and len(previewed) == (3 if price == "12" else 1)
+    assert previewed == rows_of(
+        queries.product_feed_job(spark, source)
+    ) and len(previewed) == (3 if price == "12" else 1)
 
 
 def _new_products(records: list[dict], current: list[dict]):

@@ -29,7 +29,9 @@ def _stocked(spark, folder: Path, kind=Warehouse) -> Warehouse:
     _arrive(warehouse, "dim_products_history", "first", products)
     _arrive(warehouse, "dim_warehouses", "first", [(1, "W", "North", day(0), OPEN_END, True)])
     _arrive(warehouse, FACT, "first", [(0, 1, 50, True, day(1), None)])
-    _arrive(warehouse, LOG, "first", [(1, "Pen", "W", 50, day(1)), (2, "Pen", "W", 40, day(2)), (3, None, "W", 1, day(2))])
+    _arrive(
+        warehouse, LOG, "first", [(1, "Pen", "W", 50, day(1)), (2, "Pen", "W", 40, day(2)), (3, None, "W", 1, day(2))]
+    )
     return warehouse
 
 
@@ -96,7 +98,9 @@ def test_two_nights_equal_the_statements_of_their_steps_in_turn(spark, data_root
     folder = str(data_root / "sf0.01")
     connection = duckdb_over(folder)
     for table in (LOG, FACT):
-        connection.execute(f"ALTER VIEW {table} RENAME TO all_{table}; CREATE TABLE {table} AS FROM all_{table} LIMIT 0")
+        connection.execute(
+            f"ALTER VIEW {table} RENAME TO all_{table}; CREATE TABLE {table} AS FROM all_{table} LIMIT 0"
+        )
     for early in ("IS TRUE", "IS NOT TRUE"):
         for table, time in ((LOG, "changed_at"), (FACT, "start_date")):
             connection.execute(f"INSERT INTO {table} BY NAME FROM all_{table} WHERE ({time} < '{FIRST_NIGHT}') {early}")

@@ -28,10 +28,22 @@ def _changes(key: int, at: int) -> list:
 
 # For each stream: the table that it keeps, a key's rows on a day, and a row that changes nothing.
 CASES = {
-    "user-history": ("dim_user_history", lambda key, at: [{"user_id": key, "upload_date": day(at)}] * (3 - at), {"upload_date": day(9)}),
-    "stock-alerts": ("alert_history", lambda key, at: [(key, place, 5, True, day(at), None) for place in range(at)], {"stock_level": 50}),
+    "user-history": (
+        "dim_user_history",
+        lambda key, at: [{"user_id": key, "upload_date": day(at)}] * (3 - at),
+        {"upload_date": day(9)},
+    ),
+    "stock-alerts": (
+        "alert_history",
+        lambda key, at: [(key, place, 5, True, day(at), None) for place in range(at)],
+        {"stock_level": 50},
+    ),
     "shortage-alerts": ("shortage_alerts", _changes, (0, None, "W", 5, day(9))),
-    "failure-alerts": ("failure_alerts", lambda key, at: [(f"{n}/{key}", "load", "FAILURE", "", day(at)) for n in range(at)], {"status": "SUCCESS"}),
+    "failure-alerts": (
+        "failure_alerts",
+        lambda key, at: [(f"{n}/{key}", "load", "FAILURE", "", day(at)) for n in range(at)],
+        {"status": "SUCCESS"},
+    ),
 }
 
 
@@ -42,10 +54,20 @@ def _follow(warehouse: Warehouse, name: str, landing: Path, number: int, rows: l
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_a_hundred_keys_write_a_hundred_rows_and_read_none_of_the_past(name, spark, tmp_path_factory, side_by_side, request):
+def test_a_hundred_keys_write_a_hundred_rows_and_read_none_of_the_past(
+    name, spark, tmp_path_factory, side_by_side, request
+):
     root = tmp_path_factory.mktemp("increments")
-    write_rows(root / f"{PRODUCT.table}.parquet", PRODUCT.table, [{"pk_id": key, "product_name": str(key)} for key in range(KEYS)])
-    write_rows(root / "dim_warehouses.parquet", "dim_warehouses", [{"warehouse_id_pk": n, "warehouse_name": str(n)} for n in (0, 1)])
+    write_rows(
+        root / f"{PRODUCT.table}.parquet",
+        PRODUCT.table,
+        [{"pk_id": key, "product_name": str(key)} for key in range(KEYS)],
+    )
+    write_rows(
+        root / "dim_warehouses.parquet",
+        "dim_warehouses",
+        [{"warehouse_id_pk": n, "warehouse_name": str(n)} for n in (0, 1)],
+    )
 
     def rows_written(name: str) -> list[int]:
         (table, rows_for, idle), landing = CASES[name], root / name / "landing"
@@ -53,7 +75,9 @@ def test_a_hundred_keys_write_a_hundred_rows_and_read_none_of_the_past(name, spa
         _follow(warehouse, name, landing, 1, [row for key in range(KEYS) for row in rows_for(key, 1)])
         for stored in (table, "outbox"):
             spoil_rows(root / name / stored)
-        _follow(warehouse, name, landing, 2, [row for key in range(0, KEYS, KEYS // CHANGED) for row in rows_for(key, 2)])
+        _follow(
+            warehouse, name, landing, 2, [row for key in range(0, KEYS, KEYS // CHANGED) for row in rows_for(key, 2)]
+        )
         _follow(warehouse, name, landing, 3, [idle])
         return [report["rows_written"] for report in warehouse.table(table).reports_by("test", since=0)]
 
@@ -61,7 +85,9 @@ def test_a_hundred_keys_write_a_hundred_rows_and_read_none_of_the_past(name, spa
 
 
 def test_one_change_upserts_one_pair_of_the_current_stock(spark, tmp_path):
-    warehouse, everything = Warehouse(spark, str(tmp_path), writer="test"), [row for key in range(KEYS) for row in _changes(key, 1)]
+    warehouse, everything = Warehouse(spark, str(tmp_path), writer="test"), [
+        row for key in range(KEYS) for row in _changes(key, 1)
+    ]
     for number, rows in enumerate([everything, _changes(7, 2), [(0, None, "W", 5, day(9))]]):
         _follow(warehouse, "current-stock", tmp_path / "landing", number, rows)
     reports = warehouse.table("current_stock").reports_by("test", since=0)
@@ -94,9 +120,15 @@ def _shuffled_scans(plan: str) -> dict[str, bool]:
 
 
 @pytest.mark.parametrize("bucket_bytes", [2**30, 10_000, 2000])
-def test_an_upsert_reads_bucketed_rows_once_and_does_not_shuffle_them(spark, tmp_path_factory, bucket_bytes, side_by_side, request):
+def test_an_upsert_reads_bucketed_rows_once_and_does_not_shuffle_them(
+    spark, tmp_path_factory, bucket_bytes, side_by_side, request
+):
     source = tmp_path_factory.mktemp("source")
-    write_rows(source / "stg_products.parquet", "stg_products", [(f"P{n}", "Old", None, None, None, day(-(n % 60))) for n in range(600)])
+    write_rows(
+        source / "stg_products.parquet",
+        "stg_products",
+        [(f"P{n}", "Old", None, None, None, day(-(n % 60))) for n in range(600)],
+    )
 
     def run(bucket_bytes: int) -> tuple:
         session = spark.newSession()
@@ -108,7 +140,9 @@ def test_an_upsert_reads_bucketed_rows_once_and_does_not_shuffle_them(spark, tmp
             return frame(session, "product_feed", [(number, day(5), HEADER, line) for number, line in enumerate(lines)])
 
         first = catch_up_staging(warehouse, PRODUCT_FEED, delivery("First", range(300)), "first")
-        staging, second = warehouse.table("stg_products"), delivery("Second", range(200, 700), f"P0,Next month,{day(3)}")
+        staging, second = warehouse.table("stg_products"), delivery(
+            "Second", range(200, 700), f"P0,Next month,{day(3)}"
+        )
         files = len(list(Path(staging.location).glob("*/*/*.parquet")))
         with Buckets(session, PRODUCT_FEED.keys, first["buckets"]) as buckets:
             stored = staging.read(["2023-11-01", "2023-12-01", "2024-01-01"], buckets)
@@ -118,7 +152,9 @@ def test_an_upsert_reads_bucketed_rows_once_and_does_not_shuffle_them(spark, tmp
 
     count, files, plan, names = side_by_side(request, run)
     assert (count > 1) == (bucket_bytes < 2**30) and files == 2 * count
-    assert [is_shuffled for scan, is_shuffled in _shuffled_scans(plan).items() if "stockhouse_buckets" in scan] == [False]
+    assert [
+        is_shuffled for scan, is_shuffled in _shuffled_scans(plan).items() if "stockhouse_buckets" in scan
+    ] == [False]
     assert "SortMergeJoin" in plan and plan.count("Join") == 1
     assert names == Counter({("First",): 200, ("Second",): 500, ("Next month",): 1})
 
@@ -127,7 +163,9 @@ def test_a_load_reads_no_fact_row_and_an_unchanged_delivery_writes_no_history(wa
     warehouse = warehouse_with(fct_inventory_history=[{"fk_product_id": key} for key in (3, 41, None)])
     spoil_rows(tmp_path / "source")
     for number in (1, 2):
-        load_delivery(warehouse, PRODUCT_FEED, deliver(tmp_path / "feed.csv", "product_id,base_price\nP,5", day(number)))
+        load_delivery(
+            warehouse, PRODUCT_FEED, deliver(tmp_path / "feed.csv", "product_id,base_price\nP,5", day(number))
+        )
     assert rows_of(warehouse.read(PRODUCT.table), "pk_id") == {(42,): 1}
     assert warehouse.table(PRODUCT.table).version() == 1
 
@@ -139,6 +177,8 @@ def test_the_highest_key_is_found_despite_placeholders_and_missing_statistics(sp
 
     plain = file("plain", 3, 8)
     assert "PushedAggregation: [MAX(key)]" in final_plan(footer_maximum(spark, [plain], "key"))
-    others = [file("empty"), file("null", None), file("placeholder", 9, 2**62), file("bare", 10, write_statistics=False)]
+    others = [
+        file("empty"), file("null", None), file("placeholder", 9, 2**62), file("bare", 10, write_statistics=False)
+    ]
     assert [highest_key(spark, [plain, other], "key", at_least=5, below=100) for other in others] == [8, 8, 9, 10]
     assert highest_key(spark, [plain], "key", at_least=20) == highest_key(spark, [], "key", at_least=20) == 20

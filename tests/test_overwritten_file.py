@@ -32,10 +32,14 @@ def test_blocks_are_whole_lines_and_add_up_to_the_file(tmp_path, block_bytes):
 
 @pytest.mark.parametrize("block_bytes", [7, 1000])
 def test_a_streamed_folder_gives_the_records_that_reading_it_does(spark, tmp_path, block_bytes):
-    for name, text in (("b.csv", TEXT), ("a.csv", "product_id\nT\n"), ("empty.csv", ""), (".draft", "x\ny"), (DELIVERY_MARKER, "")):
+    for name, text in (
+        ("b.csv", TEXT), ("a.csv", "product_id\nT\n"), ("empty.csv", ""), (".draft", "x\ny"), (DELIVERY_MARKER, "")
+    ):
         assert _blocks(tmp_path, block_bytes)[0] == []
         deliver(tmp_path / name, text, day(1))
-    streamed = records_of_blocks(spark.createDataFrame(*_blocks(tmp_path, block_bytes)), are_whole_files=block_bytes > 500)
+    streamed = records_of_blocks(
+        spark.createDataFrame(*_blocks(tmp_path, block_bytes)), are_whole_files=block_bytes > 500
+    )
     assert rows_of(streamed) == rows_of(read_records(spark, str(tmp_path)))
 
 
@@ -63,7 +67,9 @@ def test_a_running_watcher_starts_a_batch_per_content_and_none_while_idle(wareho
     assert sorted(file.name for file in tmp_path.glob("warehouse/_streams/*/offsets/[0-9]*")) == ["0", "1"]
 
 
-def test_a_delivery_that_storage_errors_held_up_is_loaded_at_the_next_start_and_stray_files_never(warehouse_with, tmp_path):
+def test_a_delivery_that_storage_errors_held_up_is_loaded_at_the_next_start_and_stray_files_never(
+    warehouse_with, tmp_path
+):
     warehouse, landing = warehouse_with(), tmp_path / "landing"
     landing.mkdir()
     deliver(landing / "README.txt", "Counts\nland\nhere", day(9))
@@ -87,7 +93,9 @@ def test_a_stream_whose_checkpoint_was_out_of_reach_is_started_again(spark, tmp_
 
     def start():
         starts.append(obstacle.unlink() if starts else obstacle.touch())
-        return runner.start_at(str(obstacle.parent), spark.readStream.text(str(tmp_path)), lambda _, batch_id: batches.append(batch_id))
+        return runner.start_at(
+            str(obstacle.parent), spark.readStream.text(str(tmp_path)), lambda _, batch_id: batches.append(batch_id)
+        )
 
     runner.keep_running(spark, start)
     assert (len(starts), batches) == (2, [0])
@@ -95,7 +103,12 @@ def test_a_stream_whose_checkpoint_was_out_of_reach_is_started_again(spark, tmp_
 
 def test_workers_get_the_sessions_settings_for_an_object_store(spark):
     # The address and the keys are made up for this test.
-    settings = {"endpoint": "http://store.invalid:9000", "endpoint.region": "made-up", "access.key": "id", "secret.key": "made-up"}
+    settings = {
+        "endpoint": "http://store.invalid:9000",
+        "endpoint.region": "made-up",
+        "access.key": "id",
+        "secret.key": "made-up",
+    }
     hadoop = spark._jsc.hadoopConfiguration()
     try:
         for name, value in settings.items():
@@ -105,5 +118,7 @@ def test_workers_get_the_sessions_settings_for_an_object_store(spark):
         for name in settings:
             hadoop.unset(f"fs.s3a.{name}")
     system, path = store.locate("s3a://bucket/a file")
-    assert (system.region, path, store.s3_options["endpoint_override"]) == ("made-up", "bucket/a file", settings["endpoint"])
+    assert (system.region, path, store.s3_options["endpoint_override"]) == (
+        "made-up", "bucket/a file", settings["endpoint"]
+    )
     assert "made-up" not in repr(store)

@@ -35,10 +35,14 @@ def test_a_failed_job_cancels_only_its_dependants_and_a_restart_continues(wareho
 
 
 def test_the_account_counts_rows_at_the_start_and_leaves_out_other_jobs(spark, warehouse_with):
-    warehouse = warehouse_with(fct_inventory_history=[(1, 1, 5, True, day(1), None)], alert_history=[{"quantity": 1}] * 4)
+    warehouse = warehouse_with(
+        fct_inventory_history=[(1, 1, 5, True, day(1), None)], alert_history=[{"quantity": 1}] * 4
+    )
     refresh = Refresh(warehouse, day(9))
     refresh.run(["low_stock"])
-    warehouse.table("alert_history").rewrite(frame(spark, "alert_history", [{"quantity": 1}] * 2), "a job that loses rows")
+    warehouse.table("alert_history").rewrite(
+        frame(spark, "alert_history", [{"quantity": 1}] * 2), "a job that loses rows"
+    )
     warehouse.table("alert_history").compact("tidy")
     assert ("alert_history", 4, 1, 0, 2) in rows_of(refresh.account())
 

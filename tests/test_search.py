@@ -100,7 +100,9 @@ def test_substitutes_among_copies_and_texts_without_weight(spark):
 
 
 def _weights(spark, texts: dict[str, str]):
-    return term_weights(_text_frame(spark, texts)).withColumnsRenamed({"product_id": "item", "product_count": "frequency"})
+    return term_weights(_text_frame(spark, texts)).withColumnsRenamed(
+        {"product_id": "item", "product_count": "frequency"}
+    )
 
 
 def test_neighbours_stay_exact_when_terms_are_crowded(spark):
@@ -226,7 +228,11 @@ def test_wordings_that_the_first_texts_do_not_answer_meet_all_others(spark):
 
     texts, wordings = [words(3, 14) for _ in range(150)], {words(3, 8) for _ in range(600)}
     found = unheld_wordings(
-        frame(spark, "wording string", list(zip(wordings))), frame(spark, "search_text string", list(zip(texts))), first_tries=1
+        frame(spark, "wording string", list(zip(wordings))),
+        frame(spark, "search_text string", list(zip(texts))),
+        first_tries=1,
     )
-    expected = {wording for wording in wordings if not any(all(word in text for word in wording.split()) for text in texts)}
+    expected = {
+        wording for wording in wordings if not any(all(word in text for word in wording.split()) for text in texts)
+    }
     assert rows_of(found) == Counter(zip(expected)) and 100 < len(expected) < len(wordings) - 100

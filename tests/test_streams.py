@@ -91,7 +91,9 @@ def test_a_small_increment_is_named_from_only_its_own_part_of_a_large_catalogue(
     assert not [file for file in named.inputFiles() if "dim_products" in file]
 
 
-def test_a_running_alert_stream_keeps_its_state_loaded_and_heeds_alerts_that_another_job_records(spark, warehouse_with, tmp_path):
+def test_a_running_alert_stream_keeps_its_state_loaded_and_heeds_alerts_that_another_job_records(
+    spark, warehouse_with, tmp_path
+):
     warehouse = warehouse_with(
         fct_inventory_history=[(2, 1, 5, True, day(1), None)],
         dim_products_history=[{"pk_id": key, "product_name": f"Pen {key}"} for key in range(4)],

@@ -55,7 +55,9 @@ def test_the_cursor_skips_and_counts_late_unstamped_and_anonymous_uploads(spark,
     warehouse = warehouse_with()
     increments = [_uploads(2, 3), _uploads(3, 1, None, 4) + _uploads(8, user=None), _uploads(4)]
     loader = ProfileLoader(warehouse)
-    reports = [loader.load_increment(frame(spark, "stg_userprofile", rows), str(n)) for n, rows in enumerate(increments)]
+    reports = [
+        loader.load_increment(frame(spark, "stg_userprofile", rows), str(n)) for n, rows in enumerate(increments)
+    ]
     assert [report["skipped_rows"] for report in reports] == [0, 4, 1]
     assert reports[-1]["cursor"] == "2024-01-04 07:00:00.000000 +0700"
     assert _stored_periods(warehouse) == _periods((2, 3), (3, 4), (4, None))
@@ -90,7 +92,9 @@ def test_a_poll_that_stopped_before_its_commit_is_finished_before_the_next_range
 def test_a_poll_that_a_rival_overtakes_fails_and_loads_nothing_twice(warehouse_with, monkeypatch):
     warehouse = warehouse_with(stg_userprofile=_uploads(2, 3))
     slow = ProfileLoader(warehouse)
-    monkeypatch.setattr(slow, "hand_over", lambda *arguments: poll_uploads(warehouse) and ProfileLoader.hand_over(slow, *arguments))
+    monkeypatch.setattr(
+        slow, "hand_over", lambda *arguments: poll_uploads(warehouse) and ProfileLoader.hand_over(slow, *arguments)
+    )
     with pytest.raises(ConcurrentWriteError):
         slow.poll()
     assert _stored_periods(warehouse) == _periods((2, 3), (3, None))
