@@ -34,7 +34,7 @@ from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming.backfill import INCREMENTS
 from stockhouse.streaming.catalog import STREAMS
 from stockhouse.streaming.count_checks import settle_all
-from stockhouse.streaming.feed_watch import Load, follow_landing, replay_archive, watch_feed
+from stockhouse.streaming.feed_watch import Load, follow_landing, poll_feed, replay_archive, watch_feed
 from stockhouse.streaming.profiles import poll_uploads
 from stockhouse.streaming.runner import keep_running
 
@@ -87,9 +87,12 @@ def _load(warehouse: Warehouse, options: Options) -> dict:
     return report | {"ok": report["verdict"] == LOAD}
 
 
-def _watch(warehouse: Warehouse, options: Options) -> None:
+def _watch(warehouse: Warehouse, options: Options) -> dict | None:
     """Load a feed file whenever it is overwritten."""
-    _run_stream(warehouse, options, watch_feed, FEEDS[options.feed], options.path, **_target(warehouse, options))
+    feed = FEEDS[options.feed]
+    if options.every:
+        return _run_stream(warehouse, options, watch_feed, feed, options.path, **_target(warehouse, options))
+    return poll_feed(warehouse, feed, options.path, _loader(warehouse, options))
 
 
 def _follow(warehouse: Warehouse, options: Options) -> None:

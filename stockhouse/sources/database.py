@@ -87,13 +87,13 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
-    def scan(self, table: str, key: str, condition: str = "1 = 1") -> DataFrame:
+    def scan(self, table: str, key: str, condition: str = "1 = 1", min_rows: int = 1) -> DataFrame:
         """The rows of a table or subquery that meet an SQL condition; the database also runs Spark's filters.
 
         They are fetched side by side in ranges of ``key``, a number, time or text. The ranges are cut at
-        quantiles, so they hold about equally many rows however the values are spread.
+        quantiles, so they hold about equally many rows however the values are spread, and ``min_rows`` or more.
         """
-        limits = self._range_limits(table, self.quoted(key), condition)
+        limits = self._range_limits(table, self.quoted(key), condition, min_rows)
         # Each range excludes all earlier ones, so every row is in exactly one, whatever the database's collation.
         ranges = ([*(f"NOT ({earlier})" for earlier in limits[:place]), limit] for place, limit in enumerate(limits))
         predicates = [" AND ".join([f"({condition})", *parts]) for parts in ranges]
@@ -246,13 +246,13 @@ class Database:
             if not self._load(query=pairs).where("a != b").isEmpty():
                 raise ValueError(f"{target} takes different keys for equal; set {SETTINGS_PREFIX}exactText")
 
-    def _range_limits(self, table: str, key: str, condition: str) -> list[str]:
+    def _range_limits(self, table: str, key: str, condition: str, min_rows: int) -> list[str]:
         """Conditions that each take in the next share of the rows. Nulls, and each frequent value, get their own."""
         counts = f"SELECT COUNT(*) AS all_rows, COUNT({key}) AS keyed_rows FROM {table} WHERE {condition}"
         rows, keyed = map(int, self._load(query=counts).first())
         limits = [f"{key} IS NULL"]
-        shares = self.connections - (rows > keyed)
-        if not keyed or shares < 2:
+        shares = min(self.connections - (rows > keyed), keyed // min_rows)
+        if shares < 2:
             return ["1 = 1"]
 
         places = [keyed * share // shares + 1 for share in range(1, shares)]
