@@ -108,11 +108,16 @@ class _Reader(DataSourceStreamReader):
         return self._offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        """The blocks of the delivery that ``end`` names. A batch that is repeated after it was overwritten has none."""
-        delivered_at, found, size = end["modified_at"], self._source.look(), int(self._source.options["block_bytes"])
+        """The blocks of the delivery that ``end`` names; none if it is overwritten by now or cannot be listed."""
+        delivered_at, size, files = end["modified_at"], int(self._source.options["block_bytes"]), []
+        try:
+            if (found := self._source.look()) and found.isoformat() == delivered_at:
+                files = self._source.files()
+        except OSError as error:
+            log.warning("%s could not be listed: %r", self._source.options["path"], error)
         return [
             _Block(delivered_at, file.path, _modified_at(file), number * IDS_PER_FILE, first, first + size, file.size)
-            for number, file in enumerate(self._source.files() if found and found.isoformat() == delivered_at else ())
+            for number, file in enumerate(files)
             for first in range(0, file.size, size)
         ]
 
