@@ -41,7 +41,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """The session if it has these settings, and otherwise a copy that has them. The caller's is never changed."""
-    if all(spark.conf.get(name) == value for name, value in settings.items()):
+    if all(spark.conf.get(name, None) == value for name, value in settings.items()):
         return spark
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():

@@ -22,10 +22,11 @@ def backfill(
     start: Callable[..., StreamingQuery],
     increments: int = INCREMENTS,
 ) -> None:
-    """Feed whole tables to a stream in increments of similar size, restarting it after each.
+    """Feed whole tables to a stream in increments of similar size, each once the one before is done.
 
     ``orders`` maps each table to an SQL expression for the time or integer by which its rows arrive.
-    Equal values arrive together, and nulls first. ``start`` gets one stream per table and must stop when idle.
+    Equal values arrive together, and nulls first. ``start`` gets one stream per table. It returns a query that
+    keeps running, and so keeps its state loaded, or one that has already ended and is then started again.
     """
     tables = {name: _with_position(read_table(spark, source_dir, name), order) for name, order in orders.items()}
     positions = reduce(DataFrame.union, (rows.select("position") for rows in tables.values()))
@@ -40,12 +41,21 @@ def backfill(
         (folder / f"arrived/{name}").make_folder()
 
     streams = [read_stream(spark, f"{folder}/arrived/{name}", name) for name in orders]
-    for number in range(increments):
-        for name in orders:
-            waiting = folder / f"waiting/{name}/increment={number}"
-            if waiting.exists():
-                waiting.move_to(folder / f"arrived/{name}/{number}")
-        start(*streams).awaitTermination()
+    query = None
+    try:
+        for number in range(increments):
+            for name in orders:
+                waiting = folder / f"waiting/{name}/increment={number}"
+                if waiting.exists():
+                    waiting.move_to(folder / f"arrived/{name}/{number}")
+            if query and (error := query.exception()):
+                raise error
+            if not (query and query.isActive):
+                query = start(*streams)
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
 
 
 def _with_position(rows: DataFrame, order: str) -> DataFrame:

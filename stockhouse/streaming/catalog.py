@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming import count_checks, profiles, run_watch, stock_alerts, stock_levels
 from stockhouse.streaming.backfill import INCREMENTS, backfill
-from stockhouse.streaming.runner import read_stream
+from stockhouse.streaming.runner import AT_ONCE, read_stream
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Stream:
 
     def backfill(self, warehouse: Warehouse, source_dir: str, increments: int = INCREMENTS) -> Warehouse:
         """Run the stream over the past rows in ``source_dir``, and return the warehouse that it filled."""
-        backfill(warehouse.spark, source_dir, self.orders, partial(self.start, warehouse), increments)
+        backfill(warehouse.spark, source_dir, self.orders, partial(self.start, warehouse, every=AT_ONCE), increments)
         return warehouse
 
 

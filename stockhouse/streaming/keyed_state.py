@@ -26,8 +26,13 @@ from stockhouse.streaming import runner
 # The column that is true in the rows which ``with_first_sightings`` adds, and false in all others.
 IS_SIGHTING = "is_sighting"
 
-_POLL_INTERVAL = "250 milliseconds"
-_WAITING, _ABOUT = "waiting", "_increment.json"
+_INBOX, _WAITING, _ABOUT = "inbox", "inbox/waiting", "_increment.json"
+
+# A stream that stays up saves only the changes to its state, since Spark has time for snapshots in between.
+_WHILE_STAYING_UP = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "100ms",
+}
 
 
 @dataclass(frozen=True)
@@ -74,7 +79,7 @@ class KeyedState(ABC):
 
     def follow(self, name: str, stream: DataFrame, prepare: runner.Handler, every: str | None) -> StreamingQuery:
         """Start the first stream. While that keeps running, so does this one, with its state loaded."""
-        self._every = every and _POLL_INTERVAL
+        self._every = every and runner.AT_ONCE
         return _ChainedQuery(runner.start(self.warehouse, name, stream, prepare, every), self.stop)
 
     def hand_over(self, run_key: str, rows: DataFrame, ask: Callable[[DataFrame], DataFrame], notes: dict) -> None:
@@ -91,6 +96,7 @@ class KeyedState(ABC):
             about = {"folder": folder.name, "run_key": run_key, "row_count": row_count, "notes": notes}
             schemas = {"rows": rows.schema.jsonValue(), "requests": requests.schema.jsonValue()}
             (folder / "requests").publish_text(_ABOUT, json.dumps(about | schemas))
+            (root / _INBOX).make_folder()
             self.confirm(notes)
             (folder / "requests").move_to(root / _WAITING)
             self._finish(root)
@@ -130,8 +136,9 @@ class KeyedState(ABC):
                 self.commit(_waiting(spark, root), materialize(answers, spark), batch_id)
 
         expose_package(spark)
-        reader = with_settings(spark, STATE_SETTINGS).readStream.schema(_waiting(spark, root).requests.schema)
-        answers = self.answer(reader.parquet(str(root / _WAITING)))
+        session = with_settings(spark, STATE_SETTINGS | (_WHILE_STAYING_UP if self._every else {}))
+        reader = session.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        answers = self.answer(reader.schema(_waiting(spark, root).requests.schema).parquet(str(root / _INBOX)))
         return runner.start_at(self.warehouse.stream_folder(self.checkpoint()), answers, handle, self._every)
 
 

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 Handler = Callable[[DataFrame, str], object]
 
+# The interval of a stream that keeps running, and takes each increment as soon as it is there.
+AT_ONCE = "0 seconds"
+
 # A stream that is meant to stop when idle gives up on a failing store after this many attempts.
 _ATTEMPTS_OF_ONE_RUN = 3
 _LONGEST_PAUSE_SECONDS = 30
