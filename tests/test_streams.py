@@ -101,21 +101,22 @@ def test_a_running_alert_stream_keeps_its_state_loaded_and_heeds_alerts_that_ano
         alert_history=[("Pen 0", "North", 1, day(0))],
     )
     (landing := tmp_path / "landing").mkdir()
-    query = stock_alerts.alert_once(warehouse, read_stream(spark, str(landing), FACT), every="200 milliseconds")
+    names = stock_alerts.AlertedNames(warehouse)
+    query = names.follow("alerts", read_stream(spark, str(landing), FACT), names.check, every="200 milliseconds")
 
-    def arrive(number: int, keys: int) -> set:
+    def arrive(number: int, keys: int) -> list:
         write_rows(tmp_path / "draft", FACT, [(key, 1, 5, True, day(number), None) for key in range(keys)])
         (tmp_path / "draft").rename(landing / f"{number}.parquet")
         query.processAllAvailable()
-        return {running.runId for running in spark.streams.active}
+        return list(names._running.values())
 
     try:
-        runs = arrive(1, keys=2)
+        (stateful,) = arrive(1, keys=2)
         check_low_stock(warehouse, day(2))
-        assert arrive(3, keys=4) == runs and len(runs) == 2
+        assert arrive(3, keys=4) == [stateful] and stateful.isActive
     finally:
         query.stop()
-    assert not spark.streams.active
+    assert not stateful.isActive
     alerted = rows_of(warehouse.read("alert_history").selectExpr("product_name", "day(alerted_at)"))
     assert alerted == Counter([("Pen 0", 31), ("Pen 1", 1), ("Pen 2", 2), ("Pen 3", 3)])
 
