@@ -28,12 +28,15 @@ def track_current_stock(warehouse: Warehouse, log: DataFrame, every: str | None
     """
     name, levels = "current_stock", change_log.last_changes(log, min_level=F.min(LEVEL))
     newest = ["value.max.changed_at", "value.max.cdc_id", f"value.max.{LEVEL} AS stock_level"]
+    states_kept = int(log.sparkSession.conf.get("spark.sql.streaming.minBatchesToRetain"))
 
     def handle(increment: DataFrame, run_key: str) -> None:
         # Spark saves the aggregation's state when the increment is read, so even a repeated one is read once.
-        if pairs := increment.count():
+        pairs, batch_id = increment.count(), runner.batch_id_in(run_key)
+        # Spark keeps only the latest states, so even a long run of increments without changes needs a commit at times.
+        if pairs or batch_id % max(states_kept // 2, 1) == 0:
             table = warehouse.table(name)
-            state = held_by(name, runner.batch_id_in(run_key), ["key.*", *newest, "value.min AS min_level"])
+            state = held_by(name, batch_id, ["key.*", *newest, "value.min AS min_level"])
             table.rewrite(table.row().limit(0), run_key, notes=state | {"pairs_upserted": pairs})
 
     return runner.start(warehouse, name, levels, handle, every, output_mode="update")
