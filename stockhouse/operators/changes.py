@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockhouse.functions.columns import all_present
 from stockhouse.functions.times import moment
-from stockhouse.operators.joins import lookup
+from stockhouse.operators.joins import lookup, without_keys_in
 from stockhouse.operators.timeline import Measure, Timeline, following, running_sum
 from stockhouse.sources.buckets import Buckets
 from stockhouse.sources.scratch import materialize_measuring
@@ -37,6 +37,7 @@ def upsert(
     order: Sequence[str],
     insert_only: Sequence[str] = (),
     carries: Callable[[str], Column] = lambda column: F.lit(True),
+    has_heavy_keys: bool = False,
 ) -> DataFrame:
     """The target after applying the batch's records one by one in ``order``.
 
@@ -46,6 +47,8 @@ def upsert(
 
     The keys are those of the ``buckets``. The batch is reduced to one row per key and dealt into them, so a
     target that is stored in them is read once and not shuffled, and the result can be stored as it comes.
+    That join holds all stored repeats of a key in one task. A target that ``has_heavy_keys`` is therefore
+    joined in a way that Spark can split, at the price of a second scan of its keys and a shuffle.
     """
     keys = buckets.keys
     values = [name for name in target.columns if name not in keys]
@@ -67,10 +70,16 @@ def upsert(
         takes_new = is_added if name in insert_only else new[name].isNotNull()
         return F.when(takes_new, new[name]["value"]).otherwise(F.col(name))
 
-    both = target.withColumn("_stored", F.lit(True)).join(buckets.dealt(winners).hint("merge"), keys, "full")
+    stored = target.withColumn("_stored", F.lit(True))
+    if has_heavy_keys:
+        added = without_keys_in(winners, target, keys)
+        both = lookup(stored, winners, keys).unionByName(added, allowMissingColumns=True)
+    else:
+        both = stored.join(buckets.dealt(winners).hint("merge"), keys, "full")
     action = F.when(is_added, INSERTED).when(new.isNull(), KEPT).otherwise(UPDATED)
     keyed = both.withColumns({name: merged(name) for name in values}).select(*target.columns, action.alias("action"))
-    return keyed.union(buckets.gathered(labelled(batch.where(~has_key).select(*target.columns), INSERTED)))
+    keyless = labelled(batch.where(~has_key).select(*target.columns), INSERTED)
+    return buckets.gathered(keyed.union(keyless)) if has_heavy_keys else keyed.union(buckets.gathered(keyless))
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

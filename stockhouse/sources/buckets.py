@@ -22,6 +22,10 @@ _DEFAULT_BUCKET_BYTES = 32 * 2**20
 # The greatest power of two that Spark accepts by default.
 _MAX_BUCKETS = 2**16
 
+# Repeats take next to no room in Parquet, but about this much each in the memory of a join.
+_BYTES_PER_HELD_ROW = 128
+_SAMPLED_ROWS_PER_HEAVY_KEY = 100
+
 
 class Buckets:
     """A division of rows by a hash of their ``keys``. Use it in a ``with`` block around the job."""
@@ -33,7 +37,7 @@ class Buckets:
     @classmethod
     def holding(cls, spark: SparkSession, keys: Sequence[str], size: int, at_least: int = 1) -> "Buckets":
         """Enough buckets for that many bytes. Their number only doubles, so a growing table is seldom dealt anew."""
-        needed = math.ceil(size / int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES))))
+        needed = math.ceil(size / _bucket_bytes(spark))
         return cls(spark, keys, min(2 ** (max(needed, at_least) - 1).bit_length(), _MAX_BUCKETS))
 
     def __enter__(self) -> "Buckets":
@@ -48,6 +52,17 @@ class Buckets:
         """How the name of a folder ends that is written with these buckets."""
         return f"-in{self.count}"
 
+    def hold(self, rows: DataFrame) -> bool:
+        """Whether all files that the rows come from were written with these buckets."""
+        return all(f"{self.suffix}/" in file for file in rows.inputFiles())
+
+    def heavy_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys whose repeats alone would overfill a bucket's task, judged by a sample. Nulls count as values."""
+        limit = max(_bucket_bytes(self.spark) // _BYTES_PER_HELD_ROW, 1)
+        share = min(_SAMPLED_ROWS_PER_HEAVY_KEY / limit, 1.0)
+        sampled = rows.select(*self.keys).sample(fraction=share, seed=0).groupBy(*self.keys).count()
+        return sampled.where(F.col("count") > share * limit).drop("count")
+
     def dealt(self, rows: DataFrame) -> DataFrame:
         """The rows with each bucket in a task of its own."""
         return rows.repartition(self.count, *self.keys)
@@ -89,5 +104,9 @@ class Buckets:
         return self._listed[-1]
 
 
+def _bucket_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
