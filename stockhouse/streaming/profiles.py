@@ -7,8 +7,9 @@ it moves exactly when the history does.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
+from itertools import groupby
 from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row
@@ -42,33 +43,48 @@ log = logging.getLogger(__name__)
 _ADOPT, _CLOSE, _OPEN = range(3)
 _HELD_COLUMNS = [*USER_ATTRIBUTES, "start_date"]
 _VARIABLE = "open_version"
-_STATE_AS_VERSIONS = ["key.*", "value.*", f"TIMESTAMP_NTZ '{OPEN_END}' AS end_date", "true AS is_current"]
+_STATE_AS_VERSIONS = [
+    "user_map_key.*",
+    "user_map_value.*",
+    f"TIMESTAMP_NTZ '{OPEN_END}' AS end_date",
+    "true AS is_current",
+]
 _Released = Row("user_id", *_HELD_COLUMNS, "closed_at")
 
+# Each call of a processor costs an Arrow batch of its own, so this many consecutive user ids share one.
+_IDS_PER_CALL = 256
+
 
 class _OpenVersion(StatefulProcessor):
-    """Holds one open version per user, and releases it when it is closed or another takes its place."""
+    """Holds one open version per user, and releases it when it is closed or another takes its place.
+
+    Spark stores each entry of a map as a row of its own, so a change reads and writes no neighbouring user.
+    """
 
-    def __init__(self, schema: StructType):
-        self._schema = schema
+    def __init__(self, user: StructType, version: StructType):
+        self._user, self._version = user, version
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState(_VARIABLE, self._schema)
+        self._state = handle.getMapState(_VARIABLE, self._user, self._version)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        held = self._state.get()
-        for request in sorted(rows, key=attrgetter("step")):
+        for user_id, requests in groupby(sorted(rows, key=attrgetter("user_id", "step")), attrgetter("user_id")):
+            yield from self._serve((user_id,), requests)
+
+    def _serve(self, user: tuple, requests: Iterable[Row]) -> Iterator[Row]:
+        held = self._state.getValue(user)
+        for request in requests:
             if request.step != _CLOSE:
                 if held:
-                    yield _Released(*key, *held, None)
+                    yield _Released(*user, *held, None)
                 held = tuple(request[name] for name in _HELD_COLUMNS)
             elif held and held[-1] < request.start_date:
-                yield _Released(*key, *held, request.start_date)
+                yield _Released(*user, *held, request.start_date)
                 held = None
         if held:
-            self._state.update(held)
+            self._state.updateValue(user, held)
         else:
-            self._state.clear()
+            self._state.removeKey(user)
 
 
 class ProfileLoader(KeyedState):
@@ -119,9 +135,10 @@ class ProfileLoader(KeyedState):
             raise ConcurrentWriteError(self._history.location)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        held = requests.select(*_HELD_COLUMNS).schema
+        processor = _OpenVersion(requests.select("user_id").schema, requests.select(*_HELD_COLUMNS).schema)
         released = requests.select("user_id", *_HELD_COLUMNS, F.col("start_date").alias("closed_at")).schema
-        return requests.groupBy("user_id").transformWithState(_OpenVersion(held), released, "Append", "None")
+        calls = requests.withColumn("id_range", F.expr(f"user_id div {_IDS_PER_CALL}")).groupBy("id_range")
+        return calls.transformWithState(processor, released, "Append", "None")
 
     def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
         if self._history.report(increment.run_key):
