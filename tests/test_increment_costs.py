@@ -15,6 +15,7 @@ from stockhouse.sources.footers import footer_maximum, highest_key
 from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming.catalog import STREAMS
+from stockhouse.streaming.profiles import ProfileLoader
 from tests.support import day, deliver, final_plan, frame, rows_of, spoil_rows, write_rows
 
 KEYS, CHANGED = 1600, 100
@@ -84,10 +85,22 @@ def test_a_hundred_keys_write_a_hundred_rows_and_read_none_of_the_past(
     assert side_by_side(request, rows_written) == [KEYS, CHANGED]
 
 
+def test_a_changed_user_costs_one_row_of_state_and_leaves_the_neighbouring_ids_alone(spark, tmp_path):
+    warehouse, users = Warehouse(spark, str(tmp_path)), [-(2**63), *range(-KEYS // 2, KEYS // 2 - 2), 2**63 - 1]
+    loader, changed = ProfileLoader(warehouse), users[:: KEYS // CHANGED]
+    for number, ids in enumerate([users, changed], start=1):
+        uploads = [{"user_id": user, "upload_date": day(number)} for user in ids]
+        loader.load_increment(frame(spark, "stg_userprofile", uploads), str(number))
+
+    (stateful,) = loader._running.values()
+    assert stateful.lastProgress.stateOperators[0].numRowsUpdated == CHANGED
+    open_versions = rows_of(warehouse.read("dim_user_history").where("is_current"), "user_id", "start_date")
+    assert open_versions == Counter((user, day(1 + (user in changed))) for user in users)
+
+
 def test_one_change_upserts_one_pair_of_the_current_stock(spark, tmp_path):
-    warehouse, everything = Warehouse(spark, str(tmp_path), writer="test"), [
-        row for key in range(KEYS) for row in _changes(key, 1)
-    ]
+    warehouse = Warehouse(spark, str(tmp_path), writer="test")
+    everything = [row for key in range(KEYS) for row in _changes(key, 1)]
     for number, rows in enumerate([everything, _changes(7, 2), [(0, None, "W", 5, day(9))]]):
         _follow(warehouse, "current-stock", tmp_path / "landing", number, rows)
     reports = warehouse.table("current_stock").reports_by("test", since=0)
@@ -140,9 +153,8 @@ def test_an_upsert_reads_bucketed_rows_once_and_does_not_shuffle_them(
             return frame(session, "product_feed", [(number, day(5), HEADER, line) for number, line in enumerate(lines)])
 
         first = catch_up_staging(warehouse, PRODUCT_FEED, delivery("First", range(300)), "first")
-        staging, second = warehouse.table("stg_products"), delivery(
-            "Second", range(200, 700), f"P0,Next month,{day(3)}"
-        )
+        staging = warehouse.table("stg_products")
+        second = delivery("Second", range(200, 700), f"P0,Next month,{day(3)}")
         files = len(list(Path(staging.location).glob("*/*/*.parquet")))
         with Buckets(session, PRODUCT_FEED.keys, first["buckets"]) as buckets:
             stored = staging.read(["2023-11-01", "2023-12-01", "2024-01-01"], buckets)
@@ -159,6 +171,35 @@ def test_an_upsert_reads_bucketed_rows_once_and_does_not_shuffle_them(
     assert names == Counter({("First",): 200, ("Second",): 500, ("Next month",): 1})
 
 
+def test_the_stored_repeats_of_a_heavy_key_are_upserted_by_several_tasks(spark, tmp_path):
+    repeats, files = 2000, 4
+    for file in range(files):
+        others = [(f"P{file}/{n}", "Old", None, None, None, day(-n)) for n in range(60)]
+        heavy = [("Heavy", "Old", None, None, None, day(0))] * (repeats // files)
+        write_rows(tmp_path / f"stg_products.parquet/{file}.parquet", "stg_products", others + heavy)
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES, 8000)
+    # Spark would otherwise put such small files, and such small shuffles, into one task.
+    session.conf.set("spark.sql.files.minPartitionNum", 64)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"), str(tmp_path))
+    staging = warehouse.table("stg_products")
+
+    for name in ("First", "Second"):
+        lines = [f"Heavy,{name},{day(0)}", f"New {name},Added,{day(0)}", *[f",Keyless,{day(9)}"] * 100]
+        lines += [f"P0/{n},{name},{day(-n)}" for n in range(60)]
+        records = frame(session, "product_feed", [(number, day(5), HEADER, line) for number, line in enumerate(lines)])
+        report = catch_up_staging(warehouse, PRODUCT_FEED, records, name)
+        assert report["skewed_sections"] == ["2023-12-01", "2024-01-01"]
+        assert (report["rows_inserted"], report["rows_updated"]) == (101, repeats + 60)
+        per_file = rows_of(staging.written(name).where("product_id = 'Heavy'"), "_metadata.file_path")
+        assert per_file.total() == repeats and max(per_file.values()) <= repeats / 2
+
+    names = rows_of(staging.read(), "product_name")
+    assert names == Counter({("Second",): repeats + 60, ("Old",): 180, ("Added",): 2, ("Keyless",): 200})
+
+
 def test_a_load_reads_no_fact_row_and_an_unchanged_delivery_writes_no_history(warehouse_with, tmp_path):
     warehouse = warehouse_with(fct_inventory_history=[{"fk_product_id": key} for key in (3, 41, None)])
     spoil_rows(tmp_path / "source")
