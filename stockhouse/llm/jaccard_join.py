@@ -7,11 +7,14 @@
    ``tolerance + 1``. Those that do are *neighbours*; common passages rarely come that early.
 4. Neighbourhoods are verified in tiles of bounded size, by Hamming distance and then exactly. A tile
    returns only enough links to join its groups, so a large group of near copies costs linear work.
-5. The chunks of a larger neighbourhood then meet one another as folded sketches only. A text follows
-   its sketch just to the tiles in which the Hamming distance leaves it a possible partner.
+5. In a neighbourhood of several chunks, a member drops out if too many of its shingles are its alone.
+   That settles pages which share a template but not enough to be linked, in linear work.
+6. The chunks of the rest meet one another as folded sketches only. A text follows its sketch just to
+   the tiles in which the Hamming distance leaves it a possible partner.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,7 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from stockhouse.llm.batches import Batches, binary_slices, map_batches, map_blocks, raw_bytes, run_starts, text_blocks
+from stockhouse.llm.batches import (
+    Batches,
+    binary_slices,
+    map_batches,
+    map_blocks,
+    mixed,
+    raw_bytes,
+    run_starts,
+    text_blocks,
+)
 from stockhouse.llm.documents import KEY, fetched, keyed, split_by_ids, text_or_empty, unused_name
 from stockhouse.llm.parity_sketch import Similarity, Sketches, folded, may_link, shingle_sets, spanning_links
 from stockhouse.operators.components import connected_roots
@@ -34,9 +46,12 @@ CHUNK_SHINGLES = 2**19
 _LEAST_SHINGLES = 256
 # About this many members of a neighbourhood go to each of its chunks, to tie their groups together.
 _SHARED_MEMBERS = 8
-_BLOCKS_PER_BUCKET = 1_000_000
+_KEYS_PER_BUCKET = 1_000_000
 _SEVERAL_OWNERS = 0
 
+# Hashes, and beside each the id of a sketch that has it.
+_OwnedKeys = tuple[np.ndarray, np.ndarray]
+
 _PROFILES = """
     doc_id long, text_hash long, n_shingles long, fingerprint binary,
     sketches array<struct<sketch: long, band: long, tolerance: long, filled: long>>
@@ -62,7 +77,7 @@ def near_duplicate_groups(
     copies = classed.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     sketches = classed.where("doc_id = first").select(*KEY, "n_shingles", F.inline("sketches"))
 
-    own = _own_blocks(keyed(docs), similarity, buckets=(measured["blocks"] or 0) // _BLOCKS_PER_BUCKET + 1)
+    own = _own_keys(keyed(docs), partial(_block_keys, similarity=similarity), measured["blocks"] or 0)
     suspects = sketches.join(own, "sketch", "left").where(F.coalesce("own", F.lit(0)) <= F.col("tolerance"))
     suspects = materialize(fetched(docs, materialize(suspects.drop("own").dropDuplicates(["sketch"]))).distinct())
 
@@ -119,18 +134,31 @@ def _profiles(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     })
 
 
-def _own_blocks(documents: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
-    """For each ``sketch``, a lower bound on the number of its ``own`` blocks, which no other sketch has.
+def _block_keys(block: pa.RecordBatch, similarity: Similarity) -> _OwnedKeys:
+    sketched = _SketchedBlock(block, similarity)
+    return sketched.sketches.keys(), sketched.ids[sketched.sketches.row]
+
+
+def _shingle_keys(block: pa.RecordBatch, similarity: Similarity) -> _OwnedKeys:
+    """The band is part of a key, lest a set share all of its shingles with its own sketch for another band."""
+    sets = shingle_sets(block["text"], similarity.shingle_words)
+    rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+    bands = block["band"].to_numpy().astype(np.uint64)
+    return mixed(np.concatenate(sets) + bands[rows]), block["sketch"].to_numpy()[rows]
 
-    A corpus has a block for every two or three words, too many for a row each. They travel as packed
+
+def _own_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], _OwnedKeys], key_count: int) -> DataFrame:
+    """For each ``sketch``, a lower bound on the number of its ``own`` keys, which no other sketch has.
+
+    There is a key for every one to three words, too many for a row each. They travel as packed
     arrays, first to the bucket of their key and then, if unshared, to that of their sketch. A key is
     sent once per block of text, cut to 32 bits within its bucket. Keys that this confuses only look
     shared, which costs some work and no link.
     """
+    buckets = key_count // _KEYS_PER_BUCKET + 1
 
     def by_key(block: pa.RecordBatch) -> pa.RecordBatch:
-        sketched = _SketchedBlock(block, similarity)
-        keys, owners = _sole_owners(sketched.sketches.keys(), sketched.ids[sketched.sketches.row])
+        keys, owners = _sole_owners(*keys_of(block))
         return _packed((keys >> 32) % buckets, keys=keys.astype(np.uint32), owners=owners)
 
     def by_owner(bucket: pa.Table) -> pa.Table:
@@ -143,7 +171,7 @@ def _own_blocks(documents: DataFrame, similarity: Similarity, buckets: int) -> D
         own = np.bincount(numbers, _unpacked(bucket["counts"], np.uint32))
         return pa.table({"sketch": owners, "own": own.astype(np.int64)})
 
-    keys = map_blocks(documents, by_key, "bucket long, keys binary, owners binary")
+    keys = map_blocks(texts, by_key, "bucket long, keys binary, owners binary")
     tallies = keys.groupBy("bucket").applyInArrow(by_owner, "bucket long, owners binary, counts binary")
     return tallies.groupBy("bucket").applyInArrow(summed, "sketch long, own long")
 
@@ -171,7 +199,7 @@ def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``(hub, sketch, doc_id, weight)`` in which any two linked sketches have a ``hub`` in common.
+    """Rows of ``(hub, sketch, doc_id, n_shingles, weight)`` in which any two linked sketches share a ``hub``.
 
     A block's hub is the smallest sketch that has it. The many blocks that near copies share so give
     one neighbourhood, and not one each.
@@ -183,9 +211,8 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     blocks = map_blocks(suspects, blocks_of, "key long, sketch long")
     shared = blocks.groupBy("key").agg(F.count("*").alias("frequency"), F.min("sketch").alias("hub"))
-    shares = lookup(
-        blocks, shared.where("frequency > 1"), ["key"], "inner"
-    ).groupBy("sketch", "frequency", "hub").count()
+    shared_blocks = lookup(blocks, shared.where("frequency > 1"), ["key"], "inner")
+    shares = shared_blocks.groupBy("sketch", "frequency", "hub").count()
 
     sketches = suspects.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))).drop("text")
     commonest_first = Window.partitionBy("sketch").orderBy(F.desc("frequency"), F.desc("hub"))
@@ -193,7 +220,7 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     early = ranked.where(F.col("filled") - F.col("from_end") <= F.col("tolerance"))
     # Empty blocks come last in the order. Sketches with so few others that they need them meet by band.
     sparse = sketches.where("filled <= tolerance").withColumn("hub", F.col("band"))
-    member = ["hub", "sketch", "doc_id", "weight"]
+    member = ["hub", "sketch", "doc_id", "n_shingles", "weight"]
     return materialize(early.select(*member).distinct().union(sparse.select(*member)))
 
 
@@ -213,12 +240,38 @@ def _verified_roots(
         return roots
 
     rooted = members.where("chunks > 1").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
-    crowded = suspects.join(rooted, "sketch", "left_semi")
-    tiled = _with_possible_partners(_cross_tiles(rooted, chunk_shingles), crowded, similarity)
+    unsettled, remaining = _still_apart(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    if remaining:
+        unsettled, remaining = _still_apart(_sharing_enough(unsettled, suspects, similarity))
+    if not remaining:
+        return roots
+    crowded = suspects.join(unsettled, "sketch", "left_semi")
+    tiled = _with_possible_partners(_cross_tiles(unsettled, chunk_shingles), crowded, similarity)
     return connected_roots(roots.toDF("a", "b").union(_links(materialize(tiled), suspects, similarity)))
 
 
+def _still_apart(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of those neighbourhoods that have more than one ``root``, and their number."""
+    divided = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("is_divided")).where("is_divided")
+    apart, measured = materialize_measuring(lookup(members, divided, ["hub"], "left_semi"), members=F.count("*"))
+    return apart, measured["members"]
+
+
+def _sharing_enough(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could be linked within their neighbourhood, given how many shingles they alone have.
+
+    The best partner that a member can hope for has all its other shingles and is as small as any neighbour.
+    """
+    sizes = members.select("sketch", "n_shingles").distinct()
+    texts, shingles = suspects.join(sizes, "sketch", "left_semi"), sizes.agg(F.sum("n_shingles")).first()[0]
+    own = _own_keys(texts, partial(_shingle_keys, similarity=similarity), shingles)
+    smallest = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"))
+
+    shared, total_size = F.col("n_shingles") - F.coalesce("own", F.lit(0)), F.col("n_shingles") + F.col("smallest")
+    judged = lookup(members, smallest, ["hub"]).join(own, "sketch", "left")
+    return materialize(judged.where(similarity.allows(total_size - 2 * shared, total_size)).select(*members.columns))
+
+
 def _cross_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
     """Let every member outside its neighbourhood's largest group meet all others; that group need not meet itself."""
     groups = members.groupBy("hub", "root").agg(F.sum("weight").alias("weight"))
@@ -245,9 +298,8 @@ def _with_possible_partners(tiled: DataFrame, suspects: DataFrame, similarity: S
 
     def sift(tile: pa.Table) -> pa.Table:
         sketches = _unpacked(tile["bits"], np.uint64).reshape(len(tile), -1)
-        return tile.select(member).filter(
-            may_link(sketches, tile["n_shingles"].to_numpy(), tile["root"].to_numpy(), similarity)
-        )
+        has_partner = may_link(sketches, tile["n_shingles"].to_numpy(), tile["root"].to_numpy(), similarity)
+        return tile.select(member).filter(has_partner)
 
     sketches = materialize(map_blocks(suspects, fold, "sketch long, band long, n_shingles long, bits binary"))
     tiles = lookup(tiled.select(*member), sketches, ["sketch"], "inner")

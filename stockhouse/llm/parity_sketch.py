@@ -7,10 +7,12 @@ sets' symmetric difference. Similar sets have a small difference, hence few uneq
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from stockhouse.llm.batches import (
     is_white_space,
@@ -23,6 +25,8 @@ from stockhouse.llm.batches import (
     window_hashes,
 )
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -60,7 +64,7 @@ class Similarity:
         """More than can differ, so that a set has its most common blocks to spare."""
         return 3 * self.tolerance(self._band_tops[bands], bands) // 2 + 8
 
-    def allows(self, difference: np.ndarray, total_size: np.ndarray) -> np.ndarray:
+    def allows(self, difference: Sizes, total_size: Sizes) -> Sizes:
         """Whether two sets with this symmetric difference and this sum of sizes are linked."""
         return difference * (100 + self.percent) <= total_size * (100 - self.percent)
 

@@ -75,9 +75,8 @@ def test_the_hamming_distance_never_exceeds_the_symmetric_difference():
     bits = Sketches(sets, np.full(len(sets), 6), similarity).bits()
     for a, b in combinations(range(len(sets)), 2):
         first, second = (np.frombuffer(folded(bits[row]), np.uint64) for row in (a, b))
-        assert np.bitwise_count(first ^ second).sum() <= np.bitwise_count(bits[a] ^ bits[b]).sum() <= len(
-            np.setxor1d(sets[a], sets[b])
-        )
+        distance = np.bitwise_count(bits[a] ^ bits[b]).sum()
+        assert np.bitwise_count(first ^ second).sum() <= distance <= len(np.setxor1d(sets[a], sets[b]))
 
 
 def test_a_group_of_near_copies_gives_one_link_each():
@@ -86,20 +85,24 @@ def test_a_group_of_near_copies_gives_one_link_each():
     assert len(spanning_links(sets, np.arange(500), 8, Similarity())) == 499
 
 
-def test_alike_but_unlinked_texts_cross_the_tiles_as_sketches_only(spark, monkeypatch):
-    dice, similarity, links, texts_sent = random.Random(9), Similarity(4, 85), jaccard_join._links, []
+def _first_arguments(monkeypatch, step: str) -> list:
+    """A list that gets the first argument of every call of one of the join's steps."""
+    seen, original = [], getattr(jaccard_join, step)
+    monkeypatch.setattr(jaccard_join, step, lambda rows, *more: seen.append(rows) or original(rows, *more))
+    return seen
+
+
+def test_of_pages_with_one_template_only_those_that_share_more_cross_the_tiles(spark, monkeypatch):
+    dice, similarity = random.Random(9), Similarity(4, 85)
     passage = prose(dice, 200)
     rows = [(number, f"{passage} {prose(dice, 23)}") for number in range(300)]
     rows += [(300 + number, f"{rows[number][1]} more") for number in range(5)]
 
-    def counted_links(tiled, *arguments):
-        texts_sent.append(tiled.count())
-        return links(tiled, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "_links", counted_links)
+    texts_sent, crossing = (_first_arguments(monkeypatch, step) for step in ("_links", "_cross_tiles"))
     assert rows_of(near_duplicate_groups(documents(spark, rows), similarity, 5000)) == _brute_force(rows, similarity)
-    to_chunks, to_cross_tiles = texts_sent
+    to_chunks, to_cross_tiles = (tiled.count() for tiled in texts_sent)
     assert to_cross_tiles < len(rows) / 2 < to_chunks
+    assert {row.doc_id for row in crossing[0].collect()} <= {*range(5), *range(300, 305)}
 
 
 def test_one_row_of_each_group_stays(spark):
