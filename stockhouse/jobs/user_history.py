@@ -69,8 +69,10 @@ def merge_uploads(
     history: Table, uploads: DataFrame, after: datetime, until: datetime, run_key: str, notes: dict
 ) -> dict:
     """Close and insert the versions of any time range in a single commit, which rewrites the current versions."""
-    closed = close_superseded(history.read([CURRENT]), uploads_between(uploads, after, until))
-    added = labelled(unloaded_versions(uploads, history.read(), after, until), INSERTED)
+    with history.unchanged():
+        open_versions, all_versions = history.read([CURRENT]), history.read()
+    closed = close_superseded(open_versions, uploads_between(uploads, after, until))
+    added = labelled(unloaded_versions(uploads, all_versions, after, until), INSERTED)
     counts = action_counts(CLOSED, INSERTED)
     counts["rows_updated"] = counts["rows_closed"]
     return history.rewrite(closed.unionByName(added), run_key, [CURRENT], counts, notes)

@@ -7,7 +7,8 @@ is never read. Nothing is overwritten, so DataFrames read earlier stay valid.
 
 import hashlib
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -106,6 +107,14 @@ class Table:
         self._seeds_read[1:] = [seed] if seed else []
         return self._read(self._state(self._last_read), seed, sections, buckets=buckets)
 
+    @contextmanager
+    def unchanged(self) -> Iterator[None]:
+        """Fail if another writer commits during the block. A rewrite by itself vouches only for its last read."""
+        before = self._commits()
+        yield
+        if self._commits() != before:
+            raise ConcurrentWriteError(self.location)
+
     def row(self, **values: object) -> DataFrame:
         """One row for this table, from plain values or columns; the other columns are null."""
         cells = (F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in self.schema)

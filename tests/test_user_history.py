@@ -51,6 +51,23 @@ def test_a_range_loaded_again_under_another_run_key_changes_nothing(spark, wareh
     assert (again["rows_updated"], again["rows_inserted"], history.read().count()) == (0, 0, 3)
 
 
+def test_a_version_appended_between_the_two_reads_of_a_load_is_not_lost(spark, warehouse_with, monkeypatch):
+    warehouse = warehouse_with(dim_user_history=STORED)
+    history, rival = (warehouse.table("dim_user_history") for _ in range(2))
+    read, uploads = history.read, frame(spark, "stg_userprofile", _uploads(3))
+
+    def read_then_append(*sections):
+        rows = read(*sections)
+        rival.append(frame(spark, "dim_user_history", [STORED[0] | {"user_id": 2}]), "rival")
+        return rows
+
+    monkeypatch.setattr(history, "read", read_then_append)
+    with pytest.raises(ConcurrentWriteError):
+        merge_uploads(history, uploads, day(2), day(3), "load", {})
+    merge_uploads(history, uploads, day(2), day(3), "load", {})
+    assert _stored_periods(warehouse) == _periods((2, 3), (3, None), (2, None))
+
+
 def test_the_cursor_skips_and_counts_late_unstamped_and_anonymous_uploads(spark, warehouse_with):
     warehouse = warehouse_with()
     increments = [_uploads(2, 3), _uploads(3, 1, None, 4) + _uploads(8, user=None), _uploads(4)]
