@@ -13,6 +13,7 @@ from stockhouse.llm import simhash
 from stockhouse.llm.queries import fingerprint_groups
 from stockhouse.llm.simhash import Closeness, as_hex, close_pairs, drop_simhash_duplicates, fingerprints, simhash_groups
 from tests.llm.corpus import assert_extras_kept, documents, prose, sample_rows
+from tests.outages import losing_executors
 from tests.support import frame, rows_of
 
 ODD_TEXTS = [
@@ -112,6 +113,18 @@ def test_the_first_document_of_each_group_stays(spark):
     assert_extras_kept(result)
 
 
+def test_a_third_of_copies_and_a_chain_of_edits_are_grouped_while_executors_are_lost(spark):
+    dice, closeness = random.Random(21), Closeness(shingle_words=3)
+    chain = [prose(dice, 600)]
+    for _ in range(40):
+        chain.append(f"{chain[-1]} {prose(dice, 2)}")
+    texts = [*chain, *[prose(dice, 30)] * 100, *(prose(dice, 30) for _ in range(150)), *ODD_TEXTS]
+    rows = list(zip(dice.sample(range(-1000, 1000), len(texts)), texts))
+    with losing_executors(spark):
+        found = _found(documents(spark, rows), closeness)
+    assert found == _brute_force(rows, closeness)
+
+
 def test_no_documents_give_no_groups(spark):
     assert _found(documents(spark, []), Closeness()) == {}
 
