@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockhouse.llm.filter_audit import TEXT_FILTERS, audit_filter_orders, contingency_cells, filter_verdicts
 from stockhouse.llm.queries import filter_order_effects
 from tests.llm.corpus import documents, stated
+from tests.outages import losing_executors
 from tests.support import assert_same_table, final_plan, frame, rows_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -102,6 +103,8 @@ def test_an_audit_without_filters_or_with_ambiguous_names_is_refused(spark, filt
         audit_filter_orders(frame(spark, "part string, flag boolean", []), filters, losses)
 
 
-def test_the_sample_documents_match_their_statement(spark, data_root):
+def test_the_sample_documents_match_their_statement_while_executors_are_lost(spark, data_root):
     folder = str(data_root / "sf0.01")
-    assert_same_table(filter_order_effects(spark, folder).toArrow(), stated("filter_order_effects", folder))
+    with losing_executors(spark):
+        audit = filter_order_effects(spark, folder).toArrow()
+    assert_same_table(audit, stated("filter_order_effects", folder))
