@@ -3,11 +3,11 @@
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockhouse.functions.times import epoch_micros
+from stockhouse.session import with_settings
 from stockhouse.sources.scratch import scratch_folder
 from stockhouse.sources.warehouse import read_table
 from stockhouse.streaming.runner import read_stream
@@ -28,11 +28,14 @@ def backfill(
     Equal values arrive together, and nulls first. ``start`` gets one stream per table. It returns a query that
     keeps running, and so keeps its state loaded, or one that has already ended and is then started again.
     """
-    tables = {name: _with_position(read_table(spark, source_dir, name), order) for name, order in orders.items()}
+    # With a file open for each increment, a task need not sort its rows to divide them.
+    session = with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(increments + 1)})
+    tables = {
+        name: read_table(session, source_dir, name).withColumn("position", F.expr(order))
+        for name, order in orders.items()
+    }
     positions = reduce(DataFrame.union, (rows.select("position") for rows in tables.values()))
-    shares = [step / increments for step in range(1, increments + 1)]
-    limits = positions.agg(F.percentile_approx("position", shares, 100)).first()[0] or []
-    increment = sum((F.when(F.col("position") > limit, 1).otherwise(0) for limit in limits[:-1]), F.lit(0))
+    increment = sum((F.when(F.col("position") > cut, 1).otherwise(0) for cut in _cuts(positions, increments)), F.lit(0))
 
     folder = scratch_folder(spark, "backfill")
     for name, rows in tables.items():
@@ -58,7 +61,8 @@ def backfill(
             query.stop()
 
 
-def _with_position(rows: DataFrame, order: str) -> DataFrame:
-    ordered = rows.withColumn("position", F.expr(order))
-    is_time = dict(ordered.dtypes)["position"] == "timestamp_ntz"
-    return ordered.withColumn("position", epoch_micros(F.col("position"))) if is_time else ordered
+def _cuts(positions: DataFrame, increments: int) -> list[Column]:
+    """Where each increment but the last ends. The values travel as text, since Python cannot hold every time."""
+    shares = [step / increments for step in range(1, increments + 1)]
+    limits = positions.agg(F.percentile_approx("position", shares, 100).cast("array<string>")).first()[0] or []
+    return [F.lit(limit).cast(positions.schema["position"].dataType) for limit in limits[:-1]]

@@ -28,6 +28,9 @@ IS_SIGHTING = "is_sighting"
 
 _INBOX, _WAITING, _ABOUT = "inbox", "inbox/waiting", "_increment.json"
 
+# The keys that hold values in a ``KeyedValues`` state, and those values, as SQL columns over Spark's state reader.
+HELD_VALUES = ["key.*", "inline(array_compact(array(value.max.held)))"]
+
 # A stream that stays up saves only the changes to its state, since Spark has time for snapshots in between.
 _WHILE_STAYING_UP = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -53,6 +56,8 @@ class KeyedState(ABC):
     a crash leaves there is repeated from the same files and the same state, so it gets the same answers.
     """
 
+    _output_mode = "append"
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self._every: str | None = None
@@ -119,12 +124,11 @@ class KeyedState(ABC):
         if not (query and query.isActive):
             self.stop()
             query = self._running[str(root)] = self._start(root)
-        if self._every:
-            query.processAllAvailable()
-            if not query.isActive:
-                raise RuntimeError(f"the stream of {root} was stopped before its increment was done")
-        else:
-            query.awaitTermination()
+        query.processAllAvailable()
+        if not query.isActive:
+            raise RuntimeError(f"the stream of {root} was stopped before its increment was done")
+        if not self._every:
+            query.stop()
         (root / _WAITING).move_to(root / f"increments/{_about_waiting(root)['folder']}/requests")
 
     def _start(self, root: SharedPath) -> StreamingQuery:
@@ -132,14 +136,68 @@ class KeyedState(ABC):
 
         def handle(answers: DataFrame, batch_id: int) -> None:
             with scratch_scope():
-                # Spark saves the state when the answers are read, so they are read exactly once.
-                self.commit(_waiting(spark, root), materialize(answers, spark), batch_id)
+                self._take(root, answers, batch_id)
 
         expose_package(spark)
         session = with_settings(spark, STATE_SETTINGS | (_WHILE_STAYING_UP if self._every else {}))
         reader = session.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        answers = self.answer(reader.schema(_waiting(spark, root).requests.schema).parquet(str(root / _INBOX)))
-        return runner.start_at(self.warehouse.stream_folder(self.checkpoint()), answers, handle, self._every)
+        inbox = reader.schema(self._inbox_schema(_waiting(spark, root).requests)).parquet(str(root / _INBOX))
+        checkpoint = self.warehouse.stream_folder(self.checkpoint())
+        return runner.start_at(checkpoint, self.answer(inbox), handle, runner.AT_ONCE, self._output_mode)
+
+    def _inbox_schema(self, requests: DataFrame) -> StructType:
+        return requests.schema
+
+    def _take(self, root: SharedPath, answers: DataFrame, batch_id: int) -> None:
+        spark = self.warehouse.spark
+        # Spark saves the state when the answers are read, so they are read exactly once.
+        self.commit(_waiting(spark, root), materialize(answers, spark), batch_id)
+
+
+class KeyedValues(KeyedState):
+    """A state of one row of ``values`` per key, which ordinary batch plans read and replace.
+
+    It is a built-in aggregation that keeps each key's newest values, so no key costs a call to Python.
+    An aggregation tells only its new result, so an increment takes two batches. The first brings no
+    values, and so finds what the requested keys hold. The second stores the ``replacements``, and
+    then ``commit`` gets the keys that held values before, with those values, as its answers.
+    """
+
+    _output_mode = "update"
+
+    def __init__(self, warehouse: Warehouse, keys: Sequence[str], values: StructType):
+        super().__init__(warehouse)
+        self._keys, self._values = keys, values
+
+    @abstractmethod
+    def replacements(self, requests: DataFrame, held: DataFrame) -> DataFrame:
+        """Each key whose values change, once, with the new ones in the struct ``held``, or null to hold none."""
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        return requests.groupBy(*self._keys).agg(F.max("entry").alias("entry"))
+
+    def _inbox_schema(self, requests: DataFrame) -> StructType:
+        entry = StructType().add("batch_id", "long").add("held", self._values)
+        return StructType([requests.schema[key] for key in self._keys]).add("entry", entry)
+
+    def _take(self, root: SharedPath, answers: DataFrame, batch_id: int) -> None:
+        spark, increment = self.warehouse.spark, _waiting(self.warehouse.spark, root)
+        folder = root / f"increments/{_about_waiting(root)['folder']}"
+        found = answers.where(F.isnotnull("entry.held")).select(*self._keys, "entry.held.*")
+
+        def held() -> DataFrame:
+            return spark.read.schema(found.schema).parquet(f"{folder}/held")
+
+        # Spark saves the state when the answers are read, so either batch reads them exactly once.
+        if (root / f"{_WAITING}/for_batch_{batch_id}").exists():
+            answers.write.save(format="noop", mode="append")
+            self.commit(increment, held(), batch_id)
+        else:
+            _publish(found, folder / "held", NewFolder(spark, str(folder), "draft"))
+            values = F.col("held").cast(self._values)
+            entry = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), values.alias("held"))
+            entries = self.replacements(increment.requests, held()).select(*self._keys, entry.alias("entry"))
+            _publish(entries, root / f"{_WAITING}/for_batch_{batch_id + 1}", NewFolder(spark, str(folder), "draft"))
 
 
 def with_first_sightings(events: DataFrame, keys: Sequence[str], counts: Column | None = None) -> DataFrame:
@@ -165,6 +223,14 @@ def _write_counting(rows: DataFrame, folder: str) -> int:
     return written.get["rows"]
 
 
+def _publish(rows: DataFrame, target: SharedPath, draft: NewFolder) -> None:
+    """Compute the rows and let them appear all at once, unless an attempt before a crash has stored them."""
+    rows.write.parquet(f"{draft}/rows")
+    if not target.exists():
+        (draft / "rows").move_to(target)
+    draft.discard()
+
+
 def _about_waiting(root: SharedPath) -> dict:
     return json.loads((root / _WAITING / _ABOUT).read_text())
 

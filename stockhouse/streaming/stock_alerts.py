@@ -4,12 +4,12 @@ What has been alerted never expires, so it is kept in keyed state without a wate
 first reduced to one request per key, so even a very busy pair is spread over many tasks.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stockhouse import change_log
 from stockhouse.change_log import LEVEL, ORDER
@@ -24,7 +24,7 @@ from stockhouse.schemas import LOW_STOCK, NAMES, PAIR, RESTOCKED
 from stockhouse.sources.files import SharedPath
 from stockhouse.sources.outbox import Outbox
 from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming.keyed_state import Increment, KeyedState
+from stockhouse.streaming.keyed_state import Increment, KeyedState, KeyedValues
 
 
 def minute_checks(fact: DataFrame, products: DataFrame, warehouses: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
@@ -103,36 +103,25 @@ def shortage_turns(log: DataFrame, threshold: int = LOW_STOCK, rearm_at: int = R
     return counted.select(*PAIR, *ORDER, LEVEL, is_low.alias("is_low"), "shortages")
 
 
-class _Arming(StatefulProcessor):
-    """Holds whether a pair is low and how often it has alerted, and tells both to an increment with shortages."""
+class ShortageWatch(KeyedValues):
+    """Alerts on every shortage of a pair, except one that only continues its last.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("arming", "is_low boolean, alerts bigint")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        for request in rows:
-            was_low, alerts = self._state.get() or (False, 0)
-            numbered_from = alerts - (was_low and request.starts_low)
-            if request.shortages:
-                yield Row(**dict(zip(PAIR, key)), alerts_before=alerts, numbered_from=numbered_from)
-            if (after := (request.ends_low, numbered_from + request.shortages)) != (was_low, alerts):
-                self._state.update(after)
-
-
-class ShortageWatch(KeyedState):
-    """Alerts on every shortage of a pair, except one that only continues its last."""
+    The state holds whether a pair is low and how often it has alerted.
+    """
 
     def __init__(self, warehouse: Warehouse, threshold: int = LOW_STOCK, rearm_at: int = RESTOCKED):
-        super().__init__(warehouse)
+        super().__init__(warehouse, PAIR, StructType().add("is_low", "boolean").add("alerts", "long"))
         self._limits = threshold, rearm_at
 
     def check(self, log: DataFrame, run_key: str) -> None:
         """Store and queue the alerts of an increment of changes."""
 
         def ask(turns: DataFrame) -> DataFrame:
+            # Turns alternate, so their counts tell the first and the last without another sort.
+            starts_low = F.min("shortages") > 0
             return turns.groupBy(*PAIR).agg(
-                F.min_by("is_low", F.struct(*ORDER)).alias("starts_low"),
-                F.max_by("is_low", F.struct(*ORDER)).alias("ends_low"),
+                starts_low.alias("starts_low"),
+                (starts_low == (F.count("*") % 2 == 1)).alias("ends_low"),
                 F.max("shortages").alias("shortages"),
             )
 
@@ -143,13 +132,15 @@ class ShortageWatch(KeyedState):
     def name(self) -> str:
         return "armed_pairs"
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        answers = "product_id string, warehouse_id string, alerts_before bigint, numbered_from bigint"
-        return requests.groupBy(*PAIR).transformWithState(_Arming(), answers, "Append", "None")
+    def replacements(self, requests: DataFrame, held: DataFrame) -> DataFrame:
+        alerts = F.col("numbered_from") + F.col("shortages")
+        is_changed = (F.col("ends_low") != F.col("was_low")) | (alerts != F.col("alerts_before"))
+        return _continued(requests, held).where(is_changed).withColumn("held", F.struct("ends_low", alerts))
 
     def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
         number, alerts = F.col("numbered_from") + F.col("shortages"), self.warehouse.table("shortage_alerts")
-        raised = lookup(increment.rows.where("is_low"), answers, PAIR, "inner").where(number > F.col("alerts_before"))
+        short = _continued(increment.requests.where("shortages > 0"), answers).drop("shortages")
+        raised = lookup(increment.rows.where("is_low"), short, PAIR, "inner").where(number > F.col("alerts_before"))
         named = raised.withColumnsRenamed({LEVEL: "stock_level", "changed_at": "alerted_at"})
         rows = named.withColumn("alert_no", number.cast("int")).select(*alerts.schema.names)
         if alerts.append(rows, increment.run_key)["rows_written"]:
@@ -170,3 +161,11 @@ def alert_every_shortage(
     """Start the stream over changes, in time order, that alerts again only after a proper refill."""
     watch = ShortageWatch(warehouse, threshold, rearm_at)
     return watch.follow("shortage_alerts", log, watch.check, every)
+
+
+def _continued(requests: DataFrame, held: DataFrame) -> DataFrame:
+    """Add whether each pair ``was_low``, its ``alerts_before``, and what its shortages are ``numbered_from``."""
+    was_low, alerts = F.coalesce("is_low", F.lit(False)), F.coalesce("alerts", F.lit(0))
+    numbered_from = alerts - (was_low & F.col("starts_low")).cast("int")
+    before = {"was_low": was_low, "alerts_before": alerts, "numbered_from": numbered_from}
+    return lookup(requests, held, PAIR).withColumns(before).drop("is_low", "alerts")

@@ -16,6 +16,7 @@ from stockhouse.sources.scratch import materialize
 from stockhouse.sources.warehouse import Warehouse
 from stockhouse.streaming.catalog import STREAMS
 from stockhouse.streaming.profiles import ProfileLoader
+from stockhouse.streaming.stock_alerts import ShortageWatch
 from tests.support import day, deliver, final_plan, frame, rows_of, spoil_rows, write_rows
 
 KEYS, CHANGED = 1600, 100
@@ -98,6 +99,23 @@ def test_a_changed_user_costs_one_row_of_state_and_leaves_the_neighbouring_ids_a
     assert open_versions == Counter((user, day(1 + (user in changed))) for user in users)
 
 
+def _state_updates(stateful) -> list[tuple[str, int]]:
+    """Each batch's stateful operator, which is ``stateStoreSave`` for a built-in aggregation, and the rows it wrote."""
+    operators = [batch.stateOperators[0] for batch in stateful.recentProgress if batch.numInputRows]
+    return [(operator.operatorName, operator.numRowsUpdated) for operator in operators]
+
+
+def test_the_pairs_of_an_increment_are_armed_without_a_call_to_python(spark, tmp_path):
+    watch = ShortageWatch(warehouse := Warehouse(spark, str(tmp_path)))
+    still_low = [_changes(key, 2)[1] for key in range(CHANGED, 2 * CHANGED)]
+    for number, (keys, more) in enumerate([(KEYS, []), (CHANGED, still_low)], start=1):
+        changes = [row for key in range(keys) for row in _changes(key, number)]
+        watch.check(frame(spark, "brz_inventory_cdc", changes + more), str(number))
+
+    assert _state_updates(*watch._running.values()) == [("stateStoreSave", 2 * CHANGED), ("stateStoreSave", CHANGED)]
+    assert rows_of(warehouse.read("shortage_alerts"), "alert_no") == {(1,): KEYS, (2,): CHANGED}
+
+
 def test_one_change_upserts_one_pair_of_the_current_stock(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), writer="test")
     everything = [row for key in range(KEYS) for row in _changes(key, 1)]

@@ -9,11 +9,11 @@ from stockhouse.jobs.low_stock import check_low_stock
 from stockhouse.operators.joins import NARROW_ABOVE_BYTES
 from stockhouse.plans.display import with_end_as_text
 from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming import count_checks, stock_alerts, stock_levels
+from stockhouse.streaming import count_checks, keyed_state, stock_alerts, stock_levels
 from stockhouse.streaming.backfill import backfill
 from stockhouse.streaming.catalog import STREAMS
 from stockhouse.streaming.runner import read_stream
-from tests.outages import FlakyWarehouse, until_done
+from tests.outages import FlakyWarehouse, PowerCutError, until_done
 from tests.support import assert_same_table, day, frame, rows_of, stated_result, write_rows
 
 LOG, FACT = "brz_inventory_cdc", "fct_inventory_history"
@@ -61,6 +61,28 @@ def test_a_stop_after_every_commit_loses_and_repeats_nothing(name, spark, awkwar
     assert len(messages) == messages.total() == (expected.num_rows if notifies else 0)
 
 
+def test_a_stop_between_reading_and_replacing_a_state_changes_no_alert(spark, warehouse_with, monkeypatch):
+    warehouse, publish, survived = warehouse_with(), keyed_state._publish, set()
+
+    def publish_and_stop(rows, target, draft):
+        publish(rows, target, draft)
+        if str(target) not in survived:
+            survived.add(str(target))
+            raise PowerCutError
+
+    def check(first_id: int, *levels: int) -> None:
+        log = frame(spark, LOG, [(n, "P", "W", level, day(n)) for n, level in enumerate(levels, first_id)])
+        until_done(lambda: stock_alerts.ShortageWatch(warehouse).check(log, str(first_id)))
+
+    check(1, 5)
+    with monkeypatch.context() as outage:
+        outage.setattr(keyed_state, "_publish", publish_and_stop)
+        check(2, 15, 4, 20, 3, 25)
+    check(7, 2)
+    assert len(survived) == 2
+    assert rows_of(warehouse.read("shortage_alerts"), "cdc_id", "alert_no") == Counter([(1, 1), (5, 2), (7, 3)])
+
+
 def test_a_running_stream_counts_late_rows_and_ignores_redelivered_ones(spark, warehouse_with, tmp_path):
     warehouse, landing = warehouse_with(), tmp_path / "landing"
     first = (1, "P", "W", 4, day(-20))
