@@ -7,14 +7,11 @@ it moves exactly when the history does.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import groupby
-from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stockhouse.functions.columns import aliased
@@ -35,59 +32,17 @@ from stockhouse.sources.sections import CURRENT
 from stockhouse.sources.streamed_table import held_by
 from stockhouse.sources.tables import ConcurrentWriteError
 from stockhouse.sources.warehouse import Warehouse
-from stockhouse.streaming.keyed_state import Increment, KeyedState
+from stockhouse.streaming.keyed_state import HELD_VALUES, Increment, KeyedValues
 
 log = logging.getLogger(__name__)
 
 # What the state is asked to do for a user, in this order: hold a stored version, close it at a time, hold a new one.
 _ADOPT, _CLOSE, _OPEN = range(3)
 _HELD_COLUMNS = [*USER_ATTRIBUTES, "start_date"]
-_VARIABLE = "open_version"
-_STATE_AS_VERSIONS = [
-    "user_map_key.*",
-    "user_map_value.*",
-    f"TIMESTAMP_NTZ '{OPEN_END}' AS end_date",
-    "true AS is_current",
-]
-_Released = Row("user_id", *_HELD_COLUMNS, "closed_at")
+_STATE_AS_VERSIONS = [*HELD_VALUES, f"TIMESTAMP_NTZ '{OPEN_END}' AS end_date", "true AS is_current"]
 
-# Each call of a processor costs an Arrow batch of its own, so this many consecutive user ids share one.
-_IDS_PER_CALL = 256
 
-
-class _OpenVersion(StatefulProcessor):
-    """Holds one open version per user, and releases it when it is closed or another takes its place.
-
-    Spark stores each entry of a map as a row of its own, so a change reads and writes no neighbouring user.
-    """
-
-    def __init__(self, user: StructType, version: StructType):
-        self._user, self._version = user, version
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getMapState(_VARIABLE, self._user, self._version)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        for user_id, requests in groupby(sorted(rows, key=attrgetter("user_id", "step")), attrgetter("user_id")):
-            yield from self._serve((user_id,), requests)
-
-    def _serve(self, user: tuple, requests: Iterable[Row]) -> Iterator[Row]:
-        held = self._state.getValue(user)
-        for request in requests:
-            if request.step != _CLOSE:
-                if held:
-                    yield _Released(*user, *held, None)
-                held = tuple(request[name] for name in _HELD_COLUMNS)
-            elif held and held[-1] < request.start_date:
-                yield _Released(*user, *held, request.start_date)
-                held = None
-        if held:
-            self._state.updateValue(user, held)
-        else:
-            self._state.removeKey(user)
-
-
-class ProfileLoader(KeyedState):
+class ProfileLoader(KeyedValues):
     """Loads uploads past the cursor by the rules of ``load_user_history``.
 
     The first load adopts the current version of every user who has exactly one. Versions without a user,
@@ -95,8 +50,8 @@ class ProfileLoader(KeyedState):
     """
 
     def __init__(self, warehouse: Warehouse, initial: datetime = INITIAL_CURSOR):
-        super().__init__(warehouse)
         self._history, self._initial = warehouse.table("dim_user_history"), initial
+        super().__init__(warehouse, ["user_id"], StructType([self._history.schema[name] for name in _HELD_COLUMNS]))
 
     def cursor(self) -> datetime:
         """Where the last load left the cursor, once that load is complete."""
@@ -134,18 +89,18 @@ class ProfileLoader(KeyedState):
         if self._stored_cursor(after) != after or self.name() != notes["state"]:
             raise ConcurrentWriteError(self._history.location)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        processor = _OpenVersion(requests.select("user_id").schema, requests.select(*_HELD_COLUMNS).schema)
-        released = requests.select("user_id", *_HELD_COLUMNS, F.col("start_date").alias("closed_at")).schema
-        calls = requests.withColumn("id_range", F.expr(f"user_id div {_IDS_PER_CALL}")).groupBy("id_range")
-        return calls.transformWithState(processor, released, "Append", "None")
+    def replacements(self, requests: DataFrame, held: DataFrame) -> DataFrame:
+        left_open = F.when(F.isnull("closed_at"), F.col("before"))
+        return _outcomes(requests, held).withColumn("held", F.coalesce("opened", left_open))
 
     def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
         if self._history.report(increment.run_key):
             return
         self.confirm(increment.notes)
-        step, closed_at = F.col("step"), F.col("closed_at")
-        released = answers.withColumns({
+        step, closed_at, is_first = F.col("step"), F.col("closed_at"), not self._history.holder()
+        is_released = F.isnotnull("before") & (closed_at.isNotNull() | F.isnotnull("opened"))
+        outcomes = _outcomes(increment.requests, answers).where(is_released)
+        released = outcomes.select("user_id", "before.*", closed_at).withColumns({
             "end_date": F.coalesce(closed_at, moment(OPEN_END)),
             "is_current": closed_at.isNull(),
             "action": F.when(closed_at.isNull(), KEPT).otherwise(CLOSED),
@@ -154,15 +109,15 @@ class ProfileLoader(KeyedState):
 
         in_files, is_rewritten = self._history.stored([CURRENT]), False
         if in_files.inputFiles():
-            if batch_id == 0:
+            if is_first:
                 adopted = increment.requests.where(step == _ADOPT)
                 in_files = without_keys_in(in_files, adopted, ["user_id", "start_date"])
             closings = increment.requests.where(step == _CLOSE).withColumnRenamed("start_date", "upload_date")
             in_files = close_superseded(in_files, closings)
-            is_rewritten = batch_id == 0 or not in_files.where(F.col("action") == CLOSED).isEmpty()
+            is_rewritten = is_first or not in_files.where(F.col("action") == CLOSED).isEmpty()
 
         counts = dict.fromkeys(["rows_closed", "rows_updated"], F.count_if(F.col("action") == CLOSED))
-        state = held_by(self.checkpoint(), batch_id, _STATE_AS_VERSIONS, stateVarName=_VARIABLE)
+        state = held_by(self.checkpoint(), batch_id, _STATE_AS_VERSIONS)
         notes = increment.notes | state | {"rows_inserted": increment.row_count}
         if is_rewritten:
             self._history.rewrite(rows.unionByName(in_files), increment.run_key, [CURRENT], counts, notes)
@@ -234,3 +189,21 @@ def _is_held() -> Column:
 
 def _requests(versions: DataFrame, step: int) -> DataFrame:
     return versions.select("user_id", *_HELD_COLUMNS, F.lit(step).alias("step"))
+
+
+def _outcomes(requests: DataFrame, held: DataFrame) -> DataFrame:
+    """Per user, the version open ``before``, the time that it is ``closed_at``, and the one ``opened``, or nulls.
+
+    Versions are adopted only into an empty state, so no user has both an adopted and a held one.
+    """
+
+    def at(step: int, value: Column) -> Column:
+        return F.max(F.when(F.col("step") == step, value))
+
+    version, closing = F.struct(*_HELD_COLUMNS), at(_CLOSE, F.col("start_date"))
+    before = at(_ADOPT, version)
+    return requests.unionByName(_requests(held, _ADOPT)).groupBy("user_id").agg(
+        before.alias("before"),
+        F.when(before["start_date"] < closing, closing).alias("closed_at"),
+        at(_OPEN, version).alias("opened"),
+    )

@@ -80,6 +80,25 @@ def test_the_cursor_skips_and_counts_late_unstamped_and_anonymous_uploads(spark,
     assert _stored_periods(warehouse) == _periods((2, 3), (3, 4), (4, None))
 
 
+def test_scattered_users_are_held_and_closed_without_a_call_to_python(spark, warehouse_with):
+    warehouse, users = warehouse_with(), range(0, 2**50, 2**42)
+    loader = ProfileLoader(warehouse)
+    for number in (2, 3):
+        uploads = [upload for user in users for upload in _uploads(number, user=user)]
+        loader.load_increment(frame(spark, "stg_userprofile", uploads), str(number))
+
+    (stateful,) = loader._running.values()
+    assert stateful.lastProgress.stateOperators[0].operatorName == "stateStoreSave"
+    assert _stored_periods(warehouse) == _periods(*[(2, 3), (3, None)] * len(users))
+
+
+def test_a_version_that_is_closed_without_a_successor_leaves_no_open_one(warehouse_with):
+    loaded_before = STORED[0] | {"start_date": day(3), "end_date": day(4), "is_current": False}
+    warehouse = warehouse_with(dim_user_history=[*STORED, loaded_before], stg_userprofile=_uploads(3))
+    poll_uploads(warehouse)
+    assert _stored_periods(warehouse) == _periods((2, 3), (3, 4))
+
+
 def test_polls_load_consecutive_ranges_and_write_nothing_when_idle(spark, warehouse_with):
     warehouse = warehouse_with(stg_userprofile=_uploads(2, 3))
     assert poll_uploads(warehouse)["run_key"] == "stg_user_2024-01-03_070000.000000_0700"
