@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockhouse.operators.groups import top_per_key
 from stockhouse.search.keywords import HITS
 from stockhouse.search.word_vectors import embed, learn_word_vectors
+from stockhouse.sources.scratch import in_small_tasks
 from stockhouse.sources.warehouse import Warehouse
 
 
@@ -73,7 +74,8 @@ class ModelEncoder:
 def refresh_embeddings(warehouse: Warehouse, texts: DataFrame, encoder: Encoder, run_key: str) -> dict:
     """Bring ``product_embeddings`` in line with the product texts, embedding only new and changed ones."""
     table, identity = warehouse.table("product_embeddings"), ["product_id", "fingerprint"]
-    wanted = texts.withColumn("fingerprint", F.sha2(F.concat_ws("\n", F.lit(encoder.name), "search_text"), 256))
+    fingerprint = F.sha2(F.concat_ws("\n", F.lit(encoder.name), "search_text"), 256)
+    (wanted,) = in_small_tasks(texts.withColumn("fingerprint", fingerprint))
     stored = table.read().select(*identity, "embedding")
     changed = wanted.join(stored, identity, "left_anti")
     rows = wanted.join(stored, identity).withColumn("embedded", F.lit(False)).unionByName(

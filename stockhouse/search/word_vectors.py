@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockhouse.dimensions import catalogue
 from stockhouse.functions.text import folded
 from stockhouse.operators.joins import lookup, without_keys_in
-from stockhouse.sources.scratch import materialize
+from stockhouse.sources.scratch import in_small_tasks, materialize
 
 DIMENSIONS = 64
 
@@ -37,7 +37,9 @@ _PART_LENGTHS = range(3, 17)
 
 def learn_word_vectors(products: DataFrame, searches: DataFrame, glossary: DataFrame) -> DataFrame:
     """Each ``word`` with its ``vector``. The logged ``searches`` and the ``(word, meaning)`` glossary may be empty."""
-    named = catalogue(products, "product_name", "category")
+    named, searches = in_small_tasks(
+        catalogue(products, "product_name", "category"), searches.select("opened_product_id", "search_text")
+    )
     uses = materialize(named.withColumn("word", _words(F.concat_ws(" ", "product_name", "category"))).drop("product_name"))
     own = materialize(_catalogue_vectors(uses))
 

@@ -8,9 +8,15 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stockhouse.functions.columns import aliased
-from stockhouse.session import is_local
+from stockhouse.session import is_local, shuffle_partitions, with_settings
 from stockhouse.sources.files import SharedPath, TemporaryFolder
 
+# Session setting: ``in_small_tasks`` gives each task about this many rows.
+SMALL_TASK_ROWS = "spark.stockhouse.smallTaskRows"
+_DEFAULT_SMALL_TASK_ROWS = 25_000
+# In later steps, a task reads about this many compressed bytes in place of each of those rows.
+_BYTES_PER_ROW = 160
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
 
 
@@ -56,3 +62,24 @@ def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[Dat
     measured = Observation()
     stored = materialize(rows.observe(measured, *aliased(aggregates)))
     return stored, measured.get
+
+
+def in_small_tasks(*inputs: DataFrame) -> list[DataFrame]:
+    """``materialize`` the inputs of work that multiplies or widens rows, so that it gets more tasks as they grow.
+
+    Spark sizes a task by the bytes that it reads, however many they become, and a shuffle by a fixed number.
+    The results belong to a copy of the session that cuts scans, shuffles and heavy join keys finely enough
+    for inputs of this size. That holds for every plan which starts from one of them.
+    """
+    spark = inputs[0].sparkSession
+    task_rows = int(spark.conf.get(SMALL_TASK_ROWS, str(_DEFAULT_SMALL_TASK_ROWS)))
+    tasks, task_bytes = [rows.count() // task_rows + 1 for rows in inputs], task_rows * _BYTES_PER_ROW
+    sizes = {
+        "spark.sql.shuffle.partitions": max(sum(tasks), shuffle_partitions(spark)),
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": task_bytes // 16,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2 * task_bytes,
+    }
+    session = with_settings(spark, {name: str(size) for name, size in sizes.items()})
+    return [materialize(rows.repartition(count), session) for rows, count in zip(inputs, tasks)]

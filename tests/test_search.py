@@ -18,7 +18,7 @@ from stockhouse.search import lookalikes, semantic
 from stockhouse.search.texts import build_term_index, product_texts, products_with_term, term_weights
 from stockhouse.search.unanswered import unheld_wordings
 from stockhouse.search.word_vectors import learn_word_vectors
-from stockhouse.sources.scratch import materialize
+from stockhouse.sources.scratch import SMALL_TASK_ROWS, materialize
 from stockhouse.sources.warehouse import Warehouse, read_tables
 from tests.support import day, frame, rows_of, stated_result
 
@@ -210,6 +210,34 @@ def test_only_new_and_changed_products_are_embedded(spark, warehouse_with):
     assert rows_of(hits, "position", "product_id") == Counter([(1, "changed"), (2, "new"), (3, "kept")])
 
 
+def test_a_large_catalogue_is_learnt_and_embedded_in_small_tasks_with_the_same_vectors(spark, warehouse_with):
+    brands = ["".join(letters) for letters in combinations("abcdefghijklmn", 4)]
+    source = warehouse_with(
+        dim_products_history=[
+            (n, f"P{n}", f"{brand} pen", "Office", None, 1, day(1), None, True) for n, brand in enumerate(brands)
+        ],
+        product_searches=[(n, day(2), "biro", f"P{n}") for n in range(100)],
+    ).source_dir
+
+    def embedded(task_rows: int) -> Warehouse:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", 1)
+        session.conf.set(SMALL_TASK_ROWS, task_rows)
+        warehouse = Warehouse.temporary(session, source)
+        encoder = semantic.CatalogueEncoder.train(warehouse, "run")
+        semantic.refresh_embeddings(warehouse, product_texts(warehouse.read("dim_products_history")), encoder, "run")
+        assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+        return warehouse
+
+    whole, divided = embedded(10**6), embedded(120)
+    for table, key, vector in [("word_vectors", "word", "vector"), ("product_embeddings", "product_id", "embedding")]:
+        per_task = rows_of(divided.table(table).written("run"), "_metadata.file_path")
+        assert max(per_task.values()) < per_task.total() / 5
+        expected, found = (dict(warehouse.read(table).select(key, vector).collect()) for warehouse in (whole, divided))
+        assert found.keys() == expected.keys()
+        np.testing.assert_allclose([found[name] for name in expected], list(expected.values()), atol=1e-6)
+
+
 def test_looking_a_term_up_in_the_stored_index(warehouse_with):
     names = ["Red red Pen", "Blue Pen"]
     warehouse = warehouse_with(
