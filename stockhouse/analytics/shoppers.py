Sort the change log once in demand_during_shortage

Symptom: demand_during_shortage scanned the change log six times, and shuffled and sorted all of it twice when one product was heavy.
Evidence: On 4.9 million log rows it read 31,712,956 rows in 12 scans and shuffled 528 MB, with the same 144 MB shuffle and window run twice; 717 CPU seconds a GB, largest task 134 MB.
Fix: Sum each product's changes from before the first visit into one row, drop those after the last visit, and store these moments once, so the product timeline samples and slices them instead of the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1171 -> 686 s, shuffle 5.61 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.83 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 4897 -> 2469 s, shuffle 34.45 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 18.79 -> 17.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 520 MB; with hot keys, at 1 GB of input CPU 1084 -> 695 s, shuffle 5.39 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.87 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -7,6 +7,7 @@ from stockhouse import change_log
 from stockhouse.change_log import LEVEL
 from stockhouse.operators.timeline import Timeline, running_sum
 from stockhouse.schemas import LOW_STOCK
+from stockhouse.sources.scratch import materialize_measuring
 
 
 def visits_with_stock(searches: DataFrame, log: DataFrame) -> DataFrame:
@@ -27,12 +28,12 @@ def visits_with_stock(searches: DataFrame, log: DataFrame) -> DataFrame:
     visits = searches.dropna(subset="opened_product_id").select(
         F.col("opened_product_id").alias("product_id"), F.col("searched_at").alias("moment"), F.lit(1).alias("visits")
     )
-    events = moves.unionByName(visits, allowMissingColumns=True)
+    events = _seen_by(visits, moves).unionByName(visits, allowMissingColumns=True)
     moments = events.groupBy("product_id", "moment").agg(F.sum("added").alias("added"), F.sum("visits").alias("visits"))
 
-    timeline = Timeline.fit(
-        visits.drop("visits").union(log.select("product_id", "changed_at")), ["product_id"], ["moment"]
-    )
+    # A timeline reads its rows to sample them, and twice more if a product is heavy. Each read would sort the log.
+    moments, found = materialize_measuring(moments, rows=F.count("*"))
+    timeline = Timeline.fit(moments, ["product_id"], ["moment"], found["rows"])
     summed = timeline.scan(
         moments, total=running_sum(F.coalesce("added", F.lit(0))), changes=running_sum(F.isnotnull("added").cast("int"))
     )
@@ -54,3 +55,16 @@ def demand_by_availability(searches: DataFrame, log: DataFrame, threshold: int =
         visits_if((stock > 0) & (stock < threshold)).alias("low_visits"),
         F.min(stock).alias("min_stock"),
     )
+
+
+def _seen_by(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """The moves up to the last visit. Those before the first take its moment, and so sum to one row per product.
+
+    A null moment comes before all others, and stays as it is.
+    """
+    moment = F.col("moment")
+    # The two moments travel as text, since Python cannot hold every time.
+    span = visits.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
+    first, last = (F.lit(text).cast(visits.schema["moment"].dataType) for text in span)
+    seen = moves.where(moment.isNull() | (moment <= last))
+    return seen.withColumn("moment", F.when(moment < first, first).otherwise(moment))
