@@ -51,7 +51,7 @@ def caught_up_fact(fact: DataFrame, log: DataFrame, products: DataFrame, warehou
     A change applies if both its ids have a current version, and the pair has no current fact row or
     the change is later than all of them and differs from at least one.
     """
-    identified = with_ids(fact, products, warehouses, "left")
+    identified = materialize(with_ids(fact, products, warehouses, "left"))
     level = F.col("stock_level")
     agreed = (F.min(level) == F.max(level)) & (F.count(level) == F.count("*"))
     standing = current(identified).groupBy(*PAIR).agg(
@@ -153,13 +153,13 @@ def nightly_upkeep(warehouse: Warehouse, cutoff: datetime, run_key: str) -> dict
     Reports each table's rows as counted before and after. The same run key continues a stopped upkeep.
     """
 
-    def counted(name: str) -> dict:
-        return {"rows_before": warehouse.read(name).count()}
+    def count(name: str) -> int:
+        return warehouse.table(name).count_stored()
 
     log, fact = "brz_inventory_cdc", "fct_inventory_history"
     first_steps = {log: f"{run_key}/compact", fact: f"{run_key}/merge"}
-    compact_log(warehouse, cutoff, first_steps[log], counted(log))
-    merge_changes(warehouse, first_steps[fact], counted(fact))
+    compact_log(warehouse, cutoff, first_steps[log], {"rows_before": count(log)})
+    merge_changes(warehouse, first_steps[fact], {"rows_before": count(fact)})
     repoint_keys(warehouse, f"{run_key}/repoint")
     before = {name: warehouse.table(name).report(step)["rows_before"] for name, step in first_steps.items()}
-    return {name: {"rows_before": rows, "rows_after": warehouse.read(name).count()} for name, rows in before.items()}
+    return {name: {"rows_before": rows, "rows_after": count(name)} for name, rows in before.items()}

@@ -107,6 +107,22 @@ class Table:
         self._seeds_read[1:] = [seed] if seed else []
         return self._read(self._state(self._last_read), seed, sections, buckets=buckets)
 
+    def count_stored(self) -> int:
+        """How many rows the table has in files now.
+
+        The last rewrite and the appends after it counted their rows as they wrote them, so those are not read again.
+        """
+        commits, counted = self._commits(), {}
+        for commit in reversed(commits):
+            run = self._open(commit)
+            counted[run["folder"]] = run["report"]["rows_written"]
+            if commit.mode == "rewrite":
+                break
+        state = self._state(commits)
+        older = {path: label for path, label in state.folders.items() if path.partition("/")[0] not in counted}
+        uncounted = self._read(state._replace(folders=older), self._list_seed())
+        return sum(counted.values()) + (uncounted.count() if uncounted.inputFiles() else 0)
+
     @contextmanager
     def unchanged(self) -> Iterator[None]:
         """Fail if another writer commits during the block. A rewrite by itself vouches only for its last read."""

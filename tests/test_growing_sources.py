@@ -11,10 +11,11 @@ from stockhouse.plans.statements import statement
 from stockhouse.plans.upkeep.queries import FIRST_NIGHT, warehouse_upkeep_job
 from stockhouse.schemas import OPEN_END
 from stockhouse.sources.outbox import Outbox
+from stockhouse.sources.sections import CURRENT
 from stockhouse.sources.seeds import SourceChangedError
 from stockhouse.sources.warehouse import Warehouse
 from tests.outages import FlakyWarehouse, PowerCutError, until_done
-from tests.support import assert_same_table, day, duckdb_over, rows_of, write_rows
+from tests.support import assert_same_table, day, duckdb_over, frame, rows_of, spoil_rows, write_rows
 
 LOG, FACT = "brz_inventory_cdc", "fct_inventory_history"
 
@@ -85,6 +86,41 @@ def test_a_stopped_upkeep_continues_after_the_log_was_tidied(spark, tmp_path):
     assert rows_of(warehouse.read("rejected_changes"), "cdc_id") == {(3,): 1}
 
 
+def test_an_upkeep_does_not_read_the_rows_that_it_wrote_to_count_them(spark, tmp_path, monkeypatch):
+    warehouse, kind, counted_files = _stocked(spark, tmp_path), type(spark.range(0)), []
+    count = kind.count
+    monkeypatch.setattr(kind, "count", lambda rows: counted_files.extend(rows.inputFiles()) or count(rows))
+    reports = [stock_upkeep.nightly_upkeep(warehouse, day(9), night) for night in ("first", "second")]
+    assert reports[1] == {LOG: {"rows_before": 1, "rows_after": 1}, FACT: {"rows_before": 2, "rows_after": 2}}
+    assert not [file for file in counted_files if f"/warehouse/{LOG}/" in file or "=current/" in file]
+
+
+def test_the_stored_count_follows_appends_partial_rewrites_and_arriving_files(spark, tmp_path):
+    warehouse = _stocked(spark, tmp_path)
+    odd = [(None, None, None, None, None, None), *[(1, 1, 3, True, day(3), None)] * 2]
+    steps = [
+        lambda fact: fact.append(frame(spark, FACT, odd), "append"),
+        lambda fact: fact.rewrite(frame(spark, FACT, odd), "replace", [CURRENT]),
+        lambda fact: _arrive(warehouse, FACT, "second", odd),
+        lambda fact: fact.append(frame(spark, FACT, odd), "append again"),
+        lambda fact: fact.rewrite(frame(spark, FACT, []), "clear", [CURRENT]),
+        lambda fact: fact.compact("tidy"),
+    ]
+    for step, rows in zip(steps, [4, 4, 7, 10, 4, 4], strict=True):
+        step(warehouse.table(FACT))
+        assert warehouse.table(FACT).count_stored() == warehouse.read(FACT).count() == rows
+    assert warehouse.table("rejected_changes").count_stored() == 0
+
+
+def test_a_merge_resolves_the_fact_keys_once_and_keeps_odd_rows(spark, tmp_path):
+    warehouse = _stocked(spark, tmp_path)
+    _arrive(warehouse, FACT, "second", [(key, 1, 50, True, day(1), None) for key in (0, 99, None)])
+    merged = stock_upkeep.caught_up_fact(*map(warehouse.read, [FACT, LOG, "dim_products_history", "dim_warehouses"]))
+    spoil_rows(Path(warehouse.source_dir))
+    actions = {(0, "closed"): 2, (0, "inserted"): 1, (99, "kept"): 1, (None, "kept"): 1}
+    assert rows_of(merged, "fk_product_id", "action") == actions
+
+
 def test_a_message_file_that_arrives_after_a_drain_is_sent(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path / "source"))
     for name in ("first", "second"):
