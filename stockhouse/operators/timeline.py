@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockhouse.session import shuffle_partitions
@@ -133,19 +133,31 @@ class Timeline:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        read_once: bool = False,
     ) -> "Timeline":
         """Find the heavy keys and where to cut them. This counts and samples ``rows`` right away.
 
         Pass the cheapest frame with the right distribution, such as the table before any filter or
         shuffle. The sample, and with it the list of cuts, has a fixed ceiling at any size of data.
+
+        ``read_once`` is for rows that must be read in full to be counted, such as a stream's increment.
+        The counting pass then stores as many of them as the smallest slices need, and those are sampled.
         """
         spark = rows.sparkSession
+        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+        share = min(_SAMPLES_PER_SLICE / min_slice_rows, 1.0) if read_once else 1.0
+        if read_once:
+            rows, row_count = _drawn_while_counting(rows.select(*keys, *order), share)
         row_count = rows.count() if row_count is None else row_count
         slice_rows = max(
             min(row_count // (_SLICES_PER_TASK * shuffle_partitions(spark)), _MAX_SLICE_ROWS),
             row_count // _MAX_SLICES,
-            int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
+            min_slice_rows,
         )
         if row_count <= 2 * slice_rows:
             return cls(keys, order)
@@ -154,7 +166,7 @@ class Timeline:
         different_cuts = F.size(F.array_distinct(F.transform("_cuts", lambda cut: F.xxhash64(cut))))
         heavy = (
             rows.select(*keys, *order)
-            .sample(step / slice_rows, seed=0)
+            .sample(step / slice_rows / share, seed=0)
             .groupBy(_key(keys).alias("_key"))
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
             .where(F.size("points") > 2 * step)
@@ -248,5 +260,12 @@ class Timeline:
         return sliced.unionByName(rows.join(F.broadcast(self.cuts), same_key, "left_anti"), allowMissingColumns=True)
 
 
+def _drawn_while_counting(rows: DataFrame, share: float) -> tuple[DataFrame, int]:
+    """A stored random share of the rows and the number of all of them, from one pass."""
+    counted = Observation()
+    drawn = materialize(rows.observe(counted, F.count("*").alias("rows")).sample(share, seed=1))
+    return drawn, counted.get["rows"]
+
+
 def _key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(True)

@@ -94,13 +94,20 @@ def shortage_turns(log: DataFrame, threshold: int = LOW_STOCK, rearm_at: int = R
     """The changes at which a pair turns low or refilled, with ``is_low`` and the number of ``shortages`` so far.
 
     Levels between the two limits change nothing, so they are dropped. What remains alternates between
-    stretches of low and refilled levels, and the first change of each stretch is a turn.
+    stretches of low and refilled levels, and the first change of each stretch is a turn. A turn's
+    number therefore tells how many were low, and whether the pair ``starts_low``.
     """
-    is_low, timeline = F.col(LEVEL) < threshold, Timeline.fit(log, PAIR, ORDER)
+    is_low, timeline = F.col(LEVEL) < threshold, Timeline.fit(log, PAIR, ORDER, read_once=True)
     decisive = change_log.usable(log).where(is_low | (F.col(LEVEL) >= rearm_at))
     turns = change_log.sequenced(timeline, decisive).where(~is_low.eqNullSafe(F.col("previous_level") < threshold))
-    counted = timeline.scan(turns, shortages=running_sum(is_low.cast("int")))
-    return counted.select(*PAIR, *ORDER, LEVEL, is_low.alias("is_low"), "shortages")
+    return timeline.scan(turns, turn=running_sum(F.lit(1))).select(
+        *PAIR,
+        *ORDER,
+        LEVEL,
+        is_low.alias("is_low"),
+        F.floor((F.col("turn") + is_low.cast("int")) / 2).alias("shortages"),
+        (is_low == (F.col("turn") % 2 == 1)).alias("starts_low"),
+    )
 
 
 class ShortageWatch(KeyedValues):
@@ -139,8 +146,8 @@ class ShortageWatch(KeyedValues):
 
     def commit(self, increment: Increment, answers: DataFrame, batch_id: int) -> None:
         number, alerts = F.col("numbered_from") + F.col("shortages"), self.warehouse.table("shortage_alerts")
-        short = _continued(increment.requests.where("shortages > 0"), answers).drop("shortages")
-        raised = lookup(increment.rows.where("is_low"), short, PAIR, "inner").where(number > F.col("alerts_before"))
+        low_turns = increment.rows.where("is_low").drop("is_low")
+        raised = _continued(low_turns, answers).where(number > F.col("alerts_before"))
         named = raised.withColumnsRenamed({LEVEL: "stock_level", "changed_at": "alerted_at"})
         rows = named.withColumn("alert_no", number.cast("int")).select(*alerts.schema.names)
         if alerts.append(rows, increment.run_key)["rows_written"]:
@@ -163,9 +170,9 @@ def alert_every_shortage(
     return watch.follow("shortage_alerts", log, watch.check, every)
 
 
-def _continued(requests: DataFrame, held: DataFrame) -> DataFrame:
+def _continued(rows: DataFrame, held: DataFrame) -> DataFrame:
     """Add whether each pair ``was_low``, its ``alerts_before``, and what its shortages are ``numbered_from``."""
     was_low, alerts = F.coalesce("is_low", F.lit(False)), F.coalesce("alerts", F.lit(0))
     numbered_from = alerts - (was_low & F.col("starts_low")).cast("int")
     before = {"was_low": was_low, "alerts_before": alerts, "numbered_from": numbered_from}
-    return lookup(requests, held, PAIR).withColumns(before).drop("is_low", "alerts")
+    return lookup(rows, held, PAIR).withColumns(before).drop("is_low", "alerts")
